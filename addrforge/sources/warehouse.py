@@ -71,17 +71,17 @@ Change = DataFrame | Replace | Append | Patch
 class Warehouse:
     """The tables in ``source`` as changed by the commits in ``target``.
 
-    ``source`` holds ``<table>.parquet`` and is only read; leave it out to start from empty tables.
-    ``target`` receives all writes and remembers its source. Without one, writes go to a new folder
-    under ``spark.checkpoint.dir``. One job at a time may write to a target.
+    ``source`` is only read. It holds ``<table>.parquet``, or was the target of earlier jobs; leave
+    it out to start from empty tables. ``target`` receives all writes and, from its first commit on,
+    remembers its source. Without one, writes go to a new folder under ``spark.checkpoint.dir``.
+    One job at a time may write to a target.
     """
 
     def __init__(self, spark: SparkSession, source: str | None = None, target: str | None = None):
         self.spark = spark
         self._target = target
-        self._manifest = self._latest_manifest()
+        self._manifest = _latest_manifest(spark, target) or _first_manifest(spark, source)
         self._recording: Mapping[str, Any] = {}
-        self.source = source or self._manifest["source"]
 
     @property
     def target(self) -> str:
@@ -153,7 +153,7 @@ class Warehouse:
             }
         manifest = {
             "version": version,
-            "source": self.source and filesystem.absolute(self.spark, self.source),
+            "source": self._manifest["source"],
             "tables": self._manifest["tables"] | {name: w.result() for name, w in writes.items()},
             "progress": {**self.progress, **self._recording, **(progress or {})},
         }
@@ -201,29 +201,31 @@ class Warehouse:
     def _parts(self, name: str) -> list[dict]:
         if name in self._manifest["tables"]:
             return self._manifest["tables"][name]
-        if self.source is None or name not in SCHEMAS:
-            return []
-        stored = f"{self.source}/{name}.parquet"
-        if filesystem.exists(self.spark, stored):
-            return [{"rows": filesystem.absolute(self.spark, stored), "schema": SCHEMAS[name]}]
-        if not filesystem.exists(self.spark, self.source):
-            raise MissingInputError(f"there is no folder {self.source}")
+        source = self._manifest["source"]
+        stored = f"{source}/{name}.parquet"
+        if source and name in SCHEMAS and filesystem.exists(self.spark, stored):
+            return [{"rows": stored, "schema": SCHEMAS[name]}]
         return []
 
-    def _latest_manifest(self) -> dict:
-        folder = f"{self._target}/_manifests"
-        names = filesystem.list_names(self.spark, folder) if self._target else []
-        latest = max((name for name in names if name.endswith(".json")), default=None)
-        if latest is None:
-            return {"version": 0, "source": None, "tables": {}, "progress": {}}
-        return json.loads(filesystem.read_text(self.spark, f"{folder}/{latest}"))
-
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Tables from a data folder, for a query that writes nothing."""
     return Warehouse(spark, data_dir).read_all(*names)
 
 
+def _latest_manifest(spark: SparkSession, folder: str | None) -> dict | None:
+    names = filesystem.list_names(spark, f"{folder}/_manifests") if folder else []
+    latest = max((name for name in names if name.endswith(".json")), default=None)
+    return latest and json.loads(filesystem.read_text(spark, f"{folder}/_manifests/{latest}"))
+
+
+def _first_manifest(spark: SparkSession, source: str | None) -> dict:
+    if source and not filesystem.exists(spark, source):
+        raise MissingInputError(f"there is no folder {source}")
+    plain = {"source": source and filesystem.absolute(spark, source), "tables": {}}
+    return (_latest_manifest(spark, source) or plain) | {"version": 0, "progress": {}}
+
+
 def _needs_rewrite(parts: Sequence[dict], change: Change) -> bool:
     """Whether the table has too many parts, or patches on other keys, to take this change."""
     keys = list(change.keys) if isinstance(change, Patch) else None

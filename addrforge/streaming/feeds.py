@@ -11,6 +11,8 @@ from addrforge.sources.schemas import SCHEMAS
 from addrforge.sources.scratch import scratch_folder
 from addrforge.sources.warehouse import Change, Warehouse
 
+FILES_PER_BATCH = 1_000
+
 # State grows with the number of distinct events, so it belongs on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,7 +22,9 @@ _STATE_SETTINGS = {
 }
 
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
+def watch(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a standard table's schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
