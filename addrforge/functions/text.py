@@ -41,7 +41,8 @@ def is_filled(text: Column | str) -> Column:
 
 def parse_integer(text: Column | str) -> Column:
     """The value of an optional sign and 1 to 18 ASCII digits, padding allowed; else null."""
-    return F.regexp_substr(strip(text), F.lit(r"\A[+-]?[0-9]{1,18}\z")).cast("bigint")
+    digits = F.regexp_extract(text, r"(?U)\A\s*([+-]?[0-9]{1,18})\s*\z", 1)
+    return F.nullif(digits, F.lit("")).cast("bigint")
 
 
 def _normalize(text: Column | str, method: str) -> Column:

@@ -15,7 +15,7 @@ from addrforge.operators import constraints
 from addrforge.operators.joins import lookup
 from addrforge.operators.merge import union_all
 from addrforge.operators.records import from_typed, parse_export, unbroken
-from addrforge.sources.scratch import checkpoint, stage
+from addrforge.sources.scratch import stage
 
 _ROW = ["row_no", "table_name", "id"]
 
@@ -27,7 +27,7 @@ def cascade(seeds: DataFrame, tables: Iterable[str], links: DataFrame, catalog:
     last of those. Tables are visited parents first, so the passes depend on the catalog, not on the
     data, and only keys travel from one pass to the next.
     """
-    start = checkpoint(seeds.selectExpr(*_ROW, "0 AS depth", "'id' AS column_name", "id AS target_id"))
+    start = stage(seeds.selectExpr(*_ROW, "0 AS depth", "'id' AS column_name", "id AS target_id"))
     found = [start]
     for level in catalog.cascade_levels(tables):
         parents = (
@@ -44,7 +44,7 @@ def cascade(seeds: DataFrame, tables: Iterable[str], links: DataFrame, catalog:
         )
         if set(level) & set(tables):
             reached = reached.join(start, "row_no", "left_anti")
-        found.append(checkpoint(reached))
+        found.append(stage(reached))
     return union_all(found)
 
 
@@ -111,7 +111,7 @@ def clear_references(
     names = [field.name for field in table.fields if field.target and field.nullable]
     narrow = table.only(names)
     links = constraints.references(from_typed(rows, narrow), Catalog([narrow]))
-    hits = checkpoint(_columns_per_row(constraints.pointing_at(links, deleted), "id"))
+    hits = stage(_columns_per_row(constraints.pointing_at(links, deleted), "id"))
     cleared = F.coalesce("cleared", F.array())
     kept = {name: F.when(~F.array_contains(cleared, name), F.col(name)) for name in names}
     return (
@@ -129,9 +129,9 @@ def judge_export(app_rows: DataFrame, catalog: Catalog) -> DataFrame:
     """
     records = stage(parse_export(app_rows, catalog))
     reason = F.min(F.concat_ws(": ", "column_name", "rule")).alias("reason")
-    invalid = checkpoint(constraints.own_violations(records, catalog).groupBy("row_no").agg(reason))
+    invalid = stage(constraints.own_violations(records, catalog).groupBy("row_no").agg(reason))
     valid = records.join(invalid, "row_no", "left_anti")
-    duplicates = checkpoint(
+    duplicates = stage(
         constraints.key_collisions(valid, catalog)
         .filter("row_no > first_row")
         .selectExpr("row_no", "key_name AS column_name", "'not_unique' AS rule")
@@ -140,10 +140,10 @@ def judge_export(app_rows: DataFrame, catalog: Catalog) -> DataFrame:
     )
     candidates = valid.join(duplicates, "row_no", "left_anti")
     links = stage(constraints.references(candidates, catalog))
-    missing = checkpoint(constraints.pointing_at(links, candidates, "left_anti"))
+    missing = stage(constraints.pointing_at(links, candidates, "left_anti"))
     seeds = missing.filter("cascades").select(*_ROW).distinct()
     orphans = cascade(seeds, catalog.names, links, catalog)
-    broken = checkpoint(missing.unionByName(constraints.pointing_at(links, orphans)))
+    broken = stage(missing.unionByName(constraints.pointing_at(links, orphans)))
     abandoned = broken.filter("cascades").withColumn("rule", F.lit("orphan")).groupBy("row_no").agg(reason)
 
     rejected = union_all(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -39,17 +40,10 @@ def repeated_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Data
     return duplicate_keys(values, ["unique_key", "value"])
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row (``metric``, ``value``) with the size of each named DataFrame."""
-    return union_all(
-        rows.agg(F.lit(name).alias("metric"), F.count("*").alias("value"))
-        for name, rows in tables.items()
-    )
-
-
 def measure(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The size of each named DataFrame, from a single Spark query."""
-    return dict(row_counts(tables).head(len(tables)))
+    """The number of rows in each named DataFrame, from a single Spark query."""
+    labels = union_all(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
+    return dict.fromkeys(tables, 0) | dict(labels.groupBy("name").count().collect())
 
 
 def require_accounted(whole: DataFrame, parts: Mapping[str, DataFrame]) -> None:
@@ -73,19 +67,21 @@ class Expectation:
     name: str
     rows: DataFrame
     at_least: int = 0
-    at_most: int | None = None
+    at_most: float = math.inf
+
+    def is_met_by(self, observed: int | Column) -> bool | Column:
+        """Whether a number of rows, or a column of such numbers, lies within the limits."""
+        return (observed >= self.at_least) & (observed <= self.at_most)
 
 
 def scorecard(expectations: Sequence[Expectation]) -> DataFrame:
     """One row per expectation, and a last one, ``total``, that counts those that were met."""
 
     def outcome(expectation: Expectation) -> DataFrame:
-        observed = F.count("*")
-        passed = observed >= expectation.at_least
-        if expectation.at_most is not None:
-            passed &= observed <= expectation.at_most
         return expectation.rows.agg(
-            F.lit(expectation.name).alias("name"), observed.alias("rows"), passed.alias("met")
+            F.lit(expectation.name).alias("name"),
+            F.count("*").alias("rows"),
+            expectation.is_met_by(F.count("*")).alias("met"),
         )
 
     observed = F.when(F.grouping("name") == 1, F.count_if("met")).otherwise(F.sum("rows"))

@@ -20,7 +20,7 @@ _IS_SEAT = "ibge_municipality_code IS NOT NULL AND parent_city_id IS NULL"
 _IS_UNLINKED = "ibge_municipality_code IS NULL AND parent_city_id IS NULL"
 
 
-def upsert_states(states: DataFrame, lines: DataFrame, after: Column, as_of: datetime) -> DataFrame:
+def upsert_states(states: DataFrame, lines: DataFrame, after: int, as_of: datetime) -> DataFrame:
     """Merge scanned state lines by ``uf``; the last line wins. New ids lie above ``after``."""
     rows = lines.filter("reason IS NULL").select(
         "uf", *FILE_ORDER, "name", "external_code", "ibge_state_code"
@@ -37,7 +37,7 @@ def resolve_states(lines: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def upsert_cities(
-    cities: DataFrame, lines: DataFrame, after: Column, as_of: datetime, keep_codes: bool = False
+    cities: DataFrame, lines: DataFrame, after: int, as_of: datetime, keep_codes: bool = False
 ) -> DataFrame:
     """Merge resolved city lines by external code; the last line wins.
 

@@ -1,8 +1,8 @@
 """A learnt score for whether a city is a given official municipality.
 
-Cities that already hold a registry code are the examples: the entry with that code is their match,
-and other entries of their state with a close name are not. A logistic regression on how the two
-names relate then scores the uncoded cities against the unclaimed entries.
+Cities that already hold a registry code are the examples: the official name of that code is their
+match, and other close names of their state are not. A logistic regression on how two names relate
+then scores the uncoded cities against the names that have an unclaimed code.
 """
 
 from __future__ import annotations
@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from addrforge.functions.addresses import SEAT_SUFFIX
 from addrforge.functions.text import fold, trigrams
 from addrforge.operators.joins import flag_matches, lookup
-from addrforge.operators.official_codes import holders, with_uf
+from addrforge.operators.official_codes import unclaimed, with_uf
 from addrforge.operators.ordering import number_rows
 from addrforge.operators.similarity import within_two_edits
 from addrforge.sources.scratch import checkpoint
 
 HOLD_OUT_ONE_IN = 5
 
-_CITY = ["city_id", "city_name", "city_key", "held_code", "has_parent"]
-_ENTRY = ["code", "official_name", "entry_key"]
+_NAME = ["uf", "entry_key"]
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ class MatcherResult:
 
 
 def _features() -> Column:
-    """Coarse on purpose: however many pairs there are, they share few distinct vectors."""
+    """Coarse on purpose: however many pairs there are, they share under a thousand vectors."""
     city_grams, entry_grams = trigrams("city_key"), trigrams("entry_key")
     overlap = F.try_divide(
         F.size(F.array_intersect(city_grams, entry_grams)),
@@ -47,31 +46,31 @@ def _features() -> Column:
         F.col("city_key") == F.col("entry_key"),
         F.least(F.levenshtein("city_key", "entry_key"), F.lit(8)) / 8,
         F.round(F.coalesce(overlap, F.lit(0.0)), 1),
-        F.col("city_name").rlike(SEAT_SUFFIX),
+        F.col("city_key") != F.col("base_key"),
         F.col("has_parent"),
     ]
     return F.array(*[feature.cast("double") for feature in features])
 
 
 def _candidate_pairs(cities: DataFrame, entries: DataFrame) -> DataFrame:
-    """Pairs within two edits, ignoring a city's final parentheses, and further pairs to learn from:
-    each coded city with its own entry and with that entry's neighbours in alphabetical order.
+    """Each city with the official names (``entry_key``) that are worth comparing it with.
+
+    These are all names within two edits, ignoring the city's final parentheses. To learn from, a
+    coded city also gets the name of its code and that name's two alphabetical neighbours.
     """
+    names = number_rows(entries.select(*_NAME).distinct(), _NAME)
     close = within_two_edits(
-        entries.selectExpr("uf", "entry_key AS text").distinct(),
+        names.selectExpr("uf", "entry_key AS text"),
         cities.selectExpr("uf", "base_key AS text").distinct(),
         "uf",
     ).selectExpr("uf", "left_text AS entry_key", "right_text AS base_key")
-    named = lookup(entries, close, ["uf", "entry_key"], "inner")
-    by_name = lookup(cities, named, ["uf", "base_key"], "inner")
-
-    own = entries.selectExpr("uf", "code AS held_code", "position")
-    around = lookup(cities, own, ["uf", "held_code"], "inner").withColumn(
-        "position", F.explode(F.expr("sequence(position - 1, position + 1)"))
+    around = lookup(entries, names, _NAME).selectExpr(
+        "uf", "code", "explode(sequence(position - 1, position + 1)) AS position"
     )
-    by_order = lookup(around, entries, ["uf", "position"], "inner")
-    columns = ["uf", *_CITY, *_ENTRY]
-    return by_name.select(*columns).unionByName(by_order.select(*columns)).distinct()
+    nearby = lookup(around.distinct(), names, ["uf", "position"], "inner")
+    by_name = lookup(cities, close, ["uf", "base_key"], "inner")
+    by_code = lookup(cities, nearby.drop("position"), ["uf", "code"], "inner")
+    return by_name.unionByName(by_code).distinct()
 
 
 def _fit(examples: DataFrame) -> Column:
@@ -80,7 +79,7 @@ def _fit(examples: DataFrame) -> Column:
     Without examples of both kinds nothing can be learnt, and the score is null.
     """
     weighted = checkpoint(examples.groupBy("features", "label").agg(F.count("*").alias("weight")))
-    if weighted.select("label").distinct().count() < 2:
+    if not weighted.agg(F.min("label") < F.max("label")).head()[0]:
         return F.lit(None).cast("double")
     learner = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4)
     model = learner.fit(weighted.withColumn("features", array_to_vector("features")))
@@ -89,30 +88,29 @@ def _fit(examples: DataFrame) -> Column:
 
 
 def score_matches(cities: DataFrame, states: DataFrame, entries: DataFrame) -> MatcherResult:
-    """Learn from the coded cities and score the candidates of the others."""
+    """Learn from the coded cities and score the candidates of the others.
+
+    Entries that share a folded name are one candidate, under the lowest of their unclaimed codes.
+    """
     places = checkpoint(
         with_uf(cities, states)
         .selectExpr(
             "uf",
             "id AS city_id",
             "name AS city_name",
-            "ibge_municipality_code AS held_code",
+            "ibge_municipality_code AS code",
             "parent_city_id IS NOT NULL AS has_parent",
         )
         .withColumn("city_key", fold("city_name"))
         .withColumn("base_key", F.trim(F.regexp_replace("city_key", SEAT_SUFFIX, "")))
     )
-    official = entries.selectExpr("uf", "code", "name AS official_name").distinct()
-    official = number_rows(
-        official.withColumn("entry_key", fold("official_name")),
-        ["entry_key", "code", "official_name"],
-        within=["uf"],
-    )
+    official = checkpoint(entries.select("uf", "code", "name", fold("name").alias("entry_key")))
+    pairs = flag_matches(_candidate_pairs(places, official), official.drop("name"), "is_match")
     pairs = checkpoint(
-        _candidate_pairs(places, official).withColumns(
+        pairs.withColumns(
             {
                 "features": _features(),
-                "label": F.expr("double(held_code = code)"),
+                "label": F.expr("if(code IS NULL, NULL, double(is_match))"),
                 "held_out": F.pmod(F.xxhash64("city_id"), HOLD_OUT_ONE_IN) == 0,
             }
         )
@@ -126,17 +124,12 @@ def score_matches(cities: DataFrame, states: DataFrame, entries: DataFrame) -> M
         "avg(if(score >= 0.5, label, NULL)) AS precision",
         "avg(if(label = 1, double(score >= 0.5), NULL)) AS recall",
     )
-    uncoded = scored.filter("held_code IS NULL")
-    free = flag_matches(uncoded, holders(cities).select("code"), "taken").filter("NOT taken")
-    preference = F.struct(-F.col("score"), "code", "official_name")
-    best = free.groupBy("city_id").agg(F.min(preference).alias("best"))
-    matches = lookup(free, best, "city_id").select(
-        "city_id",
-        "city_name",
-        "uf",
-        "code",
-        "official_name",
-        "score",
-        (preference == F.col("best")).alias("is_best"),
+    lowest = F.min(F.struct("code", F.col("name").alias("official_name")))
+    free = unclaimed(official, cities).groupBy(*_NAME).agg(lowest.alias("entry"))
+    candidates = lookup(scored.filter("code IS NULL"), free, _NAME, "inner")
+    preference = F.struct(-F.col("score"), "entry")
+    best = candidates.groupBy("city_id").agg(F.min(preference).alias("best"))
+    matches = lookup(candidates, best, "city_id").select(
+        "city_id", "city_name", "uf", "entry.*", "score", (preference == F.col("best")).alias("is_best")
     )
     return MatcherResult(matches, evaluation)

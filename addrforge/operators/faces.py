@@ -17,7 +17,6 @@ from addrforge.sources.literals import literal_rows
 from addrforge.sources.schemas import SCHEMAS
 
 FACE_LAYER = "ibge_faces_logradouros_2022"
-UNREADABLE = ("invalid_json", "not_a_list")
 
 _LAYER_RECORD = {
     "layer_key": FACE_LAYER,

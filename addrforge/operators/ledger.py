@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -132,6 +133,19 @@ def attach_steps(
     )
 
 
+def high_water_marks(ledger: DataFrame, logs: DataFrame, key: Mapping[str, str]) -> DataFrame:
+    """One row: the highest run and log ids in use, and one run's id, if any, and last step."""
+    is_run = F.struct(*RUN_KEY) == F.struct(*[F.lit(key[name]) for name in RUN_KEY])
+    run_id = ledger.filter(is_run).agg(F.max("id")).scalar()
+    used = merge.union_all([logs, ledger.selectExpr("id AS migration_id")])
+    return used.withColumn("is_own", F.col("migration_id") == run_id).selectExpr(
+        "greatest(max(migration_id), 0) AS last_run_id",
+        "greatest(max(id), 0) AS last_log_id",
+        "max(if(is_own, migration_id, NULL)) AS run_id",
+        "coalesce(max(if(is_own, step_order, NULL)), 0) AS last_step",
+    )
+
+
 def mark_rolled_back(ledger: DataFrame, requests: DataFrame, as_of: datetime) -> DataFrame:
     """Mark the runs that the requests name exactly, and add a note to each, once per call of this."""
     hit = F.col("_hit")
@@ -173,18 +187,27 @@ def recode_environments(ledger: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def environment_impact(ledger: DataFrame) -> DataFrame:
+def accented_runs(ledger: DataFrame) -> DataFrame:
     """One row: the runs and the distinct packages that have an accented environment name."""
     return ledger.filter(F.col("environment").isin(*PLAIN_ENVIRONMENTS)).agg(
         F.count("*").alias("runs"), F.count_distinct("package_name").alias("packages")
     )
 
 
-def environment_counts(ledger: DataFrame) -> DataFrame:
-    """The runs under each accented environment name and each plain counterpart."""
+def recoding_impact(recoded: DataFrame) -> DataFrame:
+    """From a recoded ledger: the runs and packages under each old and new name, before and after."""
     names = [*PLAIN_ENVIRONMENTS, *PLAIN_ENVIRONMENTS.values()]
-    concerned = ledger.filter(F.col("environment").isin(*names))
-    return concerned.groupBy("environment").agg(F.count("*").alias("runs"))
+    moments = "stack(2, old_environment, false, environment, true) AS (environment, is_after)"
+    return (
+        recoded.filter(F.col("environment").isin(*names))
+        .selectExpr("package_name", moments)
+        .groupBy("environment")
+        .agg(
+            F.expr("count_if(NOT is_after) AS runs_before"),
+            F.expr("count(DISTINCT if(is_after, NULL, package_name)) AS packages_before"),
+            F.expr("count_if(is_after) AS runs_after"),
+        )
+    )
 
 
 def environment_spellings(ledger: DataFrame) -> DataFrame:
@@ -272,6 +295,12 @@ def latest_runs(ledger: DataFrame, limit: int = 50, environment: str | None = No
     return ranked if environment is None else ranked.filter(F.col("environment") == environment)
 
 
+def ordered_extract(ledger: DataFrame) -> DataFrame:
+    """Every run with its ``position`` in the order of package, file, environment and id."""
+    shown = ledger.select(*RUN_KEY, "id", "status", "applied_at")
+    return number_rows(shown, [*RUN_KEY, "id"]).select("position", *shown.columns)
+
+
 def log_volume(ledger: DataFrame, logs: DataFrame) -> DataFrame:
     """The number of runs and logged steps of every package."""
     steps = logs.groupBy(F.col("migration_id").alias("id")).count()

@@ -87,22 +87,22 @@ def recode(value: Column, mapping: Mapping[str, str]) -> Column:
     return F.coalesce(F.try_element_at(constant(mapping, "map<string,string>"), value), value)
 
 
-def highest_id(*used: DataFrame) -> Column:
-    """The highest value in any column of the given DataFrames, at least 0, as a subquery.
+def highest_id(*used: DataFrame) -> int:
+    """The highest value in any column of the given DataFrames, and at least 0.
 
     Pass dangling references along with the ids, so that a new row never adopts an orphan.
     """
     values = union_all(ids.select(F.greatest(*ids.columns, F.lit(0)).alias("id")) for ids in used)
-    return values.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    return values.agg(F.max("id")).head()[0] or 0
 
 
-def with_new_ids(rows: DataFrame, order: Sequence[str], after: Column) -> DataFrame:
+def with_new_ids(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:
     """Add ``id``, counting up from ``after`` in the given order, so that a rerun repeats it."""
     return number_rows(rows, order, name="id").withColumn("id", F.col("id") + after)
 
 
 def with_stored_or_new_ids(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], after: Column
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], after: int
 ) -> DataFrame:
     """Add ``id`` to rows with unique keys: the table's lowest for that key, or else a new one."""
     stored = table.groupBy(*keys).agg(F.min("id").alias("_stored_id"))

@@ -1,47 +1,53 @@
 """Order-dependent operators that never put a whole group into one task.
 
 A window function sorts each group in a single task. These operators cut the ordered rows into
-slices of about equal size instead, work inside each slice, and then fit the slices together by
-means of one summary row per group and slice.
+slices of about equal size instead, and work inside each slice. Only the first and the last group of
+a slice can reach into another, so a few summary rows per slice are enough to fit them together.
+
+Slice limits come from a sample, so sliced rows are checkpointed before they are read twice: every
+reader, and every task that is repeated after a lost executor, must see the same limits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from addrforge.functions.documents import constant
 from addrforge.operators.joins import lookup
 from addrforge.sources.scratch import checkpoint
 
 
 def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice`` and ``_serial``, which rise with the order; serials have no gaps in a slice.
-
-    Slice limits come from a sample, so the result is checkpointed: every reader, and every task
-    that is repeated after a lost executor, must see the same limits.
-    """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(
-        ordered.withColumns(
-            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
 def number_rows(
     rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
-    """Number the rows of each group from 1 without gaps, ascending by ``order``, nulls first."""
-    sliced = _slices(rows, [*within, *order])
+    """Number the rows from 1 without gaps, ascending by ``order`` with nulls first.
+
+    Numbers start anew ``within`` each group, whose columns must not be null.
+    """
+    ordered = _slices(rows, [*within, *order]).sortWithinPartitions(*within, *order)
+    sliced = checkpoint(ordered.withColumn("_serial", F.monotonically_increasing_id()))
     piece = [*within, "_slice"]
     sizes = sliced.groupBy(*piece).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    rows_so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("_slice"))
-    shifts = sizes.select(*piece, (rows_so_far - F.col("last")).alias("_shift"))
-    return lookup(sliced, shifts, piece).select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
-    )
+    if within:
+        rows_so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("_slice"))
+        shifts = sizes.select(*piece, (rows_so_far - F.col("last")).alias("_shift"))
+        shifted = lookup(sliced, shifts, piece)
+    else:
+        # One summary row per slice, however many rows there are.
+        summaries = sorted(sizes.collect())
+        totals = accumulate(size for _, size, _ in summaries)
+        known = {index: total - last for (index, _, last), total in zip(summaries, totals, strict=True)}
+        shifts = [known.get(index) for index in range(max(known, default=0) + 1)]
+        shifted = sliced.withColumn("_shift", constant(shifts, "array<bigint>")[F.col("_slice")])
+    return shifted.select(*rows.columns, F.expr("_serial + _shift").alias(name))
 
 
 def collapse_runs(
@@ -49,30 +55,37 @@ def collapse_runs(
 ) -> DataFrame:
     """One row per maximal run of neighbouring rows with equal ``values``, null equal to null.
 
-    ``order`` must be unique within a group. Beside the group and the values, a run has ``run_no``
-    (from 1 in its group), ``row_count``, and the ``first`` and ``last`` value of ``order`` along
-    with ``next_first``, that of the following run.
+    ``order`` must be unique ``within`` a group. Beside the group and the values, a run has
+    ``run_no`` (from 1 in its group), ``row_count``, and the ``first`` and ``last`` value of
+    ``order`` along with ``next_first``, that of the following run.
     """
     packed = rows.select(*within, order, F.struct(*values).alias("_values"))
     piece = [*within, "_slice"]
     in_slice = Window.partitionBy(*piece)
     opens_run = ~F.lag("_values").over(in_slice.orderBy(order)).eqNullSafe(F.col("_values"))
-    local_runs = (
+    local_runs = checkpoint(
         _slices(packed, [*within, order])
         .withColumn("_opens", opens_run)
-        .withColumn("_run", F.count_if("_opens").over(in_slice.orderBy(order)))
-        .groupBy(*piece, "_run", "_values")
-        .agg(F.min(order).alias("first"), F.max(order).alias("last"), F.count("*").alias("size"))
+        .withColumn("run_no", F.count_if("_opens").over(in_slice.orderBy(order)))
+        .groupBy(*piece, "run_no", "_values")
+        .agg(F.min(order).alias("first"), F.max(order).alias("last"), F.count("*").alias("row_count"))
+        .withColumn("next_first", F.lead("first").over(in_slice.orderBy("run_no")))
     )
 
+    outermost = F.array(F.min(F.struct(*piece)), F.max(F.struct(*piece))).alias("pieces")
+    borders = local_runs.groupBy("_slice").agg(outermost).select(F.inline("pieces"))
+    at_border = F.expr("run_no = 1 OR next_first IS NULL")
     across = Window.partitionBy(*within).orderBy("_slice")
     continues = F.lag("tail").over(across).eqNullSafe(F.col("head")).cast("int")
-    seams = (
-        local_runs.groupBy(*piece)
+    seams = checkpoint(
+        local_runs.filter(at_border)
+        # At most two rows per slice, which also bounds the window over slices.
+        .join(F.broadcast(borders), piece, "left_semi")
+        .groupBy(*piece)
         .agg(
-            F.max("_run").alias("runs"),
-            F.min_by("_values", "_run").alias("head"),
-            F.max_by("_values", "_run").alias("tail"),
+            F.max("run_no").alias("runs"),
+            F.min_by("_values", "run_no").alias("head"),
+            F.max_by("_values", "run_no").alias("tail"),
             F.min("first").alias("start"),
         )
         .withColumn("opened", F.col("runs") - continues)
@@ -81,20 +94,22 @@ def collapse_runs(
             (F.sum("opened").over(across) - F.col("runs")).alias("_shift"),
             F.lead("start").over(across).alias("_next_slice"),
         )
-        # Only groups that span slices need an adjustment: at most two rows per slice.
-        .filter("_shift > 0 OR _next_slice IS NOT NULL")
     )
 
-    following = F.lead("first").over(in_slice.orderBy("_run"))
-    return (
-        local_runs.withColumn("_following", following)
-        .join(seams, piece, "left")
-        .groupBy(*within, "_values", F.expr("_run + coalesce(_shift, 0)").alias("run_no"))
+    runs = (
+        local_runs.join(F.broadcast(seams), piece, "left")
+        .withColumn("_may_be_cut", F.isnotnull("_shift") & at_border)
+        .withColumn("run_no", F.expr("run_no + coalesce(_shift, 0)"))
+    )
+    mended = (
+        runs.filter("_may_be_cut")
+        .groupBy(*within, "_values", "run_no")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
-            F.max_by(F.coalesce("_following", "_next_slice"), "_slice").alias("next_first"),
-            F.sum("size").alias("row_count"),
+            F.max_by(F.coalesce("next_first", "_next_slice"), "_slice").alias("next_first"),
+            F.sum("row_count").alias("row_count"),
         )
-        .select(*within, "_values.*", "run_no", "first", "last", "next_first", "row_count")
     )
+    shown = [*within, "_values.*", "run_no", "first", "last", "next_first", "row_count"]
+    return runs.filter("NOT _may_be_cut").select(*shown).unionByName(mended.select(*shown))

@@ -19,6 +19,7 @@ from addrforge.operators.joins import lookup
 from addrforge.sources.scratch import checkpoint
 
 _PIECES = 5
+_FREQUENCY_SLOTS = 8_192
 
 # Rows of a hot key are paired in chunks of about this many, each chunk in a task of its own.
 _CHUNK_ROWS = 1_000
@@ -75,13 +76,25 @@ def within_two_edits(left: DataFrame, right: DataFrame, block: str) -> DataFrame
 
 
 def _gram_sets(texts: DataFrame, block: str) -> DataFrame:
-    """Each text's trigrams, rarest first, with their number and a 64-bit sketch of them."""
-    grams = texts.select(block, "text", F.explode(trigrams("text")).alias("gram"))
-    ranked = lookup(grams, grams.groupBy("gram").count(), "gram", "inner")
-    return ranked.groupBy(block, "text").agg(
-        F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
-        F.count("*").alias("size"),
-        F.expr("bit_or(shiftleft(1L, pmod(hash(gram), 64))) AS sketch"),
+    """Each text's hashed trigrams, roughly the rarest first, with their number and a sketch.
+
+    Any order gives the same pairs as long as all texts use it, so a table of fixed size with
+    coarse frequencies will do, and the grams need not be shuffled to meet it.
+    """
+    hashed = texts.withColumn("grams", F.transform(trigrams("text"), lambda gram: F.hash(gram)))
+    slots = hashed.select(F.explode_outer("grams")).groupBy(F.pmod("col", _FREQUENCY_SLOTS))
+    counts = dict(slots.count().collect())
+    rarity = [counts.get(slot, 0).bit_length() for slot in range(_FREQUENCY_SLOTS)]
+
+    def ranked(gram: Column) -> Column:
+        return constant(rarity, "array<bigint>")[F.pmod(gram, _FREQUENCY_SLOTS)] * 2**32 + gram
+
+    return hashed.select(
+        block,
+        "text",
+        F.sort_array(F.transform("grams", ranked)).alias("grams"),
+        F.size("grams").cast("bigint").alias("size"),
+        F.expr("aggregate(grams, 0L, (bits, g) -> bits | shiftleft(1L, pmod(g, 64))) AS sketch"),
     )
 
 
@@ -111,8 +124,8 @@ def similar_texts(texts: DataFrame, block: str, threshold: float) -> DataFrame:
     Candidates share two grams of a short prefix (Wang, Li and Feng, 2012), are of similar size,
     and differ in few enough bits of their sketches (Sandes, Teodoro and Melo, 2020).
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must lie above 0 and be at most 1")
+    if not 0.5 < threshold <= 1:
+        raise ValueError("the threshold must lie above 0.5 and be at most 1")
     least = Fraction(str(threshold))
     top, bottom = least.numerator, least.denominator
     sets = checkpoint(_gram_sets(texts, block))
@@ -149,7 +162,7 @@ def similar_rows(rows: DataFrame, block: str, threshold: float) -> DataFrame:
     Texts too short to have a trigram are left out.
     """
     rows = checkpoint(rows.filter("length(text) >= 3"))
-    groups = rows.groupBy(block, "text").agg(F.count("*").alias("members"))
+    groups = checkpoint(rows.groupBy(block, "text").agg(F.count("*").alias("members")))
     equal = groups.filter("members > 1").selectExpr(
         block, "text AS left_text", "text AS right_text", "1D AS similarity"
     )

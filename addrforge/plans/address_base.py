@@ -18,10 +18,9 @@ from addrforge.plans import AS_OF
 from addrforge.plans.cities.backfill import run_backfill
 from addrforge.plans.cities.seed import run_seed, seed_expectations
 from addrforge.plans.faces.load import run_face_load
-from addrforge.plans.postal.load import postal_changes, stage_lines
+from addrforge.plans.postal.load import files_to_load, postal_changes, stage_lines
 from addrforge.plans.streets.load import street_changes
 from addrforge.sources.delivery import packed_delivery
-from addrforge.sources.postal_files import list_postal_files
 from addrforge.sources.registry_files import EXPECTED_MUNICIPALITIES, read_registry
 from addrforge.sources.warehouse import Warehouse, read_tables
 
@@ -67,7 +66,7 @@ def run_address_base(
 
     @cache
     def postal_lines() -> DataFrame:
-        return stage_lines(list_postal_files(warehouse.spark, root), warehouse.read("cities"))
+        return stage_lines(files_to_load(warehouse.spark, root), warehouse.read("cities"))
 
     stages: dict[str, Callable[[], object]] = {
         "seed": lambda: run_seed(warehouse, root, as_of=as_of),

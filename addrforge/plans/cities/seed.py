@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from addrforge.operators import checks, cities, merge
 from addrforge.operators.joins import lookup
 from addrforge.plans import AS_OF
-from addrforge.plans.ledger.updates import run_record
+from addrforge.plans.ledger.updates import own_run
 from addrforge.sources import line_files
 from addrforge.sources.delivery import packed_delivery
+from addrforge.sources.literals import literal_rows
 from addrforge.sources.scratch import checkpoint
 from addrforge.sources.warehouse import Warehouse
 
@@ -37,13 +38,19 @@ def seed_expectations(states: DataFrame, seeded: DataFrame) -> list[checks.Expec
     ]
 
 
-def _log_steps(report: DataFrame) -> DataFrame:
-    """A log message for each row of the seed report."""
-    return report.selectExpr(
-        "if(passed IS FALSE, 'WARNING', 'INFO') AS log_level",
-        "format_string('%s: %d%s', check_name, observed, if(passed IS FALSE, ' (failed)', ''))"
-        " AS message",
-    )
+def _validate(states: DataFrame, merged: DataFrame, seeded: DataFrame) -> list[dict]:
+    """The rows of the seed report. A failed check is logged, and does not stop the job."""
+    expectations = seed_expectations(states, seeded)
+    sizes = checks.measure({"merged": merged, "seeded": seeded} | {e.name: e.rows for e in expectations})
+    removed = sizes["merged"] - sizes["seeded"]
+    report = [{"check_name": "duplicates_removed", "observed": removed, "passed": True}]
+    for expectation in expectations:
+        observed = sizes[expectation.name]
+        passed = expectation.is_met_by(observed)
+        if not passed:
+            log.warning("the seed check %s failed with a count of %d", expectation.name, observed)
+        report.append({"check_name": expectation.name, "observed": observed, "passed": passed})
+    return report
 
 
 def run_seed(
@@ -80,23 +87,22 @@ def run_seed(
     merged = checkpoint(cities.upsert_cities(stored_cities, city_lines, last_city, as_of, keep_codes))
     seeded = checkpoint(cities.drop_duplicates(merged))
 
-    removed = merged.join(seeded, "id", "left_anti").selectExpr(
-        "'duplicates_removed' AS check_name", "count(*) AS observed"
-    )
-    report = checkpoint(merge.union_all([checks.scorecard(seed_expectations(states, seeded)), removed]))
-    rejected = merge.union_all([state_lines, city_lines]).filter("reason IS NOT NULL")
+    report = _validate(states, merged, seeded)
     run = {"package_name": SEED_PACKAGE, "file_name": "states,cities", "environment": environment}
+    steps = [
+        ("INFO" if row["passed"] else "WARNING", f"{row['check_name']}: {row['observed']}")
+        for row in report
+    ]
+    rejected = merge.union_all([state_lines, city_lines]).filter("reason IS NOT NULL")
     warehouse.commit(
         {
             "states": states,
             "cities": seeded,
             QUARANTINE: rejected.select("path", "line_no", "line", "reason"),
-            REPORT: report,
-            **run_record(warehouse, run, _log_steps(report), as_of),
+            REPORT: literal_rows(spark, report, "check_name string, observed bigint, passed boolean"),
+            **own_run(warehouse, run, steps, as_of),
         }
     )
-    for name, observed, _ in report.filter("NOT passed AND check_name != 'total'").collect():
-        log.warning("the seed check %s failed with a count of %d", name, observed)
 
 
 def seed_geography(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from addrforge.functions import geometry
 from addrforge.operators import cartography, faces
-from addrforge.sources.face_export import read_face_folder, write_face_files
-from addrforge.sources.face_files import MAX_FILE_CODE, scan_elements
+from addrforge.sources.face_export import read_exported_faces, write_face_files
+from addrforge.sources.face_files import MAX_FILE_CODE
 from addrforge.sources.scratch import scratch_folder
 from addrforge.sources.warehouse import Warehouse
 
@@ -27,19 +27,20 @@ def run_face_export(warehouse: Warehouse, folder: str) -> DataFrame:
     )
     write_face_files(exportable, folder)
 
-    elements = scan_elements(read_face_folder(warehouse.spark, folder))
     return (
-        elements.select("*", *faces.position_summary(F.col("geom")))
+        read_exported_faces(warehouse.spark, folder)
+        .select("*", *faces.position_summary(F.col("geom")))
         .groupBy("municipality_code", F.col("path").alias("file_name"))
         .agg(
-            F.count("accepted").alias("features"),
-            F.count_if(F.col("geom_type").isin(*geometry.LINE_TYPES)).alias("line_features"),
+            F.count("*").alias("features"),
+            F.count_if(F.col("geom.type").isin(*geometry.LINE_TYPES)).alias("line_features"),
             F.sum("positions").alias("positions"),
-            *[F.min_by(name, "element_no").alias(name) for name in ("first_lon", "first_lat")],
+            F.expr("max(if(is_first, first_lon, NULL)) AS first_lon"),
+            F.expr("max(if(is_first, first_lat, NULL)) AS first_lat"),
         )
     )
 
 
 def export_face_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each municipality's exported GeoJSON file holds, as read back by the loader's parser."""
+    """What each municipality's exported GeoJSON file holds, as read back from it."""
     return run_face_export(Warehouse(spark, data_dir), scratch_folder(spark, "faces"))

@@ -12,7 +12,7 @@ from addrforge.errors import RejectedInputError
 from addrforge.operators import faces
 from addrforge.operators.checks import require_none
 from addrforge.plans.waves import ALL_AT_ONCE, Pace, Wave, load_in_waves
-from addrforge.sources.delivery import packed_delivery
+from addrforge.sources.delivery import packed_delivery, require_files
 from addrforge.sources.face_files import list_face_files, mark_unknown_cities, scan_elements
 from addrforge.sources.scratch import checkpoint, stage
 from addrforge.sources.warehouse import Change, Patch, Warehouse, read_tables
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 FEATURES = "cartography_features"
 REPORT = "face_load_report"
 TOTALS = "face_load_totals"
+STAGED = "face_features"
+UNREADABLE = "face_unreadable_files"
 
 
 def replace_municipalities(
@@ -76,7 +78,7 @@ def run_face_load(
     Also writes ``face_load_report`` (the outcome of each file) and ``face_load_totals``.
     """
     cities = warehouse.read("cities")
-    files = list_face_files(warehouse.spark, root, ufs, limit)
+    files = require_files(list_face_files(warehouse.spark, root, ufs, limit), "face files", root)
     if not allow_unknown_city and cities.filter("ibge_municipality_code IS NOT NULL").isEmpty():
         log.warning("no city has an official code, so every file is skipped; run the backfill first")
 
@@ -115,13 +117,10 @@ def run_face_staging(warehouse: Warehouse, root: str, *, ufs: Sequence[str] = ()
 
     The other files are listed in ``face_unreadable_files``.
     """
-    elements = stage(scan_elements(list_face_files(warehouse.spark, root, ufs)))
-    warehouse.commit(
-        {
-            "face_features": elements.filter("accepted IS NOT NULL").drop("problem"),
-            "face_unreadable_files": elements.select("path", "problem").dropna(),
-        }
-    )
+    elements = scan_elements(list_face_files(warehouse.spark, root, ufs))
+    table = F.when(F.isnotnull("accepted"), STAGED).when(F.isnotnull("problem"), UNREADABLE)
+    columns = {STAGED: elements.drop("problem").columns, UNREADABLE: ["path", "problem"]}
+    warehouse.commit(warehouse.write_split(elements, table, columns))
 
 
 def scan_face_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +129,7 @@ def scan_face_features(spark: SparkSession, data_dir: str) -> DataFrame:
     run_face_staging(warehouse, packed_delivery(data_dir))
     labels = ["path", "element_no", "municipality_code", "external_key", "name", "geom_type"]
     return (
-        warehouse.read("face_features")
+        warehouse.read(STAGED)
         .select(*labels, "accepted", *faces.position_summary(F.col("geom")))
         .withColumn("positions", F.when(F.col("accepted"), F.col("positions")))
     )

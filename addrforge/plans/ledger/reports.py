@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from addrforge.operators import ledger
+from addrforge.plans import AS_OF
 from addrforge.sources.warehouse import read_tables
 
 
@@ -49,3 +50,15 @@ def logs_per_package(spark: SparkSession, data_dir: str) -> DataFrame:
 def environment_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Unicode spelling variants of environment names, and the runs and packages under each."""
     return ledger.environment_spellings(*read_tables(spark, data_dir, "migrations"))
+
+
+def environment_fix_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accented environment name and plain counterpart, its runs before and after the fix."""
+    return ledger.recoding_impact(
+        ledger.recode_environments(*read_tables(spark, data_dir, "migrations"), AS_OF)
+    )
+
+
+def ledger_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ledger numbered by package, file and environment, so that copies can be diffed."""
+    return ledger.ordered_extract(*read_tables(spark, data_dir, "migrations"))

@@ -108,3 +108,17 @@ FIX_ENVIRONMENT_NAMES = f"""
     SELECT id, if(outcome = 'recoded', plain, environment) AS environment, outcome,
         if(outcome = 'recoded', {NOW}, updated_at) AS updated_at
     FROM judged"""
+
+ENVIRONMENT_FIX_IMPACT = f"""
+    SELECT name AS environment,
+        (SELECT count(*) FROM migrations m WHERE m.environment = name) AS runs_before,
+        (SELECT count(DISTINCT package_name) FROM migrations m WHERE m.environment = name)
+            AS packages_before,
+        (SELECT count(*) FROM ({FIX_ENVIRONMENT_NAMES}) f WHERE f.environment = name) AS runs_after
+    FROM unnest(['produção', 'producao', 'homologação', 'homologacao']) names(name)
+    WHERE runs_before + runs_after > 0"""
+
+LEDGER_EXTRACT = """
+    SELECT row_number() OVER (ORDER BY package_name, file_name, environment, id) AS position,
+        package_name, file_name, environment, id, status, applied_at
+    FROM migrations"""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +20,42 @@ from addrforge.sources.warehouse import Append, Change, Warehouse
 _TABLES = ("migrations", "migration_logs", "ledger_calls")
 
 
-def run_record(
-    warehouse: Warehouse, run: Mapping[str, str], steps: DataFrame, as_of: datetime
+def own_run(
+    warehouse: Warehouse, key: Mapping[str, str], steps: Sequence[tuple[str, str]], as_of: datetime
 ) -> dict[str, Change]:
-    """The changes that enter a job's own ``run`` in the ledger, once, and log its ``steps``.
+    """The changes with which a job enters itself in the ledger, once, and logs its steps.
 
-    ``run`` has the ledger's three key fields, and a step has a ``log_level`` and a ``message``.
+    ``key`` has the ledger's three key fields, and a step is a log level and a message.
     """
     runs, logs = warehouse.read_all("migrations", "migration_logs")
-    call = literal_rows(warehouse.spark, [{**run, "status": "success"}], SCHEMAS["ledger_calls"])
-    added = ledger.new_runs(runs, logs, call, as_of)
-    calls = steps.withColumns({"package_name": F.lit(run["package_name"]), "call_id": F.col("message")})
-    attached = ledger.attach_steps(runs.unionByName(added), logs, calls, as_of)
-    return {"migrations": Append(added), "migration_logs": Append(attached.log_rows)}
+    known = ledger.high_water_marks(runs, logs, key).head()
+    run_id = known.last_run_id + 1 if known.run_id is None else known.run_id
+    now = as_of.isoformat()
+    run = {
+        **key,
+        **dict.fromkeys(["applied_at", "created_at", "updated_at"], now),
+        "id": run_id,
+        "status": "success",
+        "checksum": sha256(key["package_name"].encode()).hexdigest(),
+    }
+    log_rows = [
+        {
+            "id": known.last_log_id + number,
+            "migration_id": run_id,
+            "step_order": known.last_step + number,
+            "step_description": message,
+            "log_level": level,
+            "log_message": message,
+            "logged_at": now,
+        }
+        for number, (level, message) in enumerate(steps, start=1)
+    ]
+    added = {"migrations": [run] if known.run_id is None else [], "migration_logs": log_rows}
+    return {
+        name: Append(literal_rows(warehouse.spark, rows, SCHEMAS[name]))
+        for name, rows in added.items()
+        if rows
+    }
 
 
 def run_registration(warehouse: Warehouse, *, as_of: datetime, strict: bool = False) -> None:
@@ -111,8 +135,8 @@ def run_environment_fix(warehouse: Warehouse, *, as_of: datetime) -> None:
     warehouse.commit(
         {
             "migrations": recoded.select(*runs.columns),
-            "environment_fix_before": ledger.environment_impact(runs),
-            "environment_fix_after": ledger.environment_counts(recoded),
+            "environment_fix_before": ledger.accented_runs(runs),
+            "environment_fix_after": ledger.recoding_impact(recoded),
             "environment_fix_outcomes": recoded.filter("outcome != 'unchanged'").select(
                 "id", "old_environment", "outcome"
             ),

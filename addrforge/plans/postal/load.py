@@ -12,7 +12,7 @@ from addrforge.operators import merge, postal
 from addrforge.operators.checks import TOTAL, with_total
 from addrforge.plans import AS_OF
 from addrforge.plans.waves import ALL_AT_ONCE, Pace, Wave, load_in_waves
-from addrforge.sources.delivery import packed_delivery
+from addrforge.sources.delivery import packed_delivery, require_files
 from addrforge.sources.postal_files import FIELDS, list_postal_files, profile_dialects, scan_lines
 from addrforge.sources.scratch import stage
 from addrforge.sources.warehouse import Append, Change, Patch, Warehouse
@@ -22,10 +22,17 @@ RECORD_ORDER = ["path", "record_no"]
 REPORT = "postal_load_report"
 QUARANTINE = "postal_load_quarantine"
 ORIGINS = "postal_load_origins"
+RECORDS = "postal_records"
+SHORT_LINES = "postal_short_lines"
 
 _IS_SHORT = "line_no IS NOT NULL AND record_no IS NULL"
 
 
+def files_to_load(spark: SparkSession, root: str, ufs: Sequence[str] = ()) -> DataFrame:
+    """The postal files of a delivery. Having none points to a wrong root, so it is an error."""
+    return require_files(list_postal_files(spark, root, ufs), "postal files", root)
+
+
 def stage_lines(files: DataFrame, cities: DataFrame, delimiter: str | None = None) -> DataFrame:
     """Parse and classify the files once, for all that a load derives from them."""
     reason = F.when(F.isnull("line_no"), "empty_file").when(F.expr(_IS_SHORT), "short_line")
@@ -94,7 +101,7 @@ def run_postal_load(
         lines = stage_lines(wave.files, warehouse.read("cities"), delimiter)
         return postal_changes(warehouse, lines, as_of, wave.report, wave.is_last)
 
-    files = list_postal_files(warehouse.spark, root, ufs)
+    files = files_to_load(warehouse.spark, root, ufs)
     identity = {"root": root, "ufs": sorted(ufs), "delimiter": delimiter}
     return load_in_waves(warehouse, files, apply, report=REPORT, identity=identity, pace=pace)
 
@@ -126,22 +133,19 @@ def run_postal_staging(
 
     Lines with fewer than six fields go to ``postal_short_lines``.
     """
-    lines = stage(scan_lines(list_postal_files(warehouse.spark, root, ufs), delimiter))
-    warehouse.commit(
-        {
-            "postal_records": lines.filter("record_no IS NOT NULL").drop("line_no"),
-            "postal_short_lines": lines.filter(_IS_SHORT).drop("record_no"),
-        }
-    )
+    lines = scan_lines(list_postal_files(warehouse.spark, root, ufs), delimiter)
+    table = F.when(F.isnotnull("record_no"), RECORDS).when(F.expr(_IS_SHORT), SHORT_LINES)
+    columns = {RECORDS: [*RECORD_ORDER, *FIELDS], SHORT_LINES: ["path", "line_no", *FIELDS]}
+    warehouse.commit(warehouse.write_split(lines, table, columns))
 
 
 def scan_postal_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every postal file, whatever its dialect, with its place in its file."""
     warehouse = Warehouse(spark, data_dir)
     run_postal_staging(warehouse, packed_delivery(data_dir))
-    return warehouse.read("postal_records")
+    return warehouse.read(RECORDS)
 
 
 def profile_postal_dialects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The encoding, delimiter, size and load order of each postal file, for a look before loading."""
-    return profile_dialects(list_postal_files(spark, root or packed_delivery(data_dir)))
+    return profile_dialects(files_to_load(spark, root or packed_delivery(data_dir)))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from addrforge.operators import postal
 from addrforge.operators.checks import require_accounted
-from addrforge.sources.scratch import stage
 from addrforge.sources.warehouse import Warehouse, read_tables
 
+ACCEPTED = "postal_rows_accepted"
+QUARANTINED = "postal_rows_quarantined"
+
 
 def clean_postal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that are active and have an integer city code, with tidied fields."""
@@ -21,11 +24,12 @@ def run_row_triage(warehouse: Warehouse) -> None:
     Nothing is published unless the two add up to the input.
     """
     staged, cities = warehouse.read_all("postal_rows", "cities")
-    rows = stage(postal.triage(staged, cities))
-    tables = {
-        "postal_rows_accepted": rows.filter("reason IS NULL").drop("reason", "winner_row_no"),
-        "postal_rows_quarantined": rows.filter("reason IS NOT NULL"),
-    }
+    raw = [*staged.columns, "code", "city_id"]
+    tables = warehouse.write_split(
+        postal.triage(staged, cities),
+        F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED),
+        {ACCEPTED: raw, QUARANTINED: [*raw, "reason", "winner_row_no"]},
+    )
 
     def verify(written: Warehouse) -> None:
         require_accounted(staged, {name: written.read(name) for name in tables})
@@ -37,7 +41,7 @@ def quarantine_postal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row that a load would not apply, why, and which row of its code it would."""
     warehouse = Warehouse(spark, data_dir)
     run_row_triage(warehouse)
-    return warehouse.read("postal_rows_quarantined").selectExpr(
+    return warehouse.read(QUARANTINED).selectExpr(
         "row_no", "file_path", "code AS cep", "reason", "winner_row_no"
     )
 

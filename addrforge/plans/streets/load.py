@@ -11,30 +11,33 @@ from pyspark.sql import functions as F
 from addrforge.operators import merge, streets
 from addrforge.operators.checks import with_total
 from addrforge.plans import AS_OF
-from addrforge.plans.postal.load import RECORD_ORDER, stage_lines
+from addrforge.plans.postal.load import RECORD_ORDER, files_to_load, stage_lines
 from addrforge.sources.delivery import packed_delivery
-from addrforge.sources.postal_files import list_postal_files
 from addrforge.sources.scratch import stage
 from addrforge.sources.warehouse import Change, Warehouse
 
 REPORT = "street_load_report"
 
 
-def street_changes(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> dict[str, Change]:
-    """What staged postal lines change in the street and postal code tables, with a report."""
-    stored, postal_codes = warehouse.read_all("streets", "postal_codes")
-    delivered = stage(streets.delivered_streets(lines, RECORD_ORDER))
-    identified = streets.identify(delivered, stored, postal_codes)
+def _report(lines: DataFrame, delivered: DataFrame, postal_codes: DataFrame) -> DataFrame:
     first_named = delivered.groupBy(*streets.STREET_KEY).agg(F.min("path").alias("path"))
     tallies = [
         lines.select("path"),
         first_named.selectExpr("path", "1 AS streets"),
         delivered.join(postal_codes, "cep", "left_semi").selectExpr("path", "1 AS links"),
     ]
+    return with_total(merge.union_all(tallies).fillna(0), "path")
+
+
+def street_changes(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> dict[str, Change]:
+    """What staged postal lines change in the street and postal code tables, with a report."""
+    stored, postal_codes = warehouse.read_all("streets", "postal_codes")
+    delivered = stage(streets.delivered_streets(lines, RECORD_ORDER))
+    identified = streets.identify(delivered, stored, postal_codes)
     return {
         "streets": merge.upsert(stored, merge.stamp(identified, as_of), ["id"]),
         "postal_codes": streets.link_postal_codes(postal_codes, delivered, identified, as_of),
-        REPORT: with_total(merge.union_all(tallies).fillna(0), "path"),
+        REPORT: _report(lines, delivered, postal_codes),
     }
 
 
@@ -51,7 +54,7 @@ def run_street_load(
     Run it after the postal load, since it adds no codes. ``street_load_report`` counts, per file
     and in total, the streets (each under the first file that names it) and the links that were set.
     """
-    files = list_postal_files(warehouse.spark, root, ufs)
+    files = files_to_load(warehouse.spark, root, ufs)
     lines = stage_lines(files, warehouse.read("cities"), delimiter)
     warehouse.commit(street_changes(warehouse, lines, as_of))
 
@@ -65,3 +68,11 @@ def load_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.with_old_id(loaded, before).select(
         *streets.STREET_KEY, "old_id", "updated_at", "linked_codes", "first_cep"
     )
+
+
+def street_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per postal file and in total, the streets and links that a street load sets. Writes nothing."""
+    warehouse = Warehouse(spark, data_dir)
+    lines = stage_lines(files_to_load(spark, packed_delivery(data_dir)), warehouse.read("cities"))
+    delivered = streets.delivered_streets(lines, RECORD_ORDER)
+    return _report(lines, delivered, warehouse.read("postal_codes"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from addrforge.operators import street_types, streets
 from addrforge.plans import AS_OF
-from addrforge.sources.scratch import checkpoint
+from addrforge.sources.scratch import checkpoint, stage
 from addrforge.sources.warehouse import Warehouse, read_tables
 
 
@@ -34,7 +34,7 @@ def run_spelling_merge(warehouse: Warehouse, *, as_of: datetime) -> None:
     The lowest id survives and takes over the postal codes. ``street_merges`` lists the others.
     """
     stored, postal_codes = warehouse.read_all("streets", "postal_codes")
-    variants = checkpoint(streets.spelling_variants(stored))
+    variants = stage(streets.spelling_variants(stored))
     merges = streets.with_linked_codes(variants, postal_codes).drop("first_cep")
     warehouse.commit(
         {

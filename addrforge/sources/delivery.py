@@ -35,13 +35,13 @@ def is_packed(root: str) -> bool:
     return root.rstrip("/").endswith(".parquet")
 
 
-def read_section(spark: SparkSession, root: str, section: str) -> DataFrame:
-    """All files at any depth under one section of a delivery."""
+def read_section(spark: SparkSession, root: str, section: str = "") -> DataFrame:
+    """All files at any depth under one section of a delivery, or under its root."""
     if not filesystem.exists(spark, root):
         raise MissingInputError(f"there is no delivery at {root}")
     if is_packed(root):
-        files = spark.read.schema(SCHEMAS["source_files"]).parquet(root)
-        return files.filter(F.col("path").startswith(f"{section}/")).select("path", "content")
+        files = spark.read.schema(SCHEMAS["source_files"]).parquet(root).select("path", "content")
+        return files.filter(F.col("path").startswith(f"{section}/")) if section else files
     if not filesystem.exists(spark, f"{root}/{section}"):
         return literal_rows(spark, [], "path string, content binary")
 

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from addrforge.functions import geometry
 from addrforge.functions.documents import parse_object
+from addrforge.operators.barrier import compute_once
 from addrforge.sources import filesystem
 from addrforge.sources.face_files import FILE_SUFFIX, face_files_among
 from addrforge.sources.scratch import checkpoint, scratch_folder
 
+# Each feature has a line of its own, and all but the first of these lines open with the comma.
 _OPENING = b'{"type":"FeatureCollection","features":[\n'
-_SEPARATOR = b",\n"
+_SEPARATOR = b"\n,"
 _CLOSING = b"\n]}\n"
 
 
@@ -85,7 +87,8 @@ def write_face_files(faces: DataFrame, folder: str) -> DataFrame:
     """
     spark = faces.sparkSession
     pieces_uri = _arrow_uri(spark, scratch_folder(spark, "pieces"))
-    properties = F.when(parse_object("properties").isNotNull(), F.col("properties")).otherwise("{}")
+    on_one_line = F.regexp_replace("properties", r"[\r\n]", " ")
+    properties = F.when(parse_object("properties").isNotNull(), on_one_line).otherwise("{}")
     feature = F.format_string(
         '{"type":"Feature","geometry":%s,"properties":%s}',
         geometry.to_geojson(F.col("geom")),
@@ -108,7 +111,15 @@ def write_face_files(faces: DataFrame, folder: str) -> DataFrame:
     return checkpoint(files.mapInPandas(write_files, "file_name string"))
 
 
-def read_face_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The face files directly inside a folder, with their bare names as ``path``."""
-    files = spark.read.load(folder, "binaryFile").selectExpr("_metadata.file_name AS path", "content")
-    return face_files_among(files)
+def read_exported_faces(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per feature in an export folder: its file, its ``geom``, and whether it ``is_first``.
+
+    The files are read as lines, so a large one is shared among many tasks.
+    """
+    lines = spark.read.text(folder).selectExpr("_metadata.file_name AS path", "value")
+    features = face_files_among(lines).filter(F.col("value").rlike(r'^,?\{"type":"Feature",'))
+    shape = "geometry struct<type:string, coordinates:variant>"
+    parsed = compute_once(features, feature=F.from_json(F.ltrim("value", F.lit(",")), shape))
+    geom = geometry.from_geojson(F.col("feature.geometry.type"), F.col("feature.geometry.coordinates"))
+    is_first = ~F.col("value").startswith(",")
+    return parsed.select("path", "municipality_code", geom.alias("geom"), is_first.alias("is_first"))

@@ -11,7 +11,7 @@ from addrforge.functions import geometry
 from addrforge.functions.documents import as_text, parse_as, parse_object, with_members
 from addrforge.functions.text import strip_to_empty
 from addrforge.operators.barrier import compute_once
-from addrforge.sources.delivery import read_section, require_files, utf8_text
+from addrforge.sources.delivery import read_section, utf8_text
 
 FILE_SUFFIX = "_faces_de_logradouros_2022.json"
 MAX_FILE_CODE = 9_999_999
@@ -29,16 +29,20 @@ _FILE_NAME = rf"(?i)(?:\A|/)([0-9]{{7}})\Q{FILE_SUFFIX}\E\z"
 _NOTHING = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
+def file_code(path: Column | str) -> Column:
+    """The municipality code in the name of a face file; null for any other file."""
+    return F.nullif(F.regexp_extract(path, _FILE_NAME, 1), F.lit("")).cast("bigint")
+
+
 def face_files_among(files: DataFrame) -> DataFrame:
-    """The files named like a face file, with the ``municipality_code`` from that name."""
-    code = F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint")
-    return files.filter(F.col("path").rlike(_FILE_NAME)).withColumn("municipality_code", code)
+    """The files named like a face file, with their ``municipality_code``."""
+    return files.withColumn("municipality_code", file_code("path")).dropna(subset="municipality_code")
 
 
 def list_face_files(
     spark: SparkSession, root: str, ufs: Sequence[str] = (), limit: int | None = None
 ) -> DataFrame:
-    """The face files at any depth of a delivery. Having none is an error.
+    """The face files at any depth of a delivery.
 
     ``ufs`` keeps files with one of those states among their folders. ``limit`` then keeps the
     first files by path, for a trial run.
@@ -50,7 +54,7 @@ def list_face_files(
     if limit:
         last_path = files.select("path").orderBy("path").limit(limit).agg(F.max("path")).head()[0]
         files = files.filter(F.col("path") <= last_path)
-    return require_files(files, "street-face files", root)
+    return files
 
 
 def mark_unknown_cities(files: DataFrame, cities: DataFrame) -> DataFrame:

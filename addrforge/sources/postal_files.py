@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.functions.documents import constant
-from addrforge.operators.barrier import compute_once
 from addrforge.operators.ordering import number_rows
-from addrforge.sources.delivery import has_bom, read_section, require_files, utf8_text, without_bom
+from addrforge.sources.delivery import has_bom, read_section, utf8_text, without_bom
 
 FIELDS = ("cep", "street", "complement", "neighborhood", "city_code", "active")
 DELIMITER_NAMES = {";": "semicolon", "\t": "tab", ",": "comma"}
@@ -29,26 +28,31 @@ _CP1252_UNDEFINED = r"[\x81\x8D\x8F\x90\x9D]"
 _UNFINISHED_UTF8 = r"([\xC2-\xF4]|[\xE0-\xF4][\x80-\xBF]|[\xF0-\xF4][\x80-\xBF]{2})\z"
 
 # In these patterns "@" stands for the delimiter. A quote is special only where it opens a field.
-# All repetition is possessive, so matching takes linear time and no stack.
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
-_FIELD = rf"(?:{_QUOTED})?+[^@\n]*+"
-_BLANK_FIELD = r'(?:"\s*+(?:"|\z))?+[\s&&[^@]]*+'
-_LINE = rf"({_FIELD}(?:@{_FIELD})*+)(?:\n|\z)"
+# No repetition gives back what it has matched, so matching takes linear time and no stack.
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?>(?:"{_INSIDE_QUOTES}"?)?[^@\n]*)'
+_BLANK_FIELD = r'(?>(?:"\s*(?:"|\z))?[\s&&[^@]]*)'
+_LINE = rf'((?>[^"\n]*)|{_FIELD}(?:@{_FIELD})*+)(?:\n|\z)'
 _BLANK_LINE = rf"(?U)\A{_BLANK_FIELD}(?:@{_BLANK_FIELD})*+\z"
 _FULL_LINE = rf"\A(?:{_FIELD}@){{{len(FIELDS) - 1}}}"
 
 
+def is_postal_file(path: Column) -> Column:
+    """Whether a delivered path is ``postal/<state>/<name>`` with the name of a postal file."""
+    return path.rlike(_POSTAL_PATH)
+
+
 def state_folder(path: Column | str) -> Column:
     """The upper-cased state folder of a postal file."""
     return F.upper(F.regexp_extract(path, _POSTAL_PATH, 1))
 
 
 def list_postal_files(spark: SparkSession, root: str, ufs: Sequence[str] = ()) -> DataFrame:
-    """The postal files of a delivery, of all states or of those given. Having none is an error."""
-    files = read_section(spark, root, "postal").filter(F.col("path").rlike(_POSTAL_PATH))
+    """The postal files of a delivery, of all states or of those given."""
+    files = read_section(spark, root, "postal").filter(is_postal_file(F.col("path")))
     if ufs:
         files = files.filter(state_folder("path").isin(*[uf.upper() for uf in ufs]))
-    return require_files(files, "postal files", root)
+    return files
 
 
 def _latin1(content: Column) -> Column:
@@ -116,7 +120,7 @@ def profile_dialects(files: DataFrame) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    parts = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*)'
+    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
     return F.when(field.startswith('"'), unquoted).otherwise(field)
@@ -149,15 +153,18 @@ def scan_lines(files: DataFrame, delimiter: str | None = None) -> DataFrame:
         F.filter("lines", lambda line: line["is_record"]),
         F.filter("lines", lambda line: ~line["is_record"]),
     )
-    delimited = F.concat("delimiter", F.regexp_replace("col.line", r"\r\z", ""))
-    fields = F.regexp_extract_all(delimited, pattern(f"@({_FIELD})"), 1)
+    line = F.col("line")
+    without_return = F.expr(r"left(col.line, length(col.line) - int(endswith(col.line, '\r')))")
+    quoted_fields = F.regexp_extract_all(F.concat("delimiter", line), pattern(f"@({_FIELD})"), 1)
+    fields = F.when(line.contains('"'), F.transform(quoted_fields, _unquote))
     return (
         _with_dialect(files, delimiter)
         .withColumn("lines", F.transform(F.regexp_extract_all("text", pattern(_LINE), 1), describe))
         .select("path", "delimiter", F.posexplode_outer(records_first))
         # One task cuts a file into lines. All further work on a large file is spread out.
         .hint("rebalance")
-        .withColumn("fields", F.transform(F.slice(fields, 1, len(FIELDS)), _unquote))
+        .withColumn("line", without_return)
+        .withColumn("fields", fields.otherwise(F.split(line, pattern("@"))))
         .selectExpr(
             "path",
             "col.line_no",

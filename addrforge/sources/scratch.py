@@ -38,7 +38,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute the rows now into Parquet. Suits wide rows whose readers each need a part."""
+    """Compute the rows now into Parquet.
+
+    Readers can then skip columns, and Spark knows the true size when it plans a join with them.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "staged")
     rows.write.partitionBy(*partition_by).parquet(folder)

@@ -18,7 +18,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.errors import ConcurrentCommitError, MissingInputError
@@ -65,7 +65,15 @@ class Patch:
         return self.rows.unionByName(kept, allowMissingColumns=True)
 
 
-Change = DataFrame | Replace | Append | Patch
+@dataclass(frozen=True)
+class Written:
+    """The whole new content of a table, which :meth:`Warehouse.write_split` has written already."""
+
+    folder: str
+    schema: str
+
+
+Change = DataFrame | Replace | Append | Patch | Written
 
 
 class Warehouse:
@@ -166,6 +174,22 @@ class Warehouse:
             raise ConcurrentCommitError(f"another job has written {location}")
         self._manifest = manifest
 
+    def write_split(
+        self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
+    ) -> dict[str, Change]:
+        """Write each row to the ``table`` that it names, in one pass; returns changes to commit.
+
+        ``columns`` lists the tables and the columns of each. A row that names none is dropped.
+        """
+        folder = f"{filesystem.absolute(self.spark, self.target)}/split/{uuid.uuid4().hex}"
+        rows.withColumn("table", table).dropna(subset="table").write.partitionBy("table").parquet(folder)
+        for name in columns:
+            filesystem.make_folder(self.spark, f"{folder}/table={name}")
+        return {
+            name: Written(f"{folder}/table={name}", _schema_of(rows.select(*names)))
+            for name, names in columns.items()
+        }
+
     @contextmanager
     def recording(self, progress: Mapping[str, Any]) -> Iterator[None]:
         """Have the commit of a job that runs inside this block record the caller's progress too."""
@@ -183,6 +207,8 @@ class Warehouse:
 
     def _write(self, name: str, change: Change, folder: str) -> list[dict]:
         """Write one change and return the parts that the table then consists of."""
+        if isinstance(change, Written):
+            return [{"rows": change.folder, "schema": change.schema}]
         if isinstance(change, DataFrame):
             change = Replace(change)
         earlier = [] if isinstance(change, Replace) else self._parts(name)
@@ -190,7 +216,7 @@ class Warehouse:
             return self._write(name, _applied(self.read(name), change), folder)
         partition_by = change.partition_by if isinstance(change, Replace) else ()
         change.rows.write.partitionBy(*partition_by).parquet(folder)
-        part = {"rows": folder, "schema": change.rows.schema.toNullable().toDDL()}
+        part = {"rows": folder, "schema": _schema_of(change.rows)}
         if isinstance(change, Patch) and earlier:
             part |= {"keys": list(change.keys), "cleared": folder}
             if change.cleared is not None:
@@ -213,6 +239,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return Warehouse(spark, data_dir).read_all(*names)
 
 
+def _schema_of(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
+
+
 def _latest_manifest(spark: SparkSession, folder: str | None) -> dict | None:
     names = filesystem.list_names(spark, f"{folder}/_manifests") if folder else []
     latest = max((name for name in names if name.endswith(".json")), default=None)

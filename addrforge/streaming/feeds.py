@@ -44,9 +44,14 @@ def replay(rows: DataFrame, table: str, batches: int = 3) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts. Those that the user has made prevail."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts. Those that the user has made prevail.
+
+    Stateful shuffles cannot adapt their number of partitions, so it defaults to that of the cores.
+    """
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = _STATE_SETTINGS | partitions
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:
@@ -78,7 +83,7 @@ def drain(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _stream_defaults(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{warehouse.target}/_streams/{name}")
     try:
         query.awaitTermination()

@@ -435,6 +435,36 @@ class Model:
             for street in self.streets
         ]
 
+    def street_load_report(self) -> list[dict]:
+        first_named, links = {}, Counter()
+        for cep, record in {record["cep"]: record for record in self._valid_records()}.items():
+            if record["city_id"] is not None and record["street"].strip():
+                kind, name = split_street(record["street"])
+                street = record["city_id"], kind, name.strip(" ")
+                first_named[street] = min(record["path"], first_named.get(street, record["path"]))
+                links[record["path"]] += cep in self.postal_codes
+        streets = Counter(first_named.values())
+        files = [{"path": p, "streets": streets[p], "links": links[p]} for p, _ in self._postal_files()]
+        return [*files, {"path": "TOTAL", "streets": streets.total(), "links": links.total()}]
+
+    def delivery_inventory(self) -> list[dict]:
+        codes = {file["path"]: file["municipality_code"] for file in self._face_files()}
+        postal, rows = dict(self._postal_files()), []
+        for path, content in self.files.items():
+            section, *rest = path.split("/")
+            is_list = rest and section in ("states", "cities", "codes", "municipalities")
+            rows.append(
+                {
+                    "path": path,
+                    "kind": section if is_list or path in postal or path in codes else "stray",
+                    "uf": rest[0].upper() if path in postal else None,
+                    "municipality_code": codes.get(path),
+                    "size_bytes": len(content),
+                    "same_as": next((p for p, c in self.files.items() if c == content and p < path), None),
+                }
+            )
+        return rows
+
     def _face_files(self) -> list[dict]:
         files = []
         for path, content in self._section("faces"):

@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from addrforge.sources import filesystem
 from addrforge.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -69,13 +77,14 @@ def delivered(data_dir: str) -> dict[str, bytes]:
     return dict(sorted((row["path"], row["content"]) for row in stored(data_dir, "source_files")))
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+def rows_of(table: DataFrame) -> list[dict]:
+    """All rows as dictionaries."""
+    return table.toArrow().to_pylist()
 
 
-def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+def tuples(table: DataFrame, *columns: str) -> list[tuple]:
     """Some columns, or all, as sorted tuples."""
-    rows = rows_of(frame.select(*columns) if columns else frame)
+    rows = rows_of(table.select(*columns) if columns else table)
     return sorted((tuple(row.values()) for row in rows), key=_nulls_first)
 
 
@@ -114,3 +123,39 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         same = got.keys() == wanted.keys() and all(close(got[name], wanted[name]) for name in got)
         assert same, f"of {len(actual)} and {len(expected)} rows, got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame from tuples, sent through Arrow so that reading it needs no Python task."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema), schema)
+
+
+def evaluate(spark: SparkSession, values: list, expression: Callable[[Column], Column]) -> list:
+    """The value of an expression for each of some texts."""
+    texts = frame(spark, enumerate(values), "n int, text string").repartition(2)
+    results = rows_of(texts.select("n", expression(F.col("text")).alias("result")))
+    return [row["result"] for row in sorted(results, key=lambda row: row["n"])]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that computed the rows, after adaptive execution."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def crash_at_commit(number: int, after_publishing: bool = False) -> Iterator[None]:
+    """Have the code in the block die at its nth commit, when the data has been written."""
+    publish, calls = filesystem.create_text, count(1)
+
+    def failing(*arguments) -> bool:
+        if next(calls) != number:
+            return publish(*arguments)
+        if after_publishing:
+            publish(*arguments)
+        raise OSError("made-up crash")
+
+    with patch.object(filesystem, "create_text", failing), pytest.raises(Exception, match="made-up"):
+        yield

@@ -2,13 +2,13 @@
 
 import pytest
 
-from addrforge.plans import address_base
+from addrforge.plans import address_base, inventory
 from addrforge.plans.cities import backfill, registry, seed
 from addrforge.plans.faces import load as face_load
 from addrforge.plans.faces.reports import street_network_components
 from addrforge.plans.postal import load as postal_load
 from addrforge.plans.service.quality import entity_graph_components
-from addrforge.plans.streets.load import load_streets
+from addrforge.plans.streets.load import load_streets, street_load_report
 from addrforge.streaming.faces import stream_face_reloads
 from tests.models import Model
 from tests.support import assert_same_rows
@@ -28,6 +28,8 @@ QUERIES = [
     postal_load.load_postal_codes,
     postal_load.resume_postal_load,
     load_streets,
+    street_load_report,
+    inventory.delivery_inventory,
     face_load.scan_face_features,
     face_load.load_street_faces,
     face_load.resume_face_load,
