@@ -67,7 +67,7 @@ def _column_rule() -> Column:
         .when(kind == "timestamp", documents.as_timestamp(raw).isNotNull())
         .otherwise(True)
     )
-    excused = F.expr("spec.nullable OR raw IS NULL AND spec.has_default")
+    excused = F.expr("spec.nullable OR spec.has_default AND NOT map_contains_key(fields, spec.name)")
     return (
         F.when(F.isnull("value"), F.when(~excused, "required"))
         .when(F.length("value") > F.col("spec.width"), "too_long")

@@ -20,6 +20,7 @@ from addrforge.sources.scratch import checkpoint
 
 _PIECES = 5
 _FREQUENCY_SLOTS = 8_192
+_HAS_GRAMS = "length(text) >= 3"
 
 # Rows of a hot key are paired in chunks of about this many, each chunk in a task of its own.
 _CHUNK_ROWS = 1_000
@@ -128,7 +129,7 @@ def similar_texts(texts: DataFrame, block: str, threshold: float) -> DataFrame:
         raise ValueError("the threshold must lie above 0.5 and be at most 1")
     least = Fraction(str(threshold))
     top, bottom = least.numerator, least.denominator
-    sets = checkpoint(_gram_sets(texts, block))
+    sets = checkpoint(_gram_sets(texts.filter(_HAS_GRAMS), block))
     larger = _prefix_pairs(sets, block, least, "left")
     smaller = _prefix_pairs(sets, block, 2 * least / (1 + least), "right")
     candidates = (
@@ -161,7 +162,7 @@ def similar_rows(rows: DataFrame, block: str, threshold: float) -> DataFrame:
     Equal texts are compared once, as one, and pairs of texts are then expanded to pairs of rows.
     Texts too short to have a trigram are left out.
     """
-    rows = checkpoint(rows.filter("length(text) >= 3"))
+    rows = checkpoint(rows.filter(_HAS_GRAMS))
     groups = checkpoint(rows.groupBy(block, "text").agg(F.count("*").alias("members")))
     equal = groups.filter("members > 1").selectExpr(
         block, "text AS left_text", "text AS right_text", "1D AS similarity"

@@ -25,7 +25,7 @@ class JdbcTable:
 
 
 @contextmanager
-def _statement(spark: SparkSession, table: JdbcTable) -> Iterator:
+def statement_on(spark: SparkSession, table: JdbcTable) -> Iterator:
     """For the statements that Spark's JDBC writer cannot issue. No rows pass through it."""
     properties = spark._jvm.java.util.Properties()
     for name, value in table.properties.items():
@@ -87,7 +87,7 @@ def upsert_table(
     """
     landing, distinct = (f"{table.name}_{uuid.uuid4().hex[:12]}" for _ in range(2))
     typed = ", ".join(f'CAST("{column}" AS {sql_type})' for column, sql_type in columns.items())
-    with _statement(rows.sparkSession, table) as statement:
+    with statement_on(rows.sparkSession, table) as statement:
         _ensure_table(statement, table.name, columns, key)
         try:
             writer = rows.select(*columns).write

@@ -94,6 +94,16 @@ def decode(content: bytes) -> tuple[str, str, str]:
     return encoding, "\t" if marks["\t"] >= 5 else ",", text
 
 
+def records(path: str, content: bytes) -> list[dict]:
+    _, delimiter, text = decode(content)
+    lines = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)
+    kept = [line[:6] for line in lines if len(line) >= 6 and "".join(line).strip()]
+    return [
+        {"path": path, "record_no": number, **dict(zip(FIELDS, record, strict=True))}
+        for number, record in enumerate(kept, 1)
+    ]
+
+
 def positions_of(geom: dict | None) -> list:
     return [point for line in (geom or {}).get("coordinates") or [] for point in line or []]
 
@@ -371,14 +381,7 @@ class Model:
         ]
 
     def scan_postal_csv(self) -> list[dict]:
-        rows = []
-        for path, content in self._postal_files():
-            _, delimiter, text = decode(content)
-            lines = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)
-            records = [line for line in lines if len(line) >= 6 and "".join(line).strip()]
-            for number, record in enumerate(records, 1):
-                rows.append({"path": path, "record_no": number, **dict(zip(FIELDS, record, strict=False))})
-        return rows
+        return [record for file in self._postal_files() for record in records(*file)]
 
     def _valid_records(self) -> list[dict]:
         cities = self._by(self.cities, "external_code")

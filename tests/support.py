@@ -68,8 +68,9 @@ def write_tree(root: Path, files: Mapping[str, bytes]) -> str:
 
 
 def stored(data_dir: str, table: str) -> list[dict]:
-    """The rows of a table in a data folder."""
-    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+    """The rows of a table in a data folder; none if it is absent."""
+    file = Path(data_dir, f"{table}.parquet")
+    return pq.read_table(file).to_pylist() if file.exists() else []
 
 
 def delivered(data_dir: str) -> dict[str, bytes]:
