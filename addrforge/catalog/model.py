@@ -111,7 +111,7 @@ class Catalog:
         return Catalog(self[name].only(kept) for name, kept in fields.items())
 
     def cascade_levels(self, roots: Iterable[str]) -> list[list[str]]:
-        """The tables that deletions in ``roots`` can reach, each a level below all of its parents."""
+        """The tables that deletions in ``roots`` can reach, each on a level below its parents."""
         parents = {t.name: {field.target for field in t.fields if field.cascades} for t in self}
         order = TopologicalSorter(parents)
         order.prepare()

@@ -1,4 +1,4 @@
-"""The 29 tables of the writing service and its run ledger, and the part of them that is exported."""
+"""The 29 tables of the writing service and its run ledger, and the part that is exported."""
 
 from __future__ import annotations
 
@@ -8,13 +8,16 @@ NOT_EMPTY = Rule("not_empty", "trim(value) != ''")
 NOT_SELF = Rule("not_self", "value != other")
 
 # The accepted forms of an e-mail address and of a slug.
-EMAIL_FORMAT = Rule("email_format", r"value RLIKE r'\A[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z'")
+EMAIL_FORMAT = Rule(
+    "email_format", r"value RLIKE r'\A[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z'"
+)
 SLUG_FORMAT = Rule("slug_format", r"value RLIKE r'\A[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?\z'")
 
 # A person (pf) is identified by a CPF and a firm (pj) by a CNPJ.
 DOCUMENT_KIND = Rule(
     "document_kind",
-    "other = 'pf' AND ifnull(value, 'cpf') = 'cpf' OR other = 'pj' AND ifnull(value, 'cnpj') = 'cnpj'",
+    "other = 'pf' AND ifnull(value, 'cpf') = 'cpf'"
+    " OR other = 'pj' AND ifnull(value, 'cnpj') = 'cnpj'",
 )
 
 _CREATED = Field("created_at", "timestamp", default=NOW)
@@ -123,7 +126,9 @@ _ACCOUNTS = [
         _text("name", 255, rule=NOT_EMPTY),
         _optional("legal_name", 255),
         _optional("document", 20),
-        _choice("document_type", "cpf cnpj", nullable=True, rule=DOCUMENT_KIND, other="account_kind"),
+        _choice(
+            "document_type", "cpf cnpj", nullable=True, rule=DOCUMENT_KIND, other="account_kind"
+        ),
         _optional("email", 255),
         _optional("phone", 20),
         _choice("status", "active inactive suspended", "active"),
@@ -391,5 +396,8 @@ _EXPORTED_FIELDS = {
 }
 
 EXPORT = SERVICE.only(
-    {name: [*fields.split(), "created_at", "updated_at"] for name, fields in _EXPORTED_FIELDS.items()}
+    {
+        name: [*fields.split(), "created_at", "updated_at"]
+        for name, fields in _EXPORTED_FIELDS.items()
+    }
 )

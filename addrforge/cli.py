@@ -151,7 +151,9 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             add("--files-per-commit", type=int, help="commit this many files at a time")
             add("--max-commits", type=int, help="stop after this many commits; run again to go on")
         elif name == "target":
-            add("--to", required=True, help="a folder, or a JDBC URL (see JDBC_USER, JDBC_PASSWORD)")
+            add(
+                "--to", required=True, help="a folder, or a JDBC URL (see JDBC_USER, JDBC_PASSWORD)"
+            )
             add("--jdbc-table", default="postal_codes", help="the table in the database")
         elif name in _STREAMS:
             add("--inbox", required=True, help="the folder that the input arrives in")
@@ -164,7 +166,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         text = inspect.getdoc(job).replace("``", "")
-        _add_job_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
+        _add_job_options(
+            commands.add_parser(name, help=text.splitlines()[0], description=text), job
+        )
 
     queries = find_queries()
     query = commands.add_parser("query", help="Show or save the result of a query.")

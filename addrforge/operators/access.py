@@ -66,7 +66,9 @@ class RoleTables:
 
         roles = add(self.roles, "roles", named([UNRESTRICTED_ROLE, *STANDARD_GRANTS]))
         permissions = add(self.permissions, "permissions", named([*STANDARD_PERMISSIONS]))
-        rules = [{"role": role, "name": n} for role, names in STANDARD_GRANTS.items() for n in names]
+        rules = [
+            {"role": role, "name": n} for role, names in STANDARD_GRANTS.items() for n in names
+        ]
         listed = lookup(permissions, literal_rows(spark, rules, "role string, name string"), "name")
         wanted = listed.unionByName(permissions.withColumn("role", F.lit(UNRESTRICTED_ROLE)))
         grants = lookup(
@@ -75,7 +77,9 @@ class RoleTables:
             "role",
             "inner",
         )
-        grants = add(self.role_permissions, "role_permissions", grants.select(*_GRANT_KEY).distinct())
+        grants = add(
+            self.role_permissions, "role_permissions", grants.select(*_GRANT_KEY).distinct()
+        )
         return RoleTables(roles, permissions, grants)
 
     def named_grants(self) -> DataFrame:
@@ -95,7 +99,11 @@ def user_grants(app_rows: DataFrame) -> DataFrame:
     pairs = exported_table(app_rows, EXPORT["role_permissions"], *_GRANT_KEY)
     granted = lookup(pairs, names.dropna().distinct(), "permission_id", "inner")
     membership = ["user_id", "company_id", "role_id"]
-    held = exported_table(app_rows, EXPORT["user_roles"], *membership).select(*membership).distinct()
+    held = (
+        exported_table(app_rows, EXPORT["user_roles"], *membership)
+        .select(*membership)
+        .distinct()
+    )
     return lookup(held, granted.select("role_id", "permission").distinct(), "role_id", "inner")
 
 
@@ -112,7 +120,7 @@ def access_requests(events: DataFrame) -> DataFrame:
 
 
 def allowances(grants: DataFrame) -> DataFrame:
-    """What :func:`decide` looks requests up in: each grant for its company and for "any company"."""
+    """What :func:`decide` looks requests up in: each grant for its company and for any."""
     scopes = F.explode(F.expr("array(concat('=', company_id), '*')"))
     return grants.select("user_id", "permission", scopes.alias("scope"))
 

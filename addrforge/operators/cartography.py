@@ -73,12 +73,18 @@ def shared_keys(features: DataFrame) -> DataFrame:
 
 def property_profile(features: DataFrame) -> DataFrame:
     """Per layer, each top-level property and JSON type, with how widely it occurs."""
-    objects = compute_once(features, members=parse_object("properties")).filter("members IS NOT NULL")
+    objects = compute_once(
+        features, members=parse_object("properties")
+    ).filter("members IS NOT NULL")
     # An extra null entry per feature counts the layer's features in the same pass.
     entries = F.array_append(F.map_entries("members"), F.lit(None))
     counts = checkpoint(
         objects.select("layer_key", _CODE, F.inline(entries))
-        .groupBy("layer_key", F.col("key").alias("property"), json_type(F.col("value")).alias("json_type"))
+        .groupBy(
+            "layer_key",
+            F.col("key").alias("property"),
+            json_type(F.col("value")).alias("json_type"),
+        )
         .agg(F.count("*").alias("features"), F.count_distinct(_CODE).alias("municipalities"))
     )
     totals = counts.filter("property IS NULL").selectExpr("layer_key", "features AS total")
@@ -101,7 +107,7 @@ def street_lengths(features: DataFrame) -> DataFrame:
 
 
 def length_quantiles(features: DataFrame) -> DataFrame:
-    """Percentiles of face length per state, from mergeable sketches good to 0.01 percent in rank."""
+    """Percentiles of face length per state, from sketches good to 0.01 percent in rank."""
     shares = [percent / 100 for percent in LENGTH_PERCENTILES]
     return (
         _measured_faces(features)
@@ -227,7 +233,9 @@ def network_components(features: DataFrame) -> DataFrame:
     edges = lookup(ends, lowest, corner).filter("id != dst").selectExpr("id AS src", "dst")
     labels = connected_components(edges).withColumnRenamed("node", "id")
     members = checkpoint(
-        faces.join(labels, "id", "left").selectExpr("id", _CODE, "coalesce(component, id) AS component")
+        faces.join(labels, "id", "left").selectExpr(
+            "id", _CODE, "coalesce(component, id) AS component"
+        )
     )
     sizes = members.groupBy("component").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_faces")

@@ -20,8 +20,10 @@ from addrforge.sources.scratch import stage
 _ROW = ["row_no", "table_name", "id"]
 
 
-def cascade(seeds: DataFrame, tables: Iterable[str], links: DataFrame, catalog: Catalog) -> DataFrame:
-    """The ``seeds``, which are rows of ``tables``, and all rows that depend on them through ``links``.
+def cascade(
+    seeds: DataFrame, tables: Iterable[str], links: DataFrame, catalog: Catalog
+) -> DataFrame:
+    """The ``seeds``, which are rows of ``tables``, and all that depend on them by ``links``.
 
     ``depth`` is the fewest references from a seed, and ``column_name`` and ``target_id`` are the
     last of those. Tables are visited parents first, so the passes depend on the catalog, not on the
@@ -83,7 +85,9 @@ def apply_deletion(
 ) -> DataFrame:
     """The export without the deleted rows, and with cleared rows rewritten and stamped."""
     nulls = _nulls_for("cleared")
-    stamp = F.create_map(F.lit("updated_at"), F.lit(as_of.isoformat("T", "seconds")).cast("variant"))
+    stamp = F.create_map(
+        F.lit("updated_at"), F.lit(as_of.isoformat("T", "seconds")).cast("variant")
+    )
     is_stamped = F.col("table_name").isin([table.name for table in catalog if table.tracks_updates])
     edits = F.when(is_stamped, F.map_concat(nulls, stamp)).otherwise(nulls)
     rewritten = F.to_json(with_members(parse_object("doc"), edits))
@@ -144,11 +148,18 @@ def judge_export(app_rows: DataFrame, catalog: Catalog) -> DataFrame:
     seeds = missing.filter("cascades").select(*_ROW).distinct()
     orphans = cascade(seeds, catalog.names, links, catalog)
     broken = stage(missing.unionByName(constraints.pointing_at(links, orphans)))
-    abandoned = broken.filter("cascades").withColumn("rule", F.lit("orphan")).groupBy("row_no").agg(reason)
+    abandoned = (
+        broken.filter("cascades")
+        .withColumn("rule", F.lit("orphan"))
+        .groupBy("row_no")
+        .agg(reason)
+    )
 
     rejected = union_all(
         rows.withColumn("outcome", F.lit(outcome))
-        for outcome, rows in {"invalid": invalid, "duplicate": duplicates, "orphan": abandoned}.items()
+        for outcome, rows in {
+            "invalid": invalid, "duplicate": duplicates, "orphan": abandoned
+        }.items()
     )
     is_cleared = F.isnull("outcome") & F.isnotnull("cleared")
     rewritten = F.to_json(with_members(F.col("fields"), _nulls_for("cleared")))

@@ -33,7 +33,8 @@ def repeated_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Data
     """The repeated values of many labelled (table, key) pairs. A key with a null never collides."""
     values = union_all(
         table.dropna(subset=list(keys)).select(
-            F.lit(label).alias("unique_key"), F.array(*[F.col(k).cast("string") for k in keys]).alias("value")
+            F.lit(label).alias("unique_key"),
+            F.array(*[F.col(k).cast("string") for k in keys]).alias("value"),
         )
         for label, (table, keys) in tables.items()
     )

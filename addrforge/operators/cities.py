@@ -44,7 +44,9 @@ def upsert_cities(
     A delivered city may now be another place, so its official code is reset unless ``keep_codes``.
     New ids lie above ``after`` and rise with the external code.
     """
-    rows = lines.filter("reason IS NULL").selectExpr("code AS external_code", *FILE_ORDER, *CITY_KEY)
+    rows = lines.filter("reason IS NULL").selectExpr(
+        "code AS external_code", *FILE_ORDER, *CITY_KEY
+    )
     last = keep_last(rows, ["external_code"], FILE_ORDER).drop(*FILE_ORDER)
     incoming = stamp(with_stored_or_new_ids(last, cities, ["external_code"], after), as_of)
     if not keep_codes:
@@ -63,7 +65,7 @@ def drop_duplicates(cities: DataFrame) -> DataFrame:
 
 
 def mark_duplicates(cities: DataFrame) -> DataFrame:
-    """Add ``kept_id``: the id of the city that :func:`drop_duplicates` keeps in this one's place."""
+    """Add ``kept_id``: the city that :func:`drop_duplicates` keeps in this one's place."""
     survivors = cities.groupBy(*CITY_KEY).agg(F.min_by("id", _survival_order()).alias("kept_id"))
     return lookup(cities, survivors, CITY_KEY).select(*cities.columns, "kept_id")
 
@@ -114,13 +116,17 @@ def diagnose_districts(cities: DataFrame) -> DataFrame:
     found = lookup(found, alike.agg(F.min("id").alias("spelling")), ["state_id", "seat_key"])
     reasons = ["linkable", "seat_not_ready", "spelling"]
     reason = F.coalesce(*[F.when(F.isnotnull(name), name) for name in reasons], F.lit("no_seat"))
-    return found.select("id", "seat_text", reason.alias("reason"), F.coalesce(*reasons).alias("seat_id"))
+    return found.select(
+        "id", "seat_text", reason.alias("reason"), F.coalesce(*reasons).alias("seat_id")
+    )
 
 
 def roots(cities: DataFrame) -> DataFrame:
     """Each city with the top of its parent chain, and whether that chain ends, dangles or loops."""
     parents = flag_matches(cities, cities.selectExpr("id AS parent_city_id"), "has_parent")
-    ends = chain_ends(parents.selectExpr("id AS node", "if(has_parent, parent_city_id, NULL) AS next"))
+    ends = chain_ends(
+        parents.selectExpr("id AS node", "if(has_parent, parent_city_id, NULL) AS next")
+    )
     tops = cities.selectExpr(
         "id AS end",
         "ibge_municipality_code AS root_code",
@@ -179,5 +185,9 @@ def rollup(
     )
     in_states = lookup(cities, states.selectExpr("id AS state_id", "uf"), "state_id")
     return in_states.join(totals, "id").selectExpr(
-        "id AS city_id", "ibge_municipality_code AS municipality_code", "uf", *figures, "neighborhoods"
+        "id AS city_id",
+        "ibge_municipality_code AS municipality_code",
+        "uf",
+        *figures,
+        "neighborhoods",
     )

@@ -130,6 +130,11 @@ def score_matches(cities: DataFrame, states: DataFrame, entries: DataFrame) -> M
     preference = F.struct(-F.col("score"), "entry")
     best = candidates.groupBy("city_id").agg(F.min(preference).alias("best"))
     matches = lookup(candidates, best, "city_id").select(
-        "city_id", "city_name", "uf", "entry.*", "score", (preference == F.col("best")).alias("is_best")
+        "city_id",
+        "city_name",
+        "uf",
+        "entry.*",
+        "score",
+        (preference == F.col("best")).alias("is_best"),
     )
     return MatcherResult(matches, evaluation)

@@ -67,7 +67,9 @@ def _column_rule() -> Column:
         .when(kind == "timestamp", documents.as_timestamp(raw).isNotNull())
         .otherwise(True)
     )
-    excused = F.expr("spec.nullable OR spec.has_default AND NOT map_contains_key(fields, spec.name)")
+    excused = F.expr(
+        "spec.nullable OR spec.has_default AND NOT map_contains_key(fields, spec.name)"
+    )
     return (
         F.when(F.isnull("value"), F.when(~excused, "required"))
         .when(F.length("value") > F.col("spec.width"), "too_long")
@@ -127,7 +129,9 @@ def rule_violations(records: DataFrame, catalog: Catalog) -> DataFrame:
 def own_violations(records: DataFrame, catalog: Catalog) -> DataFrame:
     """The three checks that need nothing but the record itself, together."""
     cells = _cells(records, catalog, lambda field: True)
-    found = _violations(cells, _identity(records), _column_rule(), _domain_rule(), _row_rule(catalog))
+    found = _violations(
+        cells, _identity(records), _column_rule(), _domain_rule(), _row_rule(catalog)
+    )
     return union_all([found, _record_violations(records)])
 
 
@@ -163,7 +167,7 @@ def key_collisions(records: DataFrame, catalog: Catalog, row: str = "row_no") ->
 
 
 def references(records: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per non-null reference: ``column_name``, ``target``, ``target_id`` and ``cascades``."""
+    """Each non-null reference, with ``column_name``, ``target``, ``target_id``, ``cascades``."""
     return (
         _cells(records, catalog, lambda field: field.target)
         .filter("value IS NOT NULL")
@@ -178,7 +182,7 @@ def references(records: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def pointing_at(links: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The references that name one of the rows (``table_name``, ``id``); with left_anti, the rest."""
+    """The references to one of the rows (``table_name``, ``id``); with left_anti, the others."""
     targets = rows.selectExpr("table_name AS target", "id AS target_id").distinct()
     return lookup(links, targets, ["target", "target_id"], how)
 

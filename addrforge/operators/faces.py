@@ -140,7 +140,9 @@ def changes(elements: DataFrame, files: DataFrame, features: DataFrame) -> DataF
     delivered = files.filter("outcome = 'loaded'").select("municipality_code")
     keyed = stored_faces(features).filter("external_key IS NOT NULL")
     sides = [
-        lookup(keyed, delivered, key[0], "left_semi").select(*key, *content, F.lit(True).alias("old")),
+        lookup(keyed, delivered, key[0], "left_semi").select(
+            *key, *content, F.lit(True).alias("old")
+        ),
         _accepted_from_loaded(elements, files).select(*key, *content, F.lit(False).alias("old")),
     ]
     return (

@@ -61,7 +61,7 @@ def state_summary(
     postal_codes: DataFrame,
     features: DataFrame,
 ) -> DataFrame:
-    """Per state, the rows of each table that its cities account for. Dangling rows count nowhere."""
+    """Per state, the rows of each table that belong to its cities. Dangling rows count nowhere."""
     per_city = union_all(
         [
             streets.selectExpr("city_id AS id", "1 AS streets"),

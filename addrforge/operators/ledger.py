@@ -40,7 +40,9 @@ def split_calls(calls: DataFrame, kind: str, required: list[str]) -> tuple[DataF
     """The calls of one kind that have all required fields, and the others with a ``reason``."""
     of_kind = calls.filter(F.col("kind") == kind)
     reason = F.coalesce(*[F.when(F.isnull(name), f"missing_{name}") for name in required])
-    return of_kind.dropna(subset=required), of_kind.withColumn("reason", reason).dropna(subset="reason")
+    return of_kind.dropna(subset=required), of_kind.withColumn(
+        "reason", reason
+    ).dropna(subset="reason")
 
 
 def _as_new_runs(ledger: DataFrame, runs: DataFrame, as_of: datetime) -> DataFrame:
@@ -147,7 +149,7 @@ def high_water_marks(ledger: DataFrame, logs: DataFrame, key: Mapping[str, str])
 
 
 def mark_rolled_back(ledger: DataFrame, requests: DataFrame, as_of: datetime) -> DataFrame:
-    """Mark the runs that the requests name exactly, and add a note to each, once per call of this."""
+    """Mark the runs that the requests name exactly. Each gets one note, however often named."""
     hit = F.col("_hit")
     changes = {
         "status": F.lit("rolled_back"),
@@ -156,7 +158,9 @@ def mark_rolled_back(ledger: DataFrame, requests: DataFrame, as_of: datetime) ->
     }
     return (
         flag_matches(ledger, requests.select(*RUN_KEY), "_hit")
-        .withColumns({name: F.when(hit, new).otherwise(F.col(name)) for name, new in changes.items()})
+        .withColumns(
+            {name: F.when(hit, new).otherwise(F.col(name)) for name, new in changes.items()}
+        )
         .select(*ledger.columns)
     )
 
@@ -179,7 +183,9 @@ def recode_environments(ledger: DataFrame, as_of: datetime) -> DataFrame:
         .withColumn("outcome", outcome)
         .withColumns(
             {
-                "environment": F.when(recoded, F.col("environment")).otherwise(F.col("old_environment")),
+                "environment": F.when(recoded, F.col("environment")).otherwise(
+                    F.col("old_environment")
+                ),
                 "updated_at": F.when(recoded, timestamp(as_of)).otherwise(F.col("updated_at")),
             }
         )
@@ -195,7 +201,7 @@ def accented_runs(ledger: DataFrame) -> DataFrame:
 
 
 def recoding_impact(recoded: DataFrame) -> DataFrame:
-    """From a recoded ledger: the runs and packages under each old and new name, before and after."""
+    """The runs and packages under each old and new name, before and after the recoding."""
     names = [*PLAIN_ENVIRONMENTS, *PLAIN_ENVIRONMENTS.values()]
     moments = "stack(2, old_environment, false, environment, true) AS (environment, is_after)"
     return (
@@ -223,7 +229,9 @@ def environment_spellings(ledger: DataFrame) -> DataFrame:
     )
 
 
-def deployment_status(calls: DataFrame, ledger: DataFrame, collapse_failures: bool = False) -> DataFrame:
+def deployment_status(
+    calls: DataFrame, ledger: DataFrame, collapse_failures: bool = False
+) -> DataFrame:
     """The status of every published package in every environment, from its newest run.
 
     Without a run it is pending. A run with an unfamiliar status has at least been run, so it counts
@@ -280,7 +288,7 @@ def status_totals(status: DataFrame) -> DataFrame:
 
 
 def latest_runs(ledger: DataFrame, limit: int = 50, environment: str | None = None) -> DataFrame:
-    """The most recently applied runs, those not yet applied first; then those of one environment."""
+    """The latest runs, with those not yet applied first. ``environment`` filters among them."""
     order = [F.desc_nulls_first("applied_at"), F.desc("id")]
     # Every task keeps only its own top rows, so the window sees no more than the limit.
     top = ledger.orderBy(*order).limit(limit)

@@ -31,7 +31,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def stamp(rows: DataFrame, as_of: datetime) -> DataFrame:
-    """Set ``updated_at`` on rows that are about to be merged, whether or not they change a value."""
+    """Set ``updated_at`` on rows that are about to be merged, even if they change no value."""
     return rows.withColumn("updated_at", timestamp(as_of))
 
 

@@ -40,7 +40,10 @@ def _squeeze(latitude: Column | str) -> Column:
 
 
 def _in_cells(
-    rows: DataFrame, height: float, north_south: tuple[Column, Column], east_west: tuple[Column, Column]
+    rows: DataFrame,
+    height: float,
+    north_south: tuple[Column, Column],
+    east_west: tuple[Column, Column],
 ) -> DataFrame:
     """Repeat each row for every ``cell`` between the given latitudes and, per ``band``, longitudes.
 
@@ -56,12 +59,14 @@ def _in_cells(
 
 
 def _grid(places: DataFrame, segments: DataFrame, radius_m: float) -> tuple[DataFrame, DataFrame]:
-    """Each place in the cells that its circle touches, and each segment in those that it crosses."""
+    """Each place in the cells that its circle touches, each segment in those that it crosses."""
     reach = (radius_m + 1) / METRES_PER_DEGREE
     height = 2 * reach
     lon, lat = F.col("lon"), F.col("lat")
     sideways = F.least(reach / _squeeze(lat), F.lit(360.0))
-    circles = _in_cells(places, height, (lat - reach, lat + reach), (lon - sideways, lon + sideways))
+    circles = _in_cells(
+        places, height, (lat - reach, lat + reach), (lon - sideways, lon + sideways)
+    )
 
     def crossing(edge: int) -> Column:
         share = F.try_divide((F.col("band") + edge) * height - F.col("y1"), F.expr("y2 - y1"))
@@ -85,7 +90,9 @@ def _subdivide(
         F.expr(f"least(width_bucket(lon, west, east, {_CUTS}), {_CUTS})"),
         F.expr(f"least(width_bucket(lat, south, north, {_CUTS}), {_CUTS})"),
     )
-    moved = checkpoint(lookup(places, crowded, "cell", "inner").select("cell", box.alias("box"), *_PLACE))
+    moved = checkpoint(
+        lookup(places, crowded, "cell", "inner").select("cell", box.alias("box"), *_PLACE)
+    )
     centres = _boxes(moved, "cell", "box").selectExpr(
         "cell",
         "box",
@@ -103,7 +110,9 @@ def _subdivide(
         }
     )
     limits = bounded.groupBy("box").agg(F.least(F.min("at_most"), F.lit(radius_m)).alias("limit"))
-    relevant = lookup(bounded, limits, "box").filter(F.col("at_least") <= F.col("limit") + 2 * TIE_M)
+    relevant = lookup(bounded, limits, "box").filter(
+        F.col("at_least") <= F.col("limit") + 2 * TIE_M
+    )
     return (
         moved.selectExpr("box AS cell", *_PLACE),
         checkpoint(relevant.selectExpr("box AS cell", *_ENDS, "id")),

@@ -44,7 +44,9 @@ def number_rows(
         # One summary row per slice, however many rows there are.
         summaries = sorted(sizes.collect())
         totals = accumulate(size for _, size, _ in summaries)
-        known = {index: total - last for (index, _, last), total in zip(summaries, totals, strict=True)}
+        known = {
+            index: total - last for (index, _, last), total in zip(summaries, totals, strict=True)
+        }
         shifts = [known.get(index) for index in range(max(known, default=0) + 1)]
         shifted = sliced.withColumn("_shift", constant(shifts, "array<bigint>")[F.col("_slice")])
     return shifted.select(*rows.columns, F.expr("_serial + _shift").alias(name))
@@ -68,7 +70,9 @@ def collapse_runs(
         .withColumn("_opens", opens_run)
         .withColumn("run_no", F.count_if("_opens").over(in_slice.orderBy(order)))
         .groupBy(*piece, "run_no", "_values")
-        .agg(F.min(order).alias("first"), F.max(order).alias("last"), F.count("*").alias("row_count"))
+        .agg(
+            F.min(order).alias("first"), F.max(order).alias("last"), F.count("*").alias("row_count")
+        )
         .withColumn("next_first", F.lead("first").over(in_slice.orderBy("run_no")))
     )
 

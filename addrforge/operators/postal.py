@@ -75,7 +75,7 @@ def winners(classified: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def triage(staged: DataFrame, cities: DataFrame) -> DataFrame:
-    """Every staged row with its code's ``winner_row_no``, and a ``reason`` unless it is that one."""
+    """Every staged row with its code's ``winner_row_no``, and a ``reason`` unless it won."""
     rows = classify(staged, cities)
     last = rows.filter("reason IS NULL").groupBy("code").agg(F.max("row_no").alias("winner_row_no"))
     superseded = F.when(F.col("row_no") < F.col("winner_row_no"), "superseded")
@@ -121,7 +121,9 @@ def version_history(staged: DataFrame) -> DataFrame:
         interpret(staged)
         .filter("city IS NOT NULL")
         .withColumns({name: strip_to_null(name) for name in texts})
-        .selectExpr("code AS cep", "row_no", "city AS city_code", *texts, "NOT inactive AS is_active")
+        .selectExpr(
+            "code AS cep", "row_no", "city AS city_code", *texts, "NOT inactive AS is_active"
+        )
     )
     return collapse_runs(rows, "row_no", values, within=["cep"]).selectExpr(
         "cep",
@@ -289,7 +291,9 @@ def approximate_counts(staged: DataFrame) -> DataFrame:
         F.hll_union_agg("codes").alias("codes"),
         F.hll_union_agg("streets").alias("streets"),
     )
-    levels = [sketches.withColumn("is_total", F.lit(False)), total.withColumn("is_total", F.lit(True))]
+    levels = [
+        sketches.withColumn("is_total", F.lit(False)), total.withColumn("is_total", F.lit(True))
+    ]
     return union_all(levels).selectExpr(
         "uf",
         "is_total",

@@ -157,7 +157,7 @@ def _chunk(row_id: str) -> Column:
 
 
 def similar_rows(rows: DataFrame, block: str, threshold: float) -> DataFrame:
-    """All pairs (``left_id`` < ``right_id``) of rows (``id``, ``block``, ``text``) that are similar.
+    """All similar pairs (``left_id`` < ``right_id``) of rows (``id``, ``block``, ``text``).
 
     Equal texts are compared once, as one, and pairs of texts are then expanded to pairs of rows.
     Texts too short to have a trigram are left out.
@@ -170,10 +170,14 @@ def similar_rows(rows: DataFrame, block: str, threshold: float) -> DataFrame:
     pairs = similar_texts(groups.drop("members"), block, threshold).unionByName(equal)
 
     right_key = [block, "right_text"]
-    chunks = groups.selectExpr(block, "text AS right_text", f"ceil(members / {_CHUNK_ROWS}) AS chunks")
+    chunks = groups.selectExpr(
+        block, "text AS right_text", f"ceil(members / {_CHUNK_ROWS}) AS chunks"
+    )
     lefts = rows.selectExpr(block, "text AS left_text", "id AS one")
     rights = rows.selectExpr(block, "text AS right_text", "id AS other")
-    chunked = lookup(rights, chunks, right_key).select(*rights.columns, _chunk("other").alias("chunk"))
+    chunked = lookup(rights, chunks, right_key).select(
+        *rights.columns, _chunk("other").alias("chunk")
+    )
     seeking = lookup(lefts, lookup(pairs, chunks, right_key), [block, "left_text"], "inner")
     seeking = seeking.withColumn("chunk", F.explode(F.expr("sequence(0, chunks - 1)")))
     return (

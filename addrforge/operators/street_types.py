@@ -57,7 +57,9 @@ def predict(streets: DataFrame) -> DataFrame:
     examples = named.filter("split = 'train'")
     commonest = examples.groupBy("street_type").count()
     fallback = commonest.agg(F.min_by("street_type", F.struct(-F.col("count"), "street_type")))
-    clues = named.select("id", "street_type", "split", F.explode(_clues(F.col("text"))).alias("clue"))
+    clues = named.select(
+        "id", "street_type", "split", F.explode(_clues(F.col("text"))).alias("clue")
+    )
     return (
         lookup(clues, _learn(examples), "clue")
         .groupBy("id", "street_type", "split")

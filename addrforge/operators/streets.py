@@ -75,7 +75,9 @@ def spelling_variants(streets: DataFrame) -> DataFrame:
     """The streets that repeat one with a lower id in another spelling, with that survivor."""
     group = ["city_id", "type_key", "name_key"]
     keyed = streets.withColumns({"type_key": fold("street_type"), "name_key": fold("name")})
-    keyed = checkpoint(keyed.withColumn("type_key", merge.recode(F.col("type_key"), TYPE_ABBREVIATIONS)))
+    keyed = checkpoint(
+        keyed.withColumn("type_key", merge.recode(F.col("type_key"), TYPE_ABBREVIATIONS))
+    )
     survivors = (
         keyed.groupBy(*group)
         .agg(F.min("id").alias("kept_id"), F.count("*").alias("members"))

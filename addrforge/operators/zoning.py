@@ -113,7 +113,9 @@ def assign_zones(
     A group gets a zone per ``points_per_zone`` points, rounded up, if it has that many places.
     """
     # Adding zero turns -0.0 into 0.0, which grouping and joining treat as the same place anyway.
-    keyed = points.withColumns({"group": F.col(group), "lon": F.expr("lon + 0"), "lat": F.expr("lat + 0")})
+    keyed = points.withColumns(
+        {"group": F.col(group), "lon": F.expr("lon + 0"), "lat": F.expr("lat + 0")}
+    )
     keyed = checkpoint(keyed)
     places = keyed.groupBy(*_PLACE).agg(F.count("*").alias("weight"))
     zones = F.least(F.ceil(F.sum("weight") / points_per_zone), F.count("*"))

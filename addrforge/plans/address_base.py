@@ -57,7 +57,7 @@ def _validate_keys(warehouse: Warehouse) -> None:
 def run_address_base(
     warehouse: Warehouse, root: str, *, as_of: datetime, stop_after: str | None = None
 ) -> None:
-    """Run the stages seed, backfill, postal, streets, faces and validate on the files under ``root``.
+    """Run the stages seed, backfill, postal, streets, faces and validate on a delivery.
 
     Each stage is one commit, which also records that the stage is finished. Started again on the
     same warehouse and root, an unfinished build goes on with its first unfinished stage, whether it

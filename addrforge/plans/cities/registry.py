@@ -15,7 +15,9 @@ from addrforge.sources.warehouse import Warehouse, read_tables
 LIST_FORMAT = {"sep": "\t", "escape": '"'}
 
 
-def run_registry_export(spark: SparkSession, root: str, folder: str, *, strict: bool = False) -> DataFrame:
+def run_registry_export(
+    spark: SparkSession, root: str, folder: str, *, strict: bool = False
+) -> DataFrame:
     """Write the registry as ``code<TAB>uf<TAB>name`` to a new folder, and return the numbered rows.
 
     Read in the order of their names, the files list the entries by state, name and code.
@@ -23,7 +25,9 @@ def run_registry_export(spark: SparkSession, root: str, folder: str, *, strict:
     entries = read_registry(spark, root).checked(strict).entries
     numbered = number_rows(entries, ["uf", "name", "code", "path", "element_no"])
     in_order = numbered.orderBy("position").select("code", "uf", "name")
-    in_order.write.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **LIST_FORMAT)
+    in_order.write.csv(
+        folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **LIST_FORMAT
+    )
     return numbered.select("position", "uf", "name", "code")
 
 
@@ -32,7 +36,9 @@ def export_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_registry_export(spark, packed_delivery(data_dir), scratch_folder(spark, "registry"))
 
 
-def unmatched_municipalities(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def unmatched_municipalities(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Each official municipality whose code is not on its namesake city, and why."""
     entries = read_registry(spark, root or packed_delivery(data_dir)).entries
     cities, states = read_tables(spark, data_dir, "cities", "states")
@@ -42,14 +48,18 @@ def unmatched_municipalities(spark: SparkSession, data_dir: str, root: str | Non
 def suggest_city_matches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A city for each municipality that exact matching misses over accents, spacing or a typo."""
     entries = read_registry(spark, root or packed_delivery(data_dir)).entries
-    return official_codes.suggest_matches(*read_tables(spark, data_dir, "cities", "states"), entries)
+    return official_codes.suggest_matches(
+        *read_tables(spark, data_dir, "cities", "states"), entries
+    )
 
 
 def run_matcher_training(warehouse: Warehouse, root: str) -> None:
     """Write ``city_match_scores`` and, for held-out coded cities, ``city_matcher_evaluation``."""
     entries = read_registry(warehouse.spark, root).entries
     result = city_matcher.score_matches(*warehouse.read_all("cities", "states"), entries)
-    warehouse.commit({"city_match_scores": result.matches, "city_matcher_evaluation": result.evaluation})
+    warehouse.commit(
+        {"city_match_scores": result.matches, "city_matcher_evaluation": result.evaluation}
+    )
 
 
 def learn_city_matcher(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,14 +34,18 @@ def seed_expectations(states: DataFrame, seeded: DataFrame) -> list[checks.Expec
     return [
         checks.Expectation("states", states.filter(has_code), at_least=EXPECTED_STATES),
         checks.Expectation("cities", seeded.filter(has_code), at_least=EXPECTED_CITIES),
-        checks.Expectation("duplicate_cities", checks.duplicate_keys(seeded, cities.CITY_KEY), at_most=0),
+        checks.Expectation(
+            "duplicate_cities", checks.duplicate_keys(seeded, cities.CITY_KEY), at_most=0
+        ),
     ]
 
 
 def _validate(states: DataFrame, merged: DataFrame, seeded: DataFrame) -> list[dict]:
     """The rows of the seed report. A failed check is logged, and does not stop the job."""
     expectations = seed_expectations(states, seeded)
-    sizes = checks.measure({"merged": merged, "seeded": seeded} | {e.name: e.rows for e in expectations})
+    sizes = checks.measure(
+        {"merged": merged, "seeded": seeded} | {e.name: e.rows for e in expectations}
+    )
     removed = sizes["merged"] - sizes["seeded"]
     report = [{"check_name": "duplicates_removed", "observed": removed, "passed": True}]
     for expectation in expectations:
@@ -84,7 +88,9 @@ def run_seed(
     )
     states = checkpoint(cities.upsert_states(stored_states, state_lines, last_state, as_of))
     city_lines = cities.resolve_states(city_lines, states)
-    merged = checkpoint(cities.upsert_cities(stored_cities, city_lines, last_city, as_of, keep_codes))
+    merged = checkpoint(
+        cities.upsert_cities(stored_cities, city_lines, last_city, as_of, keep_codes)
+    )
     seeded = checkpoint(cities.drop_duplicates(merged))
 
     report = _validate(states, merged, seeded)
@@ -99,7 +105,9 @@ def run_seed(
             "states": states,
             "cities": seeded,
             QUARANTINE: rejected.select("path", "line_no", "line", "reason"),
-            REPORT: literal_rows(spark, report, "check_name string, observed bigint, passed boolean"),
+            REPORT: literal_rows(
+                spark, report, "check_name string, observed bigint, passed boolean"
+            ),
             **own_run(warehouse, run, steps, as_of),
         }
     )
@@ -113,7 +121,13 @@ def seed_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     states = warehouse.read("states").selectExpr("id AS state_id", "uf")
     seeded = merge.with_old_id(warehouse.read("cities"), before)
     return lookup(seeded, states, "state_id", "inner").select(
-        "uf", "name", "old_id", "external_code", "ibge_municipality_code", "parent_city_id", "updated_at"
+        "uf",
+        "name",
+        "old_id",
+        "external_code",
+        "ibge_municipality_code",
+        "parent_city_id",
+        "updated_at",
     )
 
 

@@ -4,7 +4,8 @@ from addrforge.plans.sql import IS_FACE, filled, fold, strip
 
 DEDUP_CITIES = """
     SELECT id, state_id, name, external_code,
-        first(id) OVER (PARTITION BY state_id, name ORDER BY external_code NULLS LAST, id) AS kept_id,
+        first(id) OVER (PARTITION BY state_id, name ORDER BY external_code NULLS LAST, id)
+            AS kept_id,
         (SELECT count(*) FROM streets WHERE city_id = c.id) AS streets,
         (SELECT count(*) FROM postal_codes WHERE city_id = c.id) AS postal_codes,
         (SELECT count(*) FROM cities WHERE parent_city_id = c.id) AS districts
@@ -23,7 +24,8 @@ UNLINKED_DISTRICTS = rf"""
                 WHEN s.ibge_municipality_code IS NULL OR s.parent_city_id IS NOT NULL THEN 2
                 ELSE 1 END AS grade
         FROM districts d LEFT JOIN cities s
-            ON s.state_id = d.state_id AND s.id != d.id AND {fold("s.name")} = {fold("d.seat_text")})
+            ON s.state_id = d.state_id AND s.id != d.id
+                AND {fold("s.name")} = {fold("d.seat_text")})
     SELECT id, seat_text, ['linkable', 'seat_not_ready', 'spelling', 'no_seat'][grade] AS reason,
         seat_id
     FROM graded QUALIFY row_number() OVER (PARTITION BY id ORDER BY grade, seat_id) = 1"""
@@ -67,7 +69,8 @@ CHECK_GEOGRAPHY_REFERENCES = f"""
     SELECT 'street_city', id::VARCHAR, city_id
     FROM streets WHERE city_id NOT IN (SELECT id FROM cities)
     UNION ALL
-    SELECT 'postal_city', cep, city_id FROM postal_codes WHERE city_id NOT IN (SELECT id FROM cities)
+    SELECT 'postal_city', cep, city_id FROM postal_codes
+        WHERE city_id NOT IN (SELECT id FROM cities)
     UNION ALL
     SELECT 'postal_street', cep, street_id
     FROM postal_codes WHERE street_id IS NOT NULL AND street_id NOT IN (SELECT id FROM streets)

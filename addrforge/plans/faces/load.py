@@ -45,7 +45,9 @@ def replace_municipalities(
     if strict:
         invalid = new_files.filter("outcome = 'invalid_json'").select("path")
         require_none(invalid, "a street-face file is no JSON object", RejectedInputError)
-    replaced = new_files.filter("outcome = 'loaded'").withColumn("layer_key", F.lit(faces.FACE_LAYER))
+    replaced = new_files.filter("outcome = 'loaded'").withColumn(
+        "layer_key", F.lit(faces.FACE_LAYER)
+    )
     rows = faces.loaded_features(elements, new_files)
     return Patch(rows, ["layer_key", "municipality_code"], replaced), report.drop("is_new")
 
@@ -80,7 +82,9 @@ def run_face_load(
     cities = warehouse.read("cities")
     files = require_files(list_face_files(warehouse.spark, root, ufs, limit), "face files", root)
     if not allow_unknown_city and cities.filter("ibge_municipality_code IS NOT NULL").isEmpty():
-        log.warning("no city has an official code, so every file is skipped; run the backfill first")
+        log.warning(
+            "no city has an official code, so every file is skipped; run the backfill first"
+        )
 
     def apply(wave: Wave) -> dict[str, Change]:
         gated = wave.files if allow_unknown_city else mark_unknown_cities(wave.files, cities)

@@ -5,7 +5,8 @@ from addrforge.plans.sql import IS_FACE, filled, fold, json_object
 _IS_LINE = "geom.type IN ('LineString', 'MultiLineString')"
 
 _FEATURES = f"""
-    strung AS (SELECT *, coalesce(flatten(geom.coordinates), []) AS points FROM cartography_features),
+    strung AS (
+        SELECT *, coalesce(flatten(geom.coordinates), []) AS points FROM cartography_features),
     features AS (
         SELECT *, len(points) > 0
             AND len([p FOR p IN points IF abs(p[1]) <= 180 AND abs(p[2]) <= 90]) = len(points)

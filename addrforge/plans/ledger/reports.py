@@ -14,7 +14,9 @@ def _status(spark: SparkSession, data_dir: str, collapse_failures: bool = False)
     return ledger.deployment_status(calls, runs, collapse_failures)
 
 
-def package_status(spark: SparkSession, data_dir: str, collapse_failures: bool = False) -> DataFrame:
+def package_status(
+    spark: SparkSession, data_dir: str, collapse_failures: bool = False
+) -> DataFrame:
     """Whether each published package is applied, failed or pending in each environment.
 
     With ``collapse_failures``, failed and rolled-back runs read as applied.
@@ -29,7 +31,9 @@ def pending_packages(
 
     ``search`` keeps names that contain it, ignoring case, and ``batch_date`` one exact batch.
     """
-    return ledger.deployment_queue(ledger.filter_packages(_status(spark, data_dir), search, batch_date))
+    return ledger.deployment_queue(
+        ledger.filter_packages(_status(spark, data_dir), search, batch_date)
+    )
 
 
 def status_by_environment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ def postal_changes(
         winners = stage(contested.filter("displaced IS NULL OR displaced < path"))
         displaced = winners.selectExpr("displaced AS path", "-1 AS applied").dropna()
         tallies = [counts, earlier_report.filter(F.col("path") != TOTAL), displaced]
-        records = {ORIGINS: Patch(winners.select("cep", "path"), ["cep"]), QUARANTINE: Append(rejected)}
+        records = {
+            ORIGINS: Patch(winners.select("cep", "path"), ["cep"]), QUARANTINE: Append(rejected)
+        }
 
     stored, incoming = warehouse.read("postal_codes"), merge.stamp(winners.drop("path"), as_of)
     if is_last:
@@ -146,6 +148,8 @@ def scan_postal_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(RECORDS)
 
 
-def profile_postal_dialects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The encoding, delimiter, size and load order of each postal file, for a look before loading."""
+def profile_postal_dialects(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The encoding, delimiter, size and load order of each postal file, ahead of a load."""
     return profile_dialects(files_to_load(spark, root or packed_delivery(data_dir)))

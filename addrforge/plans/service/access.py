@@ -33,7 +33,7 @@ def run_role_seed(warehouse: Warehouse, *, as_of: datetime) -> None:
 
 
 def seed_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every role and permission that are linked after the seed, and whether the seed linked them."""
+    """Every role and permission that are linked after the seed, and whether that link is new."""
     warehouse = Warehouse(spark, data_dir)
     run_role_seed(warehouse, as_of=AS_OF)
     return warehouse.read("role_seed_report")

@@ -25,7 +25,7 @@ def _marked(*tables: str) -> dict[str, Column]:
 
 
 def run_deletion(warehouse: Warehouse, table: str, *, as_of: datetime) -> None:
-    """Delete the marked ``companies`` or ``users`` from ``app_rows``, with all that depends on them.
+    """Delete the marked ``companies`` or ``users`` from the export, with what depends on them.
 
     Nullable references to a deleted row are cleared and their rows stamped. ``deletion_effects``
     lists each deleted row and cleared reference. Nothing is published if any remaining reference

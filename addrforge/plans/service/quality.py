@@ -22,7 +22,9 @@ def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.parse_export(*read_tables(spark, data_dir, "app_rows"), EXPORT)
 
 
-def _with_events(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> tuple[DataFrame, Catalog]:
+def _with_events(
+    spark: SparkSession, data_dir: str, fields: Sequence[str]
+) -> tuple[DataFrame, Catalog]:
     """The exported records and some fields of the audit events, with a catalog of both."""
     table = SERVICE["log_events"].only(fields)
     events = records.from_typed(*read_tables(spark, data_dir, table.name), table)
@@ -37,7 +39,7 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blank names, malformed e-mail addresses and slugs, self-relations and wrong document types."""
+    """Blank names, bad e-mail addresses and slugs, self-relations and wrong document types."""
     found = constraints.rule_violations(_exported(spark, data_dir), EXPORT)
     return found.select("row_no", "column_name", "table_name", "rule")
 
@@ -59,7 +61,9 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """References without a parent row, in the export and in the audit events."""
     links = [field.name for field in SERVICE["log_events"].fields if field.target]
     found = constraints.orphans(*_with_events(spark, data_dir, links))
-    return found.selectExpr("table_name", "row_key", "column_name", "target_id AS missing_id").distinct()
+    return found.selectExpr(
+        "table_name", "row_key", "column_name", "target_id AS missing_id"
+    ).distinct()
 
 
 def run_schema_audit(warehouse: Warehouse, catalog: Catalog = SERVICE) -> None:
@@ -69,13 +73,15 @@ def run_schema_audit(warehouse: Warehouse, catalog: Catalog = SERVICE) -> None:
     ledger, those of the stored table. ``row_key`` is the row number or else the stored id.
     """
     exported = records.with_row_key(records.parse_export(warehouse.read("app_rows"), catalog))
-    typed = [records.from_typed(warehouse.read(t.name), t) for t in catalog if t.name in TYPED_TABLES]
+    typed = [
+        records.from_typed(warehouse.read(t.name), t) for t in catalog if t.name in TYPED_TABLES
+    ]
     everything = checkpoint(union_all([exported, *typed]))
     warehouse.commit({"schema_violations": constraints.all_violations(everything, catalog)})
 
 
 def enforce_full_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One report of all violations in all 29 declared tables: table, row, column, rule and value."""
+    """All violations in all 29 declared tables, each with table, row, column, rule and value."""
     warehouse = Warehouse(spark, data_dir)
     run_schema_audit(warehouse)
     return warehouse.read("schema_violations")

@@ -51,7 +51,9 @@ def run_typing(warehouse: Warehouse, table: str, *, as_of: datetime) -> None:
 
     Defaults and ids are filled in only where they were omitted; ``old_id`` is the exported id.
     """
-    parsed = records.parse_export(warehouse.read("app_rows"), EXPORT).withColumn("old_id", F.col("id"))
+    parsed = records.parse_export(
+        warehouse.read("app_rows"), EXPORT
+    ).withColumn("old_id", F.col("id"))
     typed = records.to_typed(parsed, EXPORT[table], as_of, "row_no", "old_id")
     warehouse.commit({f"typed_{table}": typed})
 
@@ -62,4 +64,6 @@ def fill_user_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     run_typing(warehouse, "users", as_of=AS_OF)
     identity = ["row_no", "id", "old_id", "username", "email", "name"]
     flags = ["mfa_enabled", "is_blocked", "is_active"]
-    return warehouse.read("typed_users").select(*identity, "status", *flags, "created_at", "updated_at")
+    return warehouse.read("typed_users").select(
+        *identity, "status", *flags, "created_at", "updated_at"
+    )

@@ -46,7 +46,8 @@ CHECK_COLUMNS = rf"""
     SELECT * EXCLUDE (n) FROM judged WHERE rule IS NOT NULL
     UNION ALL
     SELECT row_no, if(doc IS NULL, 'doc', 'id'), table_name, if(doc IS NULL, 'broken', 'required')
-    FROM parsed WHERE (doc IS NULL OR id IS NULL) AND table_name IN (SELECT table_name FROM fields)"""
+    FROM parsed WHERE (doc IS NULL OR id IS NULL)
+        AND table_name IN (SELECT table_name FROM fields)"""
 
 CHECK_ROW_RULES = rf"""
     WITH {_CELLS},
@@ -99,7 +100,8 @@ FIND_ORPHANS = f"""
         SELECT table_name, row_no::VARCHAR AS row_key, column_name, value AS missing_id, target
         FROM cells WHERE target IS NOT NULL
         UNION
-        SELECT 'log_events', id, unnest(['actor_user_id', 'company_id', 'workspace_id', 'project_id']),
+        SELECT 'log_events', id,
+            unnest(['actor_user_id', 'company_id', 'workspace_id', 'project_id']),
             unnest([actor_user_id, company_id, workspace_id, project_id]),
             unnest(['users', 'companies', 'workspaces', 'projects'])
         FROM log_events)
@@ -171,9 +173,11 @@ CLEAR_AUDIT_REFERENCES = f"""
     WITH {UNBROKEN},
     named AS (FROM unbroken WHERE id IS NOT NULL),
     people AS (SELECT id FROM named WHERE table_name = 'users' AND (doc->>'status') = 'excluido'),
-    firms AS (SELECT id FROM named WHERE table_name = 'companies' AND (doc->>'status') = 'inactive'),
+    firms AS (
+        SELECT id FROM named WHERE table_name = 'companies' AND (doc->>'status') = 'inactive'),
     spaces AS (
-        SELECT id FROM named WHERE table_name = 'workspaces' AND (doc->>'company_id') IN (FROM firms)),
+        SELECT id FROM named WHERE table_name = 'workspaces'
+            AND (doc->>'company_id') IN (FROM firms)),
     works AS (
         SELECT id FROM named
         WHERE table_name = 'projects' AND (doc->>'workspace_id') IN (FROM spaces)),
@@ -186,7 +190,8 @@ CLEAR_AUDIT_REFERENCES = f"""
             if(e.project_id IN (FROM works), NULL, e.project_id) AS project_id
         FROM log_events e)
     SELECT * EXCLUDE (given),
-        (given - list_count([actor_user_id, company_id, workspace_id, project_id]))::INTEGER AS cleared
+        (given - list_count([actor_user_id, company_id, workspace_id, project_id]))::INTEGER
+            AS cleared
     FROM kept"""
 
 CHECK_PERMISSIONS = f"""
@@ -208,14 +213,17 @@ SEED_ROLE_GRANTS = f"""
         UNION SELECT unnest(['use_ai', 'manage_api_keys', 'view_audit'])),
     wanted AS (
         SELECT 'permissions' AS table_name, name FROM standard
-        UNION SELECT 'roles', unnest(['superadmin', 'company_admin', 'company_member', 'api_user'])),
+        UNION SELECT 'roles',
+            unnest(['superadmin', 'company_admin', 'company_member', 'api_user'])),
     stored AS (
-        SELECT table_name, doc->>'name' AS name, coalesce(id, 'row ' || row_no) AS id FROM unbroken),
+        SELECT table_name, doc->>'name' AS name, coalesce(id, 'row ' || row_no) AS id
+            FROM unbroken),
     seeded AS (
         FROM stored
         UNION SELECT *, 'new ' || name FROM wanted ANTI JOIN stored USING (table_name, name)),
     pairs AS (
-        SELECT r.id AS role_id, r.name AS role_name, p.id AS permission_id, p.name AS permission_name
+        SELECT r.id AS role_id, r.name AS role_name,
+            p.id AS permission_id, p.name AS permission_name
         FROM seeded r, seeded p WHERE r.table_name = 'roles' AND p.table_name = 'permissions'),
     granted(role_id, permission_id, is_new) AS (
         SELECT doc->>'role_id', doc->>'permission_id', false

@@ -57,7 +57,8 @@ WINNERS = f"""{STAGED},
 
 def json_object(text: str) -> str:
     """The text as JSON if it is an object, else null."""
-    return f"CASE WHEN json_type(TRY_CAST({text} AS JSON)) = 'OBJECT' THEN TRY_CAST({text} AS JSON) END"
+    parsed = f"TRY_CAST({text} AS JSON)"
+    return f"CASE WHEN json_type({parsed}) = 'OBJECT' THEN {parsed} END"
 
 
 # Exported rows whose document is a JSON object.

@@ -71,7 +71,7 @@ def load_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def street_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per postal file and in total, the streets and links that a street load sets. Writes nothing."""
+    """Per postal file and in total, the streets and links that a street load would set."""
     warehouse = Warehouse(spark, data_dir)
     lines = stage_lines(files_to_load(spark, packed_delivery(data_dir)), warehouse.read("cities"))
     delivered = streets.delivered_streets(lines, RECORD_ORDER)

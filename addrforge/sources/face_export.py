@@ -97,7 +97,9 @@ def write_face_files(faces: DataFrame, folder: str) -> DataFrame:
     pieces = (
         faces.repartitionByRange("municipality_code", "id")
         .sortWithinPartitions("municipality_code", "id")
-        .select(F.col("municipality_code").alias("code"), "id", feature.cast("binary").alias("feature"))
+        .select(
+            F.col("municipality_code").alias("code"), "id", feature.cast("binary").alias("feature")
+        )
         .mapInPandas(_piece_writer(pieces_uri), "code bigint, first_id bigint, piece string")
     )
     files = (
@@ -120,6 +122,10 @@ def read_exported_faces(spark: SparkSession, folder: str) -> DataFrame:
     features = face_files_among(lines).filter(F.col("value").rlike(r'^,?\{"type":"Feature",'))
     shape = "geometry struct<type:string, coordinates:variant>"
     parsed = compute_once(features, feature=F.from_json(F.ltrim("value", F.lit(",")), shape))
-    geom = geometry.from_geojson(F.col("feature.geometry.type"), F.col("feature.geometry.coordinates"))
+    geom = geometry.from_geojson(
+        F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
+    )
     is_first = ~F.col("value").startswith(",")
-    return parsed.select("path", "municipality_code", geom.alias("geom"), is_first.alias("is_first"))
+    return parsed.select(
+        "path", "municipality_code", geom.alias("geom"), is_first.alias("is_first")
+    )

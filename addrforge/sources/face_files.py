@@ -36,7 +36,9 @@ def file_code(path: Column | str) -> Column:
 
 def face_files_among(files: DataFrame) -> DataFrame:
     """The files named like a face file, with their ``municipality_code``."""
-    return files.withColumn("municipality_code", file_code("path")).dropna(subset="municipality_code")
+    return files.withColumn("municipality_code", file_code("path")).dropna(
+        subset="municipality_code"
+    )
 
 
 def list_face_files(
@@ -111,7 +113,9 @@ def scan_elements(files: DataFrame) -> DataFrame:
         is_feature=F.try_variant_get("col", "$.type", "string") == "Feature",
         geom_type=F.try_variant_get("col", "$.geometry.type", "string"),
         coordinates=F.try_variant_get("col", "$.geometry.coordinates", "variant"),
-        members=F.coalesce(F.try_variant_get("col", "$.properties", "map<string,variant>"), no_members),
+        members=F.coalesce(
+            F.try_variant_get("col", "$.properties", "map<string,variant>"), no_members
+        ),
     )
     has_coordinates = F.isnotnull("coordinates") & ~F.is_variant_null("coordinates")
     usable = F.col("geom_type").isin(*geometry.GEOMETRY_TYPES).eqNullSafe(True) & has_coordinates
@@ -119,7 +123,9 @@ def scan_elements(files: DataFrame) -> DataFrame:
     code = F.col("municipality_code").cast("string")
     key = F.concat_ws("|", code, *map(_property_text, KEY_PROPERTIES))
     words = F.array_remove(F.array(*map(_property_text, NAME_PROPERTIES)), "")
-    members = with_members(F.col("members"), F.create_map(F.lit(CODE_PROPERTY), code.cast("variant")))
+    members = with_members(
+        F.col("members"), F.create_map(F.lit(CODE_PROPERTY), code.cast("variant"))
+    )
     geom = geometry.from_geojson(F.col("geom_type"), F.col("coordinates"))
     return parts.select(
         "path",

@@ -12,7 +12,7 @@ from addrforge.functions.documents import constant
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
-    """The rows as a literal in the plan, which, unlike a parallelised list, needs no Python task."""
+    """The rows as a literal in the plan. Unlike a parallelised list, it needs no Python task."""
     return spark.range(1, numPartitions=1).select(
         F.inline(constant(list(rows), f"array<struct<{schema}>>"))
     )

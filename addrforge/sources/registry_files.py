@@ -90,10 +90,14 @@ def read_registry(spark: SparkSession, root: str) -> Registry:
     files = (
         read_section(spark, root, "municipalities")
         .withColumn("inflated", _gunzip(F.when(is_gzipped, F.col("content"))))
-        .select("path", F.when(is_gzipped, F.col("inflated")).otherwise(F.col("content")).alias("json"))
+        .select(
+            "path", F.when(is_gzipped, F.col("inflated")).otherwise(F.col("content")).alias("json")
+        )
     )
     parsed = compute_once(files, items=parse_as(utf8_text(F.col("json")), "array<variant>"))
-    items = parsed.select("path", F.isnotnull("items").alias("is_array"), F.posexplode_outer("items"))
+    items = parsed.select(
+        "path", F.isnotnull("items").alias("is_array"), F.posexplode_outer("items")
+    )
 
     def text_at(path: str) -> Column:
         return F.try_variant_get("col", path, "string")
@@ -104,4 +108,6 @@ def read_registry(spark: SparkSession, root: str) -> Registry:
         name=strip_to_null(text_at("$.nome")),
         code=parse_integer(text_at("$.id")),
     )
-    return Registry(flat.selectExpr("path", "is_array", "pos + 1L AS element_no", "uf", "name", "code"))
+    return Registry(
+        flat.selectExpr("path", "is_array", "pos + 1L AS element_no", "uf", "name", "code")
+    )

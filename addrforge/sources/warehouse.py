@@ -124,7 +124,9 @@ class Warehouse:
             return reader.parquet(*[part["rows"] for part in parts])
 
         def stacked(folders: Mapping[int, str], age_column: str) -> DataFrame:
-            tagged = [reader.parquet(f).withColumn(age_column, F.lit(n)) for n, f in folders.items()]
+            tagged = [
+                reader.parquet(f).withColumn(age_column, F.lit(n)) for n, f in folders.items()
+            ]
             return reduce(DataFrame.unionByName, tagged).alias(age_column)
 
         rows = stacked({age: part["rows"] for age, part in enumerate(parts)}, "added")
@@ -182,7 +184,9 @@ class Warehouse:
         ``columns`` lists the tables and the columns of each. A row that names none is dropped.
         """
         folder = f"{filesystem.absolute(self.spark, self.target)}/split/{uuid.uuid4().hex}"
-        rows.withColumn("table", table).dropna(subset="table").write.partitionBy("table").parquet(folder)
+        rows.withColumn(
+            "table", table
+        ).dropna(subset="table").write.partitionBy("table").parquet(folder)
         for name in columns:
             filesystem.make_folder(self.spark, f"{folder}/table={name}")
         return {

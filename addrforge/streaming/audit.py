@@ -46,7 +46,9 @@ def stream_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(COUNTS)
 
 
-def run_request_tallies(warehouse: Warehouse, events: DataFrame, *, every: str | None = None) -> None:
+def run_request_tallies(
+    warehouse: Warehouse, events: DataFrame, *, every: str | None = None
+) -> None:
     """Keep each user's number of access requests and denials in ``request_tallies``.
 
     Requests are judged by the grants in the export as they are when the job starts.
@@ -140,7 +142,7 @@ def run_login_bursts(warehouse: Warehouse, events: DataFrame, *, every: str | No
 
 
 def stream_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of five or more failed logins of a user, each at most ten minutes after the one before."""
+    """Runs of five or more failed logins of a user, each within ten minutes of the one before."""
     warehouse = Warehouse(spark, data_dir)
     run_login_bursts(warehouse, replay(warehouse.read("log_events"), "log_events"))
     return warehouse.read(BURSTS)

@@ -23,7 +23,9 @@ def run_face_reloads(warehouse: Warehouse, files: DataFrame, *, every: str | Non
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         earlier = warehouse.read(REPORT) if warehouse.has(REPORT) else None
-        patch, report = replace_municipalities(mark_unknown_cities(batch, warehouse.read("cities")), earlier)
+        patch, report = replace_municipalities(
+            mark_unknown_cities(batch, warehouse.read("cities")), earlier
+        )
         if earlier is None:
             layers = faces.ensure_layer(warehouse.read("cartography_layers"))
             return {FEATURES: patch, REPORT: report, "cartography_layers": layers}

@@ -45,8 +45,10 @@ def stream_postal_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("postal_codes")
 
 
-def run_delivery_quality(warehouse: Warehouse, rows: DataFrame, *, every: str | None = None) -> None:
-    """Keep daily counts of usable and rejected postal rows per state folder in ``delivery_quality``."""
+def run_delivery_quality(
+    warehouse: Warehouse, rows: DataFrame, *, every: str | None = None
+) -> None:
+    """Keep daily counts of usable and rejected rows per state folder in ``delivery_quality``."""
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         counts = (
@@ -60,7 +62,7 @@ def run_delivery_quality(warehouse: Warehouse, rows: DataFrame, *, every: str |
 
 
 def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and state folder, how many streamed postal rows were usable and why others were not."""
+    """Per day and state folder, the streamed postal rows that were usable or were rejected."""
     warehouse = Warehouse(spark, data_dir)
     run_delivery_quality(warehouse, replay(warehouse.read("postal_rows"), "postal_rows"))
     return warehouse.read(QUALITY)

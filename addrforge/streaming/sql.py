@@ -38,7 +38,8 @@ STREAM_LOGIN_BURSTS = """
         SELECT DISTINCT id, actor_user_id AS user_id, created_at
         FROM log_events WHERE event_type = 'login.failed' AND actor_user_id IS NOT NULL),
     gaps AS (
-        SELECT *, created_at - lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) AS gap
+        SELECT *,
+            created_at - lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) AS gap
         FROM failed),
     numbered AS (
         SELECT *, count(*) FILTER (gap > INTERVAL 10 MINUTE)

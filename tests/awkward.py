@@ -21,21 +21,39 @@ from tests.support import write_tables
 FACE_LAYER = "ibge_faces_logradouros_2022"
 
 UFS = {1: "AA", 2: "bb", 3: "CC"}
-SEATS = ["São Vale", "SÃO VALE", " São Vale ", "Sao Vale", "São Vále", "Porto", "Portos", "Ré", "Oz"]
-DISTRICTS = ["Alto (São Vale)", "Baixo ( Porto ) ", "Beira (sao  vale)", "A (B) (Ré)\t", "C (Oz) Sul"]
+SEATS = [
+    "São Vale", "SÃO VALE", " São Vale ", "Sao Vale", "São Vále", "Porto", "Portos", "Ré", "Oz"
+]
+DISTRICTS = [
+    "Alto (São Vale)", "Baixo ( Porto ) ", "Beira (sao  vale)", "A (B) (Ré)\t", "C (Oz) Sul"
+]
 CODES = [state * 100_000 + n for state in (11, 12, 13) for n in range(1, 9)]
 STREETS = [
-    "Rua das Flores", "RUA das Flores", "rua, das Flores ", "Av. Central", "Av Central", "Av.Central",
+    "Rua das Flores",
+    "RUA das Flores",
+    "rua, das Flores ",
+    "Av. Central",
+    "Av Central",
+    "Av.Central",
     "Av - Central", "Rua", "Rua.", "Rua - - X", "PRAÇA\tUm", "Praca Um", "Viaduto Sul", "Via; Sul",
     " Beco 😀 ", "Rua Colada", "Travessa " + "longa " * 60, "", " ", None,
 ]
 NAMES = [
-    "das Flores", "DAS  FLORES", "das Flôres", "Central", "Um", "Ab", "", "das Flores do Campo Alto",
+    "das Flores",
+    "DAS  FLORES",
+    "das Flôres",
+    "Central",
+    "Um",
+    "Ab",
+    "",
+    "das Flores do Campo Alto",
     "das Flores do Campo Altos", "das Flores do Campo Alta", "aaa", "aaaa", "😀😀😀 Doce",
 ]
 TEXTS = ["Centro", "centro ", "Céntro", "Céntro", 'o "tal"; a, b\nc\\', "é" * 300, "\t", "", None]
 RAW_CEPS = ["01310-100", "1310100", "013101009", "abc", "", None, *(str(n) for n in range(1, 25))]
-CITY_CODES = ["1", " 2 ", "+3", "004", "5", "6", "7", "8", "-1", "99", "1.0", "١", "9" * 19, "", None]
+CITY_CODES = [
+    "1", " 2 ", "+3", "004", "5", "6", "7", "8", "-1", "99", "1.0", "١", "9" * 19, "", None
+]
 FLAGS = ["1", "1", "1", "1", "", None, "2", "0", " NÃO ", "F"]
 PACKAGES = ["P_A_V1_00002_X", "P_A_V1_00010_Y", "P_A_V1_2_Z", "P_A_V1_x", "short", "p_a_v1_-3_é"]
 ENVIRONMENTS = ["produção", "producao", "Produção", "produção", "homologação", "dev"]
@@ -45,7 +63,9 @@ PERMISSIONS = ["view_users", "use_ai", "USE_AI", "custom", "7"]
 
 def _moment(rng: Random) -> datetime:
     """A time around the hour that New York's clocks skip."""
-    return datetime(2026, 3, 8, 1) + timedelta(minutes=5 * rng.randrange(40), seconds=rng.choice([0, 0, 1.5]))
+    return datetime(2026, 3, 8, 1) + timedelta(
+        minutes=5 * rng.randrange(40), seconds=rng.choice([0, 0, 1.5])
+    )
 
 
 def _maybe(rng: Random, values, share_missing: float = 0.3):
@@ -69,9 +89,15 @@ def _geometry(rng: Random) -> dict | None:
             ("MultiLineString", [[], _line(rng), None]),
             ("MultiPoint", [_line(rng)]),
             ("Point", [[spot]]),
-            ("Point", [[[spot[0] + rng.uniform(-0.004, 0.004), spot[1] + rng.uniform(-0.004, 0.004)]]]),
+            (
+                "Point",
+                [[[spot[0] + rng.uniform(-0.004, 0.004), spot[1] + rng.uniform(-0.004, 0.004)]]],
+            ),
             ("LineString", [[spot, spot]]),
-            ("LineString", [[spot, rng.choice([[180.5, 0.0], [0.0], [math.nan, 0.0], [None, 1.0], None])]]),
+            (
+                "LineString",
+                [[spot, rng.choice([[180.5, 0.0], [0.0], [math.nan, 0.0], [None, 1.0], None])]],
+            ),
             ("LineString", rng.choice([None, [], [[]]])),
             (rng.choice(["Polygon", None]), [_line(rng)]),
         ]
@@ -81,10 +107,18 @@ def _geometry(rng: Random) -> dict | None:
 
 def _geography(rng: Random) -> dict[str, list[dict]]:
     city_ids = list(range(1, 44))
-    properties = ['{"a":1,"b/c":"1"}', '{"a":null,"A":[1.5],"o":{}}', '{"a":true}', "{}", "[]", "{", None]
+    properties = [
+        '{"a":1,"b/c":"1"}', '{"a":null,"A":[1.5],"o":{}}', '{"a":true}', "{}", "[]", "{", None
+    ]
     return {
         "states": [
-            {"id": n, "external_code": min(n, 2), "name": uf, "uf": uf, "ibge_state_code": 10 + min(n, 2)}
+            {
+                "id": n,
+                "external_code": min(n, 2),
+                "name": uf,
+                "uf": uf,
+                "ibge_state_code": 10 + min(n, 2),
+            }
             for n, uf in UFS.items()
         ],
         "cities": [
@@ -100,7 +134,13 @@ def _geography(rng: Random) -> dict[str, list[dict]]:
             for n in range(1, 41)
         ],
         "streets": [
-            {"id": n, "city_id": city, "street_type": kind, "name": name, "updated_at": _moment(rng)}
+            {
+                "id": n,
+                "city_id": city,
+                "street_type": kind,
+                "name": name,
+                "updated_at": _moment(rng),
+            }
             for n, (city, kind, name) in enumerate(
                 dict.fromkeys(
                     (
@@ -127,7 +167,9 @@ def _geography(rng: Random) -> dict[str, list[dict]]:
         "cartography_features": [
             {
                 "id": n,
-                "layer_key": rng.choice([FACE_LAYER, FACE_LAYER, "address_points", "faces_antigas"]),
+                "layer_key": rng.choice(
+                    [FACE_LAYER, FACE_LAYER, "address_points", "faces_antigas"]
+                ),
                 "municipality_code": _maybe(rng, [*CODES, *CODES[:2] * 12, 42, -100_001], 0.1),
                 "external_key": _maybe(rng, [f"{code}|1||" for code in CODES[:2]]),
                 "name": _maybe(rng, ["RUA DAS FLORES", "Rua das  Flôres", "Central", " ", ""], 0.1),
@@ -208,16 +250,25 @@ def _ledger(rng: Random) -> dict[str, list[dict]]:
 
 def _field_value(rng: Random, field: Field, is_odd: bool) -> object:
     if is_odd:
-        times = ["2026-02-30T10:00:00", "2026-03-08 02:30:00", "2026-03-08T24:00:00", "0000-01-01T00:00:00"]
+        times = [
+            "2026-02-30T10:00:00",
+            "2026-03-08 02:30:00",
+            "2026-03-08T24:00:00",
+            "0000-01-01T00:00:00",
+        ]
         texts = ["", "  ", "\t", "x" * 501, "a-", "a@b.co\n", "true", "5", "Active"]
-        return rng.choice([None, None, True, 7, 2.5, 2**31, -(2**31), 10**8, {"a": [1]}, *texts, *times])
+        return rng.choice(
+            [None, None, True, 7, 2.5, 2**31, -(2**31), 10**8, {"a": [1]}, *texts, *times]
+        )
     if field.target:
         return f"{field.target[0]}{min(rng.randrange(12), rng.randrange(12))}"
     if field.allowed:
         return rng.choice(field.allowed)
     if field.name == "name":
         return rng.choice([*PERMISSIONS, "superadmin", "api_user", f"n{rng.randrange(9)}"])
-    by_kind = {"bool": False, "int": rng.randrange(4), "decimal": -1.25, "timestamp": "2026-03-08T02:30:00"}
+    by_kind = {
+        "bool": False, "int": rng.randrange(4), "decimal": -1.25, "timestamp": "2026-03-08T02:30:00"
+    }
     word = f"w{rng.randrange(40)}" + ("@example.com" if field.name == "email" else "")
     return by_kind.get(field.kind, word)
 
@@ -242,7 +293,9 @@ def _service(rng: Random) -> dict[str, list[dict]]:
     events = [
         {
             "id": f"e{n}",
-            "event_type": rng.choice(["access.request", "login.failed", "login.failed", "Login.Failed"]),
+            "event_type": rng.choice(
+                ["access.request", "login.failed", "login.failed", "Login.Failed"]
+            ),
             "severity": rng.choice(["info", "error", "INFO", ""]),
             "actor_user_id": _maybe(rng, ["u0", "u0", "u1", "u2", "u3", "c0"], 0.1),
             "company_id": _maybe(rng, ["c0", "c1", "c2", "c3", "", "*"]),
@@ -271,7 +324,14 @@ def _postal_file(rng: Random) -> bytes:
     lines = [delimiter.join(["cep", "rua", "c", "b", "cidade", "ativo"])]
     for _ in range(25):
         fields = [written(value) for value in _postal_fields(rng).values()]
-        odd_lines = [fields[:5], [*fields, "x"], [" "] * 6, ['""'] * 7, [""], [fields[0], 'a"b', '"a"b', *fields[3:]]]
+        odd_lines = [
+            fields[:5],
+            [*fields, "x"],
+            [" "] * 6,
+            ['""'] * 7,
+            [""],
+            [fields[0], 'a"b', '"a"b', *fields[3:]],
+        ]
         lines.append(delimiter.join(rng.choice(odd_lines) if rng.random() < 0.25 else fields))
     ending = rng.choice(["\n", "\r\n"])
     text = rng.choice(["", ending]) + ending.join(lines) + rng.choice(["", ending, " – ", "\x81"])
@@ -305,8 +365,23 @@ def _face_file(rng: Random) -> bytes:
         return rng.choice([*[feature] * 12, None, 3, json.dumps(feature)])
 
     whole = json.dumps({"features": [element() for _ in range(8)]}, ensure_ascii=False)
-    no_list = json.dumps({"features": rng.choice([None, False, 0, "", {}, [], {"a": 1}, "0", True])})
-    text = rng.choice([*[whole] * 7, no_list, no_list, no_list, "{}", whole[:-9], f"{whole}}}", f"[{whole}]", "null", ""])
+    no_list = json.dumps(
+        {"features": rng.choice([None, False, 0, "", {}, [], {"a": 1}, "0", True])}
+    )
+    text = rng.choice(
+        [
+            *[whole] * 7,
+            no_list,
+            no_list,
+            no_list,
+            "{}",
+            whole[:-9],
+            f"{whole}}}",
+            f"[{whole}]",
+            "null",
+            "",
+        ]
+    )
     return text.encode(rng.choice(["utf-8", "utf-8-sig"]))
 
 
@@ -317,7 +392,9 @@ def _registry_file(rng: Random) -> bytes:
         return {
             "id": rng.choice([code, code, code, f" {code}", None, 1.5]),
             "nome": rng.choice([*SEATS, "Sãn Vali", "Ort", " ", None]),
-            "microrregiao": rng.choice([{"mesorregiao": uf}, {"mesorregiao": {"UF": {"sigla": " "}}}, None]),
+            "microrregiao": rng.choice(
+                [{"mesorregiao": uf}, {"mesorregiao": {"UF": {"sigla": " "}}}, None]
+            ),
             "regiao-imediata": rng.choice([*[{"regiao-intermediaria": uf}] * 4, 3]),
         }
 
@@ -326,10 +403,15 @@ def _registry_file(rng: Random) -> bytes:
 
 def _files(rng: Random) -> dict[str, bytes]:
     def lines(make, odd: list[str]) -> bytes:
-        return rng.choice(["\n", "\r\n"]).join(rng.sample([*(make() for _ in range(12)), *odd], 15)).encode()
+        return (
+            rng.choice(["\n", "\r\n"])
+            .join(rng.sample([*(make() for _ in range(12)), *odd], 15))
+            .encode()
+        )
 
     def city_line() -> str:
-        return f" {rng.randint(10, 30)} ,{rng.choice([*SEATS, *DISTRICTS, 'Alto, do Rio'])},{rng.randint(1, 5)}\t"
+        name = rng.choice([*SEATS, *DISTRICTS, "Alto, do Rio"])
+        return f" {rng.randint(10, 30)} ,{name},{rng.randint(1, 5)}\t"
 
     def code_line() -> str:
         return str(rng.choice(CODES)) + rng.choice(["\t", "  ", " \t ", " "]) + rng.choice(SEATS)
@@ -346,14 +428,19 @@ def _files(rng: Random) -> dict[str, bytes]:
         "faces/91100001_faces_de_logradouros_2022.json": _face_file(rng),
     }
     for name in "ab":
-        files[f"cities/{name}.csv"] = lines(city_line, ["", "id,name,state", "17,No State", "8,Open,", "9,,1"])
-        files[f"codes/{name}.txt"] = lines(code_line, ["", " # note", "abc", "x\tName", "1100001", "+5 A", "-5\tA\tB"])
+        files[f"cities/{name}.csv"] = lines(
+            city_line, ["", "id,name,state", "17,No State", "8,Open,", "9,,1"]
+        )
+        files[f"codes/{name}.txt"] = lines(
+            code_line, ["", " # note", "abc", "x\tName", "1100001", "+5 A", "-5\tA\tB"]
+        )
     for folder in ("AA", "aa", "B b+", "CC"):
         for name in ("x.cepaberto_1.csv", "X.CEPABERTO_10.CSV"):
             files[f"postal/{folder}/{name}"] = _postal_file(rng)
     for folder in ("faces", "faces/AA", "faces/bb/new"):
         for code in rng.sample(CODES, 14):
-            files[f"{folder}/{code}_faces_de_logradouros_2022.{rng.choice(['json', 'JSON'])}"] = _face_file(rng)
+            name = f"{code}_faces_de_logradouros_2022.json"
+            files[f"{folder}/{rng.choice([name, name.upper()])}"] = _face_file(rng)
     return dict(rng.sample(sorted(files.items()), len(files)))
 
 

@@ -110,7 +110,9 @@ def positions_of(geom: dict | None) -> list:
 
 def is_sound(geom: dict | None) -> bool:
     points = [[*(point or []), None, None][:2] for point in positions_of(geom)]
-    return bool(points) and all(None not in p and abs(p[0]) <= 180 and abs(p[1]) <= 90 for p in points)
+    return bool(points) and all(
+        None not in p and abs(p[0]) <= 180 and abs(p[1]) <= 90 for p in points
+    )
 
 
 def position_summary(geom: dict | None) -> dict:
@@ -148,7 +150,8 @@ def _face(code: int, element: dict) -> dict:
         "name": " ".join(filter(None, texts("NM_TIP_LOG", "NM_TIT_LOG", "NM_LOG")))[:500],
         "geom_type": kind,
         "accepted": accepted,
-        "geom": accepted and {"type": kind, "srid": 4326, "coordinates": _lines_of(coordinates, DEPTHS[kind])},
+        "geom": accepted
+        and {"type": kind, "srid": 4326, "coordinates": _lines_of(coordinates, DEPTHS[kind])},
         "properties": json.dumps(an_object("properties") | {CODE: str(code)}),
     }
 
@@ -160,7 +163,8 @@ class Model:
         self.data_dir = data_dir
         self.files = delivered(data_dir)
         self.states, self.cities, self.streets, self.features = (
-            stored(data_dir, name) for name in ("states", "cities", "streets", "cartography_features")
+            stored(data_dir, name)
+            for name in ("states", "cities", "streets", "cartography_features")
         )
         self.postal_codes = {row["cep"]: row for row in stored(data_dir, "postal_codes")}
         for row in self.cities + self.streets:
@@ -168,7 +172,9 @@ class Model:
         self.new_ids = iter(range(10**15, 10**16))
 
     def _section(self, name: str) -> list[tuple[str, bytes]]:
-        return [(path, content) for path, content in self.files.items() if path.startswith(f"{name}/")]
+        return [
+            (path, content) for path, content in self.files.items() if path.startswith(f"{name}/")
+        ]
 
     def _lines(self, section: str) -> list[tuple[str, int, str]]:
         return [
@@ -216,16 +222,26 @@ class Model:
                 self.states.append({"id": next(self.new_ids), "uf": uf})
             state = self._by(self.states, "uf")[uf]
             state.update(name=name, external_code=int(code), ibge_state_code=int(official))
-        states, cities = self._by(self.states, "external_code"), self._by(self.cities, "external_code")
-        last = {line["code"]: line for line in self._listed("cities") if line["state_code"] in states}
+        states, cities = self._by(self.states, "external_code"), self._by(
+            self.cities, "external_code"
+        )
+        last = {
+            line["code"]: line for line in self._listed("cities") if line["state_code"] in states
+        }
         for code, line in sorted(last.items()):
             if code not in cities:
-                cities[code] = {"id": next(self.new_ids), "external_code": code, "parent_city_id": None}
+                cities[code] = {
+                    "id": next(self.new_ids), "external_code": code, "parent_city_id": None
+                }
                 self.cities.append(cities[code])
             state_id = states[line["state_code"]]["id"]
-            cities[code].update({CODE: None}, name=line["name"], state_id=state_id, updated_at=AS_OF)
+            cities[code].update(
+                {CODE: None}, name=line["name"], state_id=state_id, updated_at=AS_OF
+            )
         kept = {}
-        for city in sorted(self.cities, key=lambda c: (c["external_code"] is None, c["external_code"], c["id"])):
+        for city in sorted(
+            self.cities, key=lambda c: (c["external_code"] is None, c["external_code"], c["id"])
+        ):
             kept.setdefault((city["state_id"], city["name"]), city)
         self.cities = list(kept.values())
         ufs = {state["id"]: state["uf"] for state in self.states}
@@ -263,7 +279,9 @@ class Model:
         return [city for city in self.cities if city["state_id"] in ids]
 
     def _namesakes(self, uf: str, name: str) -> list[dict]:
-        return [city for city in self._cities_of(uf) if city["name"].strip(" ").lower() == name.lower()]
+        return [
+            city for city in self._cities_of(uf) if city["name"].strip(" ").lower() == name.lower()
+        ]
 
     def _set_codes(self, entries: list[tuple[str, str, int]]) -> tuple[int, int]:
         held = self._by(self.cities, CODE)
@@ -287,7 +305,8 @@ class Model:
             if city[CODE] is None and city["parent_city_id"] is None
             if (match := re.search(r"\(([^)]+)\)\s*$", city["name"]))
             for seat in seats
-            if seat["state_id"] == city["state_id"] and seat["name"].strip(" ") == match[1].strip(" ")
+            if seat["state_id"] == city["state_id"]
+            and seat["name"].strip(" ") == match[1].strip(" ")
         ]
 
     def backfill_cities(self) -> list[dict]:
@@ -303,19 +322,25 @@ class Model:
 
     def backfill_cities_from_list(self) -> list[dict]:
         states, before = self._by(self.states, "ibge_state_code"), [c[CODE] for c in self.cities]
-        lines = sorted((line["code"], line["name"]) for line in self._listed("codes") if not line["reason"])
+        lines = sorted(
+            (line["code"], line["name"]) for line in self._listed("codes") if not line["reason"]
+        )
         known = [(states.get(int(code / 100_000)), name, code) for code, name in lines]
         self._set_codes([(state["uf"].upper(), name, code) for state, name, code in known if state])
         pairs = zip(self.cities, before, strict=True)
         return [pick(city, f"id {CODE} updated_at", old_code=old) for city, old in pairs]
 
     def backfill_until_stable(self) -> list[dict]:
-        targets = {c["id"]: code for uf, name, code in self.entries() for c in self._namesakes(uf, name)}
+        targets = {
+            c["id"]: code for uf, name, code in self.entries() for c in self._namesakes(uf, name)
+        }
         before = {city["id"]: city[CODE] for city in self.cities}
         codes, moved_in = dict(before), {}
         for turn in range(1, len(codes) + 2):
             held = set(codes.values())
-            moves = {code: i for i, code in sorted(targets.items(), reverse=True) if code not in held}
+            moves = {
+                code: i for i, code in sorted(targets.items(), reverse=True) if code not in held
+            }
             if not moves:
                 break
             for code, city_id in moves.items():
@@ -327,7 +352,11 @@ class Model:
                 "old_code": before[i],
                 "final_code": codes[i],
                 "round": moved_in.get(i),
-                "outcome": "assigned" if i in moved_in else "already" if codes[i] == target else "blocked",
+                "outcome": "assigned"
+                if i in moved_in
+                else "already"
+                if codes[i] == target
+                else "blocked",
             }
             for i, target in targets.items()
         ]
@@ -353,7 +382,9 @@ class Model:
         rows, holders = [], self._by(self.cities, CODE)
         for uf, name, code in {entry for entry in self.entries() if entry[2] not in holders}:
             uncoded = [city for city in self._cities_of(uf) if city[CODE] is None]
-            scored = [(edit_distance(fold(name), fold(c["name"])), c["id"], c["name"]) for c in uncoded]
+            scored = [
+                (edit_distance(fold(name), fold(c["name"])), c["id"], c["name"]) for c in uncoded
+            ]
             if near := [candidate for candidate in scored if candidate[0] <= 2]:
                 best = dict(zip(("distance", "city_id", "city_name"), min(near), strict=True))
                 rows.append({"uf": uf, "name": name, "code": code, "candidates": len(near), **best})
@@ -363,7 +394,8 @@ class Model:
         return [
             (path, content)
             for path, content in self._section("postal")
-            if path.count("/") == 2 and re.fullmatch(r".*cepaberto.*\.csv", path.split("/")[2].lower())
+            if path.count("/") == 2
+            and re.fullmatch(r".*cepaberto.*\.csv", path.split("/")[2].lower())
         ]
 
     def profile_postal_dialects(self) -> list[dict]:
@@ -416,7 +448,10 @@ class Model:
             "applied": {record["cep"]: record for record in known}.values(),
         }
         counts = {name: Counter(record["path"] for record in rows) for name, rows in stages.items()}
-        files = [{"path": p} | {name: counts[name][p] for name in stages} for p, _ in self._postal_files()]
+        files = [
+            {"path": p} | {name: counts[name][p] for name in stages}
+            for p, _ in self._postal_files()
+        ]
         return [*files, {"path": "TOTAL"} | {name: len(rows) for name, rows in stages.items()}]
 
     def load_streets(self) -> list[dict]:
@@ -434,7 +469,10 @@ class Model:
             linked[row["street_id"]].append(cep)
         return [
             pick(street, "city_id street_type name old_id updated_at")
-            | {"linked_codes": len(linked[street["id"]]), "first_cep": min(linked[street["id"]], default=None)}
+            | {
+                "linked_codes": len(linked[street["id"]]),
+                "first_cep": min(linked[street["id"]], default=None),
+            }
             for street in self.streets
         ]
 
@@ -447,7 +485,9 @@ class Model:
                 first_named[street] = min(record["path"], first_named.get(street, record["path"]))
                 links[record["path"]] += cep in self.postal_codes
         streets = Counter(first_named.values())
-        files = [{"path": p, "streets": streets[p], "links": links[p]} for p, _ in self._postal_files()]
+        files = [
+            {"path": p, "streets": streets[p], "links": links[p]} for p, _ in self._postal_files()
+        ]
         return [*files, {"path": "TOTAL", "streets": streets.total(), "links": links.total()}]
 
     def delivery_inventory(self) -> list[dict]:
@@ -463,7 +503,9 @@ class Model:
                     "uf": rest[0].upper() if path in postal else None,
                     "municipality_code": codes.get(path),
                     "size_bytes": len(content),
-                    "same_as": next((p for p, c in self.files.items() if c == content and p < path), None),
+                    "same_as": next(
+                        (p for p, c in self.files.items() if c == content and p < path), None
+                    ),
                 }
             )
         return rows
@@ -471,7 +513,9 @@ class Model:
     def _face_files(self) -> list[dict]:
         files = []
         for path, content in self._section("faces"):
-            name = re.fullmatch(r"([0-9]{7})_faces_de_logradouros_2022\.json", path.split("/")[-1].lower())
+            name = re.fullmatch(
+                r"([0-9]{7})_faces_de_logradouros_2022\.json", path.split("/")[-1].lower()
+            )
             if not name:
                 continue
             code, document = int(name[1]), parse_json(content)
@@ -491,7 +535,9 @@ class Model:
 
     def _last_files(self, known_only: bool = True) -> dict[int, dict]:
         held = self._by(self.cities, CODE)
-        last = {file["municipality_code"]: file for file in self._face_files() if not file["problem"]}
+        last = {
+            file["municipality_code"]: file for file in self._face_files() if not file["problem"]
+        }
         return {code: file for code, file in last.items() if code in held or not known_only}
 
     def scan_face_features(self) -> list[dict]:
@@ -508,7 +554,11 @@ class Model:
 
     def load_street_faces(self) -> list[dict]:
         for code, file in self._last_files().items():
-            kept = [r for r in self.features if (r["layer_key"], r["municipality_code"]) != (FACE_LAYER, code)]
+            kept = [
+                r
+                for r in self.features
+                if (r["layer_key"], r["municipality_code"]) != (FACE_LAYER, code)
+            ]
             self.features = kept + [face for face in file["features"] if face["accepted"]]
         return [
             pick(row, "layer_key municipality_code external_key name")
@@ -516,7 +566,9 @@ class Model:
             | {
                 "geom_type": (row["geom"] or {}).get("type"),
                 "srid": (row["geom"] or {}).get("srid"),
-                "property_count": len(p) if isinstance(p := parse_json(row["properties"]), dict) else 0,
+                "property_count": len(p)
+                if isinstance(p := parse_json(row["properties"]), dict)
+                else 0,
             }
             for row in self.features
         ]
@@ -529,7 +581,13 @@ class Model:
             outcome = problem or ("loaded" if last[code]["path"] == file["path"] else "superseded")
             counts = Counter(face["accepted"] for face in file["features"] if not problem)
             rows.append(
-                pick(file, "path municipality_code", outcome=outcome, accepted=counts[True], skipped=counts[False])
+                pick(
+                    file,
+                    "path municipality_code",
+                    outcome=outcome,
+                    accepted=counts[True],
+                    skipped=counts[False],
+                )
             )
         return rows
 
@@ -551,12 +609,16 @@ class Model:
         return rows
 
     def face_changes(self) -> list[dict]:
-        last, sides = self._last_files(known_only=False), defaultdict(lambda: (Counter(), Counter()))
+        last, sides = self._last_files(known_only=False), defaultdict(
+            lambda: (Counter(), Counter())
+        )
         new = [face for file in last.values() for face in file["features"] if face["accepted"]]
         for side, faces in enumerate([self._faces(), new]):
             for face in faces:
                 if face["municipality_code"] in last and face["external_key"] is not None:
-                    content = face["name"], (face["geom"] or {}).get("type"), repr(positions_of(face["geom"]))
+                    content = face["name"], (face["geom"] or {}).get("type"), repr(
+                        positions_of(face["geom"])
+                    )
                     sides[face["municipality_code"], face["external_key"]][side][content] += 1
         return [
             {
@@ -611,13 +673,17 @@ class Model:
             "roles": (len(self._exported("roles")), 4),
             "logs": (sum(row["migration_id"] in runs for row in logs), 1),
         }
-        checks = {name: (observed, observed >= limit) for name, (observed, limit) in at_least.items()}
+        checks = {
+            name: (observed, observed >= limit) for name, (observed, limit) in at_least.items()
+        }
         names = Counter((city["state_id"], city["name"]) for city in self.cities)
         repeated = sum(copies > 1 for copies in names.values())
         checks["duplicate_cities"] = repeated, repeated == 0
         passed = sum(ok for _, ok in checks.values())
         checks["total"] = passed, passed == 7
-        return [{"check_name": name, "observed": n, "passed": ok} for name, (n, ok) in checks.items()]
+        return [
+            {"check_name": name, "observed": n, "passed": ok} for name, (n, ok) in checks.items()
+        ]
 
     def street_network_components(self) -> list[dict]:
         faces = [

@@ -158,5 +158,7 @@ def crash_at_commit(number: int, after_publishing: bool = False) -> Iterator[Non
             publish(*arguments)
         raise OSError("made-up crash")
 
-    with patch.object(filesystem, "create_text", failing), pytest.raises(Exception, match="made-up"):
+    with patch.object(filesystem, "create_text", failing), pytest.raises(
+        Exception, match="made-up"
+    ):
         yield

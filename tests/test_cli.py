@@ -20,10 +20,16 @@ def test_every_job_and_query_is_explained_and_in_the_readme():
 
 def test_jobs_and_queries_chain_through_a_warehouse(spark, tmp_path, capsys):
     source = write_tables(tmp_path / "source", cities=[{"id": 1, "external_code": 7}])
-    files = {"postal/AA/cepaberto.csv": b"1|Rua Um||Centro|7|1", "postal/BB/cepaberto.csv": b"2|||x|7|1"}
+    files = {
+        "postal/AA/cepaberto.csv": b"1|Rua Um||Centro|7|1", "postal/BB/cepaberto.csv": b"2|||x|7|1"
+    }
     root, target = write_tree(tmp_path / "in", files), str(tmp_path / "target")
     options = f"--warehouse {target} --root {root} --ufs aa,cc --delimiter | --as-of 2026-07-01"
-    write_rows(tmp_path / "inbox" / "a.parquet", "postal_rows", [{"row_no": 1, "cep": "3", "city_code": "7"}])
+    write_rows(
+        tmp_path / "inbox" / "a.parquet",
+        "postal_rows",
+        [{"row_no": 1, "cep": "3", "city_code": "7"}],
+    )
     for command in (
         f"load-postal --source {source} {options} --files-per-commit 1",
         f"load-streets {options}",

@@ -34,11 +34,15 @@ def test_length_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     for face in run_sql(FACE_LENGTHS, data_dir):
         lengths[int(face["municipality_code"] / 100_000)].append(face["metres"])
     rows = rows_of(face_length_quantiles(spark, data_dir))
-    assert {row["state_code"]: row["faces"] for row in rows} == {k: len(v) for k, v in lengths.items()}
+    assert {row["state_code"]: row["faces"] for row in rows} == {
+        k: len(v) for k, v in lengths.items()
+    }
     for row in rows:
         ordered, n = sorted(lengths[row["state_code"]]), row["faces"]
         for name, share in {"p50_m": 0.5, "p90_m": 0.9, "p99_m": 0.99}.items():
-            low, high = max(math.floor((share - 0.005) * n), 1), min(math.ceil((share + 0.005) * n), n)
+            low, high = max(math.floor((share - 0.005) * n), 1), min(
+                math.ceil((share + 0.005) * n), n
+            )
             assert ordered[low - 1] - 1e-6 <= row[name] <= ordered[high - 1] + 1e-6
 
 
@@ -55,7 +59,9 @@ def test_street_types_beat_the_commonest_type_on_held_out_streets(spark, sample_
     assert sorted(row["id"] for row in rows) == sorted(names)
     assert all((row["split"] == "unlabelled") == (row["street_type"] == "") for row in rows)
     assert {row["predicted_type"] for row in rows} <= train.keys()
-    assert len({(names[row["id"]], row["predicted_type"]) for row in rows}) == len(set(names.values()))
+    assert len(
+        {(names[row["id"]], row["predicted_type"]) for row in rows}
+    ) == len(set(names.values()))
     assert 0.15 <= len(test) / (len(test) + train.total()) <= 0.25
     assert accuracy >= baseline + 0.1
     assert tuples(warehouse.read("street_type_accuracy")) == [(len(test), accuracy, baseline)]
@@ -63,8 +69,12 @@ def test_street_types_beat_the_commonest_type_on_held_out_streets(spark, sample_
 
 def test_held_out_types_have_no_effect_on_predictions(spark, awkward_dir):
     streets = street_types.with_split(Warehouse(spark, awkward_dir).read("streets"))
-    altered = streets.selectExpr("id", "name", "if(split = 'test', 'Leak', street_type) AS street_type")
-    before, after = (tuples(street_types.predict(t), "id", "predicted_type") for t in (streets, altered))
+    altered = streets.selectExpr(
+        "id", "name", "if(split = 'test', 'Leak', street_type) AS street_type"
+    )
+    before, after = (
+        tuples(street_types.predict(t), "id", "predicted_type") for t in (streets, altered)
+    )
     assert before == after
 
 
@@ -80,7 +90,10 @@ def test_city_matcher_beats_the_baseline_and_trusts_equal_names(spark, sample_di
     assert evaluation["test_pairs"] >= 20
     assert evaluation["accuracy"] >= evaluation["baseline_accuracy"] + 0.15
 
-    scores = {(row["city_id"], row["code"]): row["score"] for row in rows_of(warehouse.read("city_match_scores"))}
+    scores = {
+        (row["city_id"], row["code"]): row["score"]
+        for row in rows_of(warehouse.read("city_match_scores"))
+    }
     equal_names = [row for row in model.suggest_city_matches() if row["distance"] == 0]
     trusted = [scores.get((row["city_id"], row["code"]), 0) > 0.5 for row in equal_names]
     assert sum(trusted) >= 0.9 * len(trusted) > 0
@@ -95,4 +108,6 @@ def test_city_matcher_offers_only_free_codes_to_uncoded_cities(spark, awkward_di
         assert (row["uf"], row["official_name"], row["code"]) in model.entries()
         assert 0 <= row["score"] <= 1
     assert len({(row["city_id"], fold(row["official_name"])) for row in rows}) == len(rows)
-    assert sorted(row["city_id"] for row in rows if row["is_best"]) == sorted({r["city_id"] for r in rows})
+    assert sorted(row["city_id"] for row in rows if row["is_best"]) == sorted(
+        {r["city_id"] for r in rows}
+    )

@@ -44,7 +44,9 @@ def test_encodings_are_told_from_the_sample_alone(spark):
         (b"\x96 \x81", "latin-1"),
     ]
     profiles = profile_dialects(postal_files(spark, [content for content, _ in cases]))
-    assert [row[1] for row in tuples(profiles, "load_order", "encoding")] == [name for _, name in cases]
+    assert [row[1] for row in tuples(profiles, "load_order", "encoding")] == [
+        name for _, name in cases
+    ]
 
 
 def test_random_bytes_parse_as_pythons_csv_reader_does(spark):
@@ -52,11 +54,15 @@ def test_random_bytes_parse_as_pythons_csv_reader_does(spark):
     for number in range(400):
         delimiter = rng.choice([b",", b";", b"\t"])
         accents = rng.choice([["ç".encode(), " \x85".encode()], [b"\xe7\x80", b"\xa0"], [b"\x81"]])
-        pieces = [*[delimiter] * 9, b'"', b'"', b'""', b"\n", b"\r\n", b" ", b"a", b"\\", b",", *accents]
+        pieces = [
+            *[delimiter] * 9, b'"', b'"', b'""', b"\n", b"\r\n", b" ", b"a", b"\\", b",", *accents
+        ]
         sample = b"," * 5 + b"x" * 65_536 + b"\n" if number % 50 == 0 else b""
         contents.append(sample + b"".join(rng.choices(pieces, k=rng.randrange(120))))
     files = postal_files(spark, contents)
-    expected = [record for path, content in tuples(files) for record in models.records(path, content)]
+    expected = [
+        record for path, content in tuples(files) for record in models.records(path, content)
+    ]
     assert len(expected) > 400
     assert_same_rows(scan_lines(files).filter("record_no IS NOT NULL").drop("line_no"), expected)
 
@@ -75,7 +81,9 @@ def test_huge_fields_do_not_overflow_the_stack(spark):
 
 @pytest.mark.parametrize("delimiter", ["|", "^", "]", "@", "\\"])
 def test_any_character_can_be_forced_as_the_delimiter(spark, delimiter):
-    content = delimiter.join(["1", f'"a{delimiter}b"', "c,d;e", "", "5", "1"]) + "\n" + delimiter.join("123456")
+    content = delimiter.join(
+        ["1", f'"a{delimiter}b"', "c,d;e", "", "5", "1"]
+    ) + "\n" + delimiter.join("123456")
     lines = scan_lines(postal_files(spark, [content.encode()]), delimiter)
     assert tuples(lines, "street", "complement") == [("2", "3"), (f"a{delimiter}b", "c,d;e")]
 
@@ -91,9 +99,15 @@ def test_state_filters_ignore_case_and_the_limit_comes_after_them(spark, awkward
 def test_features_keep_their_properties_and_coordinates(spark):
     properties = {"n": 1.5, "s": "1", "z": None, "o": {"a": [True]}, "ibge_municipality_code": 9}
     line = [[-46.123456789012345, -23.1], [1e-7, 2, 3]]
-    feature = {"type": "Feature", "properties": properties, "geometry": {"type": "LineString", "coordinates": line}}
+    feature = {
+        "type": "Feature",
+        "properties": properties,
+        "geometry": {"type": "LineString", "coordinates": line},
+    }
     content = json.dumps({"features": [feature]}).encode()
-    files = frame(spark, [("a", 1100001, content)], "path string, municipality_code bigint, content binary")
+    files = frame(
+        spark, [("a", 1100001, content)], "path string, municipality_code bigint, content binary"
+    )
     (row,) = rows_of(scan_elements(files))
     assert json.loads(row["properties"]) == properties | {"ibge_municipality_code": "1100001"}
     assert row["geom"] == {"type": "LineString", "srid": 4326, "coordinates": [line]}

@@ -33,12 +33,16 @@ def test_text_expressions_agree_with_python(spark, expression, model):
 
 
 def test_integers_have_at_most_eighteen_digits(spark):
-    assert_maps(spark, text.parse_integer, {"9" * 18: 10**18 - 1, "1" * 19: None, "1.0": None, "+7": 7})
+    assert_maps(
+        spark, text.parse_integer, {"9" * 18: 10**18 - 1, "1" * 19: None, "1.0": None, "+7": 7}
+    )
 
 
 def test_postal_codes_are_padded_or_cut_but_never_rejected(spark):
     cases = dict.fromkeys(["01310-100", "1310100", "013101009"], "01310100")
-    assert_maps(spark, addresses.postal_code, cases | dict.fromkeys(["", "abc", "١", None], "00000000"))
+    assert_maps(
+        spark, addresses.postal_code, cases | dict.fromkeys(["", "abc", "١", None], "00000000")
+    )
 
 
 def test_only_listed_flags_switch_a_row_off(spark):
@@ -47,7 +51,9 @@ def test_only_listed_flags_switch_a_row_off(spark):
 
 
 def test_seat_text_is_in_the_final_parentheses(spark):
-    cases = {"X ( Oz ) \n": "Oz", "A (B) (C)": "C", "A (B (C)": "B (C", "X (Oz) Sul": None, "X ()": None}
+    cases = {
+        "X ( Oz ) \n": "Oz", "A (B) (C)": "C", "A (B (C)": "B (C", "X (Oz) Sul": None, "X ()": None
+    }
     assert_maps(spark, addresses.seat_text, cases)
 
 
@@ -104,10 +110,14 @@ def test_json_values_convert_only_from_their_own_type(spark, convert, cases):
 
 def test_times_ignore_the_session_zone(spark):
     def of_moment(expression):
-        return evaluate(spark, ["2026-03-08 02:37:59.5"], lambda t: expression(t.cast("timestamp_ntz")))
+        return evaluate(
+            spark, ["2026-03-08 02:37:59.5"], lambda t: expression(t.cast("timestamp_ntz"))
+        )
 
     assert of_moment(times.day_and_minute) == ["08/03/2026 02:37"]
-    assert of_moment(lambda moment: times.floor_minutes(moment, 10)) == [datetime(2026, 3, 8, 2, 30)]
+    assert of_moment(lambda moment: times.floor_minutes(moment, 10)) == [
+        datetime(2026, 3, 8, 2, 30)
+    ]
 
 
 def test_stable_uuids_depend_on_their_name_alone(spark):

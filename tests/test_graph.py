@@ -22,7 +22,9 @@ def test_components_merge_across_tasks_and_chunks(spark, scattered, node_type, n
     sparse = [(rng.randrange(2_000, 2_400), rng.randrange(2_000, 2_400)) for _ in range(200)]
     edges = [(named(one), named(other)) for one, other in [*path, *hub, *sparse, *hub, (-5, -5)]]
     found = defaultdict(set)
-    labels = graph.connected_components(frame(spark, edges, f"src {node_type}, dst {node_type}"), 50)
+    labels = graph.connected_components(
+        frame(spark, edges, f"src {node_type}, dst {node_type}"), 50
+    )
     for node, component in tuples(labels):
         found[component].add(node)
     expected = models.components({node for edge in edges for node in edge}, edges)
@@ -45,7 +47,9 @@ def test_chains_are_followed_to_any_depth(spark):
             end, steps = links[end], steps + 1
         if links[end] is None:
             expected.append((node, end, steps))
-    assert tuples(graph.chain_ends(frame(spark, links.items(), "node bigint, next bigint"))) == expected
+    assert tuples(
+        graph.chain_ends(frame(spark, links.items(), "node bigint, next bigint"))
+    ) == expected
 
 
 def test_finish_times_equal_a_step_by_step_run(spark):

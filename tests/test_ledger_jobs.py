@@ -25,7 +25,9 @@ def test_registering_uses_fresh_ids_and_a_second_run_adds_nothing(warehouse, awk
     updates.run_registration(warehouse, as_of=AS_OF)
     ledger = rows_of(warehouse.read("migrations"))
     new_ids = [run["id"] for run in ledger if run["created_at"] == AS_OF]
-    assert min(new_ids) > max(step["migration_id"] for step in stored(awkward_dir, "migration_logs"))
+    assert min(new_ids) > max(
+        step["migration_id"] for step in stored(awkward_dir, "migration_logs")
+    )
     assert len({run["id"] for run in ledger}) == len(ledger)
     incomplete = [
         (call["call_id"],)
@@ -43,18 +45,23 @@ def test_registering_uses_fresh_ids_and_a_second_run_adds_nothing(warehouse, awk
 def test_logged_steps_point_to_their_run_or_its_placeholder(warehouse, awkward_dir):
     updates.run_step_logging(warehouse, as_of=AS_OF)
     runs, logs, receipts, rejected = map(
-        rows_of, warehouse.read_all("migrations", "migration_logs", "step_receipts", "rejected_log_calls")
+        rows_of,
+        warehouse.read_all("migrations", "migration_logs", "step_receipts", "rejected_log_calls"),
     )
     by_id = {run["id"]: run for run in runs}
     added = [by_id[step["migration_id"]] | step for step in logs if step["logged_at"] == AS_OF]
     shown = ("package_name", "file_name", "environment", "step_order", "log_level", "log_message")
-    assert_same_rows(*[[{name: row[name] for name in shown} for row in rows] for rows in (added, receipts)])
+    assert_same_rows(
+        *[[{name: row[name] for name in shown} for row in rows] for rows in (added, receipts)]
+    )
     assert len(by_id) == len(runs) and len({step["id"] for step in logs}) == len(logs)
     assert len(receipts) + len(rejected) == len(calls_of(awkward_dir, "log"))
 
     (placeholder,) = [run for run in runs if run["file_name"] == "TEMP_LOG"]
     assert (placeholder["environment"], placeholder["status"]) == ("unknown", "pending")
-    assert placeholder["id"] not in {step["migration_id"] for step in stored(awkward_dir, "migration_logs")}
+    assert placeholder["id"] not in {
+        step["migration_id"] for step in stored(awkward_dir, "migration_logs")
+    }
 
 
 def test_each_rollback_job_adds_its_note_once(warehouse):
@@ -73,8 +80,12 @@ def test_a_second_environment_fix_recodes_nothing(warehouse, awkward_dir):
         if run["environment"] in ("produção", "homologação")
     )
     assert tuples(warehouse.read("environment_fix_before")) == [(accented.total(), len(accented))]
-    assert_same_rows(warehouse.read("environment_fix_after"), run_sql(sql.ENVIRONMENT_FIX_IMPACT, awkward_dir))
-    assert len({(run["package_name"], run["file_name"], run["environment"]) for run in fixed}) == len(fixed)
+    assert_same_rows(
+        warehouse.read("environment_fix_after"), run_sql(sql.ENVIRONMENT_FIX_IMPACT, awkward_dir)
+    )
+    assert len(
+        {(run["package_name"], run["file_name"], run["environment"]) for run in fixed}
+    ) == len(fixed)
 
     updates.run_environment_fix(warehouse, as_of=AS_OF)
     assert_same_rows(warehouse.read("migrations"), fixed)
@@ -102,6 +113,8 @@ def test_pending_packages_can_be_filtered_by_name_and_batch(spark, sample_dir):
 
 
 def test_recent_runs_are_filtered_after_the_limit(spark, sample_dir):
-    expected = [row for row in run_sql(sql.RECENT_RUNS, sample_dir) if row["environment"] == "producao"]
+    expected = [
+        row for row in run_sql(sql.RECENT_RUNS, sample_dir) if row["environment"] == "producao"
+    ]
     assert 0 < len(expected) < 50
     assert_same_rows(reports.recent_runs(spark, sample_dir, environment="producao"), expected)

@@ -35,7 +35,9 @@ def restarted(warehouse, source):
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_crashed_postal_load_ends_like_an_unbroken_one(spark, awkward_dir, tmp_path, after_publishing):
+def test_a_crashed_postal_load_ends_like_an_unbroken_one(
+    spark, awkward_dir, tmp_path, after_publishing
+):
     root, warehouse = write_tree(tmp_path, delivered(awkward_dir)), Warehouse(spark, awkward_dir)
     with crash_at_commit(2, after_publishing):
         postal_load.run_postal_load(warehouse, root, as_of=AS_OF, pace=Pace(files_per_commit=3))
@@ -56,14 +58,18 @@ def test_a_crashed_postal_load_ends_like_an_unbroken_one(spark, awkward_dir, tmp
 def test_files_that_turn_up_during_a_stop_take_their_place_by_path(spark, awkward_dir, tmp_path):
     files, warehouse = delivered(awkward_dir), Warehouse(spark, awkward_dir)
     root = write_tree(tmp_path, {path: data for path, data in files.items() if "/AA/" not in path})
-    assert not postal_load.run_postal_load(warehouse, root, as_of=AS_OF, pace=Pace(4, max_commits=1))
+    assert not postal_load.run_postal_load(
+        warehouse, root, as_of=AS_OF, pace=Pace(4, max_commits=1)
+    )
     write_tree(tmp_path, files)
     assert postal_load.run_postal_load(warehouse, root, as_of=AS_OF)
 
     report = Model(awkward_dir).resume_postal_load()
     assert_same_rows(warehouse.read("postal_codes"), Model(awkward_dir).load_postal_codes())
     assert_same_rows(warehouse.read(postal_load.REPORT), report)
-    reasons = Counter(reason for (reason,) in tuples(warehouse.read(postal_load.QUARANTINE), "reason"))
+    reasons = Counter(
+        reason for (reason,) in tuples(warehouse.read(postal_load.QUARANTINE), "reason")
+    )
     assert reasons.pop("short_line") > 0
     assert reasons.keys() == {"inactive", "bad_city_code", "unknown_city"}
     assert reasons.total() == report[-1]["records"] - report[-1]["known_city"]
@@ -99,7 +105,10 @@ def test_a_new_street_adopts_no_dangling_link_and_a_blank_one_hides_its_code(spa
         tmp_path,
         {"postal/AA/cepaberto.csv": b"1,Rua Um,,,7,1\n2,Rua Dois,,,7,1\n2, ,,,7,1\n3,Rua Um,,,7,1"},
         cities=[{"id": 1, "external_code": 7}],
-        postal_codes=[{"cep": "00000001", "city_id": 5}, {"cep": "00000002", "city_id": 1, "street_id": 41}],
+        postal_codes=[
+            {"cep": "00000001", "city_id": 5},
+            {"cep": "00000002", "city_id": 1, "street_id": 41},
+        ],
     )
     warehouse = Warehouse(spark, source)
     run_street_load(warehouse, packed_delivery(source), as_of=AS_OF)
@@ -131,13 +140,17 @@ def test_a_crashed_face_load_leaves_whole_municipalities_and_goes_on(spark, awkw
     assert sizes(rows_of(warehouse.read(face_load.FEATURES))) == sizes(whole.load_street_faces())
     assert_same_rows(warehouse.read(face_load.REPORT), report)
     features = [sum(row[name] for row in loaded) for name in ("accepted", "skipped")]
-    assert tuples(warehouse.read(face_load.TOTALS)) == [(len(loaded), len(report) - len(loaded), *features)]
+    assert tuples(warehouse.read(face_load.TOTALS)) == [
+        (len(loaded), len(report) - len(loaded), *features)
+    ]
 
 
 def test_a_strict_face_load_refuses_invalid_json(spark, awkward_dir):
     warehouse = Warehouse(spark, awkward_dir)
     with pytest.raises(RejectedInputError):
-        face_load.run_face_load(warehouse, packed_delivery(awkward_dir), allow_unknown_city=True, strict=True)
+        face_load.run_face_load(
+            warehouse, packed_delivery(awkward_dir), allow_unknown_city=True, strict=True
+        )
     assert not warehouse.has(face_load.REPORT)
 
 
@@ -148,7 +161,9 @@ def test_a_face_load_warns_if_no_city_has_a_code(spark, small_dir, caplog):
     assert tuples(warehouse.read(face_load.REPORT), "outcome") == [("unknown_city",)] * 2
 
 
-def test_exported_faces_load_back_unchanged_and_in_order(spark, sample_dir, tmp_path, scattered, settings):
+def test_exported_faces_load_back_unchanged_and_in_order(
+    spark, sample_dir, tmp_path, scattered, settings
+):
     def by_municipality(faces):
         grouped = defaultdict(list)
         for face in sorted(faces, key=lambda face: face["id"]):
@@ -166,7 +181,9 @@ def test_exported_faces_load_back_unchanged_and_in_order(spark, sample_dir, tmp_
         if face["layer_key"] == FACE_LAYER and face["municipality_code"] and is_sound(face["geom"])
     )
     written = {int(file.name[:7]): json.loads(file.read_bytes()) for file in Path(folder).iterdir()}
-    assert {code: len(doc["features"]) for code, doc in written.items()} == {c: len(f) for c, f in expected.items()}
+    assert {code: len(doc["features"]) for code, doc in written.items()} == {
+        c: len(f) for c, f in expected.items()
+    }
 
     copy = Warehouse(spark)
     face_load.run_face_load(copy, str(folder.parent), allow_unknown_city=True, strict=True)

@@ -60,7 +60,9 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, settings, sc
     def regrouped(joined):
         return joined.groupBy("key").agg(F.sum(F.col("last") - F.col("id")))
 
-    plain, split = regrouped(rows.join(summary, "key", "left")), regrouped(lookup(rows, summary, "key"))
+    plain, split = regrouped(rows.join(summary, "key", "left")), regrouped(
+        lookup(rows, summary, "key")
+    )
     assert "skew=true" in final_plan(split)
     assert "skew=true" not in final_plan(plain)
     assert tuples(split) == tuples(plain)
@@ -88,15 +90,21 @@ def test_rows_are_numbered_across_slices(spark, scattered, within):
 @pytest.mark.parametrize("change_every", [1, 20, 10_000])
 @pytest.mark.parametrize("within", [[], ["group"]])
 def test_runs_are_mended_across_slices(spark, scattered, within, change_every):
-    rows = sorted((group if within else 0, n, value) for group, n, value in ordered_rows(2, change_every))
+    rows = sorted(
+        (group if within else 0, n, value) for group, n, value in ordered_rows(2, change_every)
+    )
     expected = []
     for _, members in groupby(rows, lambda row: row[0]):
         runs = [list(run) for _, run in groupby(members, lambda row: row[2])]
         starts = [run[0][1] for run in runs] + [None]
         for number, run in enumerate(runs, 1):
             expected.append((run[0][1], run[-1][1], starts[number], number, len(run), run[0][2]))
-    runs = collapse_runs(frame(spark, rows, "group int, n bigint, value string"), "n", ["value"], within)
-    assert tuples(runs, "first", "last", "next_first", "run_no", "row_count", "value") == sorted(expected)
+    runs = collapse_runs(
+        frame(spark, rows, "group int, n bigint, value string"), "n", ["value"], within
+    )
+    assert tuples(
+        runs, "first", "last", "next_first", "run_no", "row_count", "value"
+    ) == sorted(expected)
 
 
 def test_ordering_operators_accept_no_rows(table):

@@ -18,7 +18,9 @@ from tests.support import assert_same_rows, crash_at_commit, final_plan, stored,
 @pytest.fixture
 def database(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return jdbc.JdbcTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "codes", connections=3)
+    return jdbc.JdbcTable(
+        f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "codes", connections=3
+    )
 
 
 def test_a_database_gets_each_code_once_however_often_it_is_published(spark, small_dir, database):
@@ -28,9 +30,13 @@ def test_a_database_gets_each_code_once_however_often_it_is_published(spark, sma
     assert_same_rows(published, stored(small_dir, "postal_codes"))
 
 
-def test_an_older_table_gains_columns_and_a_repeated_task_doubles_nothing(spark, awkward_dir, database):
+def test_an_older_table_gains_columns_and_a_repeated_task_doubles_nothing(
+    spark, awkward_dir, database
+):
     codes = Warehouse(spark, awkward_dir).read("postal_codes")
-    wide = publish.SQL_COLUMNS | dict.fromkeys(["neighborhood_name", "complement_hint"], "VARCHAR(300)")
+    wide = publish.SQL_COLUMNS | dict.fromkeys(
+        ["neighborhood_name", "complement_hint"], "VARCHAR(300)"
+    )
     first = min(row["cep"] for row in stored(awkward_dir, "postal_codes"))
     with jdbc.statement_on(spark, database) as statement:
         statement.execute('CREATE TABLE codes ("cep" VARCHAR(8) PRIMARY KEY, "own" INT)')
@@ -46,15 +52,24 @@ def test_an_older_table_gains_columns_and_a_repeated_task_doubles_nothing(spark,
 
 def test_a_folder_is_published_to_again_after_a_failed_attempt(spark, awkward_dir, tmp_path):
     target = str(tmp_path)
-    older = Warehouse(spark, awkward_dir).read("postal_codes").select("cep", F.lit(-1).cast("bigint").alias("city_id"))
+    older = (
+        Warehouse(spark, awkward_dir)
+        .read("postal_codes")
+        .select("cep", F.lit(-1).cast("bigint").alias("city_id"))
+    )
     Warehouse(spark, target=target).commit({"postal_codes": older})
     with crash_at_commit(1):
         publish.publish_postal_codes(spark, awkward_dir, target)
-    assert_same_rows(publish.publish_postal_codes(spark, awkward_dir, target), stored(awkward_dir, "postal_codes"))
+    assert_same_rows(
+        publish.publish_postal_codes(spark, awkward_dir, target),
+        stored(awkward_dir, "postal_codes"),
+    )
 
 
 def test_the_directory_can_be_read_one_state_at_a_time(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, awkward_dir, str(tmp_path))
     publish.run_directory(warehouse)
     assert list(Path(tmp_path).glob("address_directory/*/uf=AA"))
-    assert "PartitionFilters: [isnotnull(uf" in final_plan(warehouse.read("address_directory").filter("uf = 'AA'"))
+    assert "PartitionFilters: [isnotnull(uf" in final_plan(
+        warehouse.read("address_directory").filter("uf = 'AA'")
+    )

@@ -34,18 +34,24 @@ def test_the_catalog_is_complete():
     assert sum(len(table.unique) for table in SERVICE) == 20
     assert sum(field.allowed is not None for field in fields) == 16
     rules = Counter(field.rule.name for field in fields if field.rule)
-    assert rules == {"not_empty": 12, "email_format": 1, "slug_format": 2, "not_self": 2, "document_kind": 1}
+    assert rules == {
+        "not_empty": 12, "email_format": 1, "slug_format": 2, "not_self": 2, "document_kind": 1
+    }
 
 
 def test_the_full_audit_includes_every_single_check(spark, data_dir):
-    report = tuples(quality.enforce_full_schema(spark, data_dir), "table_name", "row_key", "column_name", "rule")
+    report = tuples(
+        quality.enforce_full_schema(spark, data_dir), "table_name", "row_key", "column_name", "rule"
+    )
     statement = f"""
         SELECT table_name, row_no::VARCHAR, column_name, rule FROM ({sql.CHECK_COLUMNS})
         UNION SELECT table_name, row_no::VARCHAR, column_name, rule FROM ({sql.CHECK_ROW_RULES})
         UNION SELECT table_name, row_key, column_name, 'not_allowed' FROM ({sql.CHECK_DOMAINS})
-        UNION SELECT table_name, row_no::VARCHAR, key_name, 'not_unique' FROM ({sql.CHECK_UNIQUE_KEYS})
+        UNION SELECT table_name, row_no::VARCHAR, key_name, 'not_unique'
+            FROM ({sql.CHECK_UNIQUE_KEYS})
         UNION SELECT table_name, row_key, column_name, 'orphan' FROM ({sql.FIND_ORPHANS})
-        UNION SELECT 'log_events', id, 'id', 'not_unique' FROM log_events GROUP BY id HAVING count(*) > 1
+        UNION SELECT 'log_events', id, 'id', 'not_unique' FROM log_events
+            GROUP BY id HAVING count(*) > 1
         UNION SELECT 'migration_logs', id::VARCHAR, 'migration_id', 'orphan' FROM migration_logs
             WHERE migration_id NOT IN (SELECT id FROM migrations)"""
     assert report == sorted(tuple(row.values()) for row in run_sql(statement, data_dir))
@@ -59,7 +65,14 @@ def test_the_full_audit_covers_tables_and_fields_beyond_the_usual_export(spark,
         ("sparks", "k", {"project_id": "lost", "body": " ", "source": "robot"}),
         ("spark_entity_links", "l", {"spark_id": "k", "entity_id": None, "link_strength": 10}),
         migrations=[
-            {"id": 7, "package_name": "p" * 101, "file_name": "f", "environment": "e", "status": "ok", "created_at": AS_OF}
+            {
+                "id": 7,
+                "package_name": "p" * 101,
+                "file_name": "f",
+                "environment": "e",
+                "status": "ok",
+                "created_at": AS_OF,
+            }
         ],
     )
     assert tuples(quality.enforce_full_schema(spark, source), "row_key", "column_name", "rule") == [
@@ -76,26 +89,45 @@ def test_the_full_audit_covers_tables_and_fields_beyond_the_usual_export(spark,
 
 
 def test_defaults_fill_only_what_was_omitted(spark, tmp_path):
-    odd = {"status": None, "mfa_enabled": "true", "is_active": None, "created_at": "2026-02-30T10:00:00"}
+    odd = {
+        "status": None,
+        "mfa_enabled": "true",
+        "is_active": None,
+        "created_at": "2026-02-30T10:00:00",
+    }
     given = {"username": " ", "name": 7, "is_blocked": True, "updated_at": "2026-03-08T02:30:00"}
     source = export_of(
-        tmp_path, ("users", None, {}), ("users", None, {}), ("users", "u", odd | given), ("users", "x", [])
+        tmp_path,
+        ("users", None, {}),
+        ("users", None, {}),
+        ("users", "u", odd | given),
+        ("users", "x", []),
     )
     users = tuples(restore.fill_user_defaults(spark, source))
     defaults = (None, None, None, None, "ativo", False, False, True, AS_OF, AS_OF)
     assert [user[2:] for user in users[:2]] == [defaults, defaults]
-    assert users[2:] == [(3, "u", "u", " ", None, "7", None, None, True, None, None, datetime(2026, 3, 8, 2, 30))]
+    assert users[2:] == [
+        (3, "u", "u", " ", None, "7", None, None, True, None, None, datetime(2026, 3, 8, 2, 30))
+    ]
     assert None not in {user[1] for user in users} and users[0][1] != users[1][1]
     assert tuples(restore.fill_user_defaults(spark, source)) == users
 
 
 def test_numbers_and_documents_are_typed_with_their_defaults(spark, tmp_path):
-    rows = [("mural_nodes", "m", {"position_x": 1.25}), ("companies", "c", {"settings": {"a": 1}}), ("companies", "d", {})]
+    rows = [
+        ("mural_nodes", "m", {"position_x": 1.25}),
+        ("companies", "c", {"settings": {"a": 1}}),
+        ("companies", "d", {}),
+    ]
     warehouse = Warehouse(spark, export_of(tmp_path, *rows))
     for table in ("mural_nodes", "companies"):
         restore.run_typing(warehouse, table, as_of=AS_OF)
-    assert tuples(warehouse.read("typed_mural_nodes"), "position_x", "position_y") == [(Decimal("1.25"), 0)]
-    assert tuples(warehouse.read("typed_companies"), "id", "settings") == [("c", '{"a":1}'), ("d", "{}")]
+    assert tuples(
+        warehouse.read("typed_mural_nodes"), "position_x", "position_y"
+    ) == [(Decimal("1.25"), 0)]
+    assert tuples(warehouse.read("typed_companies"), "id", "settings") == [
+        ("c", '{"a":1}'), ("d", "{}")
+    ]
 
 
 def test_restored_tables_break_no_constraint(spark, sample_dir):
@@ -109,7 +141,11 @@ def test_restored_tables_break_no_constraint(spark, sample_dir):
     assert warehouse.read(restore.QUARANTINE).filter("reason IS NULL").isEmpty()
 
 
-@pytest.mark.parametrize(("table", "effects"), [("companies", sql.DELETE_COMPANIES), ("users", sql.ERASE_USERS)], ids=["companies", "users"])
+@pytest.mark.parametrize(
+    ("table", "effects"),
+    [("companies", sql.DELETE_COMPANIES), ("users", sql.ERASE_USERS)],
+    ids=["companies", "users"],
+)
 def test_a_deletion_changes_the_export_exactly_as_reported(spark, awkward_dir, table, effects):
     warehouse = Warehouse(spark, awkward_dir)
     deletion.run_deletion(warehouse, table, as_of=AS_OF)
@@ -123,7 +159,9 @@ def test_a_deletion_changes_the_export_exactly_as_reported(spark, awkward_dir, t
         elif effect["effect"] == "deleted":
             assert row["row_no"] not in remaining
         else:
-            stamp = {} if row["table_name"] == "chapter_revisions" else {"updated_at": AS_OF.isoformat()}
+            stamp = {} if row["table_name"] == "chapter_revisions" else {
+                "updated_at": AS_OF.isoformat()
+            }
             expected = json.loads(row["doc"]) | {effect["column_name"]: None} | stamp
             assert json.loads(remaining[row["row_no"]]["doc"]) == expected
 
@@ -139,10 +177,14 @@ def test_a_cascade_over_the_full_catalog_can_clear_several_fields_of_a_row(spark
         ("sessions", "s", {"user_id": "c", "company_id": "c", "workspace_id": "w"}),
     )
     app_rows = Warehouse(spark, source).read("app_rows")
-    plan = cascade.plan_deletion(app_rows, SERVICE, {"companies": records.field_text("name") == "doomed"})
+    plan = cascade.plan_deletion(
+        app_rows, SERVICE, {"companies": records.field_text("name") == "doomed"}
+    )
     assert tuples(plan.deleted, "depth", "id") == list(enumerate("cwpkm"))
     ((doc,),) = tuples(cascade.apply_deletion(app_rows, plan, SERVICE, AS_OF), "doc")
-    assert json.loads(doc) == {"user_id": "c", "company_id": None, "workspace_id": None, "updated_at": AS_OF.isoformat()}
+    assert json.loads(doc) == {
+        "user_id": "c", "company_id": None, "workspace_id": None, "updated_at": AS_OF.isoformat()
+    }
 
 
 def test_clearing_audit_references_keeps_every_event_and_its_other_columns(spark, awkward_dir):
@@ -154,11 +196,15 @@ def test_clearing_audit_references_keeps_every_event_and_its_other_columns(spark
 
 
 def test_the_role_seed_keeps_stored_ids_repeats_new_ones_and_adds_once(spark, tmp_path):
-    source = export_of(tmp_path, ("roles", "stored", {"name": "api_user"}), ("permissions", "own", {"name": "fly"}))
+    source = export_of(
+        tmp_path, ("roles", "stored", {"name": "api_user"}), ("permissions", "own", {"name": "fly"})
+    )
     first, other = Warehouse(spark, source), Warehouse(spark, source)
     for warehouse in (first, other, other):
         access.run_role_seed(warehouse, as_of=AS_OF)
-    granted = Counter(role for (role,) in tuples(first.read("role_seed_report").filter("is_new"), "role_name"))
+    granted = Counter(
+        role for (role,) in tuples(first.read("role_seed_report").filter("is_new"), "role_name")
+    )
     assert granted == {"superadmin": 12, "company_admin": 11, "company_member": 5, "api_user": 2}
     assert ("stored", "api_user") in tuples(first.read("roles"), "id", "name")
     assert other.read("role_seed_report").filter("is_new").isEmpty()

@@ -26,7 +26,9 @@ from tests.support import (
 
 # The table that a stream keeps, its job, its input, and what it should come to.
 STREAMS = {
-    "postal_codes": (partial(postal.run_postal_upserts, as_of=AS_OF), "postal_rows", sql.STREAM_POSTAL_UPSERTS),
+    "postal_codes": (
+        partial(postal.run_postal_upserts, as_of=AS_OF), "postal_rows", sql.STREAM_POSTAL_UPSERTS
+    ),
     postal.QUALITY: (postal.run_delivery_quality, "postal_rows", sql.STREAM_DELIVERY_QUALITY),
     audit.COUNTS: (audit.run_audit_counts, "log_events", sql.STREAM_AUDIT_COUNTS),
     audit.DENIALS: (audit.run_request_tallies, "log_events", sql.STREAM_DENIED_REQUESTS),
@@ -56,16 +58,22 @@ def test_a_stream_survives_crashes_before_and_after_a_commit(spark, awkward_dir,
 
 
 def test_a_late_failure_joins_two_bursts_and_a_copy_adds_nothing(spark, tmp_path):
-    start, warehouse = datetime(2026, 6, 1, 23, 50), Warehouse(spark, target=str(tmp_path / "target"))
+    start, warehouse = datetime(2026, 6, 1, 23, 50), Warehouse(
+        spark, target=str(tmp_path / "target")
+    )
 
     def bursts_after(*minutes):
         failure = {"event_type": "login.failed", "actor_user_id": "u"}
-        events = [failure | {"id": str(m), "created_at": start + timedelta(minutes=m)} for m in minutes]
+        events = [
+            failure | {"id": str(m), "created_at": start + timedelta(minutes=m)} for m in minutes
+        ]
         write_rows(tmp_path / "inbox" / f"{minutes[0]}.parquet", "log_events", events)
         audit.run_login_bursts(warehouse, watch(spark, str(tmp_path / "inbox"), "log_events"))
         return tuples(warehouse.read(audit.BURSTS), "started_at", "failures")
 
-    assert bursts_after(*range(5), *range(24, 29), 38.01) == [(start, 5), (start + timedelta(minutes=24), 5)]
+    assert bursts_after(*range(5), *range(24, 29), 38.01) == [
+        (start, 5), (start + timedelta(minutes=24), 5)
+    ]
     assert bursts_after(14, 0) == [(start, 11)]
 
 
@@ -83,6 +91,11 @@ def test_face_files_that_arrive_in_a_folder_in_reverse_order(spark, awkward_dir,
 def test_a_replay_delivers_every_row_in_several_batches(spark, small_dir):
     warehouse, sizes = Warehouse(spark, small_dir), []
     events = warehouse.read("log_events")
-    drain(replay(events, "log_events"), warehouse, "sizes", lambda batch: sizes.append(batch.count()) or {})
+    drain(
+        replay(events, "log_events"),
+        warehouse,
+        "sizes",
+        lambda batch: sizes.append(batch.count()) or {},
+    )
     assert len(sizes) == 3 and sum(sizes) == events.count()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -64,7 +64,9 @@ def test_patches_replace_whole_keys_in_order_and_are_compacted(warehouse, pairs,
 
     warehouse.commit({"t": Patch(pairs((3, "i")), ["key"])})
     warehouse.compact("t")
-    assert tuples(warehouse.spark.read.parquet(*warehouse.folders("t")), "value") == list(zip("dhi"))
+    assert tuples(
+        warehouse.spark.read.parquet(*warehouse.folders("t")), "value"
+    ) == list(zip("dhi"))
 
 
 def test_a_patch_on_other_keys_still_gives_the_right_table(warehouse, pairs):
