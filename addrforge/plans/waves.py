@@ -35,7 +35,7 @@ class Pace:
     @classmethod
     def halfway(cls, files: DataFrame) -> Pace:
         """Commit the first half of the files and stop."""
-        return cls(files_per_commit=(files.count() + 1) // 2, max_commits=1)
+        return cls(files_per_commit=max(files.count() // 2, 1), max_commits=1)
 
 
 ALL_AT_ONCE = Pace()
