@@ -230,8 +230,8 @@ def network_components(features: DataFrame) -> DataFrame:
         "id", _CODE, "col[0] AS lon", "col[1] AS lat"
     )
     lowest = ends.groupBy(*corner).agg(F.min("id").alias("dst"))
-    edges = lookup(ends, lowest, corner).filter("id != dst").selectExpr("id AS src", "dst")
-    labels = connected_components(edges).withColumnRenamed("node", "id")
+    edges = lookup(ends, lowest, corner).filter("id != dst").withColumnRenamed("id", "src")
+    labels = connected_components(edges, near=corner).withColumnRenamed("node", "id")
     members = checkpoint(
         faces.join(labels, "id", "left").selectExpr(
             "id", _CODE, "coalesce(component, id) AS component"

@@ -52,6 +52,13 @@ def summarize_files(elements: DataFrame) -> DataFrame:
     )
 
 
+def rival_files(earlier: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The earlier files that compete with some of these for a municipality."""
+    arrivals = summaries.select("municipality_code").distinct()
+    same_code = lookup(earlier, arrivals, "municipality_code", "left_semi")
+    return same_code.join(summaries, "path", "left_anti")
+
+
 def choose_files(summaries: DataFrame) -> DataFrame:
     """Of the readable files of a code, mark the last by path loaded and the others superseded."""
     readable = F.col("outcome").isin("loaded", "superseded")
@@ -61,8 +68,13 @@ def choose_files(summaries: DataFrame) -> DataFrame:
     return judged.withColumn("outcome", F.coalesce(verdict, "outcome")).select(*summaries.columns)
 
 
+def loaded_files(files: DataFrame) -> DataFrame:
+    """The chosen files; there is at most one per municipality."""
+    return files.filter("outcome = 'loaded'")
+
+
 def _accepted_from_loaded(elements: DataFrame, files: DataFrame) -> DataFrame:
-    loaded = files.filter("outcome = 'loaded'").select("path")
+    loaded = loaded_files(files).select("path")
     return lookup(elements.filter("accepted"), loaded, "path", "left_semi")
 
 
@@ -120,7 +132,7 @@ def summarize_layer(features: DataFrame, files: DataFrame) -> DataFrame:
         )
         .withColumn("distinct_keys", F.isnotnull("external_key").cast("int"))
     )
-    sources = files.filter("outcome = 'loaded'").select("municipality_code", "path")
+    sources = loaded_files(files).select("municipality_code", "path")
     figures = ["faces", "distinct_keys", "named_faces", "positions"]
     return (
         union_all([per_key, sources])
@@ -137,7 +149,7 @@ def changes(elements: DataFrame, files: DataFrame, features: DataFrame) -> DataF
     """
     key = ["municipality_code", "external_key"]
     content = [F.col("name"), F.col("geom.type"), geometry.positions(F.col("geom")).alias("points")]
-    delivered = files.filter("outcome = 'loaded'").select("municipality_code")
+    delivered = loaded_files(files).select("municipality_code")
     keyed = stored_faces(features).filter("external_key IS NOT NULL")
     sides = [
         lookup(keyed, delivered, key[0], "left_semi").select(

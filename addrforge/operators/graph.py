@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -52,10 +52,13 @@ def _chunk_contraction(salt: int, chunk_size: int) -> Callable:
     return contract_chunks
 
 
-def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, near: Sequence[str] = (), chunk_size: int = EDGES_PER_CHUNK
+) -> DataFrame:
     """Give every node of the undirected edges (``src``, ``dst``) a row (``node``, ``component``).
 
-    The component is named after one of its nodes, not necessarily the lowest.
+    The component is named after one of its nodes, not necessarily the lowest. ``near`` may name
+    columns that bring connected edges close together when sorted by; it only saves passes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020) with bounded chunks of edges
     merged at once. In each pass a task joins the nodes that its own edges connect, under the node
@@ -66,7 +69,10 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     both_ways = F.expr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
     levels = []
     for salt in count():
-        chunks = edges.select(both_ways).hint("rebalance", "src")
+        if near and not levels:
+            chunks = edges.repartitionByRange(*near, "src", "dst").select("src", "dst")
+        else:
+            chunks = edges.select(both_ways).hint("rebalance", "src")
         roots = checkpoint(
             chunks.mapInPandas(
                 _chunk_contraction(salt, chunk_size), f"node {node_type}, root {node_type}"

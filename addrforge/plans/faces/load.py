@@ -14,12 +14,13 @@ from addrforge.operators.checks import require_none
 from addrforge.plans.waves import ALL_AT_ONCE, Pace, Wave, load_in_waves
 from addrforge.sources.delivery import packed_delivery, require_files
 from addrforge.sources.face_files import list_face_files, mark_unknown_cities, scan_elements
-from addrforge.sources.scratch import checkpoint, stage
+from addrforge.sources.scratch import stage
 from addrforge.sources.warehouse import Change, Patch, Warehouse, read_tables
 
 log = logging.getLogger(__name__)
 
 FEATURES = "cartography_features"
+LAYERS = "cartography_layers"
 REPORT = "face_load_report"
 TOTALS = "face_load_totals"
 STAGED = "face_features"
@@ -28,8 +29,8 @@ UNREADABLE = "face_unreadable_files"
 
 def replace_municipalities(
     files: DataFrame, earlier_report: DataFrame | None = None, strict: bool = False
-) -> tuple[Patch, DataFrame]:
-    """The change that face files make to the feature table, and the report on all files so far.
+) -> tuple[Patch, Patch]:
+    """The changes that face files make to the feature table and to the report on all files so far.
 
     The readable file with the last path replaces its municipality, whether it is among these files
     or the earlier ones. Municipalities are cleared by the list of files, not by the features in
@@ -38,18 +39,18 @@ def replace_municipalities(
     elements = stage(scan_elements(files))
     summaries = faces.summarize_files(elements).withColumn("is_new", F.lit(True))
     if earlier_report is not None:
-        earlier = earlier_report.join(summaries, "path", "left_anti")
-        summaries = summaries.unionByName(earlier.withColumn("is_new", F.lit(False)))
-    report = checkpoint(faces.choose_files(summaries))
-    new_files = report.filter("is_new").drop("is_new")
+        rivals = faces.rival_files(earlier_report, summaries)
+        summaries = summaries.unionByName(rivals.withColumn("is_new", F.lit(False)))
+    outcomes = stage(faces.choose_files(summaries))
+    new_files = outcomes.filter("is_new").withColumn("layer_key", F.lit(faces.FACE_LAYER))
     if strict:
         invalid = new_files.filter("outcome = 'invalid_json'").select("path")
         require_none(invalid, "a street-face file is no JSON object", RejectedInputError)
-    replaced = new_files.filter("outcome = 'loaded'").withColumn(
-        "layer_key", F.lit(faces.FACE_LAYER)
+    rows, replaced = faces.loaded_features(elements, new_files), faces.loaded_files(new_files)
+    return (
+        Patch(rows, ["layer_key", "municipality_code"], cleared=replaced),
+        Patch(outcomes.drop("is_new"), ["path"]),
     )
-    rows = faces.loaded_features(elements, new_files)
-    return Patch(rows, ["layer_key", "municipality_code"], replaced), report.drop("is_new")
 
 
 def _totals(report: DataFrame) -> DataFrame:
@@ -82,16 +83,15 @@ def run_face_load(
     cities = warehouse.read("cities")
     files = require_files(list_face_files(warehouse.spark, root, ufs, limit), "face files", root)
     if not allow_unknown_city and cities.filter("ibge_municipality_code IS NOT NULL").isEmpty():
-        log.warning(
-            "no city has an official code, so every file is skipped; run the backfill first"
-        )
+        log.warning("no city has an official code, so every file is skipped; run a backfill first")
 
     def apply(wave: Wave) -> dict[str, Change]:
         gated = wave.files if allow_unknown_city else mark_unknown_cities(wave.files, cities)
-        patch, report = replace_municipalities(gated, wave.report, strict)
+        patch, outcomes = replace_municipalities(gated, wave.report, strict)
+        report = outcomes.rows if wave.report is None else outcomes.apply(wave.report)
         return {
             FEATURES: patch.apply(warehouse.read(FEATURES)) if wave.is_last else patch,
-            "cartography_layers": faces.ensure_layer(warehouse.read("cartography_layers")),
+            LAYERS: faces.ensure_layer(warehouse.read(LAYERS)),
             REPORT: report,
             TOTALS: _totals(report),
         }
@@ -143,5 +143,5 @@ def face_changes(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """The faces that a delivery would add, remove or change, for review before it is loaded."""
     files = list_face_files(spark, root or packed_delivery(data_dir))
     elements = stage(scan_elements(files).drop("properties"))
-    chosen = checkpoint(faces.choose_files(faces.summarize_files(elements)))
+    chosen = stage(faces.choose_files(faces.summarize_files(elements)))
     return faces.changes(elements, chosen, *read_tables(spark, data_dir, FEATURES))

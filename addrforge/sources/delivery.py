@@ -53,6 +53,13 @@ def read_section(spark: SparkSession, root: str, section: str = "") -> DataFrame
     return files.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
+def read_section_or_file(spark: SparkSession, root: str, section: str) -> DataFrame:
+    """Like :func:`read_section`, but ``root`` may also be a single file of that section."""
+    if is_packed(root) or not filesystem.is_file(spark, root):
+        return read_section(spark, root, section)
+    return spark.read.load(root, "binaryFile").selectExpr("_metadata.file_name AS path", "content")
+
+
 def watch_section(spark: SparkSession, root: str, section: str, files_per_batch: int) -> DataFrame:
     """The files that arrive under one section of a delivery folder, as a stream."""
     scan = spark.readStream.load(

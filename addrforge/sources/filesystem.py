@@ -18,6 +18,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, rather than a folder, at the location."""
+    system, path = _locate(spark, location)
+    return system.isFile(path)
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its file system's scheme and its full path, valid from anywhere."""
     system, path = _locate(spark, location)

@@ -15,7 +15,7 @@ from addrforge.errors import RejectedInputError
 from addrforge.functions.documents import parse_as
 from addrforge.functions.text import parse_integer, strip_to_null
 from addrforge.operators.barrier import compute_once
-from addrforge.sources.delivery import read_section, utf8_text
+from addrforge.sources.delivery import read_section_or_file, utf8_text
 from addrforge.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -85,10 +85,10 @@ class Registry:
 
 
 def read_registry(spark: SparkSession, root: str) -> Registry:
-    """Flatten the files in the ``municipalities`` section of a delivery."""
+    """Flatten the files in the ``municipalities`` section of a delivery, or one such file."""
     is_gzipped = F.col("path").endswith(".gz")
     files = (
-        read_section(spark, root, "municipalities")
+        read_section_or_file(spark, root, "municipalities")
         .withColumn("inflated", _gunzip(F.when(is_gzipped, F.col("content"))))
         .select(
             "path", F.when(is_gzipped, F.col("inflated")).otherwise(F.col("content")).alias("json")

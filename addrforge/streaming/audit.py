@@ -42,7 +42,7 @@ def run_audit_counts(warehouse: Warehouse, events: DataFrame, *, every: str | No
 def stream_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed audit events per hour, type and severity, each counted once."""
     warehouse = Warehouse(spark, data_dir)
-    run_audit_counts(warehouse, replay(warehouse.read("log_events"), "log_events"))
+    run_audit_counts(warehouse, replay(warehouse, "log_events"))
     return warehouse.read(COUNTS)
 
 
@@ -82,7 +82,7 @@ def run_request_tallies(
 def stream_denied_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who were denied at least one streamed access request, with their tallies."""
     warehouse = Warehouse(spark, data_dir)
-    run_request_tallies(warehouse, replay(warehouse.read("log_events"), "log_events"))
+    run_request_tallies(warehouse, replay(warehouse, "log_events"))
     return warehouse.read(DENIALS).filter("denied > 0")
 
 
@@ -144,5 +144,5 @@ def run_login_bursts(warehouse: Warehouse, events: DataFrame, *, every: str | No
 def stream_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of five or more failed logins of a user, each within ten minutes of the one before."""
     warehouse = Warehouse(spark, data_dir)
-    run_login_bursts(warehouse, replay(warehouse.read("log_events"), "log_events"))
+    run_login_bursts(warehouse, replay(warehouse, "log_events"))
     return warehouse.read(BURSTS)

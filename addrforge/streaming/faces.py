@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from addrforge.operators import faces
-from addrforge.plans.faces.load import FEATURES, replace_municipalities
-from addrforge.sources.delivery import packed_delivery, read_section
+from addrforge.plans.faces.load import FEATURES, LAYERS, replace_municipalities
 from addrforge.sources.face_files import face_files_among, mark_unknown_cities
 from addrforge.sources.warehouse import Change, Warehouse
 from addrforge.streaming.feeds import drain, replay
@@ -22,14 +21,13 @@ def run_face_reloads(warehouse: Warehouse, files: DataFrame, *, every: str | Non
     """
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        earlier = warehouse.read(REPORT) if warehouse.has(REPORT) else None
-        patch, report = replace_municipalities(
-            mark_unknown_cities(batch, warehouse.read("cities")), earlier
-        )
-        if earlier is None:
-            layers = faces.ensure_layer(warehouse.read("cartography_layers"))
-            return {FEATURES: patch, REPORT: report, "cartography_layers": layers}
-        return {FEATURES: patch, REPORT: report}
+        gated = mark_unknown_cities(batch, warehouse.read("cities"))
+        if warehouse.has(REPORT):
+            patch, outcomes = replace_municipalities(gated, warehouse.read(REPORT))
+            return {FEATURES: patch, REPORT: outcomes}
+        patch, outcomes = replace_municipalities(gated)
+        layers = faces.ensure_layer(warehouse.read(LAYERS))
+        return {FEATURES: patch, REPORT: outcomes, LAYERS: layers}
 
     in_section = files.filter("startswith(path, 'faces/')")
     drain(face_files_among(in_section), warehouse, "face_reloads", changes, every)
@@ -38,6 +36,5 @@ def run_face_reloads(warehouse: Warehouse, files: DataFrame, *, every: str | Non
 def stream_face_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per municipality, the face layer after the delivered files have been streamed into it."""
     warehouse = Warehouse(spark, data_dir)
-    files = read_section(spark, packed_delivery(data_dir), "faces")
-    run_face_reloads(warehouse, replay(files, "source_files"))
+    run_face_reloads(warehouse, replay(warehouse, "source_files"))
     return faces.summarize_layer(*warehouse.read_all(FEATURES, REPORT))

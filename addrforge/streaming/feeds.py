@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,17 +31,19 @@ def watch(
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, table: str, batches: int = 3) -> DataFrame:
-    """Stored rows of a standard table as a stream, to fill a streaming job from history.
+def replay(warehouse: Warehouse, table: str, min_batches: int = 3) -> DataFrame:
+    """A stored table as a stream of several batches, to fill a streaming job from history.
 
-    A file is the least that a batch can take, so the rows are first copied, without a shuffle, to
-    at least as many files as there are to be batches.
+    Its files are streamed where they lie. A file is the least that a batch can take, so a table
+    with too few of them is first copied, without a shuffle, into more.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    rows.write.option("maxRecordsPerFile", -(-rows.count() // batches)).parquet(folder)
-    files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    return watch(spark, folder, table, max(files // batches, 1))
+    spark, rows, folders = warehouse.spark, warehouse.read(table), warehouse.folders(table)
+    if len(folders) != 1 or len(rows.inputFiles()) < min_batches:
+        folders = [scratch_folder(spark, "replay")]
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / min_batches)).parquet(folders[0])
+        rows = spark.read.schema(rows.schema).parquet(*folders)
+    files_per_batch = min(max(len(rows.inputFiles()) // min_batches, 1), FILES_PER_BATCH)
+    return watch(spark, folders[0], table, files_per_batch)
 
 
 @contextmanager

@@ -41,7 +41,7 @@ def run_postal_upserts(
 def stream_postal_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postal code table after the staged rows have been streamed into it."""
     warehouse = Warehouse(spark, data_dir)
-    run_postal_upserts(warehouse, replay(warehouse.read("postal_rows"), "postal_rows"), as_of=AS_OF)
+    run_postal_upserts(warehouse, replay(warehouse, "postal_rows"), as_of=AS_OF)
     return warehouse.read("postal_codes")
 
 
@@ -64,5 +64,5 @@ def run_delivery_quality(
 def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and state folder, the streamed postal rows that were usable or were rejected."""
     warehouse = Warehouse(spark, data_dir)
-    run_delivery_quality(warehouse, replay(warehouse.read("postal_rows"), "postal_rows"))
+    run_delivery_quality(warehouse, replay(warehouse, "postal_rows"))
     return warehouse.read(QUALITY)

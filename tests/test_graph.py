@@ -14,17 +14,18 @@ from tests import models
 from tests.support import frame, tuples
 
 
-@pytest.mark.parametrize(("node_type", "named"), [("bigint", int), ("string", str)])
-def test_components_merge_across_tasks_and_chunks(spark, scattered, node_type, named):
+@pytest.mark.parametrize(
+    ("node_type", "named", "near"), [("bigint", int, []), ("string", str, ["dst"])]
+)
+def test_components_merge_across_tasks_and_chunks(spark, scattered, node_type, named, near):
     rng = Random(1)
     path = [(n, n + 1) for n in range(300)]
     hub = [(1_000, n) for n in range(1_001, 1_300)]
     sparse = [(rng.randrange(2_000, 2_400), rng.randrange(2_000, 2_400)) for _ in range(200)]
     edges = [(named(one), named(other)) for one, other in [*path, *hub, *sparse, *hub, (-5, -5)]]
     found = defaultdict(set)
-    labels = graph.connected_components(
-        frame(spark, edges, f"src {node_type}, dst {node_type}"), 50
-    )
+    table = frame(spark, edges, f"src {node_type}, dst {node_type}")
+    labels = graph.connected_components(table, near, chunk_size=50)
     for node, component in tuples(labels):
         found[component].add(node)
     expected = models.components({node for edge in edges for node in edge}, edges)

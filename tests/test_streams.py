@@ -88,14 +88,17 @@ def test_face_files_that_arrive_in_a_folder_in_reverse_order(spark, awkward_dir,
     assert_same_rows(summary, model.stream_face_reloads())
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, small_dir):
-    warehouse, sizes = Warehouse(spark, small_dir), []
-    events = warehouse.read("log_events")
-    drain(
-        replay(events, "log_events"),
-        warehouse,
-        "sizes",
-        lambda batch: sizes.append(batch.count()) or {},
-    )
-    assert len(sizes) == 3 and sum(sizes) == events.count()
+@pytest.mark.parametrize(("files", "batches"), [(1, 3), (7, 4)])
+def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files, batches):
+    for number in range(files):
+        events = [{"id": str(n)} for n in range(number, 70, files)]
+        write_rows(tmp_path / "log_events.parquet" / f"{number}.parquet", "log_events", events)
+    warehouse, sizes = Warehouse(spark, str(tmp_path)), []
+
+    def note_size(batch):
+        sizes.append(batch.count())
+        return {}
+
+    drain(replay(warehouse, "log_events"), warehouse, "sizes", note_size)
+    assert (len(sizes), sum(sizes)) == (batches, 70)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
