@@ -92,7 +92,7 @@ def _switch(purpose: str) -> dict:
 
 # The parameters that are given as they are, by an option of the same name.
 _PLAIN_OPTIONS = {
-    "root": {"help": "the delivery: a folder tree, or one packed as a .parquet table"},
+    "root": {"help": "a delivery (folder or .parquet table), or the job's own folder or file"},
     "folder": {"help": "the folder to write files to"},
     "table": {"help": "the exported table to work on"},
     "ufs": {"type": _comma_list, "help": "only these states, separated by commas"},
@@ -151,9 +151,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             add("--files-per-commit", type=int, help="commit this many files at a time")
             add("--max-commits", type=int, help="stop after this many commits; run again to go on")
         elif name == "target":
-            add(
-                "--to", required=True, help="a folder, or a JDBC URL (see JDBC_USER, JDBC_PASSWORD)"
-            )
+            add("--to", required=True, help="a folder, or a JDBC URL ($JDBC_USER, $JDBC_PASSWORD)")
             add("--jdbc-table", default="postal_codes", help="the table in the database")
         elif name in _STREAMS:
             add("--inbox", required=True, help="the folder that the input arrives in")
@@ -166,9 +164,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         text = inspect.getdoc(job).replace("``", "")
-        _add_job_options(
-            commands.add_parser(name, help=text.splitlines()[0], description=text), job
-        )
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        _add_job_options(command, job)
 
     queries = find_queries()
     query = commands.add_parser("query", help="Show or save the result of a query.")

@@ -87,9 +87,8 @@ def segments(geom: Column) -> Column:
 
 def line_ends(geom: Column) -> Column:
     """The first and last position of every line."""
-    return F.flatten(
-        F.transform(lines(geom), lambda line: F.array(line[0], F.element_at(line, -1)))
-    )
+    pairs = F.transform(lines(geom), lambda line: F.array(line[0], F.element_at(line, -1)))
+    return F.flatten(pairs)
 
 
 def _central_angle(segment: Column) -> Column:

@@ -73,9 +73,7 @@ def shared_keys(features: DataFrame) -> DataFrame:
 
 def property_profile(features: DataFrame) -> DataFrame:
     """Per layer, each top-level property and JSON type, with how widely it occurs."""
-    objects = compute_once(
-        features, members=parse_object("properties")
-    ).filter("members IS NOT NULL")
+    objects = compute_once(features, members=parse_object("properties")).dropna(subset="members")
     # An extra null entry per feature counts the layer's features in the same pass.
     entries = F.array_append(F.map_entries("members"), F.lit(None))
     counts = checkpoint(
@@ -232,11 +230,8 @@ def network_components(features: DataFrame) -> DataFrame:
     lowest = ends.groupBy(*corner).agg(F.min("id").alias("dst"))
     edges = lookup(ends, lowest, corner).filter("id != dst").withColumnRenamed("id", "src")
     labels = connected_components(edges, near=corner).withColumnRenamed("node", "id")
-    members = checkpoint(
-        faces.join(labels, "id", "left").selectExpr(
-            "id", _CODE, "coalesce(component, id) AS component"
-        )
-    )
+    labelled = faces.join(labels, "id", "left")
+    members = checkpoint(labelled.selectExpr("id", _CODE, "coalesce(component, id) AS component"))
     sizes = members.groupBy("component").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_faces")
     )

@@ -1,4 +1,4 @@
-"""Deleting rows with all that depends on them, and restoring an export under its constraints."""
+"""Deleting rows with all that depends on them, and clearing the references that may be null."""
 
 from __future__ import annotations
 
@@ -71,30 +71,33 @@ def plan_deletion(app_rows: DataFrame, catalog: Catalog, doomed: Mapping[str, Co
     return Deletion(deleted, loose.join(deleted, "row_no", "left_anti"))
 
 
-def _columns_per_row(links: DataFrame, row: str) -> DataFrame:
+def columns_per_row(links: DataFrame, row: str) -> DataFrame:
     """The names of each row's references, as ``cleared``. A row has only as many as its table."""
     return links.groupBy(row).agg(F.sort_array(F.collect_set("column_name")).alias("cleared"))
 
 
-def _nulls_for(names: Column | str) -> Column:
-    return F.map_from_arrays(names, F.transform(names, lambda _: F.parse_json(F.lit("null"))))
+def rewrite_cleared(extra_members: Column | None = None) -> Column:
+    """A row's ``doc`` with the fields named in ``cleared`` set to null; as it is without any."""
+    edits = F.map_from_arrays(
+        "cleared", F.transform("cleared", lambda _: F.parse_json(F.lit("null")))
+    )
+    if extra_members is not None:
+        edits = F.coalesce(F.map_concat(edits, extra_members), edits)
+    rewritten = F.to_json(with_members(parse_object("doc"), edits))
+    return F.when(F.isnull("cleared"), F.col("doc")).otherwise(rewritten)
 
 
 def apply_deletion(
     app_rows: DataFrame, deletion: Deletion, catalog: Catalog, as_of: datetime
 ) -> DataFrame:
     """The export without the deleted rows, and with cleared rows rewritten and stamped."""
-    nulls = _nulls_for("cleared")
-    stamp = F.create_map(
-        F.lit("updated_at"), F.lit(as_of.isoformat("T", "seconds")).cast("variant")
-    )
+    now = F.lit(as_of.isoformat("T", "seconds")).cast("variant")
     is_stamped = F.col("table_name").isin([table.name for table in catalog if table.tracks_updates])
-    edits = F.when(is_stamped, F.map_concat(nulls, stamp)).otherwise(nulls)
-    rewritten = F.to_json(with_members(parse_object("doc"), edits))
+    stamp = F.when(is_stamped, F.create_map(F.lit("updated_at"), now))
     return (
         app_rows.join(deletion.deleted, "row_no", "left_anti")
-        .join(_columns_per_row(deletion.cleared, "row_no"), "row_no", "left")
-        .withColumn("doc", F.when(F.isnull("cleared"), F.col("doc")).otherwise(rewritten))
+        .join(columns_per_row(deletion.cleared, "row_no"), "row_no", "left")
+        .withColumn("doc", rewrite_cleared(stamp))
         .drop("cleared")
     )
 
@@ -115,62 +118,10 @@ def clear_references(
     names = [field.name for field in table.fields if field.target and field.nullable]
     narrow = table.only(names)
     links = constraints.references(from_typed(rows, narrow), Catalog([narrow]))
-    hits = stage(_columns_per_row(constraints.pointing_at(links, deleted), "id"))
+    hits = stage(columns_per_row(constraints.pointing_at(links, deleted), "id"))
     cleared = F.coalesce("cleared", F.array())
     kept = {name: F.when(~F.array_contains(cleared, name), F.col(name)) for name in names}
     return (
         lookup(rows, hits, "id").withColumns(kept).select(*rows.columns),
         hits.withColumn("cleared", F.size("cleared")),
     )
-
-
-def judge_export(app_rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Decide which exported rows can be loaded so that the tables keep every constraint.
-
-    Adds ``outcome``, the ``reason`` for a rejection, and the number of references ``cleared`` in
-    ``doc``. A row is invalid by itself, a duplicate of an earlier valid row, an orphan because a
-    row that it needs is not loaded, or else loaded.
-    """
-    records = stage(parse_export(app_rows, catalog))
-    reason = F.min(F.concat_ws(": ", "column_name", "rule")).alias("reason")
-    invalid = stage(constraints.own_violations(records, catalog).groupBy("row_no").agg(reason))
-    valid = records.join(invalid, "row_no", "left_anti")
-    duplicates = stage(
-        constraints.key_collisions(valid, catalog)
-        .filter("row_no > first_row")
-        .selectExpr("row_no", "key_name AS column_name", "'not_unique' AS rule")
-        .groupBy("row_no")
-        .agg(reason)
-    )
-    candidates = valid.join(duplicates, "row_no", "left_anti")
-    links = stage(constraints.references(candidates, catalog))
-    missing = stage(constraints.pointing_at(links, candidates, "left_anti"))
-    seeds = missing.filter("cascades").select(*_ROW).distinct()
-    orphans = cascade(seeds, catalog.names, links, catalog)
-    broken = stage(missing.unionByName(constraints.pointing_at(links, orphans)))
-    abandoned = (
-        broken.filter("cascades")
-        .withColumn("rule", F.lit("orphan"))
-        .groupBy("row_no")
-        .agg(reason)
-    )
-
-    rejected = union_all(
-        rows.withColumn("outcome", F.lit(outcome))
-        for outcome, rows in {
-            "invalid": invalid, "duplicate": duplicates, "orphan": abandoned
-        }.items()
-    )
-    is_cleared = F.isnull("outcome") & F.isnotnull("cleared")
-    rewritten = F.to_json(with_members(F.col("fields"), _nulls_for("cleared")))
-    return (
-        records.join(rejected, "row_no", "left")
-        .join(_columns_per_row(broken.filter("NOT cascades"), "row_no"), "row_no", "left")
-        .select(
-            *_ROW,
-            F.when(is_cleared, rewritten).otherwise(F.col("doc")).alias("doc"),
-            F.coalesce("outcome", F.lit("loaded")).alias("outcome"),
-            "reason",
-            F.when(is_cleared, F.size("cleared")).otherwise(0).alias("cleared"),
-        )
-    )

@@ -40,9 +40,8 @@ def split_calls(calls: DataFrame, kind: str, required: list[str]) -> tuple[DataF
     """The calls of one kind that have all required fields, and the others with a ``reason``."""
     of_kind = calls.filter(F.col("kind") == kind)
     reason = F.coalesce(*[F.when(F.isnull(name), f"missing_{name}") for name in required])
-    return of_kind.dropna(subset=required), of_kind.withColumn(
-        "reason", reason
-    ).dropna(subset="reason")
+    rejected = of_kind.withColumn("reason", reason).dropna(subset="reason")
+    return of_kind.dropna(subset=required), rejected
 
 
 def _as_new_runs(ledger: DataFrame, runs: DataFrame, as_of: datetime) -> DataFrame:
@@ -150,19 +149,13 @@ def high_water_marks(ledger: DataFrame, logs: DataFrame, key: Mapping[str, str])
 
 def mark_rolled_back(ledger: DataFrame, requests: DataFrame, as_of: datetime) -> DataFrame:
     """Mark the runs that the requests name exactly. Each gets one note, however often named."""
-    hit = F.col("_hit")
     changes = {
         "status": F.lit("rolled_back"),
         "notes": F.concat_ws("", "notes", F.lit(ROLLBACK_NOTE)),
         "updated_at": timestamp(as_of),
     }
-    return (
-        flag_matches(ledger, requests.select(*RUN_KEY), "_hit")
-        .withColumns(
-            {name: F.when(hit, new).otherwise(F.col(name)) for name, new in changes.items()}
-        )
-        .select(*ledger.columns)
-    )
+    marked = flag_matches(ledger, requests.select(*RUN_KEY), "is_named")
+    return merge.update_where(marked, F.col("is_named"), changes).select(*ledger.columns)
 
 
 def recode_environments(ledger: DataFrame, as_of: datetime) -> DataFrame:
@@ -170,27 +163,24 @@ def recode_environments(ledger: DataFrame, as_of: datetime) -> DataFrame:
 
     A row whose new key is taken already is a conflict and stays as it is.
     """
-    proposed = _with_plain_environment(ledger.withColumn("old_environment", F.col("environment")))
-    plain = ledger.filter(F.col("environment").isin(*PLAIN_ENVIRONMENTS.values())).select(*RUN_KEY)
+    proposed = ledger.withColumns(
+        {
+            "old_environment": F.col("environment"),
+            "plain": merge.recode(F.col("environment"), PLAIN_ENVIRONMENTS),
+        }
+    )
+    in_use = ledger.filter(F.col("environment").isin(*PLAIN_ENVIRONMENTS.values())).selectExpr(
+        "package_name", "file_name", "environment AS plain"
+    )
     outcome = (
-        F.when(F.col("environment") == F.col("old_environment"), "unchanged")
+        F.when(F.col("plain") == F.col("environment"), "unchanged")
         .when(F.col("taken"), "conflict")
         .otherwise("recoded")
     )
-    recoded = F.col("outcome") == "recoded"
-    return (
-        flag_matches(proposed, plain, "taken")
-        .withColumn("outcome", outcome)
-        .withColumns(
-            {
-                "environment": F.when(recoded, F.col("environment")).otherwise(
-                    F.col("old_environment")
-                ),
-                "updated_at": F.when(recoded, timestamp(as_of)).otherwise(F.col("updated_at")),
-            }
-        )
-        .select(*ledger.columns, "old_environment", "outcome")
-    )
+    decided = flag_matches(proposed, in_use, "taken").withColumn("outcome", outcome)
+    changes = {"environment": F.col("plain"), "updated_at": timestamp(as_of)}
+    recoded = merge.update_where(decided, F.col("outcome") == "recoded", changes)
+    return recoded.select(*ledger.columns, "old_environment", "outcome")
 
 
 def accented_runs(ledger: DataFrame) -> DataFrame:

@@ -61,6 +61,13 @@ def update(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _overlay(table, rows, keys, "left")
 
 
+def update_where(table: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
+    """SQL's ``UPDATE table SET values WHERE condition``."""
+    return table.withColumns(
+        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
+    )
+
+
 def absent_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key the table does not have yet."""
     return rows.join(table.select(*keys).distinct(), list(keys), "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from addrforge.functions.addresses import STREET_TYPES, street_name, street_prefix
 from addrforge.functions.text import fold, is_filled, strip_to_empty
+from addrforge.functions.times import timestamp
 from addrforge.operators import merge
 from addrforge.operators.barrier import compute_once
 from addrforge.operators.joins import lookup
@@ -74,9 +75,10 @@ def with_linked_codes(streets: DataFrame, postal_codes: DataFrame) -> DataFrame:
 def spelling_variants(streets: DataFrame) -> DataFrame:
     """The streets that repeat one with a lower id in another spelling, with that survivor."""
     group = ["city_id", "type_key", "name_key"]
-    keyed = streets.withColumns({"type_key": fold("street_type"), "name_key": fold("name")})
     keyed = checkpoint(
-        keyed.withColumn("type_key", merge.recode(F.col("type_key"), TYPE_ABBREVIATIONS))
+        streets.withColumn("name_key", fold("name"))
+        .withColumn("type_key", fold("street_type"))
+        .withColumn("type_key", merge.recode(F.col("type_key"), TYPE_ABBREVIATIONS))
     )
     survivors = (
         keyed.groupBy(*group)
@@ -90,14 +92,9 @@ def spelling_variants(streets: DataFrame) -> DataFrame:
 
 def move_links(postal_codes: DataFrame, variants: DataFrame, as_of: datetime) -> DataFrame:
     """The postal codes with every link to a spelling variant moved to its survivor."""
-    moves = merge.stamp(variants.selectExpr("id AS street_id", "kept_id"), as_of)
-    moved = lookup(postal_codes, moves.withColumnRenamed("updated_at", "moved_at"), "street_id")
-    return moved.withColumns(
-        {
-            "street_id": F.coalesce("kept_id", "street_id"),
-            "updated_at": F.coalesce("moved_at", "updated_at"),
-        }
-    ).select(*postal_codes.columns)
+    moved = lookup(postal_codes, variants.selectExpr("id AS street_id", "kept_id"), "street_id")
+    changes = {"street_id": F.col("kept_id"), "updated_at": timestamp(as_of)}
+    return merge.update_where(moved, F.isnotnull("kept_id"), changes).select(*postal_codes.columns)
 
 
 def similar_pairs(streets: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -20,9 +20,8 @@ def city_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streets, postal codes and neighbourhoods per municipality, each district with its seat."""
-    return cities.rollup(
-        *read_tables(spark, data_dir, "cities", "states", "streets", "postal_codes")
-    )
+    tables = read_tables(spark, data_dir, "cities", "states", "streets", "postal_codes")
+    return cities.rollup(*tables)
 
 
 def check_geography_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ def postal_changes(
         displaced = winners.selectExpr("displaced AS path", "-1 AS applied").dropna()
         tallies = [counts, earlier_report.filter(F.col("path") != TOTAL), displaced]
         records = {
-            ORIGINS: Patch(winners.select("cep", "path"), ["cep"]), QUARANTINE: Append(rejected)
+            ORIGINS: Patch(winners.select("cep", "path"), ["cep"]),
+            QUARANTINE: Append(rejected),
         }
 
     stored, incoming = warehouse.read("postal_codes"), merge.stamp(winners.drop("path"), as_of)

@@ -48,9 +48,8 @@ def quarantine_postal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postal_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the staged rows would really change in the postal code table, old beside new."""
-    return postal.change_feed(
-        *read_tables(spark, data_dir, "postal_rows", "cities", "postal_codes")
-    )
+    tables = read_tables(spark, data_dir, "postal_rows", "cities", "postal_codes")
+    return postal.change_feed(*tables)
 
 
 def postal_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +69,8 @@ def retired_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postal_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, its distinct cities, those that the staged rows cover, and their postal codes."""
-    return postal.coverage_by_state(
-        *read_tables(spark, data_dir, "postal_rows", "cities", "states")
-    )
+    tables = read_tables(spark, data_dir, "postal_rows", "cities", "states")
+    return postal.coverage_by_state(*tables)
 
 
 def postal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,9 +61,8 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """References without a parent row, in the export and in the audit events."""
     links = [field.name for field in SERVICE["log_events"].fields if field.target]
     found = constraints.orphans(*_with_events(spark, data_dir, links))
-    return found.selectExpr(
-        "table_name", "row_key", "column_name", "target_id AS missing_id"
-    ).distinct()
+    shown = found.selectExpr("table_name", "row_key", "column_name", "target_id AS missing_id")
+    return shown.distinct()
 
 
 def run_schema_audit(warehouse: Warehouse, catalog: Catalog = SERVICE) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from addrforge.catalog.model import Catalog
 from addrforge.catalog.tables import EXPORT
-from addrforge.operators import cascade, records
+from addrforge.operators import records, restoring
 from addrforge.operators.checks import require_accounted
 from addrforge.plans import AS_OF
 from addrforge.sources.scratch import stage
@@ -27,15 +27,15 @@ def run_restore(warehouse: Warehouse, *, as_of: datetime, catalog: Catalog = EXP
     rejected rows add up to the input.
     """
     exported = warehouse.read("app_rows").filter(F.col("table_name").isin(catalog.names))
-    judged = stage(cascade.judge_export(exported, catalog), "table_name")
-    loaded = records.parse_export(judged.filter("outcome = 'loaded'"), catalog)
+    sorted_out = stage(restoring.sort_out(exported, catalog), "table_name")
+    loaded = records.parse_export(sorted_out.filter("outcome = 'loaded'"), catalog)
     tables = {table.name: records.to_typed(loaded, table, as_of) for table in catalog}
-    tables[QUARANTINE] = judged.filter("outcome != 'loaded'").drop("cleared")
+    tables[QUARANTINE] = sorted_out.filter("outcome != 'loaded'").drop("cleared")
 
     def verify(written: Warehouse) -> None:
         require_accounted(exported, {name: written.read(name) for name in tables})
 
-    outcomes = judged.select("row_no", "table_name", "outcome", "cleared")
+    outcomes = sorted_out.select("row_no", "table_name", "outcome", "cleared")
     warehouse.commit({**tables, OUTCOMES: outcomes}, verify=verify)
 
 
@@ -51,9 +51,8 @@ def run_typing(warehouse: Warehouse, table: str, *, as_of: datetime) -> None:
 
     Defaults and ids are filled in only where they were omitted; ``old_id`` is the exported id.
     """
-    parsed = records.parse_export(
-        warehouse.read("app_rows"), EXPORT
-    ).withColumn("old_id", F.col("id"))
+    exported = warehouse.read("app_rows").withColumn("old_id", F.col("id"))
+    parsed = records.parse_export(exported, EXPORT)
     typed = records.to_typed(parsed, EXPORT[table], as_of, "row_no", "old_id")
     warehouse.commit({f"typed_{table}": typed})
 

@@ -27,9 +27,8 @@ class Pace:
     max_commits: int | None = None
 
     def __post_init__(self) -> None:
-        if any(
-            value is not None and value < 1 for value in (self.files_per_commit, self.max_commits)
-        ):
+        limits = (self.files_per_commit, self.max_commits)
+        if any(limit is not None and limit < 1 for limit in limits):
             raise ValueError("a load needs at least one file per commit and one commit")
 
     @classmethod

@@ -1,9 +1,8 @@
-"""A delivery is a tree of raw files with the sections ``states``, ``cities``, ``codes``,
-``municipalities``, ``postal`` and ``faces``.
+"""A delivery: a tree of raw files with one section, or top folder, per kind of file.
 
 It is either a real folder, or the same tree packed into a Parquet table with one row per file,
 which spares an object store millions of small reads. Both read as (``path``, ``content``), with
-paths relative to the root, so every parser serves both.
+paths that start at the section, so every parser serves both.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from addrforge.sources import filesystem
 from addrforge.sources.literals import literal_rows
 from addrforge.sources.schemas import SCHEMAS
 
+SECTIONS = ("states", "cities", "codes", "municipalities", "postal", "faces")
 UTF8_BOM = b"\xef\xbb\xbf"
 
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
@@ -35,47 +35,62 @@ def is_packed(root: str) -> bool:
     return root.rstrip("/").endswith(".parquet")
 
 
-def read_section(spark: SparkSession, root: str, section: str = "") -> DataFrame:
-    """All files at any depth under one section of a delivery, or under its root."""
+def read_delivery(spark: SparkSession, root: str, section: str | None = None) -> DataFrame:
+    """All files at any depth of a delivery, or of one of its sections."""
+    prefix = f"{section}/" if section else ""
     if not filesystem.exists(spark, root):
         raise MissingInputError(f"there is no delivery at {root}")
     if is_packed(root):
-        files = spark.read.schema(SCHEMAS["source_files"]).parquet(root).select("path", "content")
-        return files.filter(F.col("path").startswith(f"{section}/")) if section else files
-    if not filesystem.exists(spark, f"{root}/{section}"):
+        files = spark.read.schema(SCHEMAS["source_files"]).parquet(root)
+        return files.filter(F.col("path").startswith(prefix)).select("path", "content")
+    if not filesystem.exists(spark, f"{root}/{prefix}"):
         return literal_rows(spark, [], "path string, content binary")
+    return _read_files(spark, f"{root}/{prefix}", prefix)
 
-    scan = spark.read.load(f"{root}/{section}", "binaryFile", recursiveFileLookup=True)
-    files = scan.select(_relative(spark, root, "_metadata.file_path"), "content")
-    # Spark lists files of zero bytes but gives them no row; load reports have to show them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listing.select(_relative(spark, root, "uri")).join(files, "path", "left_anti")
-    return files.unionByName(empty.withColumn("content", F.lit(b"")))
 
-
-def read_section_or_file(spark: SparkSession, root: str, section: str) -> DataFrame:
-    """Like :func:`read_section`, but ``root`` may also be a single file of that section."""
-    if is_packed(root) or not filesystem.is_file(spark, root):
-        return read_section(spark, root, section)
-    return spark.read.load(root, "binaryFile").selectExpr("_metadata.file_name AS path", "content")
+def read_section(spark: SparkSession, root: str, section: str) -> DataFrame:
+    """The files of one section. ``root`` is a delivery, or just that section's folder or file."""
+    if _stands_alone(spark, root):
+        return _read_files(spark, root, f"{section}/")
+    return read_delivery(spark, root, section)
 
 
 def watch_section(spark: SparkSession, root: str, section: str, files_per_batch: int) -> DataFrame:
-    """The files that arrive under one section of a delivery folder, as a stream."""
+    """The files that arrive in a section of a delivery folder, or in a folder of its own."""
+    folder = root if _stands_alone(spark, root) else f"{root}/{section}"
     scan = spark.readStream.load(
-        f"{root}/{section}",
+        folder,
         "binaryFile",
         _BINARY_FILE_SCHEMA,
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
     )
-    return scan.select(_relative(spark, root, "_metadata.file_path"), "content")
+    return scan.select(_path(spark, "_metadata.file_path", folder, f"{section}/"), "content")
+
+
+def _stands_alone(spark: SparkSession, root: str) -> bool:
+    """Whether the root has files or folders, but none that is named like a section."""
+    names = set() if is_packed(root) else set(filesystem.list_names(spark, root))
+    return bool(names) and names.isdisjoint(SECTIONS)
+
+
+def _read_files(spark: SparkSession, location: str, prefix: str) -> DataFrame:
+    scan = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    files = scan.select(_path(spark, "_metadata.file_path", location, prefix), "content")
+    # Spark lists files of zero bytes but gives them no row; load reports have to show them.
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    empty = listing.select(_path(spark, "uri", location, prefix)).join(files, "path", "left_anti")
+    return files.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
-def _relative(spark: SparkSession, root: str, uri: str) -> Column:
-    root_path = re.sub(_SCHEME_AND_HOST, "", filesystem.absolute(spark, root)).rstrip("/")
+def _path(spark: SparkSession, uri: str, location: str, prefix: str) -> Column:
+    """The prefix, followed by the part of a file's URI below the location, or else its name."""
+    base = re.sub(_SCHEME_AND_HOST, "", filesystem.absolute(spark, location))
+    if filesystem.is_file(spark, location):
+        base = base.rpartition("/")[0]
     encoded = F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-    return F.substr(F.url_decode(encoded), F.lit(len(root_path) + 2)).alias("path")
+    below = F.substr(F.url_decode(encoded), F.lit(len(base.rstrip("/")) + 2))
+    return F.concat(F.lit(prefix), below).alias("path")
 
 
 def require_files(files: DataFrame, what: str, root: str) -> DataFrame:

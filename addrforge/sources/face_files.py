@@ -36,9 +36,8 @@ def file_code(path: Column | str) -> Column:
 
 def face_files_among(files: DataFrame) -> DataFrame:
     """The files named like a face file, with their ``municipality_code``."""
-    return files.withColumn("municipality_code", file_code("path")).dropna(
-        subset="municipality_code"
-    )
+    coded = files.withColumn("municipality_code", file_code("path"))
+    return coded.filter("municipality_code IS NOT NULL")
 
 
 def list_face_files(

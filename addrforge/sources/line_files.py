@@ -15,7 +15,7 @@ from addrforge.errors import RejectedInputError
 from addrforge.functions.text import parse_integer, strip
 from addrforge.operators.barrier import compute_once
 from addrforge.operators.checks import require_none
-from addrforge.sources.delivery import read_section, read_section_or_file, utf8_text
+from addrforge.sources.delivery import read_delivery, read_section, utf8_text
 
 # A name may hold commas, so the numbers are found from both ends of the line.
 _STATE_LINE = r"(?s)\A([^,]*),(.*),([^,]+),([^,]*)\z"
@@ -26,7 +26,7 @@ _CODE_LINE = r"(?sU)\A([^\t]*(?=\t)|[0-9]{1,18}(?=\s))(.*)\z"
 def _lines(files: DataFrame) -> DataFrame:
     """The stripped lines that are not blank, numbered among all lines of their file."""
     pieces = F.posexplode(F.split(utf8_text(F.col("content")), "\n"))
-    lines = files.select("path", pieces)
+    lines = files.select("path", pieces).hint("rebalance")
     numbered = lines.select("path", F.expr("pos + 1L AS line_no"), strip("col").alias("line"))
     return numbered.filter("line != ''")
 
@@ -55,19 +55,18 @@ def scan_state_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the form ``external_code,name,uf,ibge_state_code``."""
     texts = {"name": _group(_STATE_LINE, 2), "uf": strip(_group(_STATE_LINE, 3))}
     integers = {"external_code": 1, "ibge_state_code": 4}
-    return _parse(_lines(read_section(spark, root, "states")), _STATE_LINE, integers, texts)
+    return _parse(_lines(read_delivery(spark, root, "states")), _STATE_LINE, integers, texts)
 
 
 def scan_city_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the form ``code,name,state_code``. The name keeps its padding and its commas."""
-    lines = _lines(read_section(spark, root, "cities"))
+    lines = _lines(read_delivery(spark, root, "cities"))
     return _parse(lines, _CITY_LINE, {"code": 1, "state_code": 3}, {"name": _group(_CITY_LINE, 2)})
 
 
 def scan_code_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines with an official ``code``, a tab or other white space, and a ``name``; no comments."""
-    files = read_section_or_file(spark, root, "codes")
-    lines = _lines(files).filter(~F.col("line").startswith("#"))
+    lines = _lines(read_section(spark, root, "codes")).filter(~F.col("line").startswith("#"))
     return _parse(lines, _CODE_LINE, {"code": 1}, {"name": strip(_group(_CODE_LINE, 2))})
 
 

@@ -15,7 +15,7 @@ from addrforge.errors import RejectedInputError
 from addrforge.functions.documents import parse_as
 from addrforge.functions.text import parse_integer, strip_to_null
 from addrforge.operators.barrier import compute_once
-from addrforge.sources.delivery import read_section_or_file, utf8_text
+from addrforge.sources.delivery import read_section, utf8_text
 from addrforge.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -84,21 +84,7 @@ class Registry:
         return Registry(elements)
 
 
-def read_registry(spark: SparkSession, root: str) -> Registry:
-    """Flatten the files in the ``municipalities`` section of a delivery, or one such file."""
-    is_gzipped = F.col("path").endswith(".gz")
-    files = (
-        read_section_or_file(spark, root, "municipalities")
-        .withColumn("inflated", _gunzip(F.when(is_gzipped, F.col("content"))))
-        .select(
-            "path", F.when(is_gzipped, F.col("inflated")).otherwise(F.col("content")).alias("json")
-        )
-    )
-    parsed = compute_once(files, items=parse_as(utf8_text(F.col("json")), "array<variant>"))
-    items = parsed.select(
-        "path", F.isnotnull("items").alias("is_array"), F.posexplode_outer("items")
-    )
-
+def _flatten(items: DataFrame) -> DataFrame:
     def text_at(path: str) -> Column:
         return F.try_variant_get("col", path, "string")
 
@@ -108,6 +94,17 @@ def read_registry(spark: SparkSession, root: str) -> Registry:
         name=strip_to_null(text_at("$.nome")),
         code=parse_integer(text_at("$.id")),
     )
-    return Registry(
-        flat.selectExpr("path", "is_array", "pos + 1L AS element_no", "uf", "name", "code")
+    return flat.selectExpr("path", "is_array", "pos + 1L AS element_no", "uf", "name", "code")
+
+
+def read_registry(spark: SparkSession, root: str) -> Registry:
+    """Flatten the files in the ``municipalities`` section of a delivery."""
+    is_gzipped, content = F.col("path").endswith(".gz"), F.col("content")
+    plain = F.when(is_gzipped, _gunzip(F.when(is_gzipped, content))).otherwise(content)
+    files = read_section(spark, root, "municipalities").withColumn("content", plain)
+    items = (
+        compute_once(files, items=parse_as(utf8_text(content), "array<variant>"))
+        .select("path", F.isnotnull("items").alias("is_array"), F.posexplode_outer("items"))
+        .hint("rebalance")
     )
+    return Registry(_flatten(items))

@@ -1,6 +1,7 @@
 """Schemas of the stored tables.
 
-Tables are read with these schemas, so a column that an older copy lacks reads as null.
+Tables are read with these schemas, so a column that an older copy lacks reads as null, and one
+that is not listed here is not carried into new copies.
 """
 
 SCHEMAS = {

@@ -15,10 +15,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.errors import ConcurrentCommitError, MissingInputError
@@ -76,6 +76,15 @@ class Written:
 Change = DataFrame | Replace | Append | Patch | Written
 
 
+class _Part(TypedDict, total=False):
+    """One folder of a table's ``rows``. A patch also has ``keys``, and a folder that lists them."""
+
+    rows: str
+    schema: str
+    keys: list[str]
+    cleared: str
+
+
 class Warehouse:
     """The tables in ``source`` as changed by the commits in ``target``.
 
@@ -119,20 +128,9 @@ class Warehouse:
                 raise MissingInputError(f"there is no table {name}")
             return literal_rows(self.spark, [], SCHEMAS[name])
         reader = self.spark.read.schema(parts[-1]["schema"])
-        patches = [(age, part) for age, part in enumerate(parts) if "keys" in part]
-        if not patches:
-            return reader.parquet(*[part["rows"] for part in parts])
-
-        def stacked(folders: Mapping[int, str], age_column: str) -> DataFrame:
-            tagged = [
-                reader.parquet(f).withColumn(age_column, F.lit(n)) for n, f in folders.items()
-            ]
-            return reduce(DataFrame.unionByName, tagged).alias(age_column)
-
-        rows = stacked({age: part["rows"] for age, part in enumerate(parts)}, "added")
-        cleared = stacked({age: part["cleared"] for age, part in patches}, "cleared")
-        outdated = [F.expr(f"added.{key} = cleared.{key}") for key in patches[0][1]["keys"]]
-        return rows.join(cleared, [*outdated, F.expr("added < cleared")], "left_anti").drop("added")
+        if any("keys" in part for part in parts):
+            return _read_patched(reader, parts)
+        return reader.parquet(*[part["rows"] for part in parts])
 
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order of their names."""
@@ -153,7 +151,7 @@ class Warehouse:
         label = f"{version:08d}-{uuid.uuid4().hex[:8]}"
         root = filesystem.absolute(self.spark, self.target)
 
-        def write(name: str) -> list[dict]:
+        def write(name: str) -> list[_Part]:
             return self._write(name, changes[name], f"{root}/{name}/{label}")
 
         with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
@@ -184,9 +182,8 @@ class Warehouse:
         ``columns`` lists the tables and the columns of each. A row that names none is dropped.
         """
         folder = f"{filesystem.absolute(self.spark, self.target)}/split/{uuid.uuid4().hex}"
-        rows.withColumn(
-            "table", table
-        ).dropna(subset="table").write.partitionBy("table").parquet(folder)
+        labelled = rows.withColumn("table", table).dropna(subset="table")
+        labelled.write.partitionBy("table").parquet(folder)
         for name in columns:
             filesystem.make_folder(self.spark, f"{folder}/table={name}")
         return {
@@ -209,7 +206,7 @@ class Warehouse:
         if scattered:
             self.commit(scattered)
 
-    def _write(self, name: str, change: Change, folder: str) -> list[dict]:
+    def _write(self, name: str, change: Change, folder: str) -> list[_Part]:
         """Write one change and return the parts that the table then consists of."""
         if isinstance(change, Written):
             return [{"rows": change.folder, "schema": change.schema}]
@@ -228,7 +225,7 @@ class Warehouse:
                 change.cleared.select(*change.keys).write.parquet(part["cleared"])
         return [*earlier, part]
 
-    def _parts(self, name: str) -> list[dict]:
+    def _parts(self, name: str) -> list[_Part]:
         if name in self._manifest["tables"]:
             return self._manifest["tables"][name]
         source = self._manifest["source"]
@@ -243,6 +240,23 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return Warehouse(spark, data_dir).read_all(*names)
 
 
+def _read_patched(reader: DataFrameReader, parts: Sequence[_Part]) -> DataFrame:
+    """The rows of all parts, less those whose key a later part has cleared."""
+
+    def stacked(kind: str) -> DataFrame:
+        frames = [
+            reader.parquet(part[kind]).withColumn("_part", F.lit(number))
+            for number, part in enumerate(parts)
+            if kind in part
+        ]
+        return reduce(DataFrame.unionByName, frames).alias(kind)
+
+    keys = next(part["keys"] for part in parts if "keys" in part)
+    conditions = ["rows._part < cleared._part", *[f"rows.{key} = cleared.{key}" for key in keys]]
+    outdated = F.expr(" AND ".join(conditions))
+    return stacked("rows").join(stacked("cleared"), outdated, "left_anti").drop("_part")
+
+
 def _schema_of(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()
 
@@ -254,13 +268,16 @@ def _latest_manifest(spark: SparkSession, folder: str | None) -> dict | None:
 
 
 def _first_manifest(spark: SparkSession, source: str | None) -> dict:
-    if source and not filesystem.exists(spark, source):
-        raise MissingInputError(f"there is no folder {source}")
-    plain = {"source": source and filesystem.absolute(spark, source), "tables": {}}
-    return (_latest_manifest(spark, source) or plain) | {"version": 0, "progress": {}}
+    inherited = _latest_manifest(spark, source)
+    if inherited is None:
+        stored = {f"{name}.parquet" for name in SCHEMAS}
+        if source and stored.isdisjoint(filesystem.list_names(spark, source)):
+            raise MissingInputError(f"there are no tables in {source}")
+        inherited = {"source": source and filesystem.absolute(spark, source), "tables": {}}
+    return inherited | {"version": 0, "progress": {}}
 
 
-def _needs_rewrite(parts: Sequence[dict], change: Change) -> bool:
+def _needs_rewrite(parts: Sequence[_Part], change: Change) -> bool:
     """Whether the table has too many parts, or patches on other keys, to take this change."""
     keys = list(change.keys) if isinstance(change, Patch) else None
     other_keys = keys is not None and any(part.get("keys", keys) != keys for part in parts)

@@ -7,7 +7,7 @@ import pytest
 
 from addrforge.errors import MissingInputError, RejectedInputError
 from addrforge.plans.cities.seed import audit_reference_lines
-from addrforge.sources.delivery import packed_delivery, read_section
+from addrforge.sources.delivery import packed_delivery, read_delivery, read_section
 from addrforge.sources.face_files import list_face_files, scan_elements
 from addrforge.sources.postal_files import list_postal_files, profile_dialects, scan_lines
 from addrforge.sources.registry_files import read_registry
@@ -20,11 +20,17 @@ def postal_files(spark, contents):
     return frame(spark, named, "path string, content binary")
 
 
-@pytest.mark.parametrize("section", ["", "postal", "absent"])
+@pytest.mark.parametrize("section", [None, "postal", "absent"])
 def test_a_folder_reads_like_its_packed_form(spark, awkward_dir, tmp_path, section):
     folder = write_tree(tmp_path / "São 100% +", delivered(awkward_dir))
-    packed = read_section(spark, packed_delivery(awkward_dir), section)
-    assert tuples(read_section(spark, folder, section)) == tuples(packed)
+    packed = read_delivery(spark, packed_delivery(awkward_dir), section)
+    assert tuples(read_delivery(spark, folder, section)) == tuples(packed)
+
+
+def test_a_section_may_come_as_a_folder_or_a_file_of_its_own(spark, tmp_path):
+    folder = write_tree(tmp_path, {"SP/sp.cepaberto_1.csv": b"1", "list.txt": b"2"})
+    assert tuples(list_postal_files(spark, folder)) == [("postal/SP/sp.cepaberto_1.csv", b"1")]
+    assert tuples(read_section(spark, f"{folder}/list.txt", "codes")) == [("codes/list.txt", b"2")]
 
 
 def test_a_missing_delivery_is_an_error(spark, tmp_path):
