@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from addrforge import plans, streaming
 from addrforge.errors import AddrforgeError
-from addrforge.plans import address_base
+from addrforge.plans import address_base, upkeep
 from addrforge.plans.cities import backfill, registry, seed
 from addrforge.plans.faces import export as face_export
 from addrforge.plans.faces import load as face_load
@@ -75,6 +75,8 @@ JOBS: dict[str, Callable] = {
     "stream-audit-counts": audit.run_audit_counts,
     "stream-denials": audit.run_request_tallies,
     "stream-bursts": audit.run_login_bursts,
+    "show": upkeep.run_show,
+    "compact": upkeep.run_compaction,
 }
 
 
@@ -94,7 +96,7 @@ def _switch(purpose: str) -> dict:
 _PLAIN_OPTIONS = {
     "root": {"help": "a delivery (folder or .parquet table), or the job's own folder or file"},
     "folder": {"help": "the folder to write files to"},
-    "table": {"help": "the exported table to work on"},
+    "table": {"help": "the table to work on"},
     "ufs": {"type": _comma_list, "help": "only these states, separated by commas"},
     "delimiter": {"type": _delimiter, "help": "one character or 'tab', in place of detection"},
     "limit": {"type": int, "help": "only the first files by path, for a trial"},
@@ -106,6 +108,7 @@ _PLAIN_OPTIONS = {
     "stop_after": {"help": "the last stage to run for now"},
     "strict": _switch("fail on bad input instead of setting it aside"),
     "dry_run": _switch("count the changes and write nothing"),
+    "brazilian_states": _switch("take Brazil's 27 states instead of reading a state file"),
     "keep_codes": _switch("let delivered cities keep their official codes"),
     "skip_parents": _switch("do not link districts to their seats"),
     "allow_unknown_city": _switch("also load files whose code no city holds"),

@@ -55,7 +55,12 @@ def _validate_keys(warehouse: Warehouse) -> None:
 
 
 def run_address_base(
-    warehouse: Warehouse, root: str, *, as_of: datetime, stop_after: str | None = None
+    warehouse: Warehouse,
+    root: str,
+    *,
+    as_of: datetime,
+    brazilian_states: bool = False,
+    stop_after: str | None = None,
 ) -> None:
     """Run the stages seed, backfill, postal, streets, faces and validate on a delivery.
 
@@ -69,7 +74,7 @@ def run_address_base(
         return stage_lines(files_to_load(warehouse.spark, root), warehouse.read("cities"))
 
     stages: dict[str, Callable[[], object]] = {
-        "seed": lambda: run_seed(warehouse, root, as_of=as_of),
+        "seed": lambda: run_seed(warehouse, root, as_of=as_of, brazilian_states=brazilian_states),
         "backfill": lambda: run_backfill(warehouse, root, as_of=as_of),
         "postal": lambda: warehouse.commit(postal_changes(warehouse, postal_lines(), as_of)),
         "streets": lambda: warehouse.commit(street_changes(warehouse, postal_lines(), as_of)),

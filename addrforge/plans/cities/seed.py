@@ -62,6 +62,7 @@ def run_seed(
     root: str,
     *,
     as_of: datetime,
+    brazilian_states: bool = False,
     keep_codes: bool = False,
     strict: bool = False,
     environment: str = "desenvolvimento",
@@ -72,10 +73,13 @@ def run_seed(
     ``strict`` refuses, and lines of unknown states go to ``seed_quarantine``. ``seed_report`` has
     the number of duplicates removed and the validation, which warns but never aborts. The run is
     entered once in the ledger, under ``environment``, with the report as its steps. All of this is
-    one commit.
+    one commit. With ``brazilian_states``, the delivery needs no state file.
     """
     spark = warehouse.spark
-    state_lines = line_files.scan_state_lines(spark, root)
+    if brazilian_states:
+        state_lines = line_files.brazilian_state_lines(spark)
+    else:
+        state_lines = line_files.scan_state_lines(spark, root)
     city_lines = line_files.scan_city_lines(spark, root)
     if strict:
         line_files.refuse_malformed(merge.union_all([state_lines, city_lines]))

@@ -15,7 +15,9 @@ from addrforge.errors import RejectedInputError
 from addrforge.functions.text import parse_integer, strip
 from addrforge.operators.barrier import compute_once
 from addrforge.operators.checks import require_none
+from addrforge.sources import brazil
 from addrforge.sources.delivery import read_delivery, read_section, utf8_text
+from addrforge.sources.literals import literal_rows
 
 # A name may hold commas, so the numbers are found from both ends of the line.
 _STATE_LINE = r"(?s)\A([^,]*),(.*),([^,]+),([^,]*)\z"
@@ -51,11 +53,21 @@ def _group(shape: str, group: int) -> Column:
     return F.regexp_extract("line", shape, group)
 
 
+def _parse_states(files: DataFrame) -> DataFrame:
+    texts = {"name": _group(_STATE_LINE, 2), "uf": strip(_group(_STATE_LINE, 3))}
+    return _parse(_lines(files), _STATE_LINE, {"external_code": 1, "ibge_state_code": 4}, texts)
+
+
 def scan_state_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the form ``external_code,name,uf,ibge_state_code``."""
-    texts = {"name": _group(_STATE_LINE, 2), "uf": strip(_group(_STATE_LINE, 3))}
-    integers = {"external_code": 1, "ibge_state_code": 4}
-    return _parse(_lines(read_delivery(spark, root, "states")), _STATE_LINE, integers, texts)
+    return _parse_states(read_delivery(spark, root, "states"))
+
+
+def brazilian_state_lines(spark: SparkSession) -> DataFrame:
+    """Brazil's states, as if they had been scanned from a file."""
+    file = {"path": "states/brazil", "content": brazil.STATE_LINES}
+    files = literal_rows(spark, [file], "path string, content string")
+    return _parse_states(files.withColumn("content", F.col("content").cast("binary")))
 
 
 def scan_city_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +28,8 @@ from addrforge.sources.literals import literal_rows
 from addrforge.sources.schemas import SCHEMAS
 from addrforge.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 # A table that has collected this many folders is rewritten as one by its next change.
 MAX_PARTS = 16
 PARALLEL_WRITES = 8
@@ -173,6 +176,7 @@ class Warehouse:
         if not filesystem.create_text(self.spark, location, json.dumps(manifest, indent=1)):
             raise ConcurrentCommitError(f"another job has written {location}")
         self._manifest = manifest
+        log.info("published %s", ", ".join(changes))
 
     def write_split(
         self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
@@ -200,12 +204,6 @@ class Warehouse:
         finally:
             self._recording = {}
 
-    def compact(self, *names: str) -> None:
-        """Rewrite appended and patched tables as one plain Parquet folder each."""
-        scattered = {name: self.read(name) for name in names if len(self._parts(name)) > 1}
-        if scattered:
-            self.commit(scattered)
-
     def _write(self, name: str, change: Change, folder: str) -> list[_Part]:
         """Write one change and return the parts that the table then consists of."""
         if isinstance(change, Written):

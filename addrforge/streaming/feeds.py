@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from addrforge.sources.schemas import SCHEMAS
 from addrforge.sources.scratch import scratch_folder
@@ -35,15 +36,18 @@ def replay(warehouse: Warehouse, table: str, min_batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, to fill a streaming job from history.
 
     Its files are streamed where they lie. A file is the least that a batch can take, so a table
-    with too few of them is first copied, without a shuffle, into more.
+    with too few of them is first copied, without a shuffle, with a file per task and batch.
     """
     spark, rows, folders = warehouse.spark, warehouse.read(table), warehouse.folders(table)
-    if len(folders) != 1 or len(rows.inputFiles()) < min_batches:
-        folders = [scratch_folder(spark, "replay")]
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / min_batches)).parquet(folders[0])
-        rows = spark.read.schema(rows.schema).parquet(*folders)
+    if len(folders) == 1 and len(rows.inputFiles()) >= min_batches:
+        folder = folders[0]
+    else:
+        folder = scratch_folder(spark, "replay")
+        per_task = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).head()[0] or 0
+        rows.write.option("maxRecordsPerFile", ceil(per_task / min_batches)).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
     files_per_batch = min(max(len(rows.inputFiles()) // min_batches, 1), FILES_PER_BATCH)
-    return watch(spark, folders[0], table, files_per_batch)
+    return watch(spark, folder, table, files_per_batch)
 
 
 @contextmanager

@@ -35,6 +35,7 @@ def test_jobs_and_queries_chain_through_a_warehouse(spark, tmp_path, capsys):
         f"load-streets {options}",
         f"publish-postal --warehouse {target} --to {tmp_path}/published",
         f"stream-postal --warehouse {target} --inbox {tmp_path}/inbox",
+        f"show --warehouse {target} --table postal_load_report --folder {tmp_path}/report",
         f"query postal_ranges --data {target} --output {tmp_path}/ranges",
         f"query canonical_neighborhoods --data {target}",
     ):
@@ -43,6 +44,7 @@ def test_jobs_and_queries_chain_through_a_warehouse(spark, tmp_path, capsys):
     published = Warehouse(spark, f"{tmp_path}/published").read("postal_codes")
     assert tuples(published) == [("00000001", 1, 1, "Centro", None, AS_OF)]
     assert tuples(spark.read.parquet(f"{tmp_path}/ranges")) == [("00000001", "00000003", 1, 2)]
+    assert ("TOTAL", 1, 1, 1, 1) in tuples(spark.read.parquet(f"{tmp_path}/report"))
     assert "Centro" in capsys.readouterr().out
 
 

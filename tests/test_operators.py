@@ -107,6 +107,15 @@ def test_runs_are_mended_across_slices(spark, scattered, within, change_every):
     ) == sorted(expected)
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark, scattered):
+    rows = spark.range(5_000, numPartitions=4).repartition(7).withColumn("group", F.expr("id % 2"))
+    numbered = number_rows(rows, ["id"], ["group"])
+    before = sorted(numbered.collect())
+    context = spark.sparkContext._jsc.sc().env()
+    context.mapOutputTracker().removeOutputsOnExecutor(context.executorId())
+    assert sorted(numbered.collect()) == before == [(n, n % 2, n // 2 + 1) for n in range(5_000)]
+
+
 def test_ordering_operators_accept_no_rows(table):
     assert number_rows(table.limit(0), ["id"]).isEmpty()
     assert collapse_runs(table.limit(0), "id", ["name"], ["note"]).isEmpty()

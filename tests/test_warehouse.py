@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from addrforge import Warehouse
 from addrforge.errors import ConcurrentCommitError, MissingInputError, VerificationError
+from addrforge.plans.upkeep import run_compaction
 from addrforge.sources import warehouse as storage
 from addrforge.sources.scratch import scratch_root
 from addrforge.sources.warehouse import Append, Patch
@@ -63,7 +64,7 @@ def test_patches_replace_whole_keys_in_order_and_are_compacted(warehouse, pairs,
     assert len(warehouse.folders("t")) == 1
 
     warehouse.commit({"t": Patch(pairs((3, "i")), ["key"])})
-    warehouse.compact("t")
+    run_compaction(warehouse, "t")
     assert tuples(
         warehouse.spark.read.parquet(*warehouse.folders("t")), "value"
     ) == list(zip("dhi"))
