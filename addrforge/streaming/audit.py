@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from addrforge.functions.times import floor_minutes
 from addrforge.operators import access
 from addrforge.sources.scratch import stage
 from addrforge.sources.warehouse import Change, Patch, Warehouse
-from addrforge.streaming.feeds import drain, replay
+from addrforge.streaming.feeds import drain, first_arrivals, replay
 from addrforge.streaming.tallies import accumulate
 
 COUNTS = "audit_counts"
@@ -20,23 +20,28 @@ FAILURE_SLOTS = "login_failure_slots"
 BURST_GAP_MINUTES = 10
 BURST_MIN_FAILURES = 5
 
+_WIDEN_SPAN = {"first_at": F.least, "last_at": F.greatest}
+
+
+def _span() -> list[Column]:
+    return [F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")]
+
 
 def run_audit_counts(warehouse: Warehouse, events: DataFrame, *, every: str | None = None) -> None:
     """Keep the number of distinct events per hour, type and severity in ``audit_counts``."""
     key = ["hour_start", "event_type", "severity"]
-    counts = (
-        events.select("id", "event_type", "severity", "actor_user_id", "created_at")
-        .dropDuplicates(["id"])
-        .withColumn("hour_start", floor_minutes(F.col("created_at"), 60))
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(F.isnull("actor_user_id")).alias("without_actor"),
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
+    narrow = events.select("id", "event_type", "severity", "actor_user_id", "created_at")
+
+    def changes(batch: DataFrame) -> dict[str, Change]:
+        without_actor = F.count_if(F.isnull("actor_user_id")).alias("without_actor")
+        counts = (
+            batch.withColumn("hour_start", floor_minutes(F.col("created_at"), 60))
+            .groupBy(*key)
+            .agg(F.count("*").alias("events"), without_actor, *_span())
         )
-    )
-    drain(counts, warehouse, COUNTS, lambda updated: {COUNTS: Patch(updated, key)}, every)
+        return {COUNTS: accumulate(warehouse, COUNTS, counts, key, _WIDEN_SPAN)}
+
+    drain(first_arrivals(narrow), warehouse, COUNTS, changes, every)
 
 
 def stream_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +63,7 @@ def run_request_tallies(
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         # Equal requests are counted before the lookup, so a busy user is no hot key in it.
-        asked = batch.groupBy(*access.REQUEST_KEY).agg(
-            F.count("*").alias("times"),
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-        )
+        asked = batch.groupBy(*access.REQUEST_KEY).agg(F.count("*").alias("times"), *_span())
         tallies = (
             access.decide(asked, allowed)
             .groupBy("user_id")
@@ -76,7 +77,7 @@ def run_request_tallies(
         extremes = {"first_denied_at": F.least, "last_denied_at": F.greatest}
         return {DENIALS: accumulate(warehouse, DENIALS, tallies, ["user_id"], extremes)}
 
-    drain(requests.dropDuplicates(["event_id"]), warehouse, DENIALS, changes, every)
+    drain(first_arrivals(requests), warehouse, DENIALS, changes, every)
 
 
 def stream_denied_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,29 +117,22 @@ def run_login_bursts(warehouse: Warehouse, events: DataFrame, *, every: str | No
     worked out again, which lets a late failure join two of them.
     """
     key = ["user_id", "slot"]
-    slots = (
-        events.filter("event_type = 'login.failed' AND actor_user_id IS NOT NULL")
-        .selectExpr("id", "actor_user_id AS user_id", "created_at")
-        .dropDuplicates(["id"])
-        .withColumn("slot", floor_minutes(F.col("created_at"), BURST_GAP_MINUTES))
-        .groupBy(*key)
-        .agg(
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-            F.count("*").alias("failures"),
-        )
-    )
+    failures = events.filter("event_type = 'login.failed' AND actor_user_id IS NOT NULL")
+    narrow = failures.selectExpr("id", "actor_user_id AS user_id", "created_at")
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        updated = Patch(stage(batch), key)
-        users = updated.rows.select("user_id").distinct()
-        their_slots = updated.rows
+        slots = stage(
+            batch.withColumn("slot", floor_minutes(F.col("created_at"), BURST_GAP_MINUTES))
+            .groupBy(*key)
+            .agg(F.count("*").alias("failures"), *_span())
+        )
+        updated = accumulate(warehouse, FAILURE_SLOTS, slots, key, _WIDEN_SPAN)
         if warehouse.has(FAILURE_SLOTS):
-            stored = warehouse.read(FAILURE_SLOTS).join(users, "user_id", "left_semi")
-            their_slots = updated.apply(stored)
-        return {FAILURE_SLOTS: updated, BURSTS: Patch(bursts(their_slots), ["user_id"])}
+            users = slots.select("user_id").distinct()
+            slots = updated.apply(warehouse.read(FAILURE_SLOTS).join(users, "user_id", "left_semi"))
+        return {FAILURE_SLOTS: updated, BURSTS: Patch(bursts(slots), ["user_id"])}
 
-    drain(slots, warehouse, BURSTS, changes, every)
+    drain(first_arrivals(narrow), warehouse, BURSTS, changes, every)
 
 
 def stream_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

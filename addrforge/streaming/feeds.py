@@ -50,6 +50,21 @@ def replay(warehouse: Warehouse, table: str, min_batches: int = 3) -> DataFrame:
     return watch(spark, folder, table, files_per_batch)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation combines
+    them before the shuffle. In a stream, the current time is that of the batch, even on a retry.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .filter("_is_new")
+        .drop("_is_new")
+    )
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts. Those that the user has made prevail.
