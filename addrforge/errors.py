@@ -10,7 +10,7 @@ class MissingInputError(AddrforgeError):
 
 
 class RejectedInputError(AddrforgeError):
-    """A job in strict mode met input that it would otherwise have set aside."""
+    """A job met input that it cannot take, or, in strict mode, may not set aside."""
 
 
 class VerificationError(AddrforgeError):

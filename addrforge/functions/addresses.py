@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from addrforge.functions.documents import constant
-from addrforge.functions.text import fold, strip, strip_to_empty, strip_to_null
+from addrforge.functions.text import fold, strip_to_empty, strip_to_null
 
 CODE_DIGITS = 8
 EMPTY_CODE = "0" * CODE_DIGITS
@@ -57,9 +57,9 @@ def street_prefix(street: Column, types: Sequence[str] = STREET_TYPES) -> Column
 
 
 def street_name(street: Column, prefix: Column) -> Column:
-    """What follows the prefix and its punctuation, or the whole text if that leaves nothing."""
-    rest = strip(F.substr(street, F.length(prefix) + 1))
-    name = F.when(prefix != "", strip_to_null(F.ltrim(rest, F.lit(",.;-"))))
+    """What follows the prefix and its punctuation in a stripped text; failing that, all of it."""
+    rest = F.regexp_replace(F.substr(street, F.length(prefix) + 1), r"(?U)\A\s*[,.;-]*\s*", "")
+    name = F.when(prefix != "", F.nullif(rest, F.lit("")))
     return F.substring(F.coalesce(name, street), 1, TEXT_WIDTH)
 
 

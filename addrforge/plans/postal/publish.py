@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from addrforge.functions.addresses import CODE_DIGITS, TEXT_WIDTH
+from addrforge.functions.addresses import CODE_DIGITS
 from addrforge.operators import merge, postal
 from addrforge.sources import jdbc
 from addrforge.sources.scratch import scratch_folder
@@ -14,8 +14,8 @@ SQL_COLUMNS = {
     "cep": f"VARCHAR({CODE_DIGITS})",
     "city_id": "BIGINT",
     "street_id": "BIGINT",
-    "neighborhood_name": f"VARCHAR({TEXT_WIDTH})",
-    "complement_hint": f"VARCHAR({TEXT_WIDTH})",
+    "neighborhood_name": "VARCHAR(4000)",
+    "complement_hint": "VARCHAR(4000)",
     "updated_at": "TIMESTAMP",
 }
 

@@ -121,7 +121,7 @@ def read_exported_faces(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder).selectExpr("_metadata.file_name AS path", "value")
     features = face_files_among(lines).filter(F.col("value").rlike(r'^,?\{"type":"Feature",'))
     shape = "geometry struct<type:string, coordinates:variant>"
-    written = F.from_json(F.ltrim("value", F.lit(",")), shape)["geometry"]
+    written = F.from_json(F.regexp_replace("value", "^,", ""), shape)["geometry"]
     parsed = compute_once(features, written=written, is_first=~F.col("value").startswith(","))
     geom = geometry.from_geojson(F.col("written.type"), F.col("written.coordinates"))
     return compute_once(parsed, geom=geom).select("path", "municipality_code", "geom", "is_first")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,6 +12,9 @@ from itertools import pairwise
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from addrforge.errors import RejectedInputError
+from addrforge.operators.checks import require_none
+
 DEFAULT_BATCH_SIZE = 4_000
 
 
@@ -73,6 +77,18 @@ def _merge_sql(target: str, source: str, columns: Sequence[str], key: str) -> st
     )
 
 
+def _refuse_long_texts(rows: DataFrame, columns: Mapping[str, str], key: str) -> None:
+    """A cast in the database would cut them without a word."""
+    too_long = [
+        f"octet_length(`{column}`) > {width[1]}"
+        for column, sql_type in columns.items()
+        if (width := re.fullmatch(r"VARCHAR\((\d+)\)", sql_type))
+    ]
+    if too_long:
+        offenders = rows.filter(" OR ".join(too_long)).select(key)
+        require_none(offenders, "a text is too long for its column", RejectedInputError)
+
+
 def upsert_table(
     rows: DataFrame,
     table: JdbcTable,
@@ -85,6 +101,7 @@ def upsert_table(
     A Spark task that is repeated inserts its rows again. So tasks write in batches to a work
     table, whose distinct rows the database then merges into the target in one statement.
     """
+    _refuse_long_texts(rows, columns, key)
     landing, distinct = (f"{table.name}_{uuid.uuid4().hex[:12]}" for _ in range(2))
     typed = ", ".join(f'CAST("{column}" AS {sql_type})' for column, sql_type in columns.items())
     with statement_on(rows.sparkSession, table) as statement:

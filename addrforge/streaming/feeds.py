@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def watch(
@@ -105,7 +107,7 @@ def drain(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _stream_defaults(stream.sparkSession):
+    with _STARTING, _stream_defaults(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{warehouse.target}/_streams/{name}")
     try:
         query.awaitTermination()

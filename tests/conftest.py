@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from addrforge import build_session
 from tests import awkward
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +49,27 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """A function that gives the rows of a query on a data folder.
+
+    A small query leaves most cores idle, so all that the module's tests will ask for, by their
+    ``query`` and ``data_dir`` parameters, are started side by side.
+    """
+
+    def run(query, folder):
+        return rows_of(query(spark, folder))
+
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    cases = [(given["query"], request.getfixturevalue(given["data_dir"])) for given in selected]
+    pool = ThreadPoolExecutor(4)
+    results = {case: pool.submit(run, *case) for case in cases}
+    yield lambda query, folder: results[query, folder].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

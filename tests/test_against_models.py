@@ -43,5 +43,5 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_equals_its_model(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), getattr(Model(data_dir), query.__name__)())
+def test_query_equals_its_model(result_of, data_dir, query):
+    assert_same_rows(result_of(query, data_dir), getattr(Model(data_dir), query.__name__)())

@@ -44,5 +44,5 @@ CASES = [
 
 
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_equals_its_sql(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+def test_query_equals_its_sql(result_of, data_dir, query, statement):
+    assert_same_rows(result_of(query, data_dir), run_sql(statement, data_dir))

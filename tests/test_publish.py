@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from addrforge import Warehouse
+from addrforge.errors import RejectedInputError
 from addrforge.plans.postal import publish
 from addrforge.sources import jdbc
 from tests.support import assert_same_rows, crash_at_commit, final_plan, stored, tuples
@@ -34,15 +35,12 @@ def test_an_older_table_gains_columns_and_a_repeated_task_doubles_nothing(
     spark, awkward_dir, database
 ):
     codes = Warehouse(spark, awkward_dir).read("postal_codes")
-    wide = publish.SQL_COLUMNS | dict.fromkeys(
-        ["neighborhood_name", "complement_hint"], "VARCHAR(300)"
-    )
     first = min(row["cep"] for row in stored(awkward_dir, "postal_codes"))
     with jdbc.statement_on(spark, database) as statement:
         statement.execute('CREATE TABLE codes ("cep" VARCHAR(8) PRIMARY KEY, "own" INT)')
         statement.execute(f"INSERT INTO codes VALUES ('{first}', 7)")
 
-    jdbc.upsert_table(codes.unionByName(codes), database, wide, "cep", batch_size=7)
+    jdbc.upsert_table(codes.unionByName(codes), database, publish.SQL_COLUMNS, "cep", batch_size=7)
     published = jdbc.read_table(spark, database, "cep", ["00000030"])
     assert_same_rows(published.drop("own"), codes)
     assert tuples(published.dropna(subset="own"), "cep", "own") == [(first, 7)]
@@ -50,6 +48,13 @@ def test_an_older_table_gains_columns_and_a_repeated_task_doubles_nothing(
     assert tuples(tables, "tablename") == [("CODES",)]
 
 
+def test_a_text_that_the_database_would_cut_is_refused(spark, awkward_dir, database):
+    codes = Warehouse(spark, awkward_dir).read("postal_codes")
+    narrow = publish.SQL_COLUMNS | {"complement_hint": "VARCHAR(255)"}
+    with pytest.raises(RejectedInputError, match="too long"):
+        jdbc.upsert_table(codes, database, narrow, "cep")
+
+
 def test_a_folder_is_published_to_again_after_a_failed_attempt(spark, awkward_dir, tmp_path):
     target = str(tmp_path)
     older = (
