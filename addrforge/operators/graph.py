@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from addrforge.operators.joins import lookup
 from addrforge.operators.merge import union_all
-from addrforge.sources.scratch import checkpoint
+from addrforge.sources.scratch import checkpoint, stage
 
 # The most edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 2_000_000
@@ -25,6 +25,7 @@ def _chunk_contraction(salt: int, chunk_size: int) -> Callable:
     """
 
     def contract(edges: pd.DataFrame) -> pd.DataFrame:
+        """Number the nodes by hash, then keep hooking each root to its lowest neighbour."""
         index, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
         by_priority = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(salt)))
         left, right = np.split(np.argsort(by_priority)[index], 2)
@@ -73,15 +74,12 @@ def connected_components(
             chunks = edges.repartitionByRange(*near, "src", "dst").select("src", "dst")
         else:
             chunks = edges.select(both_ways).hint("rebalance", "src")
-        roots = checkpoint(
-            chunks.mapInPandas(
-                _chunk_contraction(salt, chunk_size), f"node {node_type}, root {node_type}"
-            )
-        )
+        contraction = _chunk_contraction(salt, chunk_size)
+        roots = checkpoint(chunks.mapInPandas(contraction, f"node {node_type}, root {node_type}"))
         level = roots.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(level)
         links = lookup(roots, level, "node").filter("root != component")
-        edges = checkpoint(links.selectExpr("root AS src", "component AS dst").distinct())
+        edges = stage(links.selectExpr("root AS src", "component AS dst").distinct())
         if edges.isEmpty():
             break
 
@@ -100,30 +98,23 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Every non-null ``next`` must be a node. Returns (``node``, ``end``, ``steps``), without the
     nodes that lie on a loop or lead into one.
     """
-    state = checkpoint(
-        links.selectExpr(
-            "node",
-            "coalesce(next, node) AS end",
-            "if(next IS NULL, 0L, 1L) AS steps",
-            "next IS NULL AS arrived",
-        )
+    state = links.selectExpr(
+        "node",
+        "coalesce(next, node) AS end",
+        "if(next IS NULL, 0L, 1L) AS steps",
+        "next IS NULL AS arrived",
     )
-    arrived, walking = [state.filter("arrived")], state.filter("NOT arrived")
-    before, remaining = None, walking.count()
-    # While any chain that ends is unfinished, each pass finishes at least one of its nodes.
-    while remaining not in (0, before):
-        ahead = union_all([*arrived, walking]).selectExpr(
-            "node AS end", "end AS further", "steps AS more", "arrived"
-        )
-        state = checkpoint(
-            lookup(walking.drop("arrived"), ahead, "end", "inner").selectExpr(
-                "node", "further AS end", "steps + more AS steps", "arrived"
-            )
+    walking = None
+    while True:
+        ahead = state.selectExpr("node AS end", "end AS further", "steps AS more", "arrived")
+        jumped = lookup(state.drop("arrived"), ahead, "end")
+        state = stage(
+            jumped.selectExpr("node", "further AS end", "steps + more AS steps", "arrived")
         )
-        arrived.append(state.filter("arrived"))
-        walking = state.filter("NOT arrived")
-        before, remaining = remaining, walking.count()
-    return union_all(arrived).drop("arrived")
+        before, walking = walking, state.filter("NOT arrived").count()
+        # While any chain that ends is unfinished, each pass finishes at least one of its nodes.
+        if walking in (0, before):
+            return state.filter("arrived").drop("arrived")
 
 
 def finish_times(steps: DataFrame) -> DataFrame:
@@ -133,15 +124,14 @@ def finish_times(steps: DataFrame) -> DataFrame:
     (``node``, ``finish``) for the steps that get done: those that are not stuck, not on a loop and
     not waiting for such a step. Each pass doubles how far back a step has looked.
     """
-    state = steps.selectExpr("node", "next", "if(stuck, double('inf'), 1D) AS finish")
+    state = stage(steps.selectExpr("node", "next", "if(stuck, double('inf'), 1D) AS finish"))
     settled, reach, waiting = [], 1, None
-    state = checkpoint(state)
     while True:
         pushed = state.groupBy(F.col("next").alias("node")).agg(
             (F.max("finish") + reach).alias("pushed")
         )
         further = state.selectExpr("node AS next", "next AS further")
-        state = checkpoint(
+        state = stage(
             lookup(state, further, "next")
             .join(pushed, "node", "left")
             .selectExpr(
@@ -152,6 +142,7 @@ def finish_times(steps: DataFrame) -> DataFrame:
             )
         )
         before, waiting = waiting, state.filter("waits").count()
+        # Unless they are all on loops, fewer steps wait after each pass.
         if waiting in (0, before):
             break
         settled.append(state.filter("NOT waits AND next IS NULL"))

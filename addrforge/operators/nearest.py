@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from addrforge.operators.joins import lookup
 from addrforge.operators.merge import union_all
-from addrforge.sources.scratch import checkpoint
+from addrforge.sources.scratch import checkpoint, stage
 
 METRES_PER_DEGREE = 111_195.0
 TIE_M = 0.001
@@ -90,9 +90,8 @@ def _subdivide(
         F.expr(f"least(width_bucket(lon, west, east, {_CUTS}), {_CUTS})"),
         F.expr(f"least(width_bucket(lat, south, north, {_CUTS}), {_CUTS})"),
     )
-    moved = checkpoint(
-        lookup(places, crowded, "cell", "inner").select("cell", box.alias("box"), *_PLACE)
-    )
+    inside = lookup(places, crowded, "cell", "inner")
+    moved = stage(inside.select("cell", box.alias("box"), *_PLACE))
     centres = _boxes(moved, "cell", "box").selectExpr(
         "cell",
         "box",
@@ -110,21 +109,19 @@ def _subdivide(
         }
     )
     limits = bounded.groupBy("box").agg(F.least(F.min("at_most"), F.lit(radius_m)).alias("limit"))
-    relevant = lookup(bounded, limits, "box").filter(
-        F.col("at_least") <= F.col("limit") + 2 * TIE_M
-    )
+    relevant = lookup(bounded, limits, "box").filter(f"at_least <= limit + {2 * TIE_M}")
     return (
         moved.selectExpr("box AS cell", *_PLACE),
-        checkpoint(relevant.selectExpr("box AS cell", *_ENDS, "id")),
+        stage(relevant.selectExpr("box AS cell", *_ENDS, "id")),
     )
 
 
 def nearest_segments(
     points: DataFrame, segments: DataFrame, radius_m: float, points_per_cell: int = POINTS_PER_CELL
 ) -> DataFrame:
-    """Add to points (``lon``, ``lat``) the ``distance_m`` and ``nearest_id`` of the nearest of the
-    segments (``id``, ``x1``, ``y1``, ``x2``, ``y2``), or nulls if none is within the radius.
+    """Add ``nearest_id`` and ``distance_m``, or nulls if no segment is within the radius.
 
+    Points have ``lon`` and ``lat``; segments have ``id``, ``x1``, ``y1``, ``x2`` and ``y2``.
     Segments within a millimetre of the least distance tie, and the lowest id wins.
     """
     distinct_segments = segments.groupBy(*_ENDS).agg(F.min("id").alias("id"))

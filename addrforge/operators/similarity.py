@@ -119,9 +119,9 @@ def _prefix_pairs(sets: DataFrame, block: str, share: Fraction, side: str) -> Da
 
 
 def similar_texts(texts: DataFrame, block: str, threshold: float) -> DataFrame:
-    """All pairs of different texts of a block whose trigram sets have a Jaccard ``similarity`` of
-    at least ``threshold``, each pair once. The rows (``block``, ``text``) must be distinct.
+    """Each pair of texts in a block whose trigrams have at least that Jaccard ``similarity``.
 
+    The rows (``block``, ``text``) must be distinct, and a pair comes once, in either order.
     Candidates share two grams of a short prefix (Wang, Li and Feng, 2012), are of similar size,
     and differ in few enough bits of their sketches (Sandes, Teodoro and Melo, 2020).
     """

@@ -3,7 +3,7 @@
 A group that needs few zones is one tile. A larger one is cut along its longer axis into tiles with
 equal numbers of distinct places, again and again, and its zones are shared out among them. Each
 tile is then clustered by Lloyd's algorithm in a task of its own. Nothing is random, so a rerun
-gives the same zones.
+gives the same zones. Along a cut, a few points may lie nearer to a centre in the next tile.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ def _tile_clustering() -> Callable:
     """An ``applyInPandas`` function, nested so that executors need not have this package."""
 
     def halve(places: np.ndarray, members: np.ndarray, zones: int) -> list[np.ndarray]:
+        """Starting zones of about equal size, from cuts along the wider axis."""
         if zones == 1:
             return [members]
         axis = places[members].var(axis=0).argmax()
@@ -64,6 +65,7 @@ def _tile_clustering() -> Callable:
             if weight[nearest != zone].sum() <= _SETTLED_SHARE * weight.sum():
                 break
             zone = nearest
+            # A zone that has lost all its places takes the worst-served place of another.
             gap = ((places - centres[zone]) ** 2).sum(axis=1)
             for deserted in np.flatnonzero(np.bincount(zone, minlength=zones) == 0):
                 can_leave = np.bincount(zone)[zone] > 1
@@ -112,11 +114,7 @@ def assign_zones(
 
     A group gets a zone per ``points_per_zone`` points, rounded up, if it has that many places.
     """
-    # Adding zero turns -0.0 into 0.0, which grouping and joining treat as the same place anyway.
-    keyed = points.withColumns(
-        {"group": F.col(group), "lon": F.expr("lon + 0"), "lat": F.expr("lat + 0")}
-    )
-    keyed = checkpoint(keyed)
+    keyed = checkpoint(points.withColumn("group", F.col(group)))
     places = keyed.groupBy(*_PLACE).agg(F.count("*").alias("weight"))
     zones = F.least(F.ceil(F.sum("weight") / points_per_zone), F.count("*"))
     wanted = places.groupBy("group").agg(F.expr("1L AS first_zone"), zones.alias("zones"))

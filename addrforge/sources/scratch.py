@@ -32,7 +32,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage. Suits narrow rows that are read back whole."""
+    """Compute the rows now and cut their lineage. Suits narrow rows that are read back whole.
+
+    The result inherits Spark's estimate of its size. A loop that joins its state to itself would
+    square that estimate in every pass, until planning stalls; it has to use :func:`stage`.
+    """
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
 

@@ -74,3 +74,8 @@ def test_task_functions_load_without_this_package(tmp_path):
     ]
     program = "import pickle, sys; sys.modules['addrforge'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(functions), check=True)
+
+
+def test_size_estimates_do_not_grow_with_the_number_of_passes(spark):
+    ends = graph.chain_ends(spark.range(200).selectExpr("id AS node", "nullif(id - 1, -1) AS next"))
+    assert ends._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**30
