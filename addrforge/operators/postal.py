@@ -22,6 +22,10 @@ from addrforge.sources.scratch import checkpoint
 
 REJECTION_REASONS = ("inactive", "bad_city_code", "unknown_city")
 
+# Conditions on classified rows.
+IS_USABLE = "reason IS NULL"
+IS_VALID = "reason IS NULL OR reason = 'unknown_city'"
+
 # 2^14 registers give a distinct count a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
 
@@ -61,7 +65,7 @@ def clean(raw: DataFrame, keep: Sequence[str] = ("row_no",)) -> DataFrame:
 
 def winners(classified: DataFrame, order: Sequence[str]) -> DataFrame:
     """The last usable row of each code, in the columns of the postal code table, and its place."""
-    usable = classified.filter("reason IS NULL")
+    usable = classified.filter(IS_USABLE)
     last = keep_last(
         usable.select("code", *order, "city_id", "neighborhood", "complement"), ["code"], order
     )
@@ -77,7 +81,7 @@ def winners(classified: DataFrame, order: Sequence[str]) -> DataFrame:
 def triage(staged: DataFrame, cities: DataFrame) -> DataFrame:
     """Every staged row with its code's ``winner_row_no``, and a ``reason`` unless it won."""
     rows = classify(staged, cities)
-    last = rows.filter("reason IS NULL").groupBy("code").agg(F.max("row_no").alias("winner_row_no"))
+    last = rows.filter(IS_USABLE).groupBy("code").agg(F.max("row_no").alias("winner_row_no"))
     superseded = F.when(F.col("row_no") < F.col("winner_row_no"), "superseded")
     return lookup(rows, last, "code").select(
         *staged.columns,
@@ -305,7 +309,7 @@ def approximate_counts(staged: DataFrame) -> DataFrame:
 
 def quality_counts() -> list[Column]:
     """Aggregates over classified rows: how many there are, and how many of each kind."""
-    usable = F.isnull("reason")
+    usable = F.expr(IS_USABLE)
     return [
         F.count("*").alias("row_count"),
         *[F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECTION_REASONS],

@@ -14,7 +14,7 @@ from addrforge.functions.times import timestamp
 from addrforge.operators import merge
 from addrforge.operators.barrier import compute_once
 from addrforge.operators.joins import lookup
-from addrforge.operators.postal import valid_rows
+from addrforge.operators.postal import IS_VALID, valid_rows
 from addrforge.operators.similarity import similar_rows
 from addrforge.sources.scratch import checkpoint
 
@@ -42,7 +42,7 @@ def delivered_streets(classified: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The last row is chosen first, so one without a street or city hides the earlier ones.
     """
-    valid = classified.filter("reason IS NULL OR reason = 'unknown_city'")
+    valid = classified.filter(IS_VALID)
     last = merge.keep_last(valid.select("code", *order, "city_id", "street"), ["code"], order)
     named = last.filter(F.isnotnull("city_id") & is_filled("street"))
     return split_streets(named).selectExpr(

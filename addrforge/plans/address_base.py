@@ -18,8 +18,8 @@ from addrforge.plans import AS_OF
 from addrforge.plans.cities.backfill import run_backfill
 from addrforge.plans.cities.seed import run_seed, seed_expectations
 from addrforge.plans.faces.load import run_face_load
-from addrforge.plans.postal.load import files_to_load, postal_changes, stage_lines
-from addrforge.plans.streets.load import street_changes
+from addrforge.plans.postal.load import commit_postal_codes, files_to_load, stage_lines
+from addrforge.plans.streets.load import commit_streets
 from addrforge.sources.delivery import packed_delivery
 from addrforge.sources.registry_files import EXPECTED_MUNICIPALITIES, read_registry
 from addrforge.sources.warehouse import Warehouse, read_tables
@@ -76,8 +76,8 @@ def run_address_base(
     stages: dict[str, Callable[[], object]] = {
         "seed": lambda: run_seed(warehouse, root, as_of=as_of, brazilian_states=brazilian_states),
         "backfill": lambda: run_backfill(warehouse, root, as_of=as_of),
-        "postal": lambda: warehouse.commit(postal_changes(warehouse, postal_lines(), as_of)),
-        "streets": lambda: warehouse.commit(street_changes(warehouse, postal_lines(), as_of)),
+        "postal": lambda: commit_postal_codes(warehouse, postal_lines(), as_of),
+        "streets": lambda: commit_streets(warehouse, postal_lines(), as_of),
         "faces": lambda: run_face_load(warehouse, root),
         "validate": lambda: _validate_keys(warehouse),
     }

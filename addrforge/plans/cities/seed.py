@@ -27,16 +27,17 @@ SEED_PACKAGE = "geography_seed"
 QUARANTINE = "seed_quarantine"
 REPORT = "seed_report"
 
+_REPORT_SCHEMA = "check_name string, observed bigint, passed boolean"
+
 
 def seed_expectations(states: DataFrame, seeded: DataFrame) -> list[checks.Expectation]:
     """What the state and city tables should look like after a complete seed."""
     has_code = "external_code IS NOT NULL"
+    repeated = checks.duplicate_keys(seeded, cities.CITY_KEY)
     return [
         checks.Expectation("states", states.filter(has_code), at_least=EXPECTED_STATES),
         checks.Expectation("cities", seeded.filter(has_code), at_least=EXPECTED_CITIES),
-        checks.Expectation(
-            "duplicate_cities", checks.duplicate_keys(seeded, cities.CITY_KEY), at_most=0
-        ),
+        checks.Expectation("duplicate_cities", repeated, at_most=0),
     ]
 
 
@@ -109,9 +110,7 @@ def run_seed(
             "states": states,
             "cities": seeded,
             QUARANTINE: rejected.select("path", "line_no", "line", "reason"),
-            REPORT: literal_rows(
-                spark, report, "check_name string, observed bigint, passed boolean"
-            ),
+            REPORT: literal_rows(spark, report, _REPORT_SCHEMA),
             **own_run(warehouse, run, steps, as_of),
         }
     )

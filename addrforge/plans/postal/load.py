@@ -40,45 +40,54 @@ def stage_lines(files: DataFrame, cities: DataFrame, delimiter: str | None = Non
     return stage(lines.withColumn("reason", F.coalesce(reason, "reason")))
 
 
-def postal_changes(
+def _file_counts(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("path").agg(
+        F.count("record_no").alias("records"),
+        F.expr(f"count_if({postal.IS_VALID}) AS valid_records"),
+        F.expr(f"count_if({postal.IS_USABLE}) AS known_city"),
+    )
+
+
+def _changes(
     warehouse: Warehouse,
     lines: DataFrame,
     as_of: datetime,
     earlier_report: DataFrame | None = None,
     is_last: bool = True,
 ) -> dict[str, Change]:
-    """What staged lines change in the postal code table and in the records of their load."""
+    """What a wave's staged lines change in the postal code table and in the load's records."""
     winners = postal.winners(lines, RECORD_ORDER).drop("record_no")
-    counts = lines.groupBy("path").agg(
-        F.count("record_no").alias("records"),
-        F.expr("count_if(reason IS NULL OR reason = 'unknown_city') AS valid_records"),
-        F.expr("count_if(reason IS NULL) AS known_city"),
-    )
     rejected = lines.filter("reason != 'empty_file'").select("path", "line_no", *FIELDS, "reason")
-
+    tallies = [_file_counts(lines)]
     if earlier_report is None:
         winners = stage(winners)
-        tallies = [counts]
-        records = {ORIGINS: winners.select("cep", "path"), QUARANTINE: rejected}
+        changes = {ORIGINS: winners.select("cep", "path"), QUARANTINE: rejected}
     else:
         # A code goes to the file with the later path, whichever of the two is committed first.
         origins = warehouse.read(ORIGINS).withColumnRenamed("path", "displaced")
         contested = winners.join(origins, "cep", "left")
         winners = stage(contested.filter("displaced IS NULL OR displaced < path"))
-        displaced = winners.selectExpr("displaced AS path", "-1 AS applied").dropna()
-        tallies = [counts, earlier_report.filter(F.col("path") != TOTAL), displaced]
-        records = {
+        tallies.append(earlier_report.filter(F.col("path") != TOTAL))
+        tallies.append(winners.selectExpr("displaced AS path", "-1 AS applied").dropna())
+        changes = {
             ORIGINS: Patch(winners.select("cep", "path"), ["cep"]),
             QUARANTINE: Append(rejected),
         }
+    tallies.append(winners.selectExpr("path", "1 AS applied"))
+    changes[REPORT] = with_total(merge.union_all(tallies).fillna(0), "path")
 
+    # Only the last wave rewrites the table; the others write just the codes that they change.
     stored, incoming = warehouse.read("postal_codes"), merge.stamp(winners.drop("path"), as_of)
     if is_last:
-        table = merge.upsert(stored, incoming, ["cep"])
+        changes["postal_codes"] = merge.upsert(stored, incoming, ["cep"])
     else:
-        table = Patch(merge.upserted_rows(stored, incoming, ["cep"]), ["cep"])
-    report = merge.union_all([*tallies, winners.selectExpr("path", "1 AS applied")]).fillna(0)
-    return {"postal_codes": table, REPORT: with_total(report, "path"), **records}
+        changes["postal_codes"] = Patch(merge.upserted_rows(stored, incoming, ["cep"]), ["cep"])
+    return changes
+
+
+def commit_postal_codes(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> None:
+    """Load lines that are staged already, in one commit. This ends any load that was stopped."""
+    warehouse.commit(_changes(warehouse, lines, as_of), progress={REPORT: None})
 
 
 def run_postal_load(
@@ -102,7 +111,7 @@ def run_postal_load(
 
     def apply(wave: Wave) -> dict[str, Change]:
         lines = stage_lines(wave.files, warehouse.read("cities"), delimiter)
-        return postal_changes(warehouse, lines, as_of, wave.report, wave.is_last)
+        return _changes(warehouse, lines, as_of, wave.report, wave.is_last)
 
     files = files_to_load(warehouse.spark, root, ufs)
     identity = {"root": root, "ufs": sorted(ufs), "delimiter": delimiter}

@@ -14,7 +14,7 @@ from addrforge.plans import AS_OF
 from addrforge.plans.postal.load import RECORD_ORDER, files_to_load, stage_lines
 from addrforge.sources.delivery import packed_delivery
 from addrforge.sources.scratch import stage
-from addrforge.sources.warehouse import Change, Warehouse
+from addrforge.sources.warehouse import Warehouse
 
 REPORT = "street_load_report"
 
@@ -29,16 +29,18 @@ def _report(lines: DataFrame, delivered: DataFrame, postal_codes: DataFrame) ->
     return with_total(merge.union_all(tallies).fillna(0), "path")
 
 
-def street_changes(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> dict[str, Change]:
-    """What staged postal lines change in the street and postal code tables, with a report."""
+def commit_streets(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> None:
+    """Commit the streets and links that staged postal lines name, with a report."""
     stored, postal_codes = warehouse.read_all("streets", "postal_codes")
     delivered = stage(streets.delivered_streets(lines, RECORD_ORDER))
     identified = streets.identify(delivered, stored, postal_codes)
-    return {
-        "streets": merge.upsert(stored, merge.stamp(identified, as_of), ["id"]),
-        "postal_codes": streets.link_postal_codes(postal_codes, delivered, identified, as_of),
-        REPORT: _report(lines, delivered, postal_codes),
-    }
+    warehouse.commit(
+        {
+            "streets": merge.upsert(stored, merge.stamp(identified, as_of), ["id"]),
+            "postal_codes": streets.link_postal_codes(postal_codes, delivered, identified, as_of),
+            REPORT: _report(lines, delivered, postal_codes),
+        }
+    )
 
 
 def run_street_load(
@@ -56,7 +58,7 @@ def run_street_load(
     """
     files = files_to_load(warehouse.spark, root, ufs)
     lines = stage_lines(files, warehouse.read("cities"), delimiter)
-    warehouse.commit(street_changes(warehouse, lines, as_of))
+    commit_streets(warehouse, lines, as_of)
 
 
 def load_streets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,9 +86,8 @@ def load_in_waves(
         first, last, total = queue.agg(F.min(path), F.max(path), F.count("*")).head()
         commits += 1
         # The range lets the scan skip the other waves' files; the join then picks this wave's.
-        chosen = files.filter(F.col("path").between(first, last)).join(
-            F.broadcast(queue.filter(in_wave)), "path", "left_semi"
-        )
+        in_range = files.filter(F.col("path").between(first, last))
+        chosen = in_range.join(F.broadcast(queue.filter(in_wave)), "path", "left_semi")
         wave = Wave(chosen, earlier, commits * size >= total)
         warehouse.commit(apply(wave), progress={report: mark(wave.is_last)})
         log.info("committed the files from %s to %s", first, last)

@@ -1,6 +1,6 @@
 """Brute-force versions, in plain Python, of the jobs that read files or walk graphs.
 
-They share no code with the library: one row at a time, nested loops, the standard CSV and JSON
+They share no logic with the library: one row at a time, nested loops, the standard CSV and JSON
 parsers. A method named like a query returns that query's rows.
 """
 

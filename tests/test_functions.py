@@ -1,4 +1,4 @@
-"""Column expressions, on hand-picked and on random text."""
+"""Column expressions, on hand-picked and random text. The broken JSON is made up too."""
 
 import uuid
 from datetime import datetime
