@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     # A repeated key inside a JSON object keeps its last value instead of spoiling the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Deliveries consist of many small files, and their rows cost more to parse than to read.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Each wave of a load and each batch of a stream needs the same few hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -34,21 +34,21 @@ def watch(
     return reader.parquet(folder)
 
 
-def replay(warehouse: Warehouse, table: str, min_batches: int = 3) -> DataFrame:
+def replay(warehouse: Warehouse, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, to fill a streaming job from history.
 
     Its files are streamed where they lie. A file is the least that a batch can take, so a table
     with too few of them is first copied, without a shuffle, with a file per task and batch.
     """
     spark, rows, folders = warehouse.spark, warehouse.read(table), warehouse.folders(table)
-    if len(folders) == 1 and len(rows.inputFiles()) >= min_batches:
+    if len(folders) == 1 and len(rows.inputFiles()) >= batches:
         folder = folders[0]
     else:
         folder = scratch_folder(spark, "replay")
         per_task = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).head()[0] or 0
-        rows.write.option("maxRecordsPerFile", ceil(per_task / min_batches)).parquet(folder)
+        rows.write.option("maxRecordsPerFile", ceil(per_task / batches)).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    files_per_batch = min(max(len(rows.inputFiles()) // min_batches, 1), FILES_PER_BATCH)
+    files_per_batch = min(ceil(len(rows.inputFiles()) / batches), FILES_PER_BATCH)
     return watch(spark, folder, table, files_per_batch)
 
 

@@ -88,8 +88,8 @@ def test_face_files_that_arrive_in_a_folder_in_reverse_order(spark, awkward_dir,
     assert_same_rows(summary, model.stream_face_reloads())
 
 
-@pytest.mark.parametrize(("files", "batches"), [(1, 3), (7, 4)])
-def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files, batches):
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files):
     for number in range(files):
         events = [{"id": str(n)} for n in range(number, 70, files)]
         write_rows(tmp_path / "log_events.parquet" / f"{number}.parquet", "log_events", events)
@@ -100,5 +100,5 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files,
         return {}
 
     drain(replay(warehouse, "log_events"), warehouse, "sizes", note_size)
-    assert (len(sizes), sum(sizes)) == (batches, 70)
+    assert (len(sizes), sum(sizes)) == (3, 70)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
