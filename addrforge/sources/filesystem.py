@@ -49,12 +49,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> bool:
+    """Like :func:`create_file`, for a text in UTF-8."""
+    return create_file(spark, location, text.encode())
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> bool:
     """Make a small file appear whole. Returns False, changing nothing, if it exists already."""
     system, path = _locate(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     return not system.exists(path) and system.rename(draft, path)
@@ -64,3 +69,9 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, path = _locate(spark, folder)
     system.mkdirs(path)
+
+
+def rename(spark: SparkSession, draft: str, location: str) -> bool:
+    """Give a finished file or folder its name. Returns False if that name is taken."""
+    system, path = _locate(spark, location)
+    return not system.exists(path) and system.rename(_locate(spark, draft)[1], path)
