@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import json
+import secrets
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Options under which ``from_json`` accepts standard JSON only.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Options under which ``from_json`` accepts standard JSON only, with strings of any length.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
+_SEAL = secrets.token_hex(8)
+# A variant holds up to 128 MB, and may take nearly four times the bytes of its text.
+_SAFE_BYTES = 32 << 20
 
 
 def constant(value: Any, data_type: str) -> Column:
@@ -17,26 +26,36 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _enclosed(text: Column | str) -> Column:
-    """Spark stops reading after the first JSON value; enclosed, trailing text is an error."""
-    return F.concat(F.lit('{"outer":[{"value":'), text, F.lit("}]}"))
+def parse_as(text: Column | str, data_type: str) -> Column:
+    """JSON text as a value of ``data_type``; null unless it is exactly one value of that type.
 
+    Spark stops reading after the first JSON value, so the text is parsed as the content of a list
+    between two keys that it cannot know. Whatever follows its value either breaks that frame or
+    shows up in it. Unlike a single variant, the result has no size limit, so this suits whole
+    files.
+    """
+    opening, closing = f'{{"frame":{{"<{_SEAL}":[', f'],"{_SEAL}>":[]}}}}'
+    schema = f"frame map<string, array<{data_type}>>, _corrupt_record string"
+    attempt = F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), schema, STRICT_JSON)
 
-def parse_object(text: Column | str) -> Column:
-    """The members of a JSON object as ``map<string,variant>``; null for any other text."""
-    document = F.try_parse_json(_enclosed(text))
-    return F.try_variant_get(document, "$.outer[0].value", "map<string,variant>")
+    def is_intact(parsed: Column) -> Column:
+        return (
+            parsed["_corrupt_record"].isNull()
+            & (F.map_keys(parsed["frame"]) == F.lit([f"<{_SEAL}", f"{_SEAL}>"]))
+            & (F.size(parsed["frame"][f"<{_SEAL}"]) == 1)
+        )
 
+    return F.get(F.get(F.filter(F.array(attempt), is_intact), 0)["frame"][f"<{_SEAL}"], 0)
 
-def parse_as(text: Column | str, data_type: str) -> Column:
-    """JSON text as a value of ``data_type``; null unless the whole text fits that type.
 
-    Unlike a single variant, the result has no size limit of its own, so this suits whole files.
+def parse_object(text: Column | str) -> Column:
+    """The members of a JSON object as ``map<string,variant>``; null for any other text.
+
+    A text that may have failed only for its size is an error, so that it never passes as broken.
     """
-    schema = f"outer array<struct<value:{data_type}>>, _corrupt_record string"
-    attempt = F.array(F.from_json(_enclosed(text), schema, STRICT_JSON))
-    clean = F.get(F.filter(attempt, lambda parsed: parsed["_corrupt_record"].isNull()), 0)
-    return F.get(clean["outer"], 0)["value"]
+    failure = F.raise_error(f"a JSON text of over {_SAFE_BYTES} bytes could not be parsed")
+    too_large = F.when(F.octet_length(text) > _SAFE_BYTES, failure.cast("variant"))
+    return F.coalesce(parse_as(text, "variant"), too_large).try_cast("map<string,variant>")
 
 
 def as_text(value: Column) -> Column:

@@ -46,9 +46,9 @@ def parse_integer(text: Column | str) -> Column:
 
 
 def _normalize(text: Column | str, method: str) -> Column:
-    """Call ICU. Spark allows such a call in a projection, but not in a join or an aggregate."""
+    """Call ICU unless it is ASCII. Spark allows that in a projection, not a join or aggregate."""
     call = F.java_method(F.lit(_NORMALIZER), F.lit(method), text, F.lit(False))
-    return F.when(F.isnotnull(text), call)
+    return F.coalesce(F.when(F.octet_length(text) != F.length(text), call), text)
 
 
 def compose(text: Column | str) -> Column:

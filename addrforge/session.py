@@ -6,7 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Results depend on these, so jobs set them in whatever session they are given.
+REQUIRED_SETTINGS = {
+    # A repeated key inside a JSON object keeps its last value instead of spoiling the document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 DEFAULT_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution measures each join side before broadcasting it and splits hot keys.
@@ -14,8 +21,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # A repeated key inside a JSON object keeps its last value instead of spoiling the document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Deliveries consist of many small files, and their rows cost more to parse than to read.
     "spark.sql.files.openCostInBytes": "512k",
@@ -36,3 +41,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def require_settings(spark: SparkSession) -> None:
+    """Give a session, whoever made it, the settings that results depend on."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)

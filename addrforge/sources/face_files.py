@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.functions import geometry
-from addrforge.functions.documents import as_text, parse_as, parse_object, with_members
+from addrforge.functions.documents import as_text, parse_as, with_members
 from addrforge.functions.text import strip_to_empty
 from addrforge.operators.barrier import compute_once
 from addrforge.sources.delivery import read_section, utf8_text
@@ -74,7 +74,8 @@ def _parse_collections(files: DataFrame) -> DataFrame:
     texts = files.withColumn("text", F.when(F.isnull("problem"), utf8_text(F.col("content"))))
     parsed = compute_once(texts, collection=parse_as("text", "struct<features:array<variant>>"))
     # Only a file that does not fit the expected form is parsed again, to find out why.
-    misfits = compute_once(parsed, members=F.when(F.isnull("collection"), parse_object("text")))
+    members = parse_as("text", "struct<features:variant>")
+    misfits = compute_once(parsed, members=F.when(F.isnull("collection"), members))
     problem = (
         F.when(F.isnotnull("collection"), F.lit(None))
         .when(F.isnull("members"), "invalid_json")
