@@ -1,86 +1,158 @@
 """k-means within each group of points, for groups of any size.
 
-A group that needs few zones is one tile. A larger one is cut along its longer axis into tiles with
-equal numbers of distinct places, again and again, and its zones are shared out among them. Each
-tile is then clustered by Lloyd's algorithm in a task of its own. Nothing is random, so a rerun
-gives the same zones. Along a cut, a few points may lie nearer to a centre in the next tile.
+A group is cut along its longer axis into tiles of bounded size, and its zones are shared out among
+them. Each tile is clustered by Lloyd's algorithm in a task of its own. That gives the start for
+passes of the same algorithm over the whole group, in which every tile also sees the centres within
+its reach, until nearly all points are at their nearest centre. Nothing is random, so a rerun gives
+the same zones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from addrforge.operators.checks import require_none
 from addrforge.operators.joins import lookup
 from addrforge.operators.merge import union_all
 from addrforge.operators.ordering import number_rows
-from addrforge.sources.scratch import checkpoint
+from addrforge.sources.scratch import checkpoint, stage
 
 # With ``points_per_zone``, this bounds the number of places that one task holds.
 ZONES_PER_TILE = 400
+# At most this share of a group's points ends up nearer to another centre than to its own.
+MISPLACED_SHARE = 0.04
 
 _TILE = ["group", "first_zone"]
 _PLACE = ["group", "lon", "lat"]
-_MAX_ITERATIONS = 300
-_SETTLED_SHARE = 0.005
-_DISTANCE_ROWS = 512
+_ZONE = ["group", "zone"]
+_CENTRE = ["center_lon", "center_lat"]
+_TILE_MISPLACED_SHARE = 0.005
+_DISTANCES_AT_ONCE = 1 << 18
+_GAP = "sqrt(pow(lon - center_lon, 2) + pow(lat - center_lat, 2))"
+
+
+def _halve(places: np.ndarray, members: np.ndarray, zones: int) -> list[np.ndarray]:
+    """Starting zones of about equal size, from cuts along the wider axis."""
+    if zones == 1:
+        return [members]
+    axis = places[members].var(axis=0).argmax()
+    members = members[np.argsort(places[members, axis], kind="stable")]
+    lower = zones // 2
+    cut = len(members) * lower // zones
+    return _halve(places, members[:cut], lower) + _halve(places, members[cut:], zones - lower)
+
+
+def _nearer_centre(places: np.ndarray, own: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each place the nearest of the centres, or -1 if none is nearer than its own."""
+    blocks = np.array_split(places, len(places) * len(centres) // _DISTANCES_AT_ONCE + 1)
+    gaps = ((b[:, :1] - centres[:, 0]) ** 2 + (b[:, 1:] - centres[:, 1]) ** 2 for b in blocks)
+    nearest = np.concatenate([gap.argmin(axis=1) for gap in gaps])
+    gain = np.hypot(*(places - own).T) - np.hypot(*(places - centres[nearest]).T)
+    return np.where(gain > 1e-13, nearest, -1)
+
+
+def _cluster_tile(tile: pd.DataFrame) -> pd.DataFrame:
+    """Lloyd's algorithm. Every pass lowers the summed squared distances, so it comes to an end."""
+    tile = tile.iloc[np.lexsort((tile["lat"], tile["lon"]))]
+    places = np.stack([tile["lon"], tile["lat"]], axis=1)
+    weight, zones = tile["weight"].to_numpy(), int(tile["zones"].iloc[0])
+    zone = np.empty(len(tile), dtype=np.int64)
+    for number, members in enumerate(_halve(places, np.arange(len(tile)), zones)):
+        zone[members] = number
+    while True:
+        sums = [np.bincount(zone, weight * places[:, axis]) for axis in (0, 1)]
+        centres = np.stack(sums, axis=1) / np.bincount(zone, weight)[:, None]
+        nearer = _nearer_centre(places, centres[zone], centres)
+        if weight[nearer >= 0].sum() <= _TILE_MISPLACED_SHARE * weight.sum():
+            break
+        zone = np.where(nearer >= 0, nearer, zone)
+        # A zone that has lost all its places takes the worst-served place of another.
+        gap = ((places - centres[zone]) ** 2).sum(axis=1)
+        for deserted in np.flatnonzero(np.bincount(zone, minlength=zones) == 0):
+            can_leave = np.bincount(zone)[zone] > 1
+            zone[np.where(can_leave, gap, -1).argmax()] = deserted
+    found = dict(zip(_CENTRE, centres[zone].T, strict=True))
+    return tile.drop(columns="zones").assign(zone=zone + tile["first_zone"].iloc[0], **found)
+
+
+def _recentred(places: DataFrame) -> DataFrame:
+    """The places with their zones' means, from decimal sums that the order of rows cannot sway."""
+    exact = "cast({0} AS decimal(19,16)) * cast(weight AS decimal(12))"
+    means = [
+        F.expr(f"double(sum({exact.format(axis)})) / sum(weight) AS center_{axis}")
+        for axis in ("lon", "lat")
+    ]
+    return lookup(places.drop(*_CENTRE), places.groupBy(*_ZONE).agg(*means), _ZONE)
+
+
+def _centres_in_reach(places: DataFrame) -> DataFrame:
+    """For each tile, the centres that may be nearer to one of its places than that place's own.
+
+    Tiles are compared with boxes around bundles of neighbouring centres, not with every centre.
+    ``anchor`` is the place of a zone that is nearest to its centre.
+    """
 
+    def box(lon: str, lat: str, margin: str) -> Column:
+        low = f"min({lon} - {margin}) AS west, min({lat} - {margin}) AS south"
+        high = f"max({lon} + {margin}) AS east, max({lat} + {margin}) AS north"
+        return F.expr(f"struct({low}, {high})")
+
+    anchor = F.expr(f"min_by(array(lon, lat), struct({_GAP}, lon, lat)) AS anchor")
+    bundles = (
+        places.groupBy(*_ZONE, *_CENTRE)
+        .agg(anchor)
+        .groupBy("group", F.floor(F.col("zone") / ZONES_PER_TILE))
+        .agg(
+            box(*_CENTRE, "0").alias("box"),
+            F.collect_list(F.struct("zone", *_CENTRE, "anchor")).alias("centres"),
+        )
+    )
+    reaches = places.groupBy(*_TILE).agg(box("lon", "lat", f"({_GAP} + 1e-12)").alias("reach"))
+    return (
+        lookup(reaches, bundles, "group", "inner")
+        .filter("box.west <= reach.east AND box.east >= reach.west")
+        .filter("box.south <= reach.north AND box.north >= reach.south")
+        .selectExpr("group AS owner", "first_zone AS tile", "inline(centres)")
+    )
 
-def _tile_clustering() -> Callable:
-    """An ``applyInPandas`` function, nested so that executors need not have this package."""
 
-    def halve(places: np.ndarray, members: np.ndarray, zones: int) -> list[np.ndarray]:
-        """Starting zones of about equal size, from cuts along the wider axis."""
-        if zones == 1:
-            return [members]
-        axis = places[members].var(axis=0).argmax()
-        members = members[np.argsort(places[members, axis], kind="stable")]
-        lower = zones // 2
-        cut = len(members) * lower // zones
-        return halve(places, members[:cut], lower) + halve(places, members[cut:], zones - lower)
+def _propose_moves(tile: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+    """Mark the ``misplaced`` places and their ``next_zone``. Anchors stay, so no zone empties."""
+    centres = centres.sort_values("zone")
+    places, zones = tile[["lon", "lat"]].to_numpy(), centres["zone"].to_numpy()
+    nearer = _nearer_centre(places, tile[_CENTRE].to_numpy(), centres[_CENTRE].to_numpy())
+    anchors = np.stack(centres["anchor"])[np.searchsorted(zones, tile["zone"])]
+    moves = (nearer >= 0) & (places != anchors).any(axis=1)
+    return tile.assign(
+        misplaced=nearer >= 0, next_zone=np.where(moves, zones[nearer], tile["zone"])
+    )
 
-    def centres_of(places: np.ndarray, weight: np.ndarray, zone: np.ndarray) -> np.ndarray:
-        sums = [np.bincount(zone, weight * places[:, axis]) for axis in (0, 1)]
-        return np.stack(sums, axis=1) / np.bincount(zone, weight)[:, None]
-
-    def nearest_centre(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        blocks = np.array_split(places, len(places) // _DISTANCE_ROWS + 1)
-        gaps = ((b[:, :1] - centres[:, 0]) ** 2 + (b[:, 1:] - centres[:, 1]) ** 2 for b in blocks)
-        return np.concatenate([gap.argmin(axis=1) for gap in gaps])
-
-    def cluster(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.iloc[np.lexsort((tile["lat"], tile["lon"]))]
-        places = np.stack([tile["lon"], tile["lat"]], axis=1)
-        weight, zones = tile["weight"].to_numpy(), int(tile["zones"].iloc[0])
-        zone = np.empty(len(tile), dtype=np.int64)
-        for number, members in enumerate(halve(places, np.arange(len(tile)), zones)):
-            zone[members] = number
-        for _ in range(_MAX_ITERATIONS):
-            centres = centres_of(places, weight, zone)
-            nearest = nearest_centre(places, centres)
-            if weight[nearest != zone].sum() <= _SETTLED_SHARE * weight.sum():
-                break
-            zone = nearest
-            # A zone that has lost all its places takes the worst-served place of another.
-            gap = ((places - centres[zone]) ** 2).sum(axis=1)
-            for deserted in np.flatnonzero(np.bincount(zone, minlength=zones) == 0):
-                can_leave = np.bincount(zone)[zone] > 1
-                zone[np.where(can_leave, gap, -1).argmax()] = deserted
-        centres = centres_of(places, weight, zone)[zone]
-        return pd.DataFrame(
-            {
-                **{name: tile[name].to_numpy() for name in _PLACE},
-                "zone": zone + tile["first_zone"].iloc[0],
-                "center_lon": centres[:, 0],
-                "center_lat": centres[:, 1],
-            }
-        )
 
-    return cluster
+def _settle(places: DataFrame) -> DataFrame:
+    """Lloyd's passes across the borders of tiles, each over the groups that still need one."""
+    settled = []
+    while True:
+        marked = places.withColumns({"misplaced": F.lit(False), "next_zone": F.lit(0)})
+        beside = _centres_in_reach(places).groupBy("owner", "tile")
+        tiles = places.groupBy(*_TILE).cogroup(beside)
+        judged = stage(tiles.applyInPandas(_propose_moves, marked.schema))
+        unsettled = stage(
+            judged.groupBy("group")
+            .agg(
+                F.expr("sum(if(misplaced, weight, 0)) / sum(weight) AS share"),
+                F.expr("bool_and(zone = next_zone) AS is_stuck"),
+            )
+            .filter(F.col("share") > MISPLACED_SHARE)
+        )
+        settled.append(lookup(judged, unsettled, "group", "left_anti").select(*places.columns))
+        if unsettled.isEmpty():
+            return union_all(settled)
+        require_none(unsettled.filter("is_stuck"), "the zones of a group cannot be made compact")
+        moved = lookup(judged.withColumn("zone", F.col("next_zone")), unsettled, "group", "semi")
+        places = stage(_recentred(moved.select(*places.columns)))
 
 
 def _spread(axis: str) -> Column:
@@ -129,8 +201,13 @@ def assign_zones(
         tiles = _cut(oversized, zones_per_tile)
 
     schema = (
-        f"group {dict(points.dtypes)[group]}, lon double, lat double,"
-        " zone int, center_lon double, center_lat double"
+        f"group {dict(points.dtypes)[group]}, lon double, lat double, weight bigint,"
+        " first_zone bigint, zone int, center_lon double, center_lat double"
+    )
+    zoned, *cut = (part.groupBy(*_TILE).applyInPandas(_cluster_tile, schema) for part in finished)
+    # The places of a group that is one tile have seen all of its centres already.
+    if cut:
+        zoned = zoned.unionByName(_settle(stage(union_all(cut))))
+    return lookup(keyed, zoned.select(*_PLACE, "zone", *_CENTRE), _PLACE).select(
+        *points.columns, "zone", *_CENTRE
     )
-    zoned = union_all(finished).groupBy(*_TILE).applyInPandas(_tile_clustering(), schema)
-    return lookup(keyed, zoned, _PLACE).select(*points.columns, "zone", "center_lon", "center_lat")
