@@ -29,7 +29,10 @@ _NAME = ["uf", "entry_key"]
 
 @dataclass(frozen=True)
 class MatcherResult:
-    """The scored ``matches`` of uncoded cities, and one row of held-out ``evaluation``."""
+    """The scored ``matches`` of uncoded cities, and one row of held-out ``evaluation``.
+
+    Its baseline is the rule that needs no learning: a match is where the folded names are equal.
+    """
 
     matches: DataFrame
     evaluation: DataFrame
@@ -56,7 +59,8 @@ def _candidate_pairs(cities: DataFrame, entries: DataFrame) -> DataFrame:
     """Each city with the official names (``entry_key``) that are worth comparing it with.
 
     These are all names within two edits, ignoring the city's final parentheses. To learn from, a
-    coded city also gets the name of its code and that name's two alphabetical neighbours.
+    coded city also gets the name of its code and that name's two alphabetical neighbours. A city
+    that is ``held_out`` does not, so it is tested on just the pairs that an uncoded one would get.
     """
     names = number_rows(entries.select(*_NAME).distinct(), _NAME)
     close = within_two_edits(
@@ -69,7 +73,9 @@ def _candidate_pairs(cities: DataFrame, entries: DataFrame) -> DataFrame:
     )
     nearby = lookup(around.distinct(), names, ["uf", "position"], "inner")
     by_name = lookup(cities, close, ["uf", "base_key"], "inner")
-    by_code = lookup(cities, nearby.drop("position"), ["uf", "code"], "inner")
+    by_code = lookup(
+        cities.filter("NOT held_out"), nearby.drop("position"), ["uf", "code"], "inner"
+    )
     return by_name.unionByName(by_code).distinct()
 
 
@@ -103,6 +109,7 @@ def score_matches(cities: DataFrame, states: DataFrame, entries: DataFrame) -> M
         )
         .withColumn("city_key", fold("city_name"))
         .withColumn("base_key", F.trim(F.regexp_replace("city_key", SEAT_SUFFIX, "")))
+        .withColumn("held_out", F.pmod(F.xxhash64("city_id"), HOLD_OUT_ONE_IN) == 0)
     )
     official = checkpoint(entries.select("uf", "code", "name", fold("name").alias("entry_key")))
     pairs = flag_matches(_candidate_pairs(places, official), official.drop("name"), "is_match")
@@ -111,7 +118,6 @@ def score_matches(cities: DataFrame, states: DataFrame, entries: DataFrame) -> M
             {
                 "features": _features(),
                 "label": F.expr("if(code IS NULL, NULL, double(is_match))"),
-                "held_out": F.pmod(F.xxhash64("city_id"), HOLD_OUT_ONE_IN) == 0,
             }
         )
     )
@@ -120,7 +126,7 @@ def score_matches(cities: DataFrame, states: DataFrame, entries: DataFrame) -> M
     evaluation = scored.filter("label IS NOT NULL AND held_out").selectExpr(
         "count(*) AS test_pairs",
         "avg(double(double(score >= 0.5) = label)) AS accuracy",
-        "greatest(avg(label), 1 - avg(label)) AS baseline_accuracy",
+        "avg(double(double(city_key = entry_key) = label)) AS baseline_accuracy",
         "avg(if(score >= 0.5, label, NULL)) AS precision",
         "avg(if(label = 1, double(score >= 0.5), NULL)) AS recall",
     )

@@ -16,9 +16,12 @@ from addrforge.functions.documents import constant
 from addrforge.functions.text import trigrams
 from addrforge.operators.barrier import compute_once
 from addrforge.operators.joins import lookup
-from addrforge.sources.scratch import checkpoint
+from addrforge.operators.merge import union_all
+from addrforge.sources.scratch import checkpoint, stage
 
 _PIECES = 5
+# A signature that more indexed texts than this have is refined.
+_CROWD = 50
 _FREQUENCY_SLOTS = 8_192
 _HAS_GRAMS = "length(text) >= 3"
 
@@ -26,11 +29,11 @@ _HAS_GRAMS = "length(text) >= 3"
 _CHUNK_ROWS = 1_000
 
 
-def _blanked_signatures(texts: DataFrame, block: str, growths: tuple[int, ...]) -> DataFrame:
-    """Hash each text with two of its five pieces left out, for every choice of the two.
+def _blanked_signatures(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
+    """Refine each ``signature`` by the ``rest`` of its text less two of five pieces, for any two.
 
-    Each left-out piece may have grown by one of ``growths``; the pieces are laid out for the
-    length that the text had before that.
+    Those two are the new rest. Each may have grown by one of ``growths``; the pieces are laid out
+    for the length that the rest had before that.
     """
     layouts = {
         (first, second, early if second > first + 1 else 0, early + late)
@@ -44,32 +47,60 @@ def _blanked_signatures(texts: DataFrame, block: str, growths: tuple[int, ...])
     def cut(piece: str) -> str:
         return f"int(size * ({piece}) div {_PIECES})"
 
-    head = f"left(text, {cut('first')})"
-    middle = f"substr(text, {cut('first + 1')} + shift + 1, {cut('second')} - {cut('first + 1')})"
-    tail = f"right(text, size - {cut('second + 1')})"
+    first, second = cut("first"), cut("second")
+    after_first, after_second = cut("first + 1"), cut("second + 1")
+    head, tail = f"left(rest, {first})", f"right(rest, size - {after_second})"
+    middle = f"substr(rest, {after_first} + shift + 1, {second} - {after_first})"
+    early = f"substr(rest, {first} + 1, {after_first} + shift - {first})"
+    late = f"substr(rest, {second} + shift + 1, {after_second} + growth - {second} - shift)"
+    adjacent = f"substr(rest, {first} + 1, {after_second} + growth - {first})"
+    refined = {
+        "signature": f"xxhash64(signature, size, first, second, {head}, {middle}, {tail})",
+        "rest": f"if(second = first + 1, {adjacent}, {early} || {late})",
+    }
     return (
-        texts.select(block, "text", F.inline(choices))
-        .withColumn("size", F.expr("length(text) - growth"))
-        .selectExpr(
-            block, "text", f"xxhash64(size, first, second, {head}, {middle}, {tail}) AS signature"
-        )
+        texts.select("*", F.inline(choices))
+        .withColumn("size", F.expr("length(rest) - growth"))
+        .withColumns({name: F.expr(value) for name, value in refined.items()})
+        .select(*texts.columns)
     )
 
 
+def two_edit_candidates(left: DataFrame, right: DataFrame, block: str) -> DataFrame:
+    """Pairs (``block``, ``left_text``, ``right_text``), with repeats, that may be two edits apart.
+
+    Two edits touch at most two of a text's five pieces, so the other three survive unchanged,
+    shifted by a known small amount. This is the partition filter of Li, Deng, Wang and Feng (2011)
+    with more pieces. Where many texts share three pieces, as after a long common prefix, the two
+    that were left out are cut up in turn, until the crowd is small or differs in two letters only.
+    """
+    start = ["text AS rest", "0L AS signature"]
+    probes = checkpoint(left.selectExpr(block, "text AS left_text", *start))
+    index = checkpoint(right.selectExpr(block, "text AS right_text", *start))
+    bucket, found = ["signature", block], []
+    while True:
+        probes, index = _blanked_signatures(probes, (-1, 0, 1)), _blanked_signatures(index, (0,))
+        sizes = index.filter("length(rest) > 2").groupBy(*bucket).count()
+        crowded = checkpoint(sizes.filter(F.col("count") > _CROWD).select(*bucket))
+        is_last = crowded.isEmpty()
+        sparse = index if is_last else lookup(index, crowded, bucket, "left_anti")
+        # Spark's size estimates miss the growth from exploding, so rule out a broadcast.
+        pairs = probes.join(sparse.hint("merge"), bucket)
+        found.append(pairs.select(block, "left_text", "right_text"))
+        if is_last:
+            return union_all(found)
+        probes, index = (
+            stage(lookup(side, crowded, bucket, "left_semi").distinct()) for side in (probes, index)
+        )
+
+
 def within_two_edits(left: DataFrame, right: DataFrame, block: str) -> DataFrame:
     """All pairs (``block``, ``left_text``, ``right_text``) with a Levenshtein ``distance`` up to 2.
 
-    Both sides have distinct rows (``block``, ``text``). Two edits touch at most two of a text's
-    five pieces, so the other three survive unchanged, shifted by a known small amount. This is the
-    partition filter of Li, Deng, Wang and Feng (2011) with more pieces, which keeps a common word
-    such as "Santa" from being a signature by itself.
+    Both sides have distinct rows (``block``, ``text``).
     """
-    probes = _blanked_signatures(left, block, (-1, 0, 1)).withColumnRenamed("text", "left_text")
-    index = _blanked_signatures(right, block, (0,)).withColumnRenamed("text", "right_text")
     return (
-        # Spark's size estimates miss the growth from exploding, so rule out a broadcast.
-        probes.join(index.hint("merge"), ["signature", block])
-        .select(block, "left_text", "right_text")
+        two_edit_candidates(left, right, block)
         .withColumn("distance", F.levenshtein("left_text", "right_text", 2))
         .filter("distance >= 0")
         .distinct()
