@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from addrforge.functions.documents import constant
 from addrforge.functions.times import timestamp
 from addrforge.operators.ordering import number_rows
+from addrforge.sources.scratch import checkpoint
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,20 +36,28 @@ def stamp(rows: DataFrame, as_of: datetime) -> DataFrame:
     return rows.withColumn("updated_at", timestamp(as_of))
 
 
-def _overlay(table: DataFrame, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _overlay(
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], how: str, version: str | None = None
+) -> DataFrame:
     """Join on unique keys. Where ``rows`` has the key, its columns win, nulls included."""
     given = [name for name in rows.columns if name not in keys]
     incoming = rows.select(*keys, F.struct(*given).alias("_new"))
+    stays = f"_new IS NULL OR `{version}` >= _new.`{version}`" if version else "_new IS NULL"
     columns = [
-        f"if(_new IS NULL, `{name}`, _new.`{name}`) AS `{name}`" if name in given else f"`{name}`"
+        f"if({stays}, `{name}`, _new.`{name}`) AS `{name}`" if name in given else f"`{name}`"
         for name in table.columns
     ]
     return table.join(incoming, list(keys), how).selectExpr(*columns)
 
 
-def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Update or insert ``rows``. Columns they lack are kept on update and null on insert."""
-    return _overlay(table, rows, keys, "full")
+def upsert(
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], version: str | None = None
+) -> DataFrame:
+    """Update or insert ``rows``. Columns they lack are kept on update and null on insert.
+
+    If ``version`` names a column, a stored row gives way only to a higher value in it.
+    """
+    return _overlay(table, rows, keys, "full", version)
 
 
 def upserted_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,6 +77,11 @@ def update_where(table: DataFrame, condition: Column, values: Mapping[str, Colum
     )
 
 
+def replace_keys(table: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Put ``rows`` in the place of all stored rows that agree with some row of ``keys``."""
+    return union_all([table.join(keys, keys.columns, "left_anti").select(*table.columns), rows])
+
+
 def absent_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key the table does not have yet."""
     return rows.join(table.select(*keys).distinct(), list(keys), "left_anti")
@@ -112,9 +126,10 @@ def with_stored_or_new_ids(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], after: int
 ) -> DataFrame:
     """Add ``id`` to rows with unique keys: the table's lowest for that key, or else a new one."""
-    stored = table.groupBy(*keys).agg(F.min("id").alias("_stored_id"))
-    numbered = with_new_ids(rows.join(stored, list(keys), "left"), ["_stored_id", *keys], after)
-    return numbered.withColumn("id", F.coalesce("_stored_id", "id")).drop("_stored_id")
+    stored = table.groupBy(*keys).agg(F.min("id").alias("id"))
+    matched = checkpoint(rows.join(stored, list(keys), "left"))
+    new = with_new_ids(matched.filter("id IS NULL").drop("id"), keys, after)
+    return matched.filter("id IS NOT NULL").unionByName(new)
 
 
 def with_old_id(table: DataFrame, before: DataFrame) -> DataFrame:

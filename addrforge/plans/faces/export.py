@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from addrforge.errors import ConcurrentCommitError
 from addrforge.functions import geometry
 from addrforge.operators import cartography, faces
+from addrforge.sources import filesystem
+from addrforge.sources.delivery import edition_name, latest_edition
 from addrforge.sources.face_export import read_exported_faces, write_face_files
 from addrforge.sources.face_files import MAX_FILE_CODE
 from addrforge.sources.scratch import scratch_folder
@@ -16,19 +21,25 @@ _MIN_FILE_CODE = 1_000_000
 
 
 def run_face_export(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Write one GeoJSON file per municipality, and return what each file in the folder holds.
+    """Write one GeoJSON file per municipality, and return what each of them holds.
 
-    Only sound point and line faces with a seven-digit code can be written. A rerun replaces each
-    municipality's file; no other file in the folder is touched.
+    Only sound point and line faces with a seven-digit code can be written. Each run fills a new
+    subfolder ``edition=N``, which appears whole and replaces all earlier ones for whoever loads the
+    folder. So a municipality that has lost its faces loses its file, and yet nothing is deleted.
     """
     exportable = cartography.sound_faces(warehouse.read("cartography_features")).filter(
         F.col("municipality_code").between(_MIN_FILE_CODE, MAX_FILE_CODE)
         & F.col("geom.type").isin(*geometry.GEOMETRY_TYPES)
     )
-    write_face_files(exportable, folder)
+    spark = warehouse.spark
+    edition = f"{folder}/{edition_name(latest_edition(spark, folder) + 1)}"
+    draft = f"{edition}.{uuid.uuid4().hex}.draft"
+    write_face_files(exportable, draft)
+    if not filesystem.rename(spark, draft, edition):
+        raise ConcurrentCommitError(f"another job has written {edition}")
 
     return (
-        read_exported_faces(warehouse.spark, folder)
+        read_exported_faces(spark, edition)
         .select("*", *faces.position_summary(F.col("geom")))
         .groupBy("municipality_code", F.col("path").alias("file_name"))
         .agg(

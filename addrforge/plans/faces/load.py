@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.errors import RejectedInputError
-from addrforge.operators import faces
+from addrforge.operators import faces, merge
 from addrforge.operators.checks import require_none
 from addrforge.plans.waves import ALL_AT_ONCE, Pace, Wave, load_in_waves
 from addrforge.sources.delivery import packed_delivery, require_files
 from addrforge.sources.face_files import list_face_files, mark_unknown_cities, scan_elements
 from addrforge.sources.scratch import stage
-from addrforge.sources.warehouse import Change, Patch, Warehouse, read_tables
+from addrforge.sources.warehouse import Change, Partitions, Warehouse, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -28,15 +28,17 @@ UNREADABLE = "face_unreadable_files"
 
 
 def replace_municipalities(
-    files: DataFrame, earlier_report: DataFrame | None = None, strict: bool = False
-) -> tuple[Patch, Patch]:
-    """The changes that face files make to the feature table and to the report on all files so far.
+    warehouse: Warehouse,
+    elements: DataFrame,
+    earlier_report: DataFrame | None = None,
+    strict: bool = False,
+) -> tuple[Partitions, DataFrame]:
+    """The partitions of the feature table that scanned files change, and the report after them.
 
     The readable file with the last path replaces its municipality, whether it is among these files
     or the earlier ones. Municipalities are cleared by the list of files, not by the features in
     them, so a file without features empties its municipality.
     """
-    elements = stage(scan_elements(files))
     summaries = faces.summarize_files(elements).withColumn("is_new", F.lit(True))
     if earlier_report is not None:
         rivals = faces.rival_files(earlier_report, summaries)
@@ -46,11 +48,13 @@ def replace_municipalities(
     if strict:
         invalid = new_files.filter("outcome = 'invalid_json'").select("path")
         require_none(invalid, "a street-face file is no JSON object", RejectedInputError)
-    rows, replaced = faces.loaded_features(elements, new_files), faces.loaded_files(new_files)
-    return (
-        Patch(rows, ["layer_key", "municipality_code"], cleared=replaced),
-        Patch(outcomes.drop("is_new"), ["path"]),
-    )
+    replaced = faces.loaded_files(new_files).select("layer_key", "municipality_code")
+    stored = warehouse.partitions(FEATURES, replaced)
+    rows = merge.replace_keys(stored.rows, faces.loaded_features(elements, new_files), replaced)
+    report = outcomes.drop("is_new")
+    if earlier_report is not None:
+        report = merge.replace_keys(earlier_report, report, report.select("path"))
+    return stored.replaced_by(rows), report
 
 
 def _totals(report: DataFrame) -> DataFrame:
@@ -87,10 +91,10 @@ def run_face_load(
 
     def apply(wave: Wave) -> dict[str, Change]:
         gated = wave.files if allow_unknown_city else mark_unknown_cities(wave.files, cities)
-        patch, outcomes = replace_municipalities(gated, wave.report, strict)
-        report = outcomes.rows if wave.report is None else outcomes.apply(wave.report)
+        elements = stage(scan_elements(gated))
+        features, report = replace_municipalities(warehouse, elements, wave.report, strict)
         return {
-            FEATURES: patch.apply(warehouse.read(FEATURES)) if wave.is_last else patch,
+            FEATURES: features,
             LAYERS: faces.ensure_layer(warehouse.read(LAYERS)),
             REPORT: report,
             TOTALS: _totals(report),

@@ -15,7 +15,7 @@ from addrforge.plans.waves import ALL_AT_ONCE, Pace, Wave, load_in_waves
 from addrforge.sources.delivery import packed_delivery, require_files
 from addrforge.sources.postal_files import FIELDS, list_postal_files, profile_dialects, scan_lines
 from addrforge.sources.scratch import stage
-from addrforge.sources.warehouse import Append, Change, Patch, Warehouse
+from addrforge.sources.warehouse import Append, Change, Warehouse
 
 RECORD_ORDER = ["path", "record_no"]
 
@@ -49,40 +49,29 @@ def _file_counts(lines: DataFrame) -> DataFrame:
 
 
 def _changes(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    as_of: datetime,
-    earlier_report: DataFrame | None = None,
-    is_last: bool = True,
+    warehouse: Warehouse, lines: DataFrame, as_of: datetime, earlier_report: DataFrame | None = None
 ) -> dict[str, Change]:
     """What a wave's staged lines change in the postal code table and in the load's records."""
-    winners = postal.winners(lines, RECORD_ORDER).drop("record_no")
+    winners = stage(postal.winners(lines, RECORD_ORDER).drop("record_no"))
     rejected = lines.filter("reason != 'empty_file'").select("path", "line_no", *FIELDS, "reason")
     tallies = [_file_counts(lines)]
     if earlier_report is None:
-        winners = stage(winners)
         changes = {ORIGINS: winners.select("cep", "path"), QUARANTINE: rejected}
     else:
         # A code goes to the file with the later path, whichever of the two is committed first.
-        origins = warehouse.read(ORIGINS).withColumnRenamed("path", "displaced")
-        contested = winners.join(origins, "cep", "left")
+        origins = warehouse.partitions(ORIGINS, winners.select("cep"))
+        contested = winners.join(origins.rows.withColumnRenamed("path", "displaced"), "cep", "left")
         winners = stage(contested.filter("displaced IS NULL OR displaced < path"))
         tallies.append(earlier_report.filter(F.col("path") != TOTAL))
         tallies.append(winners.selectExpr("displaced AS path", "-1 AS applied").dropna())
-        changes = {
-            ORIGINS: Patch(winners.select("cep", "path"), ["cep"]),
-            QUARANTINE: Append(rejected),
-        }
+        moved = merge.upsert(origins.rows, winners.select("cep", "path"), ["cep"])
+        changes = {ORIGINS: origins.replaced_by(moved), QUARANTINE: Append(rejected)}
     tallies.append(winners.selectExpr("path", "1 AS applied"))
     changes[REPORT] = with_total(merge.union_all(tallies).fillna(0), "path")
 
-    # Only the last wave rewrites the table; the others write just the codes that they change.
-    stored, incoming = warehouse.read("postal_codes"), merge.stamp(winners.drop("path"), as_of)
-    if is_last:
-        changes["postal_codes"] = merge.upsert(stored, incoming, ["cep"])
-    else:
-        changes["postal_codes"] = Patch(merge.upserted_rows(stored, incoming, ["cep"]), ["cep"])
-    return changes
+    stored = warehouse.partitions("postal_codes", winners.select("cep"))
+    merged = merge.upsert(stored.rows, merge.stamp(winners.drop("path"), as_of), ["cep"])
+    return changes | {"postal_codes": stored.replaced_by(merged)}
 
 
 def commit_postal_codes(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> None:
@@ -111,7 +100,7 @@ def run_postal_load(
 
     def apply(wave: Wave) -> dict[str, Change]:
         lines = stage_lines(wave.files, warehouse.read("cities"), delimiter)
-        return _changes(warehouse, lines, as_of, wave.report, wave.is_last)
+        return _changes(warehouse, lines, as_of, wave.report)
 
     files = files_to_load(warehouse.spark, root, ufs)
     identity = {"root": root, "ufs": sorted(ufs), "delimiter": delimiter}

@@ -34,11 +34,13 @@ def commit_streets(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> N
     stored, postal_codes = warehouse.read_all("streets", "postal_codes")
     delivered = stage(streets.delivered_streets(lines, RECORD_ORDER))
     identified = streets.identify(delivered, stored, postal_codes)
+    codes = warehouse.partitions("postal_codes", delivered.select("cep"))
+    linked = streets.link_postal_codes(codes.rows, delivered, identified, as_of)
     warehouse.commit(
         {
             "streets": merge.upsert(stored, merge.stamp(identified, as_of), ["id"]),
-            "postal_codes": streets.link_postal_codes(postal_codes, delivered, identified, as_of),
-            REPORT: _report(lines, delivered, postal_codes),
+            "postal_codes": codes.replaced_by(linked),
+            REPORT: _report(lines, delivered, codes.rows),
         }
     )
 

@@ -16,6 +16,6 @@ def run_show(warehouse: Warehouse, table: str, *, folder: str | None = None) ->
 
 
 def run_compaction(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a table that has been appended to or patched as one plain Parquet folder."""
+    """Rewrite a table that has been appended to or partitioned as one plain Parquet folder."""
     if len(warehouse.folders(table)) > 1:
         warehouse.commit({table: warehouse.read(table)})

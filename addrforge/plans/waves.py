@@ -15,8 +15,8 @@ from addrforge.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The paths of a wave are broadcast, so that file contents are never shuffled. This bounds them.
-MAX_FILES_PER_WAVE = 500_000
+# Up to this many paths of a wave are broadcast, which keeps packed contents from being shuffled.
+MAX_BROADCAST_PATHS = 500_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,6 @@ class Wave:
 
     files: DataFrame
     report: DataFrame | None
-    is_last: bool
 
 
 def load_in_waves(
@@ -71,27 +70,29 @@ def load_in_waves(
 
     earlier = warehouse.read(report) if warehouse.progress.get(report) == mark(False) else None
     if earlier is None and pace.files_per_commit is None:
-        warehouse.commit(apply(Wave(files, None, True)), progress={report: mark(True)})
+        warehouse.commit(apply(Wave(files, None)), progress={report: mark(True)})
         return True
 
     pending = files.select("path")
     if earlier is not None:
         pending = pending.join(earlier, "path", "left_anti")
-    size = min(pace.files_per_commit or MAX_FILES_PER_WAVE, MAX_FILES_PER_WAVE)
     queue = stage(number_rows(pending, ["path"]))
+    total = queue.count()
+    size = pace.files_per_commit or total
     commits = 0
     while commits != pace.max_commits:
-        in_wave = F.col("position").between(commits * size + 1, (commits + 1) * size)
-        path = F.when(in_wave, F.col("path"))
-        first, last, total = queue.agg(F.min(path), F.max(path), F.count("*")).head()
+        paths = queue.filter(F.col("position").between(commits * size + 1, (commits + 1) * size))
+        first, last = paths.agg(F.min("path"), F.max("path")).head()
+        if min(size, total) <= MAX_BROADCAST_PATHS:
+            paths = F.broadcast(paths)
         commits += 1
         # The range lets the scan skip the other waves' files; the join then picks this wave's.
         in_range = files.filter(F.col("path").between(first, last))
-        chosen = in_range.join(F.broadcast(queue.filter(in_wave)), "path", "left_semi")
-        wave = Wave(chosen, earlier, commits * size >= total)
-        warehouse.commit(apply(wave), progress={report: mark(wave.is_last)})
+        wave = Wave(in_range.join(paths, "path", "left_semi"), earlier)
+        is_last = commits * size >= total
+        warehouse.commit(apply(wave), progress={report: mark(is_last)})
         log.info("committed the files from %s to %s", first, last)
-        if wave.is_last:
+        if is_last:
             return True
         earlier = warehouse.read(report)
     return False

@@ -3,26 +3,38 @@
 It is either a real folder, or the same tree packed into a Parquet table with one row per file,
 which spares an object store millions of small reads. Both read as (``path``, ``content``), with
 paths that start at the section, so every parser serves both.
+
+Spark's file sources pass over empty files and over names that start with ``_`` or ``.``. So tasks
+list and open the files of a real folder through Arrow, and fail by name on one they cannot read.
 """
 
 from __future__ import annotations
 
+import io
 import re
+from collections.abc import Iterator
+from typing import BinaryIO
+from urllib.parse import quote, unquote
 
+import pandas as pd
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.errors import MissingInputError
+from addrforge.session import require_settings
 from addrforge.sources import filesystem
 from addrforge.sources.literals import literal_rows
 from addrforge.sources.schemas import SCHEMAS
+from addrforge.sources.scratch import stage
 
 SECTIONS = ("states", "cities", "codes", "municipalities", "postal", "faces")
 UTF8_BOM = b"\xef\xbb\xbf"
 
-_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "path string, size bigint, uri string"
+_TASK_BYTES = 64 << 20
+_OPENING_COST_BYTES = 256 << 10
 
 
 def packed_delivery(data_dir: str) -> str:
@@ -35,37 +47,74 @@ def is_packed(root: str) -> bool:
     return root.rstrip("/").endswith(".parquet")
 
 
+def edition_name(number: int) -> str:
+    """The subfolder for one run of an export. Of several, only the highest is ever read."""
+    return f"edition={number:08d}"
+
+
+def latest_edition(spark: SparkSession, folder: str) -> int:
+    """The number of the folder's current edition, or 0 if it has no editions."""
+    found = (re.fullmatch(r"edition=([0-9]{8})", n) for n in filesystem.list_names(spark, folder))
+    return max((int(match[1]) for match in found if match), default=0)
+
+
 def read_delivery(spark: SparkSession, root: str, section: str | None = None) -> DataFrame:
     """All files at any depth of a delivery, or of one of its sections."""
-    prefix = f"{section}/" if section else ""
-    if not filesystem.exists(spark, root):
-        raise MissingInputError(f"there is no delivery at {root}")
-    if is_packed(root):
-        files = spark.read.schema(SCHEMAS["source_files"]).parquet(root)
-        return files.filter(F.col("path").startswith(prefix)).select("path", "content")
-    if not filesystem.exists(spark, f"{root}/{prefix}"):
-        return literal_rows(spark, [], "path string, content binary")
-    return _read_files(spark, f"{root}/{prefix}", prefix)
+    return _loaded(_locate(spark, root, f"{section}/" if section else ""))
 
 
 def read_section(spark: SparkSession, root: str, section: str) -> DataFrame:
     """The files of one section. ``root`` is a delivery, or just that section's folder or file."""
+    return _loaded(locate_section(spark, root, section))
+
+
+def locate_section(spark: SparkSession, root: str, section: str) -> DataFrame:
+    """Like :func:`read_section`, but a real file has its ``size`` and ``uri`` and no content."""
     if _stands_alone(spark, root):
-        return _read_files(spark, root, f"{section}/")
-    return read_delivery(spark, root, section)
+        return _list_files(spark, root, f"{section}/")
+    return _locate(spark, root, f"{section}/")
+
+
+def open_files(batch: pa.RecordBatch) -> Iterator[tuple[str, BinaryIO]]:
+    """Inside a task, the path and an open stream of each located file, one after the other."""
+    is_real = "uri" in batch.column_names
+    for path, source in zip(batch["path"], batch["uri" if is_real else "content"], strict=True):
+        with _open(source.as_py()) if is_real else io.BytesIO(source.as_py()) as stream:
+            yield path.as_py(), stream
+
+
+def content_at(uri: str) -> Column:
+    """The bytes of the file that a column names. Rows that are filtered out are never opened."""
+
+    def read(uris: pd.Series) -> pd.Series:
+        contents = []
+        for location in uris:
+            with _open(location) as stream:
+                contents.append(stream.read())
+        return pd.Series(contents)
 
+    return F.pandas_udf(read, "binary")(uri)
 
-def watch_section(spark: SparkSession, root: str, section: str, files_per_batch: int) -> DataFrame:
-    """The files that arrive in a section of a delivery folder, or in a folder of its own."""
-    folder = root if _stands_alone(spark, root) else f"{root}/{section}"
-    scan = spark.readStream.load(
-        folder,
-        "binaryFile",
-        _BINARY_FILE_SCHEMA,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-    )
-    return scan.select(_path(spark, "_metadata.file_path", folder, f"{section}/"), "content")
+
+def _open(uri: str) -> BinaryIO:
+    system, location = FileSystem.from_uri(uri)
+    return io.BufferedReader(system.open_input_file(location), 1 << 20)
+
+
+def _loaded(files: DataFrame) -> DataFrame:
+    if "uri" not in files.columns:
+        return files
+    return files.select("path", content_at("uri").alias("content"))
+
+
+def _locate(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    if not filesystem.exists(spark, root):
+        raise MissingInputError(f"there is no delivery at {root}")
+    if not is_packed(root):
+        return _list_files(spark, f"{root}/{prefix}", prefix)
+    require_settings(spark)
+    files = spark.read.schema(SCHEMAS["source_files"]).parquet(root)
+    return files.filter(F.col("path").startswith(prefix)).select("path", "content")
 
 
 def _stands_alone(spark: SparkSession, root: str) -> bool:
@@ -74,23 +123,42 @@ def _stands_alone(spark: SparkSession, root: str) -> bool:
     return bool(names) and names.isdisjoint(SECTIONS)
 
 
-def _read_files(spark: SparkSession, location: str, prefix: str) -> DataFrame:
-    scan = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    files = scan.select(_path(spark, "_metadata.file_path", location, prefix), "content")
-    # Spark lists files of zero bytes but gives them no row; load reports have to show them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listing.select(_path(spark, "uri", location, prefix)).join(files, "path", "left_anti")
-    return files.unionByName(empty.withColumn("content", F.lit(b"")))
+def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
+    """Replace each entry without a size, which is a folder, by what it holds."""
 
+    def inside(folder: dict) -> Iterator[dict]:
+        system, base = FileSystem.from_uri(folder["uri"])
+        for found in system.get_file_info(FileSelector(base, True, recursive)):
+            below, is_folder = found.path[len(base) + 1 :], found.type == FileType.Directory
+            yield {
+                "path": folder["path"] + below + "/" * is_folder,
+                "size": None if is_folder else found.size or 0,
+                "uri": f"{folder['uri']}/{quote(below)}",
+            }
 
-def _path(spark: SparkSession, uri: str, location: str, prefix: str) -> Column:
-    """The prefix, followed by the part of a file's URI below the location, or else its name."""
-    base = re.sub(_SCHEME_AND_HOST, "", filesystem.absolute(spark, location))
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            for folder in batch.filter(batch["size"].is_null()).to_pylist():
+                yield pa.RecordBatch.from_pylist(list(inside(folder)), batch.schema)
+
+    return entries.mapInArrow(expand, _LISTING)
+
+
+def _list_files(spark: SparkSession, location: str, prefix: str) -> DataFrame:
+    """Every file at or below the location, dealt out so that tasks get about equal bytes."""
+    require_settings(spark)
+    if edition := latest_edition(spark, location):
+        location = f"{location}/{edition_name(edition)}"
+    top = {"path": prefix, "uri": filesystem.arrow_uri(spark, location)}
     if filesystem.is_file(spark, location):
-        base = base.rpartition("/")[0]
-    encoded = F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-    below = F.substr(F.url_decode(encoded), F.lit(len(base.rstrip("/")) + 2))
-    return F.concat(F.lit(prefix), below).alias("path")
+        name = unquote(top["uri"].rpartition("/")[2])
+        top |= {"path": prefix + name, "size": filesystem.size(spark, location)}
+    cores = spark.sparkContext.defaultParallelism
+    branches = _open_folders(literal_rows(spark, [top], _LISTING), False).repartition(cores, "path")
+    files = stage(_open_folders(branches, True).dropna(subset="size"))
+    cost = files.agg(F.zeroifnull(F.sum(F.col("size") + _OPENING_COST_BYTES))).head()[0]
+    return files.repartition(max(cores, cost // _TASK_BYTES), "path")
 
 
 def require_files(files: DataFrame, what: str, root: str) -> DataFrame:
@@ -100,16 +168,8 @@ def require_files(files: DataFrame, what: str, root: str) -> DataFrame:
     return files
 
 
-def has_bom(content: Column) -> Column:
-    """Whether the bytes open with the UTF-8 byte order mark."""
-    return F.substring(content, 1, len(UTF8_BOM)) == F.lit(UTF8_BOM)
-
-
-def without_bom(content: Column) -> Column:
-    """The bytes less an opening byte order mark."""
-    return F.when(has_bom(content), F.substr(content, F.lit(len(UTF8_BOM) + 1))).otherwise(content)
-
-
 def utf8_text(content: Column) -> Column:
     """The bytes as text, without a byte order mark and with U+FFFD for bad bytes."""
-    return F.make_valid_utf8(without_bom(content).cast("string"))
+    has_bom = F.substring(content, 1, len(UTF8_BOM)) == F.lit(UTF8_BOM)
+    bare = F.when(has_bom, F.substr(content, F.lit(len(UTF8_BOM) + 1))).otherwise(content)
+    return F.make_valid_utf8(bare.cast("string"))

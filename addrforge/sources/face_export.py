@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
 import shutil
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pandas as pd
 from pyarrow.fs import FileSystem
@@ -31,7 +29,7 @@ _CLOSING = b"\n]}\n"
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     """Make the folder, and name it the way that tasks open it through Arrow."""
     filesystem.make_folder(spark, folder)
-    return quote(re.sub("^s3[an]:", "s3:", filesystem.absolute(spark, folder)), safe=":/@")
+    return filesystem.arrow_uri(spark, folder)
 
 
 def _piece_writer(uri: str) -> Callable:

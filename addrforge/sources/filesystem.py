@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +26,23 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The number of bytes in a file."""
+    system, path = _locate(spark, location)
+    return system.getFileStatus(path).getLen()
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its file system's scheme and its full path, valid from anywhere."""
     system, path = _locate(spark, location)
     return system.makeQualified(path).toString()
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """The location in the form in which tasks open it through Arrow."""
+    return quote(re.sub("^s3[an]:", "s3:", absolute(spark, location)), safe=":/@")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
     system, path = _locate(spark, folder)

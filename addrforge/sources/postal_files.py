@@ -1,40 +1,41 @@
 """Headerless postal CSV files, each in its own encoding and with its own delimiter.
 
-Spark's CSV reader takes one dialect per scan, lacks cp1252, and cannot tell a missing sixth field
-from an empty one. Here the dialect is a column, so a single scan reads a whole mixed delivery.
+Spark's CSV source takes one dialect per scan, lacks cp1252, cannot tell a missing sixth field from
+an empty one, and reads a file with quoted line breaks in one task anyway. So each task streams its
+files through Python's CSV reader, and holds only a batch of lines however large a file is.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
+import codecs
+import csv
+import io
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
+from typing import BinaryIO, TextIO
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from addrforge.functions.documents import constant
+from addrforge.functions.text import WHITE_SPACE
 from addrforge.operators.ordering import number_rows
-from addrforge.sources.delivery import has_bom, read_section, utf8_text, without_bom
+from addrforge.sources.delivery import UTF8_BOM, locate_section, open_files
 
 FIELDS = ("cep", "street", "complement", "neighborhood", "city_code", "active")
 DELIMITER_NAMES = {";": "semicolon", "\t": "tab", ",": "comma"}
 SAMPLE_BYTES = 65_536
+LINES_PER_BATCH = 8_192
 
 _POSTAL_PATH = r"\Apostal/([^/]+)/(?i:[^/]*cepaberto[^/]*\.csv)\z"
-
-# cp1252 is Latin-1 except for these 32 bytes, five of which it leaves undefined.
-_C1_BYTES = bytes(range(0x80, 0xA0))
-_CP1252_UNDEFINED = r"[\x81\x8D\x8F\x90\x9D]"
-_UNFINISHED_UTF8 = r"([\xC2-\xF4]|[\xE0-\xF4][\x80-\xBF]|[\xF0-\xF4][\x80-\xBF]{2})\z"
-
-# In these patterns "@" stands for the delimiter. A quote is special only where it opens a field.
-# No repetition gives back what it has matched, so matching takes linear time and no stack.
-_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
-_FIELD = rf'(?>(?:"{_INSIDE_QUOTES}"?)?[^@\n]*)'
-_BLANK_FIELD = r'(?>(?:"\s*(?:"|\z))?[\s&&[^@]]*)'
-_LINE = rf'((?>[^"\n]*)|{_FIELD}(?:@{_FIELD})*+)(?:\n|\z)'
-_BLANK_LINE = rf"(?U)\A{_BLANK_FIELD}(?:@{_BLANK_FIELD})*+\z"
-_FULL_LINE = rf"\A(?:{_FIELD}@){{{len(FIELDS) - 1}}}"
+_LINE = pa.schema(
+    {"path": pa.string(), "line_no": pa.int64(), "record_no": pa.int64()}
+    | dict.fromkeys(FIELDS, pa.string())
+)
 
 
 def is_postal_file(path: Column) -> Column:
@@ -48,82 +49,100 @@ def state_folder(path: Column | str) -> Column:
 
 
 def list_postal_files(spark: SparkSession, root: str, ufs: Sequence[str] = ()) -> DataFrame:
-    """The postal files of a delivery, of all states or of those given."""
-    files = read_section(spark, root, "postal").filter(is_postal_file(F.col("path")))
+    """The postal files of a delivery, of all states or of those given. None is opened yet."""
+    files = locate_section(spark, root, "postal").filter(is_postal_file(F.col("path")))
     if ufs:
         files = files.filter(state_folder("path").isin(*[uf.upper() for uf in ufs]))
     return files
 
 
-def _latin1(content: Column) -> Column:
-    return F.decode(content, "ISO-8859-1")
-
-
-def _encoding(content: Column) -> Column:
+def _encoding(sample: bytes) -> str:
     """The first encoding that can decode the sample, overlooking a character cut at its end."""
-    edge = _latin1(F.substring(content, SAMPLE_BYTES - 2, 3))
-    cut = F.when(F.length(edge) == 3, F.length(F.regexp_extract(edge, _UNFINISHED_UTF8, 1)))
-    whole_characters = F.substring(content, 1, SAMPLE_BYTES - cut.otherwise(0))
-    return (
-        F.when(F.is_valid_utf8(whole_characters.cast("string")), "utf-8")
-        .when(_latin1(F.substring(content, 1, SAMPLE_BYTES)).rlike(_CP1252_UNDEFINED), "latin-1")
-        .otherwise("cp1252")
-    )
+    for name in ("utf-8", "cp1252"):
+        try:
+            codecs.getincrementaldecoder(name)().decode(sample, final=len(sample) < SAMPLE_BYTES)
+        except UnicodeDecodeError:
+            continue
+        return name
+    return "latin-1"
 
 
-def _decode(content: Column, encoding: Column) -> Column:
-    latin1 = _latin1(without_bom(content))
-    cp1252 = F.translate(latin1, _C1_BYTES.decode("latin-1"), _C1_BYTES.decode("cp1252", "replace"))
-    return (
-        F.when(encoding == "utf-8", utf8_text(content))
-        .when(encoding == "cp1252", cp1252)
-        .otherwise(latin1)
-    )
+def _delimiter(first_line: str) -> str:
+    semicolons, tabs, commas = map(first_line.count, DELIMITER_NAMES)
+    needed = len(FIELDS) - 1
+    if semicolons >= needed or semicolons > commas:
+        return ";"
+    return "\t" if tabs >= needed else ","
 
 
-def _delimiter(first_line: Column) -> Column:
-    semicolons, tabs, commas = (F.regexp_count(first_line, F.lit(d)) for d in DELIMITER_NAMES)
-    needed = len(FIELDS) - 1
-    return (
-        F.when((semicolons >= needed) | (semicolons > commas), ";")
-        .when(tabs >= needed, "\t")
-        .otherwise(",")
-    )
+@dataclass(frozen=True)
+class _OpenFile:
+    """A file's dialect, told from its head alone, and its text from the start."""
 
+    encoding: str
+    has_bom: bool
+    delimiter: str
+    text: TextIO
 
-def _with_dialect(files: DataFrame, delimiter: str | None = None) -> DataFrame:
-    """Add ``encoding``, the decoded ``text`` and ``delimiter``, which may be forced."""
-    first_line = F.regexp_extract("text", r"(?Umd)^([\s&&[^\n]]*+\S.*+)", 1)
-    return (
-        files.withColumn("encoding", _encoding(F.col("content")))
-        .withColumn("text", _decode(F.col("content"), F.col("encoding")))
-        .withColumn("first_line", first_line)
-        .withColumn("delimiter", F.lit(delimiter) if delimiter else _delimiter(F.col("first_line")))
-    )
+    @staticmethod
+    def of(stream: BinaryIO) -> _OpenFile:
+        """Examine a stream that stands at its start."""
+        sample = stream.read(SAMPLE_BYTES)
+        encoding, has_bom = _encoding(sample), sample.startswith(UTF8_BOM)
+        start = stream.seek(len(UTF8_BOM) * has_bom)
+        text = io.TextIOWrapper(stream, encoding, errors="replace", newline="")
+        first_line = next((line for line in text if line.strip(WHITE_SPACE)), "")
+        text.seek(start)
+        return _OpenFile(encoding, has_bom, _delimiter(first_line), text)
 
 
 def profile_dialects(files: DataFrame) -> DataFrame:
     """One row per file with its size, its dialect and its place in the load order."""
-    names = constant(DELIMITER_NAMES, "map<string,string>")
-    profiles = _with_dialect(files).select(
-        "path",
-        state_folder("path").alias("uf"),
-        F.length("content").cast("bigint").alias("size_bytes"),
-        "encoding",
-        has_bom(F.col("content")).alias("has_bom"),
-        names[F.col("delimiter")].alias("delimiter"),
-    )
+
+    def profile(path: str, stream: BinaryIO) -> dict:
+        file = _OpenFile.of(stream)
+        return {
+            "path": path,
+            "size_bytes": stream.seek(0, io.SEEK_END),
+            "encoding": file.encoding,
+            "has_bom": file.has_bom,
+            "delimiter": DELIMITER_NAMES[file.delimiter],
+        }
+
+    def profile_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([profile(*file) for file in open_files(batch)])
+
+    schema = "path string, size_bytes bigint, encoding string, has_bom boolean, delimiter string"
+    profiles = files.mapInArrow(profile_all, schema).withColumn("uf", state_folder("path"))
     # Numbering samples its input first; behind a shuffle, that does not read the files again.
     return number_rows(profiles.hint("rebalance"), ["path"], name="load_order").select(
         "path", "uf", "load_order", "size_bytes", "encoding", "has_bom", "delimiter"
     )
 
 
-def _unquote(field: Column) -> Column:
-    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+def _read_lines(path: str, stream: BinaryIO, delimiter: str | None) -> Iterator[pa.RecordBatch]:
+    """The lines of one file that are not blank, or else one row with only its path."""
+    file = _OpenFile.of(stream)
+    reader = csv.reader(file.text, delimiter=delimiter or file.delimiter)
+    lines_before, records_before, is_empty = 0, 0, True
+    while len(lines := pa.array(list(islice(reader, LINES_PER_BATCH)), pa.list_(pa.string()))):
+        content = pc.utf8_trim(pc.binary_join(lines, ""), WHITE_SPACE)
+        is_filled = pc.binary_length(content).to_numpy() > 0
+        starts, widths = lines.offsets.to_numpy()[:-1], lines.value_lengths().to_numpy()
+        is_record = is_filled & (widths >= len(FIELDS))
+        places = [pa.array(starts + n, mask=widths <= n) for n in range(len(FIELDS))]
+        columns = [
+            pa.repeat(path, len(lines)),
+            np.arange(len(lines)) + lines_before + 1,
+            pa.array(records_before + is_record.cumsum(), mask=~is_record),
+            *map(lines.values.take, places),
+        ]
+        yield pa.record_batch(columns, _LINE).filter(is_filled)
+        lines_before, records_before = lines_before + len(lines), records_before + is_record.sum()
+        is_empty = is_empty and not is_filled.any()
+    if is_empty:
+        yield pa.RecordBatch.from_pylist([{"path": path}], _LINE)
 
 
 def scan_lines(files: DataFrame, delimiter: str | None = None) -> DataFrame:
@@ -136,39 +155,10 @@ def scan_lines(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     if delimiter is not None and (len(delimiter) != 1 or delimiter in '"\r\n'):
         raise ValueError(f"{delimiter!r} cannot be a delimiter")
 
-    def pattern(template: str) -> Column:
-        choices = {d: template.replace("@", re.escape(d)) for d in delimiter or DELIMITER_NAMES}
-        return constant(choices, "map<string,string>")[F.col("delimiter")]
-
-    def describe(line: Column, index: Column) -> Column:
-        is_full = F.regexp_instr(line, pattern(_FULL_LINE)) > 0
-        return F.struct(
-            (index + 1).cast("bigint").alias("line_no"),
-            line.alias("line"),
-            F.when(F.regexp_instr(line, pattern(_BLANK_LINE)) == 0, is_full).alias("is_record"),
-        )
-
-    # With the records first, a record's place in the array is its number: no window is needed.
-    records_first = F.concat(
-        F.filter("lines", lambda line: line["is_record"]),
-        F.filter("lines", lambda line: ~line["is_record"]),
-    )
-    line = F.col("line")
-    without_return = F.expr(r"left(col.line, length(col.line) - int(endswith(col.line, '\r')))")
-    quoted_fields = F.regexp_extract_all(F.concat("delimiter", line), pattern(f"@({_FIELD})"), 1)
-    fields = F.when(line.contains('"'), F.transform(quoted_fields, _unquote))
-    return (
-        _with_dialect(files, delimiter)
-        .withColumn("lines", F.transform(F.regexp_extract_all("text", pattern(_LINE), 1), describe))
-        .select("path", "delimiter", F.posexplode_outer(records_first))
-        # One task cuts a file into lines. All further work on a large file is spread out.
-        .hint("rebalance")
-        .withColumn("line", without_return)
-        .withColumn("fields", fields.otherwise(F.split(line, pattern("@"))))
-        .selectExpr(
-            "path",
-            "col.line_no",
-            "if(col.is_record, pos + 1L, NULL) AS record_no",
-            *[f"get(fields, {index}) AS {name}" for index, name in enumerate(FIELDS)],
-        )
-    )
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for path, stream in open_files(batch):
+                yield from _read_lines(path, stream, delimiter)
+
+    return files.mapInArrow(read_all, from_arrow_schema(_LINE))

@@ -1,7 +1,7 @@
 """Schemas of the stored tables.
 
-Tables are read with these schemas, so a column that an older copy lacks reads as null, and one
-that is not listed here is not carried into new copies.
+A column that an older copy of a table lacks reads as null. Jobs carry any further stored columns
+into their new copies unchanged.
 """
 
 SCHEMAS = {
@@ -45,4 +45,6 @@ SCHEMAS = {
         created_at timestamp_ntz""",
     "app_rows": """
         row_no bigint, table_name string, id string, doc string""",
+    "more_app_rows": """
+        row_no bigint, table_name string, id string, doc string""",
 }

@@ -3,6 +3,9 @@
 Spark cannot change a Parquet table in place, nor commit two of them at once. So a job writes what
 it changes to new folders and then adds one small manifest that says which folders make up each
 table. A job that dies before that leaves the earlier manifest in force. Nothing is ever deleted.
+
+A job that changes few keys swaps only the partitions that hold them. Reading is always a plain
+scan.
 """
 
 from __future__ import annotations
@@ -14,15 +17,17 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 from typing import Any, TypedDict
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from addrforge.errors import ConcurrentCommitError, MissingInputError
+from addrforge.functions.ranges import limits_reached
+from addrforge.session import require_settings
 from addrforge.sources import filesystem
 from addrforge.sources.literals import literal_rows
 from addrforge.sources.schemas import SCHEMAS
@@ -30,10 +35,10 @@ from addrforge.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-# A table that has collected this many folders is rewritten as one by its next change.
-MAX_PARTS = 16
 PARALLEL_WRITES = 8
 
+_RANGE = "key_range_no"
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -51,21 +56,17 @@ class Append:
 
 
 @dataclass(frozen=True)
-class Patch:
-    """Rows that take the place of all stored rows with the same keys, without a rewrite.
-
-    ``cleared`` lists the keys to replace where some of them get no new rows.
-    """
+class Partitions:
+    """The ``rows`` of some or all key ranges of a table. See :meth:`Warehouse.partitions`."""
 
     rows: DataFrame
     keys: Sequence[str]
-    cleared: DataFrame | None = None
+    starts: Sequence[str] = ("",)
+    untouched: Sequence[_Part] = ()
 
-    def apply(self, table: DataFrame) -> DataFrame:
-        """The whole table as it is after this patch."""
-        gone = (self.rows if self.cleared is None else self.cleared).select(*self.keys)
-        kept = table.join(gone, list(self.keys), "left_anti")
-        return self.rows.unionByName(kept, allowMissingColumns=True)
+    def replaced_by(self, rows: DataFrame) -> Partitions:
+        """The change that gives these ranges a whole new content, and leaves the others alone."""
+        return replace(self, rows=rows)
 
 
 @dataclass(frozen=True)
@@ -76,16 +77,16 @@ class Written:
     schema: str
 
 
-Change = DataFrame | Replace | Append | Patch | Written
+Change = DataFrame | Replace | Append | Partitions | Written
 
 
 class _Part(TypedDict, total=False):
-    """One folder of a table's ``rows``. A patch also has ``keys``, and a folder that lists them."""
+    """A folder or file of a table's ``rows``, perhaps in the range of ``keys`` from ``start``."""
 
     rows: str
     schema: str
     keys: list[str]
-    cleared: str
+    start: str
 
 
 class Warehouse:
@@ -98,10 +99,12 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, source: str | None = None, target: str | None = None):
+        require_settings(spark)
         self.spark = spark
         self._target = target
         self._manifest = _latest_manifest(spark, target) or _first_manifest(spark, source)
         self._recording: Mapping[str, Any] = {}
+        self._source_schemas: dict[str, StructType] = {}
 
     @property
     def target(self) -> str:
@@ -120,20 +123,47 @@ class Warehouse:
         return bool(self._parts(name))
 
     def folders(self, name: str) -> list[str]:
-        """Where the table's Parquet files are. A replaced or compacted table has one folder."""
+        """The table's Parquet folders and files. A replaced or compacted table has one folder."""
         return [part["rows"] for part in self._parts(name)]
 
-    def read(self, name: str) -> DataFrame:
-        """The current content of a table. A standard table that is nowhere yet is empty."""
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """The current content of a table, with all its columns unless a ``schema`` picks some.
+
+        A standard table that is nowhere yet is empty.
+        """
+        return self._read(name, self._parts(name), schema)
+
+    def partitions(self, name: str, keys: DataFrame) -> Partitions:
+        """Only those partitions of a table in which the given keys lie, or would lie.
+
+        A partition is a range of the columns of ``keys``, and reaches up to the start of the next.
+        A table that was not last written in ranges of these columns is a single partition.
+        """
         parts = self._parts(name)
+        if any(part.get("keys") != keys.columns for part in parts):
+            return Partitions(self.read(name), keys.columns)
+        starts = sorted({part["start"] for part in parts}) or [""]
+        # The lowest range is open below, even after the one before it has lost its last row.
+        parts = [part | {"start": ""} if part["start"] == starts[0] else part for part in parts]
+        starts[0] = ""
+        if len(starts) > 1:
+            number = limits_reached(_key_text(keys.columns), starts[1:], "string")
+            starts = sorted(starts[row[0]] for row in keys.select(number).distinct().collect())
+        touched = set(starts)
+        rows = self._read(name, [part for part in parts if part["start"] in touched])
+        untouched = [part for part in parts if part["start"] not in touched]
+        return Partitions(rows, keys.columns, starts, untouched)
+
+    def _read(self, name: str, parts: Sequence[_Part], schema: str | None = None) -> DataFrame:
+        stored = self._parts(name)
+        if not stored and name not in SCHEMAS:
+            raise MissingInputError(f"there is no table {name}")
+        schema = schema or (stored[-1].get("schema") if stored else SCHEMAS[name])
         if not parts:
-            if name not in SCHEMAS:
-                raise MissingInputError(f"there is no table {name}")
-            return literal_rows(self.spark, [], SCHEMAS[name])
-        reader = self.spark.read.schema(parts[-1]["schema"])
-        if any("keys" in part for part in parts):
-            return _read_patched(reader, parts)
-        return reader.parquet(*[part["rows"] for part in parts])
+            return literal_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema or self._source_schema(name, parts[0]["rows"]))
+        locations = [part["rows"] for part in parts]
+        return reader.parquet(*locations, recursiveFileLookup="keys" in parts[0])
 
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order of their names."""
@@ -208,20 +238,17 @@ class Warehouse:
         """Write one change and return the parts that the table then consists of."""
         if isinstance(change, Written):
             return [{"rows": change.folder, "schema": change.schema}]
+        if isinstance(change, Partitions):
+            return [*change.untouched, *_write_ranges(change, folder)]
+        if isinstance(change, Append):
+            rows, earlier = change.rows, self._parts(name)
+            if earlier:
+                rows = self.read(name).limit(0).unionByName(rows, allowMissingColumns=True)
+            return [*earlier, *self._write(name, rows, folder)]
         if isinstance(change, DataFrame):
             change = Replace(change)
-        earlier = [] if isinstance(change, Replace) else self._parts(name)
-        if _needs_rewrite(earlier, change):
-            return self._write(name, _applied(self.read(name), change), folder)
-        partition_by = change.partition_by if isinstance(change, Replace) else ()
-        change.rows.write.partitionBy(*partition_by).parquet(folder)
-        part = {"rows": folder, "schema": _schema_of(change.rows)}
-        if isinstance(change, Patch) and earlier:
-            part |= {"keys": list(change.keys), "cleared": folder}
-            if change.cleared is not None:
-                part["cleared"] = f"{folder}-cleared"
-                change.cleared.select(*change.keys).write.parquet(part["cleared"])
-        return [*earlier, part]
+        change.rows.write.partitionBy(*change.partition_by).parquet(folder)
+        return [{"rows": folder, "schema": _schema_of(change.rows)}]
 
     def _parts(self, name: str) -> list[_Part]:
         if name in self._manifest["tables"]:
@@ -229,30 +256,55 @@ class Warehouse:
         source = self._manifest["source"]
         stored = f"{source}/{name}.parquet"
         if source and name in SCHEMAS and filesystem.exists(self.spark, stored):
-            return [{"rows": stored, "schema": SCHEMAS[name]}]
+            return [{"rows": stored}]
         return []
 
+    def _source_schema(self, name: str, location: str) -> StructType:
+        """The declared columns of a standard table, and then any others that it is stored with."""
+        if name not in self._source_schemas:
+            declared = StructType.fromDDL(SCHEMAS[name])
+            stored = self.spark.read.parquet(location).schema
+            others = [field for field in stored if field.name.lower() not in declared.names]
+            self._source_schemas[name] = StructType([*declared, *others])
+        return self._source_schemas[name]
+
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Tables from a data folder, for a query that writes nothing."""
-    return Warehouse(spark, data_dir).read_all(*names)
+    """The declared columns of standard tables in a data folder, for a query that writes nothing."""
+    warehouse = Warehouse(spark, data_dir)
+    return [warehouse.read(name, SCHEMAS[name]) for name in names]
 
 
-def _read_patched(reader: DataFrameReader, parts: Sequence[_Part]) -> DataFrame:
-    """The rows of all parts, less those whose key a later part has cleared."""
+def _key_text(keys: Sequence[str]) -> Column:
+    """Ranges are taken over this, so that the manifest can hold their limits whatever the types."""
+    return F.concat_ws("\t", *[F.col(key).cast("string") for key in keys])
 
-    def stacked(kind: str) -> DataFrame:
-        frames = [
-            reader.parquet(part[kind]).withColumn("_part", F.lit(number))
-            for number, part in enumerate(parts)
-            if kind in part
-        ]
-        return reduce(DataFrame.unionByName, frames).alias(kind)
 
-    keys = next(part["keys"] for part in parts if "keys" in part)
-    conditions = ["rows._part < cleared._part", *[f"rows.{key} = cleared.{key}" for key in keys]]
-    outdated = F.expr(" AND ".join(conditions))
-    return stacked("rows").join(stacked("cleared"), outdated, "left_anti").drop("_part")
+def _write_ranges(change: Partitions, folder: str) -> list[_Part]:
+    """Write partitions anew, as files of the advisory size. One that has outgrown it is split.
+
+    A key with very many rows fills several files, which then stay one partition.
+    """
+    rows, key = change.rows, _key_text(change.keys)
+    part = {"schema": _schema_of(rows), "keys": list(change.keys)}
+    spread = rows.repartitionByRange(key, F.xxhash64(rows.columns[0]))
+    numbered = spread.withColumn(_RANGE, limits_reached(key, change.starts[1:], "string"))
+    numbered.write.partitionBy(_RANGE).parquet(folder)
+    written = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
+    if len(change.starts) == 1 and len(written.inputFiles()) <= 1:
+        return [part | {"rows": folder, "start": change.starts[0]}]
+
+    # One row per file.
+    files = written.groupBy(_RANGE, "_metadata.file_name").agg(F.min(key), F.max(key)).collect()
+    parts, previous = [], (None, None)
+    for number, file_name, lowest, highest in sorted(files, key=lambda file: file[2:]):
+        if number != previous[0]:
+            start = change.starts[number]
+        elif lowest != previous[1]:
+            start = lowest
+        parts.append(part | {"rows": f"{folder}/{_RANGE}={number}/{file_name}", "start": start})
+        previous = (number, highest)
+    return parts if parts or change.untouched else [part | {"rows": folder, "start": ""}]
 
 
 def _schema_of(rows: DataFrame) -> str:
@@ -273,16 +325,3 @@ def _first_manifest(spark: SparkSession, source: str | None) -> dict:
             raise MissingInputError(f"there are no tables in {source}")
         inherited = {"source": source and filesystem.absolute(spark, source), "tables": {}}
     return inherited | {"version": 0, "progress": {}}
-
-
-def _needs_rewrite(parts: Sequence[_Part], change: Change) -> bool:
-    """Whether the table has too many parts, or patches on other keys, to take this change."""
-    keys = list(change.keys) if isinstance(change, Patch) else None
-    other_keys = keys is not None and any(part.get("keys", keys) != keys for part in parts)
-    return other_keys or len(parts) >= MAX_PARTS
-
-
-def _applied(table: DataFrame, change: Append | Patch) -> DataFrame:
-    if isinstance(change, Patch):
-        return change.apply(table)
-    return change.rows.unionByName(table, allowMissingColumns=True)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from addrforge.functions.times import floor_minutes
-from addrforge.operators import access
-from addrforge.sources.scratch import stage
-from addrforge.sources.warehouse import Change, Patch, Warehouse
+from addrforge.operators import access, merge
+from addrforge.sources.scratch import checkpoint, stage
+from addrforge.sources.warehouse import Change, Warehouse
 from addrforge.streaming.feeds import drain, first_arrivals, replay
-from addrforge.streaming.tallies import accumulate
+from addrforge.streaming.tallies import accumulate, add_up
 
 COUNTS = "audit_counts"
 DENIALS = "request_tallies"
@@ -20,14 +20,20 @@ FAILURE_SLOTS = "login_failure_slots"
 BURST_GAP_MINUTES = 10
 BURST_MIN_FAILURES = 5
 
-_WIDEN_SPAN = {"first_at": F.least, "last_at": F.greatest}
+_WIDEN_SPAN = {"first_at": F.min, "last_at": F.max}
 
 
 def _span() -> list[Column]:
     return [F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")]
 
 
-def run_audit_counts(warehouse: Warehouse, events: DataFrame, *, every: str | None = None) -> None:
+def run_audit_counts(
+    warehouse: Warehouse,
+    events: DataFrame,
+    *,
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> None:
     """Keep the number of distinct events per hour, type and severity in ``audit_counts``."""
     key = ["hour_start", "event_type", "severity"]
     narrow = events.select("id", "event_type", "severity", "actor_user_id", "created_at")
@@ -41,7 +47,7 @@ def run_audit_counts(warehouse: Warehouse, events: DataFrame, *, every: str | No
         )
         return {COUNTS: accumulate(warehouse, COUNTS, counts, key, _WIDEN_SPAN)}
 
-    drain(first_arrivals(narrow), warehouse, COUNTS, changes, every)
+    drain(first_arrivals(narrow), warehouse, COUNTS, changes, every, state_partitions)
 
 
 def stream_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +58,11 @@ def stream_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_request_tallies(
-    warehouse: Warehouse, events: DataFrame, *, every: str | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    *,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Keep each user's number of access requests and denials in ``request_tallies``.
 
@@ -74,10 +84,10 @@ def run_request_tallies(
                 F.expr("max(if(allowed, NULL, last_at)) AS last_denied_at"),
             )
         )
-        extremes = {"first_denied_at": F.least, "last_denied_at": F.greatest}
+        extremes = {"first_denied_at": F.min, "last_denied_at": F.max}
         return {DENIALS: accumulate(warehouse, DENIALS, tallies, ["user_id"], extremes)}
 
-    drain(first_arrivals(requests), warehouse, DENIALS, changes, every)
+    drain(first_arrivals(requests), warehouse, DENIALS, changes, every, state_partitions)
 
 
 def stream_denied_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +119,13 @@ def bursts(slots: DataFrame) -> DataFrame:
     )
 
 
-def run_login_bursts(warehouse: Warehouse, events: DataFrame, *, every: str | None = None) -> None:
+def run_login_bursts(
+    warehouse: Warehouse,
+    events: DataFrame,
+    *,
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> None:
     """Keep the bursts of failed logins, open ones included, in ``login_bursts``.
 
     Spark's session windows would have to drop late events or rewrite all sessions in every batch.
@@ -121,18 +137,23 @@ def run_login_bursts(warehouse: Warehouse, events: DataFrame, *, every: str | No
     narrow = failures.selectExpr("id", "actor_user_id AS user_id", "created_at")
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        slots = stage(
+        slots = checkpoint(
             batch.withColumn("slot", floor_minutes(F.col("created_at"), BURST_GAP_MINUTES))
             .groupBy(*key)
             .agg(F.count("*").alias("failures"), *_span())
         )
-        updated = accumulate(warehouse, FAILURE_SLOTS, slots, key, _WIDEN_SPAN)
-        if warehouse.has(FAILURE_SLOTS):
-            users = slots.select("user_id").distinct()
-            slots = updated.apply(warehouse.read(FAILURE_SLOTS).join(users, "user_id", "left_semi"))
-        return {FAILURE_SLOTS: updated, BURSTS: Patch(bursts(slots), ["user_id"])}
-
-    drain(first_arrivals(narrow), warehouse, BURSTS, changes, every)
+        if not warehouse.has(FAILURE_SLOTS):
+            return {FAILURE_SLOTS: slots, BURSTS: bursts(slots)}
+        users = slots.select("user_id")
+        counted, found = (warehouse.partitions(name, users) for name in (FAILURE_SLOTS, BURSTS))
+        totals = checkpoint(add_up(counted.rows, slots, key, _WIDEN_SPAN))
+        redone = bursts(totals.join(users, "user_id", "left_semi"))
+        return {
+            FAILURE_SLOTS: counted.replaced_by(totals),
+            BURSTS: found.replaced_by(merge.replace_keys(found.rows, redone, users)),
+        }
+
+    drain(first_arrivals(narrow), warehouse, BURSTS, changes, every, state_partitions)
 
 
 def stream_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

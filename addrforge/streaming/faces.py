@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from addrforge.operators import faces
 from addrforge.plans.faces.load import FEATURES, LAYERS, replace_municipalities
-from addrforge.sources.face_files import face_files_among, mark_unknown_cities
+from addrforge.sources.face_files import face_files_among, mark_unknown_cities, scan_elements
+from addrforge.sources.scratch import stage
 from addrforge.sources.warehouse import Change, Warehouse
-from addrforge.streaming.feeds import drain, replay
+from addrforge.streaming.feeds import FILES_PER_BATCH, arrivals, drain, replay
 
 REPORT = "face_stream_report"
 
@@ -16,23 +19,43 @@ REPORT = "face_stream_report"
 def run_face_reloads(warehouse: Warehouse, files: DataFrame, *, every: str | None = None) -> None:
     """Replace municipalities in the face layer as their files (``path``, ``content``) arrive.
 
-    The readable file with the last path wins, whenever it comes. Only the municipalities of a batch
-    are written. ``face_stream_report`` has the outcome of every file, unreadable ones included.
+    The readable file with the last path wins, whenever it comes. Only the partitions that a batch
+    touches are written. ``face_stream_report`` has the outcome of every file, unreadable ones too.
     """
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        gated = mark_unknown_cities(batch, warehouse.read("cities"))
+        elements = stage(scan_elements(mark_unknown_cities(batch, warehouse.read("cities"))))
+        codes = elements.select("municipality_code")
         if warehouse.has(REPORT):
-            patch, outcomes = replace_municipalities(gated, warehouse.read(REPORT))
-            return {FEATURES: patch, REPORT: outcomes}
-        patch, outcomes = replace_municipalities(gated)
+            earlier = warehouse.partitions(REPORT, codes)
+            features, report = replace_municipalities(warehouse, elements, earlier.rows)
+            return {FEATURES: features, REPORT: earlier.replaced_by(report)}
+        features, report = replace_municipalities(warehouse, elements)
         layers = faces.ensure_layer(warehouse.read(LAYERS))
-        return {FEATURES: patch, REPORT: outcomes, LAYERS: layers}
+        return {FEATURES: features, REPORT: report, LAYERS: layers}
 
     in_section = files.filter("startswith(path, 'faces/')")
     drain(face_files_among(in_section), warehouse, "face_reloads", changes, every)
 
 
+def run_face_watch(
+    warehouse: Warehouse,
+    root: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: float | None = None,
+) -> None:
+    """Stream the face files that are new in a folder into the map, once or every ``poll_seconds``.
+
+    ``face_stream_report`` has the outcome of every file, empty and unreadable ones included.
+    """
+    while True:
+        run_face_reloads(warehouse, arrivals(warehouse, root, "faces", files_per_batch))
+        if poll_seconds is None:
+            return
+        time.sleep(poll_seconds)
+
+
 def stream_face_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per municipality, the face layer after the delivered files have been streamed into it."""
     warehouse = Warehouse(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from math import ceil
@@ -10,8 +11,9 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from addrforge.sources import filesystem
+from addrforge.sources.delivery import content_at, locate_section
 from addrforge.sources.schemas import SCHEMAS
-from addrforge.sources.scratch import scratch_folder
 from addrforge.sources.warehouse import Change, Warehouse
 
 FILES_PER_BATCH = 1_000
@@ -23,6 +25,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
@@ -38,18 +41,42 @@ def replay(warehouse: Warehouse, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, to fill a streaming job from history.
 
     Its files are streamed where they lie. A file is the least that a batch can take, so a table
-    with too few of them is first copied, without a shuffle, with a file per task and batch.
+    with too few of them is first copied, without a shuffle, with a file per task and batch. The
+    copy is made once and kept in the warehouse, so a restarted job finds the same feed.
     """
-    spark, rows, folders = warehouse.spark, warehouse.read(table), warehouse.folders(table)
-    if len(folders) == 1 and len(rows.inputFiles()) >= batches:
-        folder = folders[0]
-    else:
-        folder = scratch_folder(spark, "replay")
-        per_task = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).head()[0] or 0
-        rows.write.option("maxRecordsPerFile", ceil(per_task / batches)).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    files_per_batch = min(ceil(len(rows.inputFiles()) / batches), FILES_PER_BATCH)
-    return watch(spark, folder, table, files_per_batch)
+    spark, folders = warehouse.spark, warehouse.folders(table)
+    rows, feed = warehouse.read(table, SCHEMAS[table]), f"{warehouse.target}/_feeds/{table}"
+    if not filesystem.exists(spark, feed):
+        if len(folders) == 1 and _is_flat(spark, folders[0]) and len(rows.inputFiles()) >= batches:
+            feed = folders[0]
+        else:
+            per_task = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).head()[0]
+            draft = f"{feed}.{uuid.uuid4().hex}.draft"
+            rows.write.option("maxRecordsPerFile", ceil((per_task or 0) / batches)).parquet(draft)
+            filesystem.rename(spark, draft, feed)
+    files = len(spark.read.schema(rows.schema).parquet(feed).inputFiles())
+    return watch(spark, feed, table, min(ceil(files / batches), FILES_PER_BATCH))
+
+
+def _is_flat(spark: SparkSession, folder: str) -> bool:
+    return not any("=" in name for name in filesystem.list_names(spark, folder))
+
+
+def arrivals(warehouse: Warehouse, root: str, section: str, files_per_batch: int) -> DataFrame:
+    """The files of a delivery folder's section as a stream (``path``, ``content``).
+
+    Spark's own file stream would pass over empty and hidden files. So each call notes, in the
+    warehouse, the paths that are new since the last one, and the stream reads these notes.
+    """
+    spark, feed = warehouse.spark, f"{warehouse.target}/_feeds/{section}"
+    filesystem.make_folder(spark, feed)
+    noted = spark.read.schema("path string, uri string").parquet(feed)
+    new = locate_section(spark, root, section).join(noted, "path", "left_anti")
+    notes = new.select(*noted.columns).hint("rebalance").write.mode("append")
+    notes.option("maxRecordsPerFile", files_per_batch).parquet(feed)
+    stream = spark.readStream.schema(noted.schema).option("maxFilesPerTrigger", 1).parquet(feed)
+    spread = stream.repartition(spark.sparkContext.defaultParallelism, "path")
+    return spread.select("path", content_at("uri").alias("content"))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -68,21 +95,21 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts. Those that the user has made prevail.
-
-    Stateful shuffles cannot adapt their number of partitions, so it defaults to that of the cores.
-    """
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = _STATE_SETTINGS | partitions
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts. The user's choice of store prevails."""
+    before = {key: spark.conf.get(key, None) for key in (*_STATE_SETTINGS, _PARTITIONS)}
+    partitions = state_partitions or before[_PARTITIONS] or spark.sparkContext.defaultParallelism
+    for key, value in _STATE_SETTINGS.items():
+        spark.conf.set(key, before[key] or value)
+    spark.conf.set(_PARTITIONS, partitions)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def drain(
@@ -91,11 +118,16 @@ def drain(
     name: str,
     changes: Callable[[DataFrame], Mapping[str, Change]],
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Commit the ``changes`` of each batch until no input is left, or at an interval for good.
 
     A batch's number is published in the same commit as its changes. After a restart Spark may offer
     the last batch again, and that number tells whether it is in already.
+
+    A stream keeps for good the ``state_partitions`` of its first start, so choose them for the
+    state that it will grow to. The default is the session's shuffle partitions if set, else its
+    cores.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -107,7 +139,7 @@ def drain(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _STARTING, _stream_defaults(stream.sparkSession):
+    with _STARTING, _stream_settings(stream.sparkSession, state_partitions):
         query = writer.start(checkpointLocation=f"{warehouse.target}/_streams/{name}")
     try:
         query.awaitTermination()

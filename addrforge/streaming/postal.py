@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from addrforge.operators import merge, postal
 from addrforge.plans import AS_OF
-from addrforge.sources.warehouse import Change, Patch, Warehouse
+from addrforge.sources.scratch import checkpoint
+from addrforge.sources.warehouse import Change, Warehouse
 from addrforge.streaming.feeds import drain, replay
 from addrforge.streaming.tallies import accumulate
 
@@ -19,7 +20,7 @@ QUALITY = "delivery_quality"
 def run_postal_upserts(
     warehouse: Warehouse, rows: DataFrame, *, as_of: datetime, every: str | None = None
 ) -> None:
-    """Merge a stream of postal rows into ``postal_codes``, writing only the codes that change.
+    """Merge a stream of postal rows into ``postal_codes``, touching only the ranges they lie in.
 
     Each code remembers the ``source_row_no`` that set it, so a late older row never overwrites a
     newer one, and the stream needs no state of its own.
@@ -27,13 +28,13 @@ def run_postal_upserts(
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         winners = postal.winners(postal.classify(batch, warehouse.read("cities")), ["row_no"])
-        incoming = merge.stamp(winners, as_of).withColumnRenamed("row_no", "source_row_no")
-        table = merge.add_missing_columns(warehouse.read("postal_codes"), incoming.schema)
-        stored = table.selectExpr("cep", "street_id", "source_row_no AS stored_row_no")
-        newer = incoming.join(stored, "cep", "left").filter(
-            "stored_row_no IS NULL OR stored_row_no < source_row_no"
+        incoming = checkpoint(
+            merge.stamp(winners, as_of).withColumnRenamed("row_no", "source_row_no")
         )
-        return {"postal_codes": Patch(newer.select(*table.columns), ["cep"])}
+        stored = warehouse.partitions("postal_codes", incoming.select("cep"))
+        table = merge.add_missing_columns(stored.rows, incoming.schema)
+        merged = merge.upsert(table, incoming, ["cep"], version="source_row_no")
+        return {"postal_codes": stored.replaced_by(merged)}
 
     drain(rows, warehouse, "postal_upserts", changes, every)
 

@@ -7,11 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from addrforge.sources.warehouse import Patch, Warehouse
-
-
-def _add(stored: Column, new: Column) -> Column:
-    return F.zeroifnull(stored) + new
+from addrforge.sources.scratch import checkpoint
+from addrforge.sources.warehouse import Change, Warehouse
 
 
 def accumulate(
@@ -19,18 +16,26 @@ def accumulate(
     table: str,
     tallies: DataFrame,
     keys: Sequence[str],
-    combine: Mapping[str, Callable[[Column, Column], Column]] | None = None,
-) -> Patch:
+    combine: Mapping[str, Callable[[str], Column]] | None = None,
+) -> Change:
     """The change that adds a batch's tallies, one row per key, to those in the table.
 
-    Columns are summed unless ``combine`` names another way. Only the batch's keys are written.
+    Only the partitions that hold the batch's keys are read and written.
     """
     if not warehouse.has(table):
-        return Patch(tallies, keys)
+        return tallies
+    tallies = checkpoint(tallies)
+    stored = warehouse.partitions(table, tallies.select(*keys))
+    return stored.replaced_by(add_up(stored.rows, tallies, keys, combine))
+
+
+def add_up(
+    stored: DataFrame,
+    tallies: DataFrame,
+    keys: Sequence[str],
+    combine: Mapping[str, Callable[[str], Column]] | None = None,
+) -> DataFrame:
+    """Both tables as one row per key. Columns are summed unless ``combine`` names an aggregate."""
     figures = [name for name in tallies.columns if name not in keys]
-    stored = warehouse.read(table).select(*keys, F.struct(*figures).alias("stored"))
-    totals = [
-        (combine or {}).get(name, _add)(F.col("stored")[name], F.col(name)).alias(name)
-        for name in figures
-    ]
-    return Patch(tallies.join(stored, list(keys), "left").select(*keys, *totals), keys)
+    totals = [(combine or {}).get(name, F.sum)(name).alias(name) for name in figures]
+    return stored.unionByName(tallies).groupBy(*keys).agg(*totals)

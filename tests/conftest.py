@@ -100,3 +100,9 @@ def scattered(settings):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def tiny_partitions(settings):
+    """Write small tables as several key ranges, as happens with large ones."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

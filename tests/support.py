@@ -40,6 +40,11 @@ _ARROW_TYPES = {
 }
 
 
+def table(columns: str, *rows: tuple) -> list[dict]:
+    """Rows from tuples. A short one leaves out the last of the columns."""
+    return [dict(zip(columns.split(), row, strict=False)) for row in rows]
+
+
 def write_rows(file: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows of a standard table to one Parquet file. Columns that a row omits are null."""
     columns = re.findall(r"(\w+) (\w+)", SCHEMAS[table])
@@ -117,7 +122,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     def close(one: object, other: object) -> bool:
         if isinstance(one, float) and isinstance(other, float):
             return repr(one) == repr(other) or math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-7)
-        return one == other
+        # A NaN inside a geometry is equal to itself only in print.
+        return one == other or repr(one) == repr(other)
 
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected, strict=False):

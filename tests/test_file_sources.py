@@ -27,9 +27,36 @@ def test_a_folder_reads_like_its_packed_form(spark, awkward_dir, tmp_path, secti
     assert tuples(read_delivery(spark, folder, section)) == tuples(packed)
 
 
+def test_no_name_hides_a_file(spark, tmp_path):
+    files = {
+        "postal/SP/_cepaberto_2.csv": b"1",
+        "postal/_SP/.cepaberto.csv": b"2",
+        "postal/SP/cepaberto [a*]:%20#?.csv": b"3",
+        "faces/_2024/.old/1100001_faces_de_logradouros_2022.json": b"",
+        "cities/a._COPYING_": b"4",
+    }
+    root = write_tree(tmp_path / "_in", files)
+    assert dict(tuples(read_delivery(spark, root))) == files
+    assert tuples(scan_lines(list_postal_files(spark, root)), "cep") == [("1",), ("2",), ("3",)]
+    assert list_face_files(spark, root).count() == 1
+
+
+def test_a_large_file_streams_with_unbroken_numbers_from_a_folder_or_a_table(spark, tmp_path):
+    lines = [
+        f'{n};"Praça\r\n""{n}""";;;7;1\r\n' + "short\n\n" * (n % 7 == 0) for n in range(30_000)
+    ]
+    path, content = "postal/AA/0000.cepaberto.csv", "".join(lines).encode("cp1252")
+    real = list_postal_files(spark, write_tree(tmp_path, {path: content}))
+    for files in (real, postal_files(spark, [content])):
+        records = scan_lines(files).filter("record_no IS NOT NULL").drop("line_no")
+        assert rows_of(records) == models.records(path, content)
+    assert tuples(profile_dialects(real), "size_bytes", "encoding") == [(len(content), "cp1252")]
+
+
 def test_a_section_may_come_as_a_folder_or_a_file_of_its_own(spark, tmp_path):
     folder = write_tree(tmp_path, {"SP/sp.cepaberto_1.csv": b"1", "list.txt": b"2"})
-    assert tuples(list_postal_files(spark, folder)) == [("postal/SP/sp.cepaberto_1.csv", b"1")]
+    lines = scan_lines(list_postal_files(spark, folder))
+    assert tuples(lines, "path", "cep") == [("postal/SP/sp.cepaberto_1.csv", "1")]
     assert tuples(read_section(spark, f"{folder}/list.txt", "codes")) == [("codes/list.txt", b"2")]
 
 

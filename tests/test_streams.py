@@ -9,7 +9,7 @@ import pytest
 from addrforge import Warehouse
 from addrforge.operators.faces import summarize_layer
 from addrforge.plans import AS_OF
-from addrforge.sources.delivery import watch_section
+from addrforge.sources.face_files import FILE_SUFFIX
 from addrforge.streaming import audit, faces, postal, sql
 from addrforge.streaming.feeds import drain, replay, watch
 from tests.models import Model
@@ -57,6 +57,41 @@ def test_a_stream_survives_crashes_before_and_after_a_commit(spark, awkward_dir,
     assert_same_rows(result, run_sql(statement, awkward_dir))
 
 
+@pytest.mark.parametrize("name", [*STREAMS, faces.REPORT])
+def test_a_stream_that_replays_a_one_file_table_restarts(spark, awkward_dir, tmp_path, name):
+    job, table, statement = STREAMS.get(name, (faces.run_face_reloads, "source_files", None))
+
+    def run():
+        warehouse = Warehouse(spark, awkward_dir, str(tmp_path))
+        job(warehouse, replay(warehouse, table, batches=2))
+        return warehouse.read(name)
+
+    for after_publishing in (False, True):
+        with crash_at_commit(1, after_publishing):
+            run()
+    result = run().filter("denied > 0") if name == audit.DENIALS else run()
+    model = Model(awkward_dir)
+    expected = run_sql(statement, awkward_dir) if statement else model.resume_face_load()
+    assert_same_rows(result, expected)
+
+
+def test_a_batch_rewrites_only_the_range_that_it_changes(
+    spark, small_dir, tmp_path, tiny_partitions
+):
+    warehouse, rows = Warehouse(spark, small_dir), stored(small_dir, "postal_rows")
+    city = next(
+        city["external_code"] for city in stored(small_dir, "cities") if city["external_code"]
+    )
+    files = []
+    for number, batch in enumerate([rows, [{"row_no": 10**9, "cep": "5", "city_code": str(city)}]]):
+        write_rows(tmp_path / f"{number}.parquet", "postal_rows", batch)
+        postal.run_postal_upserts(
+            warehouse, watch(spark, str(tmp_path), "postal_rows"), as_of=AS_OF
+        )
+        files.append(set(warehouse.folders("postal_codes")))
+    assert (len(files[0]), len(files[0] - files[1])) == (8, 1)
+
+
 def test_a_late_failure_joins_two_bursts_and_a_copy_adds_nothing(spark, tmp_path):
     start, warehouse = datetime(2026, 6, 1, 23, 50), Warehouse(
         spark, target=str(tmp_path / "target")
@@ -68,21 +103,26 @@ def test_a_late_failure_joins_two_bursts_and_a_copy_adds_nothing(spark, tmp_path
             failure | {"id": str(m), "created_at": start + timedelta(minutes=m)} for m in minutes
         ]
         write_rows(tmp_path / "inbox" / f"{minutes[0]}.parquet", "log_events", events)
-        audit.run_login_bursts(warehouse, watch(spark, str(tmp_path / "inbox"), "log_events"))
+        feed = watch(spark, str(tmp_path / "inbox"), "log_events")
+        audit.run_login_bursts(warehouse, feed, state_partitions=2)
         return tuples(warehouse.read(audit.BURSTS), "started_at", "failures")
 
     assert bursts_after(*range(5), *range(24, 29), 38.01) == [
         (start, 5), (start + timedelta(minutes=24), 5)
     ]
     assert bursts_after(14, 0) == [(start, 11)]
+    assert len(list(tmp_path.glob("target/_streams/*/state/0/[0-9]*"))) == 2
 
 
 def test_face_files_that_arrive_in_a_folder_in_reverse_order(spark, awkward_dir, tmp_path):
     model, warehouse = Model(awkward_dir), Warehouse(spark, awkward_dir)
-    model.files = {path: content for path, content in delivered(awkward_dir).items() if content}
+    empty = {
+        f"faces/_new/{city['ibge_municipality_code']}{FILE_SUFFIX}": b"" for city in model.cities
+    }
+    model.files = dict(sorted((delivered(awkward_dir) | empty).items()))
     for folder in ("faces/bb/", "faces/"):
         root = write_tree(tmp_path, {p: c for p, c in model.files.items() if p.startswith(folder)})
-        faces.run_face_reloads(warehouse, watch_section(spark, root, "faces", files_per_batch=100))
+        faces.run_face_watch(warehouse, root, files_per_batch=100)
     assert_same_rows(warehouse.read(faces.REPORT), model.resume_face_load())
     summary = summarize_layer(*warehouse.read_all("cartography_features", faces.REPORT))
     assert_same_rows(summary, model.stream_face_reloads())

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from addrforge import Warehouse
 from addrforge.errors import ConcurrentCommitError, MissingInputError, VerificationError
+from addrforge.operators.merge import replace_keys
 from addrforge.plans.upkeep import run_compaction
-from addrforge.sources import warehouse as storage
 from addrforge.sources.scratch import scratch_root
-from addrforge.sources.warehouse import Append, Patch
-from tests.support import crash_at_commit, frame, tuples, write_tables
+from addrforge.sources.warehouse import Append, Partitions
+from tests.support import crash_at_commit, final_plan, frame, tuples, write_tables
 
 
 @pytest.fixture
@@ -49,31 +49,60 @@ def test_no_table_changes_if_one_write_the_check_or_the_manifest_fails(warehouse
         assert not view.has("b")
 
 
-def test_patches_replace_whole_keys_in_order_and_are_compacted(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PARTS", 4)
-    steps = [
-        (Patch(pairs((1, "a"), (1, "b"), (2, "c"), (None, "d")), ["key"]), "abcd"),
-        (Patch(pairs((1, "e")), ["key"]), "cde"),
-        (Append(pairs((1, "f"))), "cdef"),
-        (Patch(pairs((3, "g")), ["key"], cleared=pairs((2, None), (3, None))), "defg"),
-        (Patch(pairs((1, "h")), ["key"]), "dgh"),
-    ]
-    for change, values in steps:
-        warehouse.commit({"t": change})
-        assert tuples(reopened(warehouse).read("t"), "value") == list(zip(values))
-    assert len(warehouse.folders("t")) == 1
-
-    warehouse.commit({"t": Patch(pairs((3, "i")), ["key"])})
-    run_compaction(warehouse, "t")
-    assert tuples(
-        warehouse.spark.read.parquet(*warehouse.folders("t")), "value"
-    ) == list(zip("dhi"))
+def swap(warehouse, rows, keys):
+    stored = warehouse.partitions("t", keys)
+    warehouse.commit({"t": stored.replaced_by(replace_keys(stored.rows, rows, keys))})
+    return stored
+
+
+def test_swaps_replace_whole_keys_in_order_and_can_be_compacted(warehouse, pairs, tiny_partitions):
+    def values():
+        return "".join(value for (value,) in tuples(reopened(warehouse).read("t"), "value"))
 
+    def replace(*rows, cleared=()):
+        swap(warehouse, pairs(*rows), pairs(*rows, *[(key, None) for key in cleared]).select("key"))
+        return values()
 
-def test_a_patch_on_other_keys_still_gives_the_right_table(warehouse, pairs):
+    warehouse.commit({"t": pairs((1, "a"), (1, "b"), (2, "c"), (None, "d"))})
+    assert replace((1, "e")) == "cde"
+    warehouse.commit({"t": Append(pairs((1, "f")))})
+    assert values() == "cdef"
+    assert [replace((3, "g"), cleared=[2]), replace((1, "h")), replace()] == ["defg", "dgh", "dgh"]
+    assert [replace(cleared=[1, 3]), replace((3, "i"), (0, "h"))] == ["d", "dhi"]
+
+    run_compaction(warehouse, "t")
+    (folder,) = warehouse.folders("t")
+    assert tuples(warehouse.spark.read.parquet(folder), "value") == list(zip("dhi"))
+
+
+def test_a_swap_reads_and_writes_only_the_ranges_of_its_keys(warehouse, pairs, tiny_partitions):
+    expected = [(n, "old") for n in range(100, 900)]
+    warehouse.commit({"t": Partitions(pairs(*expected), ["key"])})
+    for keys in ([101, 898], [500], [1, 999]):
+        before, rows = set(warehouse.folders("t")), pairs(*[(key, "new") for key in keys])
+        read = swap(warehouse, rows, rows.select("key")).rows.inputFiles()
+        assert len(read) == len(before - set(warehouse.folders("t"))) == len(keys)
+        expected = sorted((dict(expected) | dict.fromkeys(keys, "new")).items())
+        assert tuples(warehouse.read("t")) == expected
+    assert "Join" not in final_plan(warehouse.read("t"))
+
+
+def test_a_crowded_key_fills_several_files_that_are_swapped_together(
+    warehouse, pairs, tiny_partitions
+):
+    rows = pairs(*[(n, "crowd" if n % 2 else f"{n}") for n in range(800)])
+    warehouse.commit({"t": Partitions(rows, ["value"])})
+    read = swap(warehouse, pairs(), pairs((0, "crowd")).select("value")).rows.inputFiles()
+    assert 2 < len(read) < 8
+    assert tuples(warehouse.read("t"), "key") == [(n,) for n in range(0, 800, 2)]
+    swap(warehouse, pairs(), rows.select("value"))
+    assert tuples(reopened(warehouse).read("t")) == []
+
+
+def test_a_swap_on_other_keys_still_gives_the_right_table(warehouse, pairs, tiny_partitions):
     warehouse.commit({"t": pairs((1, "a"), (2, "b"))})
-    warehouse.commit({"t": Patch(pairs((1, "c")), ["key"])})
-    warehouse.commit({"t": Patch(pairs((3, "b")), ["value"])})
+    swap(warehouse, pairs((1, "c")), pairs((1, None)).select("key"))
+    swap(warehouse, pairs((3, "b")), pairs((None, "b")).select("value"))
     assert tuples(warehouse.read("t")) == [(1, "c"), (3, "b")]
 
 
