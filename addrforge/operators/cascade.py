@@ -14,7 +14,7 @@ from addrforge.functions.documents import parse_object, with_members
 from addrforge.operators import constraints
 from addrforge.operators.joins import lookup
 from addrforge.operators.merge import union_all
-from addrforge.operators.records import from_typed, parse_export, unbroken
+from addrforge.operators.records import parse_export, unbroken
 from addrforge.sources.scratch import stage
 
 _ROW = ["row_no", "table_name", "id"]
@@ -71,20 +71,19 @@ def plan_deletion(app_rows: DataFrame, catalog: Catalog, doomed: Mapping[str, Co
     return Deletion(deleted, loose.join(deleted, "row_no", "left_anti"))
 
 
-def columns_per_row(links: DataFrame, row: str) -> DataFrame:
+def columns_per_row(links: DataFrame, *row: str) -> DataFrame:
     """The names of each row's references, as ``cleared``. A row has only as many as its table."""
-    return links.groupBy(row).agg(F.sort_array(F.collect_set("column_name")).alias("cleared"))
+    return links.groupBy(*row).agg(F.sort_array(F.collect_set("column_name")).alias("cleared"))
 
 
-def rewrite_cleared(extra_members: Column | None = None) -> Column:
-    """A row's ``doc`` with the fields named in ``cleared`` set to null; as it is without any."""
+def with_cleared(fields: Column, extra_members: Column | None = None) -> Column:
+    """The fields with those named in the row's ``cleared`` set to null; null without any."""
     edits = F.map_from_arrays(
         "cleared", F.transform("cleared", lambda _: F.parse_json(F.lit("null")))
     )
     if extra_members is not None:
         edits = F.coalesce(F.map_concat(edits, extra_members), edits)
-    rewritten = F.to_json(with_members(parse_object("doc"), edits))
-    return F.when(F.isnull("cleared"), F.col("doc")).otherwise(rewritten)
+    return F.when(F.isnotnull("cleared"), with_members(fields, edits))
 
 
 def apply_deletion(
@@ -97,7 +96,7 @@ def apply_deletion(
     return (
         app_rows.join(deletion.deleted, "row_no", "left_anti")
         .join(columns_per_row(deletion.cleared, "row_no"), "row_no", "left")
-        .withColumn("doc", rewrite_cleared(stamp))
+        .withColumn("doc", F.coalesce(F.to_json(with_cleared(parse_object("doc"), stamp)), "doc"))
         .drop("cleared")
     )
 
@@ -111,17 +110,23 @@ def leftover_references(app_rows: DataFrame, deletion: Deletion, catalog: Catalo
 def clear_references(
     rows: DataFrame, table: Table, deleted: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """A typed table with its nullable references to deleted rows set to null.
+    """One row per ``id`` of a typed table, with its nullable references to deleted rows cleared.
 
-    Also returns, for each ``id`` that had any, how many were ``cleared``.
+    Also returns, for each id that had any, how many were ``cleared``. These are found from the
+    references alone, so whole rows are shuffled once, to drop their copies and meet the findings.
     """
-    names = [field.name for field in table.fields if field.target and field.nullable]
-    narrow = table.only(names)
-    links = constraints.references(from_typed(rows, narrow), Catalog([narrow]))
+    targets = {
+        field.name: field.target for field in table.fields if field.target and field.nullable
+    }
+    cells = ", ".join(f"'{name}', '{target}', {name}" for name, target in targets.items())
+    links = rows.selectExpr(
+        "id", f"stack({len(targets)}, {cells}) AS (column_name, target, target_id)"
+    )
     hits = stage(columns_per_row(constraints.pointing_at(links, deleted), "id"))
     cleared = F.coalesce("cleared", F.array())
-    kept = {name: F.when(~F.array_contains(cleared, name), F.col(name)) for name in names}
+    kept = {name: F.when(~F.array_contains(cleared, name), F.col(name)) for name in targets}
+    single = rows.dropDuplicates(["id"])
     return (
-        lookup(rows, hits, "id").withColumns(kept).select(*rows.columns),
+        single.join(hits, "id", "left").withColumns(kept).select(*rows.columns),
         hits.withColumn("cleared", F.size("cleared")),
     )

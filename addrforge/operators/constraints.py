@@ -17,6 +17,7 @@ from addrforge.functions import documents
 from addrforge.operators.joins import lookup
 from addrforge.operators.merge import union_all
 from addrforge.operators.records import field_text, unbroken
+from addrforge.sources.scratch import checkpoint
 
 _SPEC_TYPE = """struct<
     name:string, kind:string, nullable:boolean, has_default:boolean, width:int, bound:double,
@@ -50,10 +51,26 @@ def _identity(records: DataFrame) -> list[str]:
 
 def _cells(records: DataFrame, catalog: Catalog, wanted: Callable[[Field], object]) -> DataFrame:
     """One row per unbroken record and wanted field, with its ``spec``, ``raw`` value and text."""
+    return _explode(unbroken(records), _specs(catalog, wanted))
+
+
+def _all_cells(records: DataFrame, catalog: Catalog) -> DataFrame:
+    """Like :func:`_cells` for the id and every field. A broken record has the one cell ``doc``."""
+    whole, key = (
+        documents.constant([_spec(Field(name))], f"array<{_SPEC_TYPE}>") for name in ("doc", "id")
+    )
+    specs = F.when(F.isnull("fields"), whole).otherwise(F.concat(key, _specs(catalog, bool)))
+    return _explode(records, specs).withColumn("value", F.expr("if(spec.name = 'id', id, value)"))
+
+
+def _specs(catalog: Catalog, wanted: Callable[[Field], object]) -> Column:
     specs = {table.name: [_spec(f) for f in table.fields if wanted(f)] for table in catalog}
-    cells = unbroken(records).withColumn("spec", F.explode(_for_table(specs, _SPEC_TYPE)))
+    return _for_table(specs, _SPEC_TYPE)
+
+
+def _explode(records: DataFrame, specs: Column) -> DataFrame:
     name = F.col("spec.name")
-    return cells.withColumns(
+    return records.withColumn("spec", F.explode(specs)).withColumns(
         {"column_name": name, "raw": F.col("fields")[name], "value": field_text(name)}
     )
 
@@ -71,7 +88,8 @@ def _column_rule() -> Column:
         "spec.nullable OR spec.has_default AND NOT map_contains_key(fields, spec.name)"
     )
     return (
-        F.when(F.isnull("value"), F.when(~excused, "required"))
+        F.when(F.isnull("fields"), "broken")
+        .when(F.isnull("value"), F.when(~excused, "required"))
         .when(F.length("value") > F.col("spec.width"), "too_long")
         .when(~fits_type.eqNullSafe(True), "bad_type")
     )
@@ -98,20 +116,9 @@ def _violations(cells: DataFrame, identity: list[str], *rules: Column) -> DataFr
     )
 
 
-def _record_violations(records: DataFrame) -> DataFrame:
-    """A broken record is reported as such and no further; any other must have an id."""
-    return records.filter("fields IS NULL OR id IS NULL").selectExpr(
-        *_identity(records),
-        "if(fields IS NULL, 'doc', 'id') AS column_name",
-        "if(fields IS NULL, 'broken', 'required') AS rule",
-    )
-
-
 def column_violations(records: DataFrame, catalog: Catalog) -> DataFrame:
     """Broken records, missing required values, over-long strings and values of the wrong type."""
-    cells = _cells(records, catalog, lambda field: True)
-    found = _violations(cells, _identity(records), _column_rule())
-    return union_all([found, _record_violations(records)])
+    return _violations(_all_cells(records, catalog), _identity(records), _column_rule())
 
 
 def domain_violations(records: DataFrame, catalog: Catalog) -> DataFrame:
@@ -128,11 +135,8 @@ def rule_violations(records: DataFrame, catalog: Catalog) -> DataFrame:
 
 def own_violations(records: DataFrame, catalog: Catalog) -> DataFrame:
     """The three checks that need nothing but the record itself, together."""
-    cells = _cells(records, catalog, lambda field: True)
-    found = _violations(
-        cells, _identity(records), _column_rule(), _domain_rule(), _row_rule(catalog)
-    )
-    return union_all([found, _record_violations(records)])
+    rules = [_column_rule(), _domain_rule(), _row_rule(catalog)]
+    return _violations(_all_cells(records, catalog), _identity(records), *rules)
 
 
 def key_collisions(records: DataFrame, catalog: Catalog, row: str = "row_no") -> DataFrame:
@@ -152,7 +156,7 @@ def key_collisions(records: DataFrame, catalog: Catalog, row: str = "row_no") ->
     applies = F.isnull("if_filled") | (F.trim(field_text(F.col("if_filled"))) != "")
     complete = F.filter(F.array(values), lambda key: F.forall(key, lambda value: value.isNotNull()))
     key = ["table_name", "key_name", "key_values"]
-    keyed = (
+    keyed = checkpoint(
         unbroken(records)
         .select("*", F.inline(_for_table(keys, key_type)))
         .filter(applies)

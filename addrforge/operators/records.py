@@ -7,6 +7,7 @@ row is *broken*. An omitted field is missing from the map, whereas a JSON null i
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,11 +62,19 @@ def exported_table(app_rows: DataFrame, table: Table, *fields: str) -> DataFrame
     return records.select("row_no", "id", *[field_text(name).alias(name) for name in fields])
 
 
+def _decimal(value: Column, field: Field, data_type: str) -> Column:
+    """A number that is in range, but would round to just beyond it, is cut toward zero."""
+    bound, number = 10 ** (field.precision - field.scale), documents.as_number(value)
+    largest = F.lit(Decimal(bound) - Decimal(1).scaleb(-field.scale))
+    edge = F.when(F.abs(number) < bound, F.when(number < 0, -largest).otherwise(largest))
+    return F.coalesce(documents.as_number(value, data_type), edge.cast(data_type))
+
+
 def _typed(field: Field, as_of: datetime) -> Column:
     value = F.col("fields")[field.name]
     if field.kind == "decimal":
         data_type = f"decimal({field.precision},{field.scale})"
-        given = documents.as_number(value, data_type)
+        given = _decimal(value, field, data_type)
     else:
         data_type, convert = _CONVERSIONS[field.kind]
         given = convert(value)

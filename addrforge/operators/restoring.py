@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from addrforge.catalog.model import Catalog
 from addrforge.operators import constraints
-from addrforge.operators.cascade import cascade, columns_per_row, rewrite_cleared
+from addrforge.operators.cascade import cascade, columns_per_row, with_cleared
 from addrforge.operators.merge import union_all
-from addrforge.operators.records import parse_export
 from addrforge.sources.scratch import stage
 
+_ROW = ["table_name", "row_no"]
+
 
 def _rejections(faults: DataFrame, outcome: str, reason: str) -> DataFrame:
     """One row per faulty record, with the first of the reasons that an expression gives for it."""
-    return faults.groupBy("row_no").agg(
+    return faults.groupBy(*_ROW).agg(
         F.lit(outcome).alias("outcome"), F.min(F.expr(reason)).alias("reason")
     )
 
@@ -29,14 +30,14 @@ def _dead_links(candidates: DataFrame, catalog: Catalog) -> DataFrame:
     return stage(missing.unionByName(constraints.pointing_at(links, orphans)))
 
 
-def sort_out(app_rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add each row's ``outcome``, the ``reason`` for a rejection, and the references ``cleared``.
+def sort_out(records: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add each record's ``outcome``, the ``reason`` for a rejection, and how many were ``cleared``.
 
     A row is invalid by itself, a duplicate of an earlier valid row, an orphan because a row that it
-    needs is not loaded, or else loaded. In a loaded row's ``doc``, nullable references to rows that
-    are not loaded become null.
+    needs is not loaded, or else loaded. In a loaded row's ``fields``, nullable references to rows
+    that are not loaded become null. The records are read several times, so they should be staged;
+    the findings are staged here, and are narrow.
     """
-    records = stage(parse_export(app_rows, catalog))
     violations = constraints.own_violations(records, catalog)
     invalid = stage(_rejections(violations, "invalid", "column_name || ': ' || rule"))
     valid = records.join(invalid, "row_no", "left_anti")
@@ -46,17 +47,13 @@ def sort_out(app_rows: DataFrame, catalog: Catalog) -> DataFrame:
 
     dead_links = _dead_links(valid.join(duplicates, "row_no", "left_anti"), catalog)
     orphans = _rejections(dead_links.filter("cascades"), "orphan", "column_name || ': not loaded'")
-    return (
-        records.join(union_all([invalid, duplicates, orphans]), "row_no", "left")
-        .join(columns_per_row(dead_links.filter("NOT cascades"), "row_no"), "row_no", "left")
-        .withColumn("cleared", F.when(F.isnull("outcome"), F.col("cleared")))
-        .select(
-            "row_no",
-            "table_name",
-            "id",
-            rewrite_cleared().alias("doc"),
-            F.coalesce("outcome", F.lit("loaded")).alias("outcome"),
-            "reason",
-            F.size(F.coalesce("cleared", F.array())).alias("cleared"),
-        )
+    loose = columns_per_row(dead_links.filter("NOT cascades"), *_ROW)
+    findings = stage(union_all([invalid, duplicates, orphans]).join(loose, _ROW, "full"))
+    found = records.join(findings, _ROW, "left")
+    return found.withColumn("cleared", F.when(F.isnull("outcome"), F.col("cleared"))).withColumns(
+        {
+            "fields": F.coalesce(with_cleared(F.col("fields")), "fields"),
+            "outcome": F.coalesce("outcome", F.lit("loaded")),
+            "cleared": F.size(F.coalesce("cleared", F.array())),
+        }
     )

@@ -78,7 +78,7 @@ def run_audit_clearing(warehouse: Warehouse) -> None:
     )
     deleted = cascade.plan_deletion(app_rows, targets, _marked(*DOOMED_STATUS)).deleted
     cleared, counts = cascade.clear_references(events, SERVICE["log_events"], deleted)
-    warehouse.commit({"log_events": cleared.distinct(), "audit_clearing_report": counts})
+    warehouse.commit({"log_events": cleared, "audit_clearing_report": counts})
 
 
 def clear_audit_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,11 @@ def run_restore(warehouse: Warehouse, *, as_of: datetime, catalog: Catalog = EXP
     rejected rows add up to the input.
     """
     exported = warehouse.read("app_rows").filter(F.col("table_name").isin(catalog.names))
-    sorted_out = stage(restoring.sort_out(exported, catalog), "table_name")
-    loaded = records.parse_export(sorted_out.filter("outcome = 'loaded'"), catalog)
+    parsed = stage(records.parse_export(exported, catalog), "table_name")
+    sorted_out = restoring.sort_out(parsed, catalog)
+    loaded = sorted_out.filter("outcome = 'loaded'")
     tables = {table.name: records.to_typed(loaded, table, as_of) for table in catalog}
-    tables[QUARANTINE] = sorted_out.filter("outcome != 'loaded'").drop("cleared")
+    tables[QUARANTINE] = sorted_out.filter("outcome != 'loaded'").drop("fields", "cleared")
 
     def verify(written: Warehouse) -> None:
         require_accounted(exported, {name: written.read(name) for name in tables})

@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from addrforge.catalog.tables import SERVICE
+from addrforge.operators.cascade import clear_references
 from addrforge.plans.faces import reports as map_reports
 from addrforge.plans.ledger import reports as ledger_reports
 from addrforge.plans.postal import reports as postal_reports
 from addrforge.plans.service import access, quality
 from addrforge.plans.streets import names
-from addrforge.sources.postal_files import list_postal_files
-from tests.support import final_plan, write_tree
+from addrforge.sources.postal_files import list_postal_files, scan_lines
+from addrforge.sources.warehouse import read_tables
+from tests.support import final_plan, tuples, write_tree
 
 
 @pytest.fixture
@@ -70,8 +73,22 @@ def test_the_staged_rows_are_scanned_no_more_often_than_needed(plan_of, query, s
     assert plan_of(query).count("postal_rows.parquet") == scans
 
 
-def test_files_of_other_states_are_never_opened(spark, settings, tmp_path):
-    files = {"postal/AA/cepaberto.csv": b"1", "postal/BB/cepaberto.csv": b"too long to be read"}
-    settings({"spark.sql.sources.binaryFile.maxLength": "5"})
-    (file,) = list_postal_files(spark, write_tree(tmp_path, files), ["AA"]).collect()
-    assert file.content == b"1"
+def test_the_column_check_scans_the_export_once(plan_of):
+    assert plan_of(quality.check_columns).count("app_rows.parquet") == 1
+
+
+def test_whole_audit_events_are_shuffled_once_to_be_cleared(spark, small_dir, scattered):
+    (events,) = read_tables(spark, small_dir, "log_events")
+    deleted = events.selectExpr("'users' AS table_name", "actor_user_id AS id")
+    plan = final_plan(clear_references(events, SERVICE["log_events"], deleted)[0])
+    # The second exchange carries the narrow findings.
+    assert (plan.count("log_events.parquet"), plan.count("Exchange")) == (1, 2)
+
+
+def test_files_of_other_states_are_never_opened_and_a_lost_one_is_named(spark, tmp_path):
+    root = write_tree(tmp_path, {"postal/AA/cepaberto.csv": b"1", "postal/BB/cepaberto.csv": b"2"})
+    chosen, everything = list_postal_files(spark, root, ["AA"]), list_postal_files(spark, root)
+    (tmp_path / "postal/BB/cepaberto.csv").unlink()
+    assert tuples(scan_lines(chosen), "cep") == [("1",)]
+    with pytest.raises(Exception, match="BB/cepaberto.csv"):
+        scan_lines(everything).collect()
