@@ -202,6 +202,7 @@ def recoding_impact(recoded: DataFrame) -> DataFrame:
             F.expr("count_if(NOT is_after) AS runs_before"),
             F.expr("count(DISTINCT if(is_after, NULL, package_name)) AS packages_before"),
             F.expr("count_if(is_after) AS runs_after"),
+            F.expr("count(DISTINCT if(is_after, package_name, NULL)) AS packages_after"),
         )
     )
 
@@ -294,9 +295,9 @@ def latest_runs(ledger: DataFrame, limit: int = 50, environment: str | None = No
 
 
 def ordered_extract(ledger: DataFrame) -> DataFrame:
-    """Every run with its ``position`` in the order of package, file, environment and id."""
-    shown = ledger.select(*RUN_KEY, "id", "status", "applied_at")
-    return number_rows(shown, [*RUN_KEY, "id"]).select("position", *shown.columns)
+    """Every run, whole, with its ``position`` in the order of package, file, environment and id."""
+    order = [*RUN_KEY, "id"]
+    return number_rows(ledger, order).select("position", *order, *ledger.drop(*order).columns)
 
 
 def log_volume(ledger: DataFrame, logs: DataFrame) -> DataFrame:

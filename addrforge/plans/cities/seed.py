@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from addrforge.operators import checks, cities, merge
+from addrforge.operators.city_repair import Repair, repair_references
 from addrforge.operators.joins import lookup
 from addrforge.plans import AS_OF
 from addrforge.plans.ledger.updates import own_run
@@ -15,7 +16,7 @@ from addrforge.sources import line_files
 from addrforge.sources.delivery import packed_delivery
 from addrforge.sources.literals import literal_rows
 from addrforge.sources.scratch import checkpoint
-from addrforge.sources.warehouse import Warehouse
+from addrforge.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,7 @@ EXPECTED_CITIES = 10_000
 SEED_PACKAGE = "geography_seed"
 QUARANTINE = "seed_quarantine"
 REPORT = "seed_report"
+REPAIRS = "city_repairs"
 
 _REPORT_SCHEMA = "check_name string, observed bigint, passed boolean"
 
@@ -65,6 +67,7 @@ def run_seed(
     as_of: datetime,
     brazilian_states: bool = False,
     keep_codes: bool = False,
+    repair: bool = False,
     strict: bool = False,
     environment: str = "desenvolvimento",
 ) -> None:
@@ -74,7 +77,8 @@ def run_seed(
     ``strict`` refuses, and lines of unknown states go to ``seed_quarantine``. ``seed_report`` has
     the number of duplicates removed and the validation, which warns but never aborts. The run is
     entered once in the ledger, under ``environment``, with the report as its steps. All of this is
-    one commit. With ``brazilian_states``, the delivery needs no state file.
+    one commit. With ``brazilian_states``, the delivery needs no state file. With ``repair``, what
+    pointed to a removed city is moved as :func:`run_city_repair` does.
     """
     spark = warehouse.spark
     if brazilian_states:
@@ -105,15 +109,18 @@ def run_seed(
         for row in report
     ]
     rejected = merge.union_all([state_lines, city_lines]).filter("reason IS NOT NULL")
-    warehouse.commit(
-        {
-            "states": states,
-            "cities": seeded,
-            QUARANTINE: rejected.select("path", "line_no", "line", "reason"),
-            REPORT: literal_rows(spark, report, _REPORT_SCHEMA),
-            **own_run(warehouse, run, steps, as_of),
-        }
-    )
+    changes = {
+        "states": states,
+        "cities": seeded,
+        QUARANTINE: rejected.select("path", "line_no", "line", "reason"),
+        REPORT: literal_rows(spark, report, _REPORT_SCHEMA),
+        **own_run(warehouse, run, steps, as_of),
+    }
+    if repair:
+        dependants = warehouse.read_all("streets", "postal_codes")
+        _commit_repair(warehouse, repair_references(merged, *dependants, as_of), changes)
+    else:
+        warehouse.commit(changes)
 
 
 def seed_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +155,7 @@ def audit_reference_lines(
 
 
 def run_city_dedup(warehouse: Warehouse) -> None:
-    """Remove duplicate cities, and list them in ``removed_cities``. References are not repaired."""
+    """Remove duplicate cities, and list them in ``removed_cities``. Nothing else is changed."""
     stored, streets, postal_codes = warehouse.read_all("cities", "streets", "postal_codes")
 
     def verify(written: Warehouse) -> None:
@@ -167,3 +174,28 @@ def dedup_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     run_city_dedup(warehouse)
     return warehouse.read("removed_cities")
+
+
+def _commit_repair(warehouse: Warehouse, repair: Repair, beside: dict[str, Change]) -> None:
+    def verify(written: Warehouse) -> None:
+        leftovers = repair.leftovers(*written.read_all(*repair.tables))
+        checks.require_none(leftovers, "a removed city or street is still referred to")
+
+    warehouse.commit({**beside, **repair.tables, REPAIRS: repair.effects}, verify=verify)
+
+
+def run_city_repair(warehouse: Warehouse, *, as_of: datetime) -> None:
+    """Remove duplicate cities, and move their streets, postal codes and districts to the survivors.
+
+    A moved street that meets its like is merged with it. ``city_repairs`` lists every removed or
+    changed row. Nothing is published if anything still refers to a removed city or street.
+    """
+    tables = warehouse.read_all("cities", "streets", "postal_codes")
+    _commit_repair(warehouse, repair_references(*tables, as_of), {})
+
+
+def repair_city_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city, street and postal code that removing the duplicate cities removes or changes."""
+    warehouse = Warehouse(spark, data_dir)
+    run_city_repair(warehouse, as_of=AS_OF)
+    return warehouse.read(REPAIRS)

@@ -81,3 +81,26 @@ CHECK_GEOGRAPHY_REFERENCES = f"""
     SELECT 'face_city', id::VARCHAR, municipality_code FROM cartography_features f
     WHERE {IS_FACE} AND municipality_code IS NOT NULL
         AND NOT EXISTS (FROM cities WHERE ibge_municipality_code = f.municipality_code)"""
+
+REPAIR_CITY_REFERENCES = f"""
+    WITH gone AS (SELECT id, kept_id FROM ({DEDUP_CITIES})),
+    placed AS (
+        SELECT s.id, coalesce(kept_id, city_id) AS city_id, street_type, name,
+            kept_id IS NOT NULL AS moved
+        FROM streets s LEFT JOIN gone g ON g.id = city_id),
+    merged AS (
+        SELECT *,
+            if(bool_or(moved) OVER alike, first(id) OVER (alike ORDER BY moved, id), id) AS kept
+        FROM placed WINDOW alike AS (PARTITION BY city_id, street_type, name))
+    SELECT 'cities' AS table_name, id::VARCHAR AS row_key, 'removed' AS effect, kept_id AS city_id,
+        NULL::BIGINT AS street_id
+    FROM gone
+    UNION ALL SELECT 'cities', c.id::VARCHAR, 'updated', nullif(kept_id, c.id), NULL
+    FROM cities c JOIN gone g ON g.id = parent_city_id WHERE c.id NOT IN (SELECT id FROM gone)
+    UNION ALL SELECT 'streets', id::VARCHAR, if(kept = id, 'updated', 'removed'), city_id,
+        nullif(kept, id)
+    FROM merged WHERE moved OR kept != id
+    UNION ALL SELECT 'postal_codes', cep, 'updated', coalesce(kept_id, p.city_id),
+        coalesce(kept, street_id)
+    FROM postal_codes p LEFT JOIN gone g ON g.id = p.city_id LEFT JOIN merged m ON m.id = street_id
+    WHERE kept_id IS NOT NULL OR kept != street_id"""

@@ -114,11 +114,14 @@ ENVIRONMENT_FIX_IMPACT = f"""
         (SELECT count(*) FROM migrations m WHERE m.environment = name) AS runs_before,
         (SELECT count(DISTINCT package_name) FROM migrations m WHERE m.environment = name)
             AS packages_before,
-        (SELECT count(*) FROM ({FIX_ENVIRONMENT_NAMES}) f WHERE f.environment = name) AS runs_after
+        (SELECT count(*) FROM ({FIX_ENVIRONMENT_NAMES}) f WHERE f.environment = name) AS runs_after,
+        (SELECT count(DISTINCT package_name) FROM ({FIX_ENVIRONMENT_NAMES}) f
+            JOIN migrations USING (id) WHERE f.environment = name) AS packages_after
     FROM unnest(['produção', 'producao', 'homologação', 'homologacao']) names(name)
     WHERE runs_before + runs_after > 0"""
 
 LEDGER_EXTRACT = """
     SELECT row_number() OVER (ORDER BY package_name, file_name, environment, id) AS position,
-        package_name, file_name, environment, id, status, applied_at
+        package_name, file_name, environment, id, status, applied_at, applied_by,
+        execution_time_ms, checksum, notes, created_at, updated_at
     FROM migrations"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from hashlib import sha256
 
@@ -20,44 +21,90 @@ from addrforge.sources.warehouse import Append, Change, Warehouse
 _TABLES = ("migrations", "migration_logs", "ledger_calls")
 
 
-def own_run(
-    warehouse: Warehouse, key: Mapping[str, str], steps: Sequence[tuple[str, str]], as_of: datetime
-) -> dict[str, Change]:
-    """The changes with which a job enters itself in the ledger, once, and logs its steps.
+@dataclass(frozen=True)
+class Migration:
+    """The key, and any notes, under which a job is to be registered in the ledger."""
 
-    ``key`` has the ledger's three key fields, and a step is a log level and a message.
-    """
-    runs, logs = warehouse.read_all("migrations", "migration_logs")
-    known = ledger.high_water_marks(runs, logs, key).head()
-    run_id = known.last_run_id + 1 if known.run_id is None else known.run_id
-    now = as_of.isoformat()
-    run = {
-        **key,
-        **dict.fromkeys(["applied_at", "created_at", "updated_at"], now),
-        "id": run_id,
-        "status": "success",
-        "checksum": sha256(key["package_name"].encode()).hexdigest(),
-    }
-    log_rows = [
+    package_name: str
+    file_name: str
+    environment: str
+    notes: str | None = None
+
+
+def _run_row(key: Mapping[str, str | None], run_id: int, status: str, as_of: datetime) -> dict:
+    checksum = sha256(key["package_name"].encode()).hexdigest()
+    times = dict.fromkeys(["created_at", "updated_at"], as_of.isoformat())
+    return {**key, **times, "id": run_id, "status": status, "checksum": checksum}
+
+
+def _log_rows(
+    steps: Sequence[tuple[str, str]], run_id: int, last_step: int, last_id: int, as_of: datetime
+) -> list[dict]:
+    return [
         {
-            "id": known.last_log_id + number,
+            "id": last_id + number,
             "migration_id": run_id,
-            "step_order": known.last_step + number,
+            "step_order": last_step + number,
             "step_description": message,
             "log_level": level,
             "log_message": message,
-            "logged_at": now,
+            "logged_at": as_of.isoformat(),
         }
         for number, (level, message) in enumerate(steps, start=1)
     ]
-    added = {"migrations": [run] if known.run_id is None else [], "migration_logs": log_rows}
+
+
+def _appended(warehouse: Warehouse, runs: list[dict], log_rows: list[dict]) -> dict[str, Change]:
     return {
         name: Append(literal_rows(warehouse.spark, rows, SCHEMAS[name]))
-        for name, rows in added.items()
+        for name, rows in {"migrations": runs, "migration_logs": log_rows}.items()
         if rows
     }
 
 
+def own_run(
+    warehouse: Warehouse, key: Mapping[str, str], steps: Sequence[tuple[str, str]], as_of: datetime
+) -> dict[str, Change]:
+    """The changes with which a job enters itself in the ledger, once, and logs its steps.
+
+    ``key`` has the ledger's three key fields, and a step is a log level and a message.
+    """
+    runs, logs = warehouse.read_all("migrations", "migration_logs")
+    known = ledger.high_water_marks(runs, logs, key).head()
+    run_id = known.last_run_id + 1 if known.run_id is None else known.run_id
+    run = _run_row(key, run_id, "success", as_of) | {"applied_at": as_of.isoformat()}
+    log_rows = _log_rows(steps, run_id, known.last_step, known.last_log_id, as_of)
+    return _appended(warehouse, [run] if known.run_id is None else [], log_rows)
+
+
+def register_migration(
+    warehouse: Warehouse, migration: Migration, messages: Sequence[str], as_of: datetime
+) -> tuple[dict[str, Change], list[dict]]:
+    """The changes that register a migration as pending, unless it is there, and log its messages.
+
+    As with any log call, the steps go to the package's newest run in whichever environment. Also
+    returns, for each message, that run's fields with its ``stored_run_id`` and the step's own.
+    """
+    runs, logs = warehouse.read_all("migrations", "migration_logs")
+    known = ledger.high_water_marks(runs, logs, asdict(migration)).head()
+    new = _run_row(asdict(migration), known.last_run_id + 1, "pending", as_of)
+    of_package = runs.filter(F.col("package_name") == migration.package_name)
+    newest = of_package.orderBy(F.desc("created_at"), F.desc("id")).head()
+    if known.run_id is None and (newest is None or newest.created_at <= as_of):
+        run, last_step = new, 0
+    else:
+        run = newest.asDict() | {"stored_run_id": newest.id}
+        own_steps = logs.filter(F.col("migration_id") == newest.id)
+        last_step = own_steps.agg(F.zeroifnull(F.max("step_order"))).head()[0]
+    steps = [("INFO", message) for message in messages]
+    log_rows = _log_rows(steps, run["id"], last_step, known.last_log_id, as_of)
+    shown = {
+        name: run.get(name) for name in (*ledger.RUN_KEY, "status", "checksum", "stored_run_id")
+    }
+    changes = _appended(warehouse, [new] if known.run_id is None else [], log_rows)
+    return changes, [shown | row for row in log_rows]
+
+
 def run_registration(warehouse: Warehouse, *, as_of: datetime, strict: bool = False) -> None:
     """Append the runs of all register calls to the ledger, skipping those that it has.
 

@@ -3,20 +3,22 @@
 import json
 from collections import Counter, defaultdict
 from functools import partial
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from addrforge import Warehouse
 from addrforge.errors import MissingInputError, RejectedInputError
 from addrforge.operators.integrity import state_summary
 from addrforge.plans import AS_OF, address_base
+from addrforge.plans.cities.seed import run_city_repair
 from addrforge.plans.faces import load as face_load
 from addrforge.plans.faces.export import run_face_export
 from addrforge.plans.postal import load as postal_load
 from addrforge.plans.streets.load import run_street_load
 from addrforge.plans.waves import Pace
-from addrforge.sources.delivery import packed_delivery
+from addrforge.sources.delivery import edition_name, packed_delivery
+from addrforge.sources.face_files import FILE_SUFFIX
 from tests.models import FACE_LAYER, Model, is_sound
 from tests.support import (
     assert_same_rows,
@@ -29,6 +31,16 @@ from tests.support import (
     write_tree,
 )
 
+POINT = {"type": "Feature", "geometry": {"type": "Point", "coordinates": [1, 2]}}
+
+
+def face_file(code, count):
+    return {f"faces/{code}{FILE_SUFFIX}": json.dumps({"features": [POINT] * count}).encode()}
+
+
+def face_counts(warehouse):
+    return dict(tuples(warehouse.read(face_load.FEATURES).groupBy("municipality_code").count()))
+
 
 def restarted(warehouse, source):
     return Warehouse(warehouse.spark, source, warehouse.target)
@@ -154,6 +166,57 @@ def test_a_strict_face_load_refuses_invalid_json(spark, awkward_dir):
     assert not warehouse.has(face_load.REPORT)
 
 
+def test_text_after_the_json_value_never_empties_a_municipality(spark, tmp_path):
+    warehouse, root = Warehouse(spark), write_tree(tmp_path, face_file(1100001, 3))
+    load = partial(face_load.run_face_load, warehouse, root, allow_unknown_city=True)
+    load()
+    # The file is corrupted on purpose.
+    write_tree(tmp_path, dict.fromkeys(face_file(1100001, 0), b'{"type":"x"},"features":[]'))
+    with pytest.raises(RejectedInputError):
+        load(strict=True)
+    load()
+    assert tuples(warehouse.read(face_load.REPORT), "outcome") == [("invalid_json",)]
+    assert face_counts(warehouse) == {1100001: 3}
+
+
+def test_reloading_a_municipality_rewrites_only_its_partition(spark, tmp_path, tiny_partitions):
+    warehouse, codes = Warehouse(spark), range(1100000, 1100040)
+    whole = {path: data for code in codes for path, data in face_file(code, 1).items()}
+    face_load.run_face_load(warehouse, write_tree(tmp_path / "a", whole), allow_unknown_city=True)
+    before = set(warehouse.folders(face_load.FEATURES))
+    root = write_tree(tmp_path / "b", face_file(1100017, 2))
+    face_load.run_face_load(warehouse, root, allow_unknown_city=True)
+    assert (len(before), len(before - set(warehouse.folders(face_load.FEATURES)))) == (8, 1)
+    assert face_counts(warehouse) == dict.fromkeys(codes, 1) | {1100017: 2}
+
+
+def test_a_municipality_that_lost_its_faces_leaves_the_export(spark, tmp_path):
+    warehouse, folder = Warehouse(spark), str(tmp_path / "export")
+    for files in (face_file(1100001, 3) | face_file(1100002, 2), face_file(1100001, 0)):
+        root = write_tree(tmp_path / "in", files)
+        face_load.run_face_load(warehouse, root, allow_unknown_city=True)
+        exported = run_face_export(warehouse, folder)
+    assert tuples(exported, "municipality_code", "features") == [(1100002, 2)]
+    copy = Warehouse(spark)
+    face_load.run_face_load(copy, folder, allow_unknown_city=True)
+    assert face_counts(copy) == {1100002: 2}
+
+
+def test_columns_that_no_job_knows_survive_the_whole_build(spark, small_dir, tmp_path):
+    names = [*address_base.TABLES, "migrations", "migration_logs"]
+    for name in names:
+        rows = pq.read_table(f"{small_dir}/{name}.parquet")
+        pq.write_table(rows.append_column("own note", rows[0]), tmp_path / f"{name}.parquet")
+    warehouse = Warehouse(spark, str(tmp_path))
+    address_base.run_address_base(warehouse, packed_delivery(small_dir), as_of=AS_OF)
+    run_city_repair(warehouse, as_of=AS_OF)
+    for name, rows in zip(names, warehouse.read_all(*names), strict=True):
+        before = {row[rows.columns[0]] for row in stored(small_dir, name)}
+        notes = tuples(rows, rows.columns[0], "own note")
+        assert any(key in before for key, _ in notes)
+        assert all(note == (key if key in before else None) for key, note in notes)
+
+
 def test_a_face_load_warns_if_no_city_has_a_code(spark, small_dir, caplog):
     warehouse = Warehouse(spark)
     face_load.run_face_load(warehouse, packed_delivery(small_dir), limit=2)
@@ -180,7 +243,8 @@ def test_exported_faces_load_back_unchanged_and_in_order(
         for face in stored(sample_dir, "cartography_features")
         if face["layer_key"] == FACE_LAYER and face["municipality_code"] and is_sound(face["geom"])
     )
-    written = {int(file.name[:7]): json.loads(file.read_bytes()) for file in Path(folder).iterdir()}
+    files = (folder / edition_name(2)).iterdir()
+    written = {int(file.name[:7]): json.loads(file.read_bytes()) for file in files}
     assert {code: len(doc["features"]) for code, doc in written.items()} == {
         c: len(f) for c, f in expected.items()
     }
