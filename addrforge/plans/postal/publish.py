@@ -1,50 +1,37 @@
-"""Handing postal codes to other systems."""
+"""Handing postal codes to other systems, and checking their addresses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from addrforge.functions.addresses import CODE_DIGITS
-from addrforge.operators import merge, postal
+from addrforge.operators import postal
+from addrforge.operators.validation import judge_addresses
+from addrforge.plans.publishing import Target, publish_tables, read_published
 from addrforge.sources import jdbc
+from addrforge.sources.schemas import SCHEMAS
 from addrforge.sources.scratch import scratch_folder
-from addrforge.sources.warehouse import Replace, Warehouse
-
-SQL_COLUMNS = {
-    "cep": f"VARCHAR({CODE_DIGITS})",
-    "city_id": "BIGINT",
-    "street_id": "BIGINT",
-    "neighborhood_name": "VARCHAR(4000)",
-    "complement_hint": "VARCHAR(4000)",
-    "updated_at": "TIMESTAMP",
-}
+from addrforge.sources.warehouse import Replace, Warehouse, read_tables
 
 
 def run_publish(
-    warehouse: Warehouse, target: jdbc.JdbcTable | str, *, batch_size: int = jdbc.DEFAULT_BATCH_SIZE
+    warehouse: Warehouse, target: Target, *, batch_size: int = jdbc.DEFAULT_BATCH_SIZE
 ) -> DataFrame:
-    """Upsert all postal codes into a database table or a folder, and return the target's rows.
+    """Make a database table or a folder hold exactly the stored postal codes, and return its rows.
 
-    The target is created, or given the columns that it lacks. Rows are keyed by ``cep``, so neither
-    a retry nor a second run doubles any. A database receives ``batch_size`` rows per request; a
-    folder receives whole Parquet files.
+    The target is created, or given the columns that it lacks, and keeps any of its own. Rows are
+    keyed by ``cep``, so neither a retry nor a second run doubles any. A database receives
+    ``batch_size`` rows per request; a folder receives whole Parquet files.
     """
-    spark, codes = warehouse.spark, warehouse.read("postal_codes")
-    if isinstance(target, jdbc.JdbcTable):
-        jdbc.upsert_table(codes, target, SQL_COLUMNS, "cep", batch_size)
-        step = 10**CODE_DIGITS // target.connections
-        limits = [str(step * n).zfill(CODE_DIGITS) for n in range(1, target.connections)]
-        return jdbc.read_table(spark, target, "cep", limits).select(*codes.columns)
-    outside = Warehouse(spark, target=target)
-    published = merge.add_missing_columns(outside.read("postal_codes"), codes.schema)
-    outside.commit({"postal_codes": merge.upsert(published, codes, ["cep"])})
-    return outside.read("postal_codes").select(*codes.columns)
+    publish_tables(warehouse, target, ["postal_codes"], batch_size)
+    published = read_published(warehouse.spark, target, "postal_codes")
+    return published.select(*StructType.fromDDL(SCHEMAS["postal_codes"]).names)
 
 
 def publish_postal_codes(
     spark: SparkSession,
     data_dir: str,
-    target: jdbc.JdbcTable | str | None = None,
+    target: Target | None = None,
     batch_size: int = jdbc.DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """The postal codes as read back after publishing them, by default to a new folder."""
@@ -64,3 +51,10 @@ def address_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     run_directory(warehouse)
     return warehouse.read("address_directory")
+
+
+def validate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each staged address's code, city and street agree, and else which code would fit."""
+    return judge_addresses(
+        *read_tables(spark, data_dir, "postal_rows", "cities", "streets", "postal_codes")
+    )

@@ -1,32 +1,37 @@
-"""Keyed tables in a relational database that understands standard ``MERGE``."""
+"""Keyed tables in a relational database that has standard ``MERGE`` and identity columns."""
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from addrforge.errors import RejectedInputError
-from addrforge.operators.checks import require_none
-
 DEFAULT_BATCH_SIZE = 4_000
 
+_KEY_TYPES = {"string": "VARCHAR(255)", "bigint": "BIGINT"}
+
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A table behind a JDBC URL, used over at most ``connections`` connections at a time."""
+    """A table behind a JDBC URL, used over at most ``connections`` connections at a time.
+
+    ``{table}`` in its name stands for the name that the table has here, as in ``geo.{table}``.
+    """
 
     url: str
-    name: str
+    name: str = "{table}"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    def named_for(self, table: str) -> JdbcTable:
+        """The database's counterpart of one of our tables."""
+        return replace(self, name=self.name.format(table=table))
+
 
 @contextmanager
 def statement_on(spark: SparkSession, table: JdbcTable) -> Iterator:
@@ -41,24 +46,36 @@ def statement_on(spark: SparkSession, table: JdbcTable) -> Iterator:
         connection.close()
 
 
-def _stored_columns(statement, name: str) -> list[str] | None:
-    """The column names of a table, or None if it cannot be selected from."""
+def _execute_together(statement, commands: Sequence[str]) -> None:
+    connection = statement.getConnection()
+    connection.setAutoCommit(False)
+    try:
+        for command in commands:
+            statement.execute(command)
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.setAutoCommit(True)
+
+
+def _stored_columns(statement, name: str) -> dict[str, str] | None:
+    """The SQL type of each column of a table, or None if it cannot be selected from."""
     try:
         result = statement.executeQuery(f"SELECT * FROM {name} WHERE 1 = 0")
     except Py4JJavaError:
         return None
-    description = result.getMetaData()
-    names = [description.getColumnName(n + 1) for n in range(description.getColumnCount())]
+    shape = result.getMetaData()
+    numbers = range(1, shape.getColumnCount() + 1)
+    columns = {shape.getColumnName(n): shape.getColumnTypeName(n) for n in numbers}
     result.close()
-    return names
+    return columns
 
 
-def _ensure_table(statement, name: str, columns: Mapping[str, str], key: str) -> None:
-    """Create the table, or add the columns that it lacks as nullable ones."""
+def _ensure_table(statement, name: str, columns: Mapping[str, str]) -> None:
+    """Create the table, or add the columns that it lacks."""
     stored = _stored_columns(statement, name)
     if stored is None:
-        declared = {**columns, key: f"{columns[key]} NOT NULL PRIMARY KEY"}
-        listed = ", ".join(f'"{column}" {sql_type}' for column, sql_type in declared.items())
+        listed = ", ".join(f'"{column}" {sql_type}' for column, sql_type in columns.items())
         statement.execute(f"CREATE TABLE {name} ({listed})")
         return
     for column, sql_type in columns.items():
@@ -66,64 +83,80 @@ def _ensure_table(statement, name: str, columns: Mapping[str, str], key: str) ->
             statement.execute(f'ALTER TABLE {name} ADD COLUMN "{column}" {sql_type}')
 
 
-def _merge_sql(target: str, source: str, columns: Sequence[str], key: str) -> str:
+def _mirroring(target: str, source: str, columns: Sequence[str], key: str) -> list[str]:
     names = ", ".join(f'"{column}"' for column in columns)
     values = ", ".join(f's."{column}"' for column in columns)
     updates = ", ".join(f'"{column}" = s."{column}"' for column in columns if column != key)
-    return (
-        f'MERGE INTO {target} t USING {source} s ON t."{key}" = s."{key}" '
+    same_key = f't."{key}" = s."{key}"'
+    return [
+        f"DELETE FROM {target} t WHERE NOT EXISTS (SELECT 1 FROM {source} s WHERE {same_key})",
+        f"MERGE INTO {target} t USING {source} s ON {same_key} "
         f"WHEN MATCHED THEN UPDATE SET {updates} "
-        f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})"
-    )
-
-
-def _refuse_long_texts(rows: DataFrame, columns: Mapping[str, str], key: str) -> None:
-    """A cast in the database would cut them without a word."""
-    too_long = [
-        f"octet_length(`{column}`) > {width[1]}"
-        for column, sql_type in columns.items()
-        if (width := re.fullmatch(r"VARCHAR\((\d+)\)", sql_type))
+        f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})",
     ]
-    if too_long:
-        offenders = rows.filter(" OR ".join(too_long)).select(key)
-        require_none(offenders, "a text is too long for its column", RejectedInputError)
 
 
-def upsert_table(
-    rows: DataFrame,
-    table: JdbcTable,
-    columns: Mapping[str, str],
-    key: str,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+def mirror_table(
+    rows: DataFrame, table: JdbcTable, key: str, batch_size: int = DEFAULT_BATCH_SIZE
 ) -> None:
-    """Upsert rows with a unique ``key``. ``columns`` gives the SQL type of each column.
+    """Make the table hold exactly these rows, one per ``key``. Its other columns keep their values.
 
-    A Spark task that is repeated inserts its rows again. So tasks write in batches to a work
-    table, whose distinct rows the database then merges into the target in one statement.
+    A Spark task that is repeated inserts its rows again. So tasks write in batches to a work table,
+    from which the database takes one row per key and applies them in a single transaction. New
+    columns get the types that Spark chooses for this database, which set texts no narrow limit.
     """
-    _refuse_long_texts(rows, columns, key)
     landing, distinct = (f"{table.name}_{uuid.uuid4().hex[:12]}" for _ in range(2))
-    typed = ", ".join(f'CAST("{column}" AS {sql_type})' for column, sql_type in columns.items())
+    key_type = _KEY_TYPES[dict(rows.dtypes)[key]]
+    names = ", ".join(f'"{column}"' for column in rows.columns)
+
+    def land(part: DataFrame) -> None:
+        writer = part.write.option("createTableColumnTypes", f"{key} {key_type}")
+        writer.options(batchsize=batch_size, numPartitions=table.connections)
+        writer.jdbc(table.url, landing, "append", dict(table.properties))
+
     with statement_on(rows.sparkSession, table) as statement:
-        _ensure_table(statement, table.name, columns, key)
         try:
-            writer = rows.select(*columns).write
-            writer.options(batchsize=batch_size, numPartitions=table.connections)
-            writer.jdbc(table.url, landing, properties=dict(table.properties))
-            _ensure_table(statement, distinct, columns, key)
-            statement.execute(f"INSERT INTO {distinct} SELECT DISTINCT {typed} FROM {landing}")
-            statement.execute(_merge_sql(table.name, distinct, list(columns), key))
+            land(rows.limit(0))
+            columns = _stored_columns(statement, landing)
+            columns[key] = f"{key_type} NOT NULL PRIMARY KEY"
+            _ensure_table(statement, landing, {"arrival": "BIGINT GENERATED ALWAYS AS IDENTITY"})
+            land(rows)
+            for name in (distinct, table.name):
+                _ensure_table(statement, name, columns)
+            statement.execute(
+                f'INSERT INTO {distinct} SELECT {names} FROM {landing} JOIN (SELECT MIN("arrival") '
+                f'AS "first" FROM {landing} GROUP BY "{key}") f ON "arrival" = "first"'
+            )
+            _execute_together(statement, _mirroring(table.name, distinct, rows.columns, key))
         finally:
             for work_table in (landing, distinct):
                 if _stored_columns(statement, work_table) is not None:
                     statement.execute(f"DROP TABLE {work_table}")
 
 
-def read_table(spark: SparkSession, table: JdbcTable, key: str, limits: Sequence[str]) -> DataFrame:
-    """Read a table in parallel: one task for each range of a text key between sorted ``limits``."""
-    literals = ["'" + limit.replace("'", "''") + "'" for limit in limits]
+def read_table(
+    spark: SparkSession, table: JdbcTable, key: str, limits: Sequence[str | int] | None = None
+) -> DataFrame:
+    """Read a table in parallel: one task for each range of its key between sorted ``limits``.
+
+    By default a key that is a number, or digits of a fixed width, is cut into even ranges.
+    """
+    properties = {**table.properties, "preferTimestampNTZ": "true"}
+    if limits is None:
+        bounds = f'(SELECT MIN("{key}") AS lowest, MAX("{key}") AS highest FROM {table.name}) b'
+        lowest, highest = spark.read.jdbc(table.url, bounds, properties=properties).collect()[0]
+        limits = _even_limits(lowest, highest, table.connections)
+    literals = [n if isinstance(n, int) else "'" + n.replace("'", "''") + "'" for n in limits]
     ranges = [f'"{key}" >= {low} AND "{key}" < {high}' for low, high in pairwise(literals)]
     if literals:
         ranges += [f'"{key}" < {literals[0]} OR "{key}" IS NULL', f'"{key}" >= {literals[-1]}']
-    properties = {**table.properties, "preferTimestampNTZ": "true"}
     return spark.read.jdbc(table.url, table.name, predicates=ranges or None, properties=properties)
+
+
+def _even_limits(lowest: str | int | None, highest: str | int | None, ranges: int) -> list:
+    if isinstance(lowest, int):
+        return [lowest + (highest - lowest) * n // ranges for n in range(1, ranges)]
+    if lowest and (lowest + highest).isdecimal():
+        numbers = _even_limits(int(lowest), int(highest), ranges)
+        return sorted(str(number).zfill(len(lowest)) for number in numbers)
+    return []

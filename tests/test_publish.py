@@ -1,19 +1,29 @@
-"""Publishing postal codes.
+"""Publishing the address tables.
 
 The database here is the Derby library that ships with Spark, in memory inside the test's own JVM.
 """
 
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from addrforge import Warehouse
-from addrforge.errors import RejectedInputError
+from addrforge.plans import publishing
+from addrforge.plans.address_base import TABLES
 from addrforge.plans.postal import publish
 from addrforge.sources import jdbc
-from tests.support import assert_same_rows, crash_at_commit, final_plan, stored, tuples
+from tests.support import (
+    assert_same_rows,
+    crash_at_commit,
+    final_plan,
+    frame,
+    stored,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -40,7 +50,7 @@ def test_an_older_table_gains_columns_and_a_repeated_task_doubles_nothing(
         statement.execute('CREATE TABLE codes ("cep" VARCHAR(8) PRIMARY KEY, "own" INT)')
         statement.execute(f"INSERT INTO codes VALUES ('{first}', 7)")
 
-    jdbc.upsert_table(codes.unionByName(codes), database, publish.SQL_COLUMNS, "cep", batch_size=7)
+    jdbc.mirror_table(codes.unionByName(codes), database, "cep", batch_size=7)
     published = jdbc.read_table(spark, database, "cep", ["00000030"])
     assert_same_rows(published.drop("own"), codes)
     assert tuples(published.dropna(subset="own"), "cep", "own") == [(first, 7)]
@@ -48,11 +58,42 @@ def test_an_older_table_gains_columns_and_a_repeated_task_doubles_nothing(
     assert tuples(tables, "tablename") == [("CODES",)]
 
 
-def test_a_text_that_the_database_would_cut_is_refused(spark, awkward_dir, database):
-    codes = Warehouse(spark, awkward_dir).read("postal_codes")
-    narrow = publish.SQL_COLUMNS | {"complement_hint": "VARCHAR(255)"}
-    with pytest.raises(RejectedInputError, match="too long"):
-        jdbc.upsert_table(codes, database, narrow, "cep")
+@pytest.mark.parametrize("to_database", [False, True])
+def test_a_target_follows_a_source_that_shrank_and_keeps_long_texts(
+    spark, small_dir, database, tmp_path, to_database
+):
+    target = database if to_database else str(tmp_path / "target")
+    publish.publish_postal_codes(spark, small_dir, target)
+    few = [
+        row | {"complement_hint": " ç" * 20_000} for row in stored(small_dir, "postal_codes")[:10]
+    ]
+    source = write_tables(tmp_path / "source", postal_codes=few)
+    assert_same_rows(publish.publish_postal_codes(spark, source, target), few)
+
+
+@pytest.mark.parametrize("to_database", [False, True])
+def test_the_whole_base_comes_back_as_stored_tables(
+    spark, awkward_dir, database, tmp_path, to_database
+):
+    target = replace(database, name="geo_{table}") if to_database else str(tmp_path / "target")
+    publishing.run_base_publish(Warehouse(spark, awkward_dir), target)
+    flat = publishing.publish_address_base(spark, awkward_dir, target)
+    copy, keys = Warehouse(spark), []
+    publishing.run_base_import(copy, target)
+    for name in TABLES:
+        assert_same_rows(copy.read(name), stored(awkward_dir, name))
+        keys += [(name, str(row.get("id", row.get("cep")))) for row in stored(awkward_dir, name)]
+    assert tuples(flat, "table_name", "row_key") == sorted(keys) and len(flat.columns) == 24
+
+
+def test_a_folder_keeps_its_own_columns_on_the_rows_that_stay(spark, tmp_path):
+    target = str(tmp_path / "target")
+    earlier = frame(spark, [("1", "stays"), ("2", "goes")], "cep string, own string")
+    Warehouse(spark, target=target).commit({"postal_codes": earlier})
+    source = write_tables(tmp_path, postal_codes=[{"cep": "1", "city_id": 7}, {"cep": "3"}])
+    publish.publish_postal_codes(spark, source, target)
+    published = publishing.read_published(spark, target, "postal_codes")
+    assert tuples(published, "cep", "city_id", "own") == [("1", 7, "stays"), ("3", None, None)]
 
 
 def test_a_folder_is_published_to_again_after_a_failed_attempt(spark, awkward_dir, tmp_path):
