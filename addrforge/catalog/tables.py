@@ -401,3 +401,9 @@ EXPORT = SERVICE.only(
         for name, fields in _EXPORTED_FIELDS.items()
     }
 )
+
+# The tables that are stored with real columns rather than as exported documents.
+TYPED_TABLES = ("log_events", "migrations", "migration_logs")
+
+# All the remaining tables, which ``more_app_rows`` carries.
+FURTHER_EXPORT = Catalog(t for t in SERVICE if t.name not in (*EXPORT.names, *TYPED_TABLES))

@@ -9,23 +9,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addrforge.catalog.model import Catalog
-from addrforge.catalog.tables import EXPORT
+from addrforge.catalog.tables import EXPORT, SERVICE
 from addrforge.functions.documents import as_string, parse_object
 from addrforge.functions.ids import stable_uuid
 from addrforge.functions.times import timestamp
 from addrforge.operators.barrier import compute_once
 from addrforge.operators.joins import flag_matches, lookup
-from addrforge.operators.merge import insert_if_absent
+from addrforge.operators.merge import insert_if_absent, union_all
 from addrforge.operators.records import exported_table, parse_export, to_typed
 from addrforge.sources.literals import literal_rows
 from addrforge.sources.scratch import checkpoint
 
-# The standard permissions, the role that has every permission, and what the other roles have.
-STANDARD_PERMISSIONS = (
-    "manage_users", "view_users", "manage_company", "view_company", "manage_workspaces",
-    "view_workspaces", "manage_projects", "view_projects", "use_ai", "manage_api_keys",
-    "view_audit",
-)
+# The standard roles and permissions, with their descriptions.
+STANDARD_ROLES = {
+    "superadmin": "Acesso total",
+    "company_admin": "Administrador da company (PF/PJ)",
+    "company_member": "Membro da company",
+    "api_user": "Acesso via API",
+}
+STANDARD_PERMISSIONS = {
+    "manage_users": "Gerenciar usuarios",
+    "view_users": "Visualizar usuarios",
+    "manage_company": "Gerenciar company",
+    "view_company": "Visualizar company",
+    "manage_workspaces": "Gerenciar workspaces",
+    "view_workspaces": "Visualizar workspaces",
+    "manage_projects": "Gerenciar projetos/obras",
+    "view_projects": "Visualizar projetos/obras",
+    "use_ai": "Usar copiloto de IA",
+    "manage_api_keys": "Gerenciar API keys",
+    "view_audit": "Visualizar auditoria",
+}
+
+# The role that has every permission, and what the other roles have.
 UNRESTRICTED_ROLE = "superadmin"
 STANDARD_GRANTS = {
     "company_admin": STANDARD_PERMISSIONS,
@@ -47,25 +63,27 @@ class RoleTables:
 
     @classmethod
     def from_export(cls, app_rows: DataFrame, as_of: datetime) -> RoleTables:
-        """Take the tables from an export, in one scan."""
-        tables = Catalog(EXPORT[name] for name in ("roles", "permissions", "role_permissions"))
+        """Take the tables from an export, in one scan. Each row keeps its ``row_no``."""
+        tables = Catalog(SERVICE[name] for name in ("roles", "permissions", "role_permissions"))
         records = checkpoint(parse_export(app_rows, tables))
-        return cls(*[to_typed(records, table, as_of) for table in tables])
+        return cls(*[to_typed(records, table, as_of, "row_no") for table in tables])
 
     def seeded(self, as_of: datetime) -> RoleTables:
         """The tables with the standard rows added where they are missing."""
         spark = self.roles.sparkSession
 
         def add(table: DataFrame, name: str, rows: DataFrame) -> DataFrame:
-            new_id = stable_uuid(name, *map(F.col, rows.columns))
+            keys = rows.drop("description").columns
+            new_id = stable_uuid(name, *map(F.col, keys))
             filled = rows.withColumns({"id": new_id, "created_at": timestamp(as_of)})
-            return checkpoint(insert_if_absent(table, filled, rows.columns))
+            return checkpoint(insert_if_absent(table, filled, keys))
 
-        def named(names: list[str]) -> DataFrame:
-            return literal_rows(spark, [{"name": name} for name in names], "name string")
+        def named(standard: dict[str, str]) -> DataFrame:
+            rows = [{"name": name, "description": text} for name, text in standard.items()]
+            return literal_rows(spark, rows, "name string, description string")
 
-        roles = add(self.roles, "roles", named([UNRESTRICTED_ROLE, *STANDARD_GRANTS]))
-        permissions = add(self.permissions, "permissions", named([*STANDARD_PERMISSIONS]))
+        roles = add(self.roles, "roles", named(STANDARD_ROLES))
+        permissions = add(self.permissions, "permissions", named(STANDARD_PERMISSIONS))
         rules = [
             {"role": role, "name": n} for role, names in STANDARD_GRANTS.items() for n in names
         ]
@@ -90,6 +108,28 @@ class RoleTables:
             grants = lookup(grants, names, f"{side}_id", "inner")
         return grants.select("role_name", "permission_name").distinct()
 
+    def described_names(self) -> DataFrame:
+        """Each distinct ``name`` of either ``kind``, with the ``description`` of its first row."""
+        kinds = {"role": self.roles, "permission": self.permissions}
+        rows = union_all(table.withColumn("kind", F.lit(kind)) for kind, table in kinds.items())
+        first = F.min_by("description", F.struct("row_no")).alias("description")
+        return rows.dropna(subset="name").groupBy("kind", "name").agg(first)
+
+    def holder_counts(self, app_rows: DataFrame) -> DataFrame:
+        """How many ``users`` and ``companies`` hold each role, and through it each permission."""
+        held = exported_table(app_rows, EXPORT["user_roles"], "role_id", "user_id", "company_id")
+        names = self.roles.selectExpr("id AS role_id", "name AS role_name").distinct()
+        conferred = [
+            names.selectExpr("role_name", "'role' AS kind", "role_name AS name").distinct(),
+            self.named_grants().selectExpr(
+                "role_name", "'permission' AS kind", "permission_name AS name"
+            ),
+        ]
+        by_id = lookup(names, union_all(conferred), "role_name", "inner")
+        users = F.count_distinct("user_id").alias("users")
+        counts = users, F.count_distinct("company_id").alias("companies")
+        return lookup(held, by_id, "role_id", "inner").groupBy("kind", "name").agg(*counts)
+
 
 def user_grants(app_rows: DataFrame) -> DataFrame:
     """One row per distinct (``user_id``, ``company_id``, ``permission``, ``role_id``)."""

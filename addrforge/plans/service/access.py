@@ -18,7 +18,8 @@ def run_role_seed(warehouse: Warehouse, *, as_of: datetime) -> None:
     """Add the standard roles, permissions and grants where they are missing. Nothing is removed.
 
     Starts from the warehouse's own three tables if it has them, else from the export. New ids are
-    derived from names, so a rerun repeats them. ``role_seed_report`` lists all grants by name.
+    derived from names, so a rerun repeats them. ``role_seed_report`` lists all grants by name, and
+    ``role_catalog`` all roles and permissions with their descriptions and numbers of holders.
     """
     if all(map(warehouse.has, _ROLE_TABLES)):
         stored = access.RoleTables(*warehouse.read_all(*_ROLE_TABLES))
@@ -28,8 +29,14 @@ def run_role_seed(warehouse: Warehouse, *, as_of: datetime) -> None:
     report = flag_matches(seeded.named_grants(), stored.named_grants(), "was_stored").selectExpr(
         "role_name", "permission_name", "NOT was_stored AS is_new"
     )
+    catalog = (
+        flag_matches(seeded.described_names(), stored.described_names().drop("description"), "old")
+        .join(seeded.holder_counts(warehouse.read("app_rows")), ["kind", "name"], "left")
+        .selectExpr("kind", "name", "description", "NOT old AS is_new", "users", "companies")
+        .fillna(0, ["users", "companies"])
+    )
     tables = {name: getattr(seeded, name) for name in _ROLE_TABLES}
-    warehouse.commit({**tables, "role_seed_report": report})
+    warehouse.commit({**tables, "role_seed_report": report, "role_catalog": catalog})
 
 
 def seed_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +46,13 @@ def seed_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("role_seed_report")
 
 
+def role_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every role and permission after the seed, with how many users and companies hold it."""
+    warehouse = Warehouse(spark, data_dir)
+    run_role_seed(warehouse, as_of=AS_OF)
+    return warehouse.read("role_catalog")
+
+
 def check_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every access request, whether one of the user's roles grants it in that company."""
     events, app_rows = read_tables(spark, data_dir, "log_events", "app_rows")

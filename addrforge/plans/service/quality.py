@@ -7,16 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from addrforge.catalog.model import Catalog
-from addrforge.catalog.tables import EXPORT, SERVICE
+from addrforge.catalog.tables import EXPORT, SERVICE, TYPED_TABLES
 from addrforge.operators import constraints, records
 from addrforge.operators.entities import entity_clusters
 from addrforge.operators.merge import union_all
 from addrforge.sources.scratch import checkpoint
 from addrforge.sources.warehouse import Warehouse, read_tables
 
-# Declared tables that are stored with real columns rather than as exported documents.
-TYPED_TABLES = ("log_events", "migrations", "migration_logs")
-
 
 def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.parse_export(*read_tables(spark, data_dir, "app_rows"), EXPORT)

@@ -12,18 +12,21 @@ from addrforge.catalog.tables import EXPORT, SERVICE
 from addrforge.operators import cascade, constraints, records
 from addrforge.operators.merge import union_all
 from addrforge.plans import AS_OF
-from addrforge.plans.service import access, deletion, quality, restore, sql
+from addrforge.plans.service import access, deletion, extracts, quality, restore, sql
 from tests.support import assert_same_rows, rows_of, run_sql, stored, tuples, write_tables
 
 USER = {"username": "ana", "email": "ana@example.com", "hashed_password": "made-up"}
 
 
-def export_of(folder, *rows, **tables):
-    app_rows = [
+def numbered(*rows):
+    return [
         {"row_no": n, "table_name": table, "id": row_id, "doc": json.dumps(doc)}
         for n, (table, row_id, doc) in enumerate(rows, 1)
     ]
-    return write_tables(folder, app_rows=app_rows, **tables)
+
+
+def export_of(folder, *rows, **tables):
+    return write_tables(folder, app_rows=numbered(*rows), **tables)
 
 
 def test_the_catalog_is_complete():
@@ -210,3 +213,66 @@ def test_the_role_seed_keeps_stored_ids_repeats_new_ones_and_adds_once(spark, tm
     assert other.read("role_seed_report").filter("is_new").isEmpty()
     for table in ("roles", "permissions", "role_permissions"):
         assert_same_rows(other.read(table), first.read(table))
+
+
+def test_only_a_single_json_object_is_unbroken_in_any_session_and_at_any_length(
+    spark, tmp_path, settings
+):
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    # The first documents are corrupted on purpose.
+    tails = [',"b":1', '}},{"z":1', ",{}", '],"b":[{}', "]}} ", ']},"frame":{"b":[{}', " x", ","]
+    docs = [*['{"name":"x"}' + tail for tail in tails], "", "null"]
+    rows = [{"table_name": "roles", "doc": doc} for doc in [*docs, '{"name":null,"name":"b"} ']]
+    body = {"chapter_id": "c", "revision_number": 1, "body": "x" * 21_000_000}
+    rows.append({"table_name": "chapter_revisions", "doc": json.dumps(body)})
+    source = write_tables(
+        tmp_path, app_rows=[row | {"row_no": n, "id": "i"} for n, row in enumerate(rows)]
+    )
+    found = tuples(quality.check_columns(spark, source), "row_no", "rule")
+    assert found == [(n, "broken") for n in range(len(docs))]
+
+
+def test_a_number_that_would_round_out_of_range_is_cut_toward_zero(spark, tmp_path):
+    doc = {"position_x": 99999999.99996, "position_y": -99999999.99996}
+    warehouse = Warehouse(spark, export_of(tmp_path, ("mural_nodes", "m", doc)))
+    restore.run_typing(warehouse, "mural_nodes", as_of=AS_OF)
+    positions = tuples(warehouse.read("typed_mural_nodes"), "position_x", "position_y")
+    assert positions == [(Decimal("99999999.9999"), Decimal("-99999999.9999"))]
+
+
+def test_rows_go_to_the_one_company_that_they_depend_on(spark, tmp_path, tiny_partitions):
+    first = {
+        ("companies", "a"): ({"status": "inactive"}, "owned", "a", 1),
+        ("companies", "b"): ({}, "owned", "b", 1),
+        ("companies", None): ({}, "orphan", None, 0),
+        ("users", "u"): ({}, "shared", None, 0),
+        ("workspaces", "wa"): ({"company_id": "a"}, "owned", "a", 1),
+        ("workspaces", "wb"): ({"company_id": "b"}, "owned", "b", 1),
+        ("workspaces", "wx"): ({"company_id": "x"}, "orphan", None, 0),
+        ("projects", "pa"): ({"workspace_id": "wa"}, "owned", "a", 1),
+        ("projects", "pb"): ({"workspace_id": "wb"}, "owned", "b", 1),
+        ("entities", "e"): ({"project_id": "pb"}, "owned", "b", 1),
+    }
+    second = {
+        ("sparks", "k"): ({"project_id": "pa"}, "owned", "a", 1),
+        ("spark_entity_links", "l"): ({"spark_id": "k", "entity_id": "e"}, "mixed", None, 2),
+        ("sessions", "s"): ({"user_id": "u", "company_id": "a"}, "shared", None, 0),
+    }
+    app_rows, more = ([(*key, case[0]) for key, case in part.items()] for part in (first, second))
+    ignored = [("companies", "x", []), ("sparks", "elsewhere", {"project_id": "pa"})]
+    warehouse = Warehouse(
+        spark, export_of(tmp_path, *app_rows, *ignored, more_app_rows=numbered(*more))
+    )
+    extracts.run_company_export(warehouse)
+    assert tuples(warehouse.read(extracts.OUTCOMES)) == sorted(
+        (name, number, *case[1:])
+        for part in (first, second)
+        for number, ((name, _), case) in enumerate(part.items(), 1)
+    )
+    assert tuples(extracts.company_extract(warehouse, "a"), "id", "doc") == sorted(
+        (row_id, json.dumps(case[0]))
+        for (_, row_id), case in (first | second).items()
+        if case[2] == "a"
+    )
+    reasons = tuples(warehouse.read(extracts.QUARANTINE), "id", "reason")
+    assert reasons == [(None, "orphan"), ("l", "mixed"), ("wx", "orphan"), ("x", "broken")]
