@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from addrforge import plans, streaming
 from addrforge.errors import AddrforgeError
-from addrforge.plans import address_base, upkeep
+from addrforge.plans import address_base, publishing, upkeep
 from addrforge.plans.cities import backfill, registry, seed
 from addrforge.plans.faces import export as face_export
 from addrforge.plans.faces import load as face_load
@@ -27,12 +27,11 @@ from addrforge.plans.ledger import updates
 from addrforge.plans.postal import load as postal_load
 from addrforge.plans.postal import publish
 from addrforge.plans.postal import reports as postal_reports
-from addrforge.plans.service import access, deletion, quality, restore
+from addrforge.plans.service import access, deletion, extracts, quality, restore
 from addrforge.plans.streets import load as street_load
 from addrforge.plans.streets import names
 from addrforge.plans.waves import Pace
 from addrforge.session import build_session
-from addrforge.sources.delivery import watch_section
 from addrforge.sources.jdbc import JdbcTable
 from addrforge.sources.warehouse import Warehouse
 from addrforge.streaming import audit, feeds
@@ -43,6 +42,7 @@ JOBS: dict[str, Callable] = {
     "build": address_base.run_address_base,
     "seed": seed.run_seed,
     "dedup-cities": seed.run_city_dedup,
+    "repair-cities": seed.run_city_repair,
     "backfill": backfill.run_backfill,
     "backfill-from-list": backfill.run_list_backfill,
     "backfill-until-stable": backfill.run_backfill_until_stable,
@@ -52,6 +52,8 @@ JOBS: dict[str, Callable] = {
     "stage-postal": postal_load.run_postal_staging,
     "triage-postal-rows": postal_reports.run_row_triage,
     "publish-postal": publish.run_publish,
+    "publish-base": publishing.run_base_publish,
+    "import-base": publishing.run_base_import,
     "address-directory": publish.run_directory,
     "load-streets": street_load.run_street_load,
     "merge-streets": names.run_spelling_merge,
@@ -68,10 +70,11 @@ JOBS: dict[str, Callable] = {
     "type-table": restore.run_typing,
     "delete-marked": deletion.run_deletion,
     "clear-audit": deletion.run_audit_clearing,
+    "export-companies": extracts.run_company_export,
     "seed-roles": access.run_role_seed,
     "stream-postal": postal_streams.run_postal_upserts,
     "stream-quality": postal_streams.run_delivery_quality,
-    "stream-faces": face_streams.run_face_reloads,
+    "stream-faces": face_streams.run_face_watch,
     "stream-audit-counts": audit.run_audit_counts,
     "stream-denials": audit.run_request_tallies,
     "stream-bursts": audit.run_login_bursts,
@@ -102,6 +105,8 @@ _PLAIN_OPTIONS = {
     "limit": {"type": int, "help": "only the first files by path, for a trial"},
     "batch_size": {"type": int, "help": "rows per request to the database"},
     "every": {"help": "keep running and look for input at this interval, such as '5 minutes'"},
+    "poll_seconds": {"type": float, "help": "keep running and look for files at this interval"},
+    "state_partitions": {"type": int, "help": "parts of the stream's state; fixed at first start"},
     "environment": {"help": "an environment of the run ledger"},
     "search": {"help": "only packages whose name contains this, ignoring case"},
     "batch_date": {"help": "only packages of this batch, written DD.MM.YYYY"},
@@ -110,13 +115,14 @@ _PLAIN_OPTIONS = {
     "dry_run": _switch("count the changes and write nothing"),
     "brazilian_states": _switch("take Brazil's 27 states instead of reading a state file"),
     "keep_codes": _switch("let delivered cities keep their official codes"),
+    "repair": _switch("move what pointed to a removed duplicate city to its survivor"),
     "skip_parents": _switch("do not link districts to their seats"),
     "allow_unknown_city": _switch("also load files whose code no city holds"),
     "collapse_failures": _switch("read failed and rolled-back runs as applied"),
 }
 
 # The parameters that take a stream, and the table whose rows it carries.
-_STREAMS = {"rows": "postal_rows", "events": "log_events", "files": "source_files"}
+_STREAMS = {"rows": "postal_rows", "events": "log_events"}
 
 
 def find_queries() -> dict[str, Callable]:
@@ -154,10 +160,16 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             add("--files-per-commit", type=int, help="commit this many files at a time")
             add("--max-commits", type=int, help="stop after this many commits; run again to go on")
         elif name == "target":
-            add("--to", required=True, help="a folder, or a JDBC URL ($JDBC_USER, $JDBC_PASSWORD)")
-            add("--jdbc-table", default="postal_codes", help="the table in the database")
+            place = "a folder, or a JDBC URL ($JDBC_USER, $JDBC_PASSWORD)"
+            add("--to", "--from", required=True, help=place)
+            add("--jdbc-table", default="{table}", help="its name there, such as geo.{table}")
+        elif name == "migration":
+            key = ("PACKAGE", "FILE", "ENVIRONMENT")
+            add("--record-as", nargs=3, metavar=key, help="register this run in the ledger")
+            add("--notes", help="notes for the run that is registered")
         elif name in _STREAMS:
             add("--inbox", required=True, help="the folder that the input arrives in")
+        if name in (*_STREAMS, "files_per_batch"):
             add("--files-per-batch", type=int, default=feeds.FILES_PER_BATCH)
 
 
@@ -189,6 +201,8 @@ def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> ob
         return Warehouse(spark, options.source, options.warehouse)
     if name == "as_of":
         return options.as_of or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+    if name == "migration":
+        return options.record_as and updates.Migration(*options.record_as, options.notes)
     if name == "pace":
         return Pace(options.files_per_commit, options.max_commits)
     if name == "target" and options.to.startswith("jdbc:"):
@@ -196,8 +210,8 @@ def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> ob
         return JdbcTable(options.to, options.jdbc_table, {k: v for k, v in login.items() if v})
     if name == "target":
         return options.to
-    if name == "files":
-        return watch_section(spark, options.inbox, "faces", options.files_per_batch)
+    if name == "files_per_batch":
+        return options.files_per_batch
     if name in _STREAMS:
         return feeds.watch(spark, options.inbox, _STREAMS[name], options.files_per_batch)
     return None
