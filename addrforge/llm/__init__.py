@@ -1,8 +1 @@
 """Operators that turn a document corpus into training data for language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with their jobs, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

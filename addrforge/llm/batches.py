@@ -54,7 +54,7 @@ def with_computed(
     column: str = "text",
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Like ``withColumns``, for columns of these ``types`` that ``compute`` makes slice by slice."""
+    """Like ``withColumns``, for columns of these ``types`` that ``compute`` makes per slice."""
 
     def extend(piece: pa.RecordBatch) -> dict:
         return dict(zip(piece.column_names, piece.columns, strict=True)) | compute(piece)
@@ -63,6 +63,11 @@ def with_computed(
     return map_slices(rows, extend, shaped.schema, column, limit)
 
 
+def as_bytes(texts: pa.Array) -> np.ndarray:
+    """Each text as a Python object of its UTF-8 bytes, which are none for a null."""
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive lists starts, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -111,6 +116,9 @@ class Ragged:
     def __getitem__(self, index: int) -> np.ndarray:
         return self.values[self.offsets[index] : self.offsets[index + 1]]
 
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return (self.values[start:stop] for start, stop in pairwise(self.offsets.tolist()))
+
     @property
     def lengths(self) -> np.ndarray:
         """The length of each list."""
@@ -158,7 +166,7 @@ class Ragged:
 
 
 def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """The distinct stretches between ASCII white space, and for each text the numbers of its own."""
+    """The distinct stretches between ASCII white space, and the numbers of each text's own."""
     stretches = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = stretches.flatten().dictionary_encode()
     numbers = Ragged(coded.indices.to_numpy(), stretches.offsets.to_numpy().astype(np.int64))

@@ -19,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrforge.llm.batches import Ragged, map_slices, with_computed
+from addrforge.llm.batches import Ragged, as_bytes, map_slices, with_computed
 from addrforge.llm.columns import fold, id_and_text, unfold
 from addrforge.llm.lexicon import Lexicon
 from addrforge.llm.vocabulary import (
@@ -92,7 +92,7 @@ def count_words(docs: DataFrame, splitter: WordSplitter) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Array:
-    """Up to ``limit`` short, repeated words. A histogram of counts keeps rarer ones out of the sort."""
+    """Up to ``limit`` short, repeated words. A histogram keeps the rarer ones out of the sort."""
     repeated = stage(counts.filter(f"uses > 1 AND octet_length(word) <= {SHORT_WORD_BYTES}"))
     # Among n words there are fewer than sqrt(2n) different counts.
     histogram = repeated.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
@@ -127,8 +127,8 @@ def compile_tokenizer(
     )
     splitter, rules = WordSplitter.of(definition), MergeRules.of(definition)
     words = _most_frequent(count_words(docs, splitter), lexicon_words)
-    ids = rules.merge(Ragged.of_bytes(words)).to_arrow()
-    entries = dict(zip(words.cast(pa.binary()).to_pylist(), map(tuple, ids.to_pylist()), strict=True))
+    ids = rules.merge(Ragged.of_bytes(words))
+    entries = dict(zip(as_bytes(words), (tuple(own.tolist()) for own in ids), strict=True))
     entries |= {token.encode(): (token_id,) for token, token_id in splitter.specials.items()}
     names = Ragged.of_bytes(pa.array(token_names(definition)))
     tables = {

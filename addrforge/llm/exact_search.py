@@ -41,7 +41,8 @@ class ColumnBlock:
         """The ids and scores of the candidates that no bound could rule out of the best ``k``.
 
         The dimensions still to come add at most the product of both vectors' remaining lengths. A
-        candidate is dropped once that cannot lift it to a score that ``k`` others are known to have.
+        candidate is dropped once that cannot lift it to a score that ``k`` others are known to
+        have.
         """
         query = query[self._order]
         query_remaining = _remaining_lengths(query, self._step)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from addrforge.errors import RejectedInputError
-from addrforge.llm.batches import Ragged, map_slices, slices, with_computed
+from addrforge.functions.documents import constant
+from addrforge.llm.batches import Ragged, as_bytes, map_slices, slices, with_computed
 from addrforge.llm.columns import fold, unfold
 
 UNDETERMINED = "und"
@@ -41,7 +42,7 @@ def count_ngrams(texts: pa.Array) -> Iterator[np.ndarray]:
 
     Case is ignored, and a run of ASCII digits, signs and spaces counts as one space.
     """
-    for text in pc.utf8_lower(texts).cast(pa.large_binary()).fill_null(b"").to_pylist():
+    for text in as_bytes(pc.utf8_lower(texts)):
         letters = np.frombuffer(b" " + text.translate(_LETTERS_ONLY) + b" ", np.uint8)
         squeezed = letters[1:][(letters[1:] != 32) | (letters[:-1] != 32)].tobytes()
         windows = np.ndarray(len(squeezed), "<u4", b" " + squeezed + b"   ", strides=1)
@@ -110,8 +111,8 @@ def _draw_vectors(labelled: DataFrame, sizes: dict, limit: int, idf: np.ndarray)
         columns = {"ngrams": np.array(ngrams, np.float64), "vector": pa.array(vectors)}
         return {"lang": batch["lang"], "lot": batch["lot"], **columns}
 
-    size = F.create_map(*[F.lit(value) for entry in sizes.items() for value in entry])[F.col("lang")]
-    drawn = labelled.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text"), size.cast("bigint")))
+    size = constant(sizes, "map<string, bigint>")[F.col("lang")]
+    drawn = labelled.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text"), size))
     schema = "lang string, lot bigint, ngrams double, vector binary"
     vectors = map_slices(drawn.filter(F.col("lot") < limit), vectorise, schema, limit=1 << 16)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "ngrams", "vector"))
@@ -126,8 +127,8 @@ def fit_languages(
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
     Document frequencies cover all of them. Each language's ``centroids`` are clustered in a task of
-    its own, from at most ``texts_per_language`` whole texts that a hash draws. A repeated row counts
-    again, and without any such row the model knows no language.
+    its own, from at most ``texts_per_language`` whole texts that a hash draws. A repeated row
+    counts again, and without any such row the model knows no language.
     """
     labelled = docs.selectExpr("doc_id", "string(text) AS text", "string(lang) AS lang").filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -150,7 +151,8 @@ def fit_languages(
         return pa.Table.from_pylist([shared | {"centroid": row.tobytes()} for row in found])
 
     drawn = _draw_vectors(labelled, sizes, texts_per_language, idf).groupBy("lang")
-    rows = sorted(drawn.applyInArrow(cluster, "lang string, spread double, centroid binary").collect())
+    schema = "lang string, spread double, centroid binary"
+    rows = sorted(drawn.applyInArrow(cluster, schema).collect())
     matrix = np.frombuffer(b"".join(row["centroid"] for row in rows), np.float32)
     spreads = np.array([row["spread"] for row in rows])
     return LanguageModel(idf, [row["lang"] for row in rows], matrix.reshape(-1, _FEATURES), spreads)
@@ -159,7 +161,7 @@ def fit_languages(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, min_closeness: float = MIN_CLOSENESS
 ) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the language and cosine of the nearest centroid to each text.
+    """Add ``lang_pred`` and ``score``: the language and cosine of each text's nearest centroid.
 
     Also adds ``rejected``: whether that cosine is under ``min_closeness`` times what is typical for
     a text of this length, as with unknown scripts, noise and endlessly repeated words. A rejected

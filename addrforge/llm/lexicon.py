@@ -45,7 +45,9 @@ class Lexicon:
             return states.setdefault(tuple(arcs), len(states))
 
         state_for(sorted((word + b" ", ids) for word, ids in entries.items()), 0, 0)
-        arcs = [(state * 256 + label, *rest) for own, state in states.items() for label, *rest in own]
+        arcs = [
+            (state * 256 + label, *rest) for own, state in states.items() for label, *rest in own
+        ]
         bits = np.array([bit for bit, _, _ in arcs], np.uint64)
         label_bits = np.zeros(4 * len(states), np.uint64)
         np.bitwise_or.at(label_bits, bits >> 6, np.uint64(1) << (bits & 63))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.errors import ConcurrentCommitError
-from addrforge.llm.batches import map_slices
+from addrforge.llm.batches import as_bytes, map_slices
 from addrforge.llm.columns import fold, id_and_text, unfold
 from addrforge.operators.barrier import compute_once
 from addrforge.operators.merge import union_all
@@ -38,7 +38,7 @@ def hash_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
         keys = pc.ascii_trim(lines.flatten(), _WHITE_SPACE)
         counted = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_length)
         doc = lines.value_parent_indices().to_numpy()[counted]
-        hashes = map(xxhash.xxh3_128_digest, keys.take(counted).cast(pa.binary()).to_pylist())
+        hashes = map(xxhash.xxh3_128_digest, as_bytes(keys.take(counted)))
         return {
             "doc_id": batch["doc_id"].take(doc),
             "text_hash": batch["text_hash"].take(doc),
@@ -70,10 +70,11 @@ class LineIndex:
     """The keys of all lines seen so far, as immutable runs in a folder.
 
     A run is a Parquet table of (``key``, ``doc_id``), bucketed and sorted by key, so a batch is
-    merge-joined to it without shuffling it. Each batch adds a run at level 0, and ``runs_per_level``
-    runs of one level are merged into one of the next; their number thus grows with the logarithm
-    of the batch count. A batch counts once its manifest is written, so one that dies halfway leaves
-    no trace. ``buckets`` is fixed by the first batch, by default at the shuffle partition count.
+    merge-joined to it without shuffling it. Each batch adds a run at level 0, and
+    ``runs_per_level`` runs of one level are merged into one of the next; their number thus grows
+    with the logarithm of the batch count. A batch counts once its manifest is written, so one that
+    dies halfway leaves no trace. ``buckets`` is fixed by the first batch, by default at the shuffle
+    partition count.
     """
 
     def __init__(
@@ -90,7 +91,8 @@ class LineIndex:
         self._opened: dict[str, DataFrame] = {}
         names = filesystem.list_names(spark, f"{self._folder}/manifests")
         if latest := max((name for name in names if name.endswith(".json")), default=None):
-            self._state = json.loads(filesystem.read_text(spark, f"{self._folder}/manifests/{latest}"))
+            manifest = filesystem.read_text(spark, f"{self._folder}/manifests/{latest}")
+            self._state = json.loads(manifest)
         else:
             buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
             self._state = {"buckets": buckets, "levels": [], "batches": {}}
@@ -101,7 +103,7 @@ class LineIndex:
         return self._state["levels"]
 
     def dedup(self, batch: str, docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
-        """Like :func:`dedup_lines`, except that any earlier batch comes before this one's documents.
+        """Like :func:`dedup_lines`, except that all earlier batches come before these documents.
 
         A batch that is given again under its name gets the same result and adds nothing.
         """
@@ -159,10 +161,10 @@ def dedup_lines(
 ) -> DataFrame:
     """Remove from each ``text`` the lines that a document with a smaller ``doc_id`` holds too.
 
-    Lines end at line feeds and compare by their keys (see :func:`hash_lines`); those with keys under
-    ``min_length`` code points always stay, as do repeats inside the first document that has them.
-    The table passes through a new :class:`LineIndex` in ``batches`` rising ranges of ids, whose
-    number does not affect the result. Adds ``n_lines``, counted before, and ``n_dropped``.
+    Lines end at line feeds and compare by their keys (see :func:`hash_lines`); those with keys
+    under ``min_length`` code points always stay, as do repeats inside the first document that has
+    them. The table passes through a new :class:`LineIndex` in ``batches`` rising ranges of ids,
+    whose number does not affect the result. Adds ``n_lines``, counted before, and ``n_dropped``.
 
     Every row comes back once, with its other columns; the added ones replace namesakes. A null or
     empty text is one line and stays as it is. A row without an id is left alone and takes no part.

@@ -125,7 +125,7 @@ class MultiIndex:
         budget: int | None = None,
         block_values: int = vectors.BLOCK_VALUES,
     ) -> DataFrame:
-        """Each query's ``k`` nearest entries found, as (``query_id``, ``rank``, ``vec_id``, ``score``).
+        """The ``k`` nearest entries found, as (``query_id``, ``rank``, ``vec_id``, ``score``).
 
         A query visits cells until it has seen ``budget`` entries, by default what
         :meth:`measure_budget` finds necessary, and all of them are reranked by their exact inner
@@ -164,8 +164,10 @@ class MultiIndex:
         matches = vectors.search_blocks(entries, probes, blocks, open_block, "double")
         return vectors.rank_matches(matches, k)
 
-    def _route(self, queries: DataFrame, budget: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
-        """The entries with their ``block``, and a row per query and block with the ``cells`` there."""
+    def _route(
+        self, queries: DataFrame, budget: int, block_rows: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The entries with their ``block``, and each query's ``cells`` in each of its blocks."""
         codebooks = self.codebooks
         shared_sizes = queries.sparkSession.sparkContext.broadcast(self.cell_sizes)
 
@@ -241,9 +243,9 @@ def build_index(
 
     ``centroids`` per half defaults to a quarter of the square root of the row count.
 
-    Rows with a null id, or a vector that is null, all zero, or holds a null or non-finite component,
-    take no part. A repeated id counts once, by its smallest vector, and shorter vectors end in
-    zeros. An empty table gives an index that finds nothing, and other columns are ignored.
+    Rows with a null id, or a vector that is null, all zero, or holds a null or non-finite
+    component, take no part. A repeated id counts once, by its smallest vector, and shorter vectors
+    end in zeros. An empty table gives an index that finds nothing, and other columns are ignored.
     """
     usable = stage(_usable(rows))
     count, dimensions = vectors.shape_of(usable)
@@ -255,7 +257,9 @@ def build_index(
     def quantise(batch: pa.RecordBatch) -> dict:
         return {"cell": codebooks.cells_of(vectors.to_matrix(batch["embedding"], dimensions))}
 
-    entries = stage(with_computed(usable, quantise, {"cell": "int"}, "embedding", _VALUES_PER_SLICE))
+    entries = stage(
+        with_computed(usable, quantise, {"cell": "int"}, "embedding", _VALUES_PER_SLICE)
+    )
     occupied = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
     sizes[occupied["cell"].to_numpy()] = occupied["count"].to_numpy()

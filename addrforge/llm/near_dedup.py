@@ -151,7 +151,8 @@ def _join_across_blocks(labelled: DataFrame, similarity: Similarity, block_bytes
     """Links (``src``, ``dst``) between labels, which strays find outside their own block.
 
     Strays are the members that did not reach the pivot. They are dealt into the first blocks and
-    the others into the later ones, and a tile joins a block of strays to itself or to a later block.
+    the others into the later ones, and a tile joins a block of strays to itself or to a later
+    block.
     """
 
     def join(rows: pa.Table) -> pa.Table:
@@ -182,7 +183,8 @@ def _components(members: DataFrame, similarity: Similarity, block_bytes: int) ->
     links = stage(_join_across_blocks(members.join(labels, "doc_id"), similarity, block_bytes))
     if not links.isEmpty():
         merged = connected_components(links).withColumnRenamed("node", "label")
-        labels = lookup(labels, merged, "label").withColumn("label", F.coalesce("component", "label"))
+        labels = lookup(labels, merged, "label")
+        labels = labels.withColumn("label", F.coalesce("component", "label"))
     smallest = labels.groupBy("label").agg(F.min("doc_id").alias("smallest"))
     return lookup(labels, smallest, "label").selectExpr("doc_id AS first", "smallest")
 
@@ -199,9 +201,9 @@ def near_duplicates(
 
     Words end at ASCII white space and have A to Z in lower case. A document's set is its distinct
     shingles of ``words`` words, or the whole sequence if that is shorter. Documents are linked if
-    their sets' Jaccard similarity reaches ``threshold``. A component is named after its smallest id,
-    which is the one kept. Links are confirmed on the full sets; the signatures overlook one with a
-    chance of ``miss_rate`` right at the threshold, and far less above it.
+    their sets' Jaccard similarity reaches ``threshold``. A component is named after its smallest
+    id, which is the one kept. Links are confirmed on the full sets; the signatures overlook one
+    with a chance of ``miss_rate`` right at the threshold, and far less above it.
 
     A null or blank text has an empty set and is linked with nothing. Rows without an id are left
     out. Rows that share an id are one document, with the text of the smallest ``text_hash``, which
@@ -220,7 +222,8 @@ def near_duplicates(
     )
 
     signatures = sketches.select("digest", "signature").dropDuplicates(["digest"])
-    prefixes = stage(_prefixes(signatures.join(firsts, "digest").select("doc_id", "signature"), similarity))
+    posted = signatures.join(firsts, "digest").select("doc_id", "signature")
+    prefixes = stage(_prefixes(posted, similarity))
     wanted = stage(_neighbourhoods(prefixes).join(prefixes, "doc_id").join(firsts, "doc_id"))
     members = texts.join(wanted.drop("digest"), _TEXT).dropDuplicates(_TEXT).drop("text_hash")
     components = _components(stage(members), similarity, block_bytes)

@@ -35,7 +35,7 @@ class OpenWindows:
         self._with_room: dict[int, list[int]] = defaultdict(list)
 
     def place(self, length: int) -> tuple[int, int]:
-        """Put a piece into the tightest window that takes it. Returns that window and the offset."""
+        """Put a piece into the tightest window that takes it. Returns the window and offset."""
         if self._most_room[1] < length:
             window, room = self.opened, self.capacity
             self.opened += 1
@@ -77,7 +77,9 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, window: int, end_id: int)
             "start": start,
             "length": length,
             "doc_tokens": ids.lengths[doc],
-            "ids": pa.Array.from_buffers(pa.binary(), len(doc), [None, *map(pa.py_buffer, buffers)]),
+            "ids": pa.Array.from_buffers(
+                pa.binary(), len(doc), [None, *map(pa.py_buffer, buffers)]
+            ),
         }
 
     return map_slices(id_and_text(docs), cut, _PIECE)
@@ -121,9 +123,9 @@ def pack_documents(
     numbers, and its ``offset`` in the sequence ``sequence_id``. Offsets have no gaps; sequence ids
     may. The result depends on the rows alone, not on their order or partitioning.
 
-    A null or empty text is the end id alone. Of equally long pieces the smaller ``doc_id`` is placed
-    first. Every row is packed, a repeated one again and one without an id too. An empty table gives
-    no pieces, and other columns are ignored.
+    A null or empty text is the end id alone. Of equally long pieces the smaller ``doc_id`` is
+    placed first. Every row is packed, a repeated one again and one without an id too. An empty
+    table gives no pieces, and other columns are ignored.
     """
     if window < 1:
         raise ValueError("a window must hold at least one id")
@@ -134,7 +136,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``length``, and its ``ids`` filled up to the window with ``pad_id``.
+    """One row per sequence: its ``length``, and its ``ids`` padded to the window by ``pad_id``.
 
     A sequence whose length is a power of two can be batched as it is, and is not padded.
     """

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a data folder, with digests in place of bulky output."""
+"""Each operator on a whole table of a data folder, with digests in place of bulky output."""
 
 from __future__ import annotations
 
@@ -25,11 +25,13 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.pack_documents(docs, bpe.compile_tokenizer(docs))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in eight shards of nearly equal bytes that keep equal texts together."""
+    """Every document's place in eight shards of even bytes that keep equal texts together."""
     docs = read_table(spark, data_dir, "documents")
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     sized = docs.select("doc_id", sharding.text_size().alias("size"), checksum)

@@ -28,7 +28,7 @@ def text_size(text: str = "text") -> Column:
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
-    """Link (``src``, ``dst``) each document to the first with the same text, if that is not null."""
+    """Link (``src``, ``dst``) each document to the first with the same non-null text."""
     texts = id_and_text(docs).dropna()
     digests = stage(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("dst"), F.count("*").alias("n"))
@@ -87,7 +87,8 @@ class _Sharder:
         piece = [*within, *order, "slice"]
         across = Window.partitionBy(*within or [F.lit(0)]).orderBy(*order, "slice")
         totals = sliced.groupBy(*piece).agg(F.sum(size).alias("total"))
-        starts = totals.select(*piece, (F.sum("total").over(across) - F.col("total")).alias("start"))
+        start = F.sum("total").over(across) - F.col("total")
+        starts = totals.select(*piece, start.alias("start"))
         inside = Window.partitionBy(*piece).orderBy("hash", "doc_id")
         so_far = F.sum(size).over(inside.rowsBetween(Window.unboundedPreceding, 0))
         before = F.col("start") + so_far - size
@@ -170,7 +171,7 @@ def _wishes(labels: DataFrame, edges: DataFrame, number: int) -> DataFrame:
 def assign_shards(
     docs: DataFrame, links: DataFrame, shards: int, max_passes: int = MAX_PASSES
 ) -> DataFrame:
-    """Add a ``shard`` from 0 and a gapless ``slot`` from 0 in it to rows with ``doc_id`` and ``size``.
+    """Add a ``shard`` and a gapless ``slot`` in it, both from 0, to rows (``doc_id``, ``size``).
 
     Documents that the undirected ``links`` (``src``, ``dst``) name are first spread evenly. Then
     they move towards their neighbours, under quotas that hold each shard to its share of the total
@@ -179,10 +180,10 @@ def assign_shards(
     differ by a few documents' sizes at most, and by one row at most if every size is 1.
 
     Every row comes back once, with its other columns, so pass narrow ones; ``shard`` and ``slot``
-    replace namesakes. A null size counts as 0, and a row without an id is unlinked. Linked rows that
-    share an id move together and get a slot each. Repeated links count once; those with a null,
-    unknown or twice the same end pull nowhere. A tie between shards keeps a document where it is,
-    or else is drawn by a hash. An empty table stays empty.
+    replace namesakes. A null size counts as 0, and a row without an id is unlinked. Linked rows
+    that share an id move together and get a slot each. Repeated links count once; those with a
+    null, unknown or twice the same end pull nowhere. A tie between shards keeps a document where it
+    is, or else is drawn by a hash. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

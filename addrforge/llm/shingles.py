@@ -82,12 +82,16 @@ class Similarity:
 class BlockJoin:
     """The posting lists of a bounded number of documents, with their signatures and full sets."""
 
-    def __init__(self, similarity: Similarity, texts: pa.Array, prefixes: Ragged, posted: np.ndarray):
+    def __init__(
+        self, similarity: Similarity, texts: pa.Array, prefixes: Ragged, posted: np.ndarray
+    ):
         self._similarity = similarity
         sets = list(similarity.shingle_sets(texts))
         self._signatures = np.array([similarity.signature(shingles) for shingles in sets])
         self._sizes = np.array([len(shingles) for shingles in sets])
-        _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        _, numbers, holders = np.unique(
+            np.concatenate(sets), return_inverse=True, return_counts=True
+        )
         self._shared = Ragged(numbers, offsets_of(self._sizes)).where(holders[numbers] > 1)
         self._marks = np.zeros(len(holders), bool)
         keys, numbers = np.unique(prefixes.values, return_inverse=True)

@@ -75,10 +75,8 @@ def chunk_texts(texts: pa.Array) -> Chunks:
 
     text, start = text[cuts], word_starts[cuts]
     end = np.minimum(np.append(start, len(data.values))[1:], data.offsets[text + 1])
-    content = data.values.tobytes()
-    digests = [
-        xxhash.xxh3_64_intdigest(content[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True)
-    ]
+    content, ranges = data.values.tobytes(), zip(start.tolist(), end.tolist(), strict=True)
+    digests = [xxhash.xxh3_64_intdigest(content[a:b]) for a, b in ranges]
     return Chunks(
         text,
         start - data.offsets[text],
@@ -140,9 +138,9 @@ def dedup_substrings(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     UTF-8 bytes of the original text, and their total ``removed_bytes``.
 
     Every row comes back once, with its other columns; the added ones replace namesakes. A null or
-    empty text stays as it is, and a whole copy becomes empty. Repeats inside the first document that
-    has them stay. A row without an id is left alone and takes no part, and rows that share an id do
-    not take passages from each other. An empty table stays empty.
+    empty text stays as it is, and a whole copy becomes empty. Repeats inside the first document
+    that has them stay. A row without an id is left alone and takes no part, and rows that share an
+    id do not take passages from each other. An empty table stays empty.
     """
 
     def remove(batch: pa.RecordBatch) -> dict:

@@ -20,7 +20,7 @@ Matches = Iterable[tuple[np.ndarray, np.ndarray]]
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
-    """One (``vec_id``, ``embedding``) per non-null id, from the vectors with only finite components.
+    """One (``vec_id``, ``embedding``) per non-null id, from the vectors that are wholly finite.
 
     If an id has several, the smallest in array order stands for it.
     """

@@ -9,20 +9,18 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
-import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import datetime
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from addrforge.errors import ConcurrentCommitError, MissingInputError
-from addrforge.functions.documents import constant
+from addrforge.functions.ranges import limits_reached
 from addrforge.llm.batches import SLICE_BYTES, slices
 from addrforge.llm.warc_records import info_member, page_member, read_pages
 from addrforge.operators.joins import lookup
@@ -63,10 +61,6 @@ _RECORD = pa.schema(
 )
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return quote(re.sub("^s3[an]:", "s3:", filesystem.absolute(spark, folder)), safe=":/@")
-
-
 class _OpenFile:
     """A file under a temporary name, which takes its real one only when it is whole."""
 
@@ -114,18 +108,6 @@ def _range_limits(sizes: DataFrame, shard_bytes: int) -> list[int]:
     return sorted(set(ids[_DRAWS_PER_SHARD::_DRAWS_PER_SHARD].tolist()))
 
 
-def _shard_of(limits: Sequence[int]) -> Column:
-    """How many of the sorted limits the page id has reached, by binary search."""
-    table = constant(list(limits), "array<bigint>")
-    steps = constant([1 << bit for bit in reversed(range(len(limits).bit_length()))], "array<int>")
-
-    def advance(reached: Column, step: Column) -> Column:
-        further = F.get(table, reached + step - 1) <= F.col("page_id")
-        return F.when(further, reached + step).otherwise(reached)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def _revisits(sizes: DataFrame, min_bytes: int) -> DataFrame:
     """For each page that a later one has the same payload as, the last of those as ``original``."""
     large = sizes.filter(F.col("size") >= min_bytes).dropna(subset="page_id")
@@ -155,7 +137,7 @@ def _sorted_records(pages: DataFrame, shard_bytes: int, min_revisit_bytes: int)
     marks = {"original": F.first("original").over(so_far), "copy": F.count("payload").over(so_far)}
     return (
         records.unionByName(_revisits(sizes, min_revisit_bytes), allowMissingColumns=True)
-        .withColumn("shard", _shard_of(limits))
+        .withColumn("shard", limits_reached(F.col("page_id"), limits, "bigint"))
         .repartitionById(len(limits) + 1, "shard")
         .withColumns(marks)
         .filter("copy > 0")
@@ -189,7 +171,7 @@ def write_archive(
     if filesystem.exists(spark, f"{folder}/manifest"):
         raise ConcurrentCommitError(f"{folder} holds a finished archive")
     filesystem.make_folder(spark, folder)
-    uri, date = _arrow_uri(spark, folder), captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
+    uri, date = filesystem.arrow_uri(spark, folder), captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, number = None, 0
@@ -199,7 +181,8 @@ def write_archive(
                 if file and file.entry["bytes"] + len(member) > file_bytes:
                     yield file.finish()
                     file, number = None, number + 1
-                file = file or _OpenFile(uri, f"pages-{page['shard']:06d}-{number:05d}.warc.gz", date)
+                if not file:
+                    file = _OpenFile(uri, f"pages-{page['shard']:06d}-{number:05d}.warc.gz", date)
                 file.add(page["page_id"], member)
         if file:
             yield file.finish()
@@ -226,7 +209,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     Both have the size and the hexadecimal SHA-1 that their headers declare for the full payload.
     A damaged record, or a file with other than its listed number of them, fails the job.
     """
-    manifest, uri = read_manifest(spark, folder), _arrow_uri(spark, folder)
+    manifest, uri = read_manifest(spark, folder), filesystem.arrow_uri(spark, folder)
 
     def read_file(name: str, expected: int) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)

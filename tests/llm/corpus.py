@@ -18,7 +18,7 @@ SYLLABLES = {
     "cc": "жи ко да ны ст ра ве пу ло ми".split(),
 }
 # Names that operators give to their own columns, and some that are hard to quote.
-CLASHING = "carried text_hash lines dropped repeats before hash slice start key label a.b a`b".split()
+CLASHING = "carried text_hash lines dropped repeats before hash slice start key a.b a`b".split()
 
 
 def words(rng: random.Random, count: int, language: str = "aa") -> list[str]:

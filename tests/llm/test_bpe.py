@@ -62,7 +62,9 @@ def test_the_lexicon_maps_exactly_its_words_with_the_fewest_states(entries, othe
 
 
 @pytest.mark.parametrize("lexicon_words", [0, 50, 100_000])
-def test_awkward_texts_match_the_library_with_any_lexicon(spark, library, library_ids, lexicon_words):
+def test_awkward_texts_match_the_library_with_any_lexicon(
+    spark, library, library_ids, lexicon_words
+):
     docs = documents(spark, enumerate(AWKWARD))
     tokenizer = bpe.compile_tokenizer(docs, lexicon_words=lexicon_words)
     rows = rows_of(bpe.decode(bpe.encode(docs, tokenizer), tokenizer))

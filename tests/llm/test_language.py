@@ -56,7 +56,9 @@ def test_far_texts_are_rejected_but_short_and_long_clean_ones_stay(spark, model)
 
 
 def test_odd_rows_columns_and_tables(spark, model):
-    rows = [(1, None), (2, ""), (3, "12 ½ ?!"), (4, "kalomi taru"), (4, "kalomi taru"), (None, "kalo")]
+    rows = [
+        (1, None), (2, ""), (3, "12 ½ ?!"), (4, "kalomi taru"), (4, "kalomi taru"), (None, "kalo")
+    ]
     docs = with_clashing_columns(documents(spark, rows), "Score", "lang")
     result = identify_languages(docs, model)
     assert tuples(result, "lang_pred", "rejected") == [("aa", False)] * 3 + [("und", True)] * 3

@@ -7,7 +7,13 @@ import pytest
 
 from addrforge.llm import queries, sql
 from addrforge.llm.line_dedup import LineIndex, dedup_lines
-from tests.llm.corpus import documents, keeps_clashing_columns, prose, run_sql, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    keeps_clashing_columns,
+    prose,
+    run_sql,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, crash_at_commit, rows_of, tuples
 
 LINE = "a line that counts"
@@ -20,7 +26,9 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 
 def test_awkward_lines_match_the_sql(spark, scattered, tmp_path):
     rng = random.Random(1)
-    stock = [LINE, f" \t{LINE.upper()}\x0b\r", f"\xa0{LINE}", "é" * 9, "é" * 10, "É" * 10, "😀" * 9, ""]
+    stock = [
+        LINE, f" \t{LINE.upper()}\x0b\r", f"\xa0{LINE}", "é" * 9, "é" * 10, "É" * 10, "😀" * 9, ""
+    ]
     many = [prose(rng, 4) for _ in range(40_000)]
     texts = [None, "", "\n", "\n".join(many), "\n".join(reversed(many))]
     texts += ["\n".join(rng.choices(stock + many[:20], k=rng.randint(1, 9))) for _ in range(200)]
@@ -43,7 +51,9 @@ def test_runs_are_sorted_compacted_and_survive_a_crash(spark, tmp_path):
     assert [feed(3), feed(1)] == [([(30,)], [0, 0, 1]), ([(10,)], [0, 0, 1])]
 
     run = LineIndex(spark, str(tmp_path)).levels[2][0]
-    buckets = [pq.read_table(file)["key"].to_pylist() for file in (tmp_path / run).glob("*.parquet")]
+    buckets = [
+        pq.read_table(file)["key"].to_pylist() for file in (tmp_path / run).glob("*.parquet")
+    ]
     assert len(buckets) == 2 and sum(map(len, buckets)) == 40
     assert all(keys == sorted(keys) for keys in buckets)
     assert spark.catalog.listTables(pattern="line_run_*") == []
@@ -52,7 +62,9 @@ def test_runs_are_sorted_compacted_and_survive_a_crash(spark, tmp_path):
 @pytest.mark.parametrize("batches", [1, 3])
 def test_odd_rows_columns_and_tables(spark, batches):
     twice = f"{LINE}\n{LINE}"
-    rows = [(None, LINE), (1, twice), (1, LINE), (2, twice), (2, twice), (2, f"x\n{LINE}"), (3, None)]
+    rows = [
+        (None, LINE), (1, twice), (1, LINE), (2, twice), (2, twice), (2, f"x\n{LINE}"), (3, None)
+    ]
     result = dedup_lines(with_clashing_columns(documents(spark, rows), "n_lines"), batches=batches)
     assert tuples(result, "doc_id", "text", "n_lines", "n_dropped") == [
         (None, LINE, 1, 0),

@@ -62,7 +62,8 @@ def test_sequences_give_the_documents_back_from_any_partitioning(spark, library_
         padding = 0 if row["length"] in (1, 2, 4, 8, 16, 32) else 48 - row["length"]
         assert ids[row["length"] :] == [9] * padding
     restored = defaultdict(list)
-    for doc, _, sequence, at, n in tuples(pieces, "doc_id", "start", "sequence_id", "offset", "length"):
+    places = tuples(pieces, "doc_id", "start", "sequence_id", "offset", "length")
+    for doc, _, sequence, at, n in places:
         restored[doc] += sequences[sequence][at : at + n]
     assert restored == {number: [*library_ids(text), 2] for number, text in enumerate(texts)}
 

@@ -41,10 +41,12 @@ def test_every_stage_takes_effect_on_odd_rows_and_columns(spark, tmp_path, libra
     assert after["language_id"].keys() - clean.keys() == {53, 54, 55, 56, None}
     assert after["line_dedup"][53] == own
     assert after["line_dedup"].keys() - after["minhash_near_dedup"].keys() == {54}
-    assert passage in after["minhash_near_dedup"][55] and passage not in after["substring_dedup"][55]
+    assert passage in after["minhash_near_dedup"][55]
+    assert passage not in after["substring_dedup"][55]
 
     packed = dict.fromkeys(after["substring_dedup"], b"")
-    for piece in rows_of(corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).orderBy("start")):
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    for piece in rows_of(pieces.orderBy("start")):
         packed[piece["doc_id"]] += piece["ids"]
     for doc_id, text in after["substring_dedup"].items():
         assert np.frombuffer(packed[doc_id], "<u4").tolist() == [*library_ids(text), 2]

@@ -12,7 +12,9 @@ from tests.support import final_plan, frame, rows_of, stored, tuples
 def assign(spark, sizes, links, shards, **options):
     docs = frame(spark, sizes, "doc_id bigint, size bigint").repartition(3)
     edges = frame(spark, links, "src bigint, dst bigint")
-    return rows_of(sharding.assign_shards(with_clashing_columns(docs, "shard"), edges, shards, **options))
+    return rows_of(
+        sharding.assign_shards(with_clashing_columns(docs, "shard"), edges, shards, **options)
+    )
 
 
 def loads_of(rows, shards):
@@ -29,7 +31,8 @@ def test_the_query_levels_bytes_and_cuts_no_group(spark, sample_dir):
     assert not any(word in final_plan(result) for word in ("Python", "Arrow", "Pandas"))
     rows, texts = rows_of(result), {d["doc_id"]: d["text"] for d in stored(sample_dir, "documents")}
     assert sorted((row["doc_id"], row["size"], row["text_crc32"]) for row in rows) == sorted(
-        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()))
+        for doc_id, text in texts.items()
     )
     loads = loads_of(rows, 8)
     assert max(loads) < 1.02 * min(loads)

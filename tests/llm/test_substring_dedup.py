@@ -79,9 +79,13 @@ def test_planted_passages_go_and_the_text_around_them_stays(spark, scattered):
 def test_odd_rows_columns_and_tables(spark):
     rng = random.Random(5)
     short, long = prose(rng, 60), prose(rng, 700_000)
-    rows = [(None, short), (1, short), (1, short), (2, short), (2, short), (3, None), (4, ""), (5, " ")]
+    rows = [
+        (None, short), (1, short), (1, short), (2, short), (2, short), (3, None), (4, ""), (5, " ")
+    ]
     rows += [(6, long), (7, long)]
     result = dedup_substrings(with_clashing_columns(documents(spark, rows), "removed"))
-    assert tuples(result, "doc_id", "text") == [(n, "" if n in (2, 7) else text) for n, text in rows]
+    assert tuples(result, "doc_id", "text") == [
+        (n, "" if n in (2, 7) else text) for n, text in rows
+    ]
     assert keeps_clashing_columns(rows_of(result))
     assert rows_of(dedup_substrings(documents(spark, []))) == []

@@ -20,7 +20,8 @@ DATE = datetime(2026, 7, 1)
 RNG = random.Random(1)
 # Made-up pages, a third of which have the same payload.
 CRAWL = [
-    (n, f"https://example.com/{n}", prose(RNG, 300, "bb") if n % 3 else "é" * 500) for n in range(300)
+    (n, f"https://example.com/{n}", prose(RNG, 300, "bb") if n % 3 else "é" * 500)
+    for n in range(300)
 ]
 
 
@@ -83,7 +84,9 @@ def test_a_rerun_after_a_crash_writes_the_same_bytes(spark, tmp_path):
 def test_odd_rows_columns_and_tables(spark, tmp_path):
     # Made-up attempts to forge a header and a record.
     url, forged = "http://example.com/é \r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n\x00" * 500_000
-    rows = [(None, None, forged), (1, "", forged), (1, "", forged), (2, url, forged), (2, url, forged)]
+    rows = [
+        (None, None, forged), (1, "", forged), (1, "", forged), (2, url, forged), (2, url, forged)
+    ]
     pages = with_clashing_columns(frame(spark, [*rows, (3, None, None)], PAGES), "payload", "shard")
     write_archive(pages, f"{tmp_path}/odd one", DATE)
     records = read_archive(spark, f"{tmp_path}/odd one")
