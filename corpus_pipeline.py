@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last
-return the columns that they were given, whatever those are called, with ``n_chars`` brought up to
-date where a text has changed. An empty table passes through every stage. What a stage does with
+Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
+last return the columns that they were given, whatever those are called, with ``n_chars`` brought up
+to date where a text has changed. An empty table passes through every stage. What a stage does with
 nulls, ties and repeated rows is what its operator does, and its docstring says so.
 """
 
@@ -32,7 +32,7 @@ def _rewritten(rows: DataFrame, docs: DataFrame, changed: Column) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are far from every language labelled in ``lang``.
+    """Drop texts that are null, have no letter, or are far from every language that ``lang`` names.
 
     A row's own label, its id and its repeats make no difference to whether it stays.
     """
@@ -41,7 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a document with a smaller id holds. Every row stays, even if emptied."""
+    """Remove lines that a document with a smaller id holds. Every row stays, even if emptied."""
     return _rewritten(dedup_lines(fold(docs)), docs, F.col("n_dropped") > 0)
 
 
