@@ -20,14 +20,17 @@ SLICE_BYTES = 4 << 20
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows, with about ``limit`` bytes or list elements of ``column`` in each."""
+    """Runs of whole rows, with about ``limit`` bytes or list elements of ``column`` in each.
+
+    They are copies: Arrow's ``if_else`` garbles strings in a view that does not start at row 0.
+    """
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
         sizes = measure(values).fill_null(0).to_numpy()
         starts = run_starts(offsets_of(sizes)[:-1] // limit)
         for start, stop in pairwise([*starts, len(batch)]):
-            yield batch.slice(start, stop - start)
+            yield pa.concat_batches([batch[start:stop]])
     pa.default_memory_pool().release_unused()
 
 
