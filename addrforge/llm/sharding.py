@@ -28,8 +28,8 @@ def text_size(text: str = "text") -> Column:
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
-    """Link (``src``, ``dst``) each document to the first with the same non-null text."""
-    texts = id_and_text(docs).dropna()
+    """Link (``src``, ``dst``) each document to the first with the same text; null is empty."""
+    texts = id_and_text(docs).fillna({"text": ""})
     digests = stage(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("dst"), F.count("*").alias("n"))
     links = lookup(digests, groups.filter("n > 1"), "digest", "inner")

@@ -64,7 +64,7 @@ def test_quotas_pass_swaps_and_share_the_room():
 def test_equal_texts_are_linked_to_the_first_of_them(spark):
     texts = ["x" * 2_000_000, "", None, "x" * 2_000_000, "", None, "", "y"]
     links = sharding.equal_text_links(documents(spark, [*enumerate(texts), (None, "y"), (7, "y")]))
-    assert tuples(links) == [(3, 0), (4, 1), (6, 1)]
+    assert tuples(links) == [(2, 1), (3, 0), (4, 1), (5, 1), (6, 1)]
 
 
 def test_odd_rows_columns_and_tables(spark):
