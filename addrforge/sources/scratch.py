@@ -50,3 +50,11 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     folder = scratch_folder(spark, "staged")
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the disk that finished shuffles hold, before a job starts further large ones.
+
+    It finds out that a shuffle is no longer needed only when the JVM collects its garbage.
+    """
+    spark._jvm.System.gc()
