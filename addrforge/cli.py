@@ -33,6 +33,7 @@ from addrforge.plans.streets import names
 from addrforge.plans.waves import Pace
 from addrforge.session import build_session
 from addrforge.sources.jdbc import JdbcTable
+from addrforge.sources.scratch import temporary_scratch
 from addrforge.sources.warehouse import Warehouse
 from addrforge.streaming import audit, feeds
 from addrforge.streaming import faces as face_streams
@@ -232,16 +233,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("addrforge").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"addrforge {options.command}")
     try:
-        if is_query:
-            result = function(spark, options.data, **plain)
-        else:
-            built = {name: _argument(spark, name, options) for name in parameters}
-            result = function(**plain, **{k: v for k, v in built.items() if v is not None})
+        with temporary_scratch(spark):
+            if is_query:
+                result = function(spark, options.data, **plain)
+            else:
+                built = {name: _argument(spark, name, options) for name in parameters}
+                result = function(**plain, **{k: v for k, v in built.items() if v is not None})
+            if is_query and options.output:
+                result.write.parquet(options.output)
+            elif isinstance(result, DataFrame):
+                result.show(truncate=60)
     except AddrforgeError as error:
         print(f"addrforge: {error}", file=sys.stderr)
         return 1
-    if is_query and options.output:
-        result.write.parquet(options.output)
-    elif isinstance(result, DataFrame):
-        result.show(truncate=60)
     return 0

@@ -9,32 +9,33 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether there is a file, rather than a folder, at the location."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.isFile(path)
 
 
 def size(spark: SparkSession, location: str) -> int:
     """The number of bytes in a file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.getFileStatus(path).getLen()
 
 
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its file system's scheme and its full path, valid from anywhere."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.makeQualified(path).toString()
 
 
@@ -45,7 +46,7 @@ def arrow_uri(spark: SparkSession, location: str) -> str:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     if not system.exists(path):
         return []
     return [status.getPath().getName() for status in system.listStatus(path)]
@@ -53,7 +54,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -68,7 +69,7 @@ def create_text(spark: SparkSession, location: str, text: str) -> bool:
 
 def create_file(spark: SparkSession, location: str, content: bytes) -> bool:
     """Make a small file appear whole. Returns False, changing nothing, if it exists already."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -80,11 +81,11 @@ def create_file(spark: SparkSession, location: str, content: bytes) -> bool:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     system.mkdirs(path)
 
 
 def rename(spark: SparkSession, draft: str, location: str) -> bool:
     """Give a finished file or folder its name. Returns False if that name is taken."""
-    system, path = _locate(spark, location)
-    return not system.exists(path) and system.rename(_locate(spark, draft)[1], path)
+    system, path = locate(spark, location)
+    return not system.exists(path) and system.rename(locate(spark, draft)[1], path)

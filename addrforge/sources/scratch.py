@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from addrforge.errors import MissingInputError
+from addrforge.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDERS: ContextVar[list[str]] = ContextVar("own_folders")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -28,7 +34,26 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused location under the scratch root."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    _OWN_FOLDERS.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this thread made inside it.
+
+    Whatever is to outlive the block must have been written somewhere else by then.
+    """
+    folders: list[str] = []
+    outer = _OWN_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _OWN_FOLDERS.reset(outer)
+        for folder in folders:
+            system, path = locate(spark, folder)
+            system.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from addrforge.sources import filesystem
 from addrforge.sources.delivery import content_at, locate_section
 from addrforge.sources.schemas import SCHEMAS
+from addrforge.sources.scratch import temporary_scratch
 from addrforge.sources.warehouse import Change, Warehouse
 
 FILES_PER_BATCH = 1_000
@@ -132,7 +133,8 @@ def drain(
 
     def commit(batch: DataFrame, number: int) -> None:
         if number > warehouse.progress.get(name, -1):
-            warehouse.commit(changes(batch), progress={name: number})
+            with temporary_scratch(warehouse.spark):
+                warehouse.commit(changes(batch), progress={name: number})
         else:
             # Spark advances the state of a stream only by computing the batch.
             batch.write.format("noop").mode("append").save()

@@ -9,7 +9,7 @@ import pytest
 from pyspark import cloudpickle
 
 from addrforge.operators import graph, zoning
-from addrforge.sources import face_export
+from addrforge.sources import face_export, postal_files
 from tests import models
 from tests.support import frame, tuples
 
@@ -68,7 +68,8 @@ def test_finish_times_equal_a_step_by_step_run(spark):
 def test_task_functions_load_without_this_package(tmp_path):
     functions = [
         graph._chunk_contraction(0, 1),
-        zoning._tile_clustering(),
+        zoning._cluster_tile,
+        postal_files._read_lines,
         face_export._piece_writer("file:///pieces"),
         face_export._file_writer("file:///pieces", "file:///faces"),
     ]

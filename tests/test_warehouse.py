@@ -9,7 +9,8 @@ from addrforge import Warehouse
 from addrforge.errors import ConcurrentCommitError, MissingInputError, VerificationError
 from addrforge.operators.merge import replace_keys
 from addrforge.plans.upkeep import run_compaction
-from addrforge.sources.scratch import scratch_root
+from addrforge.sources import filesystem
+from addrforge.sources.scratch import scratch_root, stage, temporary_scratch
 from addrforge.sources.warehouse import Append, Partitions
 from tests.support import crash_at_commit, final_plan, frame, tuples, write_tables
 
@@ -139,6 +140,19 @@ def test_a_wrong_source_or_table_name_is_an_error(spark, tmp_path, warehouse):
         warehouse.read("citys")
 
 
+def test_a_block_removes_only_what_it_staged_itself(spark):
+    def is_stored(file):
+        return filesystem.exists(spark, file)
+
+    (earlier,) = stage(spark.range(1).coalesce(1)).inputFiles()
+    with temporary_scratch(spark):
+        with temporary_scratch(spark):
+            (inner,) = stage(spark.range(1).coalesce(1)).inputFiles()
+        (outer,) = stage(spark.range(1).coalesce(1)).inputFiles()
+        assert is_stored(outer) and not is_stored(inner)
+    assert is_stored(earlier) and not is_stored(outer)
+
+
 def session_without_checkpoints(master, settings):
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder
