@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
 
 def _sample_folder(name):
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 to sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -44,6 +44,11 @@ def sample_dir():
     return _sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return _sample_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward.write_all(tmp_path_factory.mktemp("awkward"))

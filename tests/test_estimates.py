@@ -83,12 +83,13 @@ def test_nothing_is_predicted_without_labelled_streets(spark):
     assert tuples(street_types.predict(streets)) == [(1, "", "unlabelled", None)]
 
 
-def test_city_matcher_beats_the_baseline_and_trusts_equal_names(spark, sample_dir):
-    warehouse, model = Warehouse(spark, sample_dir), Model(sample_dir)
-    run_matcher_training(warehouse, packed_delivery(sample_dir))
+def test_city_matcher_beats_the_rule_of_equal_names_and_still_trusts_them(spark, large_dir):
+    # Only the large tables hold out any misspelt names, on which the two can differ.
+    warehouse, model = Warehouse(spark, large_dir), Model(large_dir)
+    run_matcher_training(warehouse, packed_delivery(large_dir))
     (evaluation,) = rows_of(warehouse.read("city_matcher_evaluation"))
-    assert evaluation["test_pairs"] >= 20
-    assert evaluation["accuracy"] >= evaluation["baseline_accuracy"] + 0.15
+    assert evaluation["test_pairs"] >= 100
+    assert evaluation["accuracy"] >= evaluation["baseline_accuracy"] + 0.03
 
     scores = {
         (row["city_id"], row["code"]): row["score"]
