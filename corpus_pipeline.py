@@ -19,7 +19,7 @@ from addrforge.llm.near_dedup import drop_near_duplicates
 from addrforge.llm.packing import pack_documents
 from addrforge.llm.queries import read_table
 from addrforge.llm.substring_dedup import dedup_substrings
-from addrforge.sources.scratch import stage
+from addrforge.sources.scratch import scratch_folder, temporary_scratch
 
 
 def _rewritten(rows: DataFrame, docs: DataFrame, changed: Column) -> DataFrame:
@@ -70,8 +70,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, with Parquet on shared storage after each."""
+    """Apply the stages to the folder's ``documents``, with Parquet on shared storage after each.
+
+    A stage's own intermediate tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        folder = scratch_folder(spark, name)
+        with temporary_scratch(spark):
+            result = apply(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
