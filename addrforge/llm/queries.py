@@ -12,12 +12,22 @@ from addrforge.llm.multi_index import build_index
 from addrforge.llm.near_dedup import near_duplicates
 from addrforge.llm.substring_dedup import dedup_substrings
 from addrforge.plans import AS_OF
+from addrforge.sources import filesystem
 from addrforge.sources.scratch import scratch_folder
 
+_WORTH_SPREADING = range(8 << 20, 128 << 20)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``embeddings`` or ``pages`` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table ``documents``, ``embeddings`` or ``pages`` of a data folder.
+
+    A table that is one small file has a single row group, which would keep all but one core idle.
+    """
+    location = f"{data_dir}/{name}.parquet"
+    rows = spark.read.parquet(location)
+    if filesystem.is_file(spark, location) and filesystem.size(spark, location) in _WORTH_SPREADING:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
