@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import unicodedata
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -15,12 +16,21 @@ import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from addrforge.errors import RejectedInputError
-from addrforge.llm.batches import Ragged, run_starts, split_at_spaces
+from addrforge.llm.batches import Ragged, offsets_of, run_starts, split_at_spaces
 
 # Words up to this many bytes are merged side by side, and longer ones each with a heap.
 SHORT_WORD_BYTES = 48
 _NO_RANK = 1 << 30
 
+# A word is an English contraction, a run of letters, a single numeral, or a run of other signs.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Plain text ends with Latin Extended-A, so it is composed and all Unicode versions agree on it.
+# It also has no apostrophe, no space beyond ASCII, and no dotted capital I.
+_NOT_PLAIN = r"[^\x00-\x{17F}]|['\x{85}\x{A0}\x{130}]"
+# For each plain character, whether it is a letter (L), a numeral (N) or another sign (S).
+_KINDS = np.array([unicodedata.category(chr(code))[0] for code in range(0x180)])
+_KINDS[~np.isin(_KINDS, ["L", "N"])] = "S"
+
 
 def read_definition(path: str) -> dict:
     """A tokenizer file's content, if it is a lower-casing byte-level BPE with marked word ends."""
@@ -31,6 +41,7 @@ def read_definition(path: str) -> dict:
     ]
     if (
         [step["type"] for step in steps] != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+        or steps[3]["pattern"] != {"Regex": _WORD_PATTERN}
         or not definition["model"].get("end_of_word_suffix")
         or definition["decoder"]
     ):
@@ -38,20 +49,30 @@ def read_definition(path: str) -> dict:
     return definition
 
 
+def _plain_words(stretches: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of plain stretches, which are runs of one kind, and how many each stretch has."""
+    data = Ragged.of_bytes(pc.utf8_lower(stretches))
+    codes, continues = data.values.astype(np.uint16), (data.values & 0xC0) == 0x80
+    second = np.flatnonzero(continues)
+    codes[second - 1] = codes[second] = (codes[second - 1] & 0x1F) << 6 | codes[second] & 0x3F
+    kinds = _KINDS[codes]
+    begins = np.append((kinds == "N") & ~continues, True)
+    begins[run_starts(kinds)] = begins[data.offsets] = True
+    limits = np.flatnonzero(begins).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(limits) - 1, *map(pa.py_buffer, (limits, data.values)))
+    return words, np.diff(np.searchsorted(limits, data.offsets))
+
+
 @dataclass(frozen=True)
 class WordSplitter:
     """Finds the words of texts. A special token, wherever it stands, is a word of its own."""
 
-    pattern: str
     specials: Mapping[str, int]
 
     @staticmethod
     def of(definition: dict) -> WordSplitter:
         """The splitter that a tokenizer file describes."""
-        return WordSplitter(
-            definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"],
-            {token["content"]: token["id"] for token in definition["added_tokens"]},
-        )
+        return WordSplitter({token["content"]: token["id"] for token in definition["added_tokens"]})
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, Ragged, Ragged]:
         """The distinct words, those of each distinct stretch, and the stretches of each text.
@@ -59,36 +80,33 @@ class WordSplitter:
         No word spans white space, so each distinct stretch between spaces is examined only once.
         """
         stretches, stretches_of_texts = split_at_spaces(texts)
-        # Below the combining marks, text is already composed and Unicode versions agree.
-        unusual = "|".join([r"[^\x00-\x{2FF}]", *map(regex.escape, self.specials)])
-        is_unusual = pc.match_substring_regex(stretches, unusual)
-        plain = "\n".join([*pc.if_else(is_unusual, "", stretches).to_pylist(), ""])
-        found = regex.findall(f"\n|{self.pattern}", plain.lower())
-        found += self._split_unusual(stretches.filter(is_unusual).to_pylist())
-
-        coded = pa.array(["\n", *found], pa.string()).dictionary_encode()
-        numbers = coded.indices.to_numpy() - 1
-        breaks = np.flatnonzero(numbers < 0)
-        lines = Ragged(numbers[numbers >= 0], breaks - np.arange(len(breaks)))
-        line_of = np.arange(len(stretches))
-        line_of[is_unusual.to_numpy(zero_copy_only=False)] = np.arange(len(stretches), len(lines))
-        return coded.dictionary[1:], lines.take(line_of), stretches_of_texts
-
-    def _split_unusual(self, stretches: Sequence[str]) -> list[str]:
-        """The words of each stretch and a line feed, by the tokenizers library's Unicode tables."""
+        not_plain = "|".join([_NOT_PLAIN, *map(regex.escape, self.specials)])
+        is_unusual = pc.match_substring_regex(stretches, not_plain)
+        plain, counts = _plain_words(pc.if_else(is_unusual, "", stretches))
+        unusual = self._unusual_words(stretches.filter(is_unusual).to_pylist())
+
+        coded = pa.concat_arrays([plain, unusual.values]).dictionary_encode()
+        of_plain, of_unusual = np.split(coded.indices.to_numpy(), [len(plain)])
+        words_of_stretches = Ragged(of_plain, offsets_of(counts)).replace(
+            pc.indices_nonzero(is_unusual).to_numpy(),
+            Ragged(of_unusual, unusual.offsets.to_numpy()),
+        )
+        return coded.dictionary, words_of_stretches, stretches_of_texts
+
+    def _unusual_words(self, stretches: Sequence[str]) -> pa.ListArray:
+        """The words of each stretch, by the tokenizers library's own Unicode tables."""
         normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        finder = pre_tokenizers.Split(Regex(self.pattern), "removed", invert=True)
+        finder = pre_tokenizers.Split(Regex(_WORD_PATTERN), "removed", invert=True)
         longest_first = sorted(self.specials, key=len, reverse=True)
         special = regex.compile("(" + "|".join([*map(regex.escape, longest_first), "\n"]) + ")")
-        words = []
-        for stretch in stretches:
-            for part in special.split(stretch):
-                if part in self.specials:
-                    words.append(part)
-                else:
-                    words += [w for w, _ in finder.pre_tokenize_str(normalizer.normalize_str(part))]
-            words.append("\n")
-        return words
+
+        def words(part: str) -> list[str]:
+            if part in self.specials:
+                return [part]
+            return [word for word, _ in finder.pre_tokenize_str(normalizer.normalize_str(part))]
+
+        found = [[w for part in special.split(text) for w in words(part)] for text in stretches]
+        return pa.array(found, pa.list_(pa.string()))
 
 
 def _byte_characters() -> list[str]:
@@ -100,7 +118,7 @@ def _byte_characters() -> list[str]:
 
 @dataclass(frozen=True)
 class MergeRules:
-    """Byte-pair merges. In a word, the pair of lowest rank merges first, and of those the leftmost."""
+    """Byte-pair merges. In a word, the leftmost pair of the lowest rank merges first."""
 
     byte_ids: np.ndarray
     last_byte_ids: np.ndarray
