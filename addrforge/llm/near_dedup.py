@@ -7,8 +7,9 @@
 3. Documents that prefix lists connect form a neighbourhood, which no link can leave. There the
    lists are merged, collisions are counted, and pairs with enough are confirmed on their full sets.
 4. A large neighbourhood is cut into bounded blocks, each with a copy of its most typical document.
-   All that reach this pivot are connected without meeting each other. Only those that do not are
-   then compared across blocks, so no link is lost and no list of pairs is ever made.
+   All that reach this pivot are connected without meeting each other. Only those that do not, and
+   yet share enough shingles with the rest, are then compared across blocks. So no link is lost, and
+   no list of pairs is ever made.
 """
 
 from __future__ import annotations
@@ -16,15 +17,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from addrforge.llm.batches import Ragged, map_slices, run_starts
+from addrforge.llm.batches import Ragged, map_slices
 from addrforge.llm.columns import fold, id_and_text, unfold
 from addrforge.llm.shingles import BlockJoin, Similarity
 from addrforge.operators.graph import connected_components
 from addrforge.operators.joins import lookup
-from addrforge.sources.scratch import stage
+from addrforge.sources.scratch import release_shuffles, stage
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -57,12 +58,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_slices(texts, compute, f"doc_id bigint, text_hash bigint, {made}")
 
 
-def _prefixes(signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """For documents that may have a partner, the shared keys of their ``prefix``.
-
-    ``typicality`` is the summed length of a document's lists. A list stays in the fragments that
-    tasks made of it, so a key that is everywhere has a row per fragment and not per document.
-    """
+def _postings(signatures: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row (``key``, ``doc_id``) for each coordinate of each signature."""
     coordinates = len(similarity.multipliers)
 
     def post(batch: pa.RecordBatch) -> dict:
@@ -70,19 +67,26 @@ def _prefixes(signatures: DataFrame, similarity: Similarity) -> DataFrame:
         values = Ragged.of_bytes(batch["signature"]).values.view(np.uint16)
         parts[:, :, :_VALUE_PARTS] = values.reshape(len(batch), coordinates, _VALUE_PARTS)
         parts[:, :, _VALUE_PARTS] = np.arange(coordinates)
-        keys = parts.view(np.int64).ravel()
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        ids = batch["doc_id"].to_numpy()[order // coordinates]
-        holders = Ragged(ids, np.append(starts, len(ids)))
-        return {"key": keys[order[starts]], "holders": holders.to_arrow()}
-
-    fragments = map_slices(signatures, post, "key bigint, holders array<bigint>", "signature")
-    length = F.sum(F.size("holders")).over(Window.partitionBy("key"))
+        ids = batch["doc_id"].to_numpy().repeat(coordinates)
+        return {"key": parts.view(np.int64).ravel(), "doc_id": ids}
+
+    narrow = signatures.select("doc_id", "signature")
+    return map_slices(narrow, post, "key bigint, doc_id bigint", "signature")
+
+
+def _prefixes(sketches: DataFrame, firsts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For representatives that may have a partner, the shared keys of their ``prefix``.
+
+    ``typicality`` is the summed length of a document's lists. These lengths are counted first, over
+    all documents, and joined back, so a key that is everywhere never gathers in one task.
+    """
+    counted = _postings(sketches.filter("n_shingles > 0"), similarity).groupBy("key")
+    lengths = stage(counted.agg(F.count("*").alias("length")).filter("length > 1"))
+    signatures = sketches.select("digest", "signature").dropDuplicates(["digest"])
     shared = (
-        fragments.withColumn("length", length)
-        .filter("length > 1")
-        .select(F.explode("holders").alias("doc_id"), F.struct("length", "key").alias("list"))
+        _postings(signatures.join(firsts, "digest"), similarity)
+        .join(lengths, "key")
+        .select("doc_id", F.struct("length", "key").alias("list"))
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_list("list"))["key"].alias("keys"),
@@ -147,6 +151,39 @@ def _join_inside_blocks(members: DataFrame, similarity: Similarity, block_bytes:
     )
 
 
+def _still_linkable(labelled: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """The members that may have a link outside their block that matters.
+
+    Shingles that no other member holds cannot overlap, and no partner is smaller than the smallest
+    member. That rules out, in one pass, most of a crowd that merely shares a passage or a template.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> dict:
+        sizes = batch["n_shingles"].to_numpy()
+        holders = {
+            name: batch[name].to_numpy().repeat(sizes) for name in ("neighbourhood", "doc_id")
+        }
+        shingles = np.concatenate(list(similarity.shingle_sets(batch["text"])))
+        return holders | {"shingle": shingles.view(np.int64)}
+
+    is_open = (_block_count(F.lit(True), block_bytes) > 1) & ~F.bool_and("with_pivot")
+    crowds = labelled.groupBy("neighbourhood").agg(
+        is_open.alias("is_open"), F.min("n_shingles").alias("fewest")
+    )
+    crowded = stage(lookup(labelled, crowds.filter("is_open"), "neighbourhood", "inner"))
+    unshared = (
+        map_slices(crowded, list_shingles, "neighbourhood bigint, doc_id bigint, shingle bigint")
+        .groupBy("neighbourhood", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .filter("holders = 1")
+        .groupBy("doc_id")
+        .count()
+    )
+    overlap = F.col("n_shingles") - F.zeroifnull("count")
+    possible = similarity.reached(overlap, F.col("n_shingles") + F.greatest("fewest", overlap))
+    return crowded.join(unshared, "doc_id", "left").filter(possible).select(*labelled.columns)
+
+
 def _join_across_blocks(labelled: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Links (``src``, ``dst``) between labels, which strays find outside their own block.
 
@@ -161,14 +198,13 @@ def _join_across_blocks(labelled: DataFrame, similarity: Similarity, block_bytes
         return pa.table(list(links[:, links[0] != links[1]]), names=["src", "dst"])
 
     plans = labelled.groupBy("neighbourhood").agg(
-        _block_count(F.lit(True), block_bytes).alias("blocks"),
         _block_count(~F.col("with_pivot"), block_bytes).alias("strays"),
         _block_count(F.col("with_pivot"), block_bytes).alias("others"),
     )
     home = "if(with_pivot, strays + pmod(xxhash64(doc_id), others), pmod(xxhash64(doc_id), strays))"
     partners = "sequence(0L, strays + if(with_pivot, 0, others) - 1)"
     return (
-        lookup(labelled, plans.filter("blocks > 1 AND strays > 0"), "neighbourhood", "inner")
+        lookup(labelled, plans.filter("strays > 0"), "neighbourhood", "inner")
         .withColumn("home", F.expr(home))
         .withColumn("partner", F.explode(F.expr(partners)))
         .withColumns({"probing": F.expr("home <= partner"), "posted": F.expr("home >= partner")})
@@ -180,7 +216,8 @@ def _join_across_blocks(labelled: DataFrame, similarity: Similarity, block_bytes
 def _components(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """For each member, as ``first``, the smallest id that confirmed links lead to."""
     labels = stage(_join_inside_blocks(members, similarity, block_bytes))
-    links = stage(_join_across_blocks(members.join(labels, "doc_id"), similarity, block_bytes))
+    linkable = _still_linkable(members.join(labels, "doc_id"), similarity, block_bytes)
+    links = stage(_join_across_blocks(linkable, similarity, block_bytes))
     if not links.isEmpty():
         merged = connected_components(links).withColumnRenamed("node", "label")
         labels = lookup(labels, merged, "label")
@@ -217,16 +254,16 @@ def near_duplicates(
     firsts = stage(
         documents.filter("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct(*_TEXT, "weight")).alias("first"))
+        .agg(F.min(F.struct(*_TEXT, "n_shingles", "weight")).alias("first"))
         .select("digest", "first.*")
     )
 
-    signatures = sketches.select("digest", "signature").dropDuplicates(["digest"])
-    posted = signatures.join(firsts, "digest").select("doc_id", "signature")
-    prefixes = stage(_prefixes(posted, similarity))
+    prefixes = stage(_prefixes(sketches, firsts, similarity))
+    release_shuffles(docs.sparkSession)
     wanted = stage(_neighbourhoods(prefixes).join(prefixes, "doc_id").join(firsts, "doc_id"))
     members = texts.join(wanted.drop("digest"), _TEXT).dropDuplicates(_TEXT).drop("text_hash")
     components = _components(stage(members), similarity, block_bytes)
+    release_shuffles(docs.sparkSession)
 
     copies = lookup(documents, firsts.selectExpr("digest", "doc_id AS first"), "digest")
     placed = lookup(copies.withColumn("first", F.coalesce("first", "doc_id")), components, "first")
