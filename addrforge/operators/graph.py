@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 
@@ -16,6 +17,8 @@ from addrforge.sources.scratch import checkpoint, stage
 
 # The most edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 2_000_000
+# Once the edges left would fill no more of a chunk than this, one task finishes them.
+_LAST_CHUNK_SHARE = 0.1
 
 
 def _chunk_contraction(salt: int, chunk_size: int) -> Callable:
@@ -68,9 +71,11 @@ def connected_components(
     """
     node_type = dict(edges.dtypes)["src"]
     both_ways = F.expr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
-    levels = []
+    levels, remaining = [], math.inf
     for salt in count():
-        if near and not levels:
+        if remaining <= chunk_size * _LAST_CHUNK_SHARE:
+            chunks = edges.coalesce(1)
+        elif near and not levels:
             chunks = edges.repartitionByRange(*near, "src", "dst").select("src", "dst")
         else:
             chunks = edges.select(both_ways).hint("rebalance", "src")
@@ -80,7 +85,7 @@ def connected_components(
         levels.append(level)
         links = lookup(roots, level, "node").filter("root != component")
         edges = stage(links.selectExpr("root AS src", "component AS dst").distinct())
-        if edges.isEmpty():
+        if not (remaining := edges.count()):
             break
 
     labels = levels.pop()
