@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from addrforge.llm.batches import Ragged, offsets_of, run_starts, split_at_spaces
+from addrforge.llm.batches import Ragged, as_bytes, offsets_of, run_starts, split_at_spaces
 
 _SHINGLES_PER_STEP = 1024
 _COORDINATES_PER_STEP = 64
@@ -54,10 +54,8 @@ class Similarity:
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """For each whole text the sorted, distinct 64-bit hashes of its shingles."""
         distinct, numbers = split_at_spaces(pc.ascii_lower(texts))
-        spellings = distinct.cast(pa.large_binary()).to_pylist()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        for row in range(len(numbers)):
-            words = hashes[numbers[row]]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(distinct)), np.uint64)
+        for words in Ragged(hashes[numbers.values], numbers.offsets):
             width = min(self.words, len(words))
             shingles = words[: len(words) - width + 1].copy()
             for shift in range(1, width):
