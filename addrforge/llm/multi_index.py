@@ -30,6 +30,7 @@ TARGET_RECALL = 0.97
 MAX_CENTROIDS = 1024
 _ROWS_PER_CELL = 16
 _TRAINING_PASSES = 12
+_QUERIES_PER_TASK = 10_000
 _VALUES_PER_SLICE = 1 << 18
 
 
@@ -198,7 +199,10 @@ class MultiIndex:
         drawn = self.entries.withColumn("lot", F.xxhash64("vec_id"))
         entries = with_computed(drawn, locate, {"block": "int"}, "embedding").drop("lot")
         probe = "vec_id bigint, embedding array<double>, block int, cells array<int>"
-        return entries, queries.mapInArrow(visit, probe)
+        # A traversal costs far more than reading its query, so tasks are not sized by bytes.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        spread = queries.repartition(max(cores, queries.count() // _QUERIES_PER_TASK), "vec_id")
+        return entries, spread.mapInArrow(visit, probe)
 
     def measure_budget(
         self,
