@@ -47,6 +47,7 @@ def _features() -> Column:
     )
     features = [
         F.col("city_key") == F.col("entry_key"),
+        F.levenshtein("city_key", "entry_key") <= 2,
         F.least(F.levenshtein("city_key", "entry_key"), F.lit(8)) / 8,
         F.round(F.coalesce(overlap, F.lit(0.0)), 1),
         F.col("city_key") != F.col("base_key"),

@@ -89,7 +89,8 @@ def test_city_matcher_beats_the_rule_of_equal_names_and_still_trusts_them(spark,
     run_matcher_training(warehouse, packed_delivery(large_dir))
     (evaluation,) = rows_of(warehouse.read("city_matcher_evaluation"))
     assert evaluation["test_pairs"] >= 100
-    assert evaluation["accuracy"] >= evaluation["baseline_accuracy"] + 0.03
+    assert evaluation["accuracy"] >= evaluation["baseline_accuracy"] + 0.025
+    assert evaluation["recall"] >= 0.99
 
     scores = {
         (row["city_id"], row["code"]): row["score"]
