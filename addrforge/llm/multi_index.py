@@ -245,12 +245,15 @@ def build_index(
 ) -> MultiIndex:
     """Index every (``vec_id``, ``embedding``), with codebooks fitted on at most ``training_rows``.
 
-    ``centroids`` per half defaults to a quarter of the square root of the row count.
+    ``centroids`` per half defaults to a quarter of the square root of the row count, and may not
+    exceed ``MAX_CENTROIDS``.
 
     Rows with a null id, or a vector that is null, all zero, or holds a null or non-finite
     component, take no part. A repeated id counts once, by its smallest vector, and shorter vectors
     end in zeros. An empty table gives an index that finds nothing, and other columns are ignored.
     """
+    if centroids is not None and not 1 <= centroids <= MAX_CENTROIDS:
+        raise ValueError(f"each half takes 1 to {MAX_CENTROIDS} centroids")
     usable = stage(_usable(rows))
     count, dimensions = vectors.shape_of(usable)
     centroids = centroids or min(math.isqrt(count // _ROWS_PER_CELL) + 1, MAX_CENTROIDS)
