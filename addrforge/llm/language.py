@@ -15,6 +15,7 @@ from addrforge.errors import RejectedInputError
 from addrforge.functions.documents import constant
 from addrforge.llm.batches import Ragged, as_bytes, map_slices, slices, with_computed
 from addrforge.llm.columns import fold, unfold
+from addrforge.llm.shingles import Similarity
 
 UNDETERMINED = "und"
 CENTROIDS_PER_LANGUAGE = 4
@@ -29,6 +30,8 @@ _FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIERS = {2: 0x9E3779B1, 3: 0x85EBCA77, 4: 0xC2B2AE3D}
 _BYTES_PER_STEP = 1 << 20
 _CLUSTERING_PASSES = 10
+# Drawn texts whose signatures agree as those of near copies do are learned from only once.
+_COPIES = Similarity.of(words=5, threshold=0.75, coordinates=32, miss_rate=1e-4)
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -70,6 +73,21 @@ def _spherical_k_means(points: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
+def _without_copies(signatures: np.ndarray) -> np.ndarray:
+    """The numbers of the signatures that are like no earlier one."""
+    agreeing = ((signatures[:n] == own).sum(axis=1) for n, own in enumerate(signatures))
+    return np.flatnonzero([counts.max(initial=0) < _COPIES.min_matches for counts in agreeing])
+
+
+def _cosines_left_out(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """How near each point is to a centroid once it has been taken out of its own."""
+    cosines = points @ centroids.T
+    own = cosines.argmax(axis=1)
+    sums = (np.arange(len(centroids))[:, None] == own).astype(np.float32) @ points
+    cosines[np.arange(len(points)), own] = np.einsum("nd,nd->n", points, _unit(sums[own] - points))
+    return np.clip(cosines.max(axis=1), 1e-6, 1)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The ``idf`` of each n-gram, and unit ``centroids`` with the language of each.
@@ -103,19 +121,21 @@ def _inverse_frequencies(labelled: DataFrame, count: int) -> np.ndarray:
 
 
 def _draw_vectors(labelled: DataFrame, sizes: dict, limit: int, idf: np.ndarray) -> DataFrame:
-    """The unit ``vector`` and the count of ``ngrams`` of at most ``limit`` texts per language."""
+    """The unit ``vector``, ``ngrams`` and ``signature`` of up to ``limit`` texts per language."""
 
     def vectorise(batch: pa.RecordBatch) -> dict:
         rows = [(c.sum(), _unit(c * idf).tobytes()) for c in count_ngrams(batch["text"])]
         ngrams, vectors = zip(*rows, strict=True)
         columns = {"ngrams": np.array(ngrams, np.float64), "vector": pa.array(vectors)}
-        return {"lang": batch["lang"], "lot": batch["lot"], **columns}
+        signatures = [_COPIES.signature(s).tobytes() for s in _COPIES.shingle_sets(batch["text"])]
+        return {"lang": batch["lang"], "lot": batch["lot"], **columns, "signature": signatures}
 
     size = constant(sizes, "map<string, bigint>")[F.col("lang")]
     drawn = labelled.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text"), size))
-    schema = "lang string, lot bigint, ngrams double, vector binary"
+    schema = "lang string, lot bigint, ngrams double, vector binary, signature binary"
     vectors = map_slices(drawn.filter(F.col("lot") < limit), vectorise, schema, limit=1 << 16)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "ngrams", "vector"))
+    order = Window.partitionBy("lang").orderBy("lot", "ngrams", "signature", "vector")
+    place = F.row_number().over(order)
     return vectors.withColumn("place", place).filter(F.col("place") <= limit)
 
 
@@ -127,8 +147,10 @@ def fit_languages(
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
     Document frequencies cover all of them. Each language's ``centroids`` are clustered in a task of
-    its own, from at most ``texts_per_language`` whole texts that a hash draws. A repeated row
-    counts again, and without any such row the model knows no language.
+    its own, from at most ``texts_per_language`` whole texts that a hash draws. Repeated rows and
+    near copies count again in the frequencies, but once among those drawn: a crowd of them would
+    make every other text look far. A language with a single text has no measure of what is far, and
+    rejects nothing. Without any such row the model knows no language.
     """
     labelled = docs.selectExpr("doc_id", "string(text) AS text", "string(lang) AS lang").filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -142,10 +164,12 @@ def fit_languages(
 
     def cluster(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
+        signatures = Ragged.of_bytes(rows["signature"].combine_chunks()).values.view(np.uint64)
+        rows = rows.take(_without_copies(signatures.reshape(len(rows), -1)))
         data = Ragged.of_bytes(rows["vector"].combine_chunks())
         points = data.values.view(np.float32).reshape(len(rows), _FEATURES)
         found = _spherical_k_means(points, centroids)
-        cosines = np.clip((points @ found.T).max(axis=1), 1e-6, 1)
+        cosines = _cosines_left_out(points, found)
         spread = np.median(rows["ngrams"].to_numpy() * (cosines**-2 - 1))
         shared = {"lang": rows["lang"][0].as_py(), "spread": float(spread)}
         return pa.Table.from_pylist([shared | {"centroid": row.tobytes()} for row in found])

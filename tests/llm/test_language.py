@@ -75,3 +75,24 @@ def test_a_tie_goes_to_the_first_language_and_a_huge_model_is_refused(spark):
     assert tuples(identify_languages(twins, fit_languages(twins)), "lang_pred") == [("yy",)] * 2
     with pytest.raises(RejectedInputError):
         fit_languages(twins, centroids=3000)
+
+
+@pytest.mark.parametrize("changed_words", [0, 2])
+def test_a_crowd_of_copies_does_not_make_short_clean_texts_look_far(spark, changed_words):
+    rng = random.Random(3)
+    template = prose(rng, 150)
+    texts = [prose(rng, rng.randint(20, 300)) for _ in range(100)]
+    crowd = [f"{template} {prose(rng, changed_words)}" for _ in range(400)]
+    plain, crowded = (
+        fit_languages(frame(spark, [(n, text, "aa") for n, text in enumerate(given)], LABELLED))
+        for given in (texts, texts + crowd)
+    )
+    assert crowded.spreads[0] > plain.spreads[0] / 2
+    short = documents(spark, [(n, prose(rng, 3)) for n in range(300)])
+    assert identify_languages(short, crowded).filter("rejected").isEmpty()
+
+
+def test_a_text_is_not_measured_against_a_centroid_made_of_itself(spark, model):
+    rng = random.Random(4)
+    few = fit_languages(frame(spark, [(n, prose(rng, 100), "aa") for n in range(3)], LABELLED))
+    assert few.spreads[0] > model.spreads[0] / 2
