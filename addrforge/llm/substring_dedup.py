@@ -15,13 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addrforge.llm.batches import Ragged, map_slices, offsets_of, run_starts, with_computed
 from addrforge.llm.columns import fold, id_and_text, unfold
 from addrforge.operators.joins import lookup
-from addrforge.sources.scratch import stage
+from addrforge.sources.scratch import release_shuffles, stage
 
 MIN_WORDS = 16
 _HORIZON_WORDS = 3
@@ -90,22 +90,31 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     """The (``doc_id``, ``digest``) of each chunk that a document with a smaller id holds too.
 
     A task settles the repeats within each slice of its own texts, so only one holder of a digest
-    per slice meets the others, however common the chunk is.
+    per slice is left to contend. The first of those is found by an aggregation and joined back, so
+    a chunk that is everywhere never gathers in one task.
     """
 
     def holders(batch: pa.RecordBatch) -> dict:
+        batch = batch.sort_by("doc_id")
         chunks = chunk_texts(batch["text"])
-        order = np.argsort(chunks.digest)
+        order = np.argsort(chunks.digest, kind="stable")
         digests, ids = chunks.digest[order], batch["doc_id"].to_numpy()[chunks.text[order]]
-        starts = run_starts(digests)
-        first = np.repeat(np.minimum.reduceat(ids, starts), np.diff(starts, append=len(ids)))
-        return {"digest": digests, "doc_id": ids, "settled": pa.array(ids, mask=ids == first)}
-
-    schema = "digest bigint, doc_id bigint, settled bigint"
-    chunks = map_slices(id_and_text(docs).dropna(), holders, schema)
-    first = F.min("doc_id").over(Window.partitionBy("digest", "settled"))
-    repeats = chunks.withColumn("first", first).filter("settled IS NOT NULL OR doc_id > first")
-    return repeats.select("doc_id", "digest")
+        settled = np.ones(len(ids), bool)
+        settled[run_starts(digests)] = False
+        distinct = ~settled
+        distinct[run_starts(ids)] = True
+        return {"digest": digests[distinct], "doc_id": ids[distinct], "settled": settled[distinct]}
+
+    schema = "digest bigint, doc_id bigint, settled boolean"
+    chunks = stage(map_slices(id_and_text(docs).dropna(), holders, schema))
+    contenders = chunks.filter("NOT settled")
+    ends = contenders.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    )
+    contested = stage(ends.filter("first < last").drop("last"))
+    release_shuffles(docs.sparkSession)
+    beaten = lookup(contenders, contested, "digest", "inner").filter("doc_id > first")
+    return beaten.drop("first").unionByName(chunks.filter("settled")).select("doc_id", "digest")
 
 
 def _long_runs(chunks: Chunks, repeats: Ragged, min_words: int) -> Ragged:
@@ -156,11 +165,13 @@ def dedup_substrings(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             "removed_bytes": np.diff(offsets_of(end - start)[ranges.offsets]),
         }
 
-    repeats = repeated_chunks(docs).groupBy("doc_id").agg(F.collect_set("digest").alias("repeats"))
+    per_document = repeated_chunks(docs).groupBy("doc_id")
+    repeats = stage(per_document.agg(F.collect_set("digest").alias("repeats")))
+    release_shuffles(docs.sparkSession)
     types = {
         "text": "string",
         "removed": "array<struct<start: bigint, end: bigint>>",
         "removed_bytes": "bigint",
     }
-    cleaned = with_computed(lookup(fold(docs), stage(repeats), "doc_id"), remove, types)
+    cleaned = with_computed(lookup(fold(docs), repeats, "doc_id"), remove, types)
     return unfold(cleaned, docs, "removed", "removed_bytes")

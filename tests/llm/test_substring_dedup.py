@@ -7,7 +7,13 @@ import numpy as np
 import pyarrow as pa
 
 from addrforge.llm import queries
-from addrforge.llm.substring_dedup import MIN_WORDS, chunk_texts, dedup_substrings, gear_hashes
+from addrforge.llm.substring_dedup import (
+    MIN_WORDS,
+    chunk_texts,
+    dedup_substrings,
+    gear_hashes,
+    repeated_chunks,
+)
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import rows_of, stored, tuples
 
@@ -89,3 +95,12 @@ def test_odd_rows_columns_and_tables(spark):
     ]
     assert keeps_clashing_columns(rows_of(result))
     assert rows_of(dedup_substrings(documents(spark, []))) == []
+
+
+def test_a_chunk_that_is_everywhere_is_reduced_before_it_is_shuffled(spark, scattered):
+    passage = prose(random.Random(6), 60)
+    docs = documents(spark, [(n, f"{passage} " * 20) for n in range(300)]).repartition(7)
+    repeats = repeated_chunks(docs)
+    digests = set(chunk_texts(pa.array([f"{passage} " * 20])).digest.tolist())
+    assert tuples(repeats) == sorted((n, digest) for n in range(1, 300) for digest in digests)
+    assert "Window" not in repeats._jdf.queryExecution().executedPlan().toString()
