@@ -2,7 +2,7 @@
 
 Spark's CSV source takes one dialect per scan, lacks cp1252, cannot tell a missing sixth field from
 an empty one, and reads a file with quoted line breaks in one task anyway. So each task streams its
-files through Python's CSV reader, and holds only a batch of lines however large a file is.
+files, or its pieces of a large one, through Python's CSV reader, and holds only a batch of lines.
 """
 
 from __future__ import annotations
@@ -10,32 +10,40 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
+from functools import partial
 from itertools import islice
-from typing import BinaryIO, TextIO
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from addrforge.functions.text import WHITE_SPACE
+from addrforge.operators.merge import union_all
 from addrforge.operators.ordering import number_rows
+from addrforge.sources.csv_pieces import Dialect, cut_at_lines, open_rows
 from addrforge.sources.delivery import UTF8_BOM, locate_section, open_files
+from addrforge.sources.scratch import stage
 
 FIELDS = ("cep", "street", "complement", "neighborhood", "city_code", "active")
 DELIMITER_NAMES = {";": "semicolon", "\t": "tab", ",": "comma"}
 SAMPLE_BYTES = 65_536
 LINES_PER_BATCH = 8_192
+PIECE_BYTES = 32 << 20
 
 _POSTAL_PATH = r"\Apostal/([^/]+)/(?i:[^/]*cepaberto[^/]*\.csv)\z"
 _LINE = pa.schema(
     {"path": pa.string(), "line_no": pa.int64(), "record_no": pa.int64()}
     | dict.fromkeys(FIELDS, pa.string())
 )
+# The fields of some lines, whether each is not blank, and whether it is a record.
+_Lines = tuple[pa.ListArray, np.ndarray, np.ndarray]
 
 
 def is_postal_file(path: Column) -> Column:
@@ -75,32 +83,21 @@ def _delimiter(first_line: str) -> str:
     return "\t" if tabs >= needed else ","
 
 
-@dataclass(frozen=True)
-class _OpenFile:
-    """A file's dialect, told from its head alone, and its text from the start."""
-
-    encoding: str
-    has_bom: bool
-    delimiter: str
-    text: TextIO
-
-    @staticmethod
-    def of(stream: BinaryIO) -> _OpenFile:
-        """Examine a stream that stands at its start."""
-        sample = stream.read(SAMPLE_BYTES)
-        encoding, has_bom = _encoding(sample), sample.startswith(UTF8_BOM)
-        start = stream.seek(len(UTF8_BOM) * has_bom)
-        text = io.TextIOWrapper(stream, encoding, errors="replace", newline="")
-        first_line = next((line for line in text if line.strip(WHITE_SPACE)), "")
-        text.seek(start)
-        return _OpenFile(encoding, has_bom, _delimiter(first_line), text)
+def _dialect(stream: BinaryIO, delimiter: str | None = None) -> Dialect:
+    """Tell a file's dialect from its head alone. The stream must stand at its start."""
+    sample = stream.read(SAMPLE_BYTES)
+    dialect = Dialect(_encoding(sample), sample.startswith(UTF8_BOM), ",")
+    text = dialect.text(stream)
+    first_line = next((line for line in text if line.strip(WHITE_SPACE)), "")
+    text.detach()
+    return replace(dialect, delimiter=delimiter or _delimiter(first_line))
 
 
 def profile_dialects(files: DataFrame) -> DataFrame:
     """One row per file with its size, its dialect and its place in the load order."""
 
     def profile(path: str, stream: BinaryIO) -> dict:
-        file = _OpenFile.of(stream)
+        file = _dialect(stream)
         return {
             "path": path,
             "size_bytes": stream.seek(0, io.SEEK_END),
@@ -121,19 +118,27 @@ def profile_dialects(files: DataFrame) -> DataFrame:
     )
 
 
-def _read_lines(path: str, stream: BinaryIO, delimiter: str | None) -> Iterator[pa.RecordBatch]:
-    """The lines of one file that are not blank, or else one row with only its path."""
-    file = _OpenFile.of(stream)
-    reader = csv.reader(file.text, delimiter=delimiter or file.delimiter)
-    lines_before, records_before, is_empty = 0, 0, True
+def _parse(row: dict, stream: BinaryIO, delimiter: str | None) -> Iterator[_Lines]:
+    """The CSV lines of a file, or of the piece of it that the row names, a batch at a time."""
+    csv.field_size_limit(2**31 - 1)
+    dialect = _dialect(stream, delimiter)
+    text = dialect.text(stream, row.get("start"), row.get("end"))
+    reader = csv.reader(text, delimiter=dialect.delimiter)
     while len(lines := pa.array(list(islice(reader, LINES_PER_BATCH)), pa.list_(pa.string()))):
         content = pc.utf8_trim(pc.binary_join(lines, ""), WHITE_SPACE)
         is_filled = pc.binary_length(content).to_numpy() > 0
+        yield lines, is_filled, is_filled & (lines.value_lengths().to_numpy() >= len(FIELDS))
+
+
+def _read_lines(row: dict, stream: BinaryIO, delimiter: str | None) -> Iterator[pa.RecordBatch]:
+    """The lines of a file or piece that are not blank. A blank file gives one row with its path."""
+    lines_before, records_before = row.get("lines_before", 0), row.get("records_before", 0)
+    is_empty = row.get("reports_blank", True)
+    for lines, is_filled, is_record in _parse(row, stream, delimiter):
         starts, widths = lines.offsets.to_numpy()[:-1], lines.value_lengths().to_numpy()
-        is_record = is_filled & (widths >= len(FIELDS))
         places = [pa.array(starts + n, mask=widths <= n) for n in range(len(FIELDS))]
         columns = [
-            pa.repeat(path, len(lines)),
+            pa.repeat(row["path"], len(lines)),
             np.arange(len(lines)) + lines_before + 1,
             pa.array(records_before + is_record.cumsum(), mask=~is_record),
             *map(lines.values.take, places),
@@ -142,23 +147,56 @@ def _read_lines(path: str, stream: BinaryIO, delimiter: str | None) -> Iterator[
         lines_before, records_before = lines_before + len(lines), records_before + is_record.sum()
         is_empty = is_empty and not is_filled.any()
     if is_empty:
-        yield pa.RecordBatch.from_pylist([{"path": path}], _LINE)
-
-
-def scan_lines(files: DataFrame, delimiter: str | None = None) -> DataFrame:
+        yield pa.RecordBatch.from_pylist([{"path": row["path"]}], _LINE)
+
+
+def _numbered_pieces(
+    files: DataFrame, delimiter: str | None, piece_bytes: int, tasks: int
+) -> DataFrame:
+    """The pieces of large files, each with the number of lines and records that come before it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, stream in open_rows(batches):
+            totals = Counter(lines=0, filled=0, records=0)
+            for lines, is_filled, is_record in _parse(row, stream, delimiter):
+                totals.update(lines=len(lines), filled=is_filled.sum(), records=is_record.sum())
+            yield pa.RecordBatch.from_pylist([{**row, **totals}])
+
+    pieces = cut_at_lines(files, partial(_dialect, delimiter=delimiter), piece_bytes, tasks)
+    schema = f"{pieces.schema.toDDL()}, lines bigint, filled bigint, records bigint"
+    counted = stage(pieces.repartition(tasks).mapInArrow(count, schema))
+    whole = Window.partitionBy("path")
+    earlier = whole.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    places = {
+        "lines_before": F.zeroifnull(F.sum("lines").over(earlier)),
+        "records_before": F.zeroifnull(F.sum("records").over(earlier)),
+        "reports_blank": (F.col("piece") == 0) & (F.sum("filled").over(whole) == 0),
+    }
+    return counted.withColumns(places).repartition(tasks)
+
+
+def scan_lines(
+    files: DataFrame, delimiter: str | None = None, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """One row per CSV line that is not blank; quoted line breaks do not end a line.
 
     ``line_no`` counts all lines of a file and ``record_no`` those with six fields or more. A
     shorter line has a null ``record_no`` and nulls for the fields it lacks. A file with nothing in
     it keeps one row, with a null ``line_no``, so that reports can show it.
+
+    A real file of over ``piece_bytes`` is shared among tasks, which changes none of its rows.
     """
     if delimiter is not None and (len(delimiter) != 1 or delimiter in '"\r\n'):
         raise ValueError(f"{delimiter!r} cannot be a delimiter")
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
-        for batch in batches:
-            for path, stream in open_files(batch):
-                yield from _read_lines(path, stream, delimiter)
-
-    return files.mapInArrow(read_all, from_arrow_schema(_LINE))
+        for row, stream in open_rows(batches):
+            yield from _read_lines(row, stream, delimiter)
+
+    parts = [files]
+    if "uri" in files.columns:
+        large = files.filter(F.col("size") > piece_bytes)
+        if tasks := large.agg(F.sum(F.ceil(F.col("size") / piece_bytes))).head()[0]:
+            small = files.filter(F.col("size") <= piece_bytes)
+            parts = [_numbered_pieces(large, delimiter, piece_bytes, tasks), small]
+    return union_all([part.mapInArrow(read_all, from_arrow_schema(_LINE)) for part in parts])

@@ -4,6 +4,7 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from addrforge.errors import MissingInputError, RejectedInputError
 from addrforge.plans.cities.seed import audit_reference_lines
@@ -53,6 +54,21 @@ def test_a_large_file_streams_with_unbroken_numbers_from_a_folder_or_a_table(spa
     assert tuples(profile_dialects(real), "size_bytes", "encoding") == [(len(content), "cp1252")]
 
 
+@pytest.mark.parametrize("delimiter", [None, "^"])
+def test_a_file_that_is_shared_among_tasks_gives_the_same_rows(spark, tmp_path, delimiter):
+    rng = Random(7)
+    signs = [*[delimiter or ";"] * 12, '"', '"', '""', "\n", "\r\n", "\r", " ", "a", "ç"]
+    texts = ["1;2;3;4;5;6\n" + "".join(rng.choices(signs, k=1000)) for _ in range(3)]
+    contents = [text.encode(name) for text, name in zip(texts, ("utf-8", "utf-8-sig", "cp1252"))]
+    contents += [b" \r\n" * 90, b'1;"' + b"never closed\n" * 20, b"x" * 250, b"1", b""]
+    tree = {f"postal/AA/{n:04d}.cepaberto.csv": content for n, content in enumerate(contents)}
+    files = list_postal_files(spark, write_tree(tmp_path, tree))
+    rows = rows_of(scan_lines(files, delimiter, 100).withColumn("task", F.spark_partition_id()))
+    tasks = {(row["path"], row.pop("task")) for row in rows}
+    assert_same_rows(rows, scan_lines(postal_files(spark, contents), delimiter))
+    assert len(tasks) > 2 * len(contents)
+
+
 def test_a_section_may_come_as_a_folder_or_a_file_of_its_own(spark, tmp_path):
     folder = write_tree(tmp_path, {"SP/sp.cepaberto_1.csv": b"1", "list.txt": b"2"})
     lines = scan_lines(list_postal_files(spark, folder))
