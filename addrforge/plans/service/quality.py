@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from addrforge.catalog.model import Catalog
-from addrforge.catalog.tables import EXPORT, SERVICE, TYPED_TABLES
+from addrforge.catalog.tables import EXPORT, FURTHER_EXPORT, SERVICE, TYPED_TABLES
 from addrforge.operators import constraints, records
 from addrforge.operators.entities import entity_clusters
 from addrforge.operators.merge import union_all
@@ -65,14 +66,21 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_schema_audit(warehouse: Warehouse, catalog: Catalog = SERVICE) -> None:
     """Check every constraint of every table in the catalog, and write ``schema_violations``.
 
-    A table's rows are those under its name in ``app_rows`` plus, for the audit events and the
-    ledger, those of the stored table. ``row_key`` is the row number or else the stored id.
+    A table's rows are those under its name in ``app_rows``, plus those in ``more_app_rows`` if that
+    export is meant for it, plus, for the audit events and the ledger, those of the stored table.
+    Keys and references reach across all three. ``row_key`` is the row number or else the stored id;
+    as the exports number their rows separately, those of the second read ``more:<number>``.
     """
-    exported = records.with_row_key(records.parse_export(warehouse.read("app_rows"), catalog))
+    more = warehouse.read("more_app_rows").filter(F.col("table_name").isin(FURTHER_EXPORT.names))
+    exported, further = (
+        records.with_row_key(records.parse_export(rows, catalog))
+        for rows in (warehouse.read("app_rows"), more)
+    )
+    further = further.withColumn("row_key", F.concat(F.lit("more:"), "row_key"))
     typed = [
         records.from_typed(warehouse.read(t.name), t) for t in catalog if t.name in TYPED_TABLES
     ]
-    everything = checkpoint(union_all([exported, *typed]))
+    everything = checkpoint(union_all([exported, further, *typed]))
     warehouse.commit({"schema_violations": constraints.all_violations(everything, catalog)})
 
 

@@ -43,9 +43,9 @@ def test_the_catalog_is_complete():
 
 
 def test_the_full_audit_includes_every_single_check(spark, data_dir):
-    report = tuples(
-        quality.enforce_full_schema(spark, data_dir), "table_name", "row_key", "column_name", "rule"
-    )
+    # The single checks do not read the second export.
+    found = quality.enforce_full_schema(spark, data_dir).filter("row_key NOT LIKE 'more:%'")
+    report = tuples(found, "table_name", "row_key", "column_name", "rule")
     statement = f"""
         SELECT table_name, row_no::VARCHAR, column_name, rule FROM ({sql.CHECK_COLUMNS})
         UNION SELECT table_name, row_no::VARCHAR, column_name, rule FROM ({sql.CHECK_ROW_RULES})
@@ -91,6 +91,26 @@ def test_the_full_audit_covers_tables_and_fields_beyond_the_usual_export(spark,
     ]
 
 
+def test_the_full_audit_follows_references_from_one_export_to_the_other(spark, tmp_path):
+    session = {"refresh_token_hash": "made-up", "expires_at": "2026-08-01T00:00:00"}
+    more = numbered(
+        ("sessions", "s", session | {"user_id": "u"}),
+        ("sessions", "t", session | {"user_id": "misplaced"}),
+        ("login_audit", "a", {"success": True}),
+        ("login_audit", "a", {"success": "yes"}),
+        ("sparks", "k", []),
+        ("users", "misplaced", {}),
+    )
+    source = export_of(tmp_path, ("users", "u", USER), more_app_rows=more)
+    assert tuples(quality.enforce_full_schema(spark, source), "row_key", "column_name", "rule") == [
+        ("more:2", "user_id", "orphan"),
+        ("more:3", "id", "not_unique"),
+        ("more:4", "id", "not_unique"),
+        ("more:4", "success", "bad_type"),
+        ("more:5", "doc", "broken"),
+    ]
+
+
 def test_defaults_fill_only_what_was_omitted(spark, tmp_path):
     odd = {
         "status": None,
