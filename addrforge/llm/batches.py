@@ -167,6 +167,23 @@ class Ragged:
         """The lists as an Arrow array."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
+    def to_binary(self) -> pa.LargeBinaryArray:
+        """Lists of bytes as an Arrow array."""
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+
+    def spelt_with(self, names: pa.Array) -> pa.LargeBinaryArray:
+        """For each list of numbers, the bytes of the ``names`` with those numbers, joined."""
+        spelt = Ragged.of_bytes(names.take(self.values))
+        return Ragged(spelt.values, spelt.offsets[self.offsets]).to_binary()
+
+    def sums(self) -> np.ndarray:
+        """The sum of each list; 0 for an empty one."""
+        sums = np.zeros((len(self), *self.values.shape[1:]), self.values.dtype)
+        filled = self.lengths > 0
+        sums[filled] = np.add.reduceat(self.values, self.offsets[:-1][filled])
+        return sums
+
 
 def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct stretches between ASCII white space, and the numbers of each text's own."""

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from addrforge.llm.batches import Ragged
@@ -19,15 +19,19 @@ _FEWEST_BLOCK_ROWS = 512
 Matches = Iterable[tuple[np.ndarray, np.ndarray]]
 
 
+def is_finite() -> Column:
+    """Whether a row has an ``embedding`` without a null or non-finite component."""
+    return F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+
+
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """One (``vec_id``, ``embedding``) per non-null id, from the vectors that are wholly finite.
 
     If an id has several, the smallest in array order stands for it.
     """
-    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
     return (
         rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
-        .filter(F.col("vec_id").isNotNull() & is_finite)
+        .filter(F.col("vec_id").isNotNull() & is_finite())
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
     )
