@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from addrforge.llm.batches import Ragged, offsets_of, run_starts, slices
 from addrforge.llm.columns import fold, unfold
-from addrforge.llm.token_pairs import EncodedTexts, TokenizerPair, load_sides
+from addrforge.llm.token_pairs import EncodedTexts, TokenizerPair
 from addrforge.operators.joins import lookup
 from addrforge.sources.scratch import stage
 
@@ -178,10 +178,10 @@ def align_tokens(
     shared = docs.sparkSession.sparkContext.broadcast(vars(tokenizers))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = TokenizerPair(**shared.value).load()
+        widths = [side.widths for side in sides]
         for batch in slices(batches, limit=_ENCODING_BYTES):
-            sides = load_sides(TokenizerPair(**shared.value))
             encoded, done = EncodedTexts.of(batch["text"], sides), 0
-            widths = [side.widths for side in sides]
             for part in slices([batch], limit=_ALIGNING_BYTES):
                 aligned = Alignment.of(*encoded.ids(np.arange(done, done + len(part))), *widths)
                 given = dict(zip(part.column_names, part.columns, strict=True))

@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from addrforge.llm import bpe, language, packing, sharding, warc
+from addrforge.llm import bpe, language, packing, sharding, toxicity, vectors, warc, whitening
+from addrforge.llm.alignment import align_tokens, rate_links
 from addrforge.llm.exact_search import top_inner_products
 from addrforge.llm.line_dedup import dedup_lines
 from addrforge.llm.multi_index import build_index
 from addrforge.llm.near_dedup import near_duplicates
 from addrforge.llm.substring_dedup import dedup_substrings
+from addrforge.llm.token_pairs import TokenizerPair
 from addrforge.plans import AS_OF
-from addrforge.sources import filesystem
-from addrforge.sources.scratch import scratch_folder
-
-_WORTH_SPREADING = range(8 << 20, 128 << 20)
+from addrforge.sources.scratch import scratch_folder, stage
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``embeddings`` or ``pages`` of a data folder.
 
-    A table that is one small file has a single row group, which would keep all but one core idle.
+    One with so few row groups that most cores would stay idle is first dealt out to all of them.
     """
-    location = f"{data_dir}/{name}.parquet"
-    rows = spark.read.parquet(location)
-    if filesystem.is_file(spark, location) and filesystem.size(spark, location) in _WORTH_SPREADING:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(rows.inputFiles()) >= cores:
+        return rows
+    filled_partitions = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if 2 * filled_partitions >= cores else rows.repartition(cores)
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +112,54 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select(
         "doc_id", language.held_out().alias("held_out"), "lang_pred", "score", "rejected"
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its tokens under two tokenizers line up, and how usual their links are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    sizes = ["n_a", "n_b", "n_groups"]
+    aligned = align_tokens(docs, TokenizerPair.read(), [*sizes, "groups", "links"])
+    digest = F.expr("if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    rated = rate_links(aligned.select("doc_id", *sizes, digest, "links"))
+    return rated.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that has not seen the held-out third."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = toxicity.fit_toxicity(docs, labels.filter(~toxicity.held_out()))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", "predicted")
+
+
+def _deviation(rows: DataFrame, count: int) -> Column:
+    """The exact sum of (n * x - S) squared over an integer vector x; null beyond 64 bits."""
+    entries = rows.select(F.posexplode("embedding"))
+    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+
+    def square(entry: Column, total: Column) -> Column:
+        distance = F.try_subtract(F.try_multiply(F.zeroifnull(entry), F.lit(count)), total)
+        return F.try_multiply(distance, distance)
+
+    squares = F.zip_with("embedding", F.lit(sums).cast("array<bigint>"), square)
+    return F.aggregate(squares, F.lit(0).cast("bigint"), F.try_add)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding, rounded to integers, along the eight leading principal components."""
+    rounded = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    finite = read_table(spark, data_dir, "embeddings").filter(vectors.is_finite())
+    rows = stage(finite.select("vec_id", rounded.alias("embedding")))
+    model = whitening.fit_whitening(rows, components=8)
+    deviation = _deviation(rows, model.moments.count).alias("deviation")
+    whitened = stage(whitening.whiten(rows, model).select("vec_id", deviation, "whitened"))
+    return whitened.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.moments.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )

@@ -10,7 +10,6 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -70,6 +69,10 @@ class TokenizerPair:
         piece_file = Path(piece_path or Path(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER))
         return TokenizerPair(byte_file.read_text("utf-8"), piece_file.read_bytes())
 
+    def load(self) -> tuple[Side, Side]:
+        """Both tokenizers, ready to encode."""
+        return _byte_side(self.byte_definition), _piece_side(self.piece_model)
+
 
 def _byte_side(definition: str) -> Side:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -110,12 +113,6 @@ def _checked_side(token_bytes: list[bytes], tokenize: Callable) -> Side:
     return Side(pa.array(token_bytes, pa.large_binary()), tokenize)
 
 
-@lru_cache(maxsize=1)
-def load_sides(pair: TokenizerPair) -> tuple[Side, Side]:
-    """Both tokenizers, loaded once per worker."""
-    return _byte_side(pair.byte_definition), _piece_side(pair.piece_model)
-
-
 def _stretches(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct stretches of the texts, and the numbers of each one's own after a space."""
     bare = Ragged.of_bytes(texts)
@@ -124,7 +121,8 @@ def _stretches(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     offsets = bare.offsets + offsets_of(filled)
     spaces = np.flatnonzero(data == 32)
     # No character from U+0021 to U+007E or from U+00C0 to U+07FF is white space.
-    visible = (data[spaces - 1] - np.uint8(0x21) < 0x5E) | (data[spaces - 2] - np.uint8(0xC3) < 0x1D)
+    last, lead = data[spaces - 1], data[spaces - 2]
+    visible = (last - np.uint8(0x21) < 0x5E) | (lead - np.uint8(0xC3) < 0x1D)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[visible]] = True
     is_cut[offsets[1:][filled] - 1] = False
