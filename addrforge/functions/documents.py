@@ -18,7 +18,7 @@ STRICT_JSON = {
 
 _SEAL = secrets.token_hex(8)
 # A variant holds up to 128 MB, and may take nearly four times the bytes of its text.
-_SAFE_BYTES = 32 << 20
+SAFE_BYTES = 32 << 20
 
 
 def constant(value: Any, data_type: str) -> Column:
@@ -31,8 +31,7 @@ def parse_as(text: Column | str, data_type: str) -> Column:
 
     Spark stops reading after the first JSON value, so the text is parsed as the content of a list
     between two keys that it cannot know. Whatever follows its value either breaks that frame or
-    shows up in it. Unlike a single variant, the result has no size limit, so this suits whole
-    files.
+    shows up in it.
     """
     opening, closing = f'{{"frame":{{"<{_SEAL}":[', f'],"{_SEAL}>":[]}}}}'
     schema = f"frame map<string, array<{data_type}>>, _corrupt_record string"
@@ -51,10 +50,12 @@ def parse_as(text: Column | str, data_type: str) -> Column:
 def parse_object(text: Column | str) -> Column:
     """The members of a JSON object as ``map<string,variant>``; null for any other text.
 
-    A text that may have failed only for its size is an error, so that it never passes as broken.
+    A large text that gives no variant is scanned once more without keeping anything. If that finds
+    a well-formed object, only its size was at fault. That is an error, so it never passes as broken.
     """
-    failure = F.raise_error(f"a JSON text of over {_SAFE_BYTES} bytes could not be parsed")
-    too_large = F.when(F.octet_length(text) > _SAFE_BYTES, failure.cast("variant"))
+    is_object = parse_as(text, f"struct<`{_SEAL}`: variant>").isNotNull()
+    failure = F.raise_error("a well-formed JSON object is too large for a variant")
+    too_large = F.when((F.octet_length(text) > SAFE_BYTES) & is_object, failure.cast("variant"))
     return F.coalesce(parse_as(text, "variant"), too_large).try_cast("map<string,variant>")
 
 

@@ -11,9 +11,8 @@ from addrforge.errors import ConcurrentCommitError
 from addrforge.functions import geometry
 from addrforge.operators import cartography, faces
 from addrforge.sources import filesystem
-from addrforge.sources.delivery import edition_name, latest_edition
 from addrforge.sources.face_export import read_exported_faces, write_face_files
-from addrforge.sources.face_files import MAX_FILE_CODE
+from addrforge.sources.face_files import EXPORT_MARK, MAX_FILE_CODE, edition_name, latest_edition
 from addrforge.sources.scratch import scratch_folder
 from addrforge.sources.warehouse import Warehouse
 
@@ -24,7 +23,7 @@ def run_face_export(warehouse: Warehouse, folder: str) -> DataFrame:
     """Write one GeoJSON file per municipality, and return what each of them holds.
 
     Only sound point and line faces with a seven-digit code can be written. Each run fills a new
-    subfolder ``edition=N``, which appears whole and replaces all earlier ones for whoever loads the
+    subfolder ``export=N``, which appears whole and replaces all earlier ones for whoever loads the
     folder. So a municipality that has lost its faces loses its file, and yet nothing is deleted.
     """
     exportable = cartography.sound_faces(warehouse.read("cartography_features")).filter(
@@ -32,6 +31,8 @@ def run_face_export(warehouse: Warehouse, folder: str) -> DataFrame:
         & F.col("geom.type").isin(*geometry.GEOMETRY_TYPES)
     )
     spark = warehouse.spark
+    if not filesystem.exists(spark, f"{folder}/{EXPORT_MARK}"):
+        filesystem.create_file(spark, f"{folder}/{EXPORT_MARK}", b"")
     edition = f"{folder}/{edition_name(latest_edition(spark, folder) + 1)}"
     draft = f"{edition}.{uuid.uuid4().hex}.draft"
     write_face_files(exportable, draft)

@@ -46,8 +46,9 @@ def replace_municipalities(
     outcomes = stage(faces.choose_files(summaries))
     new_files = outcomes.filter("is_new").withColumn("layer_key", F.lit(faces.FACE_LAYER))
     if strict:
-        invalid = new_files.filter("outcome = 'invalid_json'").select("path")
-        require_none(invalid, "a street-face file is no JSON object", RejectedInputError)
+        invalid = new_files.filter("outcome IN ('invalid_json', 'oversized_element')")
+        problem = "a street-face file cannot be read as a JSON object"
+        require_none(invalid.select("path", "outcome"), problem, RejectedInputError)
     replaced = faces.loaded_files(new_files).select("layer_key", "municipality_code")
     stored = warehouse.partitions(FEATURES, replaced)
     rows = merge.replace_keys(stored.rows, faces.loaded_features(elements, new_files), replaced)

@@ -148,7 +148,10 @@ def scan_postal_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_postal_dialects(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, sniff: bool = False
 ) -> DataFrame:
-    """The encoding, delimiter, size and load order of each postal file, ahead of a load."""
-    return profile_dialects(files_to_load(spark, root or packed_delivery(data_dir)))
+    """The encoding, delimiter, size and load order of each postal file, ahead of a load.
+
+    With ``sniff``, delimiters are told from the field counts of many lines, not from the first.
+    """
+    return profile_dialects(files_to_load(spark, root or packed_delivery(data_dir)), sniff)

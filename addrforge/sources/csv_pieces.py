@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from addrforge.sources.delivery import UTF8_BOM, open_files
+from addrforge.sources.delivery import UTF8_BOM, open_rows
 
 
 @dataclass(frozen=True)
@@ -42,14 +42,6 @@ class Dialect:
         return io.TextIOWrapper(stream, self.encoding, errors="replace", newline="")
 
 
-def open_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]:
-    """Inside a task, each row of located files with an open stream in place of its content."""
-    for batch in batches:
-        facts = batch.select([name for name in batch.column_names if name != "content"])
-        for row, (_, stream) in zip(facts.to_pylist(), open_files(batch), strict=True):
-            yield row, stream
-
-
 def _after_line_break(stream: BinaryIO, offset: int) -> int:
     """Where the first line break from this offset on ends, or else the file."""
     stream.seek(offset)

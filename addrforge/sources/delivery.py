@@ -4,38 +4,31 @@ It is either a real folder, or the same tree packed into a Parquet table with on
 which spares an object store millions of small reads. Both read as (``path``, ``content``), with
 paths that start at the section, so every parser serves both.
 
-Spark's file sources pass over empty files and over names that start with ``_`` or ``.``. So tasks
-list and open the files of a real folder through Arrow, and fail by name on one they cannot read.
+Tasks list and open the files of a real folder through Arrow, and fail by name on one that they
+cannot read.
 """
 
 from __future__ import annotations
 
 import io
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
-from urllib.parse import quote, unquote
 
 import pandas as pd
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.errors import MissingInputError
 from addrforge.session import require_settings
 from addrforge.sources import filesystem
-from addrforge.sources.literals import literal_rows
+from addrforge.sources.listing import list_tree
 from addrforge.sources.schemas import SCHEMAS
-from addrforge.sources.scratch import stage
 
 SECTIONS = ("states", "cities", "codes", "municipalities", "postal", "faces")
 UTF8_BOM = b"\xef\xbb\xbf"
 
-_LISTING = "path string, size bigint, uri string"
-_TASK_BYTES = 64 << 20
-_OPENING_COST_BYTES = 256 << 10
-
 
 def packed_delivery(data_dir: str) -> str:
     """The packed delivery that lies beside the stored tables."""
@@ -47,20 +40,10 @@ def is_packed(root: str) -> bool:
     return root.rstrip("/").endswith(".parquet")
 
 
-def edition_name(number: int) -> str:
-    """The subfolder for one run of an export. Of several, only the highest is ever read."""
-    return f"edition={number:08d}"
-
-
-def latest_edition(spark: SparkSession, folder: str) -> int:
-    """The number of the folder's current edition, or 0 if it has no editions."""
-    found = (re.fullmatch(r"edition=([0-9]{8})", n) for n in filesystem.list_names(spark, folder))
-    return max((int(match[1]) for match in found if match), default=0)
-
-
 def read_delivery(spark: SparkSession, root: str, section: str | None = None) -> DataFrame:
     """All files at any depth of a delivery, or of one of its sections."""
-    return _loaded(_locate(spark, root, f"{section}/" if section else ""))
+    prefix = f"{section}/" if section else ""
+    return _loaded(_locate(spark, root, prefix, f"{root}/{prefix}"))
 
 
 def read_section(spark: SparkSession, root: str, section: str) -> DataFrame:
@@ -68,11 +51,20 @@ def read_section(spark: SparkSession, root: str, section: str) -> DataFrame:
     return _loaded(locate_section(spark, root, section))
 
 
-def locate_section(spark: SparkSession, root: str, section: str) -> DataFrame:
-    """Like :func:`read_section`, but a real file has its ``size`` and ``uri`` and no content."""
-    if _stands_alone(spark, root):
-        return _list_files(spark, root, f"{section}/")
-    return _locate(spark, root, f"{section}/")
+def locate_section(
+    spark: SparkSession, root: str, section: str, enter: Column | None = None
+) -> DataFrame:
+    """Like :func:`read_section`, but a real file has its ``size`` and ``uri`` and no content.
+
+    Real subfolders whose ``path`` fails the condition ``enter`` are not listed.
+    """
+    return _locate(spark, root, f"{section}/", section_folder(spark, root, section), enter)
+
+
+def section_folder(spark: SparkSession, root: str, section: str) -> str:
+    """Where a section's files lie: in the root itself, if nothing there is named like a section."""
+    names = set() if is_packed(root) else set(filesystem.list_names(spark, root))
+    return root if names and names.isdisjoint(SECTIONS) else f"{root}/{section}"
 
 
 def open_files(batch: pa.RecordBatch) -> Iterator[tuple[str, BinaryIO]]:
@@ -83,6 +75,14 @@ def open_files(batch: pa.RecordBatch) -> Iterator[tuple[str, BinaryIO]]:
             yield path.as_py(), stream
 
 
+def open_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]:
+    """Inside a task, each row of located files with an open stream in place of its content."""
+    for batch in batches:
+        facts = batch.select([name for name in batch.column_names if name != "content"])
+        for row, (_, stream) in zip(facts.to_pylist(), open_files(batch), strict=True):
+            yield row, stream
+
+
 def content_at(uri: str) -> Column:
     """The bytes of the file that a column names. Rows that are filtered out are never opened."""
 
@@ -107,60 +107,18 @@ def _loaded(files: DataFrame) -> DataFrame:
     return files.select("path", content_at("uri").alias("content"))
 
 
-def _locate(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+def _locate(
+    spark: SparkSession, root: str, prefix: str, folder: str, enter: Column | None = None
+) -> DataFrame:
     if not filesystem.exists(spark, root):
         raise MissingInputError(f"there is no delivery at {root}")
-    if not is_packed(root):
-        return _list_files(spark, f"{root}/{prefix}", prefix)
     require_settings(spark)
+    if not is_packed(root):
+        return list_tree(spark, folder, prefix, enter)
     files = spark.read.schema(SCHEMAS["source_files"]).parquet(root)
     return files.filter(F.col("path").startswith(prefix)).select("path", "content")
 
 
-def _stands_alone(spark: SparkSession, root: str) -> bool:
-    """Whether the root has files or folders, but none that is named like a section."""
-    names = set() if is_packed(root) else set(filesystem.list_names(spark, root))
-    return bool(names) and names.isdisjoint(SECTIONS)
-
-
-def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-    """Replace each entry without a size, which is a folder, by what it holds."""
-
-    def inside(folder: dict) -> Iterator[dict]:
-        system, base = FileSystem.from_uri(folder["uri"])
-        for found in system.get_file_info(FileSelector(base, True, recursive)):
-            below, is_folder = found.path[len(base) + 1 :], found.type == FileType.Directory
-            yield {
-                "path": folder["path"] + below + "/" * is_folder,
-                "size": None if is_folder else found.size or 0,
-                "uri": f"{folder['uri']}/{quote(below)}",
-            }
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(batch["size"].is_valid())
-            for folder in batch.filter(batch["size"].is_null()).to_pylist():
-                yield pa.RecordBatch.from_pylist(list(inside(folder)), batch.schema)
-
-    return entries.mapInArrow(expand, _LISTING)
-
-
-def _list_files(spark: SparkSession, location: str, prefix: str) -> DataFrame:
-    """Every file at or below the location, dealt out so that tasks get about equal bytes."""
-    require_settings(spark)
-    if edition := latest_edition(spark, location):
-        location = f"{location}/{edition_name(edition)}"
-    top = {"path": prefix, "uri": filesystem.arrow_uri(spark, location)}
-    if filesystem.is_file(spark, location):
-        name = unquote(top["uri"].rpartition("/")[2])
-        top |= {"path": prefix + name, "size": filesystem.size(spark, location)}
-    cores = spark.sparkContext.defaultParallelism
-    branches = _open_folders(literal_rows(spark, [top], _LISTING), False).repartition(cores, "path")
-    files = stage(_open_folders(branches, True).dropna(subset="size"))
-    cost = files.agg(F.zeroifnull(F.sum(F.col("size") + _OPENING_COST_BYTES))).head()[0]
-    return files.repartition(max(cores, cost // _TASK_BYTES), "path")
-
-
 def require_files(files: DataFrame, what: str, root: str) -> DataFrame:
     """The files, or an error if there are none. No content is read to find out."""
     if files.isEmpty():

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.functions import geometry
-from addrforge.functions.documents import as_text, parse_as, with_members
+from addrforge.functions.documents import as_text, with_members
 from addrforge.functions.text import strip_to_empty
 from addrforge.operators.barrier import compute_once
-from addrforge.sources.delivery import read_section, utf8_text
+from addrforge.sources import filesystem
+from addrforge.sources.delivery import locate_section, section_folder
+from addrforge.sources.json_arrays import split_arrays
 
 FILE_SUFFIX = "_faces_de_logradouros_2022.json"
 MAX_FILE_CODE = 9_999_999
+# An export leaves this file beside its editions. Without it, their names mean nothing.
+EXPORT_MARK = "_FACE_EXPORT"
 
 # The properties that identify a face (sector, block, side) and name it (type, title, name).
 KEY_PROPERTIES = ("CD_SETOR", "CD_QUADRA", "CD_FACE")
@@ -24,6 +29,7 @@ KEY_WIDTH = 255
 NAME_WIDTH = 500
 
 _FILE_NAME = rf"(?i)(?:\A|/)([0-9]{{7}})\Q{FILE_SUFFIX}\E\z"
+_EDITION = "export=([0-9]{8})"
 
 # JSON values that stand for "nothing here".
 _NOTHING = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
@@ -40,6 +46,17 @@ def face_files_among(files: DataFrame) -> DataFrame:
     return coded.filter("municipality_code IS NOT NULL")
 
 
+def edition_name(number: int) -> str:
+    """The subfolder for one run of an export."""
+    return f"export={number:08d}"
+
+
+def latest_edition(spark: SparkSession, folder: str) -> int:
+    """The number of an export folder's current edition, or 0 if it has none."""
+    found = (re.fullmatch(_EDITION, name) for name in filesystem.list_names(spark, folder))
+    return max((int(match[1]) for match in found if match), default=0)
+
+
 def list_face_files(
     spark: SparkSession, root: str, ufs: Sequence[str] = (), limit: int | None = None
 ) -> DataFrame:
@@ -47,8 +64,15 @@ def list_face_files(
 
     ``ufs`` keeps files with one of those states among their folders. ``limit`` then keeps the
     first files by path, for a trial run.
+
+    Where the face export has marked the folder as its own, its earlier and unfinished editions are
+    passed over. Anything else in that folder is listed as usual.
     """
-    files = face_files_among(read_section(spark, root, "faces"))
+    folder, enter = section_folder(spark, root, "faces"), None
+    if filesystem.exists(spark, f"{folder}/{EXPORT_MARK}"):
+        is_current = F.col("path") == f"faces/{edition_name(latest_edition(spark, folder))}/"
+        enter = is_current | ~F.col("path").rlike(rf"\Afaces/{_EDITION}(\.\w+\.draft)?/\z")
+    files = face_files_among(locate_section(spark, root, "faces", enter))
     if ufs:
         wanted = F.lit([uf.upper() for uf in ufs])
         files = files.filter(F.arrays_overlap(F.split(F.upper("path"), "/"), wanted))
@@ -67,28 +91,6 @@ def mark_unknown_cities(files: DataFrame, cities: DataFrame) -> DataFrame:
     return marked.withColumn("problem", F.when(F.isnull("held"), "unknown_city")).drop("held")
 
 
-def _parse_collections(files: DataFrame) -> DataFrame:
-    """One row per file with its ``elements``, or with the ``problem`` that makes it unreadable."""
-    if "problem" not in files.columns:
-        files = files.withColumn("problem", F.lit(None).cast("string"))
-    texts = files.withColumn("text", F.when(F.isnull("problem"), utf8_text(F.col("content"))))
-    parsed = compute_once(texts, collection=parse_as("text", "struct<features:array<variant>>"))
-    # Only a file that does not fit the expected form is parsed again, to find out why.
-    members = parse_as("text", "struct<features:variant>")
-    misfits = compute_once(parsed, members=F.when(F.isnull("collection"), members))
-    problem = (
-        F.when(F.isnotnull("collection"), F.lit(None))
-        .when(F.isnull("members"), "invalid_json")
-        .when(~F.to_json(F.col("members")["features"]).isin(*_NOTHING), "not_a_list")
-    )
-    return misfits.select(
-        "path",
-        "municipality_code",
-        F.coalesce("problem", problem).alias("problem"),
-        F.col("collection.features").alias("elements"),
-    )
-
-
 def _property_text(name: str) -> Column:
     value = F.col("members")[name]
     return F.when(F.to_json(value).isin(*_NOTHING), "").otherwise(strip_to_empty(as_text(value)))
@@ -99,22 +101,16 @@ def scan_elements(files: DataFrame) -> DataFrame:
 
     ``accepted`` is true for a feature with a point or line geometry, false for another feature and
     null for a row that is no feature. Only accepted features have a ``geom``. ``properties`` keep
-    their JSON types and gain the municipality's code.
+    their JSON types and gain the municipality's code. A file may have any size.
     """
-    elements = (
-        _parse_collections(files)
-        .select("path", "municipality_code", "problem", F.posexplode_outer("elements"))
-        # One task cuts a file into elements. All further work on a large file is spread out.
-        .hint("rebalance")
-    )
     no_members = F.create_map().cast("map<string,variant>")
     parts = compute_once(
-        elements,
-        is_feature=F.try_variant_get("col", "$.type", "string") == "Feature",
-        geom_type=F.try_variant_get("col", "$.geometry.type", "string"),
-        coordinates=F.try_variant_get("col", "$.geometry.coordinates", "variant"),
+        split_arrays(files, "features"),
+        is_feature=F.try_variant_get("element", "$.type", "string") == "Feature",
+        geom_type=F.try_variant_get("element", "$.geometry.type", "string"),
+        coordinates=F.try_variant_get("element", "$.geometry.coordinates", "variant"),
         members=F.coalesce(
-            F.try_variant_get("col", "$.properties", "map<string,variant>"), no_members
+            F.try_variant_get("element", "$.properties", "map<string,variant>"), no_members
         ),
     )
     has_coordinates = F.isnotnull("coordinates") & ~F.is_variant_null("coordinates")
@@ -131,7 +127,7 @@ def scan_elements(files: DataFrame) -> DataFrame:
         "path",
         "municipality_code",
         "problem",
-        F.expr("pos + 1L AS element_no"),
+        "element_no",
         accepted.alias("accepted"),
         F.substring(key, 1, KEY_WIDTH).alias("external_key"),
         F.substring(F.array_join(words, " "), 1, NAME_WIDTH).alias("name"),

@@ -27,12 +27,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from addrforge.functions.text import WHITE_SPACE
 from addrforge.operators.merge import union_all
 from addrforge.operators.ordering import number_rows
-from addrforge.sources.csv_pieces import Dialect, cut_at_lines, open_rows
-from addrforge.sources.delivery import UTF8_BOM, locate_section, open_files
+from addrforge.sources.csv_pieces import Dialect, cut_at_lines
+from addrforge.sources.delivery import UTF8_BOM, locate_section, open_files, open_rows
 from addrforge.sources.scratch import stage
 
 FIELDS = ("cep", "street", "complement", "neighborhood", "city_code", "active")
 DELIMITER_NAMES = {";": "semicolon", "\t": "tab", ",": "comma"}
+# Given in place of a delimiter, this has each file's told from all the lines of its sample.
+SNIFF = "sniff"
 SAMPLE_BYTES = 65_536
 LINES_PER_BATCH = 8_192
 PIECE_BYTES = 32 << 20
@@ -57,11 +59,16 @@ def state_folder(path: Column | str) -> Column:
 
 
 def list_postal_files(spark: SparkSession, root: str, ufs: Sequence[str] = ()) -> DataFrame:
-    """The postal files of a delivery, of all states or of those given. None is opened yet."""
-    files = locate_section(spark, root, "postal").filter(is_postal_file(F.col("path")))
+    """The postal files of a delivery, of all states or of those given. None is opened yet.
+
+    The folders of other states, and those below a state's, are not even listed.
+    """
+    is_wanted = F.lit(True)
     if ufs:
-        files = files.filter(state_folder("path").isin(*[uf.upper() for uf in ufs]))
-    return files
+        is_wanted = F.upper(F.expr("split_part(path, '/', 2)")).isin(*[uf.upper() for uf in ufs])
+    is_state_folder = F.col("path").rlike(r"\Apostal/[^/]+/\z")
+    files = locate_section(spark, root, "postal", enter=is_state_folder & is_wanted)
+    return files.filter(is_postal_file(F.col("path")) & is_wanted)
 
 
 def _encoding(sample: bytes) -> str:
@@ -83,21 +90,38 @@ def _delimiter(first_line: str) -> str:
     return "\t" if tabs >= needed else ","
 
 
+def _sniffed(sample: str) -> str | None:
+    """The delimiter under which the most lines have one and the same number of fields.
+
+    Only lines that are long enough for a record count, so a title or a comment does not mislead.
+    None if no delimiter does better than all others.
+    """
+    agreeing = {}
+    for delimiter in DELIMITER_NAMES:
+        lines = csv.reader(io.StringIO(sample, newline=""), delimiter=delimiter)
+        widths = Counter(len(line) for line in lines if len(line) >= len(FIELDS))
+        agreeing[delimiter] = max(widths.values(), default=0)
+    (best, most), (_, second) = Counter(agreeing).most_common(2)
+    return best if most > second else None
+
+
 def _dialect(stream: BinaryIO, delimiter: str | None = None) -> Dialect:
     """Tell a file's dialect from its head alone. The stream must stand at its start."""
     sample = stream.read(SAMPLE_BYTES)
     dialect = Dialect(_encoding(sample), sample.startswith(UTF8_BOM), ",")
+    if delimiter == SNIFF:
+        delimiter = _sniffed(sample[dialect.start :].decode(dialect.encoding, "replace"))
     text = dialect.text(stream)
     first_line = next((line for line in text if line.strip(WHITE_SPACE)), "")
     text.detach()
     return replace(dialect, delimiter=delimiter or _delimiter(first_line))
 
 
-def profile_dialects(files: DataFrame) -> DataFrame:
+def profile_dialects(files: DataFrame, sniff: bool = False) -> DataFrame:
     """One row per file with its size, its dialect and its place in the load order."""
 
     def profile(path: str, stream: BinaryIO) -> dict:
-        file = _dialect(stream)
+        file = _dialect(stream, SNIFF if sniff else None)
         return {
             "path": path,
             "size_bytes": stream.seek(0, io.SEEK_END),
@@ -184,9 +208,12 @@ def scan_lines(
     shorter line has a null ``record_no`` and nulls for the fields it lacks. A file with nothing in
     it keeps one row, with a null ``line_no``, so that reports can show it.
 
+    A file's first line tells its ``delimiter``, unless that is given, or is ``"sniff"`` to go by the
+    field counts of all lines in the first 64 KB.
+
     A real file of over ``piece_bytes`` is shared among tasks, which changes none of its rows.
     """
-    if delimiter is not None and (len(delimiter) != 1 or delimiter in '"\r\n'):
+    if delimiter not in (None, SNIFF) and (len(delimiter) != 1 or delimiter in '"\r\n'):
         raise ValueError(f"{delimiter!r} cannot be a delimiter")
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

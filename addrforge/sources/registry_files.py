@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import gzip
 import logging
-import zlib
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.errors import RejectedInputError
-from addrforge.functions.documents import parse_as
 from addrforge.functions.text import parse_integer, strip_to_null
 from addrforge.operators.barrier import compute_once
-from addrforge.sources.delivery import read_section, utf8_text
+from addrforge.sources.delivery import locate_section
+from addrforge.sources.json_arrays import split_arrays
 from addrforge.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -32,21 +29,6 @@ UF_PATHS = (
 _IS_ENTRY = "uf IS NOT NULL AND name IS NOT NULL AND code IS NOT NULL"
 
 
-def _gunzip(content: Column) -> Column:
-    """Spark cannot decompress a value. The function is nested so that it travels with the plan."""
-
-    def inflate(packed: bytes | None) -> bytes | None:
-        try:
-            return packed and gzip.decompress(packed)
-        except (OSError, EOFError, zlib.error):
-            return None
-
-    def inflate_all(files: pd.Series) -> pd.Series:
-        return files.map(inflate)
-
-    return F.pandas_udf(inflate_all, "binary")(content)
-
-
 def warn_if_incomplete(entries: int) -> None:
     """Log a warning if a list of municipalities is too short to be the whole registry."""
     if entries < EXPECTED_MUNICIPALITIES:
@@ -86,7 +68,7 @@ class Registry:
 
 def _flatten(items: DataFrame) -> DataFrame:
     def text_at(path: str) -> Column:
-        return F.try_variant_get("col", path, "string")
+        return F.try_variant_get("element", path, "string")
 
     flat = compute_once(
         items,
@@ -94,17 +76,9 @@ def _flatten(items: DataFrame) -> DataFrame:
         name=strip_to_null(text_at("$.nome")),
         code=parse_integer(text_at("$.id")),
     )
-    return flat.selectExpr("path", "is_array", "pos + 1L AS element_no", "uf", "name", "code")
+    return flat.selectExpr("path", "isnull(problem) AS is_array", "element_no", "uf", "name", "code")
 
 
 def read_registry(spark: SparkSession, root: str) -> Registry:
-    """Flatten the files in the ``municipalities`` section of a delivery."""
-    is_gzipped, content = F.col("path").endswith(".gz"), F.col("content")
-    plain = F.when(is_gzipped, _gunzip(F.when(is_gzipped, content))).otherwise(content)
-    files = read_section(spark, root, "municipalities").withColumn("content", plain)
-    items = (
-        compute_once(files, items=parse_as(utf8_text(content), "array<variant>"))
-        .select("path", F.isnotnull("items").alias("is_array"), F.posexplode_outer("items"))
-        .hint("rebalance")
-    )
-    return Registry(_flatten(items))
+    """Flatten the files in the ``municipalities`` section of a delivery, whatever their names."""
+    return Registry(_flatten(split_arrays(locate_section(spark, root, "municipalities"))))

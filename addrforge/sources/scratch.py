@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from addrforge.errors import MissingInputError
 from addrforge.sources.filesystem import locate
@@ -77,6 +77,22 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_measured(rows: DataFrame, *partition_by: str, **totals: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`stage`, with some aggregates over all rows, taken as these are written."""
+    observation = Observation()
+    observed = rows.observe(observation, *[total.alias(name) for name, total in totals.items()])
+    return stage(observed, *partition_by), observation.get
+
+
+def stage_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a job returns, and remove whatever it staged on the way."""
+    folder = scratch_folder(spark, "result")
+    with temporary_scratch(spark):
+        rows = job()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark free the disk that finished shuffles hold, before a job starts further large ones.
 

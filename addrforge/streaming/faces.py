@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from addrforge.operators import faces
 from addrforge.plans.faces.load import FEATURES, LAYERS, replace_municipalities
-from addrforge.sources.face_files import face_files_among, mark_unknown_cities, scan_elements
+from addrforge.sources.face_files import (
+    face_files_among,
+    list_face_files,
+    mark_unknown_cities,
+    scan_elements,
+)
 from addrforge.sources.scratch import stage
 from addrforge.sources.warehouse import Change, Warehouse
 from addrforge.streaming.feeds import FILES_PER_BATCH, arrivals, drain, replay
@@ -17,7 +22,7 @@ REPORT = "face_stream_report"
 
 
 def run_face_reloads(warehouse: Warehouse, files: DataFrame, *, every: str | None = None) -> None:
-    """Replace municipalities in the face layer as their files (``path``, ``content``) arrive.
+    """Replace municipalities in the face layer as their files arrive, packed or listed.
 
     The readable file with the last path wins, whenever it comes. Only the partitions that a batch
     touches are written. ``face_stream_report`` has the outcome of every file, unreadable ones too.
@@ -50,7 +55,8 @@ def run_face_watch(
     ``face_stream_report`` has the outcome of every file, empty and unreadable ones included.
     """
     while True:
-        run_face_reloads(warehouse, arrivals(warehouse, root, "faces", files_per_batch))
+        files = list_face_files(warehouse.spark, root)
+        run_face_reloads(warehouse, arrivals(warehouse, files, "faces", files_per_batch))
         if poll_seconds is None:
             return
         time.sleep(poll_seconds)

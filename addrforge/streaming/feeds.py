@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from math import ceil
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from addrforge.sources import filesystem
-from addrforge.sources.delivery import content_at, locate_section
 from addrforge.sources.schemas import SCHEMAS
 from addrforge.sources.scratch import temporary_scratch
 from addrforge.sources.warehouse import Change, Warehouse
@@ -63,21 +63,20 @@ def _is_flat(spark: SparkSession, folder: str) -> bool:
     return not any("=" in name for name in filesystem.list_names(spark, folder))
 
 
-def arrivals(warehouse: Warehouse, root: str, section: str, files_per_batch: int) -> DataFrame:
-    """The files of a delivery folder's section as a stream (``path``, ``content``).
+def arrivals(warehouse: Warehouse, files: DataFrame, name: str, files_per_batch: int) -> DataFrame:
+    """The listed files of a delivery folder as a named stream (``path``, ``uri``).
 
     Spark's own file stream would pass over empty and hidden files. So each call notes, in the
     warehouse, the paths that are new since the last one, and the stream reads these notes.
     """
-    spark, feed = warehouse.spark, f"{warehouse.target}/_feeds/{section}"
+    spark, feed = warehouse.spark, f"{warehouse.target}/_feeds/{name}"
     filesystem.make_folder(spark, feed)
     noted = spark.read.schema("path string, uri string").parquet(feed)
-    new = locate_section(spark, root, section).join(noted, "path", "left_anti")
+    new = files.join(noted, "path", "left_anti")
     notes = new.select(*noted.columns).hint("rebalance").write.mode("append")
     notes.option("maxRecordsPerFile", files_per_batch).parquet(feed)
     stream = spark.readStream.schema(noted.schema).option("maxFilesPerTrigger", 1).parquet(feed)
-    spread = stream.repartition(spark.sparkContext.defaultParallelism, "path")
-    return spread.select("path", content_at("uri").alias("content"))
+    return stream.repartition(spark.sparkContext.defaultParallelism, "path")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -95,6 +94,26 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+def newest_arrivals(stream: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Each row that is the newest of its key so far, once, in the batch that brings it.
+
+    The state holds the row with the highest ``version`` of every key. An older row that comes late,
+    or a copy, leaves it as it is and is not passed on.
+    """
+    others = [name for name in stream.columns if name not in keys]
+    seniority = F.struct(version, -F.col("_batch"))
+    return (
+        stream.withColumn("_batch", F.unix_micros(F.current_timestamp()))
+        .groupBy(*keys)
+        .agg(
+            F.max_by(F.struct(*others, "_batch"), seniority).alias("_newest"),
+            F.max("_batch").alias("_now"),
+        )
+        .filter("_newest._batch = _now")
+        .select(*keys, *[F.col("_newest")[name].alias(name) for name in others])
+    )
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings as it starts. The user's choice of store prevails."""
@@ -113,15 +132,17 @@ def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Itera
                 spark.conf.set(key, value)
 
 
-def drain(
+@contextmanager
+def running(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     changes: Callable[[DataFrame], Mapping[str, Change]],
     every: str | None = None,
     state_partitions: int | None = None,
-) -> None:
-    """Commit the ``changes`` of each batch until no input is left, or at an interval for good.
+    turn: AbstractContextManager = nullcontext(),
+) -> Iterator[StreamingQuery]:
+    """A query that commits the ``changes`` of each batch, when it has the ``turn`` to write.
 
     A batch's number is published in the same commit as its changes. After a restart Spark may offer
     the last batch again, and that number tells whether it is in already.
@@ -133,7 +154,7 @@ def drain(
 
     def commit(batch: DataFrame, number: int) -> None:
         if number > warehouse.progress.get(name, -1):
-            with temporary_scratch(warehouse.spark):
+            with turn, temporary_scratch(warehouse.spark):
                 warehouse.commit(changes(batch), progress={name: number})
         else:
             # Spark advances the state of a stream only by computing the batch.
@@ -144,6 +165,19 @@ def drain(
     with _STARTING, _stream_settings(stream.sparkSession, state_partitions):
         query = writer.start(checkpointLocation=f"{warehouse.target}/_streams/{name}")
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
+
+
+def drain(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    changes: Callable[[DataFrame], Mapping[str, Change]],
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> None:
+    """Commit the ``changes`` of each batch until no input is left, or at an interval for good."""
+    with running(stream, warehouse, name, changes, every, state_partitions) as query:
+        query.awaitTermination()

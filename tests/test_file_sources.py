@@ -137,6 +137,24 @@ def test_any_character_can_be_forced_as_the_delimiter(spark, delimiter):
     assert tuples(lines, "street", "complement") == [("2", "3"), (f"a{delimiter}b", "c,d;e")]
 
 
+def test_sniffing_goes_by_the_field_counts_of_many_lines(spark):
+    contents = [
+        b"Postal codes, by state\n1;Rua A, 1;;;7;1\n2;Rua B;;;7;1",
+        b'1,"a;b;c;d;e;f",,,7,1\n2,Rua B,,,7,1',
+        b"# one; two\n1\ta,b,c,d,e,f\t\t\t7\t1\n2\ta,b,c,d,e,f,g\t\t\t7\t1",
+        b"too;short",
+    ]
+    files = postal_files(spark, contents)
+    for sniff, expected in (
+        (False, ["comma", "semicolon", "semicolon", "semicolon"]),
+        (True, ["semicolon", "comma", "tab", "semicolon"]),
+    ):
+        profiles = tuples(profile_dialects(files, sniff), "load_order", "delimiter")
+        assert [name for _, name in profiles] == expected
+    records = scan_lines(files, "sniff").dropna(subset="record_no")
+    assert tuples(records, "cep", "city_code") == [("1", "7")] * 3 + [("2", "7")] * 3
+
+
 def test_state_filters_ignore_case_and_the_limit_comes_after_them(spark, awkward_dir):
     root, paths = packed_delivery(awkward_dir), list(delivered(awkward_dir))
     postal = tuples(list_postal_files(spark, root, ["aa"]), "path")
