@@ -47,12 +47,10 @@ def measure(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return dict.fromkeys(tables, 0) | dict(labels.groupBy("name").count().collect())
 
 
-def require_accounted(whole: DataFrame, parts: Mapping[str, DataFrame]) -> None:
-    """Raise unless the parts together have as many rows as the whole."""
-    sizes = measure({TOTAL: whole, **parts})
-    expected = sizes.pop(TOTAL)
-    if sum(sizes.values()) != expected:
-        raise VerificationError(f"{expected} rows came in, but {sizes} went out")
+def require_accounted(whole: int, parts: Mapping[str, int]) -> None:
+    """Raise unless the numbers of rows that went into the parts add up to that of the whole."""
+    if sum(parts.values()) != whole:
+        raise VerificationError(f"{whole} rows came in, but {dict(parts)} went out")
 
 
 def with_total(report: DataFrame, label: str) -> DataFrame:

@@ -65,7 +65,11 @@ def clean(raw: DataFrame, keep: Sequence[str] = ("row_no",)) -> DataFrame:
 
 def winners(classified: DataFrame, order: Sequence[str]) -> DataFrame:
     """The last usable row of each code, in the columns of the postal code table, and its place."""
-    usable = classified.filter(IS_USABLE)
+    return last_of_each_code(classified.filter(IS_USABLE), order)
+
+
+def last_of_each_code(usable: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The :func:`winners` among rows that are all usable."""
     last = keep_last(
         usable.select("code", *order, "city_id", "neighborhood", "complement"), ["code"], order
     )

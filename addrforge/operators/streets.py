@@ -50,9 +50,8 @@ def delivered_streets(classified: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def identify(delivered: DataFrame, streets: DataFrame, postal_codes: DataFrame) -> DataFrame:
-    """The distinct delivered streets, each with its stored id or one that nothing uses yet."""
-    after = merge.highest_id(streets.select("id"), postal_codes.select("street_id"))
+def identify(delivered: DataFrame, streets: DataFrame, after: int) -> DataFrame:
+    """The distinct delivered streets, each with its stored id or a new one above ``after``."""
     distinct = delivered.select(*STREET_KEY).distinct()
     return merge.with_stored_or_new_ids(distinct, streets, STREET_KEY, after)
 

@@ -32,7 +32,8 @@ def run_row_triage(warehouse: Warehouse) -> None:
     )
 
     def verify(written: Warehouse) -> None:
-        require_accounted(staged, {name: written.read(name) for name in tables})
+        # Parquet footers tell the number of stored rows, so no column is read for it.
+        require_accounted(staged.count(), written.rows_written(*tables))
 
     warehouse.commit(tables, verify=verify)
 

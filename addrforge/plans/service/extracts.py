@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.catalog.model import Catalog
@@ -11,7 +11,7 @@ from addrforge.operators import ownership, records
 from addrforge.operators.checks import require_accounted
 from addrforge.operators.merge import union_all
 from addrforge.sources.literals import literal_rows
-from addrforge.sources.scratch import stage
+from addrforge.sources.scratch import stage_measured
 from addrforge.sources.warehouse import Partitions, Warehouse
 
 EXTRACTS = "company_extracts"
@@ -34,22 +34,22 @@ def run_company_export(warehouse: Warehouse) -> None:
         for name, tables in _EXPORTS.items()
     )
     catalog = Catalog(table for tables in _EXPORTS.values() for table in tables)
-    parsed = stage(records.parse_export(exported, catalog))
+    parsed, given = stage_measured(records.parse_export(exported, catalog), rows_in=F.count("*"))
     judged = ownership.with_owners(parsed, catalog, "companies")
     judged = judged.withColumnRenamed("owner", "company_id")
     owned = judged.filter("outcome = 'owned'").select(*_EXPORTED_ROW, "company_id")
     held_back = judged.filter("outcome NOT IN ('owned', 'shared')")
-    unbroken = judged.filter("outcome != 'broken'")
+    unbroken, unwritten = judged.filter("outcome != 'broken'"), Observation()
+    outcomes = unbroken.select(*ownership.ROW, "outcome", "company_id", "owners")
 
     def verify(written: Warehouse) -> None:
-        parts = {name: written.read(name) for name in (EXTRACTS, QUARANTINE)}
-        shared = written.read(OUTCOMES).filter("outcome = 'shared'")
-        require_accounted(exported, parts | {"shared": shared})
+        parts = written.rows_written(EXTRACTS, QUARANTINE) | unwritten.get
+        require_accounted(given["rows_in"], parts)
 
     tables = {
         EXTRACTS: Partitions(owned, ["company_id"]),
         QUARANTINE: held_back.selectExpr(*_EXPORTED_ROW, "outcome AS reason"),
-        OUTCOMES: unbroken.select(*ownership.ROW, "outcome", "company_id", "owners"),
+        OUTCOMES: outcomes.observe(unwritten, F.expr("count_if(outcome = 'shared') AS shared")),
     }
     warehouse.commit(tables, verify=verify)
 

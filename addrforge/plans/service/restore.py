@@ -12,7 +12,7 @@ from addrforge.catalog.tables import EXPORT
 from addrforge.operators import records, restoring
 from addrforge.operators.checks import require_accounted
 from addrforge.plans import AS_OF
-from addrforge.sources.scratch import stage
+from addrforge.sources.scratch import stage_measured
 from addrforge.sources.warehouse import Warehouse
 
 QUARANTINE = "restore_quarantine"
@@ -27,14 +27,15 @@ def run_restore(warehouse: Warehouse, *, as_of: datetime, catalog: Catalog = EXP
     rejected rows add up to the input.
     """
     exported = warehouse.read("app_rows").filter(F.col("table_name").isin(catalog.names))
-    parsed = stage(records.parse_export(exported, catalog), "table_name")
+    parsed = records.parse_export(exported, catalog)
+    parsed, given = stage_measured(parsed, "table_name", rows_in=F.count("*"))
     sorted_out = restoring.sort_out(parsed, catalog)
     loaded = sorted_out.filter("outcome = 'loaded'")
     tables = {table.name: records.to_typed(loaded, table, as_of) for table in catalog}
     tables[QUARANTINE] = sorted_out.filter("outcome != 'loaded'").drop("fields", "cleared")
 
     def verify(written: Warehouse) -> None:
-        require_accounted(exported, {name: written.read(name) for name in tables})
+        require_accounted(given["rows_in"], written.rows_written(*tables))
 
     outcomes = sorted_out.select("row_no", "table_name", "outcome", "cleared")
     warehouse.commit({**tables, OUTCOMES: outcomes}, verify=verify)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from addrforge.operators import merge, streets
 from addrforge.operators.checks import with_total
+from addrforge.operators.joins import lookup
 from addrforge.plans import AS_OF
 from addrforge.plans.postal.load import RECORD_ORDER, files_to_load, stage_lines
 from addrforge.sources.delivery import packed_delivery
@@ -30,15 +31,23 @@ def _report(lines: DataFrame, delivered: DataFrame, postal_codes: DataFrame) ->
 
 
 def commit_streets(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> None:
-    """Commit the streets and links that staged postal lines name, with a report."""
-    stored, postal_codes = warehouse.read_all("streets", "postal_codes")
+    """Commit the streets and links that staged postal lines name, with a report.
+
+    Streets are stored in a cluster per state, and only those with a delivered city are rewritten.
+    """
+    stored, postal_codes, cities = warehouse.read_all("streets", "postal_codes", "cities")
     delivered = stage(streets.delivered_streets(lines, RECORD_ORDER))
-    identified = streets.identify(delivered, stored, postal_codes)
+    touched = warehouse.clusters("streets", delivered.select("city_id"))
+    highest = merge.highest_id(stored.select("id"), postal_codes.select("street_id"))
+    identified = streets.identify(delivered, touched.rows, highest)
+    merged = merge.upsert(touched.rows, merge.stamp(identified, as_of), ["id"])
+    states = cities.groupBy(F.col("id").alias("city_id")).agg(F.min("state_id").alias("_state"))
+    placed = lookup(merged, states, "city_id").select(*merged.columns, "_state")
     codes = warehouse.partitions("postal_codes", delivered.select("cep"))
     linked = streets.link_postal_codes(codes.rows, delivered, identified, as_of)
     warehouse.commit(
         {
-            "streets": merge.upsert(stored, merge.stamp(identified, as_of), ["id"]),
+            "streets": touched.replaced_by(placed, "_state"),
             "postal_codes": codes.replaced_by(linked),
             REPORT: _report(lines, delivered, codes.rows),
         }

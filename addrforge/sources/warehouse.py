@@ -2,7 +2,7 @@
 
 Spark cannot change a Parquet table in place, nor commit two of them at once. So a job writes what
 it changes to new folders and then adds one small manifest that says which folders make up each
-table. A job that dies before that leaves the earlier manifest in force. Nothing is ever deleted.
+table. A job that dies before that leaves the earlier manifest in force. Nothing is deleted unasked.
 
 A job that changes few keys swaps only the partitions that hold them. Reading is always a plain
 scan.
@@ -18,10 +18,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any, TypedDict
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +39,7 @@ log = logging.getLogger(__name__)
 PARALLEL_WRITES = 8
 
 _RANGE = "key_range_no"
+_CLUSTER = "cluster_no"
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,26 @@ class Partitions:
         return replace(self, rows=rows)
 
 
+@dataclass(frozen=True)
+class Clusters:
+    """The ``rows`` of some or all clusters of a table. See :meth:`Warehouse.clusters`."""
+
+    rows: DataFrame
+    untouched: Sequence[_Part] = ()
+
+    def replaced_by(self, rows: DataFrame, cluster: str) -> Clusters:
+        """The change that puts these rows in their place, with a folder per number in ``cluster``.
+
+        That column is not stored.
+        """
+        return replace(self, rows=rows.withColumnRenamed(cluster, _CLUSTER))
+
+
+@dataclass(frozen=True)
+class Drop:
+    """Take a table out of the manifest. Its files stay where they are."""
+
+
 @dataclass(frozen=True)
 class Written:
     """The whole new content of a table, which :meth:`Warehouse.write_split` has written already."""
@@ -77,16 +99,21 @@ class Written:
     schema: str
 
 
-Change = DataFrame | Replace | Append | Partitions | Written
+Change = DataFrame | Replace | Append | Partitions | Clusters | Drop | Written
+_Counter = Callable[[DataFrame], DataFrame]
 
 
 class _Part(TypedDict, total=False):
-    """A folder or file of a table's ``rows``, perhaps in the range of ``keys`` from ``start``."""
+    """A folder or file of a table's ``rows``, perhaps in the range of ``keys`` from ``start``.
+
+    Only a table's last part keeps the ``schema``.
+    """
 
     rows: str
     schema: str
     keys: list[str]
     start: str
+    is_cluster: bool
 
 
 class Warehouse:
@@ -105,6 +132,8 @@ class Warehouse:
         self._manifest = _latest_manifest(spark, target) or _first_manifest(spark, source)
         self._recording: Mapping[str, Any] = {}
         self._source_schemas: dict[str, StructType] = {}
+        self._own_locations: set[str] = set()
+        self._row_counts: dict[str, Observation] = {}
 
     @property
     def target(self) -> str:
@@ -154,6 +183,38 @@ class Warehouse:
         untouched = [part for part in parts if part["start"] not in touched]
         return Partitions(rows, keys.columns, starts, untouched)
 
+    def clusters(self, name: str, keys: DataFrame) -> Clusters:
+        """Only those clusters of a table that hold a row with one of the given keys.
+
+        A cluster is a folder of rows that tend to change together, for a reason that the table need
+        not record, such as a street's state. So the key columns are scanned to find the clusters,
+        and a row in an unlikely one is still found. A table not last written so is one cluster.
+        """
+        parts = self._parts(name)
+        if not parts or not all(part.get("is_cluster") for part in parts):
+            return Clusters(self.read(name))
+        folder = F.regexp_extract("_metadata.file_path", "(/[^/]+/[^/]+)/[^/]+$", 1).alias(_CLUSTER)
+        located = self.read(name).select(*keys.columns, folder).distinct()
+        holding = located.join(keys.distinct(), keys.columns).select(_CLUSTER).distinct()
+        endings = tuple(row[0] for row in holding.collect())
+        touched = [part for part in parts if part["rows"].endswith(endings)]
+        return Clusters(self._read(name, touched), [part for part in parts if part not in touched])
+
+    def rows_written(self, *names: str) -> dict[str, int]:
+        """How many rows went into each table in its last write, as counted during that write.
+
+        Rows are counted in a split, and in a commit that has something to ``verify``.
+        """
+        return {name: self._row_counts[name].get[name] for name in names}
+
+    def discard_replaced(self) -> None:
+        """Remove the files that this very object has written and its later commits have replaced."""
+        in_use = {part["rows"] for parts in self._manifest["tables"].values() for part in parts}
+        for location in self._own_locations - in_use:
+            system, path = filesystem.locate(self.spark, location)
+            system.delete(path, True)
+        self._own_locations &= in_use
+
     def _read(self, name: str, parts: Sequence[_Part], schema: str | None = None) -> DataFrame:
         stored = self._parts(name)
         if not stored and name not in SCHEMAS:
@@ -185,7 +246,11 @@ class Warehouse:
         root = filesystem.absolute(self.spark, self.target)
 
         def write(name: str) -> list[_Part]:
-            return self._write(name, changes[name], f"{root}/{name}/{label}")
+            folder = f"{root}/{name}/{label}"
+            count = partial(self._counted, {name: F.count("*")} if verify else {})
+            parts = self._write(name, changes[name], folder, count)
+            self._own_locations.update(p["rows"] for p in parts if p["rows"].startswith(folder))
+            return _with_one_schema(parts, self._parts(name))
 
         with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
             writes = {
@@ -217,7 +282,8 @@ class Warehouse:
         """
         folder = f"{filesystem.absolute(self.spark, self.target)}/split/{uuid.uuid4().hex}"
         labelled = rows.withColumn("table", table).dropna(subset="table")
-        labelled.write.partitionBy("table").parquet(folder)
+        counts = {name: F.count_if(F.col("table") == name) for name in columns}
+        self._counted(counts, labelled).write.partitionBy("table").parquet(folder)
         for name in columns:
             filesystem.make_folder(self.spark, f"{folder}/table={name}")
         return {
@@ -234,20 +300,33 @@ class Warehouse:
         finally:
             self._recording = {}
 
-    def _write(self, name: str, change: Change, folder: str) -> list[_Part]:
+    def _counted(self, counts: Mapping[str, Column], rows: DataFrame) -> DataFrame:
+        """Call this right before a write: below a shuffle, rows may be computed and counted twice."""
+        if not counts:
+            return rows
+        observation = Observation()
+        self._row_counts.update(dict.fromkeys(counts, observation))
+        return rows.observe(observation, *[count.alias(name) for name, count in counts.items()])
+
+    def _write(self, name: str, change: Change, folder: str, count: _Counter) -> list[_Part]:
         """Write one change and return the parts that the table then consists of."""
+        if isinstance(change, Drop):
+            return []
         if isinstance(change, Written):
             return [{"rows": change.folder, "schema": change.schema}]
         if isinstance(change, Partitions):
-            return [*change.untouched, *_write_ranges(change, folder)]
+            return [*change.untouched, *_write_ranges(change, folder, count)]
+        if isinstance(change, Clusters):
+            return [*change.untouched, *_write_clusters(change, folder, count)]
         if isinstance(change, Append):
             rows, earlier = change.rows, self._parts(name)
             if earlier:
-                rows = self.read(name).limit(0).unionByName(rows, allowMissingColumns=True)
-            return [*earlier, *self._write(name, rows, folder)]
+                shape = self._read(name, earlier[-1:]).limit(0)
+                rows = shape.unionByName(rows, allowMissingColumns=True)
+            return [*earlier, *self._write(name, rows, folder, count)]
         if isinstance(change, DataFrame):
             change = Replace(change)
-        change.rows.write.partitionBy(*change.partition_by).parquet(folder)
+        count(change.rows).write.partitionBy(*change.partition_by).parquet(folder)
         return [{"rows": folder, "schema": _schema_of(change.rows)}]
 
     def _parts(self, name: str) -> list[_Part]:
@@ -280,7 +359,7 @@ def _key_text(keys: Sequence[str]) -> Column:
     return F.concat_ws("\t", *[F.col(key).cast("string") for key in keys])
 
 
-def _write_ranges(change: Partitions, folder: str) -> list[_Part]:
+def _write_ranges(change: Partitions, folder: str, count: _Counter) -> list[_Part]:
     """Write partitions anew, as files of the advisory size. One that has outgrown it is split.
 
     A key with very many rows fills several files, which then stay one partition.
@@ -289,7 +368,7 @@ def _write_ranges(change: Partitions, folder: str) -> list[_Part]:
     part = {"schema": _schema_of(rows), "keys": list(change.keys)}
     spread = rows.repartitionByRange(key, F.xxhash64(rows.columns[0]))
     numbered = spread.withColumn(_RANGE, limits_reached(key, change.starts[1:], "string"))
-    numbered.write.partitionBy(_RANGE).parquet(folder)
+    count(numbered).write.partitionBy(_RANGE).parquet(folder)
     written = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
     if len(change.starts) == 1 and len(written.inputFiles()) <= 1:
         return [part | {"rows": folder, "start": change.starts[0]}]
@@ -307,6 +386,25 @@ def _write_ranges(change: Partitions, folder: str) -> list[_Part]:
     return parts if parts or change.untouched else [part | {"rows": folder, "start": ""}]
 
 
+def _write_clusters(change: Clusters, folder: str, count: _Counter) -> list[_Part]:
+    """Write clusters anew. A small one is one file, and a large one is shared among tasks."""
+    rows = change.rows.fillna(0, [_CLUSTER])
+    count(rows.hint("rebalance", _CLUSTER)).write.partitionBy(_CLUSTER).parquet(folder)
+    names = sorted(filesystem.list_names(rows.sparkSession, folder))
+    folders = [f"{folder}/{name}" for name in names if name.startswith(_CLUSTER)] or [folder]
+    part = {"schema": _schema_of(rows.drop(_CLUSTER)), "is_cluster": True}
+    return [part | {"rows": location} for location in folders]
+
+
+def _with_one_schema(parts: Sequence[_Part], earlier: Sequence[_Part]) -> list[_Part]:
+    """The parts, of which only the last has a schema: the newest that any of them or before had."""
+    schemas = [part["schema"] for part in (*earlier, *parts) if "schema" in part]
+    bare = [{key: value for key, value in part.items() if key != "schema"} for part in parts]
+    if bare and schemas:
+        bare[-1]["schema"] = schemas[-1]
+    return bare
+
+
 def _schema_of(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()
 

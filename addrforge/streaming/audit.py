@@ -10,6 +10,7 @@ from addrforge.operators import access, merge
 from addrforge.sources.scratch import checkpoint, stage
 from addrforge.sources.warehouse import Change, Warehouse
 from addrforge.streaming.feeds import drain, first_arrivals, replay
+from addrforge.streaming.journals import QUARTER_HOURLY, Journal, Snapshots
 from addrforge.streaming.tallies import accumulate, add_up
 
 COUNTS = "audit_counts"
@@ -62,18 +63,21 @@ def run_request_tallies(
     events: DataFrame,
     *,
     every: str | None = None,
+    snapshots: Snapshots = QUARTER_HOURLY,
     state_partitions: int | None = None,
 ) -> None:
     """Keep each user's number of access requests and denials in ``request_tallies``.
 
-    Requests are judged by the grants in the export as they are when the job starts.
+    A batch appends its counts of equal requests to a journal. Each of the ``snapshots`` judges them,
+    by the grants in the export as they are when the job starts, and adds them to the tallies.
     """
     allowed = stage(access.allowances(access.user_grants(warehouse.read("app_rows"))))
     requests = access.access_requests(events).filter("user_id IS NOT NULL")
 
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        # Equal requests are counted before the lookup, so a busy user is no hot key in it.
-        asked = batch.groupBy(*access.REQUEST_KEY).agg(F.count("*").alias("times"), *_span())
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*access.REQUEST_KEY).agg(F.count("*").alias("times"), *_span())
+
+    def fold(asked: DataFrame) -> dict[str, Change]:
         tallies = (
             access.decide(asked, allowed)
             .groupBy("user_id")
@@ -87,7 +91,8 @@ def run_request_tallies(
         extremes = {"first_denied_at": F.min, "last_denied_at": F.max}
         return {DENIALS: accumulate(warehouse, DENIALS, tallies, ["user_id"], extremes)}
 
-    drain(first_arrivals(requests), warehouse, DENIALS, changes, every, state_partitions)
+    journal = Journal(warehouse, DENIALS, fold, count)
+    journal.follow(first_arrivals(requests), snapshots, every, state_partitions)
 
 
 def stream_denied_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,24 +129,25 @@ def run_login_bursts(
     events: DataFrame,
     *,
     every: str | None = None,
+    snapshots: Snapshots = QUARTER_HOURLY,
     state_partitions: int | None = None,
 ) -> None:
     """Keep the bursts of failed logins, open ones included, in ``login_bursts``.
 
     Spark's session windows would have to drop late events or rewrite all sessions in every batch.
-    So failures are counted per user and slot, and only the bursts of the users in a batch are
-    worked out again, which lets a late failure join two of them.
+    So a batch appends its failures per user and slot to a journal. Each of the ``snapshots`` works
+    out again the bursts of just the users in it, which lets a late failure join two of them.
     """
     key = ["user_id", "slot"]
     failures = events.filter("event_type = 'login.failed' AND actor_user_id IS NOT NULL")
     narrow = failures.selectExpr("id", "actor_user_id AS user_id", "created_at")
 
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        slots = checkpoint(
-            batch.withColumn("slot", floor_minutes(F.col("created_at"), BURST_GAP_MINUTES))
-            .groupBy(*key)
-            .agg(F.count("*").alias("failures"), *_span())
-        )
+    def count(batch: DataFrame) -> DataFrame:
+        slotted = batch.withColumn("slot", floor_minutes(F.col("created_at"), BURST_GAP_MINUTES))
+        return slotted.groupBy(*key).agg(F.count("*").alias("failures"), *_span())
+
+    def fold(entries: DataFrame) -> dict[str, Change]:
+        slots = checkpoint(add_up(entries.limit(0), entries, key, _WIDEN_SPAN))
         if not warehouse.has(FAILURE_SLOTS):
             return {FAILURE_SLOTS: slots, BURSTS: bursts(slots)}
         users = slots.select("user_id")
@@ -153,7 +159,8 @@ def run_login_bursts(
             BURSTS: found.replaced_by(merge.replace_keys(found.rows, redone, users)),
         }
 
-    drain(first_arrivals(narrow), warehouse, BURSTS, changes, every, state_partitions)
+    journal = Journal(warehouse, BURSTS, fold, count)
+    journal.follow(first_arrivals(narrow), snapshots, every, state_partitions)
 
 
 def stream_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

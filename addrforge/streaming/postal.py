@@ -8,35 +8,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.operators import merge, postal
+from addrforge.operators.joins import resolve_code
 from addrforge.plans import AS_OF
-from addrforge.sources.scratch import checkpoint
+from addrforge.sources.scratch import stage
 from addrforge.sources.warehouse import Change, Warehouse
-from addrforge.streaming.feeds import drain, replay
+from addrforge.streaming.feeds import drain, newest_arrivals, replay
+from addrforge.streaming.journals import QUARTER_HOURLY, Journal, Snapshots
 from addrforge.streaming.tallies import accumulate
 
 QUALITY = "delivery_quality"
 
 
 def run_postal_upserts(
-    warehouse: Warehouse, rows: DataFrame, *, as_of: datetime, every: str | None = None
+    warehouse: Warehouse,
+    rows: DataFrame,
+    *,
+    as_of: datetime,
+    every: str | None = None,
+    snapshots: Snapshots = QUARTER_HOURLY,
+    state_partitions: int | None = None,
 ) -> None:
-    """Merge a stream of postal rows into ``postal_codes``, touching only the ranges they lie in.
+    """Keep ``postal_codes`` current from a stream of postal rows that come late and out of order.
 
-    Each code remembers the ``source_row_no`` that set it, so a late older row never overwrites a
-    newer one, and the stream needs no state of its own.
+    The stream's state holds the newest valid row of each code, for each city that it was sent with,
+    since a row of an unknown city must not hide an older one. A batch appends only the rows that
+    change this state to ``postal_codes_journal``, which each of the ``snapshots`` merges in. A code
+    remembers the ``source_row_no`` that set it, so an older row never overwrites a newer one.
     """
+    valid = postal.valid_rows(rows).select("code", "city", "row_no", "neighborhood", "complement")
 
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        winners = postal.winners(postal.classify(batch, warehouse.read("cities")), ["row_no"])
-        incoming = checkpoint(
-            merge.stamp(winners, as_of).withColumnRenamed("row_no", "source_row_no")
-        )
+    def fold(entries: DataFrame) -> dict[str, Change]:
+        placed = resolve_code(entries, warehouse.read("cities"), "city", "city_id")
+        winners = postal.last_of_each_code(placed.dropna(subset="city_id"), ["row_no"])
+        incoming = stage(merge.stamp(winners, as_of).withColumnRenamed("row_no", "source_row_no"))
         stored = warehouse.partitions("postal_codes", incoming.select("cep"))
         table = merge.add_missing_columns(stored.rows, incoming.schema)
         merged = merge.upsert(table, incoming, ["cep"], version="source_row_no")
         return {"postal_codes": stored.replaced_by(merged)}
 
-    drain(rows, warehouse, "postal_upserts", changes, every)
+    changed = newest_arrivals(valid, ["code", "city"], "row_no")
+    Journal(warehouse, "postal_codes", fold).follow(changed, snapshots, every, state_partitions)
 
 
 def stream_postal_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from addrforge.plans.faces.export import run_face_export
 from addrforge.plans.postal import load as postal_load
 from addrforge.plans.streets.load import run_street_load
 from addrforge.plans.waves import Pace
-from addrforge.sources.delivery import edition_name, packed_delivery
-from addrforge.sources.face_files import FILE_SUFFIX
+from addrforge.sources.delivery import packed_delivery
+from addrforge.sources.face_files import FILE_SUFFIX, edition_name
 from tests.models import FACE_LAYER, Model, is_sound
 from tests.support import (
     assert_same_rows,
@@ -26,6 +26,7 @@ from tests.support import (
     delivered,
     rows_of,
     stored,
+    table,
     tuples,
     write_tables,
     write_tree,
@@ -130,6 +131,23 @@ def test_a_new_street_adopts_no_dangling_link_and_a_blank_one_hides_its_code(spa
     assert ("TOTAL", 1, 1) in tuples(warehouse.read("street_load_report"))
 
 
+def test_a_street_load_of_one_state_leaves_the_other_files_alone(spark, tmp_path):
+    cities = table("id state_id external_code", *[(n, n % 3, n) for n in range(1, 10)])
+    streets = table("id city_id street_type name", *[(n, n, "Rua", "Um") for n in (*range(1, 9), 99)])
+    warehouse = Warehouse(spark, write_tables(tmp_path, cities=cities, streets=streets))
+    lines = {"AA": b"1,Rua Dois,,,3,1", "BB": b"2,Rua Um,,,4,1\n3,Rua Dois,,,7,1", "CC": b"4,Via X,,,9,1"}
+    root = write_tree(tmp_path / "in", {f"postal/{uf}/cepaberto.csv": lines[uf] for uf in lines})
+    files = []
+    for uf in lines:
+        run_street_load(warehouse, root, as_of=AS_OF, ufs=[uf])
+        files.append(set(warehouse.read("streets").inputFiles()))
+    assert (len(files[0]), len(files[0] - files[1])) == (3, 1) and files[1] < files[2]
+    loaded = warehouse.read("streets")
+    assert loaded.columns == ["id", "city_id", "street_type", "name", "updated_at"]
+    stamped = tuples(loaded.dropna(subset="updated_at"), "id", "city_id")
+    assert (loaded.count(), stamped) == (12, [(4, 4), (100, 3), (101, 7), (102, 9)])
+
+
 def test_a_crashed_face_load_leaves_whole_municipalities_and_goes_on(spark, awkward_dir, tmp_path):
     def sizes(rows):
         return Counter((row["layer_key"], row["municipality_code"], row["name"]) for row in rows)

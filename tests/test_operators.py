@@ -131,7 +131,7 @@ def test_scorecard_counts_an_empty_table_and_never_raises(table):
     assert tuples(checks.scorecard(expectations)) == expected
 
 
-def test_lost_rows_are_noticed(table):
-    checks.require_accounted(table, {"all": table, "none": table.limit(0)})
+def test_lost_rows_are_noticed():
+    checks.require_accounted(2, {"all": 2, "none": 0})
     with pytest.raises(VerificationError, match="2 rows came in"):
-        checks.require_accounted(table, {"some": table.limit(1)})
+        checks.require_accounted(2, {"some": 1})

@@ -1,8 +1,12 @@
 """Streams give the same tables whatever the batches, the order of arrival and the crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +16,7 @@ from addrforge.plans import AS_OF
 from addrforge.sources.face_files import FILE_SUFFIX
 from addrforge.streaming import audit, faces, postal, sql
 from addrforge.streaming.feeds import drain, replay, watch
+from addrforge.streaming.journals import Journal, Snapshots
 from tests.models import Model
 from tests.support import (
     assert_same_rows,
@@ -21,6 +26,7 @@ from tests.support import (
     stored,
     tuples,
     write_rows,
+    write_tables,
     write_tree,
 )
 
@@ -92,6 +98,82 @@ def test_a_batch_rewrites_only_the_range_that_it_changes(
     assert (len(files[0]), len(files[0] - files[1])) == (8, 1)
 
 
+def bytes_in(folder):
+    return sum(file.stat().st_size for file in Path(folder).rglob("*.parquet"))
+
+
+def scattered_row(table, number, batch):
+    """A row with a key of its own, far from those of the numbers next to it."""
+    key = f"{number * 7_654_321 % 10**8:08d}"
+    if table == "postal_rows":
+        return {"row_no": batch * 10**6 + number, "cep": key, "city_code": "7"}
+    kind = "access.request" if number % 2 else "login.failed"
+    return {"id": f"{batch} {key}", "event_type": kind, "actor_user_id": key, "created_at": AS_OF}
+
+
+@pytest.mark.parametrize("name", ["postal_codes", audit.DENIALS, audit.BURSTS])
+def test_batches_of_scattered_keys_write_in_proportion_to_themselves(spark, tmp_path, name):
+    job, table, _ = STREAMS[name]
+    source = write_tables(tmp_path / "source", cities=[{"id": 1, "external_code": 7}])
+    warehouse, sizes = Warehouse(spark, source, str(tmp_path / "target")), []
+    for batches, rows in ((range(1), 40_000), (range(1, 5), 40)):
+        for batch in batches:
+            arriving = [scattered_row(table, number, batch) for number in range(rows)]
+            write_rows(tmp_path / "inbox" / f"{batch}.parquet", table, arriving)
+        job(warehouse, watch(spark, str(tmp_path / "inbox"), table, 1), state_partitions=2)
+        journal = bytes_in(f"{warehouse.target}/{name}_journal")
+        sizes.append((journal, bytes_in(warehouse.target) - journal))
+    (first_entries, one_snapshot), (all_entries, all_snapshots) = sizes
+    assert all_entries - first_entries < one_snapshot / 10 and all_snapshots < 2.5 * one_snapshot
+    assert not warehouse.has(f"{name}_journal")
+
+
+def test_only_rows_that_change_a_code_reach_the_journal(spark, tmp_path):
+    source = write_tables(tmp_path / "source", cities=[{"id": 1, "external_code": 7}])
+    batches = [[(5, "1", "7"), (4, "1", "7"), (2, "2", "7")], [(5, "1", "7"), (3, "1", "7")]]
+    batches.append([(6, "2", "7"), (9, "1", "404")])
+    for number, batch in enumerate(batches):
+        rows = [dict(zip(("row_no", "cep", "city_code"), row, strict=True)) for row in batch]
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "postal_rows", rows)
+        # Files are taken in the order of their times.
+        time.sleep(0.01)
+    warehouse, feed = Warehouse(spark, source), watch(spark, f"{tmp_path}/inbox", "postal_rows", 1)
+    run = partial(postal.run_postal_upserts, warehouse, feed, as_of=AS_OF, state_partitions=2)
+    with patch.object(Journal, "_snapshot"):
+        run()
+    assert tuples(warehouse.read("postal_codes_journal"), "row_no") == [(2,), (5,), (6,), (9,)]
+    run()
+    codes = tuples(warehouse.read("postal_codes"), "cep", "source_row_no")
+    assert codes == [("00000001", 5), ("00000002", 6)]
+
+
+def test_a_running_stream_takes_snapshots_and_may_discard_only_its_own_old_files(spark, tmp_path):
+    source = write_tables(tmp_path / "source", cities=[{"id": 1, "external_code": 7}])
+    target, inbox = tmp_path / "target", tmp_path / "inbox"
+    earlier = Warehouse(spark, source, str(target))
+    earlier.commit({"postal_codes": earlier.read("postal_codes")})
+    foreign = set(target.rglob("*.parquet"))
+    inbox.mkdir()
+    options = {"every": "200 milliseconds", "snapshots": Snapshots(0.5, True), "state_partitions": 1}
+    feed, warehouse = watch(spark, str(inbox), "postal_rows"), Warehouse(spark, target=str(target))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(postal.run_postal_upserts, warehouse, feed, as_of=AS_OF, **options)
+        try:
+            for count in range(1, 5):
+                write_rows(tmp_path / "draft", "postal_rows", [scattered_row("postal_rows", count, 0)])
+                (tmp_path / "draft").rename(inbox / f"{count}.parquet")
+                deadline = time.monotonic() + 120
+                while Warehouse(spark, str(target)).read("postal_codes").count() < count:
+                    assert time.monotonic() < deadline and not job.done()
+                    time.sleep(0.3)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        job.result()
+    assert all(file.exists() for file in foreign)
+    assert len(set(target.glob("postal_codes/**/*.parquet")) - foreign) == 2
+
+
 def test_a_late_failure_joins_two_bursts_and_a_copy_adds_nothing(spark, tmp_path):
     start, warehouse = datetime(2026, 6, 1, 23, 50), Warehouse(
         spark, target=str(tmp_path / "target")

@@ -1,6 +1,7 @@
 """Commits are all or nothing, and never touch the source."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,3 +167,17 @@ def test_a_cluster_gets_no_machine_local_scratch_folder():
     assert "addrforge-" in scratch_root(session_without_checkpoints("local[2]", {}))
     with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):
         scratch_root(session_without_checkpoints("yarn", {}))
+
+
+def test_rows_are_counted_as_they_are_written(warehouse, spark, tiny_partitions):
+    rows, counted = spark.range(100), {}
+    split = warehouse.write_split(rows, F.expr("if(id < 30, 'a', NULL)"), {"a": ["id"], "b": ["id"]})
+    changes = {"whole": rows, "ranged": Partitions(rows, ["id"]), "none": rows.limit(0), **split}
+    changes["emptied"] = Partitions(rows.filter("id % 7 > 7"), ["id"])
+
+    def verify(written):
+        with patch.object(Warehouse, "_read", side_effect=AssertionError("a table was read")):
+            counted.update(written.rows_written(*changes))
+
+    warehouse.commit(changes, verify=verify)
+    assert counted == {"whole": 100, "ranged": 100, "none": 0, "a": 30, "b": 0, "emptied": 0}
