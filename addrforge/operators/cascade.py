@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from addrforge.catalog.model import Catalog, Table
 from addrforge.functions.documents import parse_object, with_members
 from addrforge.operators import constraints
+from addrforge.operators.bloom import split_by_keys
+from addrforge.operators.checks import duplicate_keys
 from addrforge.operators.joins import lookup
 from addrforge.operators.merge import union_all
 from addrforge.operators.records import parse_export, unbroken
@@ -68,7 +70,7 @@ def plan_deletion(app_rows: DataFrame, catalog: Catalog, doomed: Mapping[str, Co
     )
     deleted = cascade(seeds, list(doomed), links, catalog)
     loose = constraints.pointing_at(links.filter("NOT cascades"), deleted)
-    return Deletion(deleted, loose.join(deleted, "row_no", "left_anti"))
+    return Deletion(deleted, stage(loose.join(deleted, "row_no", "left_anti")))
 
 
 def columns_per_row(links: DataFrame, *row: str) -> DataFrame:
@@ -89,12 +91,17 @@ def with_cleared(fields: Column, extra_members: Column | None = None) -> Column:
 def apply_deletion(
     app_rows: DataFrame, deletion: Deletion, catalog: Catalog, as_of: datetime
 ) -> DataFrame:
-    """The export without the deleted rows, and with cleared rows rewritten and stamped."""
+    """The export without the deleted rows, and with cleared rows rewritten and stamped.
+
+    A Bloom filter of these rows lets nearly all others go around the joins, unshuffled.
+    """
     now = F.lit(as_of.isoformat("T", "seconds")).cast("variant")
     is_stamped = F.col("table_name").isin([table.name for table in catalog if table.tracks_updates])
     stamp = F.when(is_stamped, F.create_map(F.lit("updated_at"), now))
-    return (
-        app_rows.join(deletion.deleted, "row_no", "left_anti")
+    affected = deletion.deleted.select("row_no").union(deletion.cleared.select("row_no"))
+    suspects, untouched = split_by_keys(app_rows, affected)
+    return untouched.unionByName(
+        suspects.join(deletion.deleted, "row_no", "left_anti")
         .join(columns_per_row(deletion.cleared, "row_no"), "row_no", "left")
         .withColumn("doc", F.coalesce(F.to_json(with_cleared(parse_object("doc"), stamp)), "doc"))
         .drop("cleared")
@@ -112,8 +119,9 @@ def clear_references(
 ) -> tuple[DataFrame, DataFrame]:
     """One row per ``id`` of a typed table, with its nullable references to deleted rows cleared.
 
-    Also returns, for each id that had any, how many were ``cleared``. These are found from the
-    references alone, so whole rows are shuffled once, to drop their copies and meet the findings.
+    Also returns, for each id that had any, how many were ``cleared``. These, and the ids with
+    copies, are found from ids and references alone. Whole rows are shuffled only if they pass a Bloom
+    filter of those ids, and then once.
     """
     targets = {
         field.name: field.target for field in table.fields if field.target and field.nullable
@@ -125,8 +133,10 @@ def clear_references(
     hits = stage(columns_per_row(constraints.pointing_at(links, deleted), "id"))
     cleared = F.coalesce("cleared", F.array())
     kept = {name: F.when(~F.array_contains(cleared, name), F.col(name)) for name in targets}
-    single = rows.dropDuplicates(["id"])
+    repeated = stage(duplicate_keys(rows, ["id"]).select("id"))
+    suspects, untouched = split_by_keys(rows, hits.select("id").union(repeated))
+    edited = suspects.dropDuplicates(["id"]).join(hits, "id", "left").withColumns(kept)
     return (
-        single.join(hits, "id", "left").withColumns(kept).select(*rows.columns),
+        untouched.union(edited.select(*rows.columns)),
         hits.withColumn("cleared", F.size("cleared")),
     )

@@ -152,6 +152,21 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """How many rows with this column went through a shuffle while the rows were computed."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children, own = node.children(), 0
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            own = node.metrics().apply("shuffleRecordsWritten").value()
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def crash_at_commit(number: int, after_publishing: bool = False) -> Iterator[None]:
     """Have the code in the block die at its nth commit, when the data has been written."""

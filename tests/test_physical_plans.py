@@ -81,8 +81,8 @@ def test_whole_audit_events_are_shuffled_once_to_be_cleared(spark, small_dir, sc
     (events,) = read_tables(spark, small_dir, "log_events")
     deleted = events.selectExpr("'users' AS table_name", "actor_user_id AS id")
     plan = final_plan(clear_references(events, SERVICE["log_events"], deleted)[0])
-    # The second exchange carries the narrow findings.
-    assert (plan.count("log_events.parquet"), plan.count("Exchange")) == (1, 2)
+    # The second scan goes around the shuffle, and the second exchange carries the narrow findings.
+    assert (plan.count("log_events.parquet"), plan.count("Exchange")) == (2, 2)
 
 
 def test_files_of_other_states_are_never_opened_and_a_lost_one_is_named(spark, tmp_path):
