@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from addrforge.operators import postal
 from addrforge.operators.validation import judge_addresses
-from addrforge.plans.publishing import Target, publish_tables, read_published
+from addrforge.plans.publishing import publish_tables, read_published
 from addrforge.sources import jdbc
+from addrforge.sources.copies import Target
 from addrforge.sources.schemas import SCHEMAS
 from addrforge.sources.scratch import scratch_folder
 from addrforge.sources.warehouse import Replace, Warehouse, read_tables
@@ -20,8 +21,8 @@ def run_publish(
     """Make a database table or a folder hold exactly the stored postal codes, and return its rows.
 
     The target is created, or given the columns that it lacks, and keeps any of its own. Rows are
-    keyed by ``cep``, so neither a retry nor a second run doubles any. A database receives
-    ``batch_size`` rows per request; a folder receives whole Parquet files.
+    keyed by ``cep``, so neither a retry nor a second run doubles any. A database receives the
+    rows that differ, ``batch_size`` to a transaction, and a folder the key ranges that hold them.
     """
     publish_tables(warehouse, target, ["postal_codes"], batch_size)
     published = read_published(warehouse.spark, target, "postal_codes")

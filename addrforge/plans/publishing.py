@@ -11,11 +11,10 @@ from pyspark.sql.types import StructType
 from addrforge.operators import faces, merge
 from addrforge.plans.address_base import TABLES
 from addrforge.sources import jdbc
+from addrforge.sources.copies import FolderCopy, Target, open_copy
 from addrforge.sources.schemas import SCHEMAS
 from addrforge.sources.scratch import scratch_folder
-from addrforge.sources.warehouse import Warehouse
-
-Target = jdbc.JdbcTable | str
+from addrforge.sources.warehouse import Change, Partitions, Warehouse
 
 
 def _nested_types(name: str) -> dict[str, StructType]:
@@ -24,28 +23,36 @@ def _nested_types(name: str) -> dict[str, StructType]:
     return {f.name: f.dataType for f in fields if isinstance(f.dataType, StructType)}
 
 
-def _mirrored(published: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows, with the values that the published table has for them in columns of its own."""
-    if set(published.columns) <= set(rows.columns):
-        return rows
-    widened = merge.add_missing_columns(published, rows.schema)
-    return merge.upserted_rows(widened, rows, rows.columns[:1])
+def _folder_change(copy: FolderCopy, name: str, rows: DataFrame) -> Change | None:
+    """What makes a folder's table equal the rows, or None if it does already."""
+    key = rows.columns[:1]
+    held = copy.read(name, *key)
+    if held is None:
+        return Partitions(rows, key)
+    if not set(rows.columns) <= set(held.columns):
+        widened = merge.add_missing_columns(held.dropDuplicates(key), rows.schema)
+        return Partitions(merge.upserted_rows(widened, rows, key), key)
+    changes = copy.compare(name, rows)
+    return copy.applied(changes) if changes else None
 
 
 def publish_tables(
-    warehouse: Warehouse, target: Target, names: Sequence[str], batch_size: int
+    warehouse: Warehouse,
+    target: Target,
+    names: Sequence[str],
+    batch_size: int = jdbc.DEFAULT_BATCH_SIZE,
 ) -> None:
     """Give the target exactly the stored rows of these tables, each keyed by its first column."""
     tables = {name: warehouse.read(name, SCHEMAS[name]) for name in names}
-    if isinstance(target, str):
-        outside = Warehouse(warehouse.spark, target=target)
-        outside.commit({name: _mirrored(outside.read(name), rows) for name, rows in tables.items()})
+    copy = open_copy(warehouse.spark, target, names, batch_size)
+    if isinstance(copy, FolderCopy):
+        changes = {name: _folder_change(copy, name, rows) for name, rows in tables.items()}
+        if needed := {name: change for name, change in changes.items() if change}:
+            copy.warehouse.commit(needed)
         return
-    if len({target.named_for(name).name for name in names}) < len(names):
-        raise ValueError("for several tables, the name in the database must contain {table}")
     for name, rows in tables.items():
         flat = rows.withColumns({column: F.to_json(column) for column in _nested_types(name)})
-        jdbc.mirror_table(flat, target.named_for(name), rows.columns[0], batch_size)
+        copy.send(copy.compare(name, flat))
 
 
 def read_published(spark: SparkSession, target: Target, name: str) -> DataFrame:
@@ -64,8 +71,8 @@ def run_base_publish(
 
     Missing tables and columns are added, and rows whose key is no longer stored are removed.
     Columns that only the target has keep their values. Neither a retry nor a second run doubles a
-    row. A folder receives all five tables in one commit, and a database each in one transaction,
-    with ``batch_size`` rows per request and geometries as JSON.
+    row, and only what differs is sent. A folder swaps the changed key ranges of all five tables in
+    one commit. A database takes transactions of ``batch_size`` changed rows, with geometries as JSON.
     """
     publish_tables(warehouse, target, TABLES, batch_size)
 

@@ -1,4 +1,4 @@
-"""Keyed tables in a relational database that has standard ``MERGE`` and identity columns."""
+"""Keyed tables in a relational database that has standard ``MERGE``."""
 
 from __future__ import annotations
 
@@ -10,28 +10,57 @@ from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_BATCH_SIZE = 4_000
 
 _KEY_TYPES = {"string": "VARCHAR(255)", "bigint": "BIGINT"}
 
 
+@dataclass(frozen=True)
+class ColumnType:
+    """A type that Spark cannot send: how it is declared, and the SQL around a value either way."""
+
+    declared: str
+    writing: str = "{}"
+    reading: str = "{}"
+
+
+# The types of PostgreSQL and PostGIS, by the names that these report. Geometries travel as WKB.
+POSTGIS_TYPES = {
+    "geometry": ColumnType(
+        "geometry(Geometry, 4326)",
+        "ST_SetSRID(CAST(encode({}, 'hex') AS geometry), 4326)",
+        "ST_AsBinary({}, 'NDR')",
+    ),
+    "json": ColumnType("json", "CAST({} AS json)", "CAST({} AS text)"),
+    "jsonb": ColumnType("jsonb", "CAST({} AS jsonb)", "CAST({} AS text)"),
+    "uuid": ColumnType("uuid", "CAST({} AS uuid)", "CAST({} AS text)"),
+}
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A table behind a JDBC URL, used over at most ``connections`` connections at a time.
 
     ``{table}`` in its name stands for the name that the table has here, as in ``geo.{table}``.
+    Columns that it declares with one of the ``types`` are converted on their way in and out.
     """
 
     url: str
     name: str = "{table}"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    types: Mapping[str, ColumnType] = field(default_factory=POSTGIS_TYPES.copy, repr=False)
 
     def named_for(self, table: str) -> JdbcTable:
         """The database's counterpart of one of our tables."""
         return replace(self, name=self.name.format(table=table))
 
+    def type_of(self, reported: str) -> ColumnType:
+        """The conversions for a type as the database reports it, perhaps qualified and quoted."""
+        return self.types.get(reported.rpartition(".")[2].strip('"').lower(), ColumnType(reported))
+
 
 @contextmanager
 def statement_on(spark: SparkSession, table: JdbcTable) -> Iterator:
@@ -72,7 +101,6 @@ def _stored_columns(statement, name: str) -> dict[str, str] | None:
 
 
 def _ensure_table(statement, name: str, columns: Mapping[str, str]) -> None:
-    """Create the table, or add the columns that it lacks."""
     stored = _stored_columns(statement, name)
     if stored is None:
         listed = ", ".join(f'"{column}" {sql_type}' for column, sql_type in columns.items())
@@ -83,55 +111,112 @@ def _ensure_table(statement, name: str, columns: Mapping[str, str]) -> None:
             statement.execute(f'ALTER TABLE {name} ADD COLUMN "{column}" {sql_type}')
 
 
-def _mirroring(target: str, source: str, columns: Sequence[str], key: str) -> list[str]:
-    names = ", ".join(f'"{column}"' for column in columns)
-    values = ", ".join(f's."{column}"' for column in columns)
-    updates = ", ".join(f'"{column}" = s."{column}"' for column in columns if column != key)
-    same_key = f't."{key}" = s."{key}"'
+@contextmanager
+def _work_table(statement, beside: JdbcTable) -> Iterator[JdbcTable]:
+    """An unused name for a table, which is dropped at the end of the block."""
+    table = replace(beside, name=f"{beside.name}_{uuid.uuid4().hex[:12]}")
+    try:
+        yield table
+    finally:
+        if _stored_columns(statement, table.name) is not None:
+            statement.execute(f"DROP TABLE {table.name}")
+
+
+def _append(rows: DataFrame, table: JdbcTable, keys: Sequence[str], batch_size: int = 1) -> None:
+    """Insert from all tasks. In a new table the ``keys`` get types that a database can compare."""
+    declared = ", ".join(f"{key} {_KEY_TYPES[dict(rows.dtypes)[key]]}" for key in keys)
+    writer = rows.write.options(batchsize=batch_size, numPartitions=table.connections)
+    writer.option("createTableColumnTypes", declared)
+    writer.jdbc(table.url, table.name, "append", dict(table.properties))
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{column}"' for column in columns)
+
+
+def exists(spark: SparkSession, table: JdbcTable) -> bool:
+    """Whether the database has the table."""
+    with statement_on(spark, table) as statement:
+        return _stored_columns(statement, table.name) is not None
+
+
+def prepare_table(like: DataFrame, table: JdbcTable, typed: Mapping[str, str] | None = None) -> None:
+    """Create a table with these columns, keyed by the first, or add the ones that it lacks.
+
+    ``typed`` names one of the table's ``types`` for some columns. The others get the types that
+    Spark chooses for this database, which set texts no narrow limit.
+    """
+    key, key_type = like.dtypes[0]
+    with statement_on(like.sparkSession, table) as statement, _work_table(statement, table) as probe:
+        _append(like.limit(0), probe, [key])
+        columns = _stored_columns(statement, probe.name)
+        columns |= {name: table.types[kind].declared for name, kind in (typed or {}).items()}
+        columns[key] = f"{_KEY_TYPES[key_type]} NOT NULL PRIMARY KEY"
+        _ensure_table(statement, table.name, columns)
+
+
+def merging(table: JdbcTable, batch: str, columns: Mapping[str, str]) -> list[str]:
+    """The statements that apply a batch of changes to these columns, of these reported types."""
+    key, *others = columns
+    values = {c: table.type_of(kind).writing.format(f's."{c}"') for c, kind in columns.items()}
+    updates = ", ".join(f'"{column}" = {values[column]}' for column in others)
+    deleted = f"""SELECT "{key}" FROM {batch} WHERE "change" = 'delete'"""
     return [
-        f"DELETE FROM {target} t WHERE NOT EXISTS (SELECT 1 FROM {source} s WHERE {same_key})",
-        f"MERGE INTO {target} t USING {source} s ON {same_key} "
+        f'DELETE FROM {table.name} WHERE "{key}" IN ({deleted})',
+        f'DELETE FROM {table.name} WHERE "{key}" IS NULL AND EXISTS ({deleted} AND "{key}" IS NULL)',
+        f'MERGE INTO {table.name} t USING {batch} s ON t."{key}" = s."{key}" '
         f"WHEN MATCHED THEN UPDATE SET {updates} "
-        f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})",
+        f"""WHEN NOT MATCHED AND s."change" <> 'delete' """
+        f"THEN INSERT ({_listed(list(columns))}) VALUES ({', '.join(values.values())})",
     ]
 
 
-def mirror_table(
-    rows: DataFrame, table: JdbcTable, key: str, batch_size: int = DEFAULT_BATCH_SIZE
-) -> None:
-    """Make the table hold exactly these rows, one per ``key``. Its other columns keep their values.
+def send_changes(
+    changes: DataFrame,
+    table: JdbcTable,
+    columns: Sequence[str],
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    log: JdbcTable | None = None,
+) -> int:
+    """Apply rows with a ``change`` to ``columns`` of a table, the first of which is its key.
+
+    Each ``commit_no``, from 1, is one transaction; returns how many there were. It also adds the
+    rows' further columns to the table ``log``, which thus says exactly what has landed.
 
-    A Spark task that is repeated inserts its rows again. So tasks write in batches to a work table,
-    from which the database takes one row per key and applies them in a single transaction. New
-    columns get the types that Spark chooses for this database, which set texts no narrow limit.
+    A Spark task that is repeated inserts its rows again. So tasks write to a work table, from which
+    each transaction takes one row per key.
     """
-    landing, distinct = (f"{table.name}_{uuid.uuid4().hex[:12]}" for _ in range(2))
-    key_type = _KEY_TYPES[dict(rows.dtypes)[key]]
-    names = ", ".join(f'"{column}"' for column in rows.columns)
-
-    def land(part: DataFrame) -> None:
-        writer = part.write.option("createTableColumnTypes", f"{key} {key_type}")
-        writer.options(batchsize=batch_size, numPartitions=table.connections)
-        writer.jdbc(table.url, landing, "append", dict(table.properties))
-
-    with statement_on(rows.sparkSession, table) as statement:
-        try:
-            land(rows.limit(0))
-            columns = _stored_columns(statement, landing)
-            columns[key] = f"{key_type} NOT NULL PRIMARY KEY"
-            _ensure_table(statement, landing, {"arrival": "BIGINT GENERATED ALWAYS AS IDENTITY"})
-            land(rows)
-            for name in (distinct, table.name):
-                _ensure_table(statement, name, columns)
-            statement.execute(
-                f'INSERT INTO {distinct} SELECT {names} FROM {landing} JOIN (SELECT MIN("arrival") '
-                f'AS "first" FROM {landing} GROUP BY "{key}") f ON "arrival" = "first"'
+    key, carried = columns[0], changes.drop("commit_no").columns
+    noted = [name for name in carried if name not in columns]
+    with (
+        statement_on(changes.sparkSession, table) as statement,
+        _work_table(statement, table) as landing,
+        _work_table(statement, table) as batch,
+    ):
+        _append(changes.select(*carried).limit(0), batch, [key, "change"])
+        # Unlike Spark's own random functions, this one does not repeat itself in a repeated task.
+        arriving = changes.withColumn("arrival", F.expr("reflect('java.util.UUID', 'randomUUID')"))
+        _append(arriving, landing, [key, "change", "arrival"], batch_size)
+        statement.execute(f'CREATE INDEX ix_{uuid.uuid4().hex} ON {landing.name} ("commit_no")')
+
+        stored = _stored_columns(statement, table.name)
+        applying = merging(table, batch.name, {name: stored[name] for name in columns})
+        if log:
+            _append(changes.select(*noted).limit(0), log, ["change"])
+            names = _listed(noted)
+            applying.append(f"INSERT INTO {log.name} ({names}) SELECT {names} FROM {batch.name}")
+
+        last = statement.executeQuery(f'SELECT MAX("commit_no") FROM {landing.name}')
+        last.next()
+        commits = last.getLong(1)
+        for number in range(1, commits + 1):
+            landed = f'FROM {landing.name} WHERE "commit_no" = {number}'
+            taking = (
+                f"INSERT INTO {batch.name} SELECT {_listed(carried)} {landed} "
+                f'AND "arrival" IN (SELECT MIN("arrival") {landed} GROUP BY "{key}")'
             )
-            _execute_together(statement, _mirroring(table.name, distinct, rows.columns, key))
-        finally:
-            for work_table in (landing, distinct):
-                if _stored_columns(statement, work_table) is not None:
-                    statement.execute(f"DROP TABLE {work_table}")
+            _execute_together(statement, [f"DELETE FROM {batch.name}", taking, *applying])
+        return commits
 
 
 def read_table(
@@ -141,7 +226,8 @@ def read_table(
 
     By default a key that is a number, or digits of a fixed width, is cut into even ranges.
     """
-    properties = {**table.properties, "preferTimestampNTZ": "true"}
+    properties = {"fetchsize": str(DEFAULT_BATCH_SIZE), **table.properties}
+    properties["preferTimestampNTZ"] = "true"
     if limits is None:
         bounds = f'(SELECT MIN("{key}") AS lowest, MAX("{key}") AS highest FROM {table.name}) b'
         lowest, highest = spark.read.jdbc(table.url, bounds, properties=properties).collect()[0]
@@ -150,7 +236,11 @@ def read_table(
     ranges = [f'"{key}" >= {low} AND "{key}" < {high}' for low, high in pairwise(literals)]
     if literals:
         ranges += [f'"{key}" < {literals[0]} OR "{key}" IS NULL', f'"{key}" >= {literals[-1]}']
-    return spark.read.jdbc(table.url, table.name, predicates=ranges or None, properties=properties)
+    with statement_on(spark, table) as statement:
+        stored = _stored_columns(statement, table.name)
+    values = [table.type_of(t).reading.format(f'"{c}"') + f' AS "{c}"' for c, t in stored.items()]
+    source = f"(SELECT {', '.join(values)} FROM {table.name}) converted"
+    return spark.read.jdbc(table.url, source, predicates=ranges or None, properties=properties)
 
 
 def _even_limits(lowest: str | int | None, highest: str | int | None, ranges: int) -> list:

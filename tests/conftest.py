@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from addrforge import build_session
+from addrforge.sources.jdbc import JdbcTable
 from tests import awkward
 from tests.support import rows_of
 
@@ -113,3 +115,10 @@ def scattered(settings):
 def tiny_partitions(settings):
     """Write small tables as several key ranges, as happens with large ones."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """A table in the Derby library that ships with Spark, in memory inside the test's own JVM."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return JdbcTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "codes", connections=3)

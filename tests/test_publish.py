@@ -1,11 +1,8 @@
-"""Publishing the address tables.
+"""Publishing the address tables."""
 
-The database here is the Derby library that ships with Spark, in memory inside the test's own JVM.
-"""
-
-import uuid
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,14 +23,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return jdbc.JdbcTable(
-        f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "codes", connections=3
-    )
-
-
 def test_a_database_gets_each_code_once_however_often_it_is_published(spark, small_dir, database):
     for _ in range(2):
         published = publish.publish_postal_codes(spark, small_dir, database, batch_size=100)
@@ -41,6 +30,31 @@ def test_a_database_gets_each_code_once_however_often_it_is_published(spark, sma
     assert_same_rows(published, stored(small_dir, "postal_codes"))
 
 
+def test_publishing_again_sends_only_what_differs_on_either_side(spark, small_dir, database, tmp_path):
+    codes = stored(small_dir, "postal_codes")
+    publish.publish_postal_codes(spark, small_dir, database)
+    codes[3]["complement_hint"] = "changed here"
+    with jdbc.statement_on(spark, database) as statement:
+        statement.execute(f"""DELETE FROM codes WHERE "cep" = '{codes[9]["cep"]}'""")
+    with patch.object(jdbc, "send_changes", wraps=jdbc.send_changes) as sending:
+        source = write_tables(tmp_path, postal_codes=codes)
+        for _ in range(2):
+            assert_same_rows(publish.publish_postal_codes(spark, source, database), codes)
+    (call,) = sending.call_args_list
+    expected = [("insert", codes[9]["cep"], 1), ("update", codes[3]["cep"], 1)]
+    assert tuples(call.args[0], "change", "cep", "commit_no") == expected
+
+
+def test_one_changed_row_rewrites_one_range_of_a_folder(spark, small_dir, tmp_path, tiny_partitions):
+    codes, target, files = stored(small_dir, "postal_codes"), str(tmp_path / "target"), []
+    codes[3]["street_id"] = -1
+    for source in (small_dir, write_tables(tmp_path, postal_codes=codes), str(tmp_path)):
+        published = publish.publish_postal_codes(spark, source, target)
+        files.append(set(published.inputFiles()))
+    assert (len(files[0]), len(files[0] - files[1])) == (8, 1) and files[1] == files[2]
+    assert_same_rows(published, codes)
+
+
 def test_an_older_table_gains_columns_and_a_repeated_task_doubles_nothing(
     spark, awkward_dir, database
 ):
@@ -50,7 +64,9 @@ def test_an_older_table_gains_columns_and_a_repeated_task_doubles_nothing(
         statement.execute('CREATE TABLE codes ("cep" VARCHAR(8) PRIMARY KEY, "own" INT)')
         statement.execute(f"INSERT INTO codes VALUES ('{first}', 7)")
 
-    jdbc.mirror_table(codes.unionByName(codes), database, "cep", batch_size=7)
+    append = jdbc._append
+    with patch.object(jdbc, "_append", lambda rows, *rest: append(rows.union(rows), *rest)):
+        publish.publish_postal_codes(spark, awkward_dir, database, batch_size=7)
     published = jdbc.read_table(spark, database, "cep", ["00000030"])
     assert_same_rows(published.drop("own"), codes)
     assert tuples(published.dropna(subset="own"), "cep", "own") == [(first, 7)]
