@@ -14,17 +14,13 @@ from addrforge.functions.text import is_filled
 from addrforge.operators.joins import lookup
 from addrforge.operators.merge import insert_if_absent, union_all
 from addrforge.sources.literals import literal_rows
-from addrforge.sources.schemas import SCHEMAS
 
 FACE_LAYER = "ibge_faces_logradouros_2022"
 
-_LAYER_RECORD = {
-    "layer_key": FACE_LAYER,
+_FACE_LAYER_TEXTS = {
     "title": "Street faces (IBGE, 2022)",
     "description": "The sides of city blocks, by municipality.",
-    "srid": geometry.WGS84_SRID,
     "meta": json.dumps({"provider": "IBGE", "dataset": "faces_de_logradouros", "vintage": 2022}),
-    "is_active": True,
 }
 
 # A loaded face's id spells out its municipality and its place in the file, far above serial ids.
@@ -37,11 +33,25 @@ def stored_faces(features: DataFrame) -> DataFrame:
     return features.filter(F.col("layer_key") == FACE_LAYER)
 
 
+def layer_records(keys: DataFrame) -> DataFrame:
+    """An active record in WGS 84, with a repeatable id, for each distinct ``layer_key``."""
+    is_faces = F.col("layer_key") == FACE_LAYER
+    texts = {name: F.when(is_faces, text) for name, text in _FACE_LAYER_TEXTS.items()}
+    return keys.select("layer_key").distinct().select(
+        stable_uuid("cartography_layers", F.col("layer_key")).alias("id"),
+        "layer_key",
+        F.coalesce(texts["title"], "layer_key").alias("title"),
+        texts["description"].alias("description"),
+        F.lit(geometry.WGS84_SRID).alias("srid"),
+        F.coalesce(texts["meta"], F.lit("{}")).alias("meta"),
+        F.lit(True).alias("is_active"),
+    )
+
+
 def ensure_layer(layers: DataFrame) -> DataFrame:
     """The layer table with a record for the street faces; an existing one is left as it is."""
-    record = literal_rows(layers.sparkSession, [_LAYER_RECORD], SCHEMAS["cartography_layers"])
-    record = record.withColumn("id", stable_uuid("cartography_layers", F.col("layer_key")))
-    return insert_if_absent(layers, record, ["layer_key"])
+    key = literal_rows(layers.sparkSession, [{"layer_key": FACE_LAYER}], "layer_key string")
+    return insert_if_absent(layers, layer_records(key), ["layer_key"])
 
 
 def summarize_files(elements: DataFrame) -> DataFrame:
