@@ -249,9 +249,17 @@ def deployment_status(
 
 
 def filter_packages(
-    status: DataFrame, search: str | None = None, batch_date: str | None = None
+    status: DataFrame,
+    search: str | None = None,
+    batch_date: str | None = None,
+    never_run: bool = False,
 ) -> DataFrame:
-    """Keep the packages whose name contains ``search``, ignoring case, and of that exact batch."""
+    """Keep the packages whose name contains ``search``, ignoring case, and of that exact batch.
+
+    With ``never_run``, keep only those whose status is exactly pending.
+    """
+    if never_run:
+        status = status.filter(F.col("status") == "pending")
     if search:
         status = status.filter(F.lower("package_name").contains(F.lower(F.lit(search))))
     if batch_date:

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from addrforge.operators import ledger
+from addrforge.operators import ledger, promotion
 from addrforge.plans import AS_OF
-from addrforge.sources.warehouse import read_tables
+from addrforge.sources.scratch import stage
+from addrforge.sources.warehouse import Warehouse, read_tables
+
+DRIFT = "environment_drift"
+MISFITS = "environment_drift_misfits"
 
 
 def _status(spark: SparkSession, data_dir: str, collapse_failures: bool = False) -> DataFrame:
@@ -25,17 +29,44 @@ def package_status(
 
 
 def pending_packages(
-    spark: SparkSession, data_dir: str, search: str | None = None, batch_date: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    search: str | None = None,
+    batch_date: str | None = None,
+    never_run: bool = False,
 ) -> DataFrame:
     """Each environment's packages that still need deploying, in version order.
 
     ``search`` keeps names that contain it, ignoring case, and ``batch_date`` one exact batch.
+    ``never_run`` keeps only the status pending, and so leaves out failed and rolled-back packages.
     """
     return ledger.deployment_queue(
-        ledger.filter_packages(_status(spark, data_dir), search, batch_date)
+        ledger.filter_packages(_status(spark, data_dir), search, batch_date, never_run)
     )
 
 
+def run_drift_report(warehouse: Warehouse) -> None:
+    """Line up every published package across the three environments in ``environment_drift``.
+
+    A package is named ``PKG_<tag>_V<major>_<version>_<schema>``, with the tag of its environment.
+    ``next_environment`` is the first where it is not deployed, and ``skipped_stage`` says that it is
+    in a later one. ``out_of_order`` counts those where it is deployed although a package of the
+    release before is not. Other names and tags go to ``environment_drift_misfits``, with the reason.
+    """
+    status = ledger.deployment_status(*warehouse.read_all("ledger_calls", "migrations"))
+    packages = stage(promotion.parse_names(status))
+    misfits = packages.dropna(subset="reason").select(*ledger.DEPLOYMENT_KEY, "status", "reason")
+    drift = promotion.line_up(packages.filter("reason IS NULL"))
+    warehouse.commit({DRIFT: drift, MISFITS: misfits})
+
+
+def environment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per package, whether it awaits promotion, skipped a stage or was deployed out of sequence."""
+    warehouse = Warehouse(spark, data_dir)
+    run_drift_report(warehouse)
+    return warehouse.read(DRIFT)
+
+
 def status_by_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of successful, pending and failed packages per environment."""
     return ledger.status_totals(_status(spark, data_dir))

@@ -36,6 +36,36 @@ PENDING_PACKAGES = f"""
         row_number() OVER (PARTITION BY environment ORDER BY version, package_name) AS position
     FROM deployments WHERE run_id IS NULL OR stored IN ('failed', 'rolled_back')"""
 
+ENVIRONMENT_DRIFT = f"""
+    WITH named AS (
+        SELECT *, unnest(regexp_extract(
+            package_name, '(?s)^PKG_([A-Z]+)_V([0-9]{{1,18}})_([0-9]{{1,18}})_(.+)$',
+            ['tag', 'major_digits', 'version_digits', 'schema_name']))
+        FROM ({PACKAGE_STATUS})),
+    packages AS (
+        SELECT tag, major_digits::BIGINT AS major, version_digits::BIGINT AS version, schema_name,
+            status, status NOT IN ('pending', 'failed', 'rolled_back') AS deployed,
+            dense_rank() OVER (PARTITION BY tag ORDER BY major, version) AS release
+        FROM named
+        WHERE tag || ' ' || environment IN ('DSV desenvolvimento', 'HMG homologacao', 'PRD producao')
+        QUALIFY package_name = min(package_name) OVER (PARTITION BY tag, major, version, schema_name)),
+    lined_up AS (
+        SELECT major, version, schema_name,
+            coalesce(max(status) FILTER (tag = 'DSV'), 'absent') AS dsv_status,
+            coalesce(max(status) FILTER (tag = 'HMG'), 'absent') AS hmg_status,
+            coalesce(max(status) FILTER (tag = 'PRD'), 'absent') AS prd_status,
+            bool_or(deployed AND tag = 'DSV') AS dsv, bool_or(deployed AND tag = 'HMG') AS hmg,
+            bool_or(deployed AND tag = 'PRD') AS prd,
+            count(*) FILTER (deployed AND EXISTS (
+                FROM packages q
+                WHERE q.tag = p.tag AND q.release = p.release - 1 AND NOT q.deployed)) AS early
+        FROM packages p GROUP BY major, version, schema_name)
+    SELECT major, version, schema_name, dsv_status, hmg_status, prd_status,
+        CASE WHEN NOT dsv THEN 'desenvolvimento' WHEN NOT hmg THEN 'homologacao'
+            WHEN NOT prd THEN 'producao' END AS next_environment,
+        (hmg AND NOT dsv) OR (prd AND NOT hmg) AS skipped_stage, early::INT AS out_of_order
+    FROM lined_up"""
+
 STATUS_BY_ENVIRONMENT = f"""
     WITH {_STATUS}
     SELECT environment, count(*) AS total, count(*) FILTER (stored = 'success') AS success,

@@ -9,7 +9,7 @@ from addrforge.errors import RejectedInputError
 from addrforge.operators.ledger import ROLLBACK_NOTE
 from addrforge.plans import AS_OF
 from addrforge.plans.ledger import reports, sql, updates
-from tests.support import assert_same_rows, rows_of, run_sql, stored, tuples
+from tests.support import assert_same_rows, rows_of, run_sql, stored, tuples, write_tables
 
 
 @pytest.fixture
@@ -118,3 +118,33 @@ def test_recent_runs_are_filtered_after_the_limit(spark, sample_dir):
     ]
     assert 0 < len(expected) < 50
     assert_same_rows(reports.recent_runs(spark, sample_dir, environment="producao"), expected)
+
+
+def test_packages_that_await_promotion_skip_a_stage_or_jump_the_queue(spark, tmp_path):
+    packages = [
+        ("PKG_DSV_V1_1_A", "desenvolvimento", "ok"),
+        ("PKG_DSV_V1_1_B", "desenvolvimento", "failed"),
+        ("PKG_DSV_V1_10_A", "desenvolvimento", "ok"),
+        ("PKG_DSV_V1_9_A", "desenvolvimento", "ok"),
+        ("PKG_HMG_V1_01_A", "homologacao", None),
+        ("PKG_HMG_V1_1_A", "homologacao", "ok"),
+        ("PKG_PRD_V1_1_A", "producao", "ok"),
+        ("PKG_PRD_V1_2_A", "homologacao", "ok"),
+        ("PKG_PRD_V1_2_", "producao", None),
+    ]
+    published = [{"package_name": name, "environment": place} for name, place, _ in packages]
+    calls = [row | {"call_id": n, "kind": "publish"} for n, row in enumerate(published)]
+    runs = [published[n] | {"id": n, "status": p[2]} for n, p in enumerate(packages) if p[2]]
+    source = write_tables(tmp_path, ledger_calls=calls, migrations=runs)
+    warehouse = Warehouse(spark, source)
+    reports.run_drift_report(warehouse)
+    assert tuples(warehouse.read(reports.DRIFT)) == [
+        (1, 1, "A", "ok", "pending", "ok", "homologacao", True, 0),
+        (1, 1, "B", "failed", "absent", "absent", "desenvolvimento", False, 0),
+        (1, 9, "A", "ok", "absent", "absent", "homologacao", False, 1),
+        (1, 10, "A", "ok", "absent", "absent", "homologacao", False, 0),
+    ]
+    misfits = tuples(warehouse.read(reports.MISFITS), "package_name", "reason")
+    assert misfits == [("PKG_PRD_V1_2_", "bad_name"), ("PKG_PRD_V1_2_A", "wrong_environment")]
+    never_run = tuples(reports.pending_packages(spark, source, never_run=True), "package_name")
+    assert never_run == [("PKG_HMG_V1_01_A",), ("PKG_PRD_V1_2_",)]
