@@ -96,7 +96,7 @@ def _column_rule() -> Column:
 
 
 def _domain_rule() -> Column:
-    return F.expr("if(NOT array_contains(spec.allowed, value), 'not_allowed', NULL)")
+    return F.expr("if(NOT array_contains(spec.allowed, value), 'domain', NULL)")
 
 
 def _row_rule(catalog: Catalog) -> Column:
@@ -199,12 +199,16 @@ def orphans(records: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def all_violations(records: DataFrame, catalog: Catalog) -> DataFrame:
-    """Every violation of every kind, for records with a ``row_key``, in one report."""
+    """Every violation of every kind, for records with a ``row_key``, in one report.
+
+    ``value`` is the field's text, except where that is missing, of another type or one of several.
+    """
     row = ["table_name", "row_key"]
+    value = "if(rule IN ('broken', 'required', 'bad_type'), NULL, value) AS value"
     reports = [
-        own_violations(records, catalog).select(*row, "column_name", "rule", "value"),
+        own_violations(records, catalog).selectExpr(*row, "column_name", "rule", value),
         key_collisions(records, catalog, "row_key").selectExpr(
-            *row, "key_name AS column_name", "'not_unique' AS rule", "to_json(key_values) AS value"
+            *row, "key_name AS column_name", "'unique' AS rule"
         ),
         orphans(records, catalog).selectExpr(
             *row, "column_name", "'orphan' AS rule", "target_id AS value"

@@ -14,12 +14,13 @@ from addrforge.sources.warehouse import Warehouse, read_tables
 _ROLE_TABLES = ("roles", "permissions", "role_permissions")
 
 
-def run_role_seed(warehouse: Warehouse, *, as_of: datetime) -> None:
+def run_role_seed(warehouse: Warehouse, *, as_of: datetime, with_catalog: bool = False) -> None:
     """Add the standard roles, permissions and grants where they are missing. Nothing is removed.
 
     Starts from the warehouse's own three tables if it has them, else from the export. New ids are
-    derived from names, so a rerun repeats them. ``role_seed_report`` lists all grants by name, and
-    ``role_catalog`` all roles and permissions with their descriptions and numbers of holders.
+    derived from names, so a rerun repeats them. ``role_seed_report`` lists all grants by name.
+    ``with_catalog`` also writes ``role_catalog``: all roles and permissions with their descriptions
+    and numbers of holders, which takes a pass over all role assignments.
     """
     if all(map(warehouse.has, _ROLE_TABLES)):
         stored = access.RoleTables(*warehouse.read_all(*_ROLE_TABLES))
@@ -29,14 +30,16 @@ def run_role_seed(warehouse: Warehouse, *, as_of: datetime) -> None:
     report = flag_matches(seeded.named_grants(), stored.named_grants(), "was_stored").selectExpr(
         "role_name", "permission_name", "NOT was_stored AS is_new"
     )
-    catalog = (
-        flag_matches(seeded.described_names(), stored.described_names().drop("description"), "old")
-        .join(seeded.holder_counts(warehouse.read("app_rows")), ["kind", "name"], "left")
-        .selectExpr("kind", "name", "description", "NOT old AS is_new", "users", "companies")
-        .fillna(0, ["users", "companies"])
-    )
     tables = {name: getattr(seeded, name) for name in _ROLE_TABLES}
-    warehouse.commit({**tables, "role_seed_report": report, "role_catalog": catalog})
+    if with_catalog:
+        known = stored.described_names().drop("description")
+        tables["role_catalog"] = (
+            flag_matches(seeded.described_names(), known, "old")
+            .join(seeded.holder_counts(warehouse.read("app_rows")), ["kind", "name"], "left")
+            .selectExpr("kind", "name", "description", "NOT old AS is_new", "users", "companies")
+            .fillna(0, ["users", "companies"])
+        )
+    warehouse.commit({**tables, "role_seed_report": report})
 
 
 def seed_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def seed_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every role and permission after the seed, with how many users and companies hold it."""
     warehouse = Warehouse(spark, data_dir)
-    run_role_seed(warehouse, as_of=AS_OF)
+    run_role_seed(warehouse, as_of=AS_OF, with_catalog=True)
     return warehouse.read("role_catalog")
 
 

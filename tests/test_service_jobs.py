@@ -4,12 +4,14 @@ import json
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
 from addrforge import Warehouse
 from addrforge.catalog.tables import EXPORT, SERVICE
-from addrforge.operators import cascade, constraints, records
+from addrforge.errors import VerificationError
+from addrforge.operators import cascade, constraints, ownership, records
 from addrforge.operators.merge import union_all
 from addrforge.plans import AS_OF
 from addrforge.plans.service import access, deletion, extracts, quality, restore, sql
@@ -49,15 +51,17 @@ def test_the_full_audit_includes_every_single_check(spark, data_dir):
     statement = f"""
         SELECT table_name, row_no::VARCHAR, column_name, rule FROM ({sql.CHECK_COLUMNS})
         UNION SELECT table_name, row_no::VARCHAR, column_name, rule FROM ({sql.CHECK_ROW_RULES})
-        UNION SELECT table_name, row_key, column_name, 'not_allowed' FROM ({sql.CHECK_DOMAINS})
-        UNION SELECT table_name, row_no::VARCHAR, key_name, 'not_unique'
+        UNION SELECT table_name, row_key, column_name, 'domain' FROM ({sql.CHECK_DOMAINS})
+        UNION SELECT table_name, row_no::VARCHAR, key_name, 'unique'
             FROM ({sql.CHECK_UNIQUE_KEYS})
         UNION SELECT table_name, row_key, column_name, 'orphan' FROM ({sql.FIND_ORPHANS})
-        UNION SELECT 'log_events', id, 'id', 'not_unique' FROM log_events
+        UNION SELECT 'log_events', id, 'id', 'unique' FROM log_events
             GROUP BY id HAVING count(*) > 1
         UNION SELECT 'migration_logs', id::VARCHAR, 'migration_id', 'orphan' FROM migration_logs
             WHERE migration_id NOT IN (SELECT id FROM migrations)"""
     assert report == sorted(tuple(row.values()) for row in run_sql(statement, data_dir))
+    without_value = "rule IN ('broken', 'required', 'bad_type', 'unique')"
+    assert found.filter(f"isnull(value) != ({without_value})").isEmpty()
 
 
 def test_the_full_audit_covers_tables_and_fields_beyond_the_usual_export(spark, tmp_path):
@@ -83,7 +87,7 @@ def test_the_full_audit_covers_tables_and_fields_beyond_the_usual_export(spark,
         ("2", "expires_at", "required"),
         ("3", "body", "not_empty"),
         ("3", "project_id", "orphan"),
-        ("3", "source", "not_allowed"),
+        ("3", "source", "domain"),
         ("4", "entity_id", "required"),
         ("4", "link_strength", "bad_type"),
         ("7", "package_name", "too_long"),
@@ -104,8 +108,8 @@ def test_the_full_audit_follows_references_from_one_export_to_the_other(spark, t
     source = export_of(tmp_path, ("users", "u", USER), more_app_rows=more)
     assert tuples(quality.enforce_full_schema(spark, source), "row_key", "column_name", "rule") == [
         ("more:2", "user_id", "orphan"),
-        ("more:3", "id", "not_unique"),
-        ("more:4", "id", "not_unique"),
+        ("more:3", "id", "unique"),
+        ("more:4", "id", "unique"),
         ("more:4", "success", "bad_type"),
         ("more:5", "doc", "broken"),
     ]
@@ -252,6 +256,25 @@ def test_only_a_single_json_object_is_unbroken_in_any_session_and_at_any_length(
     assert found == [(n, "broken") for n in range(len(docs))]
 
 
+def test_a_huge_row_is_broken_only_if_it_is_malformed(spark, tmp_path):
+    whole = json.dumps({"chapter_id": "c", "revision_number": 1, "body": "x" * 34_000_000})
+    # All but the first are corrupted on purpose.
+    docs = [whole, whole[:-9], whole + "}"]
+    rows = [{"row_no": n, "table_name": "chapter_revisions", "doc": d} for n, d in enumerate(docs)]
+    source = write_tables(tmp_path, app_rows=[row | {"id": "i"} for row in rows])
+    found = tuples(quality.check_columns(spark, source), "row_no", "rule")
+    assert found == [(1, "broken"), (2, "broken")]
+
+
+def test_an_export_that_loses_a_row_is_not_published(spark, tmp_path):
+    warehouse = Warehouse(spark, export_of(tmp_path, ("users", "u", USER), ("companies", "c", {})))
+    judge = ownership.with_owners
+    with patch.object(ownership, "with_owners", lambda *given: judge(*given).filter("id = 'c'")):
+        with pytest.raises(VerificationError, match="2 rows came in"):
+            extracts.run_company_export(warehouse)
+    assert not warehouse.has(extracts.EXTRACTS)
+
+
 def test_a_number_that_would_round_out_of_range_is_cut_toward_zero(spark, tmp_path):
     doc = {"position_x": 99999999.99996, "position_y": -99999999.99996}
     warehouse = Warehouse(spark, export_of(tmp_path, ("mural_nodes", "m", doc)))
