@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from addrforge import plans, streaming
 from addrforge.errors import AddrforgeError
-from addrforge.plans import address_base, publishing, upkeep
+from addrforge.plans import address_base, publishing, syncing, upkeep
 from addrforge.plans.cities import backfill, registry, seed
 from addrforge.plans.faces import export as face_export
 from addrforge.plans.faces import load as face_load
+from addrforge.plans.faces import spatial
+from addrforge.plans.ledger import reports as ledger_reports
 from addrforge.plans.ledger import updates
 from addrforge.plans.postal import load as postal_load
 from addrforge.plans.postal import publish
@@ -38,6 +40,7 @@ from addrforge.sources.warehouse import Warehouse
 from addrforge.streaming import audit, feeds
 from addrforge.streaming import faces as face_streams
 from addrforge.streaming import postal as postal_streams
+from addrforge.streaming.journals import Snapshots
 
 JOBS: dict[str, Callable] = {
     "build": address_base.run_address_base,
@@ -54,6 +57,8 @@ JOBS: dict[str, Callable] = {
     "triage-postal-rows": postal_reports.run_row_triage,
     "publish-postal": publish.run_publish,
     "publish-base": publishing.run_base_publish,
+    "publish-spatial": spatial.run_spatial_publish,
+    "sync": syncing.run_sync,
     "import-base": publishing.run_base_import,
     "address-directory": publish.run_directory,
     "load-streets": street_load.run_street_load,
@@ -66,6 +71,7 @@ JOBS: dict[str, Callable] = {
     "log-steps": updates.run_step_logging,
     "roll-back": updates.run_rollback,
     "fix-environments": updates.run_environment_fix,
+    "report-drift": ledger_reports.run_drift_report,
     "audit-schema": quality.run_schema_audit,
     "restore": restore.run_restore,
     "type-table": restore.run_typing,
@@ -102,9 +108,10 @@ _PLAIN_OPTIONS = {
     "folder": {"help": "the folder to write files to"},
     "table": {"help": "the table to work on"},
     "ufs": {"type": _comma_list, "help": "only these states, separated by commas"},
-    "delimiter": {"type": _delimiter, "help": "one character or 'tab', in place of detection"},
+    "delimiter": {"type": _delimiter, "help": "one character, 'tab', or 'sniff' by field counts"},
     "limit": {"type": int, "help": "only the first files by path, for a trial"},
-    "batch_size": {"type": int, "help": "rows per request to the database"},
+    "batch_size": {"type": int, "help": "rows per transaction in a database"},
+    "max_commits": {"type": int, "help": "stop after this many commits; run again to go on"},
     "every": {"help": "keep running and look for input at this interval, such as '5 minutes'"},
     "poll_seconds": {"type": float, "help": "keep running and look for files at this interval"},
     "state_partitions": {"type": int, "help": "parts of the stream's state; fixed at first start"},
@@ -119,6 +126,9 @@ _PLAIN_OPTIONS = {
     "repair": _switch("move what pointed to a removed duplicate city to its survivor"),
     "skip_parents": _switch("do not link districts to their seats"),
     "allow_unknown_city": _switch("also load files whose code no city holds"),
+    "sniff": _switch("tell delimiters from the field counts of many lines"),
+    "never_run": _switch("leave out failed and rolled-back packages"),
+    "with_catalog": _switch("also list all roles and permissions with their holders"),
     "collapse_failures": _switch("read failed and rolled-back runs as applied"),
 }
 
@@ -159,7 +169,11 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             add("--as-of", type=datetime.fromisoformat, help="the UTC time to stamp rows with")
         elif name == "pace":
             add("--files-per-commit", type=int, help="commit this many files at a time")
-            add("--max-commits", type=int, help="stop after this many commits; run again to go on")
+            add("--max-commits", dest="commits", **_PLAIN_OPTIONS["max_commits"])
+        elif name == "snapshots":
+            interval = "seconds between the snapshots of a running stream"
+            add("--snapshot-seconds", type=float, default=Snapshots.seconds, help=interval)
+            add("--discard-old", **_switch("remove this run's own files once they are replaced"))
         elif name == "target":
             place = "a folder, or a JDBC URL ($JDBC_USER, $JDBC_PASSWORD)"
             add("--to", "--from", required=True, help=place)
@@ -205,7 +219,9 @@ def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> ob
     if name == "migration":
         return options.record_as and updates.Migration(*options.record_as, options.notes)
     if name == "pace":
-        return Pace(options.files_per_commit, options.max_commits)
+        return Pace(options.files_per_commit, options.commits)
+    if name == "snapshots":
+        return Snapshots(options.snapshot_seconds, options.discard_old)
     if name == "target" and options.to.startswith("jdbc:"):
         login = {key: os.environ.get(f"JDBC_{key.upper()}") for key in ("user", "password")}
         return JdbcTable(options.to, options.jdbc_table, {k: v for k, v in login.items() if v})
