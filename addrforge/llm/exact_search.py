@@ -13,8 +13,10 @@ from addrforge.llm import vectors
 from addrforge.sources.scratch import stage
 
 DIMENSIONS_PER_STEP = 16
-# Below this squared length, scores and their differences fit in 64 bits.
-_MAX_MASS = 2.0**62
+# Where the product of two vectors' lengths is below this, their sums are safe in 64 bits.
+_SAFE_PRODUCT = 2.0**61
+# This, or its negative, stands for any score beyond it, which keeps the order of all others.
+_OVERFLOW = 2**63 - 1
 # For each wanted match, this many leading candidates are finished early to raise the bar.
 _LEADERS_PER_MATCH = 4
 
@@ -22,19 +24,27 @@ _LEADERS_PER_MATCH = 4
 def _remaining_lengths(columns: np.ndarray, step: int) -> np.ndarray:
     """For each step, the length of what it and the later steps cover of each vector."""
     mass = np.add.reduceat(np.square(columns, dtype=np.float64), range(0, len(columns), step))
-    remaining = np.cumsum(mass[::-1], axis=0)[::-1]
-    if np.any(remaining[0] >= _MAX_MASS):
-        raise OverflowError("scores would not fit in 64 bits; choose a smaller scale")
-    return np.sqrt(remaining)
+    return np.sqrt(np.cumsum(mass[::-1], axis=0)[::-1])
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """As 64-bit integers. A vector that this clips is still too long to be safe with any but zero."""
+    return np.clip(numbers, -_SAFE_PRODUCT, _SAFE_PRODUCT).astype(np.int64)
+
+
+def _unbounded_scores(matrix: np.ndarray, query: np.ndarray) -> np.ndarray:
+    exact = np.frompyfunc(int, 1, 1)
+    return np.clip(exact(matrix) @ exact(query), -_OVERFLOW, _OVERFLOW).astype(np.int64)
 
 
 class ColumnBlock:
     """Integer vectors stored dimension by dimension, the dimensions with the most mass first."""
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray, step: int = DIMENSIONS_PER_STEP):
-        self._ids, self._step = ids, step
-        self._order = np.argsort(-np.square(matrix, dtype=np.float64).sum(axis=0), kind="stable")
-        self._columns = np.ascontiguousarray(matrix.T[self._order])
+        self._ids, self._matrix, self._step = ids, matrix, step
+        columns = _narrowed(matrix).T
+        self._order = np.argsort(-np.square(columns, dtype=np.float64).sum(axis=1), kind="stable")
+        self._columns = np.ascontiguousarray(columns[self._order])
         self._remaining = _remaining_lengths(self._columns, step)
 
     def survivors(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,12 +52,13 @@ class ColumnBlock:
 
         The dimensions still to come add at most the product of both vectors' remaining lengths. A
         candidate is dropped once that cannot lift it to a score that ``k`` others are known to
-        have.
+        have. The few whose score might overflow are scored apart, in integers of any length.
         """
-        query = query[self._order]
+        given, query = query, _narrowed(query)[self._order]
         query_remaining = _remaining_lengths(query, self._step)
-        alive = np.arange(len(self._ids))
-        scores = np.einsum("d,dn->n", query[: self._step], self._columns[: self._step])
+        is_safe = query_remaining[0] * self._remaining[0] < _SAFE_PRODUCT
+        alive = np.flatnonzero(is_safe)
+        scores = np.einsum("d,dn->n", query[: self._step], self._columns[: self._step])[is_safe]
         for number, start in enumerate(range(self._step, len(query), self._step), 1):
             if len(alive) > k:
                 count = min(_LEADERS_PER_MATCH * k, len(alive))
@@ -58,6 +69,9 @@ class ColumnBlock:
                 alive, scores = alive[hopeful], scores[hopeful]
             part = slice(start, start + self._step)
             scores += np.einsum("d,dn->n", query[part], self._columns[part].take(alive, axis=1))
+        if not is_safe.all():
+            alive = np.append(alive, np.flatnonzero(~is_safe))
+            scores = np.append(scores, _unbounded_scores(self._matrix[~is_safe], given))
         return self._ids[alive], scores
 
 
@@ -77,27 +91,29 @@ def top_inner_products(
     A query never finds its own id, and ties go to the smaller id. Rows with a null id or vector, or
     a null or non-finite component, take no part; a zero or empty vector scores 0. A repeated id
     counts once, by its smallest vector, and shorter vectors end in zeros. An empty table on either
-    side gives no rows, and other columns are ignored. Scores beyond 64 bits are an error.
+    side gives no rows, and other columns are ignored. Components may have any size; only a
+    score that is to be returned and does not fit in 64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    entries = stage(vectors.finite_vectors(candidates).withColumn("embedding", scaled))
+    entries = stage(vectors.finite_vectors(candidates))
     count, dimensions = vectors.shape_of(entries)
     block_rows = vectors.rows_per_block(entries, count, dimensions, block_values)
     blocks = max(1, math.ceil(count / block_rows))
 
+    def whole_numbers(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return np.nan_to_num(np.floor(vectors.to_matrix(rows["embedding"], dimensions) * scale))
+
     def open_block(rows: pa.Table):
-        matrix = vectors.to_matrix(rows["embedding"], dimensions, np.int64)
-        block = ColumnBlock(rows["vec_id"].to_numpy(), matrix)
+        block = ColumnBlock(rows["vec_id"].to_numpy(), whole_numbers(rows))
         # One match more than wanted, as the query itself may be among them.
         return lambda probes: (
             vectors.best_of(*block.survivors(query, k + 1), k + 1)
-            for query in vectors.to_matrix(probes["embedding"], dimensions, np.int64)
+            for query in whole_numbers(probes)
         )
 
     own_block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-    probes = vectors.finite_vectors(queries).withColumn("embedding", scaled)
+    probes = vectors.finite_vectors(queries)
     matches = vectors.search_blocks(
         entries.withColumn("block", own_block),
         probes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
@@ -105,4 +121,6 @@ def top_inner_products(
         open_block,
         "bigint",
     )
-    return vectors.rank_matches(matches, k)
+    failure = F.raise_error("a score does not fit in 64 bits; choose a smaller scale")
+    score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(failure)
+    return vectors.rank_matches(matches, k).withColumn("score", score)

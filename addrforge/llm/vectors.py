@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from addrforge.llm.batches import Ragged
+from addrforge.operators.checks import duplicate_keys
 
 # About how many vector components a task holds at most, and the fewest rows worth a task.
 BLOCK_VALUES = 1 << 22
@@ -27,14 +28,14 @@ def is_finite() -> Column:
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """One (``vec_id``, ``embedding``) per non-null id, from the vectors that are wholly finite.
 
-    If an id has several, the smallest in array order stands for it.
+    If an id has several, the smallest in array order stands for it. Repeats are looked for among the
+    ids alone, so without any no vector is shuffled.
     """
-    return (
-        rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
-        .filter(F.col("vec_id").isNotNull() & is_finite())
-        .groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
-    )
+    identified = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding").dropna(subset="vec_id")
+    finite = identified.filter(is_finite())
+    if duplicate_keys(identified, ["vec_id"]).isEmpty():
+        return finite
+    return finite.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def shape_of(vectors: DataFrame) -> tuple[int, int]:
@@ -49,12 +50,12 @@ def rows_per_block(vectors: DataFrame, count: int, dimensions: int, block_values
     return max(1, min(block_values // dimensions, max(per_core, _FEWEST_BLOCK_ROWS)))
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int, dtype=np.float64) -> np.ndarray:
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """One row per vector, filled up with zeros or cut to ``dimensions``."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     lists = Ragged.of_lists(vectors)
-    matrix = np.zeros((len(lists), lists.lengths.max(initial=dimensions)), dtype)
+    matrix = np.zeros((len(lists), lists.lengths.max(initial=dimensions)))
     matrix[np.arange(matrix.shape[1]) < lists.lengths[:, None]] = lists.values
     return matrix[:, :dimensions]
 
