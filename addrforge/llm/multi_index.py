@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addrforge.llm import vectors
-from addrforge.llm.batches import Ragged, offsets_of, run_starts, slices, with_computed
+from addrforge.llm.batches import Ragged, offsets_of, slices, with_computed
 from addrforge.sources.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,11 @@ TRIAL_QUERIES = 256
 TARGET_RECALL = 0.97
 # Per half. This bounds the table of cell sizes, which is collected and broadcast, at 8 MB.
 MAX_CENTROIDS = 1024
-_ROWS_PER_CELL = 16
+# Far more cells than rows make a cell's distance a close estimate of its entries'.
+_CELLS_PER_ROW = 9
+_TRAINING_ROWS_PER_CENTROID = 16
+_TILE_SIDE = 32
+_POINTS_PER_STEP = 2048
 _TRAINING_PASSES = 12
 _QUERIES_PER_TASK = 10_000
 _VALUES_PER_SLICE = 1 << 18
@@ -46,7 +50,9 @@ def _draw(rows: DataFrame, count: int, limit: int) -> pa.Table:
 
 
 def _nearest_centroids(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.argmin(np.square(centroids).sum(axis=1) - 2 * points @ centroids.T, axis=1)
+    masses = np.square(centroids).sum(axis=1)
+    steps = np.array_split(points, len(points) // _POINTS_PER_STEP + 1)
+    return np.concatenate([np.argmin(masses - 2 * some @ centroids.T, axis=1) for some in steps])
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
@@ -84,31 +90,54 @@ class Codebooks:
         left, right = np.split(query, [self.first.shape[1]])
         return -(self.first @ left), -(self.second @ right)
 
-    def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """All cells by rising summed distance, with only the frontier of pairs in a heap."""
+    def traverse(
+        self, query: np.ndarray, side: int = _TILE_SIDE
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All cells and their summed distances, with only the frontier of pairs in a heap.
+
+        With both halves' centroids sorted by distance, each step yields a square tile of pairs. The
+        nearest is its first, and tiles come in the rising order of those.
+        """
         left, right = self.distances(query)
         rows, columns = np.argsort(left, kind="stable"), np.argsort(right, kind="stable")
-        left, right = left[rows].tolist(), right[columns].tolist()
-        rows, columns = (rows * len(right)).tolist(), columns.tolist()
+        left, right, rows = left[rows], right[columns], rows * len(right)
         frontier = [(left[0] + right[0], 0, 0)]
         while frontier:
             _, i, j = heapq.heappop(frontier)
-            yield rows[i] + columns[j]
-            if j + 1 < len(right):
-                heapq.heappush(frontier, (left[i] + right[j + 1], i, j + 1))
-            if j == 0 and i + 1 < len(left):
-                heapq.heappush(frontier, (left[i + 1] + right[0], i + 1, 0))
-
-    def nearest_cells(self, query: np.ndarray, sizes: list[int], budget: int) -> np.ndarray:
-        """The nearest occupied cells, in cell order, that together hold ``budget`` entries."""
-        cells = []
-        for cell in self.traverse(query):
-            if sizes[cell]:
-                cells.append(cell)
-                budget -= sizes[cell]
-                if budget <= 0:
-                    break
-        return np.array(sorted(cells), np.int32)
+            cells = np.add.outer(rows[i : i + side], columns[j : j + side])
+            yield cells.ravel(), np.add.outer(left[i : i + side], right[j : j + side]).ravel()
+            if j + side < len(right):
+                heapq.heappush(frontier, (left[i] + right[j + side], i, j + side))
+            if j == 0 and i + side < len(left):
+                heapq.heappush(frontier, (left[i + side] + right[0], i + side, 0))
+
+    def nearest_cells(
+        self, query: np.ndarray, sizes: np.ndarray, budget: int
+    ) -> tuple[np.ndarray, float]:
+        """The nearest occupied cells that together hold ``budget`` entries, and how far they reach."""
+
+        def within_budget() -> tuple[np.ndarray, float]:
+            cells, distances = map(np.concatenate, zip(*seen, strict=True))
+            order = np.argsort(distances)
+            needed = order[: np.searchsorted(sizes[cells[order]].cumsum(), budget) + 1]
+            radius = distances[needed].max(initial=-math.inf)
+            return cells[distances <= radius], radius
+
+        seen, entries, bound = [], 0, math.inf
+        for cells, distances in self.traverse(query):
+            if distances[0] > bound:
+                break
+            held = sizes[cells]
+            seen.append((cells[held > 0], distances[held > 0]))
+            entries += held.sum()
+            if entries >= budget and bound == math.inf:
+                bound = within_budget()[1]
+        return within_budget()
+
+    def distances_of(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The summed distances from the query to some cells."""
+        (left, right), (rows, columns) = self.distances(query), divmod(cells, len(self.second))
+        return left[rows] + right[columns]
 
 
 @dataclass(frozen=True)
@@ -140,20 +169,20 @@ class MultiIndex:
             raise ValueError("k must be at least 1")
         queries = stage(_usable(queries))
         budget = max(k + 1, budget or self.measure_budget(queries, k))
-        count, dimensions = int(self.cell_sizes.sum()), self.codebooks.dimensions
+        codebooks = self.codebooks
+        count, dimensions = int(self.cell_sizes.sum()), codebooks.dimensions
         block_rows = vectors.rows_per_block(self.entries, count, dimensions, block_values)
 
         def open_block(rows: pa.Table):
-            rows = rows.sort_by("cell")
-            ids, cells = rows["vec_id"].to_numpy(), rows["cell"].to_numpy()
-            matrix = vectors.to_matrix(rows["embedding"], dimensions)
-            members = Ragged(np.arange(len(ids)), offsets_of(np.bincount(cells)))
+            ids, matrix = rows["vec_id"].to_numpy(), vectors.to_matrix(rows["embedding"], dimensions)
+            cells, cell_numbers = np.unique(rows["cell"].to_numpy(), return_inverse=True)
 
             def rerank(probes: pa.RecordBatch) -> vectors.Matches:
-                visits = Ragged.of_lists(probes["cells"])
-                visits = visits.where(visits.values < len(members))
-                for number, query in enumerate(vectors.to_matrix(probes["embedding"], dimensions)):
-                    seen = members.take(visits[number]).values
+                asked = vectors.to_matrix(probes["embedding"], dimensions)
+                for query, radius in zip(asked, probes["radius"].to_numpy(), strict=True):
+                    # The margin allows for a machine that rounds differently.
+                    is_near = codebooks.distances_of(query, cells) <= radius + 1e-9 * abs(radius)
+                    seen = np.flatnonzero(is_near[cell_numbers])
                     # Unlike a matrix product, this gives equal vectors exactly equal scores.
                     scores = np.einsum("nd,d->n", matrix[seen], query)
                     yield vectors.best_of(ids[seen], scores, k + 1)
@@ -168,7 +197,7 @@ class MultiIndex:
     def _route(
         self, queries: DataFrame, budget: int, block_rows: int
     ) -> tuple[DataFrame, DataFrame]:
-        """The entries with their ``block``, and each query's ``cells`` in each of its blocks."""
+        """The entries with their ``block``, and each query with its ``radius`` in its blocks."""
         codebooks = self.codebooks
         shared_sizes = queries.sparkSession.sparkContext.broadcast(self.cell_sizes)
 
@@ -178,27 +207,23 @@ class MultiIndex:
             return {"block": (positions // block_rows).astype(np.int32)}
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            starts, sizes = offsets_of(shared_sizes.value), shared_sizes.value.tolist()
+            starts, sizes = offsets_of(shared_sizes.value), shared_sizes.value
             first = starts[:-1] // block_rows
             spans = (starts[1:] - 1) // block_rows - first + 1
             offsets = offsets_of(spans)
             numbers = np.repeat(first - offsets[:-1], spans) + np.arange(offsets[-1])
             blocks_of_cells = Ragged(numbers.astype(np.int32), offsets)
             for batch in slices(batches, "embedding", 64 * codebooks.dimensions):
-                matrix, rows = vectors.to_matrix(batch["embedding"], codebooks.dimensions), []
-                for number, query in enumerate(matrix):
-                    cells = codebooks.nearest_cells(query, sizes, budget)
-                    blocks = blocks_of_cells.take(cells)
-                    changes = run_starts(blocks.values)
-                    lists = Ragged(cells[blocks.owners], np.append(changes, len(blocks.values)))
-                    copies = batch.take(np.full(len(changes), number))
-                    copies = copies.append_column("block", pa.array(blocks.values[changes]))
-                    rows.append(copies.append_column("cells", lists.to_arrow()))
-                yield pa.concat_batches(rows)
+                matrix = vectors.to_matrix(batch["embedding"], codebooks.dimensions)
+                found = [codebooks.nearest_cells(query, sizes, budget) for query in matrix]
+                blocks = [np.unique(blocks_of_cells.take(cells).values) for cells, _ in found]
+                owners = np.repeat(np.arange(len(batch)), list(map(len, blocks)))
+                copies = batch.append_column("radius", [radius for _, radius in found]).take(owners)
+                yield copies.append_column("block", pa.array(np.concatenate(blocks)))
 
         drawn = self.entries.withColumn("lot", F.xxhash64("vec_id"))
         entries = with_computed(drawn, locate, {"block": "int"}, "embedding").drop("lot")
-        probe = "vec_id bigint, embedding array<double>, block int, cells array<int>"
+        probe = "vec_id bigint, embedding array<double>, radius double, block int"
         # A traversal costs far more than reading its query, so tasks are not sized by bytes.
         cores = queries.sparkSession.sparkContext.defaultParallelism
         spread = queries.repartition(max(cores, queries.count() // _QUERIES_PER_TASK), "vec_id")
@@ -232,9 +257,11 @@ class MultiIndex:
         # At most k rows for each trial query.
         truth = self.entries.join(F.broadcast(vectors.rank_matches(matches, k)), "vec_id")
         by_id, needed = dict(zip(ids, matrix, strict=True)), [0]
+        occupied = np.flatnonzero(self.cell_sizes)
         for query_id, cells in truth.groupBy("query_id").agg(F.collect_list("cell")).collect():
-            distances = np.add.outer(*self.codebooks.distances(by_id[query_id])).ravel()
-            needed += [self.cell_sizes[distances <= distances[cell]].sum() for cell in cells]
+            distances = self.codebooks.distances_of(by_id[query_id], occupied)
+            reaches = distances[np.searchsorted(occupied, cells)]
+            needed += list((distances <= reaches[:, None]) @ self.cell_sizes[occupied])
         budget = int(np.quantile(needed, recall, method="higher"))
         log.info("recall %.2f takes %d of %d entries", recall, budget, self.cell_sizes.sum())
         return budget
@@ -245,8 +272,8 @@ def build_index(
 ) -> MultiIndex:
     """Index every (``vec_id``, ``embedding``), with codebooks fitted on at most ``training_rows``.
 
-    ``centroids`` per half defaults to a quarter of the square root of the row count, and may not
-    exceed ``MAX_CENTROIDS``.
+    ``centroids`` per half defaults to three times the square root of the row count, as far as the
+    training rows support that, and may not exceed ``MAX_CENTROIDS``.
 
     Rows with a null id, or a vector that is null, all zero, or holds a null or non-finite
     component, take no part. A repeated id counts once, by its smallest vector, and shorter vectors
@@ -256,7 +283,8 @@ def build_index(
         raise ValueError(f"each half takes 1 to {MAX_CENTROIDS} centroids")
     usable = stage(_usable(rows))
     count, dimensions = vectors.shape_of(usable)
-    centroids = centroids or min(math.isqrt(count // _ROWS_PER_CELL) + 1, MAX_CENTROIDS)
+    supported = min(count, training_rows) // _TRAINING_ROWS_PER_CENTROID + 1
+    centroids = centroids or min(math.isqrt(count * _CELLS_PER_ROW), supported, MAX_CENTROIDS)
     sample = vectors.to_matrix(_draw(usable, count, training_rows)["embedding"], dimensions)
     halves = np.split(sample, [dimensions // 2], axis=1)
     codebooks = Codebooks(*(_k_means(half, centroids) for half in halves))

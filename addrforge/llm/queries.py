@@ -52,9 +52,14 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth embedding, the 20 others with the largest inner products found."""
+    """For every twentieth embedding, the 20 others with the largest inner products found.
+
+    How far a search must look is measured with other embeddings than these as trial queries.
+    """
     embeddings = read_table(spark, data_dir, "embeddings")
-    return build_index(embeddings).search(embeddings.filter("vec_id % 20 = 0"), k=20)
+    index, is_query = build_index(embeddings), F.col("vec_id") % 20 == 0
+    budget = index.measure_budget(embeddings.filter(~is_query), k=20)
+    return index.search(embeddings.filter(is_query), k=20, budget=budget)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
