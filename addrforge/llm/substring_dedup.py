@@ -1,9 +1,10 @@
 """Remove passages that earlier documents hold, by content-defined chunking with a gear hash.
 
-A chunk starts at a word where the gear hash (Xia et al., 2014) of the bytes before it is lower than
-at the three words on either side. Such a cut depends on nothing further away, so a passage falls
+A chunk starts at a word where the gear hash (Xia et al., 2014) of the bytes before it is no higher
+than at the three words on either side. Such a cut depends on nothing further away, so a passage falls
 into the same chunks wherever it stands, apart from a few words at its ends. Local minima also keep
-chunk sizes close to their mean of seven words, which a bit mask on the hash would not.
+chunk sizes close to their mean of seven words, which a bit mask on the hash would not. Ties count as
+minima, so text that keeps repeating itself is cut once in each period, and just as firmly.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from addrforge.sources.scratch import stage
 
 MIN_WORDS = 16
 _HORIZON_WORDS = 3
-# Only text that keeps repeating itself has no minimum for this long. It is cut at even steps.
+# The rare stretch without a minimum is cut this many words after the last one.
 _MAX_CHUNK_WORDS = 15
 # A byte is shifted out of the 16-bit hash after this many steps.
 _GEAR_BYTES = 16
@@ -68,7 +69,7 @@ def chunk_texts(texts: pa.Array) -> Chunks:
     around = np.pad(height, _HORIZON_WORDS, constant_values=-1)
     is_cut = height >= 0
     for shift in {*range(2 * _HORIZON_WORDS + 1)} - {_HORIZON_WORDS}:
-        is_cut &= height < around[shift : shift + len(height)]
+        is_cut &= height <= around[shift : shift + len(height)]
     is_cut[run_starts(text)] = True
     number = np.arange(len(is_cut))
     cuts = np.flatnonzero((number - np.maximum.accumulate(number * is_cut)) % _MAX_CHUNK_WORDS == 0)
@@ -99,7 +100,12 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         digests, ids = chunks.digest[order], batch["doc_id"].to_numpy()[chunks.text[order]]
         starts = run_starts(digests)
         first = np.repeat(np.minimum.reduceat(ids, starts), np.diff(starts, append=len(ids)))
-        return {"digest": digests, "doc_id": ids, "settled": pa.array(ids, mask=ids == first)}
+        later = ids != first
+        return {
+            "digest": np.append(digests[starts], digests[later]),
+            "doc_id": np.append(first[starts], ids[later]),
+            "settled": pa.concat_arrays([pa.nulls(len(starts), pa.int64()), pa.array(ids[later])]),
+        }
 
     schema = "digest bigint, doc_id bigint, settled bigint"
     chunks = map_slices(id_and_text(docs).dropna(), holders, schema)

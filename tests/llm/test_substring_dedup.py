@@ -5,6 +5,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from addrforge.llm import queries
 from addrforge.llm.substring_dedup import MIN_WORDS, chunk_texts, dedup_substrings, gear_hashes
@@ -76,6 +77,34 @@ def test_planted_passages_go_and_the_text_around_them_stays(spark, scattered):
         assert (middle in text) == (number < 100 or number >= 400)
 
 
+def repeat_a_window(texts, originals, width):
+    """The numbers of the texts that have ``width`` words in a row from an earlier original."""
+
+    def windows(text):
+        words = text.split()
+        return {tuple(words[n : n + width]) for n in range(len(words) - width + 1)}
+
+    seen, found = set(), set()
+    for number, (text, original) in enumerate(zip(texts, originals, strict=True)):
+        if windows(text) & seen:
+            found.add(number)
+        seen |= windows(original)
+    return found
+
+
+@pytest.mark.parametrize("period", [1, 2, 3, 4, 7, 16, 60])
+def test_shifted_copies_of_a_periodic_passage_go_as_word_windows_say(spark, period):
+    rng, texts = random.Random(period), []
+    for _ in range(10):
+        passage = " ".join((prose(rng, period).split() * 60)[:60])
+        heads = [prose(rng, rng.randint(1, 40), "bb") for _ in range(101)]
+        texts += [f"{head} {passage} {prose(rng, 20, 'bb')}" for head in heads]
+    rows = tuples(dedup_substrings(documents(spark, enumerate(texts))), "doc_id", "text")
+    copies = repeat_a_window(texts, texts, 50)
+    assert len(copies) == 1000 and {n for n, text in rows if text != texts[n]} <= copies
+    assert len(repeat_a_window([text for _, text in rows], texts, 50)) <= 10
+
+
 def test_odd_rows_columns_and_tables(spark):
     rng = random.Random(5)
     short, long = prose(rng, 60), prose(rng, 700_000)
