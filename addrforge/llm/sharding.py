@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,10 @@ from addrforge.operators.joins import lookup
 from addrforge.operators.merge import union_all
 from addrforge.sources.scratch import stage
 
-MAX_PASSES = 11
+# By this share a shard may outgrow its even part, so that a group's last strays can get in.
+SLACK = 0.002
+# Propagation ends when two passes in a row, one of each kind, fail to lower the cut by this share.
+_LEAST_GAIN = 0.001
 
 
 def text_size(text: str = "text") -> Column:
@@ -68,6 +71,15 @@ def _top_ups(loads: Sequence[int], amount: int) -> list[int]:
     return top_ups
 
 
+def _cut_line(rows: DataFrame, lined_up: DataFrame, loads: Sequence[int]) -> DataFrame:
+    """The rows with a ``shard``: their line, by ``before``, is cut so as to level the loads."""
+    amount = rows.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    limits = F.lit(list(accumulate(_top_ups(loads, amount)))[:-1]).cast("array<bigint>")
+    middle = F.col("before") + F.col("size") / 2
+    shard = F.size(F.filter(limits, lambda limit: limit <= middle))
+    return stage(lined_up.select(*rows.columns, shard.alias("shard")))
+
+
 @dataclass(frozen=True)
 class _Sharder:
     shards: int
@@ -94,36 +106,50 @@ class _Sharder:
         before = F.col("start") + so_far - size
         return sliced.join(starts, piece).select(*rows.columns, before.alias("before"))
 
-    def pour(self, rows: DataFrame, amount: int, loads: Sequence[int]) -> DataFrame:
-        """Give rows of this total size each a ``shard``, so as to level the present loads."""
-        limits = F.lit(list(accumulate(_top_ups(loads, amount)))[:-1]).cast("array<bigint>")
-        middle = F.col("before") + F.col("size") / 2
-        shard = F.size(F.filter(limits, lambda limit: limit <= middle))
-        lined_up = self.size_before(rows, [], [], F.col("size"), "pour")
-        return lined_up.select(*rows.columns, shard.alias("shard"))
+    def pour(self, rows: DataFrame, loads: Sequence[int]) -> DataFrame:
+        """Give the rows each a ``shard``, so as to level the present loads."""
+        return _cut_line(rows, self.size_before(rows, [], [], F.col("size"), "pour"), loads)
+
+    def pour_by_home(self, rows: DataFrame) -> DataFrame:
+        """Fill empty shards evenly, parting rows of one ``home`` only where a shard ends."""
+        homes = rows.groupBy(F.col("home").alias("doc_id")).agg(F.sum("size").alias("size"))
+        starts = self.size_before(homes, [], [], F.col("size"), "homes")
+        inside = self.size_before(rows, ["home"], [], F.col("size"), "members")
+        placed = lookup(inside, starts.selectExpr("doc_id AS home", "before AS start"), "home")
+        lined_up = placed.withColumn("before", F.expr("start + before"))
+        return _cut_line(rows, lined_up, [0] * self.shards).drop("home")
 
     def loads(self, placed: DataFrame) -> list[int]:
         """The size in each shard."""
         sizes = dict(placed.groupBy("shard").sum("size").collect())
         return [sizes.get(shard, 0) for shard in range(self.shards)]
 
-    def propagate(self, labels: DataFrame, edges: DataFrame, max_passes: int) -> DataFrame:
-        """Move documents to the shards of most of their neighbours, as far as the quotas allow."""
-        idle_passes = 0
-        for number in range(max_passes):
+    def propagate(
+        self, labels: DataFrame, edges: DataFrame, slack: float, max_passes: int | None
+    ) -> DataFrame:
+        """Move documents to the shards of most of their neighbours, as far as the quotas allow.
+
+        Returns the labels that cut the fewest links. Progress is told by that number itself, since a
+        quota may be granted that no document is small enough to use.
+        """
+        capacity = int(self.total // self.shards * (1 + slack))
+        best, fewest, idle_passes = labels, math.inf, 0
+        for number in count():
             wishes = stage(_wishes(labels, edges, number))
-            summary = wishes.groupBy("shard", "target", "on_turn").sum("size").collect()
-            room = [self.total // self.shards] * self.shards
-            for shard, _, _, size in summary:
+            summary = wishes.groupBy("shard", "target", "on_turn").sum("size", "cut").collect()
+            room, cut = [capacity] * self.shards, 0
+            for shard, _, _, size, own_cut in summary:
                 room[shard] -= size
+                cut += own_cut
+            idle_passes = 0 if cut < fewest * (1 - _LEAST_GAIN) else idle_passes + 1
+            if cut < fewest:
+                best, fewest = labels, cut
             wanted = [row for row in summary if row["shard"] != row["target"]]
-            allowed = quotas({(a, b): size for a, b, on_turn, size in wanted if on_turn}, room)
-            idle_passes = 0 if any(allowed.values()) else idle_passes + 1
-            if not wanted or idle_passes == 2:
-                break
-            if not idle_passes:
+            if not wanted or idle_passes == 2 or number == max_passes:
+                return best
+            allowed = quotas({(a, b): size for a, b, on_turn, size, _ in wanted if on_turn}, room)
+            if any(allowed.values()):
                 labels = stage(self._move(wishes, allowed, seed=f"pass {number}"))
-        return labels
 
     def _move(self, wishes: DataFrame, allowed: Mapping, seed: str) -> DataFrame:
         """Grant the wishes with the highest gain until each pair of shards has used its quota."""
@@ -142,6 +168,8 @@ class _Sharder:
 def _wishes(labels: DataFrame, edges: DataFrame, number: int) -> DataFrame:
     """Each linked document's best ``target`` shard, its ``loss`` there, and if it is ``on_turn``.
 
+    Also gives how many of its links are ``cut`` now.
+
     Neighbours that all moved at once would chase each other. So a document whose id is below all of
     its neighbours' waits in even passes, and in odd ones a changing half of the others do.
     """
@@ -154,29 +182,37 @@ def _wishes(labels: DataFrame, edges: DataFrame, number: int) -> DataFrame:
         .agg(
             F.collect_list(F.struct("votes", "lot", "target")).alias("per_shard"),
             (F.min("lowest") > F.col("doc_id")).alias("leads"),
+            F.sum("votes").alias("neighbours"),
         )
     )
     best = F.array_max("per_shard")
     own = F.filter("per_shard", lambda tally: tally["target"] == F.col("shard"))
-    loss = F.coalesce(F.get(own, 0)["votes"], F.lit(0)) - best["votes"]
+    uncut = F.zeroifnull(F.get(own, 0)["votes"])
+    loss = uncut - best["votes"]
     drawn = F.xxhash64("doc_id", F.lit(number)) < 0
     return labels.join(tallies, "doc_id", "left").select(
         *labels.columns,
         F.when(loss < 0, best["target"]).otherwise(F.col("shard")).alias("target"),
         loss.alias("loss"),
+        (F.zeroifnull("neighbours") - uncut).alias("cut"),
         (F.col("leads") | drawn if number % 2 else ~F.col("leads")).alias("on_turn"),
     )
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, shards: int, max_passes: int = MAX_PASSES
+    docs: DataFrame,
+    links: DataFrame,
+    shards: int,
+    slack: float = SLACK,
+    max_passes: int | None = None,
 ) -> DataFrame:
     """Add a ``shard`` and a gapless ``slot`` in it, both from 0, to rows (``doc_id``, ``size``).
 
-    Documents that the undirected ``links`` (``src``, ``dst``) name are first spread evenly. Then
-    they move towards their neighbours, under quotas that hold each shard to its share of the total
-    size, until none can or ``max_passes`` is reached. The unlinked ones, large before small, level
-    what unevenness is left. Balance comes first: a group too large for one shard is split. Shards
+    Documents that the undirected ``links`` (``src``, ``dst``) name are first spread evenly, those
+    with the same lowest neighbour side by side. Then they move towards their neighbours, under quotas
+    that hold each shard to its share of the total size plus ``slack``, until fewer links cease to be
+    cut or, if given, for ``max_passes``. The unlinked ones, large before small, level what unevenness
+    is left. Balance comes first: a group too large for one shard is split. Without slack, shards
     differ by a few documents' sizes at most, and by one row at most if every size is 1.
 
     Every row comes back once, with its other columns, so pass narrow ones; ``shard`` and ``slot``
@@ -194,18 +230,16 @@ def assign_shards(
     proper = links.selectExpr("bigint(src) AS src", "bigint(dst) AS dst").filter("src != dst")
     edges = stage(proper.select(both_ways).distinct())
 
-    ends = edges.select(F.col("src").alias("doc_id")).distinct()
-    linked = stage(rows.join(ends, "doc_id").groupBy("doc_id").agg(F.sum("size").alias("size")))
-    amount = linked.agg(F.zeroifnull(F.sum("size"))).first()[0]
-    labels = sharder.propagate(stage(sharder.pour(linked, amount, [0] * shards)), edges, max_passes)
+    homes = edges.groupBy(F.col("src").alias("doc_id")).agg(F.expr("min(least(src, dst)) AS home"))
+    linked = rows.join(homes, "doc_id").groupBy("doc_id", "home").agg(F.sum("size").alias("size"))
+    labels = sharder.propagate(sharder.pour_by_home(stage(linked)), edges, slack, max_passes)
 
     rows = stage(rows.join(labels.drop("size"), "doc_id", "left"))
     placed = [rows.filter("shard IS NOT NULL")]
     free = rows.filter("shard IS NULL").drop("shard")
     is_large = F.col("size") > sharder.total / max(sharder.rows, 1)
     for tier in (free.filter(is_large), free.filter(~is_large)):
-        amount = tier.agg(F.zeroifnull(F.sum("size"))).first()[0]
-        placed.append(stage(sharder.pour(tier, amount, sharder.loads(union_all(placed)))))
+        placed.append(sharder.pour(tier, sharder.loads(union_all(placed))))
 
     numbered = sharder.size_before(union_all(placed), ["shard"], [], F.lit(1), "slot")
     result = numbered.withColumns({"slot": F.col("before"), "size": F.col("given")})

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 from addrforge.llm import queries, sharding
 from tests.llm.corpus import documents, keeps_clashing_columns, with_clashing_columns
@@ -55,6 +56,37 @@ def test_a_group_with_a_third_of_the_rows_fills_one_shard_and_no_more(spark, sca
     assert max(Counter(row["shard"] for row in rows if row["doc_id"] < 300).values()) == 112
 
 
+def test_small_groups_are_cut_no_more_than_by_filling_the_shards_in_turn(spark):
+    rng, sizes, links = random.Random(4), [], []
+    for _ in range(400):
+        first, size = len(sizes), rng.randint(200, 2000)
+        sizes += [(first + n, size) for n in range(rng.randint(2, 40))]
+        links += [(n, first) for n in range(first + 1, len(sizes))]
+    in_turn, filled, total = {}, 0, sum(size for _, size in sizes)
+    for doc_id, size in sizes:
+        in_turn[doc_id], filled = 8 * filled // total, filled + size
+
+    def cut(shard):
+        return [first for n, first in links if shard[n] != shard[first]]
+
+    for slack in (sharding.SLACK, 0.008):
+        with patch.object(sharding, "_wishes", wraps=sharding._wishes) as passes:
+            rows = assign(spark, sizes, links, 8, slack=slack)
+        loads, own_cut = loads_of(rows, 8), cut({row["doc_id"]: row["shard"] for row in rows})
+        assert len(set(own_cut)) <= 7 and max(loads) < 1.02 * min(loads) and passes.call_count < 10
+    assert len(own_cut) <= len(cut(in_turn))
+
+
+def test_a_tie_keeps_a_document_in_place_or_else_is_drawn_the_same_way_each_time(spark):
+    places = [(0, 0), (1, 1), *[(n, 0 if n < 50 else 2) for n in range(2, 100)]]
+    labels = frame(spark, [(n, 1, shard) for n, shard in places], "doc_id long, size long, shard int")
+    edges = frame(spark, [(n, end) for n in range(2, 100) for end in (0, 1)], "src long, dst long")
+    first, second = (tuples(sharding._wishes(labels, edges, n), "doc_id", "target") for n in (0, 1))
+    assert first == second
+    assert {target for _, target in first[2:50]} == {0}
+    assert {target for _, target in first[50:]} == {0, 1}
+
+
 def test_quotas_pass_swaps_and_share_the_room():
     flows = {(0, 1): 10, (1, 0): 4, (2, 1): 6}
     assert sharding.quotas(flows, [0, 6, 0]) == {(0, 1): 7, (1, 0): 4, (2, 1): 3}
