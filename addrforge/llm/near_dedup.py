@@ -6,10 +6,9 @@
    documents share none, and are done.
 3. Documents that prefix lists connect form a neighbourhood, which no link can leave. There the
    lists are merged, collisions are counted, and pairs with enough are confirmed on their full sets.
-4. A large neighbourhood is cut into bounded blocks, each with a copy of its most typical document.
-   All that reach this pivot are connected without meeting each other. Only those that do not, and
-   yet share enough shingles with the rest, are then compared across blocks. So no link is lost, and
-   no list of pairs is ever made.
+4. A large neighbourhood is cut into small blocks, each with a copy of its most typical document. All
+   that reach this pivot are connected without meeting each other. If some do not, :mod:`.crowds`
+   finds the links between blocks. So no link is lost, and no list of pairs is ever made.
 """
 
 from __future__ import annotations
@@ -17,15 +16,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from addrforge.llm.batches import Ragged, map_slices
 from addrforge.llm.columns import fold, id_and_text, unfold
+from addrforge.llm.crowds import CrowdJoin, relabel
 from addrforge.llm.shingles import BlockJoin, Similarity
 from addrforge.operators.graph import connected_components
 from addrforge.operators.joins import lookup
-from addrforge.sources.scratch import release_shuffles, stage
+from addrforge.operators.merge import union_all
+from addrforge.sources.scratch import release_shuffles, stage, stage_result
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -35,8 +36,8 @@ BLOCK_BYTES = 4 << 20
 
 # A posting's key holds the coordinate in 16 bits and this many 16-bit parts of the value.
 _VALUE_PARTS = 3
-# Blocks are made this small until a neighbourhood has enough of them to occupy many tasks.
-_SMALL_BLOCK_DOCS, _ENOUGH_BLOCKS = 64, 32
+# Blocks of about this many documents spread a neighbourhood evenly over any number of tasks.
+_BLOCK_DOCS = 32
 _TEXT = ["doc_id", "text_hash"]
 
 
@@ -108,120 +109,57 @@ def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
     return components.selectExpr("node AS doc_id", "component AS neighbourhood")
 
 
-def _block_count(counted: Column, block_bytes: int) -> Column:
-    """An aggregate: into how many blocks the ``counted`` documents of a neighbourhood are cut."""
-    by_size = F.ceil(F.sum(F.when(counted, F.col("weight")).otherwise(0)) / block_bytes)
-    by_count = F.least(F.ceil(F.count_if(counted) / _SMALL_BLOCK_DOCS), F.lit(_ENOUGH_BLOCKS))
-    return F.least(F.greatest(by_size, by_count), F.count_if(counted))
-
-
-def _connect(rows: pa.Table, similarity: Similarity) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Join one tile. Returns its rows, the most typical first, and their new labels."""
-    ordered = rows.sort_by([("typicality", "descending"), ("doc_id", "descending")])
-    tile = ordered.combine_chunks().to_batches()[0]
-    probing, posted = (tile[side].to_numpy(zero_copy_only=False) for side in ("probing", "posted"))
-    join = BlockJoin(similarity, tile["text"], Ragged.of_lists(tile["prefix"]), posted)
-    return tile, join.connect(tile["label"].to_numpy(), probing)
-
-
-def _join_inside_blocks(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Each member's ``label`` after joining its own block, and whether it is ``with_pivot``."""
-
-    def join(rows: pa.Table) -> pa.Table:
-        tile, labels = _connect(rows, similarity)
-        with_pivot = labels == labels[0]
-        labels[with_pivot] = tile["doc_id"][0].as_py()
-        found = pa.table({"doc_id": tile["doc_id"], "label": labels, "with_pivot": with_pivot})
-        return found.filter(tile["at_home"])
-
-    plans = members.groupBy("neighbourhood").agg(
-        _block_count(F.lit(True), block_bytes).alias("blocks"),
-        F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("pivot"),
-    )
-    home = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.expr("doc_id = pivot"), everywhere).otherwise(F.array(home))
-    roles = {"label": F.col("doc_id"), "probing": F.lit(True), "posted": F.lit(True)}
-    return (
-        lookup(members, plans, "neighbourhood")
-        .withColumn("block", F.explode(blocks))
-        .withColumns(roles | {"at_home": F.col("block") == home})
-        .groupBy("neighbourhood", "block")
-        .applyInArrow(join, "doc_id bigint, label bigint, with_pivot boolean")
-    )
-
-
-def _still_linkable(labelled: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """The members that may have a link outside their block that matters.
-
-    Shingles that no other member holds cannot overlap, and no partner is smaller than the smallest
-    member. That rules out, in one pass, most of a crowd that merely shares a passage or a template.
-    """
-
-    def list_shingles(batch: pa.RecordBatch) -> dict:
-        sizes = batch["n_shingles"].to_numpy()
-        holders = {
-            name: batch[name].to_numpy().repeat(sizes) for name in ("neighbourhood", "doc_id")
-        }
-        shingles = np.concatenate(list(similarity.shingle_sets(batch["text"])))
-        return holders | {"shingle": shingles.view(np.int64)}
-
-    is_open = (_block_count(F.lit(True), block_bytes) > 1) & ~F.bool_and("with_pivot")
-    crowds = labelled.groupBy("neighbourhood").agg(
-        is_open.alias("is_open"), F.min("n_shingles").alias("fewest")
-    )
-    crowded = stage(lookup(labelled, crowds.filter("is_open"), "neighbourhood", "inner"))
-    unshared = (
-        map_slices(crowded, list_shingles, "neighbourhood bigint, doc_id bigint, shingle bigint")
-        .groupBy("neighbourhood", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-        .filter("holders = 1")
-        .groupBy("doc_id")
-        .count()
+def _plan_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """The neighbourhoods that need several ``blocks``, each with the ``doc_id`` of its pivot."""
+    by_size, by_count = F.ceil(F.sum("weight") / block_bytes), F.ceil(F.count("*") / _BLOCK_DOCS)
+    return stage(
+        members.groupBy("neighbourhood")
+        .agg(
+            F.greatest(by_size, by_count).alias("blocks"),
+            F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("doc_id"),
+        )
+        .filter("blocks > 1")
     )
-    overlap = F.col("n_shingles") - F.zeroifnull("count")
-    possible = similarity.reached(overlap, F.col("n_shingles") + F.greatest("fewest", overlap))
-    return crowded.join(unshared, "doc_id", "left").filter(possible).select(*labelled.columns)
-
 
-def _join_across_blocks(labelled: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Links (``src``, ``dst``) between labels, which strays find outside their own block.
 
-    Strays are the members that did not reach the pivot. They are dealt into the first blocks and
-    the others into the later ones, and a tile joins a block of strays to itself or to a later
-    block.
-    """
+def _join_inside_blocks(members: DataFrame, plans: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member's ``label`` after joining its own block. All that reach the pivot take its id."""
 
     def join(rows: pa.Table) -> pa.Table:
-        tile, labels = _connect(rows, similarity)
-        links = np.unique(np.stack([tile["label"].to_numpy(), labels]), axis=1)
-        return pa.table(list(links[:, links[0] != links[1]]), names=["src", "dst"])
-
-    plans = labelled.groupBy("neighbourhood").agg(
-        _block_count(~F.col("with_pivot"), block_bytes).alias("strays"),
-        _block_count(F.col("with_pivot"), block_bytes).alias("others"),
-    )
-    home = "if(with_pivot, strays + pmod(xxhash64(doc_id), others), pmod(xxhash64(doc_id), strays))"
-    partners = "sequence(0L, strays + if(with_pivot, 0, others) - 1)"
+        ordered = rows.sort_by([("typicality", "descending"), ("doc_id", "descending")])
+        block = ordered.combine_chunks().to_batches()[0]
+        ids = block["doc_id"].to_numpy()
+        labels = BlockJoin(similarity, block["text"], Ragged.of_lists(block["prefix"])).connect(ids)
+        labels[labels == labels[0]] = ids[0]
+        found = pa.table({"neighbourhood": block["neighbourhood"], "doc_id": ids, "label": labels})
+        return found.filter(block["at_home"])
+
+    home = F.zeroifnull(F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    placed = lookup(members, plans.drop("doc_id"), "neighbourhood").withColumn("block", home)
+    pivots = members.join(plans.drop("neighbourhood"), "doc_id")
+    blocks = placed.select("neighbourhood", "block").distinct()
+    visits = lookup(blocks, pivots, "neighbourhood", "inner").filter(F.col("block") != home)
     return (
-        lookup(labelled, plans.filter("strays > 0"), "neighbourhood", "inner")
-        .withColumn("home", F.expr(home))
-        .withColumn("partner", F.explode(F.expr(partners)))
-        .withColumns({"probing": F.expr("home <= partner"), "posted": F.expr("home >= partner")})
-        .groupBy("neighbourhood", F.least("home", "partner"), F.greatest("home", "partner"))
-        .applyInArrow(join, "src bigint, dst bigint")
+        placed.unionByName(visits)
+        .withColumn("at_home", F.col("block") == home)
+        .groupBy("neighbourhood", "block")
+        .applyInArrow(join, "neighbourhood bigint, doc_id bigint, label bigint")
     )
 
 
 def _components(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """For each member, as ``first``, the smallest id that confirmed links lead to."""
-    labels = stage(_join_inside_blocks(members, similarity, block_bytes))
-    linkable = _still_linkable(members.join(labels, "doc_id"), similarity, block_bytes)
-    links = stage(_join_across_blocks(linkable, similarity, block_bytes))
-    if not links.isEmpty():
-        merged = connected_components(links).withColumnRenamed("node", "label")
-        labels = lookup(labels, merged, "label")
-        labels = labels.withColumn("label", F.coalesce("component", "label"))
+    plans = _plan_blocks(members, block_bytes)
+    labels = stage(_join_inside_blocks(members, plans, similarity))
+    is_divided = F.expr("min(label) != max(label) AS is_divided")
+    divided = labels.groupBy("neighbourhood").agg(is_divided).filter("is_divided")
+    crowds = stage(plans.join(divided, "neighbourhood").select("neighbourhood"))
+    if not crowds.isEmpty():
+        crowded = lookup(members, crowds, "neighbourhood", "inner")
+        texts = crowded.selectExpr("neighbourhood AS list", "doc_id", "n_shingles", "text")
+        labelled = stage(texts.join(labels.drop("neighbourhood"), "doc_id"))
+        if links := list(CrowdJoin(similarity, block_bytes).links(labelled)):
+            labels = relabel(labels, union_all(links))
     smallest = labels.groupBy("label").agg(F.min("doc_id").alias("smallest"))
     return lookup(labels, smallest, "label").selectExpr("doc_id AS first", "smallest")
 
@@ -274,12 +212,33 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def _former_copies(docs: DataFrame, originals: DataFrame, **options) -> DataFrame:
+    """The ids of documents whose original is in one group with that of an earlier document."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.array(F.length(line), F.xxhash64(line)))
+    longest = id_and_text(docs).select("doc_id", F.array_max(lines)[1].alias("line"))
+    former = id_and_text(originals).select("doc_id", F.explode(lines).alias("line"))
+    traced = longest.intersect(former.selectExpr("doc_id", "line[1]")).select("doc_id")
+    groups = stage(near_duplicates(originals, **options).join(traced, "doc_id"))
+    firsts = groups.groupBy("component_id").agg(F.min("doc_id").alias("first"))
+    return lookup(groups, firsts, "component_id").filter("doc_id > first").select("doc_id")
+
+
+def drop_near_duplicates(docs: DataFrame, originals: DataFrame | None = None, **options) -> DataFrame:
     """One row, with all its columns, for each document that :func:`near_duplicates` keeps.
 
+    Removing repeated lines leaves of a near copy just the lines in which it differs. So the texts
+    from before that may be given as ``originals``, and then only the first of the documents stays
+    whose originals are one group. An original counts if it has the document's id and longest line.
+
     Rows without an id take no part and all stay.
     """
-    kept = stage(near_duplicates(docs, **options).filter("kept").select(*_TEXT))
+    spark = docs.sparkSession
+    copies = docs.selectExpr("bigint(doc_id) AS doc_id").limit(0)
+    if originals is not None:
+        copies = stage_result(spark, lambda: _former_copies(docs, originals, **options))
+        release_shuffles(spark)
+    firsts = near_duplicates(docs, **options).filter("kept").select(*_TEXT)
+    kept = stage(firsts.join(copies, "doc_id", "left_anti"))
     rows = fold(docs).withColumn("text_hash", F.xxhash64("text"))
     survivors = rows.join(kept, _TEXT, "left_semi").dropDuplicates(_TEXT)
     return unfold(survivors.unionByName(rows.filter("doc_id IS NULL")), docs)

@@ -80,9 +80,7 @@ class Similarity:
 class BlockJoin:
     """The posting lists of a bounded number of documents, with their signatures and full sets."""
 
-    def __init__(
-        self, similarity: Similarity, texts: pa.Array, prefixes: Ragged, posted: np.ndarray
-    ):
+    def __init__(self, similarity: Similarity, texts: pa.Array, prefixes: Ragged):
         self._similarity = similarity
         sets = list(similarity.shingle_sets(texts))
         self._signatures = np.array([similarity.signature(shingles) for shingles in sets])
@@ -94,18 +92,17 @@ class BlockJoin:
         self._marks = np.zeros(len(holders), bool)
         keys, numbers = np.unique(prefixes.values, return_inverse=True)
         self._prefixes = Ragged(numbers, prefixes.offsets)
-        listed = posted[prefixes.owners]
-        self._lists = Ragged.grouped(prefixes.owners[listed], numbers[listed], len(keys))
+        self._lists = Ragged.grouped(prefixes.owners, numbers, len(keys))
 
-    def connect(self, labels: np.ndarray, probing: np.ndarray) -> np.ndarray:
-        """The labels after each probing document has joined the posted ones that it resembles.
+    def connect(self, labels: np.ndarray) -> np.ndarray:
+        """The labels after each document has joined the earlier ones that it resembles.
 
         Documents that have one label already are never compared. Joined labels become the smallest.
         """
         labels = labels.copy()
-        for doc in np.flatnonzero(probing):
+        for doc in range(len(labels)):
             others = np.flatnonzero(np.bincount(self._lists.take(self._prefixes[doc]).values))
-            others = others[(labels[others] != labels[doc]) & ((others < doc) | ~probing[others])]
+            others = others[(labels[others] != labels[doc]) & (others < doc)]
             others = self._colliding(doc, others)
             # The likeliest partner goes first, since a link to it spares the rest of its group.
             for tried in (others[:1], others[1:]):
