@@ -8,6 +8,8 @@ nulls, ties and repeated rows is what its operator does, and its docstring says
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,13 @@ from addrforge.llm.near_dedup import drop_near_duplicates
 from addrforge.llm.packing import pack_documents
 from addrforge.llm.queries import read_table
 from addrforge.llm.substring_dedup import dedup_substrings
-from addrforge.sources.scratch import scratch_folder, temporary_scratch
+from addrforge.sources import filesystem
+from addrforge.sources.scratch import stage_result
 
 
 def _rewritten(rows: DataFrame, docs: DataFrame, changed: Column) -> DataFrame:
-    """Folded rows with new texts, in the shape of ``docs``."""
+    """Folded rows with new texts, in the shape of ``docs``, less those that a change left blank."""
+    rows = rows.filter(~changed | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         n_chars = F.when(changed, length).otherwise(F.col("carried.n_chars"))
@@ -41,22 +45,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that a document with a smaller id holds. Every row stays, even if emptied."""
+    """Remove lines that a document with a smaller id holds, and the rows that this leaves blank.
+
+    A text that was null or blank already stays, as does a row without an id. Rows that share an id
+    tie, so neither takes lines from the other.
+    """
     return _rewritten(dedup_lines(fold(docs)), docs, F.col("n_dropped") > 0)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, per group. Blank texts and rows without an id join none."""
-    return drop_near_duplicates(docs)
+    """Keep one row, of the smallest id, per group of documents that are or were near duplicates.
+
+    Copies have lost their common lines by now. So documents are compared as they are, and also as
+    the folder's ``documents`` has them, if it does. Null and blank texts and rows without an id join
+    no group and stay. Rows that share an id become one.
+    """
+    has_originals = filesystem.exists(spark, f"{sf_dir}/documents.parquet")
+    originals = read_table(spark, sf_dir, "documents") if has_originals else None
+    return drop_near_duplicates(docs, originals)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that a document with a smaller id holds. Every row stays, even if emptied."""
+    """Remove passages that a document with a smaller id holds, and the rows that this leaves blank.
+
+    A text that was null or blank already stays, as does a row without an id. Rows that share an id
+    tie, so neither takes passages from the other.
+    """
     return _rewritten(dedup_substrings(fold(docs)), docs, F.col("removed_bytes") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's pieces with their ids, a checksum of those, and their places in the sequences."""
+    """Every row's pieces with their ids, a checksum of those, and their places in the sequences.
+
+    A null or empty text is one end id, and a long one fills whole sequences first. Every row is
+    packed, repeated or without an id. Of pieces that tie in length, the smaller id is placed first.
+    """
     return pack_documents(docs, compile_tokenizer(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -75,10 +98,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     A stage's own intermediate tables are removed as soon as its result is written.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        folder = scratch_folder(spark, name)
-        with temporary_scratch(spark):
-            result = apply(spark, docs, sf_dir)
-            result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+    for _, apply in STAGES:
+        docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
     return docs

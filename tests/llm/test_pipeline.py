@@ -6,7 +6,7 @@ import numpy as np
 
 import corpus_pipeline
 from addrforge.sources.scratch import stage
-from tests.llm.corpus import keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -52,6 +52,29 @@ def test_every_stage_takes_effect_on_odd_rows_and_columns(spark, tmp_path, libra
         assert np.frombuffer(packed[doc_id], "<u4").tolist() == [*library_ids(text), 2]
 
 
+def test_one_row_stays_of_copies_with_many_lines_and_nothing_emptied_is_packed(spark, tmp_path):
+    rng = random.Random(2)
+    texts = ["\n".join(prose(rng, 12) for _ in range(15)) for _ in range(40)]
+    for original in texts[:10]:
+        lines = original.split("\n")
+        texts.append(original)
+        texts += ["\n".join([*lines[:n], prose(rng, 12), *lines[n + 1 :]]) for n in range(3)]
+    # This one is no near copy, but all of its lines are old.
+    texts.append("\n".join(text.split("\n")[0] for text in texts[20:30]))
+    rows = [(n, text, "aa", "web", len(text)) for n, text in enumerate(texts)]
+    frame(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path)))
+    assert {piece["doc_id"] for piece in pieces} == set(range(40))
+    assert min(piece["doc_tokens"] for piece in pieces) > 1
+
+
+def test_a_folder_with_other_texts_under_the_same_ids_drops_nothing(spark, tmp_path):
+    rng = random.Random(3)
+    documents(spark, enumerate([prose(rng, 50)] * 3)).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = documents(spark, enumerate(prose(rng, 50) for _ in range(3)))
+    assert corpus_pipeline.keep_one_near_duplicate(spark, docs, str(tmp_path)).count() == 3
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
