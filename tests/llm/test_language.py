@@ -1,14 +1,17 @@
-"""Held-out accuracy and rejection of the language classifier."""
+"""The language classifier against plain cosines, and its held-out accuracy and rejection."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from addrforge.errors import RejectedInputError
-from addrforge.llm import queries
+from addrforge.llm import language, queries
 from addrforge.llm.language import fit_languages, held_out, identify_languages
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import frame, rows_of, stored, tuples
@@ -35,6 +38,42 @@ def test_held_out_documents_are_recognised(spark, sample_dir):
     assert np.mean([row["rejected"] for row in rows]) < 0.05
 
 
+def plain_counts(text):
+    """The hashed n-grams of a text, one position at a time."""
+    data = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    return Counter(
+        int.from_bytes(data[start : start + n].ljust(n), "little") * factor % 2**32 >> 19
+        for start in range(len(data) - 1)
+        for n, factor in language._MULTIPLIERS.items()
+    )
+
+
+def unit(vector):
+    length = math.hypot(*vector.values())
+    return Counter({feature: value / length for feature, value in vector.items()})
+
+
+def test_scores_are_plain_cosines_of_tf_idf_vectors(spark):
+    rng = random.Random(7)
+    rows = [(n, prose(rng, 40, lang), lang) for n, lang in enumerate(["aa", "bb", "cc"] * 15)]
+    holders = Counter(feature for _, text, _ in rows for feature in plain_counts(text))
+
+    def vector(text):
+        idf = {f: math.log((1 + len(rows)) / (1 + holders[f])) + 1 for f in plain_counts(text)}
+        return unit({f: count * idf[f] for f, count in plain_counts(text).items()})
+
+    centroids = {
+        lang: unit(sum((vector(text) for _, text, own in rows if own == lang), Counter()))
+        for lang in ("aa", "bb", "cc")
+    }
+    texts = [f"{prose(rng, n, lang).title()}, 12 {prose(rng, 3)}!" for n, _, lang in rows]
+    fitted = fit_languages(frame(spark, rows, LABELLED), centroids=1)
+    for row in rows_of(identify_languages(documents(spark, enumerate(texts)), fitted)):
+        own = vector(row["text"])
+        score, lang = max((sum(own[f] * c[f] for f in own), lang) for lang, c in centroids.items())
+        assert (row["lang_pred"], row["score"]) == (lang, pytest.approx(score, abs=1e-5))
+
+
 def test_held_out_labels_and_partitioning_change_nothing(spark, small_dir, tmp_path):
     docs = queries.read_table(spark, small_dir, "documents")
     relabelled = docs.withColumn("lang", F.when(held_out(), "xx").otherwise(F.col("lang")))

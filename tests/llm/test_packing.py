@@ -46,6 +46,16 @@ def test_the_query_covers_every_id_once_with_little_padding(spark, sample_dir, l
     assert max(lengths) <= 4096 and sum(lengths) / (4096 * len(lengths)) > 0.99
 
 
+def test_the_query_places_pieces_as_a_plain_best_fit_decreasing_does(spark, sample_dir):
+    pieces, filled = rows_of(queries.pack_sequences(spark, sample_dir)), [0]
+    for piece in sorted(pieces, key=lambda p: (-p["length"], p["doc_id"], p["start"])):
+        fullest = max(ids for ids in filled if ids + piece["length"] <= 4096)
+        assert piece["offset"] == fullest
+        filled[filled.index(fullest)] += piece["length"]
+        filled += [0] * (fullest == 0)
+    assert sorted(sequence_lengths(pieces).values()) == sorted(filled[:-1])
+
+
 def test_sequences_give_the_documents_back_from_any_partitioning(spark, library_ids):
     rng = random.Random(2)
     texts = [None, "", "a " * 47, "a " * 48, prose(rng, 30_000)]
