@@ -57,7 +57,7 @@ def _covering(tokens: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
 
 def _counted(groups: Ragged) -> tuple[Ragged, np.ndarray]:
     """The distinct ids of each group, and how often it holds each."""
-    keys = np.sort(groups.owners << 32 | groups.values)
+    keys = np.sort(groups.owners << 32 | groups.values, kind="stable")
     starts = run_starts(keys)
     sizes = np.bincount(keys[starts] >> 32, minlength=len(groups))
     return Ragged(keys[starts] & 0xFFFFFFFF, offsets_of(sizes)), np.diff(starts, append=len(keys))
@@ -79,7 +79,7 @@ class Alignment:
         (left, a_ends), (right, b_ends) = _token_table(a, a_widths), _token_table(b, b_widths)
         forward = left["token"].to_numpy() << 32 | _covering(left, right)
         backward = _covering(right, left) << 32 | right["token"].to_numpy()
-        both = np.sort(np.concatenate([forward, backward]))
+        both = np.sort(np.concatenate([forward, backward]), kind="stable")
         pairs = both[run_starts(both)]
         a_tokens, b_tokens = pairs >> 32, pairs & 0xFFFFFFFF
         return Alignment(a, b, a_tokens, b_tokens, a_ends[a_tokens] == b_ends[b_tokens])

@@ -2,14 +2,16 @@
 
 Neither lets a token reach from a visible character over the space that follows it. So texts are cut
 into stretches at such spaces, and the libraries encode each distinct stretch of a batch only once.
+Side A takes plain Latin words to ``tiktoken`` in one long run, which gives the same ids much sooner.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 from pathlib import Path
 
@@ -17,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from addrforge.llm.batches import Ragged, offsets_of
@@ -28,14 +31,23 @@ _STRETCHES_PER_CALL = 4096
 _SPANS_A_CUT = re.compile(rb"[^\s\x80-\xbf] ")
 # A byte-level vocabulary writes these bytes as themselves, and the others in order from U+0100.
 _PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
+# Where a byte-level tokenizer cuts a text before it merges.
+_CUTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# In UTF-8, the visible characters up to U+023F, whose classes are the same in all Unicode versions.
+_LATIN = r"(?:[!-~]|[\xC3-\xC8][\x80-\xBF])"
+_PLAIN_STRETCH = rf"^ (?:\n*{_LATIN}){{1,64}}$"
 
 
 @dataclass(frozen=True)
 class Side:
-    """One tokenizer: the bytes of each of its ids, and its function from texts to lists of ids."""
+    """One tokenizer: the bytes of each of its ids, and its function from texts to lists of ids.
+
+    It may have a quicker one for a run of plain stretches.
+    """
 
     token_bytes: pa.Array
     tokenize: Callable[[list[str]], Sequence[Sequence[int]]]
+    tokenize_plain: Callable[[str], np.ndarray] | None = None
 
     @property
     def widths(self) -> np.ndarray:
@@ -44,15 +56,26 @@ class Side:
 
     def encode(self, stretches: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The ids of each stretch, and whether their bytes give the stretch back."""
+        ids = self._one_by_one(stretches) if self.tokenize_plain is None else self._mixed(stretches)
+        faithful = pc.equal(ids.spelt_with(self.token_bytes), stretches)
+        return ids, faithful.to_numpy(zero_copy_only=False)
+
+    def _mixed(self, stretches: pa.Array) -> Ragged:
+        is_plain = pc.match_substring_regex(stretches, _PLAIN_STRETCH).to_numpy(zero_copy_only=False)
+        data = Ragged.of_bytes(stretches)
+        plain, others = data.where(np.repeat(is_plain, data.lengths)), np.flatnonzero(~is_plain)
+        ids = self.tokenize_plain(plain.values.tobytes().decode()).astype(np.int32)
+        offsets = np.searchsorted(offsets_of(self.widths[ids]), plain.offsets)
+        return Ragged(ids, offsets).replace(others, self._one_by_one(stretches.take(others)))
+
+    def _one_by_one(self, stretches: pa.Array) -> Ragged:
         values, lengths = [np.zeros(0, np.int32)], []
         for start in range(0, len(stretches), _STRETCHES_PER_CALL):
             part = stretches[start : start + _STRETCHES_PER_CALL].to_numpy(zero_copy_only=False)
             lists = self.tokenize([stretch.decode(errors="replace") for stretch in part])
             values.append(np.fromiter(chain.from_iterable(lists), np.int32))
             lengths.extend(map(len, lists))
-        ids = Ragged(np.concatenate(values), offsets_of(np.array(lengths, np.int64)))
-        faithful = pc.equal(ids.spelt_with(self.token_bytes), stretches)
-        return ids, faithful.to_numpy(zero_copy_only=False)
+        return Ragged(np.concatenate(values), offsets_of(np.array(lengths, np.int64)))
 
 
 @dataclass(frozen=True)
@@ -74,6 +97,14 @@ class TokenizerPair:
         return _byte_side(self.byte_definition), _piece_side(self.piece_model)
 
 
+def _merges_by_id(definition: dict) -> bool:
+    """Whether texts are cut in the usual way, and then merged in the order of the resulting ids."""
+    cutting, vocabulary = definition["pre_tokenizer"] or {}, definition["model"]["vocab"]
+    merged = [vocabulary["".join(pair).replace(" ", "")] for pair in definition["model"]["merges"]]
+    is_usual = cutting.get("type") == "ByteLevel" and cutting.get("use_regex", True)
+    return is_usual and not definition["normalizer"] and merged == sorted(merged)
+
+
 def _byte_side(definition: str) -> Side:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     library = tokenizers.Tokenizer.from_str(definition)
@@ -88,7 +119,12 @@ def _byte_side(definition: str) -> Side:
     def tokenize(texts: list[str]) -> list[list[int]]:
         return [found.ids for found in library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return _checked_side(token_bytes, tokenize)
+    side = _checked_side(token_bytes, tokenize)
+    if not _merges_by_id(json.loads(definition)):
+        return side
+    ranks = {token: number for number, token in enumerate(token_bytes)}
+    quick = tiktoken.Encoding("own", pat_str=_CUTS, mergeable_ranks=ranks, special_tokens={})
+    return replace(side, tokenize_plain=quick.encode_to_numpy)
 
 
 def _piece_side(model: bytes) -> Side:
