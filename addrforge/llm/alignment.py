@@ -1,9 +1,9 @@
 """Align the tokens that two tokenizers give one text, as cross-tokenizer distillation needs.
 
 Per batch, an as-of merge keyed by document finds, for each token's start, the other side's token
-that covers it. Both directions together are all overlapping pairs, and a pair with equal ends closes
-a *group*: the shortest run of bytes that both sides spell with whole tokens. An A token and a B
-token of one group are *linked*.
+that covers it. Both directions together are all overlapping pairs, and a pair with equal ends
+closes a *group*: the shortest run of bytes that both sides spell with whole tokens. An A token and
+a B token of one group are *linked*.
 """
 
 from __future__ import annotations
@@ -201,7 +201,8 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     pairs = aligned.select(F.inline("links")).groupBy("a_id", "b_id")
     counts = stage(pairs.agg(F.count("*").alias("documents")))
     highest = counts.groupBy("a_id").agg(F.max("documents").alias("highest"))
-    return lookup(counts, highest, "a_id").selectExpr(*counts.columns, "documents = highest is_best")
+    is_best = "documents = highest AS is_best"
+    return lookup(counts, highest, "a_id").selectExpr(*counts.columns, is_best)
 
 
 def rate_links(aligned: DataFrame, common_pairs: int = COMMON_PAIRS) -> DataFrame:

@@ -1,8 +1,9 @@
 """Finish the near-duplicate join of crowds: neighbourhoods that span many blocks.
 
 Pages of one template all pass the signatures' match threshold, so only their shingles tell them
-apart. These are condensed first. Shingles with the very same holders become one weighted *piece*, and
-unshared ones vanish, so a page is a handful of numbers from which overlaps still follow exactly.
+apart. These are condensed first. Shingles with the very same holders become one weighted *piece*,
+and unshared ones vanish, so a page is a handful of numbers from which overlaps still follow
+exactly.
 
 A crowd starts as one *list* of members. Each pass then does this to every list:
 
@@ -38,7 +39,7 @@ _LEAST_WEIGHT = 4096
 _PIECE_BYTES = 24
 _PIECES_PER_STEP = 256
 _MEMBER = ["doc_id", "label", "n_shingles", "pieces", "weight"]
-# In a list, a member shares at most ``reach`` shingles with a partner that it meets nowhere earlier.
+# In a list, a member shares at most ``reach`` shingles with a partner met nowhere earlier.
 # Of these, ``undecided`` are in pieces more common than those that led to the list.
 _POSTING = ["list", "reach", "undecided", *_MEMBER]
 
@@ -95,7 +96,7 @@ class CrowdJoin:
     block_bytes: int
 
     def links(self, members: DataFrame) -> Iterator[DataFrame]:
-        """Tables of links between labels, which together connect all alike members of a ``list``."""
+        """Tables of links between labels, which connect all alike members of each ``list``."""
         postings = stage(self._condense(members))
         while not (postings := stage(self._open(postings))).isEmpty():
             found = self._join(self._in_blocks(postings))
@@ -109,7 +110,7 @@ class CrowdJoin:
             postings = self._split(judged.filter(~F.col("whole") & is_costly))
 
     def _condense(self, members: DataFrame) -> DataFrame:
-        """Each member's ``pieces``, each with its ``size`` and the ``rest`` from it on by rarity."""
+        """Each member's ``pieces``, with their ``size`` and the ``rest`` from each on by rarity."""
         list_shingles = partial(_list_shingles, self.similarity)
         held = map_slices(members, list_shingles, "list bigint, doc_id bigint, name bigint")
         pieces = stage(
@@ -164,7 +165,8 @@ class CrowdJoin:
     def _open(self, postings: DataFrame) -> DataFrame:
         """The postings that could be like their list's smallest anchor, with that list's plan."""
         planned = lookup(postings.select(*_POSTING), self._plans(postings), "list", "inner")
-        return planned.filter(self.similarity.reached(F.col("reach"), F.expr("n_shingles + fewest")))
+        could_link = self.similarity.reached(F.col("reach"), F.expr("n_shingles + fewest"))
+        return planned.filter(could_link)
 
     def _split(self, postings: DataFrame) -> DataFrame:
         """Post each member under every piece that could be the next it shares with a partner.

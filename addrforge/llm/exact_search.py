@@ -28,7 +28,7 @@ def _remaining_lengths(columns: np.ndarray, step: int) -> np.ndarray:
 
 
 def _narrowed(numbers: np.ndarray) -> np.ndarray:
-    """As 64-bit integers. A vector that this clips is still too long to be safe with any but zero."""
+    """As 64-bit integers. A vector that this clips stays too long to be safe with any but zero."""
     return np.clip(numbers, -_SAFE_PRODUCT, _SAFE_PRODUCT).astype(np.int64)
 
 

@@ -140,7 +140,8 @@ def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
     scaled, floor = matrix / trace, 16 * _EPSILON
     inertia = Inertia(scaled)
     places = inertia.locate(inertia.above([floor])[0], floor, 2.0)
-    found = [eigenpairs_between(scaled, inertia, *ends) for ends in _intervals(places, count, floor)]
+    intervals = _intervals(places, count, floor)
+    found = [eigenpairs_between(scaled, inertia, *ends) for ends in intervals]
     values, vectors = (np.concatenate(parts, axis=-1)[..., :count] for parts in zip(*found))
     signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(len(values))])
     return values * trace, vectors * signs

@@ -114,7 +114,7 @@ class Codebooks:
     def nearest_cells(
         self, query: np.ndarray, sizes: np.ndarray, budget: int
     ) -> tuple[np.ndarray, float]:
-        """The nearest occupied cells that together hold ``budget`` entries, and how far they reach."""
+        """The nearest occupied cells that hold ``budget`` entries, and how far they reach."""
 
         def within_budget() -> tuple[np.ndarray, float]:
             cells, distances = map(np.concatenate, zip(*seen, strict=True))
@@ -174,7 +174,8 @@ class MultiIndex:
         block_rows = vectors.rows_per_block(self.entries, count, dimensions, block_values)
 
         def open_block(rows: pa.Table):
-            ids, matrix = rows["vec_id"].to_numpy(), vectors.to_matrix(rows["embedding"], dimensions)
+            ids = rows["vec_id"].to_numpy()
+            matrix = vectors.to_matrix(rows["embedding"], dimensions)
             cells, cell_numbers = np.unique(rows["cell"].to_numpy(), return_inverse=True)
 
             def rerank(probes: pa.RecordBatch) -> vectors.Matches:

@@ -6,9 +6,9 @@
    documents share none, and are done.
 3. Documents that prefix lists connect form a neighbourhood, which no link can leave. There the
    lists are merged, collisions are counted, and pairs with enough are confirmed on their full sets.
-4. A large neighbourhood is cut into small blocks, each with a copy of its most typical document. All
-   that reach this pivot are connected without meeting each other. If some do not, :mod:`.crowds`
-   finds the links between blocks. So no link is lost, and no list of pairs is ever made.
+4. A large neighbourhood is cut into small blocks, each with a copy of its most typical document.
+   All that reach this pivot are connected without meeting each other. If some do not,
+   :mod:`.crowds` finds the links between blocks. So no link is lost, and no list of pairs is made.
 """
 
 from __future__ import annotations
@@ -214,7 +214,8 @@ def near_duplicates(
 
 def _former_copies(docs: DataFrame, originals: DataFrame, **options) -> DataFrame:
     """The ids of documents whose original is in one group with that of an earlier document."""
-    lines = F.transform(F.split("text", "\n"), lambda line: F.array(F.length(line), F.xxhash64(line)))
+    split = F.split("text", "\n")
+    lines = F.transform(split, lambda line: F.array(F.length(line), F.xxhash64(line)))
     longest = id_and_text(docs).select("doc_id", F.array_max(lines)[1].alias("line"))
     former = id_and_text(originals).select("doc_id", F.explode(lines).alias("line"))
     traced = longest.intersect(former.selectExpr("doc_id", "line[1]")).select("doc_id")
@@ -223,7 +224,9 @@ def _former_copies(docs: DataFrame, originals: DataFrame, **options) -> DataFram
     return lookup(groups, firsts, "component_id").filter("doc_id > first").select("doc_id")
 
 
-def drop_near_duplicates(docs: DataFrame, originals: DataFrame | None = None, **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, originals: DataFrame | None = None, **options
+) -> DataFrame:
     """One row, with all its columns, for each document that :func:`near_duplicates` keeps.
 
     Removing repeated lines leaves of a near copy just the lines in which it differs. So the texts

@@ -129,8 +129,8 @@ class _Sharder:
     ) -> DataFrame:
         """Move documents to the shards of most of their neighbours, as far as the quotas allow.
 
-        Returns the labels that cut the fewest links. Progress is told by that number itself, since a
-        quota may be granted that no document is small enough to use.
+        Returns the labels that cut the fewest links. Progress is told by that number itself, since
+        a quota may be granted that no document is small enough to use.
         """
         capacity = int(self.total // self.shards * (1 + slack))
         best, fewest, idle_passes = labels, math.inf, 0
@@ -209,11 +209,12 @@ def assign_shards(
     """Add a ``shard`` and a gapless ``slot`` in it, both from 0, to rows (``doc_id``, ``size``).
 
     Documents that the undirected ``links`` (``src``, ``dst``) name are first spread evenly, those
-    with the same lowest neighbour side by side. Then they move towards their neighbours, under quotas
-    that hold each shard to its share of the total size plus ``slack``, until fewer links cease to be
-    cut or, if given, for ``max_passes``. The unlinked ones, large before small, level what unevenness
-    is left. Balance comes first: a group too large for one shard is split. Without slack, shards
-    differ by a few documents' sizes at most, and by one row at most if every size is 1.
+    with the same lowest neighbour side by side. Then they move towards their neighbours, under
+    quotas that hold each shard to its share of the total size plus ``slack``, until fewer links
+    cease to be cut or, if given, for ``max_passes``. The unlinked ones, large before small, level
+    what unevenness is left. Balance comes first: a group too large for one shard is split. Without
+    slack, shards differ by a few documents' sizes at most, and by one row at most if every size is
+    1.
 
     Every row comes back once, with its other columns, so pass narrow ones; ``shard`` and ``slot``
     replace namesakes. A null size counts as 0, and a row without an id is unlinked. Linked rows

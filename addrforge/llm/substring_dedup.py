@@ -1,10 +1,10 @@
 """Remove passages that earlier documents hold, by content-defined chunking with a gear hash.
 
 A chunk starts at a word where the gear hash (Xia et al., 2014) of the bytes before it is no higher
-than at the three words on either side. Such a cut depends on nothing further away, so a passage falls
-into the same chunks wherever it stands, apart from a few words at its ends. Local minima also keep
-chunk sizes close to their mean of seven words, which a bit mask on the hash would not. Ties count as
-minima, so text that keeps repeating itself is cut once in each period, and just as firmly.
+than at the three words on either side. Such a cut depends on nothing further away, so a passage
+falls into the same chunks wherever it stands, apart from a few words at its ends. Local minima also
+keep chunk sizes close to their mean of seven words, which a bit mask on the hash would not. Ties
+count as minima, so text that keeps repeating itself is cut once in each period, and just as firmly.
 """
 
 from __future__ import annotations

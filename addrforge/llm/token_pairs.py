@@ -2,7 +2,8 @@
 
 Neither lets a token reach from a visible character over the space that follows it. So texts are cut
 into stretches at such spaces, and the libraries encode each distinct stretch of a batch only once.
-Side A takes plain Latin words to ``tiktoken`` in one long run, which gives the same ids much sooner.
+Side A takes plain Latin words to ``tiktoken`` in one long run, which gives the same ids much
+sooner.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ class Side:
         return ids, faithful.to_numpy(zero_copy_only=False)
 
     def _mixed(self, stretches: pa.Array) -> Ragged:
-        is_plain = pc.match_substring_regex(stretches, _PLAIN_STRETCH).to_numpy(zero_copy_only=False)
+        is_plain = np.asarray(pc.match_substring_regex(stretches, _PLAIN_STRETCH))
         data = Ragged.of_bytes(stretches)
         plain, others = data.where(np.repeat(is_plain, data.lengths)), np.flatnonzero(~is_plain)
         ids = self.tokenize_plain(plain.values.tobytes().decode()).astype(np.int32)

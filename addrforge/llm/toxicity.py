@@ -1,6 +1,7 @@
 """Score texts for toxicity with the subword classifier of :mod:`.subwords`.
 
-The model is fitted on a bounded sample of the labelled texts. Scoring is one pass without a shuffle.
+The model is fitted on a bounded sample of the labelled texts. Scoring is one pass without a
+shuffle.
 """
 
 from __future__ import annotations
@@ -67,12 +68,13 @@ def fit_toxicity(
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     A hash draws at most ``texts_per_label`` whole texts of each label, with at most
-    ``training_bytes`` in all and a sixteenth of that in each. So the rare label is well represented,
-    and weights give both labels back the shares that they have among all labelled documents.
+    ``training_bytes`` in all and a sixteenth of that in each. So the rare label is well
+    represented, and weights give both labels back the shares that they have among all labelled
+    documents.
 
-    An id is learnt from once: by its smallest text, and as toxic if any of its labels says so. Other
-    labels, and those without a document, are ignored. A null or empty text teaches only how common
-    its label is. Without any label the model scores everything 0.5.
+    An id is learnt from once: by its smallest text, and as toxic if any of its labels says so.
+    Other labels, and those without a document, are ignored. A null or empty text teaches only how
+    common its label is. Without any label the model scores everything 0.5.
     """
     texts = id_and_text(docs)
     known = stage(

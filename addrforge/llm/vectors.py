@@ -28,8 +28,8 @@ def is_finite() -> Column:
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """One (``vec_id``, ``embedding``) per non-null id, from the vectors that are wholly finite.
 
-    If an id has several, the smallest in array order stands for it. Repeats are looked for among the
-    ids alone, so without any no vector is shuffled.
+    If an id has several, the smallest in array order stands for it. Repeats are looked for among
+    the ids alone, so without any no vector is shuffled.
     """
     identified = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding").dropna(subset="vec_id")
     finite = identified.filter(is_finite())

@@ -88,10 +88,10 @@ class Whitening:
 def fit_whitening(rows: DataFrame, components: int) -> Whitening:
     """Find the leading principal components of every row's ``embedding``.
 
-    Vectors that are null or hold a null or non-finite entry take no part. Shorter ones end in zeros,
-    and a repeated row counts again. A direction without variance cannot be whitened, so there are
-    fewer components if the vectors span fewer dimensions, and none for an empty table or equal
-    vectors. Components of equal variance are some orthonormal basis of their space.
+    Vectors that are null or hold a null or non-finite entry take no part. Shorter ones end in
+    zeros, and a repeated row counts again. A direction without variance cannot be whitened, so
+    there are fewer components if the vectors span fewer dimensions, and none for an empty table or
+    equal vectors. Components of equal variance are some orthonormal basis of their space.
     """
     if components < 1:
         raise ValueError("there must be at least one component")

@@ -57,8 +57,8 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep one row, of the smallest id, per group of documents that are or were near duplicates.
 
     Copies have lost their common lines by now. So documents are compared as they are, and also as
-    the folder's ``documents`` has them, if it does. Null and blank texts and rows without an id join
-    no group and stay. Rows that share an id become one.
+    the folder's ``documents`` has them, if it does. Null and blank texts and rows without an id
+    join no group and stay. Rows that share an id become one.
     """
     has_originals = filesystem.exists(spark, f"{sf_dir}/documents.parquet")
     originals = read_table(spark, sf_dir, "documents") if has_originals else None

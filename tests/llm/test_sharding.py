@@ -79,7 +79,7 @@ def test_small_groups_are_cut_no_more_than_by_filling_the_shards_in_turn(spark):
 
 def test_a_tie_keeps_a_document_in_place_or_else_is_drawn_the_same_way_each_time(spark):
     places = [(0, 0), (1, 1), *[(n, 0 if n < 50 else 2) for n in range(2, 100)]]
-    labels = frame(spark, [(n, 1, shard) for n, shard in places], "doc_id long, size long, shard int")
+    labels = frame(spark, places, "doc_id long, shard int").selectExpr("*", "1L AS size")
     edges = frame(spark, [(n, end) for n in range(2, 100) for end in (0, 1)], "src long, dst long")
     first, second = (tuples(sharding._wishes(labels, edges, n), "doc_id", "target") for n in (0, 1))
     assert first == second

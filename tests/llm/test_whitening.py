@@ -85,7 +85,8 @@ def test_vectors_far_from_the_origin_lose_no_precision(spark):
 
 
 def test_odd_rows_and_columns(spark):
-    usable = [(None, [0.0, 1.0, 0.0]), (1, [2.0]), (1, [2.0]), (2, [-4.0]), (3, [0.0, -1.0]), (4, [])]
+    usable = [(None, [0.0, 1.0, 0.0]), (1, [2.0]), (1, [2.0]), (2, [-4.0])]
+    usable += [(3, [0.0, -1.0]), (4, [])]
     rows = with_clashing_columns(embeddings(spark, usable + UNUSABLE), "whitened")
     model = whitening.fit_whitening(rows, 8)
     assert model.moments.count == 6 and model.variances == pytest.approx([4, 1 / 3])
