@@ -51,7 +51,8 @@ def parse_object(text: Column | str) -> Column:
     """The members of a JSON object as ``map<string,variant>``; null for any other text.
 
     A large text that gives no variant is scanned once more without keeping anything. If that finds
-    a well-formed object, only its size was at fault. That is an error, so it never passes as broken.
+    a well-formed object, only its size was at fault. That is an error, so it never passes as
+    broken.
     """
     is_object = parse_as(text, f"struct<`{_SEAL}`: variant>").isNotNull()
     failure = F.raise_error("a well-formed JSON object is too large for a variant")

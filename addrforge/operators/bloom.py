@@ -1,7 +1,7 @@
 """A Bloom filter of bounded size, made and tested with column expressions alone.
 
-It lets the many rows that a join would not change go around it, unshuffled. All bits of a key lie in
-one 64-bit word (Putze, Sanders and Singler, 2007), so a test is one array lookup.
+It lets the many rows that a join would not change go around it, unshuffled. All bits of a key lie
+in one 64-bit word (Putze, Sanders and Singler, 2007), so a test is one array lookup.
 """
 
 from __future__ import annotations

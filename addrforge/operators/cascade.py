@@ -120,8 +120,8 @@ def clear_references(
     """One row per ``id`` of a typed table, with its nullable references to deleted rows cleared.
 
     Also returns, for each id that had any, how many were ``cleared``. These, and the ids with
-    copies, are found from ids and references alone. Whole rows are shuffled only if they pass a Bloom
-    filter of those ids, and then once.
+    copies, are found from ids and references alone. Whole rows are shuffled only if they pass a
+    Bloom filter of those ids, and then once.
     """
     targets = {
         field.name: field.target for field in table.fields if field.target and field.nullable

@@ -46,9 +46,9 @@ def differences(
 ) -> DataFrame:
     """What makes the copy ``held`` equal to the ``rows``, which are keyed by their first column.
 
-    Returns whole rows with their ``change``. An update lists its ``changed_columns`` alphabetically,
-    and a deletion has only its key. ``compared`` gives, by column name, the values that count; by
-    default all do, exactly, with null equal to null.
+    Returns whole rows with their ``change``. An update lists its ``changed_columns``
+    alphabetically, and a deletion has only its key. ``compared`` gives, by column name, the values
+    that count; by default all do, exactly, with null equal to null.
 
     The copy may be absent, lack columns, which read as null, or have more, which are ignored. A key
     that it holds several times needs an update, and its rows without a key one deletion.

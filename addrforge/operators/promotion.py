@@ -19,7 +19,7 @@ _RELEASE = ["environment", "major", "version"]
 
 
 def parse_names(status: DataFrame) -> DataFrame:
-    """Add the parts of each ``package_name``, or the ``reason`` why it has no place in the line-up."""
+    """Add the parts of each ``package_name``, or the ``reason`` why it cannot be lined up."""
     tag, major, version, schema_name = (
         F.regexp_extract("package_name", _NAME, group) for group in range(1, 5)
     )

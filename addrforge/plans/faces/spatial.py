@@ -79,10 +79,10 @@ def run_spatial_publish(
 ) -> None:
     """Give a target every map feature in ``spatial_features``, and a record for each layer.
 
-    Layer records that it has stay as they are, and features carry their ids. Geometries are declared
-    as such, in WGS 84, and properties as JSON: by column types in a database, which is sent only the
-    rows that differ, and as GeoParquet in a folder, which is written anew if any row does. So
-    publishing again changes nothing.
+    Layer records that it has stay as they are, and features carry their ids. Geometries are
+    declared as such, in WGS 84, and properties as JSON: by column types in a database, which is
+    sent only the rows that differ, and as GeoParquet in a folder, which is written anew if any row
+    does. So publishing again changes nothing.
 
     A feature whose geometry has no binary form is published without one, and is listed with the
     reason in the warehouse's ``features_without_geometry``.

@@ -49,9 +49,10 @@ def run_drift_report(warehouse: Warehouse) -> None:
     """Line up every published package across the three environments in ``environment_drift``.
 
     A package is named ``PKG_<tag>_V<major>_<version>_<schema>``, with the tag of its environment.
-    ``next_environment`` is the first where it is not deployed, and ``skipped_stage`` says that it is
-    in a later one. ``out_of_order`` counts those where it is deployed although a package of the
-    release before is not. Other names and tags go to ``environment_drift_misfits``, with the reason.
+    ``next_environment`` is the first where it is not deployed, and ``skipped_stage`` says that it
+    is in a later one. ``out_of_order`` counts those where it is deployed although a package of the
+    release before is not. Other names and tags go to ``environment_drift_misfits``, with the
+    reason.
     """
     status = ledger.deployment_status(*warehouse.read_all("ledger_calls", "migrations"))
     packages = stage(promotion.parse_names(status))

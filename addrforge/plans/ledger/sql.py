@@ -47,8 +47,10 @@ ENVIRONMENT_DRIFT = f"""
             status, status NOT IN ('pending', 'failed', 'rolled_back') AS deployed,
             dense_rank() OVER (PARTITION BY tag ORDER BY major, version) AS release
         FROM named
-        WHERE tag || ' ' || environment IN ('DSV desenvolvimento', 'HMG homologacao', 'PRD producao')
-        QUALIFY package_name = min(package_name) OVER (PARTITION BY tag, major, version, schema_name)),
+        WHERE tag || ' ' || environment
+            IN ('DSV desenvolvimento', 'HMG homologacao', 'PRD producao')
+        QUALIFY package_name = min(package_name) OVER (
+            PARTITION BY tag, major, version, schema_name)),
     lined_up AS (
         SELECT major, version, schema_name,
             coalesce(max(status) FILTER (tag = 'DSV'), 'absent') AS dsv_status,

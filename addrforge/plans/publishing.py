@@ -72,7 +72,8 @@ def run_base_publish(
     Missing tables and columns are added, and rows whose key is no longer stored are removed.
     Columns that only the target has keep their values. Neither a retry nor a second run doubles a
     row, and only what differs is sent. A folder swaps the changed key ranges of all five tables in
-    one commit. A database takes transactions of ``batch_size`` changed rows, with geometries as JSON.
+    one commit. A database takes transactions of ``batch_size`` changed rows, with geometries as
+    JSON.
     """
     publish_tables(warehouse, target, TABLES, batch_size)
 

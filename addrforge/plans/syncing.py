@@ -1,4 +1,4 @@
-"""Sending an outside copy of the addresses only what has changed, in commits that can be resumed."""
+"""Sending an outside copy of the addresses only what has changed, in restartable commits."""
 
 from __future__ import annotations
 
@@ -34,7 +34,8 @@ KEYS = {"cities": "id", "streets": "id", "postal_codes": "cep"}
 SENT = "sync_sent_rows"
 RUNS = "sync_finished_runs"
 
-_SENT_ROW = "sync_no bigint, table_name string, row_key string, change string, changed_columns string"
+_SENT_ROW = """
+    sync_no bigint, table_name string, row_key string, change string, changed_columns string"""
 
 
 def _changes(warehouse: Warehouse, copy: Copy, table: str) -> ChangeSet:
@@ -62,7 +63,7 @@ def _seats_outermost(cities: ChangeSet, copy: Copy) -> ChangeSet:
 
 
 def _steps(warehouse: Warehouse, copy: Copy) -> list[ChangeSet]:
-    """All changes, in an order in which no commit leaves a row naming one that the sync has moved."""
+    """All changes, ordered so that a row is there for as long as another names it."""
     cities, streets, postal_codes = (_changes(warehouse, copy, table) for table in KEYS)
     if copy.commits_for(cities) > 1:
         cities = _seats_outermost(cities, copy)
@@ -85,9 +86,9 @@ def run_sync(
     """Send a target the cities, streets and postal codes that differ; returns whether it is done.
 
     Differences come from what the target holds, whatever caused them; ``updated_at`` alone is none.
-    Rows are written before those that name them and deleted after these have moved. A database takes
-    ``batch_size`` rows per commit, and a folder one table's writes or deletions. Each commit notes
-    its rows in the target's ``sync_sent_rows``.
+    Rows are written before those that name them and deleted after these have moved. A database
+    takes ``batch_size`` rows per commit, and a folder one table's writes or deletions. Each commit
+    notes its rows in the target's ``sync_sent_rows``.
 
     A sync that crashed, or stopped after ``max_commits``, goes on under the same number with what
     still differs. It is entered in ``sync_finished_runs`` once the target reads back as equal.

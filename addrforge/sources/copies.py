@@ -125,7 +125,7 @@ class FolderCopy:
             self.warehouse.commit({changes.table: self.applied(changes), **record})
 
     def applied(self, changes: ChangeSet) -> Partitions:
-        """The ranges that the changes touch, as they are afterwards. The copy keeps its own columns."""
+        """The ranges that the changes touch, as they become. The copy keeps its own columns."""
         key, written = changes.columns[:1], changes.only_writes().rows.select(*changes.columns)
         if not self.warehouse.has(changes.table):
             return Partitions(written, key)

@@ -140,14 +140,16 @@ def exists(spark: SparkSession, table: JdbcTable) -> bool:
         return _stored_columns(statement, table.name) is not None
 
 
-def prepare_table(like: DataFrame, table: JdbcTable, typed: Mapping[str, str] | None = None) -> None:
+def prepare_table(
+    like: DataFrame, table: JdbcTable, typed: Mapping[str, str] | None = None
+) -> None:
     """Create a table with these columns, keyed by the first, or add the ones that it lacks.
 
     ``typed`` names one of the table's ``types`` for some columns. The others get the types that
     Spark chooses for this database, which set texts no narrow limit.
     """
-    key, key_type = like.dtypes[0]
-    with statement_on(like.sparkSession, table) as statement, _work_table(statement, table) as probe:
+    spark, (key, key_type) = like.sparkSession, like.dtypes[0]
+    with statement_on(spark, table) as statement, _work_table(statement, table) as probe:
         _append(like.limit(0), probe, [key])
         columns = _stored_columns(statement, probe.name)
         columns |= {name: table.types[kind].declared for name, kind in (typed or {}).items()}
@@ -163,7 +165,8 @@ def merging(table: JdbcTable, batch: str, columns: Mapping[str, str]) -> list[st
     deleted = f"""SELECT "{key}" FROM {batch} WHERE "change" = 'delete'"""
     return [
         f'DELETE FROM {table.name} WHERE "{key}" IN ({deleted})',
-        f'DELETE FROM {table.name} WHERE "{key}" IS NULL AND EXISTS ({deleted} AND "{key}" IS NULL)',
+        f'DELETE FROM {table.name} WHERE "{key}" IS NULL '
+        f'AND EXISTS ({deleted} AND "{key}" IS NULL)',
         f'MERGE INTO {table.name} t USING {batch} s ON t."{key}" = s."{key}" '
         f"WHEN MATCHED THEN UPDATE SET {updates} "
         f"""WHEN NOT MATCHED AND s."change" <> 'delete' """

@@ -49,7 +49,7 @@ def _open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def list_tree(
     spark: SparkSession, location: str, prefix: str = "", enter: Column | None = None
 ) -> DataFrame:
-    """The ``path`` after ``prefix``, the ``size`` and the ``uri`` of every file at or below a place.
+    """The ``path`` after ``prefix``, the ``size`` and the ``uri`` of each file of a tree.
 
     The folders found at one depth are dealt out anew, so no task lists a whole subtree, whatever
     the shape of the tree. ``enter`` is a condition on a subfolder's ``path``; one that fails it is

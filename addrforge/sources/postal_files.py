@@ -208,8 +208,8 @@ def scan_lines(
     shorter line has a null ``record_no`` and nulls for the fields it lacks. A file with nothing in
     it keeps one row, with a null ``line_no``, so that reports can show it.
 
-    A file's first line tells its ``delimiter``, unless that is given, or is ``"sniff"`` to go by the
-    field counts of all lines in the first 64 KB.
+    A file's first line tells its ``delimiter``, unless that is given, or is ``"sniff"`` to go by
+    the field counts of all lines in the first 64 KB.
 
     A real file of over ``piece_bytes`` is shared among tasks, which changes none of its rows.
     """

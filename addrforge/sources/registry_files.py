@@ -76,7 +76,8 @@ def _flatten(items: DataFrame) -> DataFrame:
         name=strip_to_null(text_at("$.nome")),
         code=parse_integer(text_at("$.id")),
     )
-    return flat.selectExpr("path", "isnull(problem) AS is_array", "element_no", "uf", "name", "code")
+    is_array = F.isnull("problem").alias("is_array")
+    return flat.select("path", is_array, "element_no", "uf", "name", "code")
 
 
 def read_registry(spark: SparkSession, root: str) -> Registry:

@@ -208,7 +208,7 @@ class Warehouse:
         return {name: self._row_counts[name].get[name] for name in names}
 
     def discard_replaced(self) -> None:
-        """Remove the files that this very object has written and its later commits have replaced."""
+        """Remove the files that this very object wrote and its later commits have replaced."""
         in_use = {part["rows"] for parts in self._manifest["tables"].values() for part in parts}
         for location in self._own_locations - in_use:
             system, path = filesystem.locate(self.spark, location)
@@ -301,7 +301,7 @@ class Warehouse:
             self._recording = {}
 
     def _counted(self, counts: Mapping[str, Column], rows: DataFrame) -> DataFrame:
-        """Call this right before a write: below a shuffle, rows may be computed and counted twice."""
+        """Call this right before a write: below a shuffle, rows may be counted twice."""
         if not counts:
             return rows
         observation = Observation()

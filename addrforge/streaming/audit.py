@@ -68,8 +68,8 @@ def run_request_tallies(
 ) -> None:
     """Keep each user's number of access requests and denials in ``request_tallies``.
 
-    A batch appends its counts of equal requests to a journal. Each of the ``snapshots`` judges them,
-    by the grants in the export as they are when the job starts, and adds them to the tallies.
+    A batch appends its counts of equal requests to a journal. Each of the ``snapshots`` judges
+    them, by the grants in the export as they are when the job starts, and adds them to the tallies.
     """
     allowed = stage(access.allowances(access.user_grants(warehouse.read("app_rows"))))
     requests = access.access_requests(events).filter("user_id IS NOT NULL")

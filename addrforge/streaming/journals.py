@@ -1,8 +1,9 @@
 """Streams whose batches touch keys all over a table.
 
-Merging such a batch would rewrite the whole table. So a batch only appends its entries to a journal,
-which costs what the batch is worth. At an interval, and when the stream ends, one commit folds the
-journal into the next snapshot and empties it. Readers see plain tables as of the last snapshot.
+Merging such a batch would rewrite the whole table. So a batch only appends its entries to a
+journal, which costs what the batch is worth. At an interval, and when the stream ends, one commit
+folds the journal into the next snapshot and empties it. Readers see plain tables as of the last
+snapshot.
 """
 
 from __future__ import annotations

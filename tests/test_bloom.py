@@ -30,7 +30,8 @@ def test_a_null_is_a_key_like_any_other_and_types_must_agree(spark):
 
 def test_untouched_documents_are_not_shuffled(spark, sample_dir, scattered):
     (exported,) = read_tables(spark, sample_dir, "app_rows")
-    deletion = cascade.plan_deletion(exported, EXPORT, {"users": field_text("status") == "excluido"})
+    doomed = {"users": field_text("status") == "excluido"}
+    deletion = cascade.plan_deletion(exported, EXPORT, doomed)
     affected = deletion.deleted.count() + deletion.cleared.select("row_no").distinct().count()
     shuffled = rows_shuffled(cascade.apply_deletion(exported, deletion, EXPORT, AS_OF), "doc")
     assert 0 < affected <= shuffled < affected + 0.02 * exported.count()

@@ -38,8 +38,8 @@ def random_file(rng, member):
     is_object = member and rng.random() < 0.9
     text = "{%s}" % " ,".join(f"{name}: {dumped()}" for name in names) if is_object else dumped()
     if rng.random() < 0.4:
-        cut = rng.randrange(len(text) + 1)
-        text = text[:cut] + rng.choice(["", ",", "]", "}", '"', "NaN"]) + text[cut + rng.randrange(3) :]
+        cut, junk = rng.randrange(len(text) + 1), rng.choice(["", ",", "]", "}", '"', "NaN"])
+        text = text[:cut] + junk + text[cut + rng.randrange(3) :]
     content = text.encode(rng.choice(["utf-8", "utf-8-sig"]))
     return content, gzip.compress(content) if rng.random() < 0.2 else content
 
@@ -58,7 +58,8 @@ def parsed_whole(content, member):
 def test_any_stretch_gives_what_parsing_the_whole_file_does(spark, member, stretch):
     rng = Random(stretch)
     plain, delivered = zip(*[random_file(rng, member) for _ in range(1500)], strict=True)
-    files = frame(spark, [(str(n), c) for n, c in enumerate(delivered)], "path string, content binary")
+    named = [(str(number), content) for number, content in enumerate(delivered)]
+    files = frame(spark, named, "path string, content binary")
     elements = json_arrays.split_arrays(files, member, stretch)
     found = [[] for _ in plain]
     for row in rows_of(elements.withColumn("element", F.to_json("element")).orderBy("element_no")):
@@ -104,7 +105,7 @@ def test_a_registry_is_inflated_by_its_content_not_by_its_name(spark, tmp_path):
     entry = {"id": 1, "nome": "Sé", "microrregiao": {"mesorregiao": {"UF": {"sigla": "aa"}}}}
     plain = json.dumps([entry]).encode()
     packed = gzip.compress(plain[:9]) + gzip.compress(plain[9:])
-    files = {"a.json": packed, "b.gz": plain, "cut": packed[:-4], "wrong sum": packed[:-8] + b"0" * 8}
+    files = {"a.json": packed, "b.gz": plain, "cut": packed[:-4], "sum": packed[:-8] + b"0" * 8}
     registry = read_registry(spark, write_tree(tmp_path, files)).checked()
     names = [(f"municipalities/{name}",) for name in files]
     assert tuples(registry.entries.filter("name = 'Sé'"), "path") == names[:2]

@@ -133,9 +133,11 @@ def test_a_new_street_adopts_no_dangling_link_and_a_blank_one_hides_its_code(spa
 
 def test_a_street_load_of_one_state_leaves_the_other_files_alone(spark, tmp_path):
     cities = table("id state_id external_code", *[(n, n % 3, n) for n in range(1, 10)])
-    streets = table("id city_id street_type name", *[(n, n, "Rua", "Um") for n in (*range(1, 9), 99)])
+    ids = [*range(1, 9), 99]
+    streets = table("id city_id street_type name", *[(n, n, "Rua", "Um") for n in ids])
     warehouse = Warehouse(spark, write_tables(tmp_path, cities=cities, streets=streets))
-    lines = {"AA": b"1,Rua Dois,,,3,1", "BB": b"2,Rua Um,,,4,1\n3,Rua Dois,,,7,1", "CC": b"4,Via X,,,9,1"}
+    lines = {"AA": b"1,Rua Dois,,,3,1", "BB": b"2,Rua Um,,,4,1\n3,Rua Dois,,,7,1"}
+    lines["CC"] = b"4,Via X,,,9,1"
     root = write_tree(tmp_path / "in", {f"postal/{uf}/cepaberto.csv": lines[uf] for uf in lines})
     files = []
     for uf in lines:

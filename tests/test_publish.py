@@ -30,7 +30,7 @@ def test_a_database_gets_each_code_once_however_often_it_is_published(spark, sma
     assert_same_rows(published, stored(small_dir, "postal_codes"))
 
 
-def test_publishing_again_sends_only_what_differs_on_either_side(spark, small_dir, database, tmp_path):
+def test_publishing_again_sends_only_what_differs(spark, small_dir, database, tmp_path):
     codes = stored(small_dir, "postal_codes")
     publish.publish_postal_codes(spark, small_dir, database)
     codes[3]["complement_hint"] = "changed here"
@@ -45,7 +45,7 @@ def test_publishing_again_sends_only_what_differs_on_either_side(spark, small_di
     assert tuples(call.args[0], "change", "cep", "commit_no") == expected
 
 
-def test_one_changed_row_rewrites_one_range_of_a_folder(spark, small_dir, tmp_path, tiny_partitions):
+def test_a_changed_row_rewrites_one_range_of_a_folder(spark, small_dir, tmp_path, tiny_partitions):
     codes, target, files = stored(small_dir, "postal_codes"), str(tmp_path / "target"), []
     codes[3]["street_id"] = -1
     for source in (small_dir, write_tables(tmp_path, postal_codes=codes), str(tmp_path)):

@@ -17,8 +17,8 @@ from addrforge.sources.copies import open_copy
 from tests.support import assert_same_rows, crash_at_commit, frame, stored, tuples, write_tables
 
 A, B = [1.0, -2.5], [1e9, 0.0, math.nan]
-COORDINATES = [[[A]], [[A, B], [], [B]], [[], [B, A]], [], [[]], None, [None], [[A, None]], [[[1.0]]]]
-COORDINATES += [[[A, [None, 1.0]]], [[A], [[math.inf, 1.0]]], [[[1.0, math.nan]]]]
+COORDINATES = [[[A]], [[A, B], [], [B]], [[], [B, A]], [], [[]], None, [None], [[A, None]]]
+COORDINATES += [[[[1.0]]], [[A, [None, 1.0]]], [[A], [[math.inf, 1.0]]], [[[1.0, math.nan]]]]
 KINDS = ["Point", "LineString", "MultiPoint", "MultiLineString", "Polygon", None]
 PROPERTIES = [None, "[1]", "{", '{"a": 1.50, "b": {"c": null}}', '{"a": 1, "a": "2"}']
 # Derby has no spatial or JSON types. These stand in for them, with conversions that show.
@@ -56,7 +56,8 @@ def as_published(feature):
         count = 0
     wkb = plain_wkb(feature["geom"])
     labels = {name: value for name, value in feature.items() if name not in ("geom", "properties")}
-    return labels | {"wkb": wkb and wkb.hex().upper(), "srid": wkb and 4326, "property_count": count}
+    shape = {"wkb": wkb and wkb.hex().upper(), "srid": wkb and 4326}
+    return labels | shape | {"property_count": count}
 
 
 def expected_from(folder):

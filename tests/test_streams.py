@@ -154,13 +154,14 @@ def test_a_running_stream_takes_snapshots_and_may_discard_only_its_own_old_files
     earlier.commit({"postal_codes": earlier.read("postal_codes")})
     foreign = set(target.rglob("*.parquet"))
     inbox.mkdir()
-    options = {"every": "200 milliseconds", "snapshots": Snapshots(0.5, True), "state_partitions": 1}
+    options = {"every": "0.2 seconds", "snapshots": Snapshots(0.5, True), "state_partitions": 1}
     feed, warehouse = watch(spark, str(inbox), "postal_rows"), Warehouse(spark, target=str(target))
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(postal.run_postal_upserts, warehouse, feed, as_of=AS_OF, **options)
         try:
             for count in range(1, 5):
-                write_rows(tmp_path / "draft", "postal_rows", [scattered_row("postal_rows", count, 0)])
+                row = scattered_row("postal_rows", count, 0)
+                write_rows(tmp_path / "draft", "postal_rows", [row])
                 (tmp_path / "draft").rename(inbox / f"{count}.parquet")
                 deadline = time.monotonic() + 120
                 while Warehouse(spark, str(target)).read("postal_codes").count() < count:

@@ -98,7 +98,8 @@ def test_a_database_with_foreign_keys_is_synced_row_by_row_across_a_stop(spark,
     warehouse = published_then_changed(spark, tmp_path, target)
     with jdbc.statement_on(spark, target) as statement:
         for child, column, parent in REFERENCES:
-            statement.execute(f'ALTER TABLE {child} ADD FOREIGN KEY ("{column}") REFERENCES {parent}')
+            key = f'FOREIGN KEY ("{column}") REFERENCES {parent}'
+            statement.execute(f"ALTER TABLE {child} ADD {key}")
 
     assert not syncing.run_sync(warehouse, target, batch_size=1, max_commits=4)
     record = jdbc.read_table(spark, target.named_for(syncing.SENT), "sync_no")

@@ -171,7 +171,7 @@ def test_a_cluster_gets_no_machine_local_scratch_folder():
 
 def test_rows_are_counted_as_they_are_written(warehouse, spark, tiny_partitions):
     rows, counted = spark.range(100), {}
-    split = warehouse.write_split(rows, F.expr("if(id < 30, 'a', NULL)"), {"a": ["id"], "b": ["id"]})
+    split = warehouse.write_split(rows, F.when(rows.id < 30, "a"), {"a": ["id"], "b": ["id"]})
     changes = {"whole": rows, "ranged": Partitions(rows, ["id"]), "none": rows.limit(0), **split}
     changes["emptied"] = Partitions(rows.filter("id % 7 > 7"), ["id"])
 
