@@ -36,7 +36,7 @@ def held_out() -> Column:
 
 
 def _draw(texts: DataFrame, known: DataFrame, texts_per_label: int, most_bytes: int) -> pa.Table:
-    """Whole texts with their label ``toxic``, in the order of a hash, as many as the bounds allow."""
+    """Whole texts with their label ``toxic``, in the order of a hash, as far as bounds allow."""
     lots = known.withColumn("lot", F.xxhash64("doc_id"))
     drawn = union_all(
         lots.filter(F.col("toxic") == label).orderBy("lot").limit(texts_per_label)
