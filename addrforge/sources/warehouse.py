@@ -40,6 +40,8 @@ PARALLEL_WRITES = 8
 
 _RANGE = "key_range_no"
 _CLUSTER = "cluster_no"
+# Ranges are cut anew once they have grown to this many files each.
+_OUTGROWN_FILES = 2
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,7 @@ class Partitions:
     keys: Sequence[str]
     starts: Sequence[str] = ("",)
     untouched: Sequence[_Part] = ()
+    files: int = 0
 
     def replaced_by(self, rows: DataFrame) -> Partitions:
         """The change that gives these ranges a whole new content, and leaves the others alone."""
@@ -181,7 +184,7 @@ class Warehouse:
         touched = set(starts)
         rows = self._read(name, [part for part in parts if part["start"] in touched])
         untouched = [part for part in parts if part["start"] not in touched]
-        return Partitions(rows, keys.columns, starts, untouched)
+        return Partitions(rows, keys.columns, starts, untouched, len(parts) - len(untouched))
 
     def clusters(self, name: str, keys: DataFrame) -> Clusters:
         """Only those clusters of a table that hold a row with one of the given keys.
@@ -315,7 +318,10 @@ class Warehouse:
         if isinstance(change, Written):
             return [{"rows": change.folder, "schema": change.schema}]
         if isinstance(change, Partitions):
-            return [*change.untouched, *_write_ranges(change, folder, count)]
+            ranges = len(change.starts)
+            keeps_limits = ranges > 1 and change.files < _OUTGROWN_FILES * ranges
+            write = _write_known_ranges if keeps_limits else _write_new_ranges
+            return [*change.untouched, *write(change, folder, count)]
         if isinstance(change, Clusters):
             return [*change.untouched, *_write_clusters(change, folder, count)]
         if isinstance(change, Append):
@@ -359,8 +365,25 @@ def _key_text(keys: Sequence[str]) -> Column:
     return F.concat_ws("\t", *[F.col(key).cast("string") for key in keys])
 
 
-def _write_ranges(change: Partitions, folder: str, count: _Counter) -> list[_Part]:
-    """Write partitions anew, as files of the advisory size. One that has outgrown it is split.
+def _write_known_ranges(change: Partitions, folder: str, count: _Counter) -> list[_Part]:
+    """Write partitions within their present limits, which needs no sample and no reading back.
+
+    One that has outgrown the advisory size is shared among tasks, and so becomes several files.
+    """
+    rows, key = change.rows, _key_text(change.keys)
+    part = {"schema": _schema_of(rows), "keys": list(change.keys)}
+    numbered = rows.withColumn(_RANGE, limits_reached(key, change.starts[1:], "string"))
+    count(numbered.hint("rebalance", _RANGE)).write.partitionBy(_RANGE).parquet(folder)
+    parts = []
+    for file in rows.sparkSession.read.schema(numbered.schema).parquet(folder).inputFiles():
+        subfolder, name = file.split("/")[-2:]
+        start = change.starts[int(subfolder.partition("=")[2])]
+        parts.append(part | {"rows": f"{folder}/{subfolder}/{name}", "start": start})
+    return parts if parts or change.untouched else [part | {"rows": folder, "start": ""}]
+
+
+def _write_new_ranges(change: Partitions, folder: str, count: _Counter) -> list[_Part]:
+    """Write partitions as files of the advisory size, each of which starts a range of its own.
 
     A key with very many rows fills several files, which then stay one partition.
     """

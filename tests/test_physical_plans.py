@@ -13,7 +13,7 @@ from addrforge.plans.service import access, quality
 from addrforge.plans.streets import names
 from addrforge.sources.postal_files import list_postal_files, scan_lines
 from addrforge.sources.warehouse import read_tables
-from tests.support import final_plan, tuples, write_tree
+from tests.support import final_plan, rows_shuffled, tuples, write_tree
 
 
 @pytest.fixture
@@ -80,9 +80,10 @@ def test_the_column_check_scans_the_export_once(plan_of):
 def test_whole_audit_events_are_shuffled_once_to_be_cleared(spark, small_dir, scattered):
     (events,) = read_tables(spark, small_dir, "log_events")
     deleted = events.selectExpr("'users' AS table_name", "actor_user_id AS id")
-    plan = final_plan(clear_references(events, SERVICE["log_events"], deleted)[0])
-    # The second scan goes around the shuffle, and the second exchange carries the narrow findings.
-    assert (plan.count("log_events.parquet"), plan.count("Exchange")) == (2, 2)
+    cleared = clear_references(events, SERVICE["log_events"], deleted)[0]
+    # The aggregation that drops copies calls its columns first. No other shuffle has messages.
+    assert 0 < rows_shuffled(cleared, "first") <= events.count()
+    assert rows_shuffled(cleared, "message") == 0
 
 
 def test_files_of_other_states_are_never_opened_and_a_lost_one_is_named(spark, tmp_path):

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from addrforge import Warehouse
@@ -181,3 +182,14 @@ def test_rows_are_counted_as_they_are_written(warehouse, spark, tiny_partitions)
 
     warehouse.commit(changes, verify=verify)
     assert counted == {"whole": 100, "ranged": 100, "none": 0, "a": 30, "b": 0, "emptied": 0}
+
+
+def test_a_swap_of_several_ranges_computes_its_rows_once(warehouse, spark, tiny_partitions):
+    rows, computed = spark.range(100, 900), Observation()
+    warehouse.commit({"numbers": Partitions(rows, ["id"])})
+    stored = warehouse.partitions("numbers", rows)
+    even = stored.rows.filter("id % 2 = 0").observe(computed, F.count("*").alias("rows"))
+    warehouse.commit({"numbers": stored.replaced_by(even)})
+    assert computed.get["rows"] == warehouse.read("numbers").count() == 400
+    nearby = tuples(warehouse.partitions("numbers", spark.range(500, 501)).rows)
+    assert (500,) in nearby and len(nearby) < 100
