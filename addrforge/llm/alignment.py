@@ -38,8 +38,8 @@ OUTPUTS = {
 # At most this many id pairs, the most widespread, are broadcast.
 COMMON_PAIRS = 500_000
 
-# Large batches share more of their words; small ones keep the arrays of tokens in the cache.
-_ENCODING_BYTES, _ALIGNING_BYTES = 16 << 20, 256 << 10
+# Larger batches share more words but take more memory; small ones keep token arrays in the cache.
+_ENCODING_BYTES, _ALIGNING_BYTES = 4 << 20, 256 << 10
 
 
 def _token_table(ids: Ragged, widths: np.ndarray) -> tuple[pd.DataFrame, np.ndarray]:
