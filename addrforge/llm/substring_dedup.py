@@ -139,9 +139,10 @@ def dedup_substrings(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     A passage is a run of repeated chunks with at least ``min_words`` words, so common phrases stay.
     Bytes compare exactly. The few words at each end of a copy that share a chunk with other text
-    stay too; with the default, fewer than one in ten thousand copies of over 50 words keeps its
-    body. Adds the ``removed`` ranges (``start``, ``end``) in
-    UTF-8 bytes of the original text, and their total ``removed_bytes``.
+    stay too, so a copy whose cuts all lie near its ends could be missed. With the default that is
+    rarer than one in ten thousand copies of over 50 words, periodic or not. Adds the ``removed``
+    ranges (``start``, ``end``) in UTF-8 bytes of the original text, and their total
+    ``removed_bytes``.
 
     Every row comes back once, with its other columns; the added ones replace namesakes. A null or
     empty text stays as it is, and a whole copy becomes empty. Repeats inside the first document
