@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrforge.operators.joins import lookup
-from addrforge.sources.delivery import packed_delivery, read_delivery
+from addrforge.sources.delivery import locate_delivery, packed_delivery, with_checksums
 from addrforge.sources.face_files import file_code
 from addrforge.sources.postal_files import is_postal_file, state_folder
 from addrforge.sources.scratch import checkpoint
@@ -22,12 +22,10 @@ def delivery_inventory(spark: SparkSession, data_dir: str, root: str | None = No
     """
     path = F.col("path")
     is_read = path.rlike(_LIST_SECTIONS) | F.isnotnull("uf") | F.isnotnull("municipality_code")
-    files = read_delivery(spark, root or packed_delivery(data_dir)).select(
-        "path",
+    files = with_checksums(locate_delivery(spark, root or packed_delivery(data_dir))).select(
+        "*",
         F.when(is_postal_file(path), state_folder(path)).alias("uf"),
         F.when(path.startswith("faces/"), file_code(path)).alias("municipality_code"),
-        F.length("content").cast("bigint").alias("size_bytes"),
-        F.sha2("content", 256).alias("checksum"),
     )
     files = checkpoint(files)
     originals = files.groupBy("checksum").agg(F.min("path").alias("original"))

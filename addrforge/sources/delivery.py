@@ -1,20 +1,20 @@
 """A delivery: a tree of raw files with one section, or top folder, per kind of file.
 
 It is either a real folder, or the same tree packed into a Parquet table with one row per file,
-which spares an object store millions of small reads. Both read as (``path``, ``content``), with
+which spares an object store millions of small reads. Both give tasks a stream per ``path``, with
 paths that start at the section, so every parser serves both.
 
 Tasks list and open the files of a real folder through Arrow, and fail by name on one that they
-cannot read.
+cannot read. No real file is ever held whole.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,8 @@ from addrforge.sources.schemas import SCHEMAS
 SECTIONS = ("states", "cities", "codes", "municipalities", "postal", "faces")
 UTF8_BOM = b"\xef\xbb\xbf"
 
+_BUFFER_BYTES = 1 << 20
+
 
 def packed_delivery(data_dir: str) -> str:
     """The packed delivery that lies beside the stored tables."""
@@ -40,21 +42,19 @@ def is_packed(root: str) -> bool:
     return root.rstrip("/").endswith(".parquet")
 
 
-def read_delivery(spark: SparkSession, root: str, section: str | None = None) -> DataFrame:
-    """All files at any depth of a delivery, or of one of its sections."""
-    prefix = f"{section}/" if section else ""
-    return _loaded(_locate(spark, root, prefix, f"{root}/{prefix}"))
-
+def locate_delivery(spark: SparkSession, root: str, section: str | None = None) -> DataFrame:
+    """All files at any depth of a delivery, or of one of its sections.
 
-def read_section(spark: SparkSession, root: str, section: str) -> DataFrame:
-    """The files of one section. ``root`` is a delivery, or just that section's folder or file."""
-    return _loaded(locate_section(spark, root, section))
+    Beside its ``path``, a packed file has its ``content``, and a real one its ``size`` and ``uri``.
+    """
+    prefix = f"{section}/" if section else ""
+    return _locate(spark, root, prefix, f"{root}/{prefix}")
 
 
 def locate_section(
     spark: SparkSession, root: str, section: str, enter: Column | None = None
 ) -> DataFrame:
-    """Like :func:`read_section`, but a real file has its ``size`` and ``uri`` and no content.
+    """The files of one section. ``root`` is a delivery, or just that section's folder or file.
 
     Real subfolders whose ``path`` fails the condition ``enter`` are not listed.
     """
@@ -83,28 +83,30 @@ def open_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryI
             yield row, stream
 
 
-def content_at(uri: str) -> Column:
-    """The bytes of the file that a column names. Rows that are filtered out are never opened."""
+def with_checksums(files: DataFrame) -> DataFrame:
+    """The ``path``, ``size_bytes`` and SHA-256 ``checksum`` of each located file."""
+    if "uri" not in files.columns:
+        size = F.length("content").cast("bigint").alias("size_bytes")
+        return files.select("path", size, F.sha2("content", 256).alias("checksum"))
 
-    def read(uris: pd.Series) -> pd.Series:
-        contents = []
-        for location in uris:
-            with _open(location) as stream:
-                contents.append(stream.read())
-        return pd.Series(contents)
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, checksums = [], []
+            for _, stream in open_files(batch):
+                digest = hashlib.sha256()
+                while block := stream.read(_BUFFER_BYTES):
+                    digest.update(block)
+                sizes.append(stream.tell())
+                checksums.append(digest.hexdigest())
+            measured = {"path": batch["path"], "size_bytes": sizes, "checksum": checksums}
+            yield pa.record_batch(measured)
 
-    return F.pandas_udf(read, "binary")(uri)
+    return files.mapInArrow(measure, "path string, size_bytes bigint, checksum string")
 
 
 def _open(uri: str) -> BinaryIO:
     system, location = FileSystem.from_uri(uri)
-    return io.BufferedReader(system.open_input_file(location), 1 << 20)
-
-
-def _loaded(files: DataFrame) -> DataFrame:
-    if "uri" not in files.columns:
-        return files
-    return files.select("path", content_at("uri").alias("content"))
+    return io.BufferedReader(system.open_input_file(location), _BUFFER_BYTES)
 
 
 def _locate(
@@ -124,10 +126,3 @@ def require_files(files: DataFrame, what: str, root: str) -> DataFrame:
     if files.isEmpty():
         raise MissingInputError(f"there are no {what} under {root}")
     return files
-
-
-def utf8_text(content: Column) -> Column:
-    """The bytes as text, without a byte order mark and with U+FFFD for bad bytes."""
-    has_bom = F.substring(content, 1, len(UTF8_BOM)) == F.lit(UTF8_BOM)
-    bare = F.when(has_bom, F.substr(content, F.lit(len(UTF8_BOM) + 1))).otherwise(content)
-    return F.make_valid_utf8(bare.cast("string"))

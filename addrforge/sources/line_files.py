@@ -2,12 +2,16 @@
 
 Every scan keeps malformed lines, with a ``reason`` and null values, so that callers can set them
 aside or refuse them.
+
+A real file may have any size. One task streams it and cuts it into stretches of whole lines, which
+are dealt out before they are decoded, split and parsed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,21 +20,48 @@ from addrforge.functions.text import parse_integer, strip
 from addrforge.operators.barrier import compute_once
 from addrforge.operators.checks import require_none
 from addrforge.sources import brazil
-from addrforge.sources.delivery import read_delivery, read_section, utf8_text
+from addrforge.sources.delivery import UTF8_BOM, locate_delivery, locate_section, open_rows
 from addrforge.sources.literals import literal_rows
 
+STRETCH_BYTES = 1 << 20
+
 # A name may hold commas, so the numbers are found from both ends of the line.
 _STATE_LINE = r"(?s)\A([^,]*),(.*),([^,]+),([^,]*)\z"
 _CITY_LINE = r"(?s)\A([^,]*),(.*),([^,]*)\z"
 _CODE_LINE = r"(?sU)\A([^\t]*(?=\t)|[0-9]{1,18}(?=\s))(.*)\z"
 
 
+def _stretches(files: DataFrame, size: int) -> DataFrame:
+    """Real files in pieces that end at the first line feed after ``size`` bytes."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, stream in open_rows(batches):
+            before = 0
+            while content := stream.read(size) + stream.readline():
+                row = {"path": file["path"], "lines_before": before, "content": content}
+                yield pa.RecordBatch.from_pylist([row])
+                before += content.count(b"\n")
+
+    return files.mapInArrow(cut, "path string, lines_before bigint, content binary")
+
+
+def _split(stretches: DataFrame) -> DataFrame:
+    """Every ``line``, with U+FFFD for bad bytes and without the mark that may open its file."""
+    content = F.col("content")
+    has_bom = (F.col("lines_before") == 0) & (F.substring(content, 1, len(UTF8_BOM)) == UTF8_BOM)
+    bare = F.when(has_bom, F.substr(content, F.lit(len(UTF8_BOM) + 1))).otherwise(content)
+    pieces = F.posexplode(F.split(F.make_valid_utf8(bare.cast("string")), "\n"))
+    lines = stretches.select("path", "lines_before", pieces)
+    return lines.selectExpr("path", "lines_before + pos + 1L AS line_no", "col AS line")
+
+
 def _lines(files: DataFrame) -> DataFrame:
     """The stripped lines that are not blank, numbered among all lines of their file."""
-    pieces = F.posexplode(F.split(utf8_text(F.col("content")), "\n"))
-    lines = files.select("path", pieces).hint("rebalance")
-    numbered = lines.select("path", F.expr("pos + 1L AS line_no"), strip("col").alias("line"))
-    return numbered.filter("line != ''")
+    if "uri" in files.columns:
+        lines = _split(_stretches(files, STRETCH_BYTES).hint("rebalance"))
+    else:
+        lines = _split(files.withColumn("lines_before", F.lit(0))).hint("rebalance")
+    return lines.withColumn("line", strip("line")).filter("line != ''")
 
 
 def _parse(
@@ -60,7 +91,7 @@ def _parse_states(files: DataFrame) -> DataFrame:
 
 def scan_state_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the form ``external_code,name,uf,ibge_state_code``."""
-    return _parse_states(read_delivery(spark, root, "states"))
+    return _parse_states(locate_delivery(spark, root, "states"))
 
 
 def brazilian_state_lines(spark: SparkSession) -> DataFrame:
@@ -72,13 +103,13 @@ def brazilian_state_lines(spark: SparkSession) -> DataFrame:
 
 def scan_city_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the form ``code,name,state_code``. The name keeps its padding and its commas."""
-    lines = _lines(read_delivery(spark, root, "cities"))
+    lines = _lines(locate_delivery(spark, root, "cities"))
     return _parse(lines, _CITY_LINE, {"code": 1, "state_code": 3}, {"name": _group(_CITY_LINE, 2)})
 
 
 def scan_code_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines with an official ``code``, a tab or other white space, and a ``name``; no comments."""
-    lines = _lines(read_section(spark, root, "codes")).filter(~F.col("line").startswith("#"))
+    lines = _lines(locate_section(spark, root, "codes")).filter(~F.col("line").startswith("#"))
     return _parse(lines, _CODE_LINE, {"code": 1}, {"name": strip(_group(_CODE_LINE, 2))})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from addrforge.errors import MissingInputError, RejectedInputError
 from addrforge.plans.cities.seed import audit_reference_lines
-from addrforge.sources.delivery import packed_delivery, read_delivery, read_section
+from addrforge.sources.delivery import locate_delivery, locate_section, open_files, packed_delivery
 from addrforge.sources.face_files import list_face_files, scan_elements
 from addrforge.sources.postal_files import list_postal_files, profile_dialects, scan_lines
 from addrforge.sources.registry_files import read_registry
@@ -21,11 +21,16 @@ def postal_files(spark, contents):
     return frame(spark, named, "path string, content binary")
 
 
+def contents_of(files):
+    batches = files.toArrow().to_batches()
+    return sorted((path, stream.read()) for batch in batches for path, stream in open_files(batch))
+
+
 @pytest.mark.parametrize("section", [None, "postal", "absent"])
 def test_a_folder_reads_like_its_packed_form(spark, awkward_dir, tmp_path, section):
     folder = write_tree(tmp_path / "São 100% +", delivered(awkward_dir))
-    packed = read_delivery(spark, packed_delivery(awkward_dir), section)
-    assert tuples(read_delivery(spark, folder, section)) == tuples(packed)
+    packed = locate_delivery(spark, packed_delivery(awkward_dir), section)
+    assert contents_of(locate_delivery(spark, folder, section)) == contents_of(packed)
 
 
 def test_no_name_hides_a_file(spark, tmp_path):
@@ -37,7 +42,7 @@ def test_no_name_hides_a_file(spark, tmp_path):
         "cities/a._COPYING_": b"4",
     }
     root = write_tree(tmp_path / "_in", files)
-    assert dict(tuples(read_delivery(spark, root))) == files
+    assert dict(contents_of(locate_delivery(spark, root))) == files
     assert tuples(scan_lines(list_postal_files(spark, root)), "cep") == [("1",), ("2",), ("3",)]
     assert list_face_files(spark, root).count() == 1
 
@@ -73,12 +78,13 @@ def test_a_section_may_come_as_a_folder_or_a_file_of_its_own(spark, tmp_path):
     folder = write_tree(tmp_path, {"SP/sp.cepaberto_1.csv": b"1", "list.txt": b"2"})
     lines = scan_lines(list_postal_files(spark, folder))
     assert tuples(lines, "path", "cep") == [("postal/SP/sp.cepaberto_1.csv", "1")]
-    assert tuples(read_section(spark, f"{folder}/list.txt", "codes")) == [("codes/list.txt", b"2")]
+    single = locate_section(spark, f"{folder}/list.txt", "codes")
+    assert contents_of(single) == [("codes/list.txt", b"2")]
 
 
 def test_a_missing_delivery_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
-        read_section(spark, str(tmp_path / "nowhere"), "postal")
+        locate_section(spark, str(tmp_path / "nowhere"), "postal")
 
 
 def test_encodings_are_told_from_the_sample_alone(spark):
