@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from addrforge.functions.geometry import WGS84_SRID
 from addrforge.operators import faces, merge
 from addrforge.operators.joins import lookup
 from addrforge.plans.faces.load import FEATURES, LAYERS
-from addrforge.sources import filesystem, jdbc
+from addrforge.sources import jdbc
 from addrforge.sources.copies import ChangeSet, DatabaseCopy, FolderCopy, Target, open_copy
 from addrforge.sources.geoparquet import write_geoparquet
 from addrforge.sources.scratch import scratch_folder, stage
-from addrforge.sources.warehouse import Append, Warehouse, Written
+from addrforge.sources.warehouse import Append, Partitions, Warehouse
 
 SPATIAL_FEATURES = "spatial_features"
 REPORT = "features_without_geometry"
@@ -61,15 +62,19 @@ def _send_to_database(copy: DatabaseCopy, layers: DataFrame, rows: DataFrame) ->
     copy.send(copy.compare(SPATIAL_FEATURES, stage(rows), _content(rows)))
 
 
+def as_geoparquet(ranges: Partitions) -> Partitions:
+    """The same change to the spatial features, in files that declare their geometry and JSON."""
+    writer = partial(write_geoparquet, geometry="geom", documents=["properties"])
+    return replace(ranges, writer=writer)
+
+
 def _send_to_folder(copy: FolderCopy, layers: DataFrame, rows: DataFrame) -> None:
     outside, changes = copy.warehouse, {}
     if not (outside.has(LAYERS) and layers.isEmpty()):
         changes[LAYERS] = Append(layers)
-    if not outside.has(SPATIAL_FEATURES) or copy.compare(SPATIAL_FEATURES, rows, _content(rows)):
-        root = filesystem.absolute(outside.spark, outside.target)
-        folder = f"{root}/{SPATIAL_FEATURES}/{uuid.uuid4().hex}"
-        write_geoparquet(rows, folder, "geom", ["properties"])
-        changes[SPATIAL_FEATURES] = Written(folder, rows.schema.toNullable().toDDL())
+    differing = copy.compare(SPATIAL_FEATURES, rows, _content(rows))
+    if differing or not outside.has(SPATIAL_FEATURES):
+        changes[SPATIAL_FEATURES] = as_geoparquet(copy.applied(differing))
     if changes:
         outside.commit(changes)
 
@@ -81,8 +86,8 @@ def run_spatial_publish(
 
     Layer records that it has stay as they are, and features carry their ids. Geometries are
     declared as such, in WGS 84, and properties as JSON: by column types in a database, which is
-    sent only the rows that differ, and as GeoParquet in a folder, which is written anew if any row
-    does. So publishing again changes nothing.
+    sent only the rows that differ, and as GeoParquet in a folder, where only the ranges of ids that
+    hold such rows are written anew. So publishing again changes nothing.
 
     A feature whose geometry has no binary form is published without one, and is listed with the
     reason in the warehouse's ``features_without_geometry``.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from addrforge.sources.warehouse import Warehouse
+from addrforge.plans.faces.spatial import SPATIAL_FEATURES, as_geoparquet
+from addrforge.sources.warehouse import Partitions, Warehouse
 
 
 def run_show(warehouse: Warehouse, table: str, *, folder: str | None = None) -> DataFrame:
@@ -16,6 +17,11 @@ def run_show(warehouse: Warehouse, table: str, *, folder: str | None = None) ->
 
 
 def run_compaction(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a table that has been appended to or partitioned as one plain Parquet folder."""
+    """Rewrite a table that has been appended to or partitioned as one Parquet folder.
+
+    Spatial features stay GeoParquet, so a mapping tool can open that folder as one layer.
+    """
     if len(warehouse.folders(table)) > 1:
-        warehouse.commit({table: warehouse.read(table)})
+        rows = warehouse.read(table)
+        whole = as_geoparquet(Partitions(rows, ["id"])) if table == SPATIAL_FEATURES else rows
+        warehouse.commit({table: whole})

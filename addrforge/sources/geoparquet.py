@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from addrforge.functions.geometry import WGS84_SRID
 from addrforge.sources import filesystem
 
+_DRAFT = "subfolder string, name string"
+
 # WGS 84 in PROJJSON. Whatever its axes say, GeoParquet puts the longitude first.
 _WGS84 = {
     "type": "GeographicCRS",
@@ -48,25 +51,39 @@ def _declared(rows: DataFrame, geometry: str, documents: Sequence[str]) -> pa.Sc
     return pa.schema(typed, metadata={"geo": json.dumps(geo)})
 
 
+def _runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the value of the column changes."""
+    for batch in batches:
+        ends = pc.run_end_encode(batch[column]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in zip([0, *ends], ends, strict=False))
+
+
 def write_geoparquet(
-    rows: DataFrame, folder: str, geometry: str, documents: Sequence[str] = ()
+    rows: DataFrame, folder: str, partition_by: str, geometry: str, documents: Sequence[str] = ()
 ) -> None:
-    """Fill a new folder with a file per task, declaring WKB ``geometry`` and JSON ``documents``.
+    """Fill a new folder with files that declare a WKB ``geometry`` and JSON ``documents``.
 
-    A file appears whole, under its task's number, so a repeated task replaces its own file.
+    Each number in the column ``partition_by`` gets a subfolder, as with Spark's own writer. Tasks
+    write hidden drafts, and only those of the attempts that Spark accepts are given names. So an
+    attempt that is lost, repeated or overtaken doubles no row.
     """
     filesystem.make_folder(rows.sparkSession, folder)
     uri = filesystem.arrow_uri(rows.sparkSession, folder)
-    schema = _declared(rows, geometry, documents)
+    schema = _declared(rows.drop(partition_by), geometry, documents)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)
-        name = f"part-{TaskContext.get().partitionId():05d}.parquet"
-        draft = f"{base}/.{uuid.uuid4().hex}.draft"
-        with pq.ParquetWriter(draft, schema, filesystem=system) as writer:
-            for batch in batches:
-                writer.write_batch(batch.cast(schema))
-        system.move(draft, f"{base}/{name}")
-        yield pa.record_batch({"file_name": [name]})
+        runs = _runs(batches, partition_by)
+        for number, alike in groupby(runs, lambda run: run[partition_by][0].as_py()):
+            subfolder, name = f"{base}/{partition_by}={number}", f"part-{uuid.uuid4().hex}.parquet"
+            system.create_dir(subfolder)
+            with pq.ParquetWriter(f"{subfolder}/.{name}", schema, filesystem=system) as writer:
+                for run in alike:
+                    writer.write_batch(run.select(schema.names).cast(schema))
+            yield pa.record_batch({"subfolder": [subfolder], "name": [name]})
 
-    rows.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    # One row per file.
+    drafts = rows.sortWithinPartitions(partition_by).mapInArrow(write, _DRAFT).collect()
+    system, _ = FileSystem.from_uri(uri)
+    for subfolder, name in drafts:
+        system.move(f"{subfolder}/.{name}", f"{subfolder}/{name}")

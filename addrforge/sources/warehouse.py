@@ -59,15 +59,23 @@ class Append:
     rows: DataFrame
 
 
+def _write_parquet(rows: DataFrame, folder: str, partition_by: str) -> None:
+    rows.write.partitionBy(partition_by).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Partitions:
-    """The ``rows`` of some or all key ranges of a table. See :meth:`Warehouse.partitions`."""
+    """The ``rows`` of some or all key ranges of a table. See :meth:`Warehouse.partitions`.
+
+    Another ``writer`` may take the place of Spark's, to declare more in the files than that can.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     starts: Sequence[str] = ("",)
     untouched: Sequence[_Part] = ()
     files: int = 0
+    writer: Callable[[DataFrame, str, str], None] = _write_parquet
 
     def replaced_by(self, rows: DataFrame) -> Partitions:
         """The change that gives these ranges a whole new content, and leaves the others alone."""
@@ -373,7 +381,7 @@ def _write_known_ranges(change: Partitions, folder: str, count: _Counter) -> lis
     rows, key = change.rows, _key_text(change.keys)
     part = {"schema": _schema_of(rows), "keys": list(change.keys)}
     numbered = rows.withColumn(_RANGE, limits_reached(key, change.starts[1:], "string"))
-    count(numbered.hint("rebalance", _RANGE)).write.partitionBy(_RANGE).parquet(folder)
+    change.writer(count(numbered.hint("rebalance", _RANGE)), folder, _RANGE)
     parts = []
     for file in rows.sparkSession.read.schema(numbered.schema).parquet(folder).inputFiles():
         subfolder, name = file.split("/")[-2:]
@@ -391,7 +399,7 @@ def _write_new_ranges(change: Partitions, folder: str, count: _Counter) -> list[
     part = {"schema": _schema_of(rows), "keys": list(change.keys)}
     spread = rows.repartitionByRange(key, F.xxhash64(rows.columns[0]))
     numbered = spread.withColumn(_RANGE, limits_reached(key, change.starts[1:], "string"))
-    count(numbered).write.partitionBy(_RANGE).parquet(folder)
+    change.writer(count(numbered), folder, _RANGE)
     written = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
     if len(change.starts) == 1 and len(written.inputFiles()) <= 1:
         return [part | {"rows": folder, "start": change.starts[0]}]

@@ -5,6 +5,7 @@ import math
 import struct
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +13,10 @@ import pytest
 from addrforge import Warehouse
 from addrforge.plans.faces import spatial
 from addrforge.plans.faces.load import LAYERS
+from addrforge.plans.upkeep import run_compaction
 from addrforge.sources import jdbc
 from addrforge.sources.copies import open_copy
+from addrforge.sources.geoparquet import write_geoparquet
 from tests.support import assert_same_rows, crash_at_commit, frame, stored, tuples, write_tables
 
 A, B = [1.0, -2.5], [1e9, 0.0, math.nan]
@@ -107,6 +110,46 @@ def test_a_folder_follows_changed_features(spark, odd_dir, small_dir, tmp_path):
     assert_same_rows(published, expected_from(small_dir))
 
 
+def test_a_folder_rewrites_only_the_ranges_that_differ(spark, tiny_partitions, tmp_path):
+    target, point = str(tmp_path / "target"), {"type": "Point", "srid": 1, "coordinates": [[A]]}
+
+    def declared_files():
+        files = Warehouse(spark, target).read(spatial.SPATIAL_FEATURES).inputFiles()
+        assert all(b"geo" in pq.read_metadata(file).metadata for file in files)
+        return set(files)
+
+    def publish(label, features):
+        source = write_tables(tmp_path / label, cartography_features=features)
+        published = spatial.publish_spatial_layers(spark, source, target)
+        assert_same_rows(published, expected_from(source))
+        return declared_files()
+
+    features = [{"id": n, "layer_key": "a", "geom": point} for n in range(1000, 5000, 2)]
+    first = publish("first", features)
+    edited = [features[0] | {"name": "renamed"}, features[1] | {"id": 1003}, *features[2:]]
+    second = publish("second", edited)
+    assert len(first) > 4 and len(first - second) == 1
+    rewritten = sum(pq.read_metadata(file).num_rows for file in second - first)
+    assert rewritten == pq.read_metadata(*first - second).num_rows < len(features) / 4
+
+    outside = Warehouse(spark, target=target)
+    before = outside.read(spatial.SPATIAL_FEATURES)
+    run_compaction(outside, spatial.SPATIAL_FEATURES)
+    assert len({Path(file).parent.parent for file in declared_files()}) == 1
+    assert_same_rows(outside.read(spatial.SPATIAL_FEATURES), before)
+    assert publish("emptied", []) == set()
+
+
+def test_the_files_of_a_lost_attempt_are_never_read(spark, tmp_path):
+    shapes = [(n, n % 3, b"") for n in range(30)]
+    rows = frame(spark, shapes, "id int, part int, geom binary").repartition(2)
+    collect = type(rows).collect
+    with patch.object(type(rows), "collect", lambda drafts: collect(drafts) and collect(drafts)):
+        write_geoparquet(rows, str(tmp_path), "part", "geom")
+    assert len(list(tmp_path.rglob(".part-*"))) == len(list(tmp_path.rglob("part-*")))
+    assert tuples(spark.read.parquet(str(tmp_path)), "id", "part", "geom") == shapes
+
+
 def test_a_database_converts_typed_columns_and_continues_its_layer_ids(spark, odd_dir, database):
     target = replace(database, name="{table}", types=STAND_INS)
     with jdbc.statement_on(spark, target) as statement:
