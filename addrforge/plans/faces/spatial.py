@@ -23,6 +23,8 @@ from addrforge.sources.warehouse import Append, Partitions, Warehouse
 
 SPATIAL_FEATURES = "spatial_features"
 REPORT = "features_without_geometry"
+# A folder holds ranges of these: features that lie together, and that a load replaces together.
+PLACE = ["layer_id", "municipality_code"]
 
 
 def _absent_layers(features: DataFrame, held: DataFrame | None) -> DataFrame:
@@ -68,13 +70,25 @@ def as_geoparquet(ranges: Partitions) -> Partitions:
     return replace(ranges, writer=writer)
 
 
+def _changed_places(outside: Warehouse, differing: ChangeSet) -> Partitions:
+    """The ranges that differing features enter or leave, as they become."""
+    written = differing.only_writes().rows.select(*differing.columns)
+    if not outside.has(SPATIAL_FEATURES):
+        return Partitions(written, PLACE)
+    ids = differing.rows.select("id")
+    leaving = outside.read(SPATIAL_FEATURES).join(ids, "id", "left_semi")
+    places = written.select(*PLACE).union(leaving.select(*PLACE))
+    stored = outside.partitions(SPATIAL_FEATURES, places)
+    return stored.replaced_by(merge.replace_keys(stored.rows, written, ids))
+
+
 def _send_to_folder(copy: FolderCopy, layers: DataFrame, rows: DataFrame) -> None:
     outside, changes = copy.warehouse, {}
     if not (outside.has(LAYERS) and layers.isEmpty()):
         changes[LAYERS] = Append(layers)
     differing = copy.compare(SPATIAL_FEATURES, rows, _content(rows))
     if differing or not outside.has(SPATIAL_FEATURES):
-        changes[SPATIAL_FEATURES] = as_geoparquet(copy.applied(differing))
+        changes[SPATIAL_FEATURES] = as_geoparquet(_changed_places(outside, differing))
     if changes:
         outside.commit(changes)
 
@@ -86,8 +100,8 @@ def run_spatial_publish(
 
     Layer records that it has stay as they are, and features carry their ids. Geometries are
     declared as such, in WGS 84, and properties as JSON: by column types in a database, which is
-    sent only the rows that differ, and as GeoParquet in a folder, where only the ranges of ids that
-    hold such rows are written anew. So publishing again changes nothing.
+    sent only the rows that differ, and as GeoParquet in a folder, where only the ranges of
+    municipalities that hold such rows are written anew. So publishing again changes nothing.
 
     A feature whose geometry has no binary form is published without one, and is listed with the
     reason in the warehouse's ``features_without_geometry``.

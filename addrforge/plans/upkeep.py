@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from addrforge.plans.faces.spatial import SPATIAL_FEATURES, as_geoparquet
+from addrforge.plans.faces.spatial import PLACE, SPATIAL_FEATURES, as_geoparquet
 from addrforge.sources.warehouse import Partitions, Warehouse
 
 
@@ -23,5 +23,5 @@ def run_compaction(warehouse: Warehouse, table: str) -> None:
     """
     if len(warehouse.folders(table)) > 1:
         rows = warehouse.read(table)
-        whole = as_geoparquet(Partitions(rows, ["id"])) if table == SPATIAL_FEATURES else rows
+        whole = as_geoparquet(Partitions(rows, PLACE)) if table == SPATIAL_FEATURES else rows
         warehouse.commit({table: whole})

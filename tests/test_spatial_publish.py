@@ -124,13 +124,21 @@ def test_a_folder_rewrites_only_the_ranges_that_differ(spark, tiny_partitions, t
         assert_same_rows(published, expected_from(source))
         return declared_files()
 
-    features = [{"id": n, "layer_key": "a", "geom": point} for n in range(1000, 5000, 2)]
+    features = [
+        {"id": n, "layer_key": "a", "municipality_code": 100 + n % 400, "geom": point}
+        for n in range(2_000)
+    ]
     first = publish("first", features)
-    edited = [features[0] | {"name": "renamed"}, features[1] | {"id": 1003}, *features[2:]]
-    second = publish("second", edited)
-    assert len(first) > 4 and len(first - second) == 1
-    rewritten = sum(pq.read_metadata(file).num_rows for file in second - first)
-    assert rewritten == pq.read_metadata(*first - second).num_rows < len(features) / 4
+    reloaded = [row | {"id": -row["id"] - 1} if row["id"] % 400 == 0 else row for row in features]
+    second = publish("second", reloaded)
+    assert len(first) > 4 and len(first - second) <= len(first) / 2
+    new, old = (
+        sum(pq.read_metadata(file).num_rows for file in files)
+        for files in (second - first, first - second)
+    )
+    assert new == old > 0
+    moves = [row | {"municipality_code": code} for row, code in zip(reloaded, (499, None))]
+    publish("moved", moves + reloaded[2:])
 
     outside = Warehouse(spark, target=target)
     before = outside.read(spatial.SPATIAL_FEATURES)
