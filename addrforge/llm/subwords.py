@@ -3,8 +3,9 @@
 A passage is the bag of its words' hashed character n-grams. The mean of their embeddings goes
 through a linear softmax. An unseen misspelling keeps most n-grams of the word, and so its vector.
 
-One insult would vanish in the mean of a book. So a text is read as even passages of bounded length,
-and its odds of the label 1 are the mean of theirs.
+A rant would vanish in the mean of a book. So a text is read as even passages of bounded length, and
+its odds of the label 1 are a power mean of theirs. Its low order lets several rude passages count
+for more than one doubtful word.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from addrforge.llm.batches import Ragged, offsets_of, split_at_spaces
 BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
 NGRAM_LENGTHS = range(3, 8)
+# Order 1 would follow the worst passage, and order 0 would be one mean over the whole text.
+POOLING_ORDER = 0.25
+# A smaller bag is filled up with zero vectors, or the few n-grams of "ha ha ha" would decide.
+SMALLEST_BAG = 80
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SIGNS_AROUND_WORDS = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»‘’“”…"
@@ -67,7 +72,7 @@ class Bags:
 
     @cached_property
     def _sizes(self) -> np.ndarray:
-        return np.maximum(_sums_of(self.words.lengths, self.passages), 1)
+        return np.maximum(_sums_of(self.words.lengths, self.passages), SMALLEST_BAG)
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """For each passage, the mean over its bag of one value per bucket."""
@@ -81,10 +86,10 @@ class Bags:
     def pool(self, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log odds from those of its passages, and each passage's share in them."""
         highest = np.maximum.reduceat(log_odds, self.texts.offsets[:-1])
-        odds = np.exp(log_odds - np.repeat(highest, self.texts.lengths))
-        totals = _sums_of(odds, self.texts)
-        shares = odds / np.repeat(totals, self.texts.lengths)
-        return highest + np.log(totals / self.texts.lengths), shares
+        powers = np.exp(POOLING_ORDER * (log_odds - np.repeat(highest, self.texts.lengths)))
+        totals = _sums_of(powers, self.texts)
+        shares = powers / np.repeat(totals, self.texts.lengths)
+        return highest + np.log(totals / self.texts.lengths) / POOLING_ORDER, shares
 
 
 def _sums_of(values: np.ndarray, members: Ragged) -> np.ndarray:

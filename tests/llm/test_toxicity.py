@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from addrforge.llm import queries, toxicity
-from addrforge.llm.subwords import BUCKETS, Bags, subwords
+from addrforge.llm.subwords import BUCKETS, POOLING_ORDER, SMALLEST_BAG, Bags, subwords
 from addrforge.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import frame, rows_of, stored, tuples
@@ -48,16 +48,18 @@ def model(corpus):
 
 
 def plain_score(model, text):
-    """Average each passage's vectors, apply the softmax, and average the passages' odds."""
+    """Average each passage's vectors, apply the softmax, and take the power mean of the odds."""
     vectors = dict(zip(model.buckets.tolist(), model.embeddings, strict=True))
     nothing, words = np.zeros(model.embeddings.shape[1]), (text or "").split()
     count, odds = max(-(-len(words) // model.passage_words), 1), []
     for n in range(count):
         passage = words[n * len(words) // count : (n + 1) * len(words) // count]
         bag = [vectors.get(b, nothing) for b in subwords(pa.array(passage, pa.string())).values]
-        logits = model.weights @ np.mean(bag or [nothing], axis=0, dtype=np.float64) + model.biases
+        bag += [nothing] * (SMALLEST_BAG - len(bag))
+        logits = model.weights @ np.mean(bag, axis=0, dtype=np.float64) + model.biases
         odds.append(np.exp(logits[1] - logits[0]))
-    return np.mean(odds) / (1 + np.mean(odds))
+    pooled = np.mean(np.power(odds, POOLING_ORDER)) ** (1 / POOLING_ORDER)
+    return pooled / (1 + pooled)
 
 
 def test_subwords_are_character_ngrams_between_word_marks():
@@ -84,6 +86,22 @@ def test_the_gradient_is_that_of_the_pooled_odds():
     assert (after - before).sum() / 1e-6 == pytest.approx(slope, abs=1e-5)
 
 
+def test_a_run_of_a_tiny_word_weighs_no_more_than_its_ngrams():
+    values = np.zeros(BUCKETS)
+    values[subwords(pa.array(["ha", "scoundrel"])).values] = 1
+    texts = pa.array(["ha ha ha ha ha", "quite another scoundrel came by"])
+    laughter, insult = Bags.of(texts, 5).means(values)
+    assert laughter < insult
+
+
+def test_several_rude_passages_outweigh_one_worse_passage():
+    bags = Bags.of(pa.array(["word " * 500] * 2), 5)
+    stray, habitual = np.full((2, 100), -30.0)
+    stray[0], habitual[:10] = 15, 10
+    (once, often), _ = bags.pool(np.append(stray, habitual))
+    assert once < 0 < often
+
+
 def test_unseen_misspellings_are_caught_and_clean_texts_left_alone(model):
     rng = random.Random(4)
     rude = [with_words(rng, rng.choices(list(MISSPELLINGS.values()), k=2)) for _ in range(100)]
@@ -103,7 +121,7 @@ def test_the_query_is_accurate_on_held_out_documents(spark, large_dir):
     for label in stored(large_dir, "labels"):
         if rows[label["doc_id"]]["held_out"]:
             predictions[label["toxic"]].append(rows[label["doc_id"]]["predicted"])
-    assert np.mean(predictions[1]) > 0.85 and np.mean(predictions[0]) < 0.015
+    assert np.mean(predictions[1]) > 0.9 and np.mean(predictions[0]) < 0.01
 
 
 def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
