@@ -123,3 +123,10 @@ class Catalog:
             reached.update(level)
             order.done(*ready)
         return levels
+
+    def affected_by(self, roots: Iterable[str]) -> Catalog:
+        """The ``roots``, and only those references that deletions in them can follow or clear."""
+        reached = set(roots)
+        reached.update(*self.cascade_levels(reached))
+        fields = {t.name: [f.name for f in t.fields if f.target in reached] for t in self}
+        return self.only({name: kept for name, kept in fields.items() if kept or name in reached})

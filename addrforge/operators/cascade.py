@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,23 +55,32 @@ def cascade(
 
 @dataclass(frozen=True)
 class Deletion:
-    """The ``deleted`` rows (see :func:`cascade`), and the surviving rows' references to clear."""
+    """The ``deleted`` rows (see :func:`cascade`), and the ``links`` of the tables in ``scope``."""
 
+    scope: Catalog
+    links: DataFrame
     deleted: DataFrame
-    cleared: DataFrame
+
+    @cached_property
+    def cleared(self) -> DataFrame:
+        """The surviving rows' references to deleted ones."""
+        loose = constraints.pointing_at(self.links.filter("NOT cascades"), self.deleted)
+        return stage(loose.join(self.deleted, "row_no", "left_anti"))
 
 
 def plan_deletion(app_rows: DataFrame, catalog: Catalog, doomed: Mapping[str, Column]) -> Deletion:
-    """What follows from deleting, in each named table, the records that meet its condition."""
-    records = unbroken(parse_export(app_rows, catalog))
-    links = stage(constraints.references(records, catalog))
+    """What follows from deleting, in each named table, the records that meet its condition.
+
+    Tables that cannot be affected are not parsed, and references that cannot be are not staged.
+    """
+    scope = catalog.affected_by(doomed)
+    records = unbroken(parse_export(app_rows, scope))
+    links = stage(constraints.references(records, scope))
     seeds = union_all(
         records.filter((F.col("table_name") == name) & condition)
         for name, condition in doomed.items()
     )
-    deleted = cascade(seeds, list(doomed), links, catalog)
-    loose = constraints.pointing_at(links.filter("NOT cascades"), deleted)
-    return Deletion(deleted, stage(loose.join(deleted, "row_no", "left_anti")))
+    return Deletion(scope, links, cascade(seeds, list(doomed), links, scope))
 
 
 def columns_per_row(links: DataFrame, *row: str) -> DataFrame:
@@ -108,9 +118,9 @@ def apply_deletion(
     )
 
 
-def leftover_references(app_rows: DataFrame, deletion: Deletion, catalog: Catalog) -> DataFrame:
+def leftover_references(app_rows: DataFrame, deletion: Deletion) -> DataFrame:
     """The references in an export that still name a deleted row. There should be none."""
-    links = constraints.references(parse_export(app_rows, catalog), catalog)
+    links = constraints.references(parse_export(app_rows, deletion.scope), deletion.scope)
     return constraints.pointing_at(links, deletion.deleted)
 
 

@@ -40,7 +40,7 @@ def run_deletion(warehouse: Warehouse, table: str, *, as_of: datetime) -> None:
     ]
 
     def verify(written: Warehouse) -> None:
-        leftovers = cascade.leftover_references(written.read("app_rows"), deletion, EXPORT)
+        leftovers = cascade.leftover_references(written.read("app_rows"), deletion)
         require_none(leftovers, "a remaining row refers to a deleted one")
 
     remaining = cascade.apply_deletion(app_rows, deletion, EXPORT, as_of)

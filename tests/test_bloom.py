@@ -8,7 +8,7 @@ from addrforge.operators.bloom import split_by_keys
 from addrforge.operators.records import field_text
 from addrforge.plans import AS_OF
 from addrforge.sources.warehouse import read_tables
-from tests.support import rows_shuffled
+from tests.support import rows_shuffled, tuples
 
 
 @pytest.mark.parametrize(
@@ -45,3 +45,27 @@ def test_only_cleared_and_repeated_audit_events_are_shuffled_and_once(spark, sam
     affected = hits.select("id").union(repeated.select("id")).distinct().count()
     # Copies are dropped by an aggregation, whose columns are all called first.
     assert 0 < affected <= rows_shuffled(cleared, "first") < affected + 0.02 * events.count()
+
+
+def test_a_deletion_looks_only_at_references_that_it_can_affect():
+    scope = EXPORT.affected_by(["users"])
+    assert {field.target for table in scope for field in table.fields} == {"users"}
+    assert {"workspaces", "entity_relations", "roles"}.isdisjoint(scope.names)
+    assert scope.cascade_levels(["users"]) == [["user_roles", "workspace_members"]]
+
+
+@pytest.mark.parametrize("root", ["companies", "users", "projects", "sparks", "mural_edges"])
+def test_narrowing_the_catalog_loses_no_reference_to_a_table_in_reach(root):
+    reached = {root}.union(*SERVICE.cascade_levels([root]))
+    wanted = {(t.name, f.name) for t in SERVICE for f in t.fields if f.target in reached}
+    scope = SERVICE.affected_by([root])
+    assert {(table.name, field.name) for table in scope for field in table.fields} == wanted
+    assert {root}.union(*scope.cascade_levels([root])) == reached
+
+
+def test_rows_that_nothing_can_refer_to_go_alone(spark, small_dir):
+    (exported,) = read_tables(spark, small_dir, "app_rows")
+    doomed = {"user_roles": field_text("user_id").isNotNull()}
+    deletion = cascade.plan_deletion(exported, EXPORT, doomed)
+    assert set(tuples(deletion.deleted, "table_name", "depth")) == {("user_roles", 0)}
+    assert deletion.cleared.isEmpty()
