@@ -96,19 +96,33 @@ class _Cursor:
                 yield
         self.expect(closing)
 
+    def names(self) -> Iterator[str]:
+        """Stop before the value of each member of an object, and give its name."""
+        for _ in self.items("{", "}"):
+            if not isinstance(name := json.loads(self.value()), str):
+                raise ValueError("expected a name")
+            self.expect(":")
+            yield name
+
+    def skip(self) -> None:
+        """Pass over one value. An array or object is checked part by part, and never held."""
+        opening = self.peek()
+        if opening in ("[", "{"):
+            for _ in self.names() if opening == "{" else self.items("[", "]"):
+                self.skip()
+        else:
+            self.value()
+
     def places(self, member: str | None) -> Iterator[None]:
         """Stop before the root, or before each value of its ``member``, and then check the rest."""
         if member is None:
             yield
         else:
-            for _ in self.items("{", "}"):
-                if not isinstance(name := json.loads(self.value()), str):
-                    raise ValueError("expected a name")
-                self.expect(":")
+            for name in self.names():
                 if name == member:
                     yield
                 else:
-                    self.value()
+                    self.skip()
         self.expect("")
 
     def runs(self) -> Iterator[list[str]]:
@@ -170,8 +184,8 @@ def split_arrays(
     null, false, zero or empty, there are no elements. Gzip is told by a file's first bytes.
 
     A file without elements keeps one row. So does one with a ``problem``, wherever in it the fault
-    lies: invalid_json, not_a_list, or oversized_element for a single value of over 32 MB. A file
-    that comes with a problem is not opened. Other columns of the files are repeated in each row.
+    lies: invalid_json, not_a_list, or oversized_element for one element or string of over 32 MB.
+    A file that comes with a problem is not opened. Its other columns are repeated in each row.
     """
     if "problem" not in files.columns:
         files = files.withColumn("problem", F.lit(None).cast("string"))

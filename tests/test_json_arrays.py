@@ -90,6 +90,16 @@ def test_one_value_beyond_all_bounds_is_a_problem_of_its_file_only(spark):
     assert tuples(elements, "path", "problem", "element_no") == expected
 
 
+def test_a_huge_member_beside_the_array_is_checked_but_is_no_problem(spark):
+    notes = b'{"notes":{"all":[%s]},' % b",".join([b'"%s"' % (b"x" * 100_000)] * 400)
+    contents = [("a", notes + b'"features":[1]}'), ("b", notes[:-3] + b',]},"features":[1]}')]
+    packed = [(path, gzip.compress(content, 1)) for path, content in contents]
+    files = frame(spark, packed, "path string, content binary")
+    elements = json_arrays.split_arrays(files, "features")
+    expected = [("a", None, 1), ("b", "invalid_json", None)]
+    assert tuples(elements, "path", "problem", "element_no") == expected
+
+
 def test_a_long_file_loads_in_order_and_its_invalid_tail_keeps_the_old_faces(spark, tmp_path):
     warehouse, count = Warehouse(spark), 3 * json_arrays.STRETCH_CHARS // 4_000
     whole = b'{"features":[%s]}' % b",".join([POINT % (b"x" * 4_000)] * count)
