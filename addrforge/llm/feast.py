@@ -128,16 +128,19 @@ def eigenpairs_between(
     raise VerificationError(f"the {expected} eigenvalues between {low} and {high} did not converge")
 
 
-def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def leading_eigenpairs(
+    matrix: np.ndarray, count: int, floor: float = 16 * _EPSILON
+) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` largest eigenvalues, falling, and their unit eigenvectors as columns.
 
-    Eigenvalues that rounding cannot tell from zero are left out. Equal ones get some orthonormal
-    basis of their space. Each vector's entry of the largest magnitude is positive.
+    Eigenvalues under ``floor`` times the trace are left out, by default those that rounding cannot
+    tell from zero. Equal ones get some orthonormal basis of their space. Each vector's entry of the
+    largest magnitude is positive.
     """
     trace = np.trace(matrix)
     if trace <= 0:
         return np.zeros(0), np.zeros((len(matrix), 0))
-    scaled, floor = matrix / trace, 16 * _EPSILON
+    scaled = matrix / trace
     inertia = Inertia(scaled)
     places = inertia.locate(inertia.above([floor])[0], floor, 2.0)
     intervals = _intervals(places, count, floor)

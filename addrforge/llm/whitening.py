@@ -2,6 +2,9 @@
 
 Spark sums the vectors and then their centred products, task by task. Only the covariance matrix,
 whose size does not depend on the number of rows, reaches the eigensolver in :mod:`.feast`.
+
+Rounding in that matrix blurs components that are faint beside the strongest, as all are beside one
+wild vector. These are found in a further pass, from what the stronger ones leave of the vectors.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from addrforge.llm.feast import leading_eigenpairs
 # This bounds the covariance matrix, which is collected, at 32 MB.
 MAX_DIMENSIONS = 2048
 _VALUES_PER_SLICE = 1 << 20
+# Shares of the total variance: the least that one matrix resolves well, and mere rounding noise.
+_RESOLVED, _NOISE = 1e-7, 1e-20
 
 
 def _summed(
@@ -49,8 +54,11 @@ class Moments:
     covariance: np.ndarray
 
     @staticmethod
-    def of(rows: DataFrame, column: str = "embedding") -> Moments:
-        """Measure all finite vectors. They are centred before they are multiplied."""
+    def of(rows: DataFrame, column: str = "embedding", less: np.ndarray | None = None) -> Moments:
+        """Measure all finite vectors. They are centred before they are multiplied.
+
+        The covariance leaves out what lies along the orthonormal columns of ``less``.
+        """
         usable = rows.select(F.col(column).alias("embedding")).filter(vectors.is_finite())
         count, dimensions = vectors.shape_of(usable)
         if dimensions > MAX_DIMENSIONS:
@@ -61,6 +69,8 @@ class Moments:
 
         def products(block: np.ndarray) -> np.ndarray:
             centred = block - mean
+            if less is not None:
+                centred -= centred @ less @ less.T
             return np.vstack([centred.sum(axis=0), centred.T @ centred])
 
         # What the centred vectors still sum to is the rounding error of the mean.
@@ -96,7 +106,18 @@ def fit_whitening(rows: DataFrame, components: int) -> Whitening:
     if components < 1:
         raise ValueError("there must be at least one component")
     moments = Moments.of(rows)
-    return Whitening(moments, *leading_eigenpairs(moments.covariance, components))
+    variances, axes = leading_eigenpairs(moments.covariance, components, _RESOLVED)
+    while 0 < len(variances) < min(components, len(axes), moments.count - 1):
+        rest = Moments.of(rows, less=axes).covariance
+        values, directions = leading_eigenpairs(rest, components - len(variances), _RESOLVED)
+        is_real = values > _NOISE * np.trace(moments.covariance)
+        if not is_real.any():
+            break
+        # Even a rounding error's tilt towards a strong axis would drown a faint component.
+        directions -= axes @ (axes.T @ directions)
+        variances = np.append(variances, values[is_real])
+        axes = np.hstack([axes, directions[:, is_real]])
+    return Whitening(moments, variances, axes)
 
 
 def whiten(rows: DataFrame, model: Whitening) -> DataFrame:

@@ -84,6 +84,24 @@ def test_vectors_far_from_the_origin_lose_no_precision(spark):
     assert whitening.identity_error(whitening.whiten(rows, model)) < 1e-9
 
 
+@pytest.mark.parametrize("shape", ["wild entry", "wild vector", "nearly flat", "flat"])
+def test_faint_components_beside_huge_ones_are_all_found_and_white(spark, shape):
+    rng = np.random.default_rng(4)
+    noise = rng.integers(-9, 10, (70, 12)).astype(float)
+    plane = rng.integers(-9_999, 9_999, (70, 2)) @ rng.integers(-9_999, 9_999, (2, 12)) * 1.0
+    matrix = {
+        "wild entry": noise + 1e10 * np.eye(1, noise.size).reshape(noise.shape),
+        "wild vector": noise * (1 + 1e8 * np.eye(70, 1)),
+        "nearly flat": plane + noise,
+        "flat": plane,
+    }[shape]
+    rows = embeddings(spark, enumerate(matrix.tolist()))
+    model = whitening.fit_whitening(rows, 8)
+    expected = np.linalg.svd(matrix - matrix.mean(axis=0), compute_uv=False) ** 2 / len(matrix)
+    assert model.variances == pytest.approx(expected[: 2 if shape == "flat" else 8])
+    assert whitening.identity_error(whitening.whiten(rows, model)) < 1e-6
+
+
 def test_odd_rows_and_columns(spark):
     usable = [(None, [0.0, 1.0, 0.0]), (1, [2.0]), (1, [2.0]), (2, [-4.0])]
     usable += [(3, [0.0, -1.0]), (4, [])]
