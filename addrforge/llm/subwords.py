@@ -10,8 +10,10 @@ for more than one doubtful word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ POOLING_ORDER = 0.25
 # A smaller bag is filled up with zero vectors, or the few n-grams of "ha ha ha" would decide.
 SMALLEST_BAG = 80
 
+# Working on this much at a time keeps temporary arrays small, however large the sample.
+_WORDS_PER_BLOCK, _MEMBERS_PER_BLOCK = 1 << 13, 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SIGNS_AROUND_WORDS = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»‘’“”…"
 # The longest steps of embeddings, weights and biases, and how much embeddings fade in a pass.
@@ -35,6 +39,13 @@ _EMBEDDING_RATE, _WEIGHT_RATE, _BIAS_RATE, _DECAY = 3.0, 0.02, 0.05, 0.005
 
 def subwords(words: pa.Array) -> Ragged:
     """The buckets of each word's n-grams, in lower case and between the marks ``<`` and ``>``."""
+    starts = range(0, max(len(words), 1), _WORDS_PER_BLOCK)
+    blocks = [_hashed_ngrams(words[start : start + _WORDS_PER_BLOCK]) for start in starts]
+    lengths = np.concatenate([block.lengths for block in blocks])
+    return Ragged(np.concatenate([block.values for block in blocks]), offsets_of(lengths))
+
+
+def _hashed_ngrams(words: pa.Array) -> Ragged:
     bare = pc.utf8_trim(pc.utf8_lower(words), _SIGNS_AROUND_WORDS).cast(pa.string())
     marked = pc.binary_join_element_wise("<", bare, ">", "")
     spelt = Ragged.of_bytes(marked).values.tobytes().decode().encode("utf-32-le")
@@ -92,12 +103,27 @@ class Bags:
         return highest + np.log(totals / self.texts.lengths) / POOLING_ORDER, shares
 
 
+def _blocks(lists: Ragged) -> Iterator[tuple[slice, Ragged]]:
+    """Runs of whole lists, each with its place among all of them."""
+    cuts = np.searchsorted(lists.offsets, range(0, len(lists.values), _MEMBERS_PER_BLOCK))
+    for first, stop in pairwise(np.union1d(cuts, [len(lists)]).tolist()):
+        offsets = lists.offsets[first : stop + 1]
+        values = lists.values[offsets[0] : offsets[-1]]
+        yield slice(first, stop), Ragged(values, offsets - offsets[0])
+
+
 def _sums_of(values: np.ndarray, members: Ragged) -> np.ndarray:
-    return Ragged(values.take(members.values), members.offsets).sums()
+    sums = np.zeros(len(members), values.dtype)
+    for place, block in _blocks(members):
+        sums[place] = Ragged(values.take(block.values), block.offsets).sums()
+    return sums
 
 
 def _shares_of(values: np.ndarray, members: Ragged, count: int) -> np.ndarray:
-    return np.bincount(members.values, np.repeat(values, members.lengths), count)
+    values, shares = values.astype(np.float64, copy=False), np.zeros(count)
+    for place, block in _blocks(members):
+        np.add.at(shares, block.values, np.repeat(values[place], block.lengths))
+    return shares
 
 
 def chance(log_odds: np.ndarray) -> np.ndarray:
@@ -157,10 +183,11 @@ def train(
 ) -> SubwordClassifier:
     """Fit embeddings and softmax together, on the cross-entropy weighted by ``importance``."""
     bags = Bags.of(texts, passage_words)
+    pa.default_memory_pool().release_unused()
     word_counts = np.bincount(bags.passages.values, minlength=len(bags.words))
     counts = _shares_of(word_counts, bags.words, BUCKETS)
     buckets = np.flatnonzero(counts)
-    rows = (np.cumsum(counts > 0) - 1)[bags.words.values]
+    rows = (np.cumsum(counts > 0, dtype=np.int32) - 1)[bags.words.values]
     bags = replace(bags, words=Ragged(rows, bags.words.offsets))
     # N-grams that every text is full of have the steepest slopes, and would set the pace for all.
     damping = (1 / (1 + counts[buckets] / len(labels))).astype(np.float32)

@@ -76,6 +76,20 @@ def test_scores_equal_a_plain_mean_of_vectors_and_softmax(model):
     assert model.score(pa.array(texts)) == pytest.approx(expected, rel=1e-4)
 
 
+def test_the_size_of_blocks_changes_neither_model_nor_scores():
+    rng = random.Random(6)
+    written = [with_words(rng, ["wretched", "é"][n % 2 :]) for n in range(20)]
+    texts = pa.array([None, "?!", *written])
+
+    def scores():
+        labels = np.arange(1, len(texts) + 1) % 2
+        return toxicity.train(texts, labels, np.ones(len(texts)), 4, 5, 3).score(texts).tolist()
+
+    with patch.multiple("addrforge.llm.subwords", _WORDS_PER_BLOCK=7, _MEMBERS_PER_BLOCK=11):
+        in_small_blocks = scores()
+    assert in_small_blocks == scores()
+
+
 def test_the_gradient_is_that_of_the_pooled_odds():
     rng = random.Random(3)
     bags = Bags.of(pa.array([prose(rng, 23), "", prose(rng, 4)]), 5)
