@@ -28,7 +28,7 @@ from addrforge.functions.text import WHITE_SPACE
 from addrforge.operators.merge import union_all
 from addrforge.operators.ordering import number_rows
 from addrforge.sources.csv_pieces import Dialect, cut_at_lines
-from addrforge.sources.delivery import UTF8_BOM, locate_section, open_files, open_rows
+from addrforge.sources.delivery import UTF8_BOM, locate_section, map_files, open_rows
 from addrforge.sources.scratch import stage
 
 FIELDS = ("cep", "street", "complement", "neighborhood", "city_code", "active")
@@ -120,22 +120,19 @@ def _dialect(stream: BinaryIO, delimiter: str | None = None) -> Dialect:
 def profile_dialects(files: DataFrame, sniff: bool = False) -> DataFrame:
     """One row per file with its size, its dialect and its place in the load order."""
 
-    def profile(path: str, stream: BinaryIO) -> dict:
+    def profile(row: dict, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
         file = _dialect(stream, SNIFF if sniff else None)
-        return {
-            "path": path,
+        found = {
+            "path": row["path"],
             "size_bytes": stream.seek(0, io.SEEK_END),
             "encoding": file.encoding,
             "has_bom": file.has_bom,
             "delimiter": DELIMITER_NAMES[file.delimiter],
         }
-
-    def profile_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([profile(*file) for file in open_files(batch)])
+        yield pa.RecordBatch.from_pylist([found])
 
     schema = "path string, size_bytes bigint, encoding string, has_bom boolean, delimiter string"
-    profiles = files.mapInArrow(profile_all, schema).withColumn("uf", state_folder("path"))
+    profiles = map_files(files, profile, schema).withColumn("uf", state_folder("path"))
     # Numbering samples its input first; behind a shuffle, that does not read the files again.
     return number_rows(profiles.hint("rebalance"), ["path"], name="load_order").select(
         "path", "uf", "load_order", "size_bytes", "encoding", "has_bom", "delimiter"
@@ -216,14 +213,11 @@ def scan_lines(
     if delimiter not in (None, SNIFF) and (len(delimiter) != 1 or delimiter in '"\r\n'):
         raise ValueError(f"{delimiter!r} cannot be a delimiter")
 
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, stream in open_rows(batches):
-            yield from _read_lines(row, stream, delimiter)
-
     parts = [files]
     if "uri" in files.columns:
         large = files.filter(F.col("size") > piece_bytes)
         if tasks := large.agg(F.sum(F.ceil(F.col("size") / piece_bytes))).head()[0]:
             small = files.filter(F.col("size") <= piece_bytes)
             parts = [_numbered_pieces(large, delimiter, piece_bytes, tasks), small]
-    return union_all([part.mapInArrow(read_all, from_arrow_schema(_LINE)) for part in parts])
+    read = partial(_read_lines, delimiter=delimiter)
+    return union_all([map_files(part, read, from_arrow_schema(_LINE)) for part in parts])

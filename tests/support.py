@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -167,6 +168,30 @@ def rows_shuffled(rows: DataFrame, column: str) -> int:
     return below(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
+@contextmanager
+def python_memory_limit(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Fail any ``mapInArrow`` task from this block whose Python holds more bytes at once."""
+    frame_type = type(spark.range(0))
+    unlimited = frame_type.mapInArrow
+
+    def limited(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+        def traced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # In a new worker, Arrow's first conversion imports pandas, which is not data.
+            pa.array([0])
+            tracemalloc.start()
+            try:
+                yield from function(batches)
+                peak = tracemalloc.get_traced_memory()[1]
+            finally:
+                tracemalloc.stop()
+            assert peak <= limit, f"a task held {peak} bytes"
+
+        return unlimited(rows, traced, schema)
+
+    with patch.object(frame_type, "mapInArrow", limited):
+        yield
+
+
 @contextmanager
 def crash_at_commit(number: int, after_publishing: bool = False) -> Iterator[None]:
     """Have the code in the block die at its nth commit, when the data has been written."""

@@ -3,17 +3,32 @@
 import json
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from addrforge.errors import MissingInputError, RejectedInputError
 from addrforge.plans.cities.seed import audit_reference_lines
-from addrforge.sources.delivery import locate_delivery, locate_section, open_files, packed_delivery
+from addrforge.sources.delivery import (
+    locate_delivery,
+    locate_section,
+    map_files,
+    open_files,
+    packed_delivery,
+)
 from addrforge.sources.face_files import list_face_files, scan_elements
 from addrforge.sources.postal_files import list_postal_files, profile_dialects, scan_lines
 from addrforge.sources.registry_files import read_registry
 from tests import models
-from tests.support import assert_same_rows, delivered, frame, rows_of, tuples, write_tree
+from tests.support import (
+    assert_same_rows,
+    delivered,
+    frame,
+    python_memory_limit,
+    rows_of,
+    tuples,
+    write_tree,
+)
 
 
 def postal_files(spark, contents):
@@ -33,6 +48,30 @@ def test_a_folder_reads_like_its_packed_form(spark, awkward_dir, tmp_path, secti
     assert contents_of(locate_delivery(spark, folder, section)) == contents_of(packed)
 
 
+@pytest.mark.parametrize("rows_per_batch", ["3", "10000"])
+def test_packed_files_of_any_size_reach_a_reader_unchanged(spark, settings, rows_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
+    sizes = (0, 1, 511, 512, 513, 1024, 1024, 1 << 20, (1 << 20) + 1, 0)
+    named = [("none", None), *[(str(size), Random(size).randbytes(size)) for size in sizes]]
+    files = frame(spark, named, "path string, content binary").coalesce(1)
+
+    def echo(row, stream):
+        yield pa.RecordBatch.from_pylist([{"path": row["path"], "content": stream.read()}])
+
+    expected = sorted((path, content or b"") for path, content in named)
+    assert tuples(map_files(files, echo, files.schema)) == expected
+
+
+@pytest.mark.parametrize("count", [1, 200])
+def test_python_holds_neither_a_large_packed_postal_file_nor_many_small_ones(spark, count):
+    line = b"1;%s;;;7;1\n" % (b"x" * 400)
+    files = postal_files(spark, [line * (100_000 // count)] * count).coalesce(1)
+    with python_memory_limit(spark, 32 << 20):
+        assert scan_lines(files).filter("length(street) = 400").count() == 100_000
+        sizes = tuples(profile_dialects(files), "size_bytes")
+    assert sizes == [(len(line) * 100_000 // count,)] * count
+
+
 def test_no_name_hides_a_file(spark, tmp_path):
     files = {
         "postal/SP/_cepaberto_2.csv": b"1",
