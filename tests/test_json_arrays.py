@@ -14,7 +14,7 @@ from addrforge.plans.faces import load as face_load
 from addrforge.sources import json_arrays
 from addrforge.sources.face_files import FILE_SUFFIX
 from addrforge.sources.registry_files import read_registry
-from tests.support import frame, rows_of, tuples, write_tree
+from tests.support import frame, python_memory_limit, rows_of, tuples, write_tables, write_tree
 
 SCALARS = [0, -12.5, 1234567890123, True, False, None, "", 'a"],\\{', "çã 😀\n", "features"]
 POINT = b'{"type":"Feature","geometry":{"type":"Point","coordinates":[1,2]},"note":"%s"}'
@@ -83,6 +83,14 @@ def test_memory_does_not_grow_with_the_file(pack):
         tracemalloc.stop()
 
 
+def test_a_packed_face_file_is_compared_without_python_holding_it(spark, tmp_path):
+    content = b'{"features":[%s]}' % b",".join([POINT % (b"x" * 40_000)] * 2_000)
+    data_dir = write_tables(tmp_path, {f"faces/1100001{FILE_SUFFIX}": content})
+    with python_memory_limit(spark, len(content) * 3 // 4):
+        changes = tuples(face_load.face_changes(spark, data_dir))
+    assert changes == [(1100001, "1100001|||", "added", 0, 2_000)]
+
+
 def test_one_value_beyond_all_bounds_is_a_problem_of_its_file_only(spark):
     contents = [("a", gzip.compress(b'["' + b"x" * 40_000_000 + b'"]')), ("b", b"[1]")]
     elements = json_arrays.split_arrays(frame(spark, contents, "path string, content binary"))
