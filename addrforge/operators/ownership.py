@@ -19,9 +19,11 @@ def _owners(records: DataFrame, catalog: Catalog, root: str) -> DataFrame:
     """One row per record and distinct ``owner``, handed down from the root table level by level."""
     roots = unbroken(records).filter(F.col("table_name") == root).dropna(subset="id")
     found = [stage(roots.selectExpr(*ROW, "id", "id AS owner"))]
-    links = stage(constraints.references(records, catalog).filter("cascades"))
+    links = stage(constraints.references(records, catalog.affected_by([root])).filter("cascades"))
     for level in catalog.cascade_levels([root]):
-        parents = union_all(found).selectExpr("table_name AS target", "id AS target_id", "owner")
+        targets = {f.target for name in level for f in catalog[name].fields if f.cascades}
+        parents = union_all(found).filter(F.col("table_name").isin(sorted(targets)))
+        parents = parents.selectExpr("table_name AS target", "id AS target_id", "owner")
         children = links.filter(F.col("table_name").isin(level))
         reached = lookup(children, parents.distinct(), ["target", "target_id"], "inner")
         found.append(stage(reached.select(*ROW, "id", "owner").distinct()))
@@ -33,18 +35,22 @@ def with_owners(records: DataFrame, catalog: Catalog, root: str) -> DataFrame:
 
     With one of those ``owners`` it is owned, and with several mixed. With none it is an orphan, or
     shared if no row of its table can have any. A record that is no JSON object is broken.
+
+    The records are read for their references, and again for one join. That join shuffles their
+    ``fields`` only if the caller goes on to use them.
     """
     totals = _owners(records, catalog, root).groupBy(*ROW)
-    totals = stage(totals.agg(F.count("*").alias("owners"), F.min("owner").alias("owner")))
+    totals = totals.agg(F.count("*").alias("owners"), F.min("owner").alias("owner"))
     ownable = [root, *(name for level in catalog.cascade_levels([root]) for name in level)]
     owners = F.zeroifnull("owners")
     outcome = (
-        F.when(F.isnull("fields"), "broken")
+        F.when(F.col("is_broken"), "broken")
         .when(owners == 1, "owned")
         .when(owners > 1, "mixed")
         .when(F.col("table_name").isin(ownable), "orphan")
         .otherwise("shared")
     )
-    return records.join(totals, ROW, "left").withColumns(
+    joined = records.withColumn("is_broken", F.isnull("fields")).join(totals, ROW, "left")
+    return joined.withColumns(
         {"outcome": outcome, "owners": owners, "owner": F.when(owners == 1, F.col("owner"))}
-    )
+    ).drop("is_broken")

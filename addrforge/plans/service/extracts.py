@@ -11,7 +11,7 @@ from addrforge.operators import ownership, records
 from addrforge.operators.checks import require_accounted
 from addrforge.operators.merge import union_all
 from addrforge.sources.literals import literal_rows
-from addrforge.sources.scratch import stage_measured
+from addrforge.sources.scratch import stage
 from addrforge.sources.warehouse import Partitions, Warehouse
 
 EXTRACTS = "company_extracts"
@@ -34,9 +34,9 @@ def run_company_export(warehouse: Warehouse) -> None:
         for name, tables in _EXPORTS.items()
     )
     catalog = Catalog(table for tables in _EXPORTS.values() for table in tables)
-    parsed, given = stage_measured(records.parse_export(exported, catalog), rows_in=F.count("*"))
-    judged = ownership.with_owners(parsed, catalog, "companies")
-    judged = judged.withColumnRenamed("owner", "company_id")
+    judged = ownership.with_owners(records.parse_export(exported, catalog), catalog, "companies")
+    # Documents meet their owners once for all three tables, and their parsed form is not kept.
+    judged = stage(judged.drop("fields").withColumnRenamed("owner", "company_id"))
     owned = judged.filter("outcome = 'owned'").select(*_EXPORTED_ROW, "company_id")
     held_back = judged.filter("outcome NOT IN ('owned', 'shared')")
     unbroken, unwritten = judged.filter("outcome != 'broken'"), Observation()
@@ -44,7 +44,7 @@ def run_company_export(warehouse: Warehouse) -> None:
 
     def verify(written: Warehouse) -> None:
         parts = written.rows_written(EXTRACTS, QUARANTINE) | unwritten.get
-        require_accounted(given["rows_in"], parts)
+        require_accounted(exported.count(), parts)
 
     tables = {
         EXTRACTS: Partitions(owned, ["company_id"]),

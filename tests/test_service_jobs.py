@@ -7,6 +7,7 @@ from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from addrforge import Warehouse
 from addrforge.catalog.tables import EXPORT, SERVICE
@@ -15,7 +16,16 @@ from addrforge.operators import cascade, constraints, ownership, records
 from addrforge.operators.merge import union_all
 from addrforge.plans import AS_OF
 from addrforge.plans.service import access, deletion, extracts, quality, restore, sql
-from tests.support import assert_same_rows, rows_of, run_sql, stored, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    rows_of,
+    rows_shuffled,
+    run_sql,
+    stored,
+    tuples,
+    write_tables,
+)
 
 USER = {"username": "ana", "email": "ana@example.com", "hashed_password": "made-up"}
 
@@ -275,6 +285,20 @@ def test_an_export_that_loses_a_row_is_not_published(spark, tmp_path):
     assert not warehouse.has(extracts.EXTRACTS)
 
 
+def test_an_export_shuffles_a_document_at_most_twice_and_never_parsed(spark, tmp_path, scattered):
+    owned = [("companies", "c", {}), ("workspaces", "w", {"company_id": "c"})]
+    others = [("users", "u", USER), ("workspaces", "x", {"company_id": "x"}), ("users", "b", [])]
+    warehouse = Warehouse(spark, export_of(tmp_path, *owned, *others))
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        extracts.run_company_export(warehouse)
+    written = [call.args[0]._df for call in writes.call_args_list]
+    shuffling = [rows for rows in written if "Exchange" in final_plan(rows)]
+    assert 0 < sum(rows_shuffled(rows, "doc") for rows in shuffling) <= 2 * len(owned) + len(others)
+    assert sum(rows_shuffled(rows, "fields") for rows in shuffling) == 0
+    assert not any("fields" in rows.columns for rows in written)
+
+
 def test_a_number_that_would_round_out_of_range_is_cut_toward_zero(spark, tmp_path):
     doc = {"position_x": 99999999.99996, "position_y": -99999999.99996}
     warehouse = Warehouse(spark, export_of(tmp_path, ("mural_nodes", "m", doc)))
