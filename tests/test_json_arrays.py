@@ -91,6 +91,30 @@ def test_a_packed_face_file_is_compared_without_python_holding_it(spark, tmp_pat
     assert changes == [(1100001, "1100001|||", "added", 0, 2_000)]
 
 
+def test_a_long_face_file_is_compared_in_a_few_megabytes(spark, tmp_path):
+    # One wide character makes Python store all the text that is read with it four times as large.
+    points = ([POINT % "😀".encode()] + [POINT % (b"x" * 4_000)] * 99) * 40
+    content = gzip.compress(b'{"features":[%s]}' % b",".join(points), 1)
+    data_dir = write_tables(tmp_path, {f"faces/1100001{FILE_SUFFIX}": content})
+    with python_memory_limit(spark, 2 * json_arrays.STRETCH_CHARS):
+        changes = tuples(face_load.face_changes(spark, data_dir))
+    assert changes == [(1100001, "1100001|||", "added", 0, 4_000)]
+
+
+@pytest.mark.parametrize("earlier", [0, 5_000])
+@pytest.mark.parametrize("count", [1, 500, 5_000])
+def test_the_last_array_comes_whole_and_in_small_runs(earlier, count):
+    elements = [f'"{number:01000}"' for number in range(count)]
+    content = '{"features":[%s],"features":[%s]}' % (
+        ",".join([elements[0]] * earlier),
+        ",".join(elements),
+    )
+    stream = io.BytesIO(content.encode())
+    runs = list(json_arrays._checked_runs(stream, "features", json_arrays.STRETCH_CHARS))
+    assert [element for run in runs for element in run] == elements
+    assert max(map(len, runs)) <= 100
+
+
 def test_one_value_beyond_all_bounds_is_a_problem_of_its_file_only(spark):
     contents = [("a", gzip.compress(b'["' + b"x" * 40_000_000 + b'"]')), ("b", b"[1]")]
     elements = json_arrays.split_arrays(frame(spark, contents, "path string, content binary"))
